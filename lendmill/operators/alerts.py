@@ -1,0 +1,83 @@
+"""Patterns in loan events that call for attention: application bursts and overdue reviews.
+
+Both are computed from *marks*: events reduced per key and time slot. Marks of separately processed
+batches can simply be stacked, and a key has few slots however many events it has.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lendmill import schemas
+from lendmill.functions import times
+
+BURST_PAUSE_SEC = 30 * times.MINUTE
+REVIEW_DEADLINE_SEC = 72 * times.HOUR
+
+
+def burst_marks(events: DataFrame) -> DataFrame:
+    """Each application of a customer once per slot. A slot is too short to hold a pause between bursts."""
+    usable = events.dropna(subset=["customer_id", "application_id", "submitted_at"])
+    slot = times.time_slot(F.col("submitted_at"), BURST_PAUSE_SEC)
+    return usable.groupBy("customer_id", slot.alias("slot"), "application_id").agg(
+        F.min("submitted_at").alias("first_at"),
+        F.max("submitted_at").alias("last_at"),
+        F.max("loan_amount").alias("loan_amount"),
+    )
+
+
+def bursts(marks: DataFrame) -> DataFrame:
+    """Each customer's stretches of events without a long pause, including those of one application."""
+    slots = marks.groupBy("customer_id", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("slot")
+    pause = times.seconds_between(F.lag("last_at").over(in_order), F.col("first_at"))
+    opened = slots.withColumn("opening", F.when(pause <= BURST_PAUSE_SEC, None).otherwise(F.col("first_at")))
+    membership = opened.select("customer_id", "slot", F.max("opening").over(in_order).alias("burst_start"))
+    return (
+        marks.join(membership, ["customer_id", "slot"])
+        .groupBy("customer_id", "burst_start")
+        .agg(
+            F.max("last_at").alias("burst_end"),
+            F.count_distinct("application_id").alias("applications_count"),
+            F.max("loan_amount").alias("max_loan_amount"),
+        )
+    )
+
+
+def review_marks(decoded: DataFrame) -> DataFrame:
+    """Per application and slot, its first review and its first and last decision.
+
+    Messages that are neither gather under a null id, because their ``last_at`` still moves the clock.
+    """
+    sent, status = F.col("msg_timestamp"), F.col("decision_status")
+    decided = F.when(status.isin(*schemas.FINAL_DECISIONS), sent)
+    return decoded.groupBy(
+        F.when(status.isin(*schemas.DECISIONS), F.col("application_id")).alias("application_id"),
+        times.time_slot(sent, REVIEW_DEADLINE_SEC).alias("slot"),
+    ).agg(
+        F.min(F.when(status == "manual_review", sent)).alias("first_review"),
+        F.min(decided).alias("first_decision"),
+        F.max(decided).alias("last_decision"),
+        F.max(sent).alias("last_at"),
+    )
+
+
+def undecided_reviews(marks: DataFrame) -> DataFrame:
+    """The applications whose first review has no decision by its ``deadline``, and any later decision.
+
+    A slot is as long as the deadline. Any decision that follows a review within its slot is therefore
+    in time, and the two ends of each slot are all that is needed to find a late one.
+    """
+    reviews = marks.where(F.col("application_id").isNotNull()).withColumn(
+        "review_started", F.min("first_review").over(Window.partitionBy("application_id"))
+    )
+    started = F.col("review_started")
+    following = [F.when(F.col(end) >= started, F.col(end)) for end in ("first_decision", "last_decision")]
+    deadline = times.plus_seconds(started, REVIEW_DEADLINE_SEC)
+    return (
+        reviews.where(started.isNotNull())
+        .groupBy("application_id", started, deadline.alias("deadline"))
+        .agg(F.min(F.least(*following)).alias("decided_at"))
+        .where("decided_at IS NULL OR decided_at > deadline")
+    )

@@ -1,0 +1,84 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+Each scratch folder has a fresh random name. It is removed when the application exits or, if it was
+made inside ``short_lived``, when that block ends.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lendmill.sources import storage
+
+_SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder on shared storage."""
+    path = storage.child(shared_folder(spark), f"lendmill-{label}-{uuid4().hex}")
+    system, location = storage.file_system(spark, path)
+    system.mkdirs(location)
+    made = _SHORT_LIVED.get()
+    if made is None:
+        system.deleteOnExit(location)
+    else:
+        made.append(path)
+    return path
+
+
+def scratch_paths(spark: SparkSession, *names: str) -> list[str]:
+    """Paths with the given names, not yet created, in one new scratch folder."""
+    folder = scratch_folder(spark, names[-1])
+    return [storage.child(folder, name) for name in names]
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, store them and read them back.
+
+    This cuts the lineage and tells the planner their true size: a join broadcasts them only if they
+    are below the broadcast threshold, and otherwise shuffles them, with hot keys split adaptively.
+    """
+    spark = rows.sparkSession
+    path = storage.child(scratch_folder(spark, label), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as after each batch of a stream."""
+    made: list[str] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for path in made:
+            system, location = storage.file_system(spark, path)
+            system.delete(location, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,128 @@
+"""Folder listings and small control files on whichever file system Spark reads and writes."""
+
+import re
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+MEBIBYTE = 1024 * 1024
+
+# Marks a location as the name of a catalog table rather than a path.
+CATALOG_PREFIX = "table:"
+
+# By default a file stream silently skips files dated over a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
+
+def child(folder: str, *names: str) -> str:
+    """A path below a folder."""
+    return "/".join((folder.rstrip("/"), *names))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = file_system(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = file_system(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, location = file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = file_system(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores if it is too small for the scan to do so.
+
+    JSON shrinks tenfold in Parquet, so a file that one task reads in a moment can take it seconds to parse.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if size_bytes(rows.sparkSession, path) < cores * MEBIBYTE else rows
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = file_system(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def base_folder(spark: SparkSession, pattern: str) -> str:
+    """The deepest folder that holds everything a file, folder or glob pattern stands for."""
+    path = qualified(spark, pattern)
+    wildcard = _GLOB_CHARACTER.search(path)
+    if wildcard:
+        return path[: wildcard.start()].rpartition("/")[0]
+    system, location = file_system(spark, path)
+    return path if system.getFileStatus(location).isDirectory() else path.rpartition("/")[0]
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A glob pattern that matches only ``path``. File streams accept a single file only in this form."""
+    folder, _, name = qualified(spark, path).rpartition("/")
+    escape = r"\\\g<0>"
+    return child(_GLOB_CHARACTER.sub(escape, folder), "{" + re.sub(r"\W", escape, name) + "}")
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse an output location that is an input, lies inside it or contains it."""
+    if source.startswith(CATALOG_PREFIX):
+        return
+    first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"The output {target} overlaps the input {source}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = file_system(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all. An existing file is an error."""
+    folder = path.rpartition("/")[0]
+    draft = child(folder, f".draft-{uuid4().hex}")
+    system, location = file_system(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    put_in_place(spark, draft, path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str, modified_ms: int | None = None) -> None:
+    """Give a finished file its final name and, optionally, its modification time. Nothing is replaced."""
+    system, source = file_system(spark, draft)
+    target = file_system(spark, path)[1]
+    if modified_ms is not None:
+        system.setTimes(source, modified_ms, -1)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"Cannot create {path}; is another job writing there?")
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in the form that it takes."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

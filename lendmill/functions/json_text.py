@@ -1,25 +1,22 @@
-"""Strict JSON checks on top of Spark's variant type."""
+"""Strict JSON checks on top of Spark's variant type.
+
+Spark's parser stops after the first value and ignores what follows. A text is therefore *sealed*: it is
+parsed as the first element of a list that ends with the text's own hash, and it is exactly one JSON
+value only if that hash comes back as the second element.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant; any other text gives null.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
-    as the first element of a list that ends with the text's own hash, and is accepted only if that
-    hash comes back as the second element.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+def parse_sealed(text: Column) -> Column:
+    """Parse a text together with its seal, for ``unseal``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    # Passing the list through ``transform`` has it parsed once for both lookups.
-    return F.transform(F.array(sealed), unseal)[0]
+def unseal(sealed: Column, text: Column) -> Column:
+    """The variant that a text holds if it is exactly one strict JSON value, else null."""
+    return F.when(_is_intact(sealed, text), F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def opens_object(text: Column) -> Column:
@@ -29,7 +26,7 @@ def opens_object(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one strict JSON object."""
-    return opens_object(text) & strict_json(text).isNotNull()
+    return opens_object(text) & _is_intact(parse_sealed(text), text)
 
 
 def json_type(value: Column) -> Column:
@@ -45,3 +42,7 @@ def json_type(value: Column) -> Column:
 def json_members(value: Column) -> Column:
     """The members of a variant as a map; null if it is no object."""
     return value.try_cast("map<string, variant>")
+
+
+def _is_intact(sealed: Column, text: Column) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))

@@ -17,7 +17,7 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d(?:\d\d)?)\z"
 
 def parse_plain_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as UTC. Any other form, or an impossible date, gives null."""
-    return F.when(text.rlike(_PLAIN_TIME), _read_as_utc(text))
+    return F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -27,7 +27,8 @@ def parse_iso_time(text: Column) -> Column:
 
 def format_plain_time(instant: Column) -> Column:
     """The text that ``parse_plain_time`` reads. Fractions of a second are dropped."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _wall_clock_epoch()).cast("string")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
 
 
 def format_iso_time(instant: Column) -> Column:
@@ -68,12 +69,3 @@ def plus_seconds(instant: Column, seconds: int) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return F.unix_seconds(end) - F.unix_seconds(start)
-
-
-def _read_as_utc(text: Column) -> Column:
-    wall_clock = text.try_cast("timestamp_ntz")
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _wall_clock_epoch(), wall_clock))
-
-
-def _wall_clock_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions import rules, times
 from lendmill.operators.applications import latest_versions
-from lendmill.operators.ordered import running
+from lendmill.operators.ordered import running_in_blocks
 from lendmill.sources.scratch import materialize
 
 # Each trait is judged among the applications that share its context: a long term is usual for a large
@@ -35,7 +35,7 @@ def score_anomalies(applications: DataFrame) -> DataFrame:
 
     ladder = scored.groupBy("anomaly_score").agg(F.sum("count").alias("count")).withColumn("rung", -F.col("anomaly_score"))
     # Scores have four decimals, so a block of one bit holds at most 10,000 of them.
-    ladder = running(ladder, [], ["rung"], {"ahead": (F.sum, F.col("count"))}, block=F.floor("rung"))
+    ladder = running_in_blocks(ladder, [], ["rung"], {"ahead": (F.sum, F.col("count"))}, block=F.floor("rung"))
     ranks = ladder.select("anomaly_score", (F.zeroifnull("ahead") + 1).alias("anomaly_rank"))
     ranked = profiled.join(scored, "profile").join(materialize(ranks, "ranks"), "anomaly_score")
     return ranked.select(*_SHOWN, "anomaly_score", "anomaly_rank", "main_reason")

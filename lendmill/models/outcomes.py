@@ -9,6 +9,7 @@ from lendmill import schemas
 from lendmill.operators.events import documents_with_status
 from lendmill.operators.ordered import running
 from lendmill.operators.rows import union_all
+from lendmill.operators.skew import busy_keys
 from lendmill.sources.scratch import materialize
 
 _TOLERANCE = 1e-12
@@ -57,7 +58,8 @@ def _moves(events: DataFrame) -> DataFrame:
     state = F.struct("scoring_risk_level", "decision_status", pending.alias("has_pending"))
     visits = events.where("application_id IS NOT NULL").select("application_id", *schemas.LOG_ORDER, state.alias("target"))
     previous = {"previous": (F.max, F.struct(*schemas.LOG_ORDER, "target"))}
-    linked = running(materialize(visits, "visits"), ["application_id"], schemas.LOG_ORDER, previous)
+    visits, key = materialize(visits, "visits"), ["application_id"]
+    linked = running(visits, key, schemas.LOG_ORDER, previous, busy_keys(visits, key))
     return linked.groupBy(F.col("previous.target").alias("source"), "target").count()
 
 

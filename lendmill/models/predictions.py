@@ -15,6 +15,7 @@ from lendmill.functions import rules, times
 from lendmill.models import linear
 from lendmill.operators import campaigns, events
 from lendmill.operators.applications import dated
+from lendmill.operators.rows import hash_first
 from lendmill.sources.scratch import materialize
 
 # A client's own record outweighs the general rate once it is longer than this many calls.
@@ -45,7 +46,7 @@ def finished_reviews(parsed: DataFrame) -> DataFrame:
     details = [name for name in parsed.columns if name not in (*schemas.LOG_ORDER, "application_id")]
     ends = (
         parsed.where(F.col("application_id").isNotNull())
-        .groupBy("application_id")
+        .groupBy(*hash_first("application_id"))
         .agg(
             F.min(F.struct(*schemas.LOG_ORDER, *details)).alias("first"),
             F.max(F.struct(*schemas.LOG_ORDER, "decision_status")).alias("last"),

@@ -23,9 +23,7 @@ def fill_measures(applications: DataFrame) -> DataFrame:
 
 def with_event_times(applications: DataFrame) -> DataFrame:
     """Add ``event_timestamp``, ``event_date`` and ``event_month``, null unless ``event_time`` is valid."""
-    timed = computed_once(applications, "event_timestamp", times.parse_plain_time(F.col("event_time")))
-    day = times.utc_date(F.col("event_timestamp"))
-    return timed.withColumns({"event_date": day, "event_month": times.month_label(day)})
+    return _with_calendar(applications.withColumn("event_timestamp", times.parse_plain_time(F.col("event_time"))))
 
 
 def with_decision_flags(applications: DataFrame) -> DataFrame:
@@ -36,7 +34,8 @@ def with_decision_flags(applications: DataFrame) -> DataFrame:
 
 def dated(applications: DataFrame) -> DataFrame:
     """The rows with a valid ``event_time``, with the columns of ``with_event_times``."""
-    return with_event_times(applications).where(F.col("event_timestamp").isNotNull())
+    timed = computed_once(applications, "event_timestamp", times.parse_plain_time(F.col("event_time")))
+    return _with_calendar(timed.where(F.col("event_timestamp").isNotNull()))
 
 
 def filings(applications: DataFrame, **aggregates: Column) -> DataFrame:
@@ -81,3 +80,8 @@ def superseding_rows(delivered: DataFrame, current: DataFrame) -> DataFrame:
     contested = current.join(delivered.select("application_id"), "application_id", "left_semi")
     compared = delivered.join(contested.select("application_id", rank.alias("held")), "application_id", "left")
     return compared.where(F.col("held").isNull() | (rank > F.col("held"))).drop("held")
+
+
+def _with_calendar(timed: DataFrame) -> DataFrame:
+    day = times.utc_date(F.col("event_timestamp"))
+    return timed.withColumns({"event_date": day, "event_month": times.month_label(day)})

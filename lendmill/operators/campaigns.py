@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lendmill.functions import rules, times
 from lendmill.functions.identifiers import customer_of_client
 from lendmill.operators.applications import filings
-from lendmill.operators.ordered import match_nearest, running
+from lendmill.operators.ordered import match_nearest, running_in_blocks
 from lendmill.operators.rows import computed_once
+from lendmill.operators.skew import busy_keys
 
 ATTRIBUTION_SEC = 7 * times.DAY
 CONVERSION_SEC = 3 * times.DAY
@@ -56,7 +57,10 @@ def follow_up_delays(calls: DataFrame) -> DataFrame:
     following = usable.selectExpr(
         "client_id", "call_id AS next_call_id", "call_status AS next_call_status", "called_at AS next_at"
     )
-    matched = match_nearest(waiting, following, "client_id", "called_at", "next_at", later=True, same_second=False)
+    busy = busy_keys(calls, ["client_id"])
+    matched = match_nearest(
+        waiting, following, "client_id", "called_at", "next_at", busy=busy, later=True, same_second=False
+    )
     return matched.withColumn("delay_sec", times.seconds_between(F.col("called_at"), F.col("next_at"))).drop("next_at")
 
 
@@ -67,15 +71,14 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
     """
     start = F.unix_seconds("called_at")
     edges = timed(calls.where(F.col("duration_sec") > 0)).select(
-        "region_code",
-        F.stack(F.lit(2), start, F.lit(1), start + F.col("duration_sec"), F.lit(-1)).alias("second", "change"),
+        "region_code", F.posexplode(F.array(start, start + F.col("duration_sec"))).alias("is_end", "second")
     )
     seconds = edges.groupBy("region_code", "second").agg(
-        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
+        F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends")
     )
-    day = times.utc_date(F.timestamp_seconds("second"))
-    levels = running(seconds, ["region_code"], ["second"], {"before": (F.sum, F.col("change"))}, block=day)
-    level = F.struct((F.zeroifnull("before") + F.col("change")).alias("calls"), (-F.col("second")).alias("earliness"))
+    day, change = times.utc_date(F.timestamp_seconds("second")), F.col("starts") - F.col("ends")
+    levels = running_in_blocks(seconds, ["region_code"], ["second"], {"before": (F.sum, change)}, block=day)
+    level = F.struct((F.zeroifnull("before") + change).alias("calls"), (-F.col("second")).alias("earliness"))
     days = levels.where(F.col("starts") > 0).groupBy("region_code", day.alias("call_date"))
     return days.agg(F.sum("starts").alias("calls_count"), F.max(level).alias("peak")).select(
         "region_code",
@@ -88,12 +91,14 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
 
 def attribute_applications(applications: DataFrame, calls: DataFrame, within_sec: int = ATTRIBUTION_SEC) -> DataFrame:
     """Credit each filing to the last answered call that reached its customer shortly before."""
+    customers = applications.select("customer_id").union(calls.select(customer_of_client(F.col("client_id"))))
     matched = match_nearest(
         filings(applications),
         customer_contacts(calls),
         "customer_id",
         "filed_at",
         "called_at",
+        busy=busy_keys(customers, ["customer_id"]),
         later=False,
         same_second=True,
         within_sec=within_sec,
@@ -103,12 +108,14 @@ def attribute_applications(applications: DataFrame, calls: DataFrame, within_sec
 
 def conversions(contacts: DataFrame, submissions: DataFrame, within_sec: int = CONVERSION_SEC) -> DataFrame:
     """The ``customer_contacts`` followed by an application, each with the first one submitted."""
+    customers = contacts.select("customer_id").union(submissions.select("customer_id"))
     matched = match_nearest(
         contacts,
         submissions.select("customer_id", "application_id", "submitted_at"),
         "customer_id",
         "called_at",
         "submitted_at",
+        busy=busy_keys(customers, ["customer_id"]),
         later=True,
         same_second=True,
         within_sec=within_sec,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions import money
-from lendmill.operators.rows import union_all
+from lendmill.operators.rows import hash_first, union_all
 
 CUBE_DIMENSIONS = ("region_code", "product_type", "risk_level", "channel")
 
@@ -81,8 +81,9 @@ def approval_cube(cleaned: DataFrame) -> DataFrame:
         F.sum("is_approved").alias("approved_count"),
         money.exact_sum(F.col("requested_amount")).alias("requested"),
     )
+    by_application = Window.partitionBy(*hash_first("application_id"))
     compact = (
-        per_cell.withColumn("shared_id", F.when(F.count("*").over(Window.partitionBy(identifier)) > 1, identifier))
+        per_cell.withColumn("shared_id", F.when(F.count("*").over(by_application) > 1, identifier))
         .groupBy("shared_id", *CUBE_DIMENSIONS)
         .agg((F.count(identifier) - F.count("shared_id")).alias("sole_ids"), *additive)
     )

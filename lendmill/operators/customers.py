@@ -7,7 +7,8 @@ from lendmill.functions import money, rules, times
 from lendmill.functions.identifiers import customer_of_client
 from lendmill.operators.applications import filings
 from lendmill.operators.ordered import match_nearest
-from lendmill.operators.rows import join_null_safe, union_all
+from lendmill.operators.rows import hash_first, join_null_safe, union_all
+from lendmill.operators.skew import busy_keys
 
 VELOCITY_SPANS = {"prior_1h": times.HOUR, "prior_24h": times.DAY, "prior_30d": 30 * times.DAY}
 REAPPLICATION_SEC = 30 * times.DAY
@@ -79,43 +80,52 @@ def top_by_region(applications: DataFrame, top: int = 10) -> DataFrame:
 def application_velocity(applications: DataFrame) -> DataFrame:
     """For each filing, how many others its customer made in the hour, day and 30 days before.
 
-    Filings are counted per second, and the seconds are cut into periods of the longest span, each seen
-    together with the period before it. A window is thus bounded by the calendar, not by the customer.
+    A busy customer's filings are counted per second, and the seconds are cut into periods of the longest
+    span, each seen together with the period before. Its windows are thus bounded by the calendar.
     """
-    filed = filings(applications)
-    seconds = filed.groupBy("customer_id", "filed_at").count()
+    filed, busy = filings(applications), busy_keys(applications, ["customer_id"])
+    if busy is None:
+        return _with_prior_counts(filed, F.lit(1), "customer_id")
     period = times.time_slot(F.col("filed_at"), max(VELOCITY_SPANS.values()))
-    doubled = seconds.select(
-        "*", F.unix_seconds("filed_at").alias("second"), F.posexplode(F.array(period, period + 1)).alias("age", "period")
-    )
-
-    def filed_before(seconds_back: int) -> Column:
-        # A frame that only grows is summed in one pass; a sliding one is summed anew for every row.
-        window = Window.partitionBy("customer_id", "period").orderBy("second")
-        return F.zeroifnull(F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, -seconds_back - 1)))
-
-    counted = doubled.withColumns({name: filed_before(0) - filed_before(span) for name, span in VELOCITY_SPANS.items()})
-    priors = counted.where(F.col("age") == 0).select("customer_id", "filed_at", *VELOCITY_SPANS)
-    return filed.join(priors, ["customer_id", "filed_at"]).select(*filed.columns, *VELOCITY_SPANS)
+    seconds = filed.where(busy).groupBy("customer_id", "filed_at").count()
+    doubled = seconds.select("*", F.posexplode(F.array(period, period + 1)).alias("age", "period"))
+    counted = _with_prior_counts(doubled, F.col("count"), "customer_id", "period").where(F.col("age") == 0)
+    others = _with_prior_counts(filed.where(~busy), F.lit(1), "customer_id")
+    return others.union(filed.where(busy).join(counted, ["customer_id", "filed_at"]).select(*others.columns))
 
 
 def reapplications(applications: DataFrame, within_sec: int = REAPPLICATION_SEC) -> DataFrame:
     """Each rejected filing with the customer's next one, the wait until it and whether it was approved."""
-    filed = filings(
-        applications,
-        rejected_at=F.min(F.when(F.col("decision_status") == "rejected", F.col("event_timestamp"))),
-        approved=F.bool_or(_is_approved()),
-    )
-    rejected = filed.where(F.col("rejected_at").isNotNull()).select("customer_id", "application_id", "rejected_at")
-    following = filed.selectExpr(
-        "customer_id", "application_id AS next_application_id", "approved AS next_approved", "filed_at"
-    )
+    rejections = applications.where(F.col("decision_status") == "rejected")
+    rejected = filings(rejections).withColumnRenamed("filed_at", "rejected_at")
+    following = filings(applications, next_approved=F.bool_or(_is_approved()))
     matched = match_nearest(
-        rejected, following, "customer_id", "rejected_at", "filed_at", later=True, same_second=False, within_sec=within_sec
+        rejected,
+        following.withColumnRenamed("application_id", "next_application_id"),
+        "customer_id",
+        "rejected_at",
+        "filed_at",
+        busy=busy_keys(applications, ["customer_id"]),
+        later=True,
+        same_second=False,
+        within_sec=within_sec,
     )
     wait = times.seconds_between(F.col("rejected_at"), F.col("filed_at"))
     return matched.select(*rejected.columns, "next_application_id", wait.alias("wait_sec"), "next_approved")
 
 
+def _with_prior_counts(filed: DataFrame, weight: Column, *keys: str) -> DataFrame:
+    in_order = Window.partitionBy(*hash_first(*keys)).orderBy("second")
+
+    def filed_before(seconds_back: int) -> Column:
+        # A frame that only grows is summed in one pass; a sliding one is summed anew for every row.
+        return F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, -seconds_back - 1))
+
+    older = {name: filed_before(span) for name, span in {"earlier": 0, **VELOCITY_SPANS}.items()}
+    counted = filed.withColumn("second", F.unix_seconds("filed_at")).withColumns(older)
+    priors = {name: F.zeroifnull("earlier") - F.zeroifnull(name) for name in VELOCITY_SPANS}
+    return counted.withColumns(priors).drop("second", "earlier")
+
+
 def _is_approved() -> Column:
     return F.col("decision_status").eqNullSafe("approved")

@@ -15,7 +15,8 @@ def check(lines: DataFrame) -> DataFrame:
     A line must be exactly one strict JSON object whose ``application_id`` is a string, null or absent.
     An empty line is no fault; a line of spaces is.
     """
-    text, value = F.col("line_text"), F.col("_value")
+    text = F.col("line_text")
+    value = json_text.unseal(F.col("_sealed"), text)
     id_type = json_text.json_type(F.try_variant_get(value, "$.application_id", "variant"))
     reason = (
         F.when(text == "", None)
@@ -23,7 +24,7 @@ def check(lines: DataFrame) -> DataFrame:
         .when(~json_text.opens_object(text), "not_object")
         .when(~id_type.isin("string", "null"), "id_not_text")
     )
-    return computed_once(lines, "_value", json_text.strict_json(text)).select(
+    return computed_once(lines, "_sealed", json_text.parse_sealed(text)).select(
         "file_name",
         "line_no",
         "line_text",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions import times
 from lendmill.operators.campaigns import timed
+from lendmill.operators.rows import computed_once, hash_first
 from lendmill.sources.scratch import materialize
 
 
@@ -23,25 +24,32 @@ def apply_cap(calls: DataFrame, wait_sec: int = times.DAY) -> DataFrame:
         raise ValueError(f"The wait must be at least 64 seconds, not {wait_sec}")
     usable = timed(calls.where(F.col("client_id").isNotNull()))
     usable = usable.select("call_id", "client_id", "called_at", F.unix_seconds("called_at").alias("second"))
-    first_calls = usable.groupBy("client_id", "second").agg(F.min("call_id").alias("allowed_id"))
-    allowed = first_calls.join(_allowed_seconds(usable, wait_sec), ["client_id", "second"], "left_semi")
+    contested = materialize(_allowed_seconds(usable, wait_sec), "allowed")
+    allowed = usable.join(contested, ["client_id", "second"], "left_semi").groupBy("second", "client_id")
+    allowed = allowed.agg(F.min("call_id").alias("allowed_id"))
 
     # A wait reaches into at most two periods, and a period meets at most two of a client's waits.
     period = F.floor(F.col("second") / wait_sec)
     waits = allowed.select(
-        "client_id", "allowed_id", F.col("second").alias("since"), F.explode(F.array(period, period + 1)).alias("period")
+        F.col("client_id").alias("waiting_client"),
+        "allowed_id",
+        F.col("second").alias("since"),
+        F.explode(F.array(period, period + 1)).alias("period"),
     )
-    governed = usable.withColumn("period", period).join(materialize(waits, "waits"), ["client_id", "period"])
-    return governed.where((F.col("second") - F.col("since")).between(0, wait_sec - 1)).select(
-        "call_id",
-        "client_id",
-        "called_at",
-        (F.col("call_id") == F.col("allowed_id")).alias("allowed"),
-        F.nullif("allowed_id", "call_id").alias("blocked_by"),
+    during_wait = [
+        F.col("client_id") == F.col("waiting_client"),
+        period == F.col("period"),
+        (F.col("second") - F.col("since")).between(0, wait_sec - 1),
+    ]
+    blocked_by = F.nullif("allowed_id", "call_id")
+    return usable.join(materialize(waits, "waits"), during_wait, "left").select(
+        "call_id", "client_id", "called_at", blocked_by.isNull().alias("allowed"), blocked_by.alias("blocked_by")
     )
 
 
 def _allowed_seconds(calls: DataFrame, wait_sec: int) -> DataFrame:
+    """The seconds of the allowed calls, for the few clients that also have a blocked one."""
+
     def take_word(allowed: Column, word: Column) -> Column:
         free_from = F.try_element_at(allowed, F.lit(-1)) + wait_sec
         skipped = F.greatest(free_from - word["start"], F.lit(0))
@@ -50,8 +58,11 @@ def _allowed_seconds(calls: DataFrame, wait_sec: int) -> DataFrame:
         return F.when(free_bits != 0, F.array_append(allowed, first_free)).otherwise(allowed)
 
     words = calls.groupBy("client_id", F.expr("second & -64").alias("start")).agg(
-        F.expr("bit_or(shiftleft(1L, int(second & 63)))").alias("bits")
+        F.expr("bit_or(shiftleft(1L, int(second & 63)))").alias("bits"), F.count("*").alias("calls")
+    )
+    clients = words.groupBy(*hash_first("client_id")).agg(
+        F.sum("calls").alias("calls"), F.sort_array(F.collect_list(F.struct("start", "bits"))).alias("words")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "bits")))
-    walked = words.groupBy("client_id").agg(F.aggregate(in_order, F.array().cast("array<long>"), take_word).alias("all"))
-    return walked.select("client_id", F.explode_outer("all").alias("second"))
+    walk = F.aggregate("words", F.array().cast("array<long>"), take_word)
+    walked = computed_once(clients.where(F.col("calls") > 1), "allowed", walk)
+    return walked.where(F.array_size("allowed") < F.col("calls")).select("client_id", F.explode("allowed").alias("second"))

@@ -4,8 +4,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.operators.rows import hash_first
 from lendmill.sources.scratch import materialize
 
+_ENDS = ("low", "high")
+
 
 def identity_groups(applications: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """Every customer with its group's least id, ``group_id``, and ``group_size``."""
@@ -37,12 +40,11 @@ def components(links: DataFrame, links_per_task: int, step: int = 0) -> DataFram
     if links.count() <= links_per_task:
         return _components_in_one_task(links)
 
-    ends = F.array("low", "high")
-    preferred = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(step), end), end.alias("end"))))
-    choices = links.select(F.explode(ends).alias("node"), preferred.alias("choice"))
+    ranked = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("end")) for end in _ENDS)
+    choices = links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("choice"))
     merged = materialize(choices.groupBy("node").agg(F.min("choice")["end"].alias("into")), "merged")
     contracted = links
-    for end in ("low", "high"):
+    for end in _ENDS:
         renaming = merged.withColumnRenamed("node", end)
         contracted = contracted.join(renaming, end).withColumn(end, F.col("into")).drop("into")
     remaining = contracted.where("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
@@ -55,11 +57,11 @@ def _links(applications: DataFrame) -> DataFrame:
     """Link each customer of a shared application to its least customer, rather than to all the others."""
     filers = applications.where(F.col("application_id").isNotNull()).select("application_id", "customer_id")
     shared = (
-        filers.groupBy("application_id")
+        filers.groupBy(*hash_first("application_id"))
         .agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("greatest"))
         .where("low != greatest")
     )
-    linked = filers.join(materialize(shared.drop("greatest"), "shared"), "application_id")
+    linked = filers.join(materialize(shared.select("application_id", "low"), "shared"), "application_id")
     return linked.select("low", F.col("customer_id").alias("high")).where("low != high").distinct()
 
 

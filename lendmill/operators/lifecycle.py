@@ -7,36 +7,28 @@ from lendmill import schemas
 from lendmill.functions import money, times
 from lendmill.operators.events import last_events
 from lendmill.operators.ordered import running
-from lendmill.operators.rows import greatest_per_key, union_all
+from lendmill.operators.rows import greatest_per_key, hash_first, union_all
+from lendmill.operators.skew import busy_keys
 from lendmill.sources.scratch import materialize
 
 _DECIDING = "application_id IS NOT NULL AND decision_status IS NOT NULL"
-_EVENTS_PER_BLOCK = 65_536
 
 
 def decision_history(events: DataFrame) -> DataFrame:
     """Each application's runs of equal decisions as numbered periods that neither overlap nor leave gaps."""
     decisions = events.where(_DECIDING).select("application_id", "decision_status", *schemas.LOG_ORDER)
-    decisions = materialize(decisions, "decisions")
-    scanned = running(
-        decisions,
-        ["application_id"],
-        schemas.LOG_ORDER,
-        {"position": (F.sum, F.lit(1)), "previous": (F.max, F.struct(*schemas.LOG_ORDER, "decision_status"))},
-    )
+    decisions, key = materialize(decisions, "decisions"), ["application_id"]
+    busy, count = busy_keys(decisions, key), (F.sum, F.lit(1))
+    previous = (F.max, F.struct(*schemas.LOG_ORDER, "decision_status"))
+    scanned = running(decisions, key, schemas.LOG_ORDER, {"position": count, "previous": previous}, busy)
     starts = scanned.where(~F.col("decision_status").eqNullSafe(F.col("previous.decision_status"))).select(
         "application_id", F.zeroifnull("position").alias("position"), "decision_status", "msg_timestamp"
     )
     ends = decisions.groupBy("application_id").agg(F.count("*").alias("position"))
 
     # Every start of a run, and the end of an application's events, closes the run before it.
-    boundaries = running(
-        union_all([starts, ends]),
-        ["application_id"],
-        ["position"],
-        {"version_no": (F.sum, F.lit(1)), "run": (F.max, F.struct("position", "decision_status", "msg_timestamp"))},
-        block=F.floor(F.col("position") / _EVENTS_PER_BLOCK),
-    )
+    run = (F.max, F.struct("position", "decision_status", "msg_timestamp"))
+    boundaries = running(union_all([starts, ends]), key, ["position"], {"version_no": count, "run": run}, busy)
     return boundaries.where(F.col("run").isNotNull()).select(
         "application_id",
         "version_no",
@@ -79,7 +71,7 @@ def manual_review_backlog(messages: DataFrame, events: DataFrame) -> DataFrame:
         "application_id", day, *schemas.LOG_ORDER, *(value.alias(name) for name, value in measures.items())
     )
     evenings = greatest_per_key(states, ["application_id", "backlog_date"], schemas.LOG_ORDER)
-    by_day = Window.partitionBy("application_id").orderBy("backlog_date")
+    by_day = Window.partitionBy(*hash_first("application_id")).orderBy("backlog_date")
     changes = evenings.select(
         "backlog_date", *((F.col(name) - F.lag(name, default=0).over(by_day)).alias(name) for name in measures)
     )

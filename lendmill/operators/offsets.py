@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.functions import times
-from lendmill.operators.ordered import running
+from lendmill.operators.ordered import running_in_blocks
+from lendmill.operators.skew import block_rows
 
-# Offsets are unique within a partition, so a block holds at most 2 ** _BLOCK_BITS messages.
-_BLOCK_BITS = 16
 _MICROS = 1_000_000
 
 
@@ -44,15 +43,17 @@ def holes(messages: DataFrame) -> DataFrame:
 
 def number_messages(messages: DataFrame) -> DataFrame:
     """Add ``message_no``, counting from 0 without gaps through the partitions in offset order."""
-    block = F.struct(*schemas.LOG_PARTITION, _offset_block().alias("offsets"))
-    counted = running(messages, [], ["msg_offset"], {"message_no": (F.sum, F.lit(1))}, block)
+    block = F.struct(*schemas.LOG_PARTITION, _offset_block(messages).alias("offsets"))
+    counted = running_in_blocks(messages, [], ["msg_offset"], {"message_no": (F.sum, F.lit(1))}, block)
     return counted.withColumn("message_no", F.zeroifnull("message_no"))
 
 
 def _with_earlier_maximum(messages: DataFrame, value: Column) -> DataFrame:
     positions = messages.select(*schemas.LOG_ORDER)
-    return running(positions, schemas.LOG_PARTITION, ["msg_offset"], {"earlier": (F.max, value)}, _offset_block())
+    measures = {"earlier": (F.max, value)}
+    return running_in_blocks(positions, schemas.LOG_PARTITION, ["msg_offset"], measures, _offset_block(messages))
 
 
-def _offset_block() -> Column:
-    return F.shiftright("msg_offset", _BLOCK_BITS)
+def _offset_block(messages: DataFrame) -> Column:
+    """Offsets are unique within a partition, so a range of them bounds the messages in it."""
+    return F.call_function("div", F.col("msg_offset"), F.lit(block_rows(messages.sparkSession)))

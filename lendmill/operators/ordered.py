@@ -1,60 +1,51 @@
 """Running aggregates and nearest-in-time matches that stay parallel when one key holds most rows.
 
-A plain window sorts all rows of a key in one task. Here a key's rows are cut into consecutive blocks.
+A plain window sorts all rows of a key in one task. Here a busy key is cut into consecutive blocks.
 Each block is reduced to one row, a window over those few rows finds what every block inherits from
 the blocks before it, and the full rows are windowed only within their block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.operators.rows import union_all
+from lendmill.operators.rows import hash_first, union_all
+from lendmill.operators.skew import block_rows
 from lendmill.sources.scratch import materialize
 
-# An aggregate that can be applied to its own results (F.sum, F.min or F.max) and the value it takes.
-Measure = tuple[Callable[[Column | str], Column], Column]
+# By name, an aggregate that can be applied to its own results (F.sum, F.min or F.max) and the value it takes.
+Measures = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 
-_BLOCK, _INHERITED, _KEY_HASH = "_block", "_inherited", "_key_hash"
+_BLOCK, _INHERITED = "_block", "_inherited"
 
 
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    block: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures, busy: Column | None
 ) -> DataFrame:
     """Add each measure over the *earlier* rows of the same key; it is null for a key's first row.
 
-    Give ``block`` where the order has natural blocks of bounded size, such as ranges of unique offsets;
-    it must never fall as ``order`` rises. Otherwise the rows are range-partitioned and stored at once,
-    which gives even blocks whatever the keys and the order values look like. Null keys are a group.
+    ``busy`` comes from ``skew.busy_keys``. The rows of those keys are sorted across the cluster and cut
+    into blocks of a fixed size, so even a flood of rows at one instant is split. Null keys are a group.
     """
-    if block is None:
-        blocked, spanning, tasks = _even_blocks(rows, keys, order)
-    else:
-        blocked = spanning = rows.withColumn(_BLOCK, block)
-        tasks = None
+    whole = F.lit(None).cast("long")
+    if busy is None:
+        return _scan(rows.withColumn(_BLOCK, whole), None, keys, order, measures)
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows(rows.sparkSession)))
+    # A sort draws its ranges from a random sample, so the blocks are stored before anything relies on them.
+    split = materialize(rows.where(busy).orderBy(*order).withColumn(_BLOCK, block), "blocks")
+    return _scan(split.unionByName(rows.where(~busy).withColumn(_BLOCK, whole)), split, keys, order, measures)
 
-    def over_earlier(partition: Sequence[str], *ordering: Column | str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold(name).over(window) for name, (fold, _) in measures.items()}
 
-    values = {name: value for name, (_, value) in measures.items()}
-    scanned = blocked.withColumns({**values, _INHERITED: F.lit(False)})
-    if spanning is not None:
-        totals = spanning.groupBy(*keys, _BLOCK).agg(
-            *(fold(value).alias(name) for name, (fold, value) in measures.items())
-        )
-        inherited = totals.withColumns({**over_earlier(keys, _BLOCK), _INHERITED: F.lit(True)})
-        scanned = union_all([scanned, inherited])
-    if tasks is not None:
-        scanned = scanned.repartitionById(tasks, _BLOCK)
-    scanned = scanned.withColumns(over_earlier([*keys, _BLOCK], F.desc(_INHERITED), *order))
-    return scanned.where(~F.col(_INHERITED)).select(*rows.columns, *measures)
+def running_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures, block: Column
+) -> DataFrame:
+    """Like ``running``, for few large keys whose order has natural blocks of bounded size.
+
+    Ranges of unique offsets are such blocks. Rows are taken by ``block`` first and then by ``order``.
+    """
+    blocked = rows.withColumn(_BLOCK, block)
+    return _scan(blocked, blocked, keys, order, measures)
 
 
 def match_nearest(
@@ -64,6 +55,7 @@ def match_nearest(
     row_time: str,
     candidate_time: str,
     *,
+    busy: Column | None,
     later: bool,
     same_second: bool,
     within_sec: int | None = None,
@@ -72,49 +64,45 @@ def match_nearest(
 
     Only ``later`` candidates count, or else only earlier ones; ``same_second`` admits simultaneous ones
     too. Ties go to the least candidate, column by column. Apart from ``key``, the two sides must have
-    different column names. Both are merged into one timeline, so no pairs are ever formed.
+    different column names. Both are merged into one time line, so no pairs are ever formed.
     """
-    toward_row = -1 if later else 1
     details = [name for name in candidates.columns if name != key]
-    own = [name for name in rows.columns if name != key]
-
-    def on_timeline(side: DataFrame, time: str, goes_first: bool) -> DataFrame:
-        return side.withColumns(
-            {
-                "_second": F.unix_seconds(time) * toward_row,
-                "_turn": F.lit(0 if goes_first else 1),
-                # Lets the range partitioning cut through a crowd of rows with one key and one second.
-                "_spread": F.hash(*side.columns),
-            }
-        )
+
+    def place(side: DataFrame, time: str, goes_first: bool) -> dict[str, Column]:
+        return {
+            "_second": F.unix_seconds(time) * (-1 if later else 1),
+            # The hash lets a sort cut through a crowd of rows in one second.
+            "_turn": F.hash(*side.columns) + F.lit(0 if goes_first else 2**32).cast("long"),
+        }
 
     usable = candidates.dropna(subset=[key, candidate_time])
-    offers = on_timeline(usable, candidate_time, goes_first=same_second).select(
-        key, "_second", "_turn", "_spread", F.struct((-F.col("_second")).alias("_back"), *details).alias("_offer")
-    )
-    asks = on_timeline(rows, row_time, goes_first=not same_second)
-    timeline = running(
-        union_all([asks, offers]), [key], ["_second", "_turn", "_spread"], {"_match": (F.min, F.col("_offer"))}
+    offers = usable.withColumns(place(usable, candidate_time, goes_first=same_second)).select(
+        key, "_second", "_turn", F.struct((-F.col("_second")).alias("_back"), *details).alias("_offer")
     )
+    asks = rows.withColumns(place(rows, row_time, goes_first=not same_second))
+    best_so_far = {"_match": (F.min, F.col("_offer"))}
+    timeline = running(union_all([asks, offers]), [key], ["_second", "_turn"], best_so_far, busy)
     match = F.col("_match")
     if within_sec is not None:
         match = F.when(F.col("_second") + match["_back"] <= within_sec, match)
-    answered = timeline.where(F.col("_offer").isNull()).select(key, *own, match.alias("_match"))
+    answered = timeline.where(F.col("_offer").isNull()).withColumn("_match", match)
     return answered.select(*rows.columns, *(f"_match.{name}" for name in details))
 
 
-def _even_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None, int]:
-    """The rows with block numbers, those whose key spans several blocks, and the number of blocks.
+def _scan(
+    blocked: DataFrame, split: DataFrame | None, keys: Sequence[str], order: Sequence[str], measures: Measures
+) -> DataFrame:
+    """Window every block of ``blocked``; those that are also in ``split`` start from what they inherit."""
 
-    Range bounds come from a random sample, so the blocks are stored before anything relies on them.
-    """
-    hashed = rows.withColumn(_KEY_HASH, F.hash(F.lit(0), *keys))
-    ranged = hashed.repartitionByRange(_KEY_HASH, *order).withColumn(_BLOCK, F.spark_partition_id())
-    blocked = materialize(ranged, "blocks")
-    # One row per shuffle partition.
-    edges = sorted(blocked.groupBy(_BLOCK).agg(F.min(_KEY_HASH), F.max(_KEY_HASH)).collect())
-    shared = {last for (_, _, last), (_, first, _) in pairwise(edges) if last == first}
-    spanning = blocked.where(f"{_KEY_HASH} IN ({', '.join(map(str, shared))})") if shared else None
-    return blocked, spanning, edges[-1][0] + 1 if edges else 1
+    def over_earlier(partition: Sequence[Column | str], *ordering: Column | str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: fold(name).over(window) for name, (fold, _) in measures.items()}
+
+    values = {name: value for name, (_, value) in measures.items()}
+    scanned = blocked.withColumns({**values, _INHERITED: F.lit(False)})
+    if split is not None:
+        totals = split.groupBy(*keys, _BLOCK).agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
+        inherited = totals.withColumns({**over_earlier(keys, _BLOCK), _INHERITED: F.lit(True)})
+        scanned = union_all([scanned, inherited])
+    scanned = scanned.withColumns(over_earlier(hash_first(*keys, _BLOCK), F.desc(_INHERITED), *order))
+    return scanned.where(~F.col(_INHERITED)).drop(_BLOCK, _INHERITED)

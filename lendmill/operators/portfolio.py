@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions import money, rules
+from lendmill.operators.applications import dated
 from lendmill.operators.ordered import running
 from lendmill.operators.rows import join_null_safe
+from lendmill.operators.skew import busy_keys
 from lendmill.sources.scratch import materialize
 
 ROLLING_DAYS = (7, 28)
@@ -23,7 +25,7 @@ def monthly_product_trend(cleaned: DataFrame) -> DataFrame:
     """Each product's monthly volume, its share of the month, its growth and its amount so far."""
     count, month_no = F.col("applications_count"), F.year("event_date") * 12 + F.month("event_date")
     months = (
-        cleaned.where(F.col("event_timestamp").isNotNull())
+        dated(cleaned)
         .groupBy("event_month", month_no.alias("month_no"), "product_type")
         .agg(F.count("*").alias("applications_count"), money.exact_sum(F.col("requested_amount")).alias("requested"))
     )
@@ -43,7 +45,7 @@ def monthly_product_trend(cleaned: DataFrame) -> DataFrame:
 def rolling_approval_rate(cleaned: DataFrame) -> DataFrame:
     """Each region's rows and approved share over the trailing 7 and 28 calendar days."""
     days = (
-        cleaned.where(F.col("event_timestamp").isNotNull())
+        dated(cleaned)
         .groupBy("region_code", "event_date")
         .agg(F.count("*").alias("applications_count"), F.sum("is_approved").alias("approved"))
     )
@@ -94,7 +96,7 @@ def score_stability_index(cleaned: DataFrame) -> DataFrame:
     """The population stability index of each product's monthly scores against its first month."""
     score = F.col("credit_score")
     bin_no = F.least(F.floor((score - rules.MIN_SCORE) / _STABILITY_BIN_WIDTH), F.lit(_STABILITY_BINS - 1))
-    scored = cleaned.where(rules.on_score_scale(score) & F.col("event_timestamp").isNotNull())
+    scored = dated(cleaned.where(rules.on_score_scale(score)))
     months = (
         scored.groupBy("product_type", "event_month", bin_no.cast("int").alias("bin_no"))
         .count()
@@ -132,9 +134,10 @@ def processing_time_percentiles(applications: DataFrame) -> DataFrame:
     """
     keys, seconds = ["channel", "employee_review_flag"], F.col("processing_time_sec")
     timed = applications.where((seconds >= 0) & (seconds < float("inf")))
-    histogram = timed.groupBy(*keys, "processing_time_sec").count()
-    placed = running(histogram, keys, ["processing_time_sec"], {"below": (F.sum, F.col("count"))})
-    sizes = materialize(timed.groupBy(*keys).agg(F.count("*").alias("timed_count")), "group-sizes")
+    histogram = materialize(timed.groupBy(*keys, "processing_time_sec").count(), "histogram")
+    below = {"below": (F.sum, F.col("count"))}
+    placed = running(histogram, keys, ["processing_time_sec"], below, busy_keys(histogram, keys))
+    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("timed_count"))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.zeroifnull("below") <= position, seconds))

@@ -74,8 +74,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     objects = messages.where(json_text.opens_object(payload)).select(
         payload.alias("payload"), F.col("msg_timestamp").alias("first_seen"), F.col("msg_timestamp").alias("last_seen")
     )
+    parsed = computed_once(objects, "sealed", json_text.parse_sealed(F.col("payload")))
     shapes = (
-        computed_once(objects, "shape", F.schema_of_variant(json_text.strict_json(F.col("payload"))))
+        computed_once(parsed, "shape", F.schema_of_variant(json_text.unseal(F.col("sealed"), F.col("payload"))))
         .where(F.col("shape").isNotNull())
         .groupBy("shape")
         .agg(F.count("*").alias("messages_count"), *seen, F.any_value("payload").alias("example"))

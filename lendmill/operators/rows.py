@@ -16,6 +16,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys led by their hash, for aggregates and windows that sort by key.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows only on a tie. The ids
+    all begin alike, so without the hash every comparison would be a tie.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:
@@ -27,7 +36,7 @@ def greatest_per_key(
     ranks = [rank if isinstance(rank, str) else rank.alias(f"_rank_{no}") for no, rank in enumerate(order)]
     ranked = {rank for rank in order if isinstance(rank, str)}
     others = [name for name in rows.columns if name not in keys and name not in ranked]
-    grouped = rows.groupBy(*keys).agg(
+    grouped = rows.groupBy(*hash_first(*keys)).agg(
         F.max(F.struct(*ranks, *others)).alias("_greatest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )

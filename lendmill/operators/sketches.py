@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from lendmill.functions import times
 from lendmill.operators.applications import dated
+from lendmill.operators.skew import frequent_values
 
 QUANTILES = (25, 50, 75, 99)
 
 # HyperLogLog sizes as powers of two. Their standard errors are about 0.4% and 0.8%.
 _APPLICATION_PRECISION, _CUSTOMER_PRECISION = 16, 14
 
-# A quantile's rank is off by at most 1/2,000 of its group, a frequent item's count by about 1/2,300 of all rows.
+# A quantile's rank is off by at most 1/2,000 of its group, a customer's count by 0.045% of all rows.
 _QUANTILE_ACCURACY = 2_000
-_TRACKED_CUSTOMERS = 4_000
-
-# How many tasks merge the summaries of the scanning tasks before the final merge.
-_MERGE_TASKS = 256
+_TRACKED_CUSTOMERS = 6_000
 
 
 def daily_application_sketches(applications: DataFrame) -> DataFrame:
@@ -74,24 +72,9 @@ def frequent_customers(applications: DataFrame) -> DataFrame:
 
     The cut lies midway between the two shares, further from each than the summary can be off.
     """
-    tracked = F.lit(_TRACKED_CUSTOMERS)
-    partial = (
-        applications.where(F.col("customer_id").isNotNull())
-        .withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy("merger")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("summary"),
-            F.count("*").alias("rows"),
-        )
-    )
-    # Grouping by a constant gives no row for no input, which the merge function cannot handle itself.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
-        F.sum("rows").alias("total_rows"),
-    )
-    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(1000)))
-    estimates = merged.select(leaders.alias("customer_id", "rows_estimate"), "total_rows")
-    return estimates.where(F.col("rows_estimate") >= 0.0015 * F.col("total_rows"))
+    customer = F.col("customer_id")
+    counts = frequent_values(applications.where(customer.isNotNull()), customer, _TRACKED_CUSTOMERS)
+    return counts.where(F.col("estimate") >= 0.0015 * F.col("total")).toDF("customer_id", "rows_estimate", "total_rows")
 
 
 def _id_sketch(column: str, precision: int) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from lendmill import schemas
 from lendmill.operators.offsets import number_messages
-from lendmill.operators.ordered import running
+from lendmill.operators.ordered import running_in_blocks
+from lendmill.operators.skew import block_rows
 from lendmill.sources import datasets, storage
 
 DEFAULT_TOPIC = "loan-events"
@@ -25,7 +26,6 @@ Offsets = Mapping[str, Mapping[str, int]]
 EARLIEST, LATEST = -2, -1
 
 _WITH_ORIGIN = StructType([*schemas.MESSAGE, schemas.LINE["file_name"], schemas.LINE["line_no"]])
-_LINES_PER_BLOCK = 65_536
 _log = logging.getLogger(__name__)
 
 
@@ -100,12 +100,12 @@ class StoredLog:
                 "msg_partition": F.pmod(spread.otherwise(F.hash("message_key")), F.lit(self.partitions)),
             }
         )
-        numbered = running(
+        numbered = running_in_blocks(
             routed,
             ["msg_partition"],
             ["file_name", "line_no"],
             {"earlier": (F.sum, F.lit(1))},
-            block=F.struct("file_name", F.floor(F.col("line_no") / _LINES_PER_BLOCK)),
+            block=F.struct("file_name", F.floor(F.col("line_no") / block_rows(self.spark))),
         )
         end = F.coalesce(offset_of(self.end_offsets()), F.lit(0))
         messages = numbered.withColumns(

@@ -42,6 +42,11 @@ def typed_field(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(spelling), text.try_cast(kind)) if spelling else text.try_cast(kind)
 
 
+def is_ill_typed(text: Column, kind: DataType) -> Column:
+    """Whether ``typed_field`` would lose what a field holds."""
+    return text.isNotNull() & typed_field(text, kind).isNull()
+
+
 def typed_fields(schema: StructType) -> list[Column]:
     """Convert the text columns named in ``schema`` to their declared types."""
     return [typed_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 
 def parse_sealed(text: Column) -> Column:
-    """Parse a text together with its seal, for ``unseal``."""
+    """Parse a text together with its seal, for ``is_intact`` and ``sealed_part``."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 
-def unseal(sealed: Column, text: Column) -> Column:
-    """The variant that a text holds if it is exactly one strict JSON value, else null."""
-    return F.when(_is_intact(sealed, text), F.try_variant_get(sealed, "$[0]", "variant"))
+def is_intact(sealed: Column, text: Column) -> Column:
+    """Whether the text behind ``parse_sealed`` is exactly one strict JSON value. Never null."""
+    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))
+
+
+def sealed_part(sealed: Column, path: str = "", kind: str = "variant") -> Column:
+    """The value of an intact text or, with a ``path`` such as ``.name``, a part of it."""
+    return F.try_variant_get(sealed, f"$[0]{path}", kind)
 
 
 def opens_object(text: Column) -> Column:
@@ -26,23 +31,24 @@ def opens_object(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one strict JSON object."""
-    return opens_object(text) & _is_intact(parse_sealed(text), text)
+    return opens_object(text) & is_intact(parse_sealed(text), text)
 
 
 def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a variant."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a variant; null without one."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     return (
-        F.when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
-        .when(kind == "VOID", "null")
+        F.when(kind.isin("object", "array", "string", "boolean"), kind)
+        .when(kind == "void", "null")
         .when(kind.isNotNull(), "number")
     )
 
 
+def is_text_or_null(value: Column) -> Column:
+    """Whether a variant is a JSON string or a JSON null; null without one."""
+    return F.schema_of_variant(value).isin("STRING", "VOID")
+
+
 def json_members(value: Column) -> Column:
     """The members of a variant as a map; null if it is no object."""
     return value.try_cast("map<string, variant>")
-
-
-def _is_intact(sealed: Column, text: Column) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))

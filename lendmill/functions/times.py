@@ -61,6 +61,11 @@ def month_label(day: Column) -> Column:
     return F.substring(day.cast("string"), 1, 7)
 
 
+def month_number(day: Column) -> Column:
+    """A number that rises by one from each calendar month to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def plus_seconds(instant: Column, seconds: int) -> Column:
     """Move an instant by elapsed time, which daylight saving does not stretch."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)

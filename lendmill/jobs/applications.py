@@ -12,6 +12,11 @@ from lendmill.sources.scratch import cached, materialize
 
 CLEANED, ACCEPTED, QUARANTINE = "applications_cleaned", "accepted", "quarantine"
 
+_DAY = marts.BY_DAY.keys
+
+# Wide enough to add up a 64-bit hash of any number of rows.
+_CHECKSUM = "decimal(38, 0)"
+
 
 def build_marts(spark: SparkSession, input_path: str, output: str, by_month: bool = False) -> dict[str, DataFrame]:
     """Replace the cleaned table and the three marts below ``output``, and return them by name.
@@ -65,34 +70,37 @@ def merge_deliveries(spark: SparkSession, input_path: str, table_path: str) -> D
 
 
 def store_daily_mart(history: DataFrame, output: str) -> DataFrame:
-    """Start the incremental daily mart below ``output`` from the rows stored so far."""
-    return _add_to_daily_mart(history.withColumn("file_name", F.lit(None).cast("string")), output)
+    """Start the incremental daily mart below ``output`` afresh from the rows stored so far, and return it."""
+    contributions, mart = _daily_mart_tables(history.sparkSession, output)
+    no_file = {"file_name": F.lit(None).cast("string"), "checksum": F.lit(None).cast(_CHECKSUM)}
+    contributions.replace(marts.totals(applications.clean(history), _DAY).withColumns(no_file))
+    mart.replace(marts.measures(contributions.read(), marts.BY_DAY))
+    return mart.read()
 
 
 def refresh_daily_mart(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Add delivered files to the daily mart, and return it with the days they touched marked ``refreshed``."""
-    return _add_to_daily_mart(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION), output)
-
-
-def _add_to_daily_mart(records: DataFrame, output: str) -> DataFrame:
-    """Record what each file adds to each day, then recompute those days from the unrounded contributions.
+    """Add delivered files to the daily mart, and return it with the days they touched marked ``refreshed``.
 
-    A contribution is keyed by its file's name and a checksum of the file's records, so applying a file
-    again replaces its contributions instead of adding to them. No earlier detail row is read.
+    The job records what each file adds to each day, then recomputes those days from the unrounded
+    contributions, so it reads no earlier detail row. A contribution is keyed by its file's name and a
+    checksum of the file's records: applying a file again replaces its contributions instead of adding.
     """
-    spark, day = records.sparkSession, list(marts.BY_DAY.keys)
-    contributions = KeyedTable(spark, storage.child(output, "contributions"), ["file_name", "checksum", *day])
-    mart = KeyedTable(spark, storage.child(output, marts.BY_DAY.name), day)
-
-    checksum = F.sum(F.hash(*schemas.APPLICATION.names)).alias("checksum")
-    added = marts.totals(applications.clean(records), ["file_name", *day], checksum)
+    contributions, mart = _daily_mart_tables(spark, output)
+    records = applications.clean(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION))
+    row_hash = F.xxhash64(*schemas.APPLICATION.names).cast(_CHECKSUM)
+    added = marts.totals(records, ["file_name", *_DAY], F.sum(row_hash).alias("checksum"))
     added = materialize(added.withColumn("checksum", F.sum("checksum").over(Window.partitionBy("file_name"))), "added")
     contributions.upsert(added)
 
-    touched = added.select(*day, F.lit(True).alias("refreshed")).distinct()
-    totals = marts.merge_totals(join_null_safe(contributions.read(), touched, day, "left_semi"), day)
-    mart.upsert(marts.from_totals(totals, marts.BY_DAY))
-    return join_null_safe(mart.read(), touched, day, "left").fillna(False, ["refreshed"])
+    touched = added.select(*_DAY, F.lit(True).alias("refreshed"))
+    totals = marts.merge_totals(join_null_safe(contributions.read(), touched, _DAY, "left_semi"), _DAY)
+    mart.upsert(marts.measures(totals, marts.BY_DAY))
+    return join_null_safe(mart.read(), touched.distinct(), _DAY, "left").fillna(False, ["refreshed"])
+
+
+def _daily_mart_tables(spark: SparkSession, output: str) -> tuple[KeyedTable, KeyedTable]:
+    contributions = KeyedTable(spark, storage.child(output, "contributions"), ["file_name", "checksum", *_DAY])
+    return contributions, KeyedTable(spark, storage.child(output, marts.BY_DAY.name), _DAY)
 
 
 def _quarantine_unidentified(rows: DataFrame, table: KeyedTable) -> None:

@@ -9,6 +9,7 @@ from lendmill import schemas
 from lendmill.operators import calls
 from lendmill.operators.records import typed_records
 from lendmill.sources import datasets, deliveries, storage
+from lendmill.sources.database import DatabaseTable
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.scratch import materialize
 
@@ -36,6 +37,15 @@ def check_delivery(spark: SparkSession, input_path: str, table: str) -> DataFram
     return calls.key_violations(lines, typed_records(lines, schemas.CALL), datasets.read_dataset(spark, table))
 
 
+def store(rows: DataFrame, table_path: str) -> DataFrame:
+    """Make ``rows`` the whole table and return it. A null or repeated key is an error and changes nothing."""
+    if fault := calls.faulty_keys(rows).first():
+        raise ValueError(f"{calls.KEY} must be filled and unique, but {fault['count']} rows have {fault[calls.KEY]!r}")
+    table = KeyedTable(rows.sparkSession, table_path, [calls.KEY])
+    table.replace(_declared(rows))
+    return table.read()
+
+
 def load(spark: SparkSession, input_path: str, table_path: str) -> Load:
     """Load the files whose keys are filled and unique into the table, creating it if it is absent.
 
@@ -64,8 +74,15 @@ def upsert(spark: SparkSession, input_path: str, table_path: str) -> Upsert:
     return Upsert(merged.fillna("unchanged", ["change_type"]), quarantine)
 
 
-def snapshot(spark: SparkSession, table: str, output: str) -> DataFrame:
+def snapshot(spark: SparkSession, table: str | DatabaseTable, output: str) -> DataFrame:
     """Replace the CSV copy of a table below ``output``, and return the rows read back from it."""
-    storage.require_apart(spark, table, storage.child(output, SNAPSHOT))
-    rows = datasets.read_dataset(spark, table).select(*schemas.CALL.names).to(schemas.CALL)
-    return datasets.write_csv(rows, output, SNAPSHOT)
+    if isinstance(table, DatabaseTable):
+        rows = table.read(spark)
+    else:
+        storage.require_apart(spark, table, storage.child(output, SNAPSHOT))
+        rows = datasets.read_dataset(spark, table)
+    return datasets.write_csv(_declared(rows), output, SNAPSHOT)
+
+
+def _declared(rows: DataFrame) -> DataFrame:
+    return rows.select(*schemas.CALL.names).to(schemas.CALL)

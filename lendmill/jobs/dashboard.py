@@ -1,6 +1,8 @@
 """Jobs that feed the dashboard from the cleaned applications and the flat loan events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions import money
@@ -22,22 +24,23 @@ def export(spark: SparkSession, applications: str, events: str, output: str, sin
         storage.require_apart(spark, events, storage.child(output, name))
     tables = {name: datasets.read_dataset(spark, source) for name, source in sources.items()}
     return union_all(
-        export_dataset(rows, output, name, _CONTROL_AMOUNTS[name], single_file) for name, rows in tables.items()
+        export_dataset(rows, output, name, single_file, _control_totals(_CONTROL_AMOUNTS[name]))
+        for name, rows in tables.items()
     )
 
 
-def export_dataset(rows: DataFrame, output: str, name: str, amount: str, single_file: bool = False) -> DataFrame:
-    """Replace one CSV export and return its rows, columns, control totals and size as one row."""
+def export_dataset(
+    rows: DataFrame, output: str, name: str, single_file: bool = False, totals: Sequence[Column] = ()
+) -> DataFrame:
+    """Replace one CSV export and return one row with its rows, columns, further ``totals`` and size."""
     exported = datasets.write_csv(rows, output, name, single_file)
     size = storage.size_bytes(rows.sparkSession, storage.child(output, name))
-    total = money.sum_value(money.exact_sum(F.col(amount).cast("double")))
     return exported.agg(
         F.lit(name).alias("dataset"),
         F.count("*").alias("rows_count"),
         F.lit(len(exported.columns)).alias("columns_count"),
         F.lit(",".join(exported.columns)).alias("column_names"),
-        F.count_distinct("application_id").alias("applications_count"),
-        F.zeroifnull(total).alias("amount_total"),
+        *totals,
         F.lit(size / storage.MEBIBYTE).alias("size_mib"),
     )
 
@@ -50,3 +53,8 @@ def refresh(spark: SparkSession, applications: str, events: str, output: str) ->
 def store_charts(cleaned: DataFrame, flat: DataFrame, output: str) -> DataFrame:
     """Replace the stored data of the six charts below ``output``, and return it."""
     return datasets.write_parquet(charts.all_charts(cleaned, flat), output, CHARTS)
+
+
+def _control_totals(amount: str) -> list[Column]:
+    total = money.sum_value(money.exact_sum(F.col(amount).cast("double")))
+    return [F.count_distinct("application_id").alias("applications_count"), F.zeroifnull(total).alias("amount_total")]

@@ -28,13 +28,18 @@ class Resumed(NamedTuple):
     skipped: DataFrame
 
 
+def checked_lines(spark: SparkSession, input_path: str) -> DataFrame:
+    """Check the lines of JSON-lines files once and store the outcome; see ``event_lines.check``."""
+    return materialize(event_lines.check(deliveries.read_lines(spark, input_path)), "checked")
+
+
 def publish(spark: SparkSession, input_path: str, log: MessageLog, sent: DataFrame | None = None) -> DataFrame:
     """Publish every file whose lines are all valid, and return one report row per file.
 
     All lines are checked and stored before the first is sent, so exactly what was checked is published.
     Lines that ``sent`` (see ``StoredLog.read_with_origins``) holds are reported but not sent again.
     """
-    checked = _checked_lines(spark, input_path)
+    checked = checked_lines(spark, input_path)
     report = materialize(event_lines.file_report(checked), "report")
     refused = report.where(F.col("status") == "refused")
     _warn_about(refused, "Refused %d files for invalid lines")
@@ -45,7 +50,7 @@ def publish(spark: SparkSession, input_path: str, log: MessageLog, sent: DataFra
 
 def publish_missing(spark: SparkSession, input_path: str, log: MessageLog) -> Resumed:
     """Send each valid line whose bytes the log does not hold yet, so that a second run sends nothing."""
-    checked = _checked_lines(spark, input_path)
+    checked = checked_lines(spark, input_path)
     missing = materialize(event_lines.missing_from_log(event_lines.publishable(checked), log.read()), "missing")
     log.publish(missing)
     skipped = event_lines.invalid(checked)
@@ -112,10 +117,6 @@ def export_nested(flat: DataFrame, output: str) -> DataFrame:
     return nested
 
 
-def _checked_lines(spark: SparkSession, input_path: str) -> DataFrame:
-    return materialize(event_lines.check(deliveries.read_lines(spark, input_path)), "checked")
-
-
 def _warn_about(faults: DataFrame, message: str) -> None:
     if found := faults.count():
         _log.warning(message, found)

@@ -18,7 +18,16 @@ _CONTEXTS = {
     "timing": ("channel",),
 }
 
-_SHOWN = ("application_id", "customer_id", "event_time", "product_type", "requested_amount", "term_months", "credit_score", "channel")
+_SHOWN = (
+    "application_id",
+    "customer_id",
+    "event_time",
+    "product_type",
+    "requested_amount",
+    "term_months",
+    "credit_score",
+    "channel",
+)
 
 
 def score_anomalies(applications: DataFrame) -> DataFrame:
@@ -33,7 +42,8 @@ def score_anomalies(applications: DataFrame) -> DataFrame:
     profiles = materialize(profiled.groupBy("profile").count(), "profiles")
     scored = materialize(_score_profiles(profiles), "scored")
 
-    ladder = scored.groupBy("anomaly_score").agg(F.sum("count").alias("count")).withColumn("rung", -F.col("anomaly_score"))
+    rung = (-F.col("anomaly_score")).alias("rung")
+    ladder = scored.groupBy("anomaly_score", rung).agg(F.sum("count").alias("count"))
     # Scores have four decimals, so a block of one bit holds at most 10,000 of them.
     ladder = running_in_blocks(ladder, [], ["rung"], {"ahead": (F.sum, F.col("count"))}, block=F.floor("rung"))
     ranks = ladder.select("anomaly_score", (F.zeroifnull("ahead") + 1).alias("anomaly_rank"))

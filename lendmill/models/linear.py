@@ -49,7 +49,12 @@ def fit(featured: DataFrame, label: Column, family: str) -> PipelineModel:
         shrinkage = _SHRINKAGE_EXAMPLES / examples.count()
         encoder = Pipeline(stages=stages).fit(examples)
         regression = GeneralizedLinearRegression(
-            featuresCol="_features", labelCol=_LABEL, predictionCol="_prediction", family=family, regParam=shrinkage, tol=1e-3
+            featuresCol="_features",
+            labelCol=_LABEL,
+            predictionCol="_prediction",
+            family=family,
+            regParam=shrinkage,
+            tol=1e-3,
         )
         with cached(encoder.transform(examples).select("_features", _LABEL)) as encoded:
             return PipelineModel([*encoder.stages, regression.fit(encoded)])

@@ -56,9 +56,9 @@ def _moves(events: DataFrame) -> DataFrame:
     """How often each ``target`` state follows each ``source`` state; null is the start of an application."""
     pending = documents_with_status(F.col("documents"), "pending") > 0
     state = F.struct("scoring_risk_level", "decision_status", pending.alias("has_pending"))
-    visits = events.where("application_id IS NOT NULL").select("application_id", *schemas.LOG_ORDER, state.alias("target"))
+    key = ["application_id"]
+    visits = materialize(events.dropna(subset=key).select(*key, *schemas.LOG_ORDER, state.alias("target")), "visits")
     previous = {"previous": (F.max, F.struct(*schemas.LOG_ORDER, "target"))}
-    visits, key = materialize(visits, "visits"), ["application_id"]
     linked = running(visits, key, schemas.LOG_ORDER, previous, busy_keys(visits, key))
     return linked.groupBy(F.col("previous.target").alias("source"), "target").count()
 

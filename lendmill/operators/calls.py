@@ -1,6 +1,6 @@
 """The keyed table of marketing calls: key checks, merging and the checks run after a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill import schemas
@@ -22,16 +22,18 @@ def time_range(calls: DataFrame) -> DataFrame:
 
 def by_region(calls: DataFrame) -> DataFrame:
     """Calls per region, largest first."""
-    counted = calls.groupBy("region_code").agg(F.count("*").alias("calls_count"))
-    return counted.orderBy(F.desc("calls_count"), "region_code")
+    return largest_first(calls, "region_code")
 
 
 def by_status(calls: DataFrame) -> DataFrame:
     """Calls and their mean duration per status, largest first."""
-    counted = calls.groupBy("call_status").agg(
-        F.count("*").alias("calls_count"), F.avg("duration_sec").alias("avg_duration_sec")
-    )
-    return counted.orderBy(F.desc("calls_count"), "call_status")
+    return largest_first(calls, "call_status", F.avg("duration_sec").alias("avg_duration_sec"))
+
+
+def largest_first(calls: DataFrame, column: str, *measures: Column) -> DataFrame:
+    """Calls and further ``measures`` per value of a column, by falling count and then by value."""
+    counted = calls.groupBy(column).agg(F.count("*").alias("calls_count"), *measures)
+    return counted.orderBy(F.desc("calls_count"), column)
 
 
 def preview(calls: DataFrame, rows: int = 10) -> DataFrame:
@@ -39,18 +41,26 @@ def preview(calls: DataFrame, rows: int = 10) -> DataFrame:
     return calls.orderBy(KEY).limit(rows)
 
 
+LOAD_CHECKS = {"row_count": row_count, "time_range": time_range, "by_region": by_region, "by_status": by_status}
+
+
 def load_profile(calls: DataFrame) -> DataFrame:
-    """Row count, time range and counts by region and status in one report, told apart by ``section``."""
-    sections = {"row_count": row_count, "time_range": time_range, "by_region": by_region, "by_status": by_status}
-    return union_all(check(calls).select(F.lit(name).alias("section"), "*") for name, check in sections.items())
+    """The ``LOAD_CHECKS`` in one report, told apart by ``section``."""
+    return union_all(check(calls).select(F.lit(name).alias("section"), "*") for name, check in LOAD_CHECKS.items())
+
+
+def faulty_keys(calls: DataFrame, *within: str) -> DataFrame:
+    """The null and the repeated keys with the ``count`` of their rows, judged apart per value of ``within``."""
+    return calls.groupBy(*within, KEY).count().where(F.col(KEY).isNull() | (F.col("count") > 1))
 
 
 def refused_files(records: DataFrame) -> DataFrame:
     """The delivered files that break the primary key, with the ``reason`` and how often they do."""
-    missing = F.col(KEY).isNull()
-    faults = records.groupBy("file_name", KEY).count().where(missing | (F.col("count") > 1))
-    files = faults.groupBy("file_name").agg(
-        F.sum(F.when(missing, F.col("count")).otherwise(0)).alias("null_keys"), F.count(KEY).alias("repeated_keys")
+    keyless = F.when(F.col(KEY).isNull(), F.col("count")).otherwise(0)
+    files = (
+        faulty_keys(records, "file_name")
+        .groupBy("file_name")
+        .agg(F.sum(keyless).alias("null_keys"), F.count(KEY).alias("repeated_keys"))
     )
     reasons = F.when(F.col("null_keys") > 0, "null_key"), F.when(F.col("repeated_keys") > 0, "repeated_key")
     return files.withColumn("reason", F.concat_ws(",", *reasons))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions import money, rules, times
 from lendmill.functions.identifiers import customer_of_client
-from lendmill.operators.applications import filings
+from lendmill.operators.applications import dated, filings
 from lendmill.operators.ordered import match_nearest
 from lendmill.operators.rows import hash_first, join_null_safe, union_all
 from lendmill.operators.skew import busy_keys
@@ -48,6 +48,19 @@ def overview(applications: DataFrame, events: DataFrame, calls: DataFrame) -> Da
     )
 
 
+def history_summaries(applications: DataFrame) -> DataFrame:
+    """Per customer, the number of application rows, how many were rejected and their mean credit score."""
+    return (
+        applications.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("history_count"),
+            F.count_if(F.col("decision_status") == "rejected").alias("history_rejected"),
+            F.avg("credit_score").alias("history_avg_score"),
+        )
+    )
+
+
 def top_by_region(applications: DataFrame, top: int = 10) -> DataFrame:
     """Each region's customers with the greatest approved amount and their share of the region's.
 
@@ -114,6 +127,31 @@ def reapplications(applications: DataFrame, within_sec: int = REAPPLICATION_SEC)
     return matched.select(*rejected.columns, "next_application_id", wait.alias("wait_sec"), "next_approved")
 
 
+def retention(applications: DataFrame) -> DataFrame:
+    """Per month of first application, how many of its customers applied in each month from then on.
+
+    Customers are reduced to their active months first, so the windows hold one row a month.
+    """
+    active = (
+        dated(applications.where(F.col("customer_id").isNotNull()))
+        .select("customer_id", F.trunc("event_date", "month").alias("month"))
+        .distinct()
+    )
+    cohorts = (
+        active.withColumn("cohort", F.min("month").over(Window.partitionBy(*hash_first("customer_id"))))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("customers_count"))
+    )
+    # Every customer of a cohort is active in its first month, which is therefore its largest.
+    cohort_size = F.max("customers_count").over(Window.partitionBy("cohort"))
+    return cohorts.select(
+        times.month_label(F.col("cohort")).alias("cohort_month"),
+        (times.month_number(F.col("month")) - times.month_number(F.col("cohort"))).alias("months_later"),
+        "customers_count",
+        (F.col("customers_count") / cohort_size).alias("retained_share"),
+    )
+
+
 def _with_prior_counts(filed: DataFrame, weight: Column, *keys: str) -> DataFrame:
     in_order = Window.partitionBy(*hash_first(*keys)).orderBy("second")
 

@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmill import schemas
 from lendmill.functions import json_text, money
 from lendmill.functions.identifiers import content_digest
 from lendmill.operators.rows import computed_once
 from lendmill.sources.storage import MEBIBYTE
 
+# The member of an event that becomes the key of its message.
+_KEY_PATH = ".application_id"
+
+
+def non_empty(lines: DataFrame) -> DataFrame:
+    """The lines that hold anything at all. A line of spaces stays, and ``check`` reports it."""
+    return lines.where(F.col("line_text") != "")
+
 
 def check(lines: DataFrame) -> DataFrame:
     """Add to every line the ``reason`` why it would stop publication, if any, and its ``message_key``.
@@ -15,22 +24,16 @@ def check(lines: DataFrame) -> DataFrame:
     A line must be exactly one strict JSON object whose ``application_id`` is a string, null or absent.
     An empty line is no fault; a line of spaces is.
     """
-    text = F.col("line_text")
-    value = json_text.unseal(F.col("_sealed"), text)
-    id_type = json_text.json_type(F.try_variant_get(value, "$.application_id", "variant"))
+    text, sealed = F.col("line_text"), F.col("_sealed")
     reason = (
         F.when(text == "", None)
-        .when(value.isNull(), "not_json")
+        .when(~json_text.is_intact(sealed, text), "not_json")
         .when(~json_text.opens_object(text), "not_object")
-        .when(~id_type.isin("string", "null"), "id_not_text")
-    )
-    return computed_once(lines, "_sealed", json_text.parse_sealed(text)).select(
-        "file_name",
-        "line_no",
-        "line_text",
-        reason.alias("reason"),
-        F.try_variant_get(value, "$.application_id", "string").alias("message_key"),
+        .when(~json_text.is_text_or_null(json_text.sealed_part(sealed, _KEY_PATH)), "id_not_text")
     )
+    key = json_text.sealed_part(sealed, _KEY_PATH, "string")
+    parsed = computed_once(lines, "_sealed", json_text.parse_sealed(text))
+    return parsed.select(*schemas.LINE.names, reason.alias("reason"), key.alias("message_key"))
 
 
 def invalid(checked: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def invalid(checked: DataFrame) -> DataFrame:
 
 def publishable(checked: DataFrame) -> DataFrame:
     """The checked lines that can be sent, in the form that ``MessageLog.publish`` takes."""
-    sendable = checked.where(F.col("reason").isNull() & (F.col("line_text") != ""))
+    sendable = non_empty(checked).where(F.col("reason").isNull())
     return sendable.select("file_name", "line_no", "message_key", F.col("line_text").alias("payload"))
 
 
@@ -76,9 +79,8 @@ def missing_from_log(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
     Only digests of the log are shuffled, and each task sends a much-repeated value once.
     """
-    first_copies = (
-        lines.groupBy(content_digest(F.col("payload")).alias("digest"))
-        .agg(F.min(F.struct("file_name", "line_no", "message_key", "payload")).alias("line"))
+    first_copies = lines.groupBy(content_digest(F.col("payload")).alias("digest")).agg(
+        F.min(F.struct("file_name", "line_no", "message_key", "payload")).alias("line")
     )
     logged = messages.select(content_digest(F.col("msg_value")).alias("digest")).distinct()
     return first_copies.join(logged, "digest", "left_anti").select("line.*")

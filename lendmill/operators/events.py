@@ -53,7 +53,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> D
     """
     members = {EVENT_PATHS[name].partition(".")[0] for name in fields}
     schema = StructType([member for member in schemas.LOAN_EVENT if member.name in members]).add(_DAMAGED, "string")
-    payload, parsed = F.col("msg_value").cast("string"), F.col("_parsed")
+    payload, parsed = payload_text(), F.col("_parsed")
     # The parser reports an ill-typed field and broken syntax alike, with whatever it could salvage.
     # Only those few values are parsed a second time to tell the two apart.
     is_object = parsed.isNotNull() & (parsed[_DAMAGED].isNull() | json_text.is_json_object(payload))
@@ -70,24 +70,32 @@ def parse(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> Da
     return decode(messages, fields).where("is_event").select(*schemas.LOG_ORDER, *fields)
 
 
-def flatten(events: DataFrame) -> DataFrame:
-    """One row per document of each event, or one with null document fields if it has none."""
-    exploded = events.withColumn("documents_count", documents_count(F.col("documents"))).select(
-        "*", F.inline_outer("documents").alias("document_type", "document_status")
+def explode_documents(events: DataFrame) -> DataFrame:
+    """Replace ``documents`` by one row per document, or by one with null document fields if there is none."""
+    return events.select(
+        *(name for name in events.columns if name != "documents"),
+        F.inline_outer("documents").alias("document_type", "document_status"),
+        documents_count(F.col("documents")).alias("documents_count"),
     )
-    return with_envelope_names(exploded).select(
-        *FLAT_EVENT_COLUMNS, *ENVELOPE.values(), F.current_timestamp().alias("processed_at")
+
+
+def flatten(events: DataFrame) -> DataFrame:
+    """The 17-column flat table of parsed events, stamped with the time of processing."""
+    return (
+        explode_documents(events)
+        .withColumnsRenamed(ENVELOPE)
+        .select(*FLAT_EVENT_COLUMNS, *ENVELOPE.values(), F.current_timestamp().alias("processed_at"))
     )
 
 
 def flat_rows(messages: DataFrame) -> DataFrame:
-    """The 17-column flat table of a message log."""
+    """The flat table of a message log."""
     return flatten(parse(messages))
 
 
-def with_envelope_names(messages: DataFrame) -> DataFrame:
-    """Give a message's topic, partition, offset and time the names they have in the flat table."""
-    return messages.withColumnsRenamed(ENVELOPE)
+def envelopes(messages: DataFrame) -> DataFrame:
+    """Each message's place and time under the names they have in the flat table, and its ``payload``."""
+    return messages.select(*ENVELOPE, payload_text().alias("payload")).withColumnsRenamed(ENVELOPE)
 
 
 def last_events(events: DataFrame, **aggregates: Column) -> DataFrame:
@@ -96,6 +104,11 @@ def last_events(events: DataFrame, **aggregates: Column) -> DataFrame:
     return greatest_per_key(identified, ["application_id"], schemas.LOG_ORDER, **aggregates)
 
 
+def payload_text() -> Column:
+    """A message's value as UTF-8 text."""
+    return F.col("msg_value").cast("string")
+
+
 def documents_count(documents: Column) -> Column:
     """The length of a document list; -1 without a list."""
     return F.coalesce(F.array_size(documents), F.lit(-1))

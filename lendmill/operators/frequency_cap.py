@@ -25,8 +25,13 @@ def apply_cap(calls: DataFrame, wait_sec: int = times.DAY) -> DataFrame:
     usable = timed(calls.where(F.col("client_id").isNotNull()))
     usable = usable.select("call_id", "client_id", "called_at", F.unix_seconds("called_at").alias("second"))
     contested = materialize(_allowed_seconds(usable, wait_sec), "allowed")
-    allowed = usable.join(contested, ["client_id", "second"], "left_semi").groupBy("second", "client_id")
-    allowed = allowed.agg(F.min("call_id").alias("allowed_id"))
+    # Grouping by a struct asks for a shuffle of its own, which leaves Spark free to split a hot join key.
+    allowed = (
+        usable.join(contested, ["client_id", "second"], "left_semi")
+        .groupBy(F.struct("second", "client_id").alias("start"))
+        .agg(F.min("call_id").alias("allowed_id"))
+        .select("start.*", "allowed_id")
+    )
 
     # A wait reaches into at most two periods, and a period meets at most two of a client's waits.
     period = F.floor(F.col("second") / wait_sec)
@@ -51,6 +56,7 @@ def _allowed_seconds(calls: DataFrame, wait_sec: int) -> DataFrame:
     """The seconds of the allowed calls, for the few clients that also have a blocked one."""
 
     def take_word(allowed: Column, word: Column) -> Column:
+        # The word's lowest set bit after the current wait is the next allowed second. A word holds at most one.
         free_from = F.try_element_at(allowed, F.lit(-1)) + wait_sec
         skipped = F.greatest(free_from - word["start"], F.lit(0))
         free_bits = F.when(skipped < 64, F.call_function("shiftrightunsigned", word["bits"], skipped.cast("int")))
@@ -65,4 +71,5 @@ def _allowed_seconds(calls: DataFrame, wait_sec: int) -> DataFrame:
     )
     walk = F.aggregate("words", F.array().cast("array<long>"), take_word)
     walked = computed_once(clients.where(F.col("calls") > 1), "allowed", walk)
-    return walked.where(F.array_size("allowed") < F.col("calls")).select("client_id", F.explode("allowed").alias("second"))
+    with_blocked_calls = walked.where(F.array_size("allowed") < F.col("calls"))
+    return with_blocked_calls.select("client_id", F.explode("allowed").alias("second"))

@@ -7,6 +7,7 @@ from lendmill import schemas
 from lendmill.functions import money, times
 from lendmill.operators.events import last_events
 from lendmill.operators.ordered import running
+from lendmill.operators.percentiles import duration_percentiles
 from lendmill.operators.rows import greatest_per_key, hash_first, union_all
 from lendmill.operators.skew import busy_keys
 from lendmill.sources.scratch import materialize
@@ -40,6 +41,14 @@ def decision_history(events: DataFrame) -> DataFrame:
     )
 
 
+def review_turnaround(events: DataFrame) -> DataFrame:
+    """Exact percentiles of how long finished stays in manual review lasted, by the month they began."""
+    stays = decision_history(events).where((F.col("decision_status") == "manual_review") & ~F.col("is_current"))
+    monthly = stays.withColumn("review_month", times.month_label(times.utc_date(F.col("valid_from"))))
+    seconds = times.seconds_between(F.col("valid_from"), F.col("valid_to"))
+    return duration_percentiles(monthly, ["review_month"], seconds, "reviews_count")
+
+
 def document_completeness(events: DataFrame) -> DataFrame:
     """Which document types each application's last event lacks or has not verified."""
     known = F.lit(sorted(schemas.DOCUMENT_TYPES))

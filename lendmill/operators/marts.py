@@ -61,20 +61,31 @@ def merge_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def from_totals(summed: DataFrame, mart: Mart) -> DataFrame:
-    """Turn totals into a mart's rows: amounts and means to two places, the approval rate to four."""
+    """The ``measures`` of a mart, sorted if the mart is kept in key order. A null key comes first."""
+    rows = measures(summed, mart)
+    return rows.orderBy(*mart.keys) if mart.in_key_order else rows
+
+
+def measures(summed: DataFrame, mart: Mart) -> DataFrame:
+    """Turn totals into a mart's columns: amounts and means to two places, the approval rate to four."""
     rows = F.col("applications_count")
-    measures = {}
+    shown = {}
     if mart.amount_totals:
-        measures |= {f"{name}_total": money.rounded_sum(F.col(name)) for name in _AMOUNTS}
+        shown |= {f"{name}_total": money.rounded_sum(F.col(name)) for name in _AMOUNTS}
     if mart.amount_means:
-        measures |= {f"avg_{name}": money.rounded_sum(F.col(name), rows) for name in _AMOUNTS}
-    measures |= {
+        shown |= {f"avg_{name}": money.rounded_sum(F.col(name), rows) for name in _AMOUNTS}
+    shown |= {
         "avg_credit_score": money.rounded_ratio(F.col("score_sum"), F.col("score_count"), 2),
         "avg_processing_time_sec": money.rounded_sum(F.col("processing_time_sec"), rows),
-        "approval_rate": money.rounded_ratio(F.col("approved_count"), rows, 4),
     }
-    result = summed.select(*mart.keys, *_COUNTS, *(value.alias(name) for name, value in measures.items()))
-    return result.orderBy(*mart.keys) if mart.in_key_order else result
+    named = (value.alias(name) for name, value in shown.items())
+    return with_approval_rate(summed.select(*mart.keys, *_COUNTS, *named))
+
+
+def with_approval_rate(counts: DataFrame) -> DataFrame:
+    """Add ``approval_rate``: ``approved_count`` over ``applications_count``, half-up to four places."""
+    rate = money.rounded_ratio(F.col("approved_count"), F.col("applications_count"), 4)
+    return counts.withColumn("approval_rate", rate)
 
 
 def _total_columns() -> list[Column]:

@@ -101,7 +101,8 @@ def _scan(
     values = {name: value for name, (_, value) in measures.items()}
     scanned = blocked.withColumns({**values, _INHERITED: F.lit(False)})
     if split is not None:
-        totals = split.groupBy(*keys, _BLOCK).agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
+        folded = (fold(value).alias(name) for name, (fold, value) in measures.items())
+        totals = split.groupBy(*keys, _BLOCK).agg(*folded)
         inherited = totals.withColumns({**over_earlier(keys, _BLOCK), _INHERITED: F.lit(True)})
         scanned = union_all([scanned, inherited])
     scanned = scanned.withColumns(over_earlier(hash_first(*keys, _BLOCK), F.desc(_INHERITED), *order))

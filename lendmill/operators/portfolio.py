@@ -6,24 +6,24 @@ Each report first aggregates the rows. Its windows then run over months, days or
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions import money, rules
+from lendmill.functions import money, rules, times
 from lendmill.operators.applications import dated
-from lendmill.operators.ordered import running
-from lendmill.operators.rows import join_null_safe
-from lendmill.operators.skew import busy_keys
-from lendmill.sources.scratch import materialize
+from lendmill.operators.percentiles import duration_percentiles
+from lendmill.operators.rows import hash_first
 
 ROLLING_DAYS = (7, 28)
 CUTOFF_STEP = 10
-PERCENTILES = (50, 90, 99)
 
 # The stability index compares eleven score bins of 50 points, each smoothed by half a row.
 _STABILITY_BINS, _STABILITY_BIN_WIDTH, _SMOOTHING = 11, 50, 0.5
 
+# A second and a score fit into one number, whose maximum needs no sort, unlike that of a struct.
+_SCORE_SLOTS = rules.MAX_SCORE + 1
+
 
 def monthly_product_trend(cleaned: DataFrame) -> DataFrame:
     """Each product's monthly volume, its share of the month, its growth and its amount so far."""
-    count, month_no = F.col("applications_count"), F.year("event_date") * 12 + F.month("event_date")
+    count, month_no = F.col("applications_count"), times.month_number(F.col("event_date"))
     months = (
         dated(cleaned)
         .groupBy("event_month", month_no.alias("month_no"), "product_type")
@@ -127,25 +127,31 @@ def score_stability_index(cleaned: DataFrame) -> DataFrame:
 
 
 def processing_time_percentiles(applications: DataFrame) -> DataFrame:
-    """Exact, linearly interpolated percentiles of the processing time per channel and review flag.
-
-    Spark's ``percentile`` gathers a group's distinct values in one task. Here they stay distributed:
-    a running count gives every value its positions, and only the values at the wanted positions count.
-    """
-    keys, seconds = ["channel", "employee_review_flag"], F.col("processing_time_sec")
+    """Exact percentiles of the finite, non-negative processing times per channel and review flag."""
+    seconds = F.col("processing_time_sec")
     timed = applications.where((seconds >= 0) & (seconds < float("inf")))
-    histogram = materialize(timed.groupBy(*keys, "processing_time_sec").count(), "histogram")
-    below = {"below": (F.sum, F.col("count"))}
-    placed = running(histogram, keys, ["processing_time_sec"], below, busy_keys(histogram, keys))
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("timed_count"))
+    return duration_percentiles(timed, ["channel", "employee_review_flag"], seconds, "timed_count")
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.zeroifnull("below") <= position, seconds))
 
-    def percentile(percent: int) -> Column:
-        position = (F.col("timed_count") - 1) * percent / 100
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return F.least(lower + (upper - lower) * (position - F.floor(position)), upper).alias(f"p{percent}_sec")
+def risk_migration(applications: DataFrame) -> DataFrame:
+    """How often customers move from one risk band to another between two months in which they apply.
 
-    groups = join_null_safe(placed, sizes, keys).groupBy(*keys, "timed_count")
-    return groups.agg(*map(percentile, PERCENTILES), F.max(seconds).alias("max_sec"))
+    A customer's band in a month is that of their last score in it, so the window holds one row a month.
+    ``move_share`` is the share of all moves out of ``from_band``.
+    """
+    usable = applications.where(F.col("customer_id").isNotNull() & rules.on_score_scale(F.col("credit_score")))
+    last_score = F.max(F.unix_seconds("event_timestamp") * _SCORE_SLOTS + F.col("credit_score"))
+    months = (
+        dated(usable)
+        .groupBy("customer_id", "event_month")
+        .agg(rules.risk_band(F.pmod(last_score, F.lit(_SCORE_SLOTS))).alias("to_band"))
+    )
+    before = F.lag("to_band").over(Window.partitionBy(*hash_first("customer_id")).orderBy("event_month"))
+    moves = (
+        months.withColumn("from_band", before)
+        .where(F.col("from_band").isNotNull())
+        .groupBy("from_band", "to_band")
+        .agg(F.count("*").alias("moves_count"))
+    )
+    leaving = F.sum("moves_count").over(Window.partitionBy("from_band"))
+    return moves.withColumn("move_share", F.col("moves_count") / leaving)

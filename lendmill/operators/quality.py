@@ -1,13 +1,16 @@
 """Data quality: damaged CSV records, broken rules, diverging counts and drifting event fields."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lendmill import schemas
 from lendmill.functions import csv_text, json_text, rules, times
+from lendmill.functions.identifiers import customer_of_client
+from lendmill.operators import events
 from lendmill.operators.applications import with_event_times
-from lendmill.operators.events import EVENT_PATHS
 from lendmill.operators.records import split_lines
 from lendmill.operators.rows import computed_once
 
@@ -18,7 +21,7 @@ def screen_applications(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a sound record. ``column_name`` is the first ill-typed column.
     """
     misread = [
-        F.when(F.col(field.name).isNotNull() & csv_text.typed_field(F.col(field.name), field.dataType).isNull(), field.name)
+        F.when(csv_text.is_ill_typed(F.col(field.name), field.dataType), field.name)
         for field in schemas.APPLICATION
         if field.dataType != StringType()
     ]
@@ -29,7 +32,8 @@ def screen_applications(lines: DataFrame) -> DataFrame:
         .when(F.col("application_id").isNull(), "no_id")
         .when(times.parse_plain_time(F.col("event_time")).isNull(), "bad_time")
     )
-    fields = split_lines(lines, schemas.APPLICATION).withColumn("column_name", F.when(~miscounted, F.coalesce(*misread)))
+    first_misread = F.when(~miscounted, F.coalesce(*misread))
+    fields = split_lines(lines, schemas.APPLICATION).withColumn("column_name", first_misread)
     return fields.select(
         *schemas.LINE.names, reason.alias("reason"), "column_name", *csv_text.typed_fields(schemas.APPLICATION)
     )
@@ -37,15 +41,33 @@ def screen_applications(lines: DataFrame) -> DataFrame:
 
 def rule_violations(applications: DataFrame) -> DataFrame:
     """How many applications break each data or lending rule, and their share of all rows."""
-    checks = _row_checks()
-    counts = F.create_map(*(part for name, broken in checks.items() for part in (F.lit(name), F.count_if(broken))))
-    repeats = F.create_map(F.lit("repeated_id"), F.count("application_id") - F.count_distinct("application_id"))
+    repeats = F.count("application_id") - F.count_distinct("application_id")
     # Two aggregates, so that the shuffle behind the distinct count carries nothing but ids and counts.
-    row_rules, id_rule = (
-        applications.agg(violations.alias("violations"), F.count("*").alias("rows")) for violations in (counts, repeats)
+    row_rules = _violations(applications, {name: F.count_if(broken) for name, broken in _application_checks().items()})
+    return row_rules.union(_violations(applications, {"repeated_id": repeats}))
+
+
+def call_rule_violations(calls: DataFrame) -> DataFrame:
+    """How many calls break each data or call centre rule, and their share of all rows."""
+    return _violations(calls, {name: F.count_if(broken) for name, broken in _call_checks().items()})
+
+
+def audit_message_keys(messages: DataFrame) -> DataFrame:
+    """Per partition, the events whose message key is missing or is not their application id.
+
+    A log keeps an application's events in order only if they all carry its id as their key.
+    """
+    key, identifier = F.col("msg_key").cast("string"), F.col("application_id")
+    return (
+        events.decode(messages, ["application_id"])
+        .where(identifier.isNotNull())
+        .groupBy(*schemas.LOG_PARTITION)
+        .agg(
+            F.count("*").alias("events_count"),
+            F.count_if(key.isNull()).alias("unkeyed_count"),
+            F.count_if(key != identifier).alias("miskeyed_count"),
+        )
     )
-    listed = row_rules.union(id_rule).select(F.explode("violations").alias("rule_name", "violations"), "rows")
-    return listed.select("rule_name", "violations", F.try_divide("violations", "rows").alias("violation_share"))
 
 
 def reconcile_daily_counts(applications: DataFrame) -> DataFrame:
@@ -69,23 +91,28 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     Messages come in few shapes. They are counted per shape, and one example of each is taken apart.
     """
-    payload = F.col("msg_value").cast("string")
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    objects = messages.where(json_text.opens_object(payload)).select(
-        payload.alias("payload"), F.col("msg_timestamp").alias("first_seen"), F.col("msg_timestamp").alias("last_seen")
-    )
-    parsed = computed_once(objects, "sealed", json_text.parse_sealed(F.col("payload")))
+    payload, sealed, sent = F.col("payload"), F.col("sealed"), F.col("msg_timestamp")
+    texts = messages.select(events.payload_text().alias("payload"), sent)
+    parsed = computed_once(texts.where(json_text.opens_object(payload)), "sealed", json_text.parse_sealed(payload))
     shapes = (
-        computed_once(parsed, "shape", F.schema_of_variant(json_text.unseal(F.col("sealed"), F.col("payload"))))
-        .where(F.col("shape").isNotNull())
-        .groupBy("shape")
-        .agg(F.count("*").alias("messages_count"), *seen, F.any_value("payload").alias("example"))
+        parsed.where(json_text.is_intact(sealed, payload))
+        .groupBy(F.schema_of_variant(json_text.sealed_part(sealed)))
+        .agg(
+            F.count("*").alias("messages_count"),
+            F.min(sent).alias("first_seen"),
+            F.max(sent).alias("last_seen"),
+            F.any_value(payload).alias("example"),
+        )
     )
-    declared = {*EVENT_PATHS.values(), *schemas.LOAN_EVENT.names}
+    declared = {*events.EVENT_PATHS.values(), *schemas.LOAN_EVENT.names}
     return (
         shapes.select("messages_count", "first_seen", "last_seen", F.inline(_typed_paths(F.parse_json("example"))))
         .groupBy("field_path", "json_type")
-        .agg(F.sum("messages_count").alias("messages_count"), *seen)
+        .agg(
+            F.sum("messages_count").alias("messages_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("declared", F.col("field_path").isin(sorted(declared)))
     )
 
@@ -105,7 +132,14 @@ def _typed_paths(event: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.map_entries(json_text.json_members(event)), with_inner_members)))
 
 
-def _row_checks() -> dict[str, Column]:
+def _violations(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    by_rule = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+    counted = rows.agg(by_rule.alias("violations"), F.count("*").alias("rows"))
+    listed = counted.select(F.explode("violations").alias("rule_name", "violations"), "rows")
+    return listed.select("rule_name", "violations", F.try_divide("violations", "rows").alias("violation_share"))
+
+
+def _application_checks() -> dict[str, Column]:
     score, risk, decision = F.col("credit_score"), F.col("risk_level"), F.col("decision_status")
     return {
         "missing_id": F.col("application_id").isNull(),
@@ -116,3 +150,14 @@ def _row_checks() -> dict[str, Column]:
         "rejected_with_amount": (decision == "rejected") & (F.col("approved_amount") != 0),
         "review_skipped": rules.review_is_forced(decision, risk) & ~F.col("employee_review_flag").eqNullSafe(True),
     }
+
+
+def _call_checks() -> dict[str, Column]:
+    status, response, flag = F.col("call_status"), F.col("client_response"), F.col("follow_up_required")
+    return {
+        "unknown_client": customer_of_client(F.col("client_id")).isNull(),
+        "bad_time": times.parse_plain_time(F.col("call_time")).isNull(),
+        "negative_duration": F.col("duration_sec") < 0,
+        "response_without_answer": response != rules.call_response(status, response),
+        "follow_up_mismatch": ~flag.eqNullSafe(rules.follow_up_required(status, response, flag)),
+    }

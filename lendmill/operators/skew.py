@@ -43,7 +43,10 @@ def frequent_values(rows: DataFrame, value: Column, tracked: int) -> DataFrame:
     partial = (
         rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_TASKS).alias("merger"))
         .groupBy("merger")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("value"), size).alias("summary"), F.count("*").alias("rows"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("value"), size).alias("summary"),
+            F.count("*").alias("rows"),
+        )
     )
     # Grouping by a constant gives no row for no input, which the merge function cannot handle itself.
     merged = partial.groupBy(F.lit(True)).agg(

@@ -9,7 +9,7 @@ from lendmill.operators import marts
 from lendmill.operators.applications import latest_versions
 from lendmill.operators.rows import union_all
 from lendmill.plans import tables
-from lendmill.plans.tables import (
+from lendmill.plans.sql_views import (
     APPLICATION_COLUMNS_SQL,
     CLEANED_SQL,
     DELIVERED_APPLICATIONS_SQL,
@@ -136,10 +136,13 @@ def applications_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFra
 
 APPLICATIONS_MERGE_DELIVERIES_SQL = f"""
     SELECT {APPLICATION_COLUMNS_SQL}, origin
-    FROM (SELECT *, 'stored' AS origin FROM applications UNION ALL SELECT *, 'delivered' FROM {DELIVERED_APPLICATIONS_SQL})
+    FROM (
+        SELECT *, 'stored' AS origin FROM applications
+        UNION ALL SELECT *, 'delivered' FROM {DELIVERED_APPLICATIONS_SQL})
     WHERE application_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY application_id ORDER BY {_LATEST_FIRST_SQL}, origin = 'delivered' DESC, {_GREATEST_FIRST_SQL}) = 1"""
+        PARTITION BY application_id
+        ORDER BY {_LATEST_FIRST_SQL}, origin = 'delivered' DESC, {_GREATEST_FIRST_SQL}) = 1"""
 
 
 def daily_mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from lendmill import schemas
 from lendmill.jobs import calls as jobs
 from lendmill.operators import calls
 from lendmill.plans import tables
-from lendmill.plans.tables import CALL_COLUMNS_SQL, CALL_RECORDS_SQL
+from lendmill.plans.sql_views import CALL_COLUMNS_SQL, CALL_RECORDS_SQL
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.scratch import scratch_folder
 
@@ -105,6 +105,16 @@ CALLS_BY_STATUS_SQL = """
     FROM calls GROUP BY ALL ORDER BY calls_count DESC"""
 
 
+def sort_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per campaign, largest first and equal ones in the order of their names."""
+    return calls.largest_first(tables.calls(spark, data_dir), "campaign_type")
+
+
+SORT_BY_COUNT_DESC_SQL = """
+    SELECT campaign_type, count(*) AS calls_count FROM calls
+    GROUP BY ALL ORDER BY calls_count DESC, campaign_type NULLS FIRST"""
+
+
 def calls_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten calls in key order."""
     return calls.preview(tables.calls(spark, data_dir))

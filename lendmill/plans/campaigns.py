@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmill.operators import campaigns
 from lendmill.operators.frequency_cap import apply_cap
 from lendmill.plans import tables
-from lendmill.plans.tables import FILINGS_SQL, TIMED_CALLS_SQL
+from lendmill.plans.sql_views import FILINGS_SQL, TIMED_CALLS_SQL
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def call_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CALL_FREQUENCY_CAP_SQL = f"""
     WITH RECURSIVE timed AS (
-        SELECT call_id, client_id, called_at, row_number() OVER (PARTITION BY client_id ORDER BY called_at, call_id) AS no
+        SELECT call_id, client_id, called_at,
+            row_number() OVER (PARTITION BY client_id ORDER BY called_at, call_id) AS no
         FROM {TIMED_CALLS_SQL} WHERE client_id IS NOT NULL AND called_at IS NOT NULL),
     walk AS (
         SELECT *, call_id AS allowed_id, called_at AS allowed_at FROM timed WHERE no = 1

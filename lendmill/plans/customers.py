@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmill.operators import customers
 from lendmill.operators.identity import identity_groups
 from lendmill.plans import tables
-from lendmill.plans.tables import CLEANED_SQL, EVENTS_SQL, FILINGS_SQL, TIMED_CALLS_SQL
+from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, FILINGS_SQL, TIMED_CALLS_SQL
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +88,25 @@ REAPPLICATION_AFTER_REJECTION_SQL = f"""
         PARTITION BY rejected.customer_id, rejected.application_id ORDER BY later.filed_at, later.application_id) = 1"""
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back with another application in later months."""
+    return customers.retention(tables.applications(spark, data_dir))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+    WITH dated AS (
+        SELECT customer_id, event_date, min(event_date) OVER (PARTITION BY customer_id) AS first_date
+        FROM {CLEANED_SQL} WHERE customer_id IS NOT NULL AND event_date IS NOT NULL),
+    cohorts AS (
+        SELECT strftime(first_date, '%Y-%m') AS cohort_month,
+            date_diff('month', date_trunc('month', first_date), date_trunc('month', event_date))::INT AS months_later,
+            count(DISTINCT customer_id) AS customers_count
+        FROM dated GROUP BY ALL)
+    SELECT *, customers_count / first(customers_count) OVER (PARTITION BY cohort_month ORDER BY months_later)
+        AS retained_share
+    FROM cohorts"""
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped by the applications they share, directly or through chains."""
     return identity_groups(tables.applications(spark, data_dir))

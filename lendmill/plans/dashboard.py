@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmill.jobs import dashboard as jobs
 from lendmill.operators import charts
 from lendmill.plans import tables
-from lendmill.plans.tables import CLEANED_SQL, FLAT_ROWS_SQL
+from lendmill.plans.sql_views import CLEANED_SQL, FLAT_ROWS_SQL
 from lendmill.sources.scratch import scratch_folder, scratch_paths
 
 

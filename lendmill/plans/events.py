@@ -9,7 +9,7 @@ from lendmill.functions.identifiers import sequence_id
 from lendmill.jobs import events as jobs
 from lendmill.operators import event_lines, events
 from lendmill.plans import tables
-from lendmill.plans.tables import (
+from lendmill.plans.sql_views import (
     CHECKED_LINES_SQL,
     ENVELOPE_COLUMNS_SQL,
     EVENTS_SQL,
@@ -20,8 +20,7 @@ from lendmill.plans.tables import (
     flat_rows_sql,
     half_up_sql,
 )
-from lendmill.sources import storage
-from lendmill.sources.message_log import StoredLog, halves
+from lendmill.sources.message_log import StoredLog
 from lendmill.sources.scratch import scratch_folder, scratch_paths
 
 
@@ -90,11 +89,7 @@ JSON_VALIDATE_SQL = f"SELECT file_name, line_no, line_text, reason FROM {CHECKED
 
 def loan_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flat rows in two appends, rewrite them by month and summarise each month."""
-    appended, output = scratch_paths(spark, "flat", "compacted")
-    for half in halves(tables.messages(spark, data_dir)):
-        spread = storage.spread_if_small(half, tables.path(data_dir, "loan_messages"))
-        events.flat_rows(spread).write.mode("append").parquet(appended)
-    return jobs.compact(spark, appended, output)
+    return jobs.compact(spark, tables.appended_flat_rows(spark, data_dir), scratch_folder(spark, "compacted"))
 
 
 # The summary of a compaction without ``files_count``, which depends on the target file size.

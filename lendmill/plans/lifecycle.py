@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.operators import lifecycle
 from lendmill.plans import tables
-from lendmill.plans.tables import CLEANED_SQL, EVENTS_SQL, LAST_EVENTS_SQL, LOG_ORDER_SQL, MESSAGES_SQL
+from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, LAST_EVENTS_SQL, LOG_ORDER_SQL, MESSAGES_SQL
 
 _DECISIONS_SQL = f"(SELECT * FROM {EVENTS_SQL} WHERE application_id IS NOT NULL AND decision_status IS NOT NULL)"
 
@@ -22,7 +22,8 @@ DECISION_HISTORY_SQL = f"""
     runs AS (
         SELECT application_id, version_no, decision_status, min(msg_timestamp) AS valid_from, count(*) AS events_count
         FROM (
-            SELECT *, count(*) FILTER (changed) OVER (PARTITION BY application_id ORDER BY {LOG_ORDER_SQL}) AS version_no
+            SELECT *, count(*) FILTER (changed)
+                OVER (PARTITION BY application_id ORDER BY {LOG_ORDER_SQL}) AS version_no
             FROM changes)
         GROUP BY ALL)
     SELECT application_id, version_no, decision_status, valid_from,
@@ -31,6 +32,20 @@ DECISION_HISTORY_SQL = f"""
     FROM runs"""
 
 
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long applications stayed in manual review, as percentiles per month, to staff the review desk."""
+    return lifecycle.review_turnaround(tables.loan_events(spark, data_dir, "decision_status"))
+
+
+REVIEW_TURNAROUND_SQL = f"""
+    SELECT strftime(valid_from, '%Y-%m') AS review_month, count(*) AS reviews_count,
+        quantile_cont(seconds, 0.5) AS p50_sec, quantile_cont(seconds, 0.9) AS p90_sec,
+        quantile_cont(seconds, 0.99) AS p99_sec, max(seconds) AS max_sec
+    FROM (SELECT *, floor(epoch(valid_to)) - floor(epoch(valid_from)) AS seconds FROM ({DECISION_HISTORY_SQL}))
+    WHERE decision_status = 'manual_review' AND NOT is_current
+    GROUP BY ALL"""
+
+
 def document_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that each application still lacks or has not had verified."""
     return lifecycle.document_completeness(tables.loan_events(spark, data_dir, "decision_status", "documents"))
@@ -43,7 +58,8 @@ DOCUMENT_COMPLETENESS_SQL = f"""
         (count(*) FILTER (verified))::INT AS verified_count
     FROM (
         SELECT *, coalesce(list_contains([item.type FOR item IN documents], known), false) AS present,
-            coalesce(list_contains([item.type FOR item IN documents IF item.status = 'verified'], known), false) AS verified
+            coalesce(list_contains([item.type FOR item IN documents IF item.status = 'verified'], known), false)
+                AS verified
         FROM (
             SELECT *, unnest(['bank_statement', 'employment_contract', 'income_statement', 'passport']) AS known
             FROM {LAST_EVENTS_SQL}))
@@ -59,7 +75,8 @@ def manual_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 MANUAL_REVIEW_BACKLOG_SQL = f"""
     WITH waits AS (
         SELECT application_id, loan_amount, msg_timestamp::DATE AS since,
-            lead(msg_timestamp::DATE, 1, 'infinity') OVER (PARTITION BY application_id ORDER BY {LOG_ORDER_SQL}) AS ended
+            lead(msg_timestamp::DATE, 1, 'infinity')
+                OVER (PARTITION BY application_id ORDER BY {LOG_ORDER_SQL}) AS ended
         FROM {_DECISIONS_SQL}
         QUALIFY decision_status = 'manual_review')
     SELECT backlog_date, count(application_id) AS waiting_count, coalesce(sum(loan_amount), 0)::BIGINT AS waiting_amount

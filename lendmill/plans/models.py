@@ -21,7 +21,8 @@ def _held_out(instant: str) -> Column:
 
 def approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the approval model, then score the held-out decisions with the saved copy."""
-    decided, later = predictions.decided_applications(tables.applications(spark, data_dir)), _held_out("event_timestamp")
+    decided = predictions.decided_applications(tables.applications(spark, data_dir))
+    later = _held_out("event_timestamp")
     (saved,) = scratch_paths(spark, "approval-model")
     predictions.train_approval(decided.where(~later)).save(saved)
     scored = predictions.score_approval(PipelineModel.load(saved), decided.where(later))
@@ -40,7 +41,8 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out application, the predicted and the real processing time."""
     timed, later = predictions.timed_applications(tables.applications(spark, data_dir)), _held_out("event_timestamp")
-    scored = predictions.score_processing_time(predictions.train_processing_time(timed.where(~later)), timed.where(later))
+    model = predictions.train_processing_time(timed.where(~later))
+    scored = predictions.score_processing_time(model, timed.where(later))
     return scored.select("application_id", "event_time", "employee_review_flag", "processing_time_sec", "predicted_sec")
 
 
@@ -49,7 +51,8 @@ def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, later = predictions.judged_calls(tables.calls(spark, data_dir)), _held_out("called_at")
     records = predictions.client_records(calls.where(~later))
     model = predictions.train_call_interest(calls.where(~later), records)
-    return predictions.score_call_interest(model, calls.where(later), records).select("call_id", "interested", "probability")
+    scored = predictions.score_call_interest(model, calls.where(later), records)
+    return scored.select("call_id", "interested", "probability")
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.operators import portfolio
 from lendmill.plans import tables
-from lendmill.plans.tables import CLEANED_SQL
+from lendmill.plans.rules import SCORE_BAND_SQL
+from lendmill.plans.sql_views import CLEANED_SQL
 
 
 def monthly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ SCORE_STABILITY_INDEX_SQL = f"""
     compared AS (
         SELECT *, first(event_month) OVER history AS baseline_month, first(share) OVER history AS baseline
         FROM bins WINDOW history AS (PARTITION BY product_type, bin_no ORDER BY event_month))
-    SELECT product_type, event_month, baseline_month, scores_count, sum((share - baseline) * ln(share / baseline)) AS psi
+    SELECT product_type, event_month, baseline_month, scores_count,
+        sum((share - baseline) * ln(share / baseline)) AS psi
     FROM compared GROUP BY ALL"""
 
 
@@ -89,3 +91,22 @@ PROCESSING_TIME_PERCENTILES_SQL = """
     FROM applications
     WHERE isfinite(processing_time_sec) AND processing_time_sec >= 0
     GROUP BY ALL"""
+
+
+def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between risk bands from one month with an application to their next."""
+    return portfolio.risk_migration(tables.applications(spark, data_dir))
+
+
+RISK_MIGRATION_SQL = f"""
+    WITH months AS (
+        SELECT customer_id, event_month, {SCORE_BAND_SQL} AS to_band
+        FROM {CLEANED_SQL}
+        WHERE customer_id IS NOT NULL AND event_month IS NOT NULL AND credit_score BETWEEN 300 AND 850
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id, event_month ORDER BY event_timestamp DESC, credit_score DESC) = 1)
+    SELECT from_band, to_band, count(*) AS moves_count,
+        moves_count / sum(moves_count) OVER (PARTITION BY from_band) AS move_share
+    FROM (SELECT *, lag(to_band) OVER (PARTITION BY customer_id ORDER BY event_month) AS from_band FROM months)
+    WHERE from_band IS NOT NULL
+    GROUP BY from_band, to_band"""

@@ -7,7 +7,7 @@ from lendmill.jobs import applications as jobs
 from lendmill.operators import offsets, quality
 from lendmill.plans import tables
 from lendmill.plans.rules import SCORE_BAND_SQL
-from lendmill.plans.tables import APPLICATION_RECORDS_SQL, EVENTS_SQL, MESSAGES_SQL, valid_time_sql
+from lendmill.plans.sql_views import APPLICATION_RECORDS_SQL, EVENTS_SQL, MESSAGES_SQL, TIMED_CALLS_SQL, valid_time_sql
 from lendmill.sources.scratch import scratch_folder
 
 
@@ -56,6 +56,27 @@ APPLICATIONS_QUALITY_REPORT_SQL = f"""
     FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE all_rows) INTO NAME rule_name VALUE violations)"""
 
 
+def calls_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls break each of five data and call centre rules."""
+    return quality.call_rule_violations(tables.calls(spark, data_dir))
+
+
+CALLS_QUALITY_REPORT_SQL = f"""
+    WITH counts AS (
+        SELECT count(*) AS all_rows,
+            count(*) - count(customer_id) AS unknown_client,
+            count(*) - count(called_at) AS bad_time,
+            count(*) FILTER (duration_sec < 0) AS negative_duration,
+            count(*) FILTER (call_status IS DISTINCT FROM 'answered' AND client_response != 'no_answer')
+                AS response_without_answer,
+            count(*) FILTER (call_status = 'answered' AND follow_up_required IS DISTINCT FROM
+                coalesce(client_response IN ('interested', 'callback_requested', 'needs_more_info'), false))
+                AS follow_up_mismatch
+        FROM {TIMED_CALLS_SQL})
+    SELECT rule_name, violations, violations / nullif(all_rows, 0) AS violation_share
+    FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE all_rows) INTO NAME rule_name VALUE violations)"""
+
+
 def daily_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the daily mart's row count differs from the dashboard's distinct applications, day by day."""
     return quality.reconcile_daily_counts(tables.applications(spark, data_dir))
@@ -116,3 +137,16 @@ LOAN_EVENTS_ARRIVAL_LAG_SQL = f"""
             - epoch_us(msg_timestamp) AS lag_us
         FROM {MESSAGES_SQL})
     GROUP BY ALL"""
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the events that were not keyed by their application and so may be read out of order."""
+    return quality.audit_message_keys(tables.messages_to_parse(spark, data_dir))
+
+
+MESSAGE_KEY_AUDIT_SQL = f"""
+    SELECT topic, msg_partition, count(*) AS events_count, count(*) - count(msg_key) AS unkeyed_count,
+        count(*) FILTER (msg_key != encode(application_id)) AS miskeyed_count
+    FROM {EVENTS_SQL} JOIN loan_messages USING (topic, msg_partition, msg_offset)
+    WHERE application_id IS NOT NULL
+    GROUP BY ALL"""

@@ -41,7 +41,9 @@ SCORE_CLAMP_SQL = """
 def approved_amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount each application would be granted under each of the grant factors."""
     inputs = F.col("decision_status"), F.col("requested_amount")
-    amounts = (rules.granted_amount(*inputs, factor).alias(f"amount_{factor * 100:.0f}") for factor in rules.GRANT_FACTORS)
+    amounts = (
+        rules.granted_amount(*inputs, factor).alias(f"amount_{factor * 100:.0f}") for factor in rules.GRANT_FACTORS
+    )
     return tables.applications(spark, data_dir).select("application_id", *inputs, *amounts)
 
 
@@ -70,7 +72,8 @@ REVIEW_FLAG_RULE_SQL = """
 def call_response_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's response, set to ``no_answer`` where the call was not answered."""
     inputs = F.col("call_status"), F.col("client_response")
-    return tables.calls(spark, data_dir).select("call_id", *inputs, rules.call_response(*inputs).alias("ruled_response"))
+    ruled = rules.call_response(*inputs).alias("ruled_response")
+    return tables.calls(spark, data_dir).select("call_id", *inputs, ruled)
 
 
 CALL_RESPONSE_RULE_SQL = """

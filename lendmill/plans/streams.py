@@ -1,7 +1,6 @@
 """The streams, each run over the whole stored log until it is drained."""
 
 import math
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from lendmill.operators import events, offsets
 from lendmill.operators.rows import union_all
 from lendmill.plans import tables
 from lendmill.plans.dashboard import APPS_BY_SCORING_RISK_SQL, DOCUMENTS_BY_STATUS_SQL
-from lendmill.plans.tables import (
+from lendmill.plans.sql_views import (
     DELIVERED_APPLICATIONS_SQL,
     ENVELOPE_COLUMNS_SQL,
     EVENTS_SQL,
@@ -33,13 +32,6 @@ from lendmill.streaming import ingest, patterns, state
 REPLAY_FROM = date(2025, 4, 1)
 
 
-def _drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str, str], None]) -> str:
-    """Run a stream over the log where it lies, with no cap on the batches, and return its output folder."""
-    checkpoint, output = scratch_paths(spark, "checkpoint", "output")
-    stream(tables.message_log(spark, data_dir).stream(checkpoint, max_messages=None), checkpoint, output)
-    return output
-
-
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three runs on one checkpoint append: after half the log, with nothing new, and after the rest."""
     messages = tables.messages(spark, data_dir)
@@ -117,8 +109,8 @@ FLAT_ROWS_PER_MESSAGE_SQL = f"""
 
 def stream_tolerate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the log past any missing offsets, and return each hole that the stream met."""
-    output = _drained(spark, data_dir, ingest.flatten_with_receipts)
-    return offsets.holes(spark.read.parquet(storage.child(output, ingest.RECEIPTS)))
+    output = tables.drained(spark, data_dir, ingest.flatten_with_receipts)
+    return offsets.holes(ingest.read_receipts(spark, output))
 
 
 STREAM_TOLERATE_LOSS_SQL = f"""
@@ -131,7 +123,7 @@ STREAM_TOLERATE_LOSS_SQL = f"""
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the usable messages, and return the dead-letter table of all others."""
-    output = _drained(spark, data_dir, ingest.route_dead_letters)
+    output = tables.drained(spark, data_dir, ingest.route_dead_letters)
     return spark.read.parquet(storage.child(output, ingest.DEAD_LETTERS)).drop("batch_no")
 
 
@@ -149,7 +141,7 @@ STREAM_DEAD_LETTERS_SQL = f"""
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct loan event once, however often it was retried or replayed."""
-    return spark.read.parquet(_drained(spark, data_dir, state.drop_replays))
+    return spark.read.parquet(tables.drained(spark, data_dir, state.drop_replays))
 
 
 STREAM_DROP_REPLAYS_SQL = f"""
@@ -165,7 +157,7 @@ def applications_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (lines.where(oldest), lines.where(~oldest)):
         deliveries.unpack(delivery, landing, headed=True)
         ingest.ingest_application_files(spark, landing, checkpoint, output)
-    return spark.read.parquet(output)
+    return spark.read.schema(tables.cleaned(spark, data_dir).schema).parquet(output)
 
 
 APPLICATIONS_FILE_STREAM_SQL = f"SELECT * FROM {cleaned_sql(DELIVERED_APPLICATIONS_SQL)}"
@@ -173,7 +165,7 @@ APPLICATIONS_FILE_STREAM_SQL = f"SELECT * FROM {cleaned_sql(DELIVERED_APPLICATIO
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every application's current state, as kept by its stream."""
-    return datasets.read_dataset(spark, _drained(spark, data_dir, state.track_current_state))
+    return datasets.read_dataset(spark, tables.drained(spark, data_dir, state.track_current_state))
 
 
 STREAM_CURRENT_STATE_SQL = f"""
@@ -186,7 +178,7 @@ STREAM_CURRENT_STATE_SQL = f"""
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the two loan event charts, as kept by their stream."""
-    return datasets.read_dataset(spark, _drained(spark, data_dir, state.count_for_dashboard))
+    return datasets.read_dataset(spark, tables.drained(spark, data_dir, state.count_for_dashboard))
 
 
 STREAM_DASHBOARD_COUNTS_SQL = f"""
@@ -196,7 +188,7 @@ STREAM_DASHBOARD_COUNTS_SQL = f"""
 
 def stream_hourly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions and requested money per hour of submission and region, as kept by their stream."""
-    return datasets.read_dataset(spark, _drained(spark, data_dir, state.count_hourly_decisions))
+    return datasets.read_dataset(spark, tables.drained(spark, data_dir, state.count_hourly_decisions))
 
 
 STREAM_HOURLY_DECISIONS_SQL = f"""
@@ -210,7 +202,8 @@ STREAM_HOURLY_DECISIONS_SQL = f"""
 
 def stream_application_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which a customer submitted several applications without a 30-minute pause."""
-    return patterns.reported_bursts(patterns.read_results(spark, _drained(spark, data_dir, patterns.track_bursts)))
+    output = tables.drained(spark, data_dir, patterns.track_bursts)
+    return patterns.reported_bursts(patterns.read_results(spark, output))
 
 
 STREAM_APPLICATION_BURSTS_SQL = f"""
@@ -233,7 +226,7 @@ def stream_enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
     def enrich(messages: DataFrame, checkpoint: str, output: str) -> None:
         ingest.enrich_with_history(messages, tables.applications(spark, data_dir), checkpoint, output)
 
-    return spark.read.parquet(_drained(spark, data_dir, enrich))
+    return spark.read.parquet(tables.drained(spark, data_dir, enrich)).drop("batch_no")
 
 
 STREAM_ENRICH_HISTORY_SQL = f"""
@@ -253,7 +246,7 @@ def stream_call_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
         calls = datasets.stream_parquet(spark, tables.path(data_dir, "calls"), schemas.CALL)
         patterns.track_conversions(calls, messages, checkpoint, output)
 
-    return patterns.read_results(spark, _drained(spark, data_dir, match))
+    return patterns.read_results(spark, tables.drained(spark, data_dir, match))
 
 
 STREAM_CALL_CONVERSIONS_SQL = f"""
@@ -266,7 +259,7 @@ STREAM_CALL_CONVERSIONS_SQL = f"""
 
 def stream_review_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for applications without a decision 72 hours after entering manual review."""
-    return patterns.read_results(spark, _drained(spark, data_dir, patterns.track_review_timeouts))
+    return patterns.read_results(spark, tables.drained(spark, data_dir, patterns.track_review_timeouts))
 
 
 STREAM_REVIEW_TIMEOUTS_SQL = f"""

@@ -1,14 +1,15 @@
-"""The six Parquet tables of a data folder, and SQL for the views of them that several queries share."""
+"""The six Parquet tables of a data folder."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lendmill import schemas
 from lendmill.operators import events
 from lendmill.operators.applications import clean
 from lendmill.sources import deliveries, storage
-from lendmill.sources.message_log import StoredLog
-from lendmill.sources.scratch import scratch_folder
+from lendmill.sources.message_log import StoredLog, halves
+from lendmill.sources.scratch import scratch_folder, scratch_paths
 
 
 def path(data_dir: str, table: str) -> str:
@@ -68,152 +69,17 @@ def unpacked_files(spark: SparkSession, data_dir: str, archive: str, headed: boo
     return folder
 
 
-def valid_time_sql(text: str) -> str:
-    """SQL for the instant of a valid ``yyyy-MM-dd HH:mm:ss`` text, else null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d') AND {text} >= '0001'
-        THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"""
-
-
-def half_up_sql(numerator: str, denominator: str = "1", places: int = 2) -> str:
-    """SQL for an exact quotient rounded half-up, in integer arithmetic."""
-    top, bottom = f"(({numerator}) * 1000000)::HUGEINT", f"(nullif({denominator}, 0)::HUGEINT * 1000000)"
-    return f"(sign({top}) * ((2 * {10**places} * abs({top}) + {bottom}) // (2 * {bottom})))::DOUBLE / {10**places}"
-
-
-def strict_json_sql(text: str) -> str:
-    """SQL for whether a text is one strict JSON value. DuckDB alone also takes NaN and trailing commas."""
-    outside_strings = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '0', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf'))"
-
-
-def _csv_records_sql(archive: str, schema: StructType) -> str:
-    spellings = {
-        "string": "(?s).+",
-        "integer": r"[+-]?\d+",
-        "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
-        "boolean": "(?i)true|false",
-    }
-    columns = ", ".join(
-        f"CASE WHEN regexp_full_match(fields[{no}], '{spellings[field.dataType.typeName()]}') "
-        f"THEN try_cast(fields[{no}] AS {field.dataType.typeName()}) END AS {field.name}"
-        for no, field in enumerate(schema, start=1)
-    )
-    return rf"""(
-    SELECT *, {columns}
-    FROM (
-        SELECT *, [
-            CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-        ] AS fields
-        FROM {archive}
-        WHERE regexp_matches(line_text, '[^ \t\r\n]')
-        QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)
-    ))"""
-
-
-def _event_fields_sql(payloads: str) -> str:
-    def integer(member: str) -> str:
-        return f"CASE WHEN json_type(event, '$.{member}') LIKE '%INT' THEN try_cast(event->>'$.{member}' AS INT) END"
-
-    return rf"""(
-    SELECT *,
-        event->>'$.application_id' AS application_id,
-        event->>'$.customer.customer_id' AS customer_id,
-        event->>'$.customer.region' AS region_code,
-        {integer("loan.amount")} AS loan_amount,
-        {integer("loan.term_months")} AS loan_term_months,
-        {integer("scoring.score")} AS scoring_score,
-        event->>'$.scoring.risk_level' AS scoring_risk_level,
-        CASE WHEN json_type(event, '$.documents') = 'ARRAY' THEN [
-            {{'type': json_extract_string(item, '$.type'), 'status': json_extract_string(item, '$.status')}}
-            FOR item IN json_extract(event, '$.documents[*]')
-        ] END AS documents,
-        event->>'$.decision_status' AS decision_status,
-        CASE WHEN regexp_full_match(event->>'$.submitted_at', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d(\d\d)?)')
-            THEN make_timestamp(epoch_us(
-                try_strptime(replace(event->>'$.submitted_at', 'Z', '+00'), '%Y-%m-%dT%H:%M:%S%z')))
-        END AS submitted_at
-    FROM (
-        SELECT *, CASE WHEN regexp_matches(payload, '^\s*\{{') AND {strict_json_sql("payload")}
-            THEN payload::JSON END AS event
-        FROM {payloads}
-        WHERE regexp_matches(payload, '[^ \t\r\n]')
-    ))"""
-
-
-def flat_rows_sql(payloads: str) -> str:
-    """SQL for the flat rows of a relation that has a ``payload`` column."""
-    return f"""(
-    SELECT *, document.type AS document_type, document.status AS document_status,
-        coalesce(len(documents), -1)::INT AS documents_count
-    FROM (
-        SELECT *, unnest(CASE WHEN len(documents) > 0 THEN documents ELSE [NULL] END) AS document
-        FROM {_event_fields_sql(payloads)}
-    ))"""
-
-
-def cleaned_sql(source: str) -> str:
-    """SQL for the cleaned form of a relation of applications."""
-    return f"""(
-    SELECT * REPLACE (
-            coalesce(requested_amount, 0) AS requested_amount,
-            coalesce(approved_amount, 0) AS approved_amount,
-            coalesce(processing_time_sec, 0) AS processing_time_sec),
-        {valid_time_sql("event_time")} AS event_timestamp,
-        event_timestamp::DATE AS event_date,
-        strftime(event_timestamp, '%Y-%m') AS event_month,
-        coalesce(decision_status = 'approved', false)::INT AS is_approved,
-        coalesce(decision_status = 'rejected', false)::INT AS is_rejected,
-        coalesce(decision_status = 'manual_review', false)::INT AS is_manual_review
-    FROM {source})"""
-
-
-APPLICATION_COLUMNS_SQL = ", ".join(schemas.APPLICATION.names)
-CALL_COLUMNS_SQL = ", ".join(schemas.CALL.names)
-LOG_ORDER_SQL = ", ".join(schemas.LOG_ORDER)
-ENVELOPE_COLUMNS_SQL = ", ".join(f"{name} AS {renamed}" for name, renamed in events.ENVELOPE.items())
-FLAT_EVENT_COLUMNS_SQL = ", ".join(events.FLAT_EVENT_COLUMNS)
-
-CLEANED_SQL = cleaned_sql("applications")
-APPLICATION_RECORDS_SQL = _csv_records_sql("application_lines", schemas.APPLICATION)
-CALL_RECORDS_SQL = _csv_records_sql("call_lines", schemas.CALL)
-DELIVERED_APPLICATIONS_SQL = f"(SELECT {APPLICATION_COLUMNS_SQL} FROM {APPLICATION_RECORDS_SQL})"
-
-FILINGS_SQL = f"""(
-    SELECT customer_id, application_id, min(event_timestamp) AS filed_at,
-        min(event_timestamp) FILTER (is_rejected = 1) AS rejected_at, max(is_approved) = 1 AS approved
-    FROM {CLEANED_SQL}
-    WHERE customer_id IS NOT NULL AND application_id IS NOT NULL AND event_timestamp IS NOT NULL
-    GROUP BY customer_id, application_id)"""
-
-TIMED_CALLS_SQL = f"""(
-    SELECT *, {valid_time_sql("call_time")} AS called_at,
-        CASE WHEN starts_with(client_id, 'client_') THEN 'cust_' || client_id[8:] END AS customer_id
-    FROM calls)"""
-
-MESSAGES_SQL = """(
-    SELECT topic, msg_partition, msg_offset, make_timestamp(epoch_us(msg_timestamp)) AS msg_timestamp,
-        decode(msg_value) AS payload
-    FROM loan_messages)"""
-
-EVENTS_SQL = _event_fields_sql(MESSAGES_SQL)
-FLAT_ROWS_SQL = flat_rows_sql(MESSAGES_SQL)
-
-LAST_EVENTS_SQL = f"""(
-    SELECT *, count(*) OVER (PARTITION BY application_id) AS events_count
-    FROM {EVENTS_SQL}
-    WHERE application_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY ({LOG_ORDER_SQL}) DESC) = 1)"""
-
-CHECKED_LINES_SQL = f"""(
-    SELECT file_name, line_no, line_text, line_text AS payload, parsed->>'$.application_id' AS message_key,
-        CASE WHEN line_text = '' THEN NULL
-            WHEN parsed IS NULL THEN 'not_json'
-            WHEN json_type(parsed) != 'OBJECT' THEN 'not_object'
-            WHEN json_type(parsed, '$.application_id') NOT IN ('VARCHAR', 'NULL') THEN 'id_not_text'
-        END AS reason
-    FROM (
-        SELECT *, CASE WHEN {strict_json_sql("line_text")} THEN line_text::JSON END AS parsed FROM loan_event_lines
-    ))"""
-
-PUBLISHABLE_LINES_SQL = f"(SELECT * FROM {CHECKED_LINES_SQL} WHERE reason IS NULL AND line_text != '')"
+def drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str, str], None]) -> str:
+    """Run a stream over the log where it lies, with no cap on the batches, and return its output folder."""
+    checkpoint, output = scratch_paths(spark, "checkpoint", "output")
+    stream(message_log(spark, data_dir).stream(checkpoint, max_messages=None), checkpoint, output)
+    return output
+
+
+def appended_flat_rows(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder with the flat rows in two appends, as two runs of the flattening job would leave them."""
+    (folder,) = scratch_paths(spark, "flat")
+    for half in halves(messages(spark, data_dir)):
+        spread = storage.spread_if_small(half, path(data_dir, "loan_messages"))
+        events.flat_rows(spread).write.mode("append").parquet(folder)
+    return folder

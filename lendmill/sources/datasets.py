@@ -57,7 +57,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files
     reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, maxFileAge=storage.ANY_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(storage.as_pattern(spark, path))
+    return reader.parquet(path if storage.is_folder(spark, path) else storage.as_pattern(spark, path))
 
 
 def write_parquet(

@@ -1,19 +1,17 @@
 """A Kafka topic as a message log. It needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
 import json
-import os
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.sources import storage
+from lendmill.sources.login import Login
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, Offsets
 
-USERNAME_VARIABLE, PASSWORD_VARIABLE = "LENDMILL_KAFKA_USERNAME", "LENDMILL_KAFKA_PASSWORD"
-
 # The broker's login scheme and the producer's batching and retry settings.
 _LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"
 _SECURITY = {"kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "SCRAM-SHA-512"}
@@ -29,31 +27,18 @@ _MESSAGE_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class Login:
-    """Broker credentials and, for a broker with a private certificate, the PEM file of its authority."""
-
-    username: str
-    password: str = field(repr=False)
-    ca_file: str | None = None
-
-    @classmethod
-    def from_environment(cls, ca_file: str | None = None) -> "Login":
-        """Take the credentials from environment variables, which keeps them out of process listings."""
-        missing = [name for name in (USERNAME_VARIABLE, PASSWORD_VARIABLE) if name not in os.environ]
-        if missing:
-            raise ValueError(f"Set {' and '.join(missing)} to log in to the broker")
-        return cls(os.environ[USERNAME_VARIABLE], os.environ[PASSWORD_VARIABLE], ca_file)
-
-
 @dataclass(frozen=True)
 class KafkaLog:
-    """One topic on a secured broker. The methods are those of ``MessageLog``."""
+    """One topic on a secured broker. The methods are those of ``MessageLog``.
+
+    ``ca_file`` is the PEM file of the certificate authority, for a broker with a private certificate.
+    """
 
     spark: SparkSession
     servers: str
     topic: str
     login: Login
+    ca_file: str | None = None
 
     def read(self) -> DataFrame:
         """All messages that the broker still holds."""
@@ -101,12 +86,12 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "kafka.sasl.jaas.config": f"{_LOGIN_MODULE} required {credentials};",
         }
-        if self.login.ca_file:
-            if not storage.exists(self.spark, self.login.ca_file):
-                raise FileNotFoundError(f"The CA file {self.login.ca_file} does not exist")
+        if self.ca_file:
+            if not storage.exists(self.spark, self.ca_file):
+                raise FileNotFoundError(f"The CA file {self.ca_file} does not exist")
             # The certificates travel with the options, so executors need no copy of the file.
             options["kafka.ssl.truststore.type"] = "PEM"
-            options["kafka.ssl.truststore.certificates"] = storage.read_text(self.spark, self.login.ca_file)
+            options["kafka.ssl.truststore.certificates"] = storage.read_text(self.spark, self.ca_file)
         return options
 
 

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = file_system(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = file_system(spark, folder)
@@ -69,8 +75,7 @@ def base_folder(spark: SparkSession, pattern: str) -> str:
     wildcard = _GLOB_CHARACTER.search(path)
     if wildcard:
         return path[: wildcard.start()].rpartition("/")[0]
-    system, location = file_system(spark, path)
-    return path if system.getFileStatus(location).isDirectory() else path.rpartition("/")[0]
+    return path if is_folder(spark, path) else path.rpartition("/")[0]
 
 
 def as_pattern(spark: SparkSession, path: str) -> str:

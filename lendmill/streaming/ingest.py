@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmill import schemas
-from lendmill.operators import applications, events
+from lendmill.operators import applications, customers, events
 from lendmill.sources import deliveries, storage
 from lendmill.sources.scratch import cached, materialize
 from lendmill.streaming import runner
@@ -18,6 +19,11 @@ def flatten_events(messages: DataFrame, checkpoint: str, output: str) -> None:
     runner.append_to_parquet(events.flat_rows(messages), checkpoint, output)
 
 
+def archive_messages(messages: DataFrame, checkpoint: str, output: str) -> None:
+    """Append the messages unchanged to a Parquet folder, which ``StoredLog`` can replay after a broker forgets them."""
+    runner.append_to_parquet(messages, checkpoint, output)
+
+
 def flatten_with_receipts(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Append the flat rows to ``flat``, and the place and time of every message read to ``receipts``.
 
@@ -32,13 +38,19 @@ def flatten_with_receipts(messages: DataFrame, checkpoint: str, output: str) ->
     runner.for_each_batch(messages.select(*schemas.LOG_ORDER, "msg_value"), checkpoint, output, store)
 
 
+def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """For an output of ``flatten_with_receipts``, every message's place, time and ``batch_no``."""
+    receipt = StructType([schemas.MESSAGE[name] for name in schemas.LOG_ORDER])
+    return runner.read_batches(spark, storage.child(output, RECEIPTS), receipt)
+
+
 def stored_rows_per_message(spark: SparkSession, output: str) -> DataFrame:
     """For an output of ``flatten_with_receipts``, each message's ``flat_rows`` and its ``batch_no``."""
-    position = list(schemas.LOG_POSITION)
-    stored = spark.read.parquet(storage.child(output, FLAT)).groupBy(*events.FLAT_POSITION).count()
-    receipts = spark.read.parquet(storage.child(output, RECEIPTS))
+    position, receipts = list(schemas.LOG_POSITION), read_receipts(spark, output)
+    place = receipts.select(*position).toDF(*events.FLAT_POSITION).schema
+    stored = runner.read_batches(spark, storage.child(output, FLAT), place).groupBy(*events.FLAT_POSITION).count()
     return receipts.join(stored.toDF(*position, "stored"), position, "left").select(
-        *position, F.zeroifnull("stored").cast("int").alias("flat_rows"), F.col("batch_no").cast("long")
+        *position, F.zeroifnull("stored").cast("int").alias("flat_rows"), "batch_no"
     )
 
 
@@ -63,21 +75,20 @@ def route_dead_letters(messages: DataFrame, checkpoint: str, output: str) -> Non
 def enrich_with_history(messages: DataFrame, history: DataFrame, checkpoint: str, output: str) -> None:
     """Append each event with a summary of its customer's rows in the application ``history``.
 
-    The history is reduced to one row per customer once per run, not once per batch.
+    The history is reduced to one row per customer once per run. Each batch first narrows that table to
+    its own customers, because a plain left join would shuffle all customers for every small batch.
     """
-    customers = (
-        history.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("history_count"),
-            F.count_if(F.col("decision_status") == "rejected").alias("history_rejected"),
-            F.avg("credit_score").alias("history_avg_score"),
-        )
-    )
+    summaries = materialize(customers.history_summaries(history), "history")
     fields = ("application_id", "customer_id", "scoring_score")
-    enriched = events.parse(messages, fields).join(materialize(customers, "history"), "customer_id", "left")
-    rows = enriched.select(*schemas.LOG_POSITION, *fields, "history_count", "history_rejected", "history_avg_score")
-    runner.append_to_parquet(rows.fillna(0, ["history_count", "history_rejected"]), checkpoint, output)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        arrived = materialize(batch, "arrived")
+        known = summaries.join(arrived.select("customer_id").distinct(), "customer_id", "left_semi")
+        enriched = arrived.join(known, "customer_id", "left").select(*arrived.columns, *summaries.columns[1:])
+        runner.write_batch(enriched.fillna(0, ["history_count", "history_rejected"]), output, batch_no)
+
+    parsed = events.parse(messages, fields).select(*schemas.LOG_POSITION, *fields)
+    runner.for_each_batch(parsed, checkpoint, output, store)
 
 
 def ingest_application_files(

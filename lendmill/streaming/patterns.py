@@ -22,16 +22,19 @@ from lendmill.streaming import runner
 # The datasets below a stream's output: what it remembers, and the keyed table of its results.
 MARKS, RESULTS = "marks", "results"
 
-# Given a batch's marks, all marks and the stored results: the fresh results and the stored ones they replace.
-_Refresh = Callable[[DataFrame, DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]]
+# The column that tells the marks of the current batch from earlier ones.
+_NEW = "is_new"
+
+# Given all marks and the stored results: the fresh results and the stored ones they replace.
+_Refresh = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]]
 
 
 def track_bursts(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Keep every customer's bursts of applications up to date. A late event may join two bursts."""
 
-    def refresh(new: DataFrame, marks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def refresh(marks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         # A customer is recomputed from the start of the earliest burst that its new events can reach.
-        touched = materialize(new.groupBy("customer_id").agg(F.min("first_at").alias("since")), "touched")
+        touched = materialize(marks.where(_NEW).groupBy("customer_id").agg(F.min("first_at").alias("since")), "touched")
         in_reach = times.seconds_between(F.col("burst_end"), F.col("since")) <= alerts.BURST_PAUSE_SEC
         reopened = materialize(stored.join(touched, "customer_id").where(in_reach), "reopened")
         starts = touched.union(reopened.select("customer_id", "burst_start"))
@@ -63,9 +66,9 @@ def track_conversions(calls: DataFrame, messages: DataFrame, checkpoint: str, ou
         contacts = marks.where(is_call).select("customer_id", "call_id", "campaign_type", "called_at")
         return campaigns.conversions(contacts, marks.where(~is_call))
 
-    def refresh(new: DataFrame, marks: DataFrame, _: DataFrame) -> tuple[DataFrame, None]:
+    def refresh(marks: DataFrame, _: DataFrame) -> tuple[DataFrame, None]:
         # A call looks into its own slot and the next. A match can be bettered but is never withdrawn.
-        slot = F.col("slot")
+        slot, new = F.col("slot"), marks.where(_NEW)
         first, last = new.agg(F.min(slot) - 1, F.max(slot) + 1).first()
         nearby = marks.where(slot.between(F.lit(first), F.lit(last)))
         contacts = _in_slots(nearby.where(is_call), new, F.array(slot - 1, slot))
@@ -78,23 +81,21 @@ def track_conversions(calls: DataFrame, messages: DataFrame, checkpoint: str, ou
 
 def track_review_timeouts(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Keep an alert for each review that is past its deadline by message time and has no timely decision."""
+    sent = F.unix_micros("last_at")
 
     def overdue(marks: DataFrame, clock: int | None) -> DataFrame:
         return alerts.undecided_reviews(marks).where(F.unix_micros("deadline") < F.lit(clock))
 
     def first_alerts(marks: DataFrame) -> DataFrame:
-        return overdue(marks, marks.agg(F.max(F.unix_micros("last_at"))).first()[0])
+        return overdue(marks, marks.agg(F.max(sent)).first()[0])
 
-    def refresh(new: DataFrame, marks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def refresh(marks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Besides the applications in the batch, those whose deadline the clock has just passed can change.
-        clocks = marks.groupBy("batch_no").agg(F.max(F.unix_micros("last_at")).alias("clock"))
-        *before, latest = [None, *(row.clock for row in sorted(clocks.collect()))]
-        previous = max(before[1:], default=None)
+        before, clock = marks.agg(F.max(F.when(~F.col(_NEW), sent)), F.max(sent)).first()
         deadline = F.unix_micros(times.plus_seconds(F.col("first_review"), alerts.REVIEW_DEADLINE_SEC))
-        expired = marks.where(deadline.between(F.lit(previous), F.lit(latest)))
-        scope = materialize(new.select("application_id").union(expired.select("application_id")).distinct(), "scope")
+        changing = marks.where(F.col(_NEW) | deadline.between(F.lit(before), F.lit(clock)))
+        scope = materialize(changing.select("application_id").distinct(), "scope")
         affected = materialize(marks.join(scope, "application_id", "left_semi"), "affected")
-        clock = latest if previous is None else max(previous, latest)
         return overdue(affected, clock), stored.join(scope, "application_id", "left_semi")
 
     fields = ("application_id", "decision_status")
@@ -125,9 +126,8 @@ def _maintain(
         if results.holds_batch(batch_no):
             return
         schema = runner.write_batch(mark(batch), marks_path, batch_no).schema
-        marks = spark.read.schema(schema).parquet(marks_path)
-        new = marks.where(F.col("batch_no") == batch_no)
-        fresh, replaced = refresh(new, marks, results.read()) if results.exists() else (compute(new), None)
+        marks = runner.read_batches(spark, marks_path, schema).withColumn(_NEW, F.col("batch_no") == batch_no)
+        fresh, replaced = refresh(marks, results.read()) if results.exists() else (compute(marks), None)
         results.upsert(fresh, batch_no, replaced)
 
     runner.for_each_batch(rows, checkpoint, output, step)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lendmill.sources import datasets, storage
 from lendmill.sources.keyed_table import KeyedTable
@@ -55,6 +56,12 @@ def write_batch(rows: DataFrame, dataset: str, batch_no: int) -> DataFrame:
     return datasets.write_parquet(rows, dataset, f"batch_no={batch_no}")
 
 
+def read_batches(spark: SparkSession, dataset: str, schema: StructType) -> DataFrame:
+    """The ``schema`` columns and ``batch_no`` of all that ``write_batch`` has stored; no rows before the first."""
+    paths = [dataset] if storage.exists(spark, dataset) else []
+    return spark.read.schema(StructType(list(schema)).add("batch_no", "long")).parquet(*paths)
+
+
 def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, output: str) -> None:
     _require_pair(spark, checkpoint, output)
     with _state_on_disk(spark):

@@ -29,6 +29,7 @@ def segment_customers(applications: DataFrame, segments: int = 4, starts: int =
     mixes = materialize(customers.groupBy(*SHARES).count().orderBy(*SHARES), "distinct-mixes").withColumn("mix", mix)
     if mixes.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, featuresCol="mix", weightCol="count", predictionCol="segment", maxIter=100)
+    # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+    kmeans = KMeans(k=segments, featuresCol="mix", weightCol="count", predictionCol="segment", maxIter=100, solver="row")
     best = min((kmeans.setSeed(seed).fit(mixes) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost)
     return best.transform(customers.withColumn("mix", mix)).drop("mix")

@@ -151,10 +151,10 @@ def validate_events(spark: SparkSession, args: Namespace) -> int:
     return _show_faults(args, "Invalid lines", faults.orderBy("file_name", "line_no"))
 
 
-@_command("--input", *options.LOG, "--only-missing")
+@_command("--input", *options.LOG, "--only-missing", "--any-order")
 def publish_events(spark: SparkSession, args: Namespace) -> int:
     """Publish JSON-lines files of loan events, refusing any file that has an invalid line."""
-    log = options.message_log(spark, args)
+    log = options.message_log(spark, args, keep_order=not args.any_order)
     if args.only_missing:
         resumed = events.publish_missing(spark, args.input, log)
         _show(args, "Sent", event_lines.payload_totals(resumed.sent))

@@ -77,6 +77,7 @@ DEFINITIONS = {
     "--by-month": _flag("lay the cleaned table out in one folder per month"),
     "--single-file": _flag("write one file per export, through a single task"),
     "--only-missing": _flag("send only the valid lines whose bytes the log lacks, and refuse no file"),
+    "--any-order": _flag("send a key's lines to the broker from many tasks at once, giving up their order"),
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name that list-queries prints"},
     "--show": {"type": _positive, "default": 40, "metavar": "ROWS", "help": "the most rows to print of a report"},
     "--set": {
@@ -94,14 +95,14 @@ LOG = ("--log", "--bootstrap-servers", "--topic", "--ca-file")
 STREAM = (*LOG, "--checkpoint", "--output", "--starting-offsets", "--max-messages")
 
 
-def message_log(spark: SparkSession, args: Namespace) -> MessageLog:
+def message_log(spark: SparkSession, args: Namespace, keep_order: bool = True) -> MessageLog:
     """The broker topic or the stored log that the ``LOG`` options name."""
     if bool(args.log) == bool(args.bootstrap_servers):
         raise ValueError("Give either --log or --bootstrap-servers")
     if args.log:
         return StoredLog(spark, args.log, args.topic)
     login = Login.from_environment(KAFKA_LOGIN)
-    return KafkaLog(spark, args.bootstrap_servers, args.topic or DEFAULT_TOPIC, login, args.ca_file)
+    return KafkaLog(spark, args.bootstrap_servers, args.topic or DEFAULT_TOPIC, login, args.ca_file, keep_order)
 
 
 def calls_table(args: Namespace) -> str | DatabaseTable:

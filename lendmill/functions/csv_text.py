@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-# A quote inside a quoted field is doubled; a backslash is an ordinary character.
-DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A quote inside a quoted field is doubled; a backslash is an ordinary character. One line with more than
+# maxColumns fields fails the whole read, so that limit is far above Spark's default of 20,480.
+DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "500000"}
 
 # The member of ``split_record`` that is filled if a line has too few or too many fields.
 MISCOUNTED = "_miscounted"

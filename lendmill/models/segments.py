@@ -30,6 +30,8 @@ def segment_customers(applications: DataFrame, segments: int = 4, starts: int =
     if mixes.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
-    kmeans = KMeans(k=segments, featuresCol="mix", weightCol="count", predictionCol="segment", maxIter=100, solver="row")
+    kmeans = KMeans(
+        k=segments, solver="row", maxIter=100, featuresCol="mix", weightCol="count", predictionCol="segment"
+    )
     best = min((kmeans.setSeed(seed).fit(mixes) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost)
     return best.transform(customers.withColumn("mix", mix)).drop("mix")

@@ -53,16 +53,16 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> D
     """
     members = {EVENT_PATHS[name].partition(".")[0] for name in fields}
     schema = StructType([member for member in schemas.LOAN_EVENT if member.name in members]).add(_DAMAGED, "string")
-    payload, parsed = payload_text(), F.col("_parsed")
+    text, parsed = F.col("msg_value").cast("string"), F.col("_parsed")
     # The parser reports an ill-typed field and broken syntax alike, with whatever it could salvage.
     # Only those few values are parsed a second time to tell the two apart.
-    is_object = parsed.isNotNull() & (parsed[_DAMAGED].isNull() | json_text.is_json_object(payload))
-    checked = computed_once(messages, "_parsed", F.from_json(payload, schema, _JSON_OPTIONS))
+    is_object = parsed.isNotNull() & (parsed[_DAMAGED].isNull() | json_text.is_json_object(text))
+    checked = computed_once(messages, "_parsed", F.from_json(text, schema, _JSON_OPTIONS))
     checked = computed_once(checked, "is_object", is_object)
     values = {name: F.when(F.col("is_object"), F.col(f"_parsed.{EVENT_PATHS[name]}")) for name in fields}
     if "submitted_at" in values:
         values["submitted_at"] = times.parse_iso_time(values["submitted_at"])
-    return checked.withColumns({"payload": payload, "is_event": parsed.isNotNull(), **values}).drop("_parsed")
+    return checked.withColumns({"payload": payload_text(), "is_event": parsed.isNotNull(), **values}).drop("_parsed")
 
 
 def parse(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> DataFrame:
@@ -105,8 +105,8 @@ def last_events(events: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def payload_text() -> Column:
-    """A message's value as UTF-8 text."""
-    return F.col("msg_value").cast("string")
+    """A message's value as text. Bytes that are no UTF-8 become U+FFFD, so that any tool can read it."""
+    return F.make_valid_utf8(F.col("msg_value").cast("string"))
 
 
 def documents_count(documents: Column) -> Column:

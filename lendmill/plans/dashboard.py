@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.jobs import dashboard as jobs
-from lendmill.operators import charts
+from lendmill.operators import charts, events
 from lendmill.plans import tables
 from lendmill.plans.sql_views import CLEANED_SQL, FLAT_ROWS_SQL
-from lendmill.sources.scratch import scratch_folder, scratch_paths
+from lendmill.sources.scratch import materialize, scratch_folder, scratch_paths
 
 
 def apps_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ APPS_BY_SCORING_RISK_SQL = f"""
 
 def documents_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed documents per verification status."""
-    return charts.documents_by_status(tables.flat_rows(spark, data_dir))
+    return charts.documents_by_status(events.explode_documents(tables.loan_events(spark, data_dir, "documents")))
 
 
 DOCUMENTS_BY_STATUS_SQL = f"""
@@ -81,8 +81,9 @@ APPROVAL_CUBE_SQL = f"""
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the six charts from the cleaned and flat detail rows, store them and return what was stored."""
-    cleaned, flat = tables.cleaned(spark, data_dir), tables.flat_rows(spark, data_dir)
-    return jobs.store_charts(cleaned, flat, scratch_folder(spark, "dashboard"))
+    flat = events.explode_documents(tables.loan_events(spark, data_dir, "scoring_risk_level", "documents"))
+    charted = materialize(flat.select("application_id", "scoring_risk_level", "document_status"), "flat")
+    return jobs.store_charts(tables.cleaned(spark, data_dir), charted, scratch_folder(spark, "dashboard"))
 
 
 DASHBOARD_REFRESH_JOB_SQL = " UNION ALL ".join(

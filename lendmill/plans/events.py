@@ -55,7 +55,7 @@ LOAN_EVENTS_PUBLISH_JOB_SQL = f"""
 
 def loan_events_file_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the event files through a log and a stream into the flat table, and return its event columns."""
-    files = tables.unpacked_files(spark, data_dir, "loan_event_lines", headed=False)
+    files = tables.path(data_dir, "loan_event_lines")
     log, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
     jobs.files_to_table(spark, files, log, checkpoint, output, max_messages=None)
     return spark.read.parquet(output).select(*events.FLAT_EVENT_COLUMNS)
@@ -88,7 +88,7 @@ JSON_VALIDATE_SQL = f"SELECT file_name, line_no, line_text, reason FROM {CHECKED
 
 
 def loan_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flat rows in two appends, rewrite them by month and summarise each month."""
+    """Store the flat rows in three appends, rewrite them by month and summarise each month."""
     return jobs.compact(spark, tables.appended_flat_rows(spark, data_dir), scratch_folder(spark, "compacted"))
 
 

@@ -25,7 +25,7 @@ from lendmill.plans.sql_views import (
     cleaned_sql,
 )
 from lendmill.sources import datasets, deliveries, storage
-from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, halves, offsets_at
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, offsets_at, stretches
 from lendmill.sources.scratch import scratch_paths
 from lendmill.streaming import ingest, patterns, state
 
@@ -37,7 +37,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = tables.messages(spark, data_dir)
     log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
     log = StoredLog(spark, log_path)
-    first, second = halves(messages)
+    first, second = stretches(messages, 2)
     appended, known_files = [], set()
     for run_no, delivery in enumerate((first, None, second), start=1):
         if delivery is not None:

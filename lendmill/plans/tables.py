@@ -8,7 +8,7 @@ from lendmill import schemas
 from lendmill.operators import events
 from lendmill.operators.applications import clean
 from lendmill.sources import deliveries, storage
-from lendmill.sources.message_log import StoredLog, halves
+from lendmill.sources.message_log import StoredLog, stretches
 from lendmill.sources.scratch import scratch_folder, scratch_paths
 
 
@@ -77,9 +77,9 @@ def drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str
 
 
 def appended_flat_rows(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder with the flat rows in two appends, as two runs of the flattening job would leave them."""
+    """A scratch folder with the flat rows in three appends, as three runs of a job would leave them."""
     (folder,) = scratch_paths(spark, "flat")
-    for half in halves(messages(spark, data_dir)):
-        spread = storage.spread_if_small(half, path(data_dir, "loan_messages"))
+    for stretch in stretches(messages(spark, data_dir), 3):
+        spread = storage.spread_if_small(stretch, path(data_dir, "loan_messages"))
         events.flat_rows(spread).write.mode("append").parquet(folder)
     return folder

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendmill import schemas
 from lendmill.sources import storage
 from lendmill.sources.login import Login
-from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, Offsets
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, Offsets, routing_hash
 
 # The broker's login scheme and the producer's batching and retry settings.
 _LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"
@@ -32,6 +32,9 @@ class KafkaLog:
     """One topic on a secured broker. The methods are those of ``MessageLog``.
 
     ``ca_file`` is the PEM file of the certificate authority, for a broker with a private certificate.
+    ``keep_order`` sends the lines of a key in the order of their files, which decides an application's
+    last event. One task then sends a whole key, just as one partition receives it; turn it off for
+    files in which a single key is too large for that.
     """
 
     spark: SparkSession
@@ -39,6 +42,7 @@ class KafkaLog:
     topic: str
     login: Login
     ca_file: str | None = None
+    keep_order: bool = True
 
     def read(self) -> DataFrame:
         """All messages that the broker still holds."""
@@ -56,8 +60,7 @@ class KafkaLog:
 
     def publish(self, lines: DataFrame) -> None:
         """Send lines from all executors at once. A retried task sends its lines again."""
-        messages = lines.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
-        messages.write.format("kafka").options(**self.producer_options()).save()
+        as_records(lines, self.keep_order).write.format("kafka").options(**self.producer_options()).save()
 
     def consumer_options(
         self, starting_offsets: str | Offsets = "earliest", max_messages: int | None = None
@@ -100,5 +103,12 @@ def as_messages(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(_MESSAGE_COLUMNS).select(*schemas.MESSAGE.names)
 
 
+def as_records(lines: DataFrame, keep_order: bool) -> DataFrame:
+    """The ``key`` and ``value`` that the connector sends for each of ``MessageLog.publish``'s lines."""
+    if keep_order:
+        lines = lines.repartition(routing_hash()).sortWithinPartitions("file_name", "line_no")
+    return lines.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+
+
 def _quoted(text: str) -> str:
     return '"' + re.sub(r'[\\"]', r"\\\g<0>", text) + '"'

@@ -93,11 +93,10 @@ class StoredLog:
 
     def publish(self, lines: DataFrame) -> None:
         """Append lines as messages. A key always goes to one partition, where its lines keep their order."""
-        spread = F.when(F.col("message_key").isNull(), F.hash("file_name", "line_no"))
         routed = lines.withColumns(
             {
                 "topic": F.lit(self.topic or DEFAULT_TOPIC),
-                "msg_partition": F.pmod(spread.otherwise(F.hash("message_key")), F.lit(self.partitions)),
+                "msg_partition": F.pmod(routing_hash(), F.lit(self.partitions)),
             }
         )
         numbered = running_in_blocks(
@@ -184,6 +183,11 @@ class StoredLog:
         }
 
 
+def routing_hash() -> Column:
+    """A number that is the same for all lines of a key, and spreads the lines that have none."""
+    return F.when(F.col("message_key").isNull(), F.hash("file_name", "line_no")).otherwise(F.hash("message_key"))
+
+
 def collect_offsets(messages: DataFrame, offset: Column) -> Offsets:
     """Compute one aggregate ``offset`` for each partition of a log."""
     offsets: dict[str, dict[str, int]] = {}
@@ -198,11 +202,12 @@ def offsets_at(messages: DataFrame, instant: Column) -> Offsets:
     return collect_offsets(messages, F.coalesce(first, F.max("msg_offset") + 1))
 
 
-def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split every partition at the middle of its offsets. A message right in the middle goes first."""
-    ends = F.min("msg_offset").cast("decimal(20)") + F.max("msg_offset")
-    early = F.col("msg_offset") <= offset_of(collect_offsets(messages, F.floor(ends / 2)))
-    return messages.where(early), messages.where(~early)
+def stretches(messages: DataFrame, count: int) -> list[DataFrame]:
+    """Cut every partition's range of offsets into equal stretches. A message right on a cut goes to the earlier."""
+    lowest, highest = F.min("msg_offset").cast("decimal(20)"), F.max("msg_offset")
+    cuts = [collect_offsets(messages, F.floor(lowest + (highest - lowest) * no / count)) for no in range(1, count)]
+    cuts_passed = sum(((F.col("msg_offset") > offset_of(cut)).cast("int") for cut in cuts), F.lit(0))
+    return [messages.where(cuts_passed == no) for no in range(count)]
 
 
 def offset_of(offsets: Offsets) -> Column:

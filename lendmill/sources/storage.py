@@ -3,7 +3,7 @@
 import re
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 MEBIBYTE = 1024 * 1024
@@ -34,18 +34,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there and holds anything. Unlike ``list_names``, this is cheap for a large one."""
+    system, location = file_system(spark, folder)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = file_system(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    listed = _sorted_paths(spark, system.listStatus(location)) if system.exists(location) else []
+    return [path.rpartition("/")[2] for path in listed]
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, location = file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return _sorted_paths(spark, system.globStatus(location))
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -129,5 +134,18 @@ def put_in_place(spark: SparkSession, draft: str, path: str, modified_ms: int |
 
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in the form that it takes."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _sorted_paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """Fetch a listing as one text; entry by entry, a large table's would take minutes."""
+    if not statuses:
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(listed.mkString("\0").split("\0"))
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -75,10 +75,10 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, outpu
 def _require_pair(spark: SparkSession, checkpoint: str, output: str) -> None:
     """Batch numbers tie an output to its checkpoint. With one of them gone, rows would be silently lost."""
     storage.require_apart(spark, checkpoint, output)
-    written = storage.list_names(spark, output)
+    written = storage.has_content(spark, output)
     if written and not storage.exists(spark, storage.child(checkpoint, "metadata")):
         raise FileExistsError(f"{output} holds data, but its checkpoint {checkpoint} is missing")
-    if not written and storage.list_names(spark, storage.child(checkpoint, "commits")):
+    if not written and storage.has_content(spark, storage.child(checkpoint, "commits")):
         raise FileNotFoundError(f"{checkpoint} has finished batches, but its output {output} is missing")
 
 

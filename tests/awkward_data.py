@@ -136,8 +136,9 @@ class _Draw(Random):
         return _numbered(self.with_repeats(records), ",".join(schemas.APPLICATION.names))
 
     def call_lines(self, count: int) -> list[dict]:
-        records = [(self.choice(_FILE_NAMES[:3]), self.call(self.mostly(f"call_{no % 90}", None))) for no in range(count)]
-        lines = self.with_repeats([(name, self.damaged(row, "duration_sec")) for name, row in records])
+        records = [self.call(self.mostly(f"call_{no % 90}", None)) for no in range(count)]
+        lines = [(self.choice(_FILE_NAMES[:3]), self.damaged(row, "duration_sec")) for row in records]
+        lines = self.with_repeats(lines)
         for name, first in zip(_FILE_NAMES[3:], (0, 380, 390)):
             lines += [(name, samples.csv_line(self.call(f"call_{first + no}"))) for no in range(count // 5)]
         return _numbered(lines, ",".join(schemas.CALL.names))

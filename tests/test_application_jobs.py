@@ -88,7 +88,8 @@ def test_late_older_versions_overwrite_nothing_even_after_a_stop(spark, tmp_path
 
     for delivery in (first, late, first):
         merged = jobs.merge_deliveries(spark, delivery, table)
-    assert_rows(merged.select(*shown), [before[0], ("b", plain(9), None, "delivered"), ("c", plain(0), "web", "delivered")])
+    after = [before[0], ("b", plain(9), None, "delivered"), ("c", plain(0), "web", "delivered")]
+    assert_rows(merged.select(*shown), after)
     quarantine = spark.read.parquet(str(tmp_path / "current" / "reports" / "0000000002" / jobs.QUARANTINE))
     assert_rows(quarantine.select("file_name", "application_id"), [("1.csv", None)])
 

@@ -80,7 +80,8 @@ def test_a_snapshot_loses_no_value_and_any_csv_reader_can_take_it(spark, tmp_pat
     for path in (tmp_path / "out" / jobs.SNAPSHOT).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             records += csv.DictReader(file)
-    assert {row["call_id"]: row["call_time"] for row in records} == {row["call_id"]: row["call_time"] or "" for row in rows}
+    times = {row["call_id"]: row["call_time"] or "" for row in rows}
+    assert {record["call_id"]: record["call_time"] for record in records} == times
 
 
 def test_a_catalog_table_can_be_copied(spark, tmp_path):

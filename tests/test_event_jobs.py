@@ -43,6 +43,11 @@ def test_an_ill_typed_field_is_null_on_its_own(spark):
     assert_rows(shown, [("7", None, 6, "approved")] * len(amounts))
 
 
+def test_bytes_that_are_no_text_do_not_reach_a_text_column(spark):
+    decoded = events.decode(samples.messages(spark, message(0, None, msg_value=b"\xff{")))
+    assert_rows(decoded.select("payload", "is_event", "is_object"), [("\ufffd{", True, False)])
+
+
 def test_flat_rows_carry_the_time_of_processing(spark, awkward_dir):
     before = datetime.now(UTC).replace(tzinfo=None)
     ((stamp,),) = rows_of(processed_at(spark, awkward_dir).select("processed_at").distinct())
@@ -124,11 +129,13 @@ def test_compaction_keeps_every_committed_row_and_follows_the_file_size(spark, t
 
 def test_nested_events_flatten_back_to_their_rows(spark, tmp_path):
     documents = [{"type": "b", "status": None}, {"type": None, "status": "x"}, {"type": "b", "status": "é"}, None]
-    flat = flat_rows(spark, event('q"\\\n\x1f💶', documents=documents), event(customer=None, documents=None), event(None))
+    values = event('q"\\\n\x1f💶', documents=documents), event(customer=None, documents=None), event(None)
+    flat = flat_rows(spark, *values)
     nested = jobs.export_nested(flat, str(tmp_path))
     lines = [line for path in (tmp_path / jobs.NESTED).glob("part-*") for line in path.read_text("utf-8").splitlines()]
     assert sorted(lines) == sorted(payload for (payload,) in rows_of(nested.select("payload")))
     for line in lines:
         assert line.lower() == json.dumps(json.loads(line), separators=(",", ":"), ensure_ascii=False).lower()
-    expected = flat.where("application_id IS NOT NULL").withColumn("documents_count", F.greatest("documents_count", F.lit(0)))
-    assert_same(flat_rows(spark, *lines).select(*events.FLAT_EVENT_COLUMNS), expected.select(*events.FLAT_EVENT_COLUMNS))
+    identified = flat.where("application_id IS NOT NULL").select(*events.FLAT_EVENT_COLUMNS)
+    expected = identified.withColumn("documents_count", F.greatest("documents_count", F.lit(0)))
+    assert_same(flat_rows(spark, *lines).select(*events.FLAT_EVENT_COLUMNS), expected)

@@ -16,7 +16,7 @@ from lendmill.plans import models, tables
 from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, LOG_ORDER_SQL
 from tests import samples
 from tests.compare import assert_rows, assert_same, rows_in_order, rows_of, run_sql
-from tests.samples import DAY, HOUR, application, event, message
+from tests.samples import DAY, application, event, message
 
 
 def as_pandas(rows):
@@ -128,8 +128,9 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, medium_di
 
 
 def test_fewer_mixes_than_segments_are_no_error(spark):
-    rows = [application("a"), application("a"), application("b", product_type="bnpl"), application("c", product_type="?")]
-    found = segments.segment_customers(samples.applications(spark, *rows, application(None), application(customer_id=None)))
+    counted = [application("a"), application("a"), application("b", product_type="bnpl")]
+    ignored = [application("c", product_type="boat"), application(None), application(customer_id=None)]
+    found = segments.segment_customers(samples.applications(spark, *counted, *ignored))
     assert_rows(found, [("cust_1", 2, 0.5, 0.0, 0.0, 0.0, 0.5, 0)])
 
 
@@ -150,11 +151,12 @@ def test_outcome_probabilities_equal_a_plain_iteration(spark, awkward_dir):
 
 
 def test_many_states_are_solved_like_few(spark):
-    paths = {"a": ["manual_review"] * 3 + ["approved"], "b": ["manual_review", "rejected"], "c": [None, "manual_review"]}
+    review = "manual_review"
+    paths = {"a": [review, review, review, "approved"], "b": [review, "rejected"], "c": [None, review]}
     sent = [event(name, decision_status=status) for name, statuses in paths.items() for status in statuses]
     parsed = events.parse(samples.messages(spark, *(message(no, value) for no, value in enumerate(sent))))
     iterated = outcomes.outcome_probabilities(parsed, states_per_task=0)
-    expected = [("manual_review", 1 / 3), (None, 1 / 3), ("approved", 1.0), ("rejected", 0.0)]
+    expected = [(review, 1 / 3), (None, 1 / 3), ("approved", 1.0), ("rejected", 0.0)]
     assert_rows(iterated.select("decision_status", "approval_probability"), expected)
     assert_same(iterated, outcomes.outcome_probabilities(parsed))
 
@@ -162,7 +164,7 @@ def test_many_states_are_solved_like_few(spark):
 def test_an_odd_combination_of_usual_values_ranks_first(spark):
     purchase = {"product_type": "bnpl", "requested_amount": 500.0, "term_months": 6}
     house = {"product_type": "mortgage", "requested_amount": 300_000.0, "term_months": 60}
-    rows = [application(f"app_{no}", event_time=samples.plain(12 * HOUR), **(purchase, house)[no % 2]) for no in range(200)]
+    rows = [application(f"app_{no}", **(purchase, house)[no % 2]) for no in range(200)]
     rows.append(rows[0] | {"application_id": "planted", "term_months": 60})
     ranked = anomalies.score_anomalies(samples.applications(spark, *rows))
     assert_rows(ranked.where("anomaly_rank = 1").select("application_id", "main_reason"), [("planted", "term")])

@@ -91,7 +91,7 @@ def test_percentiles_are_exact(spark):
     rows = [(key, random.choice((1.0, random.random() * 100))) for key in skewed_keys(random, 900)]
     found = duration_percentiles(spark.createDataFrame(rows, "key string, value double"), ["key"], F.col("value"), "n")
     groups = {key: [value for other, value in rows if other == key] for key, _ in rows}
-    expected = [(key, len(values), *np.percentile(values, [50, 90, 99, 100]).tolist()) for key, values in groups.items()]
+    expected = [(key, len(own), *np.percentile(own, [50, 90, 99, 100]).tolist()) for key, own in groups.items()]
     assert_rows(found, expected)
 
 
@@ -117,4 +117,5 @@ def test_identity_groups_follow_long_chains_and_shared_applications(spark, links
     filings += [(None, "alone"), (None, "apart"), ("own", "apart"), ("own", None)]
     rows = samples.applications(spark, *(samples.application(key, customer_id=customer) for key, customer in filings))
     expected = [(customer, "chain_000", 150) for customer in chain] + [("alone", "alone", 1), ("apart", "apart", 1)]
-    assert_rows(identity_groups(rows, links_per_task), expected + [(f"star_{no:02}", "star_00", 40) for no in range(40)])
+    expected += [(f"star_{no:02}", "star_00", 40) for no in range(40)]
+    assert_rows(identity_groups(rows, links_per_task), expected)

@@ -4,6 +4,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.jobs import dashboard
@@ -12,7 +13,7 @@ from lendmill.sources import datasets, deliveries, kafka, scratch
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.login import Login
 from tests import samples
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, rows_in_order, rows_of
 from tests.samples import write_lines
 
 # Made-up credentials for a broker that is never contacted.
@@ -46,7 +47,7 @@ def test_a_file_unpacked_in_parts_has_the_records_of_the_archive(spark, awkward_
 
 
 def test_csv_fields_bind_by_position_and_the_header_is_ignored(spark, tmp_path):
-    write_lines(tmp_path / "1.csv", "", "any header", 'a," t ",,"x,""y""",,,,+5,TRUE,extra', "b", ",,,")
+    write_lines(tmp_path / "1.csv", "", "any header", 'a," t ",,"x,""y""",,,,+5,TRUE,extra', "b", "," * 30_000)
     write_lines(tmp_path / "ignored.txt", "header", "c")
     records = deliveries.read_csv_records(spark, str(tmp_path / "*.csv"), schemas.CALL)
     expected = [("a", " t ", None, 'x,"y"', None, None, None, 5, True), ("b", *[None] * 8), (None,) * 9]
@@ -154,6 +155,16 @@ def test_broker_records_become_messages(spark):
     assert_same(kafka.as_messages(records.select(*sorted(records.columns))), messages)
 
 
+def test_one_task_sends_the_lines_of_a_key_in_their_order(spark):
+    lines = [(f"{no // 50}.jsonl", no % 50, f"loan_{no % 7}" if no % 3 else None, str(no)) for no in range(150)]
+    frame = spark.createDataFrame(lines[::-1], "file_name string, line_no long, message_key string, payload string")
+    sent = rows_in_order(kafka.as_records(frame, keep_order=True).select(F.spark_partition_id(), "key", "value"))
+    assert len(sent) == len(lines)
+    for key in {line[2] for line in lines} - {None}:
+        assert [value for _, other, value in sent if other == key] == [line[3] for line in lines if line[2] == key]
+        assert len({task for task, other, _ in sent if other == key}) == 1
+
+
 def test_credentials_come_from_the_environment_and_are_never_shown(monkeypatch):
     monkeypatch.setenv("SOME_USERNAME", LOGIN.username)
     with pytest.raises(ValueError, match="SOME_PASSWORD"):

@@ -17,7 +17,7 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d(?:\d\d)?)\z"
 
 def parse_plain_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as UTC. Any other form, or an impossible date, gives null."""
-    return F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(_PLAIN_TIME), F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz"))))
 
 
 def parse_iso_time(text: Column) -> Column:

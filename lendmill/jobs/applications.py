@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.operators import applications, marts, quality
 from lendmill.operators.rows import join_null_safe
-from lendmill.sources import datasets, deliveries, storage
+from lendmill.scratch import cached, materialize
+from lendmill.sources import datasets, deliveries
 from lendmill.sources.keyed_table import KeyedTable
-from lendmill.sources.scratch import cached, materialize
 
 CLEANED, ACCEPTED, QUARANTINE = "applications_cleaned", "accepted", "quarantine"
 

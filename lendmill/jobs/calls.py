@@ -5,13 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.operators import calls
 from lendmill.operators.records import typed_records
-from lendmill.sources import datasets, deliveries, storage
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
+from lendmill.sources import datasets, deliveries
 from lendmill.sources.database import DatabaseTable
 from lendmill.sources.keyed_table import KeyedTable
-from lendmill.sources.scratch import materialize
 
 SNAPSHOT = "calls_snapshot"
 
@@ -55,7 +56,7 @@ def load(spark: SparkSession, input_path: str, table_path: str) -> Load:
     table = KeyedTable(spark, table_path, [calls.KEY])
     reports = table.report_folder()
     refused = datasets.write_parquet(calls.refused_files(records), reports, "refused_files")
-    table.upsert(calls.latest_records(records.join(refused, "file_name", "left_anti"), "file_name"))
+    table.upsert(calls.latest_records(look_up(records, refused, ["file_name"], "left_anti"), "file_name"))
     loaded = table.read()
     return Load(loaded, refused, datasets.write_parquet(calls.load_profile(loaded), reports, "profile"))
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill import storage
 from lendmill.functions import money
 from lendmill.operators import charts
 from lendmill.operators.rows import union_all
-from lendmill.sources import datasets, storage
+from lendmill.sources import datasets
 
 APPLICATIONS, EVENTS, CHARTS = "applications_cleaned", "loan_events_flattened", "dashboard_charts"
 

@@ -8,11 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill import storage
 from lendmill.functions import times
 from lendmill.operators import event_lines, events
-from lendmill.sources import datasets, deliveries, storage
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
+from lendmill.sources import datasets, deliveries
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, MessageLog, Offsets, StoredLog
-from lendmill.sources.scratch import materialize
 from lendmill.streaming import ingest
 
 COMPACTED, NESTED = "loan_events_by_month", "loan_events_nested"
@@ -43,7 +45,7 @@ def publish(spark: SparkSession, input_path: str, log: MessageLog, sent: DataFra
     report = materialize(event_lines.file_report(checked), "report")
     refused = report.where(F.col("status") == "refused")
     _warn_about(refused, "Refused %d files for invalid lines")
-    lines = event_lines.publishable(checked).join(refused, "file_name", "left_anti")
+    lines = look_up(event_lines.publishable(checked), refused, ["file_name"], "left_anti")
     log.publish(lines if sent is None else event_lines.unsent_copies(lines, sent))
     return report
 

@@ -3,8 +3,9 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill import storage
 from lendmill.models import predictions
-from lendmill.sources import datasets, storage
+from lendmill.sources import datasets
 
 SCORED = "applications_scored"
 

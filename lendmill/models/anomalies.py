@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendmill.functions import rules, times
 from lendmill.operators.applications import latest_versions
 from lendmill.operators.ordered import running_in_blocks
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 # Each trait is judged among the applications that share its context: a long term is usual for a large
 # mortgage and odd for a small purchase, as is the middle of the night for a branch.

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.sources.scratch import cached
+from lendmill.scratch import cached
 
 _NUMBER, _TERMS, _LABEL = "_number_", "_terms", "_label"
 

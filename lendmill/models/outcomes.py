@@ -10,7 +10,7 @@ from lendmill.operators.events import documents_with_status
 from lendmill.operators.ordered import running
 from lendmill.operators.rows import union_all
 from lendmill.operators.skew import busy_keys
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 _TOLERANCE = 1e-12
 

@@ -16,7 +16,8 @@ from lendmill.models import linear
 from lendmill.operators import campaigns, events
 from lendmill.operators.applications import dated
 from lendmill.operators.rows import hash_first
-from lendmill.sources.scratch import materialize
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
 
 # A client's own record outweighs the general rate once it is longer than this many calls.
 _PRIOR_CALLS = 10
@@ -107,14 +108,14 @@ def train_call_interest(past: DataFrame, records: DataFrame) -> PipelineModel:
 
     Each call is taken out of its own client's record first; otherwise the record would give its outcome away.
     """
-    known = past.join(records, "client_id", "left")
+    known = look_up(past, records, ["client_id"], "left")
     others = known.withColumns({name: F.col(name) - own for name, own in _record_entry().items()})
     return linear.fit(_call_features(others), F.col("interested"), "binomial")
 
 
 def score_call_interest(model: PipelineModel, planned: DataFrame, records: DataFrame) -> DataFrame:
     """Add the ``probability`` that a call planned for ``called_at`` reaches an interested client."""
-    return linear.predict(model, _call_features(planned.join(records, "client_id", "left")), "probability")
+    return linear.predict(model, _call_features(look_up(planned, records, ["client_id"], "left")), "probability")
 
 
 def _approval_features(applications: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill import schemas
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 SHARES = tuple(f"{product}_share" for product in schemas.PRODUCTS)
 

@@ -7,7 +7,7 @@ from lendmill import schemas
 from lendmill.functions import json_text, money
 from lendmill.functions.identifiers import content_digest
 from lendmill.operators.rows import computed_once
-from lendmill.sources.storage import MEBIBYTE
+from lendmill.storage import MEBIBYTE
 
 # The member of an event that becomes the key of its message.
 _KEY_PATH = ".application_id"

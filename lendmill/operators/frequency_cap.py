@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from lendmill.functions import times
 from lendmill.operators.campaigns import timed
 from lendmill.operators.rows import computed_once, hash_first
-from lendmill.sources.scratch import materialize
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
+
+# The seconds that one word covers: one for each bit of a long.
+_WORD_SEC = 64
 
 
 def apply_cap(calls: DataFrame, wait_sec: int = times.DAY) -> DataFrame:
@@ -20,34 +24,32 @@ def apply_cap(calls: DataFrame, wait_sec: int = times.DAY) -> DataFrame:
 
     Calls count in order of time, then id. A blocked call does not restart the wait.
     """
-    if wait_sec < 64:
-        raise ValueError(f"The wait must be at least 64 seconds, not {wait_sec}")
+    if wait_sec < _WORD_SEC:
+        raise ValueError(f"The wait must be at least {_WORD_SEC} seconds, not {wait_sec}")
+    second = F.col("second")
     usable = timed(calls.where(F.col("client_id").isNotNull()))
     usable = usable.select("call_id", "client_id", "called_at", F.unix_seconds("called_at").alias("second"))
     contested = materialize(_allowed_seconds(usable, wait_sec), "allowed")
-    # Grouping by a struct asks for a shuffle of its own, which leaves Spark free to split a hot join key.
     allowed = (
-        usable.join(contested, ["client_id", "second"], "left_semi")
-        .groupBy(F.struct("second", "client_id").alias("start"))
-        .agg(F.min("call_id").alias("allowed_id"))
-        .select("start.*", "allowed_id")
+        look_up(usable, contested, ["client_id", "second"], "left_semi")
+        .groupBy("second", "client_id")
+        .agg(F.min("call_id").alias("call_id"))
     )
 
-    # A wait reaches into at most two periods, and a period meets at most two of a client's waits.
-    period = F.floor(F.col("second") / wait_sec)
-    waits = allowed.select(
-        F.col("client_id").alias("waiting_client"),
-        "allowed_id",
-        F.col("second").alias("since"),
-        F.explode(F.array(period, period + 1)).alias("period"),
+    # A period as long as the wait holds at most one allowed call, whose wait may reach into the next period.
+    period = F.floor(second / wait_sec)
+    waits = (
+        allowed.withColumn("period", F.explode(F.array(period, period + 1)))
+        .groupBy("period", "client_id")
+        .agg(F.min(F.struct("second", "call_id")).alias("earlier"), F.max(F.struct("second", "call_id")).alias("later"))
     )
-    during_wait = [
-        F.col("client_id") == F.col("waiting_client"),
-        period == F.col("period"),
-        (F.col("second") - F.col("since")).between(0, wait_sec - 1),
-    ]
-    blocked_by = F.nullif("allowed_id", "call_id")
-    return usable.join(materialize(waits, "waits"), during_wait, "left").select(
+    placed = look_up(usable.withColumn("period", period), materialize(waits, "waits"), ["client_id", "period"], "left")
+
+    def caller_of(wait: str) -> Column:
+        return F.when((second - F.col(f"{wait}.second")).between(0, wait_sec - 1), F.col(f"{wait}.call_id"))
+
+    blocked_by = F.nullif(F.coalesce(caller_of("earlier"), caller_of("later")), F.col("call_id"))
+    return placed.select(
         "call_id", "client_id", "called_at", blocked_by.isNull().alias("allowed"), blocked_by.alias("blocked_by")
     )
 
@@ -59,12 +61,15 @@ def _allowed_seconds(calls: DataFrame, wait_sec: int) -> DataFrame:
         # The word's lowest set bit after the current wait is the next allowed second. A word holds at most one.
         free_from = F.try_element_at(allowed, F.lit(-1)) + wait_sec
         skipped = F.greatest(free_from - word["start"], F.lit(0))
-        free_bits = F.when(skipped < 64, F.call_function("shiftrightunsigned", word["bits"], skipped.cast("int")))
+        shifted = F.call_function("shiftrightunsigned", word["bits"], skipped.cast("int"))
+        free_bits = F.when(skipped < _WORD_SEC, shifted)
         first_free = word["start"] + skipped + F.instr(F.reverse(F.bin(free_bits)), "1") - 1
         return F.when(free_bits != 0, F.array_append(allowed, first_free)).otherwise(allowed)
 
-    words = calls.groupBy("client_id", F.expr("second & -64").alias("start")).agg(
-        F.expr("bit_or(shiftleft(1L, int(second & 63)))").alias("bits"), F.count("*").alias("calls")
+    bit_no = F.pmod("second", F.lit(_WORD_SEC))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_no.cast("int"))
+    words = calls.groupBy("client_id", (F.col("second") - bit_no).alias("start")).agg(
+        F.bit_or(bit).alias("bits"), F.count("*").alias("calls")
     )
     clients = words.groupBy(*hash_first("client_id")).agg(
         F.sum("calls").alias("calls"), F.sort_array(F.collect_list(F.struct("start", "bits"))).alias("words")

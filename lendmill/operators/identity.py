@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.rows import hash_first
-from lendmill.sources.scratch import materialize
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
 
 _ENDS = ("low", "high")
 
@@ -15,7 +16,7 @@ def identity_groups(applications: DataFrame, links_per_task: int = 200_000) -> D
     known = applications.where(F.col("customer_id").isNotNull())
     members = materialize(components(_links(known), links_per_task), "members")
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = members.join(materialize(groups, "groups"), "component").withColumnRenamed("node", "customer_id")
+    linked = look_up(members, materialize(groups, "groups"), ["component"]).withColumnRenamed("node", "customer_id")
     return (
         known.select("customer_id")
         .distinct()
@@ -46,10 +47,10 @@ def components(links: DataFrame, links_per_task: int, step: int = 0) -> DataFram
     contracted = links
     for end in _ENDS:
         renaming = merged.withColumnRenamed("node", end)
-        contracted = contracted.join(renaming, end).withColumn(end, F.col("into")).drop("into")
+        contracted = look_up(contracted, renaming, [end]).withColumn(end, F.col("into")).drop("into")
     remaining = contracted.where("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
     solved = materialize(components(remaining.distinct(), links_per_task, step + 1), "components")
-    labelled = merged.join(solved.withColumnRenamed("node", "into"), "into", "left")
+    labelled = look_up(merged, solved.withColumnRenamed("node", "into"), ["into"], "left")
     return labelled.select("node", F.coalesce("component", "into").alias("component"))
 
 
@@ -61,7 +62,7 @@ def _links(applications: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("greatest"))
         .where("low != greatest")
     )
-    linked = filers.join(materialize(shared.select("application_id", "low"), "shared"), "application_id")
+    linked = look_up(filers, materialize(shared.select("application_id", "low"), "shared"), ["application_id"])
     return linked.select("low", F.col("customer_id").alias("high")).where("low != high").distinct()
 
 

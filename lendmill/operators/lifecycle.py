@@ -10,7 +10,7 @@ from lendmill.operators.ordered import running
 from lendmill.operators.percentiles import duration_percentiles
 from lendmill.operators.rows import greatest_per_key, hash_first, union_all
 from lendmill.operators.skew import busy_keys
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 _DECIDING = "application_id IS NOT NULL AND decision_status IS NOT NULL"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendmill.operators.rows import hash_first, union_all
 from lendmill.operators.skew import block_rows
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 # By name, an aggregate that can be applied to its own results (F.sum, F.min or F.max) and the value it takes.
 Measures = Mapping[str, tuple[Callable[[Column | str], Column], Column]]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmill.operators.ordered import running
 from lendmill.operators.rows import join_null_safe
 from lendmill.operators.skew import busy_keys
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 

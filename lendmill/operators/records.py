@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.functions import csv_text
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
 
 
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Finding the keys that hold too many rows for one task, in one pass and without shuffling the rows."""
+"""Finding the keys that hold too many rows for one task, and joining on such keys."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill import storage
+
 # The session setting for the most rows of a busy key that one window sees.
 BLOCK_ROWS_SETTING = "spark.lendmill.blockRows"
 _DEFAULT_BLOCK_ROWS = 32_768
@@ -14,6 +18,10 @@ _MAX_TRACKED = 1_000_000
 # How many tasks merge the summaries of the scanning tasks before the final merge.
 _MERGE_TASKS = 256
 
+# Salts land on tasks at random, so a busy key gets several for every task's worth of its rows.
+_SALTS_PER_TASK = 4
+_SALT = "_salt"
+
 
 def block_rows(spark: SparkSession) -> int:
     """The size of the blocks into which busy keys are cut."""
@@ -26,14 +34,28 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     There are at most twice as many as shuffle partitions. The answer only steers how work is split and
     never changes a result, so ``rows`` may be any cheap relation with a like share of each key.
     """
-    spark = rows.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = frequent_values(rows, F.xxhash64(*keys), tracked=min(8 * parts, _MAX_TRACKED))
-    busy = counts.where(F.col("estimate") > F.greatest(F.col("total") / parts, F.lit(block_rows(spark))))
-    hashes = [row.value for row in busy.collect()]
+    hashes = list(_tasks_needed(rows, keys))
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold most, to a stored ``table`` with one row per key.
+
+    ``how`` is an inner or any left join. A table whose files are below the broadcast threshold is left to Spark
+    to broadcast. Beyond that, the rows of busy keys are salted and the table repeats their row for every salt.
+    """
+    tasks = {} if _fits_broadcast(table) else _tasks_needed(rows, keys)
+    if not tasks:
+        return rows.join(table, list(keys), how)
+    tasks_by_hash = F.map_from_arrays(F.lit(list(tasks)), F.lit(list(tasks.values())))
+    salts = F.coalesce(tasks_by_hash[F.xxhash64(*keys)] * _SALTS_PER_TASK, F.lit(1))
+    # Unlike a hash of the row, the task's number also parts exact copies; unlike chance, a retry repeats it.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def frequent_values(rows: DataFrame, value: Column, tracked: int) -> DataFrame:
     """The most frequent of a non-null ``value``, with an ``estimate`` of their rows and the ``total`` of all.
 
@@ -54,3 +76,19 @@ def frequent_values(rows: DataFrame, value: Column, tracked: int) -> DataFrame:
     )
     leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), size))
     return merged.select(leaders.alias("value", "estimate"), "total")
+
+
+def _tasks_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By the hash of each busy key, how many tasks its rows would fill. The rows are not shuffled for this."""
+    spark = rows.sparkSession
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = frequent_values(rows, F.xxhash64(*keys), tracked=min(8 * parts, _MAX_TRACKED))
+    tasks = F.ceil(F.col("estimate") / F.greatest(F.col("total") / parts, F.lit(block_rows(spark))))
+    return dict(counts.where(tasks > 1).select("value", tasks).collect())
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    spark = table.sparkSession
+    limit = storage.parse_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    sizes = (storage.size_bytes(spark, unquote(file)) for file in table.inputFiles())
+    return all(total <= limit for total in accumulate(sizes, initial=0))

@@ -17,8 +17,8 @@ from lendmill.plans.sql_views import (
     half_up_sql,
     valid_time_sql,
 )
+from lendmill.scratch import scratch_folder
 from lendmill.sources import deliveries
-from lendmill.sources.scratch import scratch_folder
 
 
 def _mart_sql(source: str, keys: str, without: str = "") -> str:

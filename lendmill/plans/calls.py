@@ -7,8 +7,8 @@ from lendmill.jobs import calls as jobs
 from lendmill.operators import calls
 from lendmill.plans import tables
 from lendmill.plans.sql_views import CALL_COLUMNS_SQL, CALL_RECORDS_SQL
+from lendmill.scratch import scratch_folder
 from lendmill.sources.keyed_table import KeyedTable
-from lendmill.sources.scratch import scratch_folder
 
 
 def calls_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

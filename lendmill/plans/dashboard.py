@@ -6,7 +6,7 @@ from lendmill.jobs import dashboard as jobs
 from lendmill.operators import charts, events
 from lendmill.plans import tables
 from lendmill.plans.sql_views import CLEANED_SQL, FLAT_ROWS_SQL
-from lendmill.sources.scratch import materialize, scratch_folder, scratch_paths
+from lendmill.scratch import materialize, scratch_folder, scratch_paths
 
 
 def apps_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ DASHBOARD_REFRESH_JOB_SQL = " UNION ALL ".join(
 def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned and the flat table as Parquet, export both as CSV and summarise each export."""
     cleaned, flat, output = scratch_paths(spark, "cleaned", "flat", "exports")
-    tables.cleaned(spark, data_dir).write.parquet(cleaned)
+    tables.cleaned(spark, data_dir, spread=True).write.parquet(cleaned)
     tables.flat_rows(spark, data_dir).write.parquet(flat)
     return jobs.export(spark, cleaned, flat, output)
 

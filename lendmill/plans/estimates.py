@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.operators import sketches
 from lendmill.plans import tables
+from lendmill.scratch import scratch_folder
 from lendmill.sources import datasets
-from lendmill.sources.scratch import scratch_folder
 
 
 def approx_distinct_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,16 +21,16 @@ _SCALAR_FIELDS = tuple(name for name in events.EVENT_PATHS if name not in ("docu
 
 
 def _publishable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_lines.publishable(event_lines.check(tables.lines(spark, data_dir, "loan_event_lines")))
+    return event_lines.publishable(event_lines.check(tables.lines(spark, data_dir, "loan_event_lines", spread=True)))
 
 
 def _fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return events.parse(tables.messages_to_parse(spark, data_dir), fields).drop("msg_timestamp")
+    return events.parse(tables.messages(spark, data_dir, spread=True), fields).drop("msg_timestamp")
 
 
 def skip_empty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the event files that go on to be checked. Only lines without any character are skipped."""
-    return event_lines.non_empty(tables.lines(spark, data_dir, "loan_event_lines")).select(*schemas.LINE.names)
+    return event_lines.non_empty(tables.lines(spark, data_dir, "loan_event_lines"))
 
 
 SKIP_EMPTY_LINES_SQL = "SELECT * FROM loan_event_lines WHERE line_text != ''"
@@ -65,7 +65,7 @@ ENVELOPE_PROJECT_SQL = f"SELECT {ENVELOPE_COLUMNS_SQL}, payload FROM {MESSAGES_S
 
 def parse_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the parser makes of every message: no event, an event that is no JSON object, or an object."""
-    decoded = events.decode(tables.messages_to_parse(spark, data_dir))
+    decoded = events.decode(tables.messages(spark, data_dir, spread=True))
     return decoded.select(*schemas.LOG_POSITION, "is_event", "is_object", "application_id")
 
 

@@ -20,8 +20,8 @@ from lendmill.plans.sql_views import (
     flat_rows_sql,
     half_up_sql,
 )
+from lendmill.scratch import scratch_folder, scratch_paths
 from lendmill.sources.message_log import StoredLog
-from lendmill.sources.scratch import scratch_folder, scratch_paths
 
 
 def loan_events_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ LOAN_EVENTS_PUBLISH_MISSING_SQL = f"""
 
 def json_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the event files that would stop publication, with the reason."""
-    lines = tables.lines(spark, data_dir, "loan_event_lines")
+    lines = tables.lines(spark, data_dir, "loan_event_lines", spread=True)
     return event_lines.invalid(event_lines.check(lines))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendmill.functions import times
 from lendmill.models import anomalies, calibration, forecast, outcomes, predictions, segments
 from lendmill.plans import tables
-from lendmill.sources.scratch import materialize, scratch_paths
+from lendmill.scratch import materialize, scratch_paths
 
 HOLDOUT_FROM = date(2025, 5, 1)
 FORECAST_FROM = date(2025, 6, 17)
@@ -21,7 +21,7 @@ def _held_out(instant: str) -> Column:
 
 def approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the approval model, then score the held-out decisions with the saved copy."""
-    decided = predictions.decided_applications(tables.applications(spark, data_dir))
+    decided = predictions.decided_applications(tables.applications(spark, data_dir, spread=True))
     later = _held_out("event_timestamp")
     (saved,) = scratch_paths(spark, "approval-model")
     predictions.train_approval(decided.where(~later)).save(saved)
@@ -40,7 +40,8 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out application, the predicted and the real processing time."""
-    timed, later = predictions.timed_applications(tables.applications(spark, data_dir)), _held_out("event_timestamp")
+    timed = predictions.timed_applications(tables.applications(spark, data_dir, spread=True))
+    later = _held_out("event_timestamp")
     model = predictions.train_processing_time(timed.where(~later))
     scored = predictions.score_processing_time(model, timed.where(later))
     return scored.select("application_id", "event_time", "employee_review_flag", "processing_time_sec", "predicted_sec")
@@ -48,7 +49,7 @@ def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out call, the predicted chance of reaching an interested client and whether it did."""
-    calls, later = predictions.judged_calls(tables.calls(spark, data_dir)), _held_out("called_at")
+    calls, later = predictions.judged_calls(tables.calls(spark, data_dir, spread=True)), _held_out("called_at")
     records = predictions.client_records(calls.where(~later))
     model = predictions.train_call_interest(calls.where(~later), records)
     scored = predictions.score_call_interest(model, calls.where(later), records)

@@ -8,7 +8,7 @@ from lendmill.operators import offsets, quality
 from lendmill.plans import tables
 from lendmill.plans.rules import SCORE_BAND_SQL
 from lendmill.plans.sql_views import APPLICATION_RECORDS_SQL, EVENTS_SQL, MESSAGES_SQL, TIMED_CALLS_SQL, valid_time_sql
-from lendmill.sources.scratch import scratch_folder
+from lendmill.scratch import scratch_folder
 
 
 def applications_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ DAILY_COUNT_RECONCILIATION_SQL = f"""
 
 def loan_events_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that really arrive in loan events, and whether the schema declares them."""
-    return quality.schema_drift(tables.messages_to_parse(spark, data_dir))
+    return quality.schema_drift(tables.messages(spark, data_dir, spread=True))
 
 
 LOAN_EVENTS_SCHEMA_DRIFT_SQL = f"""
@@ -141,7 +141,7 @@ LOAN_EVENTS_ARRIVAL_LAG_SQL = f"""
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the events that were not keyed by their application and so may be read out of order."""
-    return quality.audit_message_keys(tables.messages_to_parse(spark, data_dir))
+    return quality.audit_message_keys(tables.messages(spark, data_dir, spread=True))
 
 
 MESSAGE_KEY_AUDIT_SQL = f"""

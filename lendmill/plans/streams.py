@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.functions import times
 from lendmill.jobs import events as jobs
 from lendmill.operators import events, offsets
@@ -24,9 +24,9 @@ from lendmill.plans.sql_views import (
     TIMED_CALLS_SQL,
     cleaned_sql,
 )
-from lendmill.sources import datasets, deliveries, storage
+from lendmill.scratch import scratch_paths
+from lendmill.sources import datasets, deliveries
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, offsets_at, stretches
-from lendmill.sources.scratch import scratch_paths
 from lendmill.streaming import ingest, patterns, state
 
 REPLAY_FROM = date(2025, 4, 1)

@@ -1,15 +1,20 @@
-"""The six Parquet tables of a data folder."""
+"""The six Parquet tables of a data folder.
+
+``spread`` is for queries that do much work per row: it deals a small table out to all cores first.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.operators import events
 from lendmill.operators.applications import clean
-from lendmill.sources import deliveries, storage
-from lendmill.sources.message_log import StoredLog, stretches
-from lendmill.sources.scratch import scratch_folder, scratch_paths
+from lendmill.scratch import scratch_folder, scratch_paths
+from lendmill.sources import datasets, deliveries
+from lendmill.sources.message_log import StoredLog
 
 
 def path(data_dir: str, table: str) -> str:
@@ -17,19 +22,19 @@ def path(data_dir: str, table: str) -> str:
     return storage.child(data_dir, f"{table}.parquet")
 
 
-def applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def applications(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The application history, typed but not cleaned."""
-    return spark.read.schema(schemas.APPLICATION).parquet(path(data_dir, "applications"))
+    return _read(spark, path(data_dir, "applications"), schemas.APPLICATION, spread)
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The cleaned application history."""
-    return clean(applications(spark, data_dir))
+    return clean(applications(spark, data_dir, spread))
 
 
-def calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def calls(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The marketing calls, one row per ``call_id``."""
-    return spark.read.schema(schemas.CALL).parquet(path(data_dir, "calls"))
+    return _read(spark, path(data_dir, "calls"), schemas.CALL, spread)
 
 
 def message_log(spark: SparkSession, data_dir: str) -> StoredLog:
@@ -37,29 +42,24 @@ def message_log(spark: SparkSession, data_dir: str) -> StoredLog:
     return StoredLog(spark, path(data_dir, "loan_messages"))
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The messages of the log."""
-    return spark.read.schema(schemas.MESSAGE).parquet(path(data_dir, "loan_messages"))
-
-
-def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the log, spread over the cores for work on their values."""
-    return storage.spread_if_small(messages(spark, data_dir), path(data_dir, "loan_messages"))
+    return _read(spark, path(data_dir, "loan_messages"), schemas.MESSAGE, spread)
 
 
 def loan_events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The events of the log with their ``application_id`` and the given further fields."""
-    return events.parse(messages_to_parse(spark, data_dir), ("application_id", *fields))
+    return events.parse(messages(spark, data_dir, spread=True), ("application_id", *fields))
 
 
 def flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the log with one row per document."""
-    return events.flat_rows(messages_to_parse(spark, data_dir))
+    return events.flat_rows(messages(spark, data_dir, spread=True))
 
 
-def lines(spark: SparkSession, data_dir: str, archive: str) -> DataFrame:
+def lines(spark: SparkSession, data_dir: str, archive: str, spread: bool = False) -> DataFrame:
     """The lines of ``application_lines``, ``call_lines`` or ``loan_event_lines``."""
-    return deliveries.read_lines(spark, path(data_dir, archive))
+    return _read(spark, path(data_dir, archive), schemas.LINE, spread)
 
 
 def unpacked_files(spark: SparkSession, data_dir: str, archive: str, headed: bool = True) -> str:
@@ -77,9 +77,14 @@ def drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str
 
 
 def appended_flat_rows(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder with the flat rows in three appends, as three runs of a job would leave them."""
+    """A scratch folder with all flat rows in three appends, as consumers of different partitions would leave them."""
     (folder,) = scratch_paths(spark, "flat")
-    for stretch in stretches(messages(spark, data_dir), 3):
-        spread = storage.spread_if_small(stretch, path(data_dir, "loan_messages"))
-        events.flat_rows(spread).write.mode("append").parquet(folder)
+    flat, partition = flat_rows(spark, data_dir), F.col("kafka_partition")
+    for consumed in (partition < 1, partition.between(1, 3), partition > 3):
+        flat.where(consumed).write.mode("append").parquet(folder)
     return folder
+
+
+def _read(spark: SparkSession, location: str, schema: StructType, spread: bool) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(location)
+    return datasets.spread_if_small(rows, location) if spread else rows

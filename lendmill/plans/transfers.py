@@ -17,9 +17,9 @@ from lendmill.plans.sql_views import (
     MESSAGES_SQL,
     PUBLISHABLE_LINES_SQL,
 )
+from lendmill.scratch import materialize, scratch_folder, scratch_paths
 from lendmill.sources import datasets, deliveries
 from lendmill.sources.message_log import StoredLog
-from lendmill.sources.scratch import materialize, scratch_folder, scratch_paths
 from lendmill.streaming import ingest, runner
 
 
@@ -56,7 +56,7 @@ UNION_PARTS_SQL = f"""
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned applications as they read back from their CSV export."""
-    return datasets.write_csv(tables.cleaned(spark, data_dir), scratch_folder(spark, "export"), "cleaned")
+    return datasets.write_csv(tables.cleaned(spark, data_dir, spread=True), scratch_folder(spark, "export"), "cleaned")
 
 
 CSV_EXPORT_SQL = f"SELECT * FROM {CLEANED_SQL}"
@@ -90,7 +90,7 @@ JSONL_SINK_SQL = f"SELECT payload FROM ({NEST_LOAN_EVENTS_SQL})"
 def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value of each message in a log to which every valid event line was sent."""
     log = StoredLog(spark, scratch_folder(spark, "log"))
-    checked = event_lines.check(tables.lines(spark, data_dir, "loan_event_lines"))
+    checked = event_lines.check(tables.lines(spark, data_dir, "loan_event_lines", spread=True))
     log.publish(materialize(event_lines.publishable(checked), "valid"))
     key = F.col("msg_key").cast("string").alias("message_key")
     return log.read().select(key, events.payload_text().alias("payload"))

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmill.sources import storage
+from lendmill import storage
 
 _SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 

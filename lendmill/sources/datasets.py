@@ -4,15 +4,17 @@ Writers take an output folder and a dataset name. They replace only that one nam
 to if its folder holds anything that a Spark job did not write.
 """
 
+import math
 import re
 from collections.abc import Sequence
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from lendmill.sources import storage
+from lendmill import storage
 from lendmill.sources.keyed_table import KeyedTable
 
 # Standard CSV: a header, doubled quotes and untrimmed values. Null is an empty field; empty text is "".
@@ -30,6 +32,9 @@ _EXPORT_DIALECT = {
 # A CSV file with quoted line breaks is read by one task, so exports are cut into files of bounded size.
 _EXPORT_ROWS_PER_FILE = 1_000_000
 
+# Spark gives a scanning task at least this much, and counts as much for opening a further file.
+_LEAST_TASK_BYTES = 4 * storage.MEBIBYTE
+
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc")
 
 
@@ -60,6 +65,21 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files
     return reader.parquet(path if storage.is_folder(spark, path) else storage.as_pattern(spark, path))
 
 
+def spread_if_small(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
+    """Deal the rows of ``path`` out to all cores if a scan of it, or of ``max_files`` of it, leaves half of them idle.
+
+    Text shrinks tenfold in Parquet, so what one task reads in a moment can take it seconds to parse or to format.
+    A large input is left alone, and only its first few files are listed to find that out.
+    """
+    spark = rows.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, 0
+    for size in islice(filter(None, storage.file_sizes(spark, path)), max_files):
+        tasks += math.ceil(size / _LEAST_TASK_BYTES)
+        if tasks > cores / 2:
+            return rows
+    return rows.repartition(cores)
+
+
 def write_parquet(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
 ) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.functions import csv_text
 from lendmill.operators import records
-from lendmill.sources import storage
-from lendmill.sources.scratch import materialize
+from lendmill.scratch import materialize
+from lendmill.sources import datasets
 
 _HEADED_CSV = {**csv_text.DIALECT, "header": True, "recursiveFileLookup": True}
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
+_PARTS_PREFIX = "file_name="
 
 
 def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,7 +55,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     of the blocks before, so no task sees a whole file and the text is never shuffled by file.
     """
     if _is_archive(path):
-        return _load(spark.read.format("parquet").schema(schemas.LINE), path).withColumn("part_no", F.lit(1))
+        archived = _load(spark.read.format("parquet").schema(schemas.LINE), path)
+        return datasets.spread_if_small(archived, path).withColumn("part_no", F.lit(1))
     files = _load(spark.read.format("text").option("recursiveFileLookup", True), path)
     block = ("file_path", "file_block_start")
     scanned = files.select(
@@ -117,11 +119,13 @@ def _load(reader: DataFrameReader, path: str) -> DataFrame:
 
 
 def _file_name(spark: SparkSession, path: str, file_uri: Column) -> Column:
+    """The name of a file below the input ``path``. Spark escapes it once as a URI and once as a folder of parts."""
     depth = re.sub(_SCHEME_AND_HOST, "", storage.base_folder(spark, path)).rstrip("/").count("/")
     relative = _unescape(F.regexp_replace(file_uri, f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", ""))
-    folder_of_parts = _unescape(F.regexp_extract(relative, "^file_name=([^/]*)/", 1))
-    return F.when(relative.rlike("^file_name=[^/]*/"), folder_of_parts).otherwise(relative)
+    folder_of_parts = F.substr(F.substring_index(relative, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
+    return F.when(relative.startswith(_PARTS_PREFIX), _unescape(folder_of_parts)).otherwise(relative)
 
 
 def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.coalesce(decoded, text)).otherwise(text)

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill import schemas
-from lendmill.sources import storage
+from lendmill import schemas, storage
 from lendmill.sources.login import Login
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, Offsets, routing_hash
 

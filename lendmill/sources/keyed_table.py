@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendmill import storage
 from lendmill.operators.rows import greatest_per_key, join_null_safe
-from lendmill.sources import storage
 
 _VERSION, _REMOVED = "_version", "_removed"
 

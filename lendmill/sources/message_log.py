@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.operators.offsets import number_messages
 from lendmill.operators.ordered import running_in_blocks
 from lendmill.operators.skew import block_rows
-from lendmill.sources import datasets, storage
+from lendmill.sources import datasets
 
 DEFAULT_TOPIC = "loan-events"
 DEFAULT_BATCH_MESSAGES = 200_000
@@ -89,7 +89,7 @@ class StoredLog:
         starts = self._first_run_offsets(checkpoint, starting_offsets)
         if starts:
             messages = messages.where(F.coalesce(F.col("msg_offset") >= offset_of(starts), F.lit(True)))
-        return storage.spread_if_small(messages, self.path)
+        return datasets.spread_if_small(messages, self.path, segments)
 
     def publish(self, lines: DataFrame) -> None:
         """Append lines as messages. A key always goes to one partition, where its lines keep their order."""

@@ -1,10 +1,11 @@
 """Folder listings and small control files on whichever file system Spark reads and writes."""
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 MEBIBYTE = 1024 * 1024
 
@@ -59,13 +60,19 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to all cores if it is too small for the scan to do so.
+def parse_size(text: str) -> int:
+    """The bytes of a Spark size setting such as ``-1``, ``10485760b`` or ``64m``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
-    JSON shrinks tenfold in Parquet, so a file that one task reads in a moment can take it seconds to parse.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size_bytes(rows.sparkSession, path) < cores * MEBIBYTE else rows
+
+def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """The sizes of the files that a path or glob pattern stands for, listed only as far as they are taken."""
+    system, location = file_system(spark, pattern)
+    for match in system.globStatus(location) or ():
+        files = system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            yield files.next().getLen()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.operators import applications, customers, events
-from lendmill.sources import deliveries, storage
-from lendmill.sources.scratch import cached, materialize
+from lendmill.operators.skew import look_up
+from lendmill.scratch import cached, materialize
+from lendmill.sources import deliveries
 from lendmill.streaming import runner
 
 # The datasets below the output of the streams that write more than one.
@@ -84,8 +85,9 @@ def enrich_with_history(messages: DataFrame, history: DataFrame, checkpoint: str
     def store(batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(batch, "arrived")
         known = summaries.join(arrived.select("customer_id").distinct(), "customer_id", "left_semi")
-        enriched = arrived.join(known, "customer_id", "left").select(*arrived.columns, *summaries.columns[1:])
-        runner.write_batch(enriched.fillna(0, ["history_count", "history_rejected"]), output, batch_no)
+        enriched = look_up(arrived, materialize(known, "known"), ["customer_id"], "left")
+        filled = enriched.fillna(0, ["history_count", "history_rejected"])
+        runner.write_batch(filled.select(*arrived.columns, *summaries.drop("customer_id").columns), output, batch_no)
 
     parsed = events.parse(messages, fields).select(*schemas.LOG_POSITION, *fields)
     runner.for_each_batch(parsed, checkpoint, output, store)

@@ -1,50 +1,55 @@
 """Streams whose results a late event can change or withdraw.
 
 Session windows, stream-stream joins and per-key timers would all gather a pooled account's events in
-one task, and would need a watermark that drops late events. Instead, each batch is reduced and stored,
-and the results it can affect are recomputed with the batch operators and upserted. Every step is safe
-to repeat after a stop.
+one task, and would need a watermark that drops late events. Instead, each batch is reduced to *marks*,
+which are stored, and only the results that it can affect are brought up to date. Every step is safe to
+repeat after a stop.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill import storage
 from lendmill.functions import times
-from lendmill.operators import alerts, campaigns, events
+from lendmill.operators import bursts, campaigns, events, reviews
 from lendmill.operators.rows import union_all
-from lendmill.sources import datasets, storage
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
+from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
-from lendmill.sources.scratch import materialize
 from lendmill.streaming import runner
 
 # The datasets below a stream's output: what it remembers, and the keyed table of its results.
 MARKS, RESULTS = "marks", "results"
 
-# The column that tells the marks of the current batch from earlier ones.
-_NEW = "is_new"
 
-# Given all marks and the stored results: the fresh results and the stored ones they replace.
-_Refresh = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]]
+class _Past(NamedTuple):
+    """What a stream has stored for the batches before the current one."""
+
+    marks: DataFrame
+    results: DataFrame
+
+
+class _Update(NamedTuple):
+    """New results, and the keys of the stored ones that no longer hold unless they are among them."""
+
+    results: DataFrame
+    replacing: DataFrame | None = None
 
 
 def track_bursts(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Keep every customer's bursts of applications up to date. A late event may join two bursts."""
 
-    def refresh(marks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # A customer is recomputed from the start of the earliest burst that its new events can reach.
-        touched = materialize(marks.where(_NEW).groupBy("customer_id").agg(F.min("first_at").alias("since")), "touched")
-        in_reach = times.seconds_between(F.col("burst_end"), F.col("since")) <= alerts.BURST_PAUSE_SEC
-        reopened = materialize(stored.join(touched, "customer_id").where(in_reach), "reopened")
-        starts = touched.union(reopened.select("customer_id", "burst_start"))
-        scope = materialize(starts.groupBy("customer_id").agg(F.min("since").alias("since")), "scope")
-        first_slot = scope.agg(F.min(times.time_slot(F.col("since"), alerts.BURST_PAUSE_SEC))).first()[0]
-        recent = marks.where(F.col("slot") >= F.lit(first_slot)).join(scope, "customer_id").where("first_at >= since")
-        return alerts.bursts(materialize(recent, "recent")), reopened
+    def update(new: DataFrame, past: _Past | None) -> _Update:
+        if past is None:
+            return _Update(bursts.find(new))
+        return _Update(*bursts.extend(past.results, past.marks, new))
 
     parsed = events.parse(messages, ("application_id", "customer_id", "loan_amount", "submitted_at"))
-    _maintain(parsed, checkpoint, output, ["customer_id", "burst_start"], alerts.burst_marks, alerts.bursts, refresh)
+    _maintain(parsed, checkpoint, output, bursts.KEY, bursts.marks, update)
 
 
 def reported_bursts(results: DataFrame) -> DataFrame:
@@ -56,51 +61,54 @@ def track_conversions(calls: DataFrame, messages: DataFrame, checkpoint: str, ou
     """Keep the first application that followed each answered call, whichever of the two arrives first."""
     fields = ("customer_id", "application_id", "submitted_at")
     submissions = events.parse(messages, fields).select(*fields).dropna()
-    is_call = F.col("call_id").isNotNull()
+    is_call, slot = F.col("call_id").isNotNull(), F.col("slot")
 
     def mark(batch: DataFrame) -> DataFrame:
-        slot = times.time_slot(F.coalesce("called_at", "submitted_at"), campaigns.CONVERSION_SEC)
-        return batch.distinct().withColumn("slot", slot)
+        happened_at = F.coalesce("called_at", "submitted_at")
+        return batch.distinct().withColumn("slot", times.time_slot(happened_at, campaigns.CONVERSION_SEC))
 
-    def match(marks: DataFrame) -> DataFrame:
+    def match(marks: DataFrame) -> _Update:
         contacts = marks.where(is_call).select("customer_id", "call_id", "campaign_type", "called_at")
-        return campaigns.conversions(contacts, marks.where(~is_call))
+        return _Update(campaigns.conversions(contacts, marks.where(~is_call)).distinct())
 
-    def refresh(marks: DataFrame, _: DataFrame) -> tuple[DataFrame, None]:
+    def update(new: DataFrame, past: _Past | None) -> _Update:
+        if past is None:
+            return match(new)
         # A call looks into its own slot and the next. A match can be bettered but is never withdrawn.
-        slot, new = F.col("slot"), marks.where(_NEW)
         first, last = new.agg(F.min(slot) - 1, F.max(slot) + 1).first()
-        nearby = marks.where(slot.between(F.lit(first), F.lit(last)))
-        contacts = _in_slots(nearby.where(is_call), new, F.array(slot - 1, slot))
+        nearby = past.marks.where(slot.between(F.lit(first), F.lit(last)))
+        contacts = _in_slots(nearby.where(is_call), new.where(~is_call), F.array(slot - 1, slot))
         candidates = _in_slots(nearby.where(~is_call), new, F.array(slot - 1, slot, slot + 1))
-        return match(contacts.union(candidates)), None
+        return match(union_all([new, materialize(contacts.union(candidates), "nearby")]))
 
     both = union_all([campaigns.customer_contacts(calls), submissions])
-    _maintain(both, checkpoint, output, ["call_id"], mark, match, refresh)
+    _maintain(both, checkpoint, output, ["call_id"], mark, update)
 
 
 def track_review_timeouts(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Keep an alert for each review that is past its deadline by message time and has no timely decision."""
-    sent = F.unix_micros("last_at")
 
-    def overdue(marks: DataFrame, clock: int | None) -> DataFrame:
-        return alerts.undecided_reviews(marks).where(F.unix_micros("deadline") < F.lit(clock))
+    def clock_of(marks: DataFrame) -> Column:
+        return F.timestamp_micros(F.lit(marks.agg(F.unix_micros(F.max("last_at"))).first()[0]))
 
-    def first_alerts(marks: DataFrame) -> DataFrame:
-        return overdue(marks, marks.agg(F.max(sent)).first()[0])
+    def overdue(marks: DataFrame, clock: Column) -> DataFrame:
+        return reviews.undecided(marks).where(F.col("deadline") < clock)
 
-    def refresh(marks: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def update(new: DataFrame, past: _Past | None) -> _Update:
+        if past is None:
+            return _Update(overdue(new, clock_of(new)))
         # Besides the applications in the batch, those whose deadline the clock has just passed can change.
-        before, clock = marks.agg(F.max(F.when(~F.col(_NEW), sent)), F.max(sent)).first()
-        deadline = F.unix_micros(times.plus_seconds(F.col("first_review"), alerts.REVIEW_DEADLINE_SEC))
-        changing = marks.where(F.col(_NEW) | deadline.between(F.lit(before), F.lit(clock)))
-        scope = materialize(changing.select("application_id").distinct(), "scope")
-        affected = materialize(marks.join(scope, "application_id", "left_semi"), "affected")
-        return overdue(affected, clock), stored.join(scope, "application_id", "left_semi")
+        before = clock_of(past.marks)
+        clock = F.greatest(before, clock_of(new))
+        began_from, began_until = (times.plus_seconds(instant, -reviews.DEADLINE_SEC) for instant in (before, clock))
+        just_due = F.col("first_review").between(began_from, began_until)
+        scope = materialize(new.union(past.marks.where(just_due)).select("application_id").distinct(), "scope")
+        affected = new.unionByName(past.marks.join(scope, "application_id", "left_semi"))
+        return _Update(overdue(affected, clock), past.results.join(scope, "application_id", "left_semi"))
 
     fields = ("application_id", "decision_status")
     decoded = events.decode(messages, fields).select("msg_timestamp", *fields)
-    _maintain(decoded, checkpoint, output, ["application_id"], alerts.review_marks, first_alerts, refresh)
+    _maintain(decoded, checkpoint, output, ["application_id"], reviews.marks, update)
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
@@ -114,10 +122,9 @@ def _maintain(
     output: str,
     keys: list[str],
     mark: Callable[[DataFrame], DataFrame],
-    compute: Callable[[DataFrame], DataFrame],
-    refresh: _Refresh,
+    update: Callable[[DataFrame, _Past | None], _Update],
 ) -> None:
-    """Store ``mark`` of each batch; ``compute`` the first results from it and ``refresh`` them after that."""
+    """Store ``mark`` of each batch, and apply the ``update`` that follows from those marks and the past."""
     spark = rows.sparkSession
     marks_path = storage.child(output, MARKS)
     results = KeyedTable(spark, storage.child(output, RESULTS), keys)
@@ -125,14 +132,16 @@ def _maintain(
     def step(batch: DataFrame, batch_no: int) -> None:
         if results.holds_batch(batch_no):
             return
-        schema = runner.write_batch(mark(batch), marks_path, batch_no).schema
-        marks = runner.read_batches(spark, marks_path, schema).withColumn(_NEW, F.col("batch_no") == batch_no)
-        fresh, replaced = refresh(marks, results.read()) if results.exists() else (compute(marks), None)
-        results.upsert(fresh, batch_no, replaced)
+        stored = runner.read_batches(spark, marks_path, runner.write_batch(mark(batch), marks_path, batch_no).schema)
+        new = stored.where(F.col("batch_no") == batch_no).drop("batch_no")
+        earlier = stored.where(F.col("batch_no") < batch_no).drop("batch_no")
+        change = update(new, _Past(earlier, results.read()) if results.exists() else None)
+        results.upsert(change.results, batch_no, change.replacing)
 
     runner.for_each_batch(rows, checkpoint, output, step)
 
 
 def _in_slots(marks: DataFrame, new: DataFrame, slots: Column) -> DataFrame:
+    """The marks that share a customer with a ``new`` one and lie in one of its ``slots``."""
     wanted = new.select("customer_id", F.explode(slots).alias("slot")).distinct()
-    return marks.join(materialize(wanted, "slots"), ["customer_id", "slot"], "left_semi")
+    return look_up(marks, materialize(wanted, "slots"), ["customer_id", "slot"], "left_semi")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lendmill.sources import datasets, storage
+from lendmill import storage
+from lendmill.scratch import short_lived
+from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
-from lendmill.sources.scratch import short_lived
 
 # No event is ever too late to count, so state is never dropped and has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -17,6 +18,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a further lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

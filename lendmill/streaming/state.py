@@ -1,7 +1,8 @@
 """Streams that remember what they have seen in Spark's state store. No watermark drops late events."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +13,12 @@ from lendmill.operators import events
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.streaming import runner
 
-# The number of tasks that the copies of one value are spread over. Stored state depends on it.
-_COPY_SALTS = 256
-
 
 def drop_replays(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Append each distinct event value once. The state holds digests, and copies are never parsed."""
-    digested = messages.select(*schemas.LOG_POSITION, "msg_value", content_digest(F.col("msg_value")).alias("digest"))
+    values = _thinned(messages.select("msg_value")).withColumn("digest", content_digest(F.col("msg_value")))
     fields = ("application_id", "decision_status", "loan_amount", "submitted_at")
-    new = events.decode(_first_copies(digested, ["digest"]), fields).where(F.col("application_id").isNotNull())
+    new = events.decode(values.dropDuplicates(["digest"]), fields).where(F.col("application_id").isNotNull())
     runner.append_to_parquet(new.select("payload", *fields), checkpoint, output)
 
 
@@ -41,7 +39,8 @@ def track_current_state(messages: DataFrame, checkpoint: str, output: str) -> No
 def count_for_dashboard(messages: DataFrame, checkpoint: str, output: str) -> None:
     """Keep a keyed table with the exact data of the two loan event charts."""
     scored = ("application_id", "scoring_risk_level")
-    applications = _first_copies(events.parse(messages, scored), scored).select(
+    first_seen = _thinned(events.parse(messages, scored).select(*scored)).dropDuplicates()
+    applications = first_seen.select(
         F.lit("apps_by_scoring_risk").alias("chart"), F.col("scoring_risk_level").alias("dimension"), "application_id"
     )
     documents = events.parse(messages, ("application_id", "documents")).select(
@@ -72,11 +71,15 @@ def count_hourly_decisions(messages: DataFrame, checkpoint: str, output: str) ->
     runner.upsert_aggregate(counts, checkpoint, KeyedTable(messages.sparkSession, output, keys))
 
 
-def _first_copies(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeats of ``keys`` for good.
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop most exact copies in the tasks that read them.
 
-    On a stream, ``dropDuplicates`` shuffles every copy to its key's task. A first pass by key and salt
-    thins out a flood of copies on many tasks, so the second meets at most ``_COPY_SALTS`` of them.
+    On a stream, ``dropDuplicates`` has no such first step and would shuffle a flood of copies to one task.
     """
-    salted = messages.withColumn("_salt", F.pmod(F.hash(*schemas.LOG_POSITION), F.lit(_COPY_SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.jobs import applications as jobs
 from lendmill.operators import applications, marts
-from lendmill.sources import datasets, storage
+from lendmill.sources import datasets
 from tests import samples
 from tests.compare import assert_rows, assert_same, rows_in_order
 from tests.samples import DAY, application, plain, write_csv

@@ -4,9 +4,9 @@ import csv
 
 import pytest
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.jobs import calls as jobs
-from lendmill.sources import datasets, storage
+from lendmill.sources import datasets
 from lendmill.sources.database import DatabaseTable
 from lendmill.sources.login import Login
 from tests import samples

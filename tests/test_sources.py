@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lendmill import schemas
+from lendmill import schemas, scratch
 from lendmill.jobs import dashboard
 from lendmill.operators import applications, events
-from lendmill.sources import datasets, deliveries, kafka, scratch
+from lendmill.sources import datasets, deliveries, kafka
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.login import Login
 from tests import samples

@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from lendmill import schemas
+from lendmill import schemas, storage
 from lendmill.jobs import events as jobs
 from lendmill.plans import streams, tables
-from lendmill.sources import datasets, storage
+from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.message_log import StoredLog
 from lendmill.streaming import ingest, patterns, runner, state

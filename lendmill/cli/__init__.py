@@ -1,7 +1,6 @@
 """The command line. ``python -m lendmill --help`` lists the jobs, and ``<job> --help`` their options."""
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -34,8 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendmill", description="Spark jobs for a consumer lender's data.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, command in COMMANDS.items():
-        description = inspect.getdoc(command.run)
-        subcommand = subcommands.add_parser(name, help=description.partition("\n")[0], description=description)
+        summary = command.description.partition("\n")[0]
+        subcommand = subcommands.add_parser(name, help=summary, description=command.description)
         for option in (*command.options, *options.COMMON):
             subcommand.add_argument(option, **options.DEFINITIONS[option])
     subcommands.add_parser(_LIST_QUERIES, help=list_queries.__doc__)

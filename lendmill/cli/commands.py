@@ -23,18 +23,24 @@ Job = Callable[[SparkSession, Namespace], int | None]
 
 
 class Command(NamedTuple):
-    """A job and the options it takes."""
+    """A job, the options it takes and its help text."""
 
     run: Job
     options: tuple[str, ...]
+    description: str
 
 
 COMMANDS: dict[str, Command] = {}
 
 
+def _register(named_after: Callable, job: Job, taken: tuple[str, ...]) -> None:
+    description = inspect.getdoc(named_after).replace("``", "")
+    COMMANDS[named_after.__name__.replace("_", "-")] = Command(job, taken, description)
+
+
 def _command(*taken: str) -> Callable[[Job], Job]:
     def register(job: Job) -> Job:
-        COMMANDS[job.__name__.replace("_", "-")] = Command(job, taken)
+        _register(job, job, taken)
         return job
 
     return register
@@ -171,6 +177,13 @@ def events_to_table(spark: SparkSession, args: Namespace) -> int:
     return _report_publication(args, report)
 
 
+@_command(*options.LOG, "--output", "--segment-messages")
+def segment_log(spark: SparkSession, args: Namespace) -> None:
+    """Copy a log into a new stored log of small files in offset order, which a stream can take in small batches."""
+    copy = events.segment(spark, options.message_log(spark, args), args.output, args.segment_messages)
+    _print_counts({args.output: copy.read()})
+
+
 def _report_publication(args: Namespace, report: DataFrame) -> int:
     _show(args, "Published files", report.where("status = 'published'").orderBy("file_name"))
     refused = report.where("status = 'refused'").select("file_name", "first_invalid_line")
@@ -181,8 +194,7 @@ def _register_stream(stream: Callable[[DataFrame, str, str], None]) -> None:
     def job(spark: SparkSession, args: Namespace) -> None:
         stream(_messages(spark, args), args.checkpoint, args.output)
 
-    job.__name__, job.__doc__ = stream.__name__, stream.__doc__.replace("``", "")
-    _command(*options.STREAM)(job)
+    _register(stream, job, options.STREAM)
 
 
 for _stream in (
@@ -239,16 +251,16 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(args, "Rows by chart", charts.groupBy("chart").count().orderBy("chart"))
 
 
-@_command("--source", "--model")
-def train_approval(spark: SparkSession, args: Namespace) -> None:
-    """Learn the chance of approval from a stored history and save the model."""
-    scoring.train_approval(datasets.read_dataset(spark, args.source), args.model)
+@_command("--kind", "--source", "--model")
+def train_model(spark: SparkSession, args: Namespace) -> None:
+    """Learn a prediction from a stored history and save the model."""
+    scoring.train(args.kind, datasets.read_dataset(spark, args.source), args.model)
 
 
-@_command("--source", "--model", "--output")
-def score_approval(spark: SparkSession, args: Namespace) -> None:
-    """Store a copy of some applications with their chance of approval under a saved model."""
-    _print_counts({scoring.SCORED: scoring.score_approval(spark, args.source, args.model, args.output)})
+@_command("--kind", "--source", "--model", "--output")
+def apply_model(spark: SparkSession, args: Namespace) -> None:
+    """Store applications, open reviews or planned calls with the prediction of a saved model."""
+    _print_counts({scoring.SCORED: scoring.score(spark, args.kind, args.source, args.model, args.output)})
 
 
 @_command("name", "--data", "--save-to")

@@ -4,12 +4,19 @@ from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import SparkSession
 
+from lendmill.jobs import scoring
 from lendmill.operators import calls
 from lendmill.plans.catalog import QUERIES
 from lendmill.sources.database import DatabaseTable
 from lendmill.sources.kafka import KafkaLog
 from lendmill.sources.login import Login
-from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, DEFAULT_TOPIC, MessageLog, StoredLog
+from lendmill.sources.message_log import (
+    DEFAULT_BATCH_MESSAGES,
+    DEFAULT_SEGMENT_MESSAGES,
+    DEFAULT_TOPIC,
+    MessageLog,
+    StoredLog,
+)
 
 # The environment variables <prefix>_USERNAME and <prefix>_PASSWORD hold the credentials.
 KAFKA_LOGIN, DATABASE_LOGIN = "LENDMILL_KAFKA", "LENDMILL_DATABASE"
@@ -67,6 +74,12 @@ DEFINITIONS = {
         "default": DEFAULT_BATCH_MESSAGES,
         "help": "the most messages in one batch (default: %(default)s)",
     },
+    "--segment-messages": {
+        "type": _positive,
+        "default": DEFAULT_SEGMENT_MESSAGES,
+        "help": "the messages in one file (default: %(default)s)",
+    },
+    "--kind": {"required": True, "choices": list(scoring.KINDS), "help": "what the model predicts"},
     "--max-files": {"type": _positive, "help": "the most files in one batch (default: all)"},
     "--jdbc-url": {
         "metavar": "URL",

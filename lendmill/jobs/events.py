@@ -71,6 +71,15 @@ def flatten(
     ingest.flatten_events(log.stream(checkpoint, starting_offsets, max_messages), checkpoint, output)
 
 
+def segment(spark: SparkSession, log: MessageLog, path: str, segment_messages: int) -> StoredLog:
+    """Copy a log into a new stored log whose files are small enough for a stream to keep to its cap."""
+    if storage.has_content(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    copy = StoredLog(spark, path, segment_messages=segment_messages)
+    copy.append_in_order(log.read())
+    return copy
+
+
 def files_to_table(
     spark: SparkSession,
     input_path: str,
@@ -100,8 +109,10 @@ def compact(spark: SparkSession, source: str, output: str, target_file_mib: floa
     storage.require_apart(spark, source, storage.child(output, COMPACTED))
     flat = datasets.read_dataset(spark, source)
     monthly = flat.withColumn(MONTH, times.month_label(times.utc_date(F.col("submitted_at"))))
-    before = dict(monthly.groupBy(MONTH).count().collect())
-    rows_per_byte = sum(before.values()) / storage.size_bytes(spark, source)
+    file_size = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size")).otherwise(0)
+    months = monthly.groupBy(MONTH).agg(F.count("*"), F.sum(file_size)).collect()
+    before = {month: rows for month, rows, _ in months}
+    rows_per_byte = sum(before.values()) / max(1, sum(size for _, _, size in months))
     rows_per_file = max(1, int(target_file_mib * storage.MEBIBYTE * rows_per_byte))
 
     compacted = datasets.write_parquet(_one_task_per_file(monthly, before, rows_per_file), output, COMPACTED, [MONTH])

@@ -1,24 +1,72 @@
-"""Training the approval model on a stored history, and scoring stored applications with a saved model."""
+"""Training a model on a stored history, and scoring a stored table with a saved model.
+
+A model's folder holds the model under the name of its kind, next to any table that it needs for scoring.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import storage
 from lendmill.models import predictions
+from lendmill.operators import campaigns, events
 from lendmill.sources import datasets
 
-SCORED = "applications_scored"
+SCORED = "scored"
+_CLIENT_RECORDS = "client_records"
+
+
+class Kind(NamedTuple):
+    """How a kind of model learns from a table and scores one. Both also get the model's folder."""
+
+    train: Callable[[DataFrame, str], PipelineModel]
+    score: Callable[[PipelineModel, DataFrame, str], DataFrame]
+
+
+def _train_call_interest(calls: DataFrame, folder: str) -> PipelineModel:
+    past = predictions.judged_calls(calls)
+    records = datasets.write_parquet(predictions.client_records(past), folder, _CLIENT_RECORDS)
+    return predictions.train_call_interest(past, records)
+
+
+def _score_call_interest(model: PipelineModel, planned: DataFrame, folder: str) -> DataFrame:
+    records = datasets.read_dataset(planned.sparkSession, storage.child(folder, _CLIENT_RECORDS))
+    return predictions.score_call_interest(model, campaigns.timed(planned), records)
+
+
+# The first two read applications, the third the message log, of which it scores the open reviews, and the last calls.
+KINDS = {
+    "approval": Kind(
+        lambda rows, _: predictions.train_approval(predictions.decided_applications(rows)),
+        lambda model, rows, _: predictions.score_approval(model, rows),
+    ),
+    "processing-time": Kind(
+        lambda rows, _: predictions.train_processing_time(predictions.timed_applications(rows)),
+        lambda model, rows, _: predictions.score_processing_time(model, rows),
+    ),
+    "review-outcome": Kind(
+        lambda rows, _: predictions.train_review_outcome(predictions.finished_reviews(events.parse(rows))),
+        lambda model, rows, _: predictions.score_review_outcome(model, predictions.open_reviews(events.parse(rows))),
+    ),
+    "call-interest": Kind(_train_call_interest, _score_call_interest),
+}
 
 
-def train_approval(history: DataFrame, model_path: str) -> None:
-    """Learn from the decided rows of ``history`` and save the model. An existing model is never replaced."""
-    if storage.exists(history.sparkSession, model_path):
-        raise FileExistsError(f"{model_path} exists; save each model under a path of its own")
-    predictions.train_approval(predictions.decided_applications(history)).save(model_path)
+def train(kind: str, history: DataFrame, folder: str) -> None:
+    """Learn one of the ``KINDS`` from the cases in ``history`` that have an outcome. No saved model is replaced."""
+    path = storage.child(folder, kind)
+    if storage.exists(history.sparkSession, path):
+        raise FileExistsError(f"{path} exists; save each model in a folder of its own")
+    KINDS[kind].train(history, folder).save(path)
 
 
-def score_approval(spark: SparkSession, source: str, model_path: str, output: str) -> DataFrame:
-    """Replace the copy of ``source`` below ``output`` that has each row's ``probability`` of approval."""
+def score(spark: SparkSession, kind: str, source: str, folder: str, output: str) -> DataFrame:
+    """Replace the scored cases of ``source`` below ``output``, and return them."""
+    path = storage.child(folder, kind)
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There is no {kind} model in {folder}")
     storage.require_apart(spark, source, storage.child(output, SCORED))
-    scored = predictions.score_approval(PipelineModel.load(model_path), datasets.read_dataset(spark, source))
+    scored = KINDS[kind].score(PipelineModel.load(path), datasets.read_dataset(spark, source), folder)
     return datasets.write_parquet(scored, output, SCORED)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendmill.functions import rules, times
 from lendmill.operators.applications import latest_versions
 from lendmill.operators.ordered import running_in_blocks
+from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 
 # Each trait is judged among the applications that share its context: a long term is usual for a large
@@ -35,20 +36,14 @@ def score_anomalies(applications: DataFrame) -> DataFrame:
 
     ``anomaly_score`` adds up the surprise, in bits, of each binned trait given its context.
     ``main_reason`` names the most surprising one. Applications with equal scores share a rank.
+    All of this is worked out once per *profile*, a combination of bins, rather than per application.
     """
     traits = _traits()
     profile = F.struct(*(value.alias(name) for name, value in traits.items()))
     profiled = materialize(latest_versions(applications).select(*_SHOWN, profile.alias("profile")), "profiled")
     profiles = materialize(profiled.groupBy("profile").count(), "profiles")
-    scored = materialize(_score_profiles(profiles), "scored")
-
-    rung = (-F.col("anomaly_score")).alias("rung")
-    ladder = scored.groupBy("anomaly_score", rung).agg(F.sum("count").alias("count"))
-    # Scores have four decimals, so a block of one bit holds at most 10,000 of them.
-    ladder = running_in_blocks(ladder, [], ["rung"], {"ahead": (F.sum, F.col("count"))}, block=F.floor("rung"))
-    ranks = ladder.select("anomaly_score", (F.zeroifnull("ahead") + 1).alias("anomaly_rank"))
-    ranked = profiled.join(scored, "profile").join(materialize(ranks, "ranks"), "anomaly_score")
-    return ranked.select(*_SHOWN, "anomaly_score", "anomaly_rank", "main_reason")
+    ranked = materialize(_rank_profiles(materialize(_score_profiles(profiles), "scored")), "ranked")
+    return look_up(profiled, ranked, ["profile"]).select(*_SHOWN, "anomaly_score", "anomaly_rank", "main_reason")
 
 
 def _score_profiles(profiles: DataFrame) -> DataFrame:
@@ -70,7 +65,7 @@ def _score_profiles(profiles: DataFrame) -> DataFrame:
     chance = (seen - 1 + seen_with("value") / seen_with()) / seen_with("context")
     surprises = cells.select("trait", "context", "value", (-F.log2(chance)).alias("bits"))
     return (
-        viewed.join(surprises, ["trait", "context", "value"])
+        look_up(viewed, materialize(surprises, "surprises"), ["trait", "context", "value"])
         .groupBy("profile", "count")
         .agg(
             (F.sum(F.rint(F.col("bits") * 10_000)) / 10_000).alias("anomaly_score"),
@@ -79,6 +74,15 @@ def _score_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _rank_profiles(scored: DataFrame) -> DataFrame:
+    score = F.col("anomaly_score")
+    # Scores have four decimals, so a block of a hundredth of a bit holds at most 100 of them.
+    falling, block = scored.withColumn("rung", -score), F.floor(-score * 100)
+    counted = running_in_blocks(falling, [], ["rung"], {"ahead": (F.sum, F.col("count"))}, block)
+    first_of_ties = F.min(F.zeroifnull("ahead")).over(Window.partitionBy(score))
+    return counted.select("profile", score, (first_of_ties + 1).alias("anomaly_rank"), "main_reason")
+
+
 def _traits() -> dict[str, Column]:
     """Amounts in doublings, terms in half years, scores in 50 points and the day in three-hour periods."""
     amount, score = F.col("requested_amount"), F.col("credit_score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.operators.events import documents_with_status
-from lendmill.operators.ordered import running
+from lendmill.operators.ordered import with_previous
 from lendmill.operators.rows import union_all
 from lendmill.operators.skew import busy_keys
 from lendmill.scratch import materialize
@@ -58,8 +58,7 @@ def _moves(events: DataFrame) -> DataFrame:
     state = F.struct("scoring_risk_level", "decision_status", pending.alias("has_pending"))
     key = ["application_id"]
     visits = materialize(events.dropna(subset=key).select(*key, *schemas.LOG_ORDER, state.alias("target")), "visits")
-    previous = {"previous": (F.max, F.struct(*schemas.LOG_ORDER, "target"))}
-    linked = running(visits, key, schemas.LOG_ORDER, previous, busy_keys(visits, key))
+    linked = with_previous(visits, key, schemas.LOG_ORDER, busy_keys(visits, key), carried=["target"])
     return linked.groupBy(F.col("previous.target").alias("source"), "target").count()
 
 

@@ -17,7 +17,6 @@ from lendmill.operators import campaigns, events
 from lendmill.operators.applications import dated
 from lendmill.operators.rows import hash_first
 from lendmill.operators.skew import look_up
-from lendmill.scratch import materialize
 
 # A client's own record outweighs the general rate once it is longer than this many calls.
 _PRIOR_CALLS = 10
@@ -40,7 +39,18 @@ def score_approval(model: PipelineModel, applications: DataFrame) -> DataFrame:
 
 
 def finished_reviews(parsed: DataFrame) -> DataFrame:
-    """The first event of each application that began in manual review and ended with a final decision.
+    """The ``reviews`` that ended with a final decision, and whether they were ``approved``."""
+    status = F.col("last_status")
+    return reviews(parsed).where(status.isin(*schemas.FINAL_DECISIONS)).withColumn("approved", status == "approved")
+
+
+def open_reviews(parsed: DataFrame) -> DataFrame:
+    """The ``reviews`` that still wait for their decision."""
+    return reviews(parsed).where(F.col("last_status") == "manual_review")
+
+
+def reviews(parsed: DataFrame) -> DataFrame:
+    """The first event of each application that began in manual review, and its ``last_status``.
 
     ``review_started`` and ``review_ended`` are the times of its first and last event.
     """
@@ -53,20 +63,18 @@ def finished_reviews(parsed: DataFrame) -> DataFrame:
             F.max(F.struct(*schemas.LOG_ORDER, "decision_status")).alias("last"),
         )
     )
-    outcome = F.col("last.decision_status")
-    reviews = ends.where((F.col("first.decision_status") == "manual_review") & outcome.isin(*schemas.FINAL_DECISIONS))
-    return reviews.select(
+    return ends.where(F.col("first.decision_status") == "manual_review").select(
         "application_id",
         F.col("first.msg_timestamp").alias("review_started"),
         F.col("last.msg_timestamp").alias("review_ended"),
-        (outcome == "approved").alias("approved"),
+        F.col("last.decision_status").alias("last_status"),
         *(f"first.{name}" for name in details),
     )
 
 
-def train_review_outcome(reviews: DataFrame) -> PipelineModel:
+def train_review_outcome(finished: DataFrame) -> PipelineModel:
     """Learn the chance that a review ends in approval from its first event and that event's documents."""
-    return linear.fit(_review_features(reviews), F.col("approved"), "binomial")
+    return linear.fit(_review_features(finished), F.col("approved"), "binomial")
 
 
 def score_review_outcome(model: PipelineModel, first_events: DataFrame) -> DataFrame:
@@ -100,11 +108,11 @@ def judged_calls(calls: DataFrame) -> DataFrame:
 def client_records(past: DataFrame) -> DataFrame:
     """Per client, how many of the ``judged_calls`` they got, answered and were interested in."""
     records = past.groupBy("client_id").agg(*(F.sum(value).alias(name) for name, value in _record_entry().items()))
-    return materialize(records.where(F.col("client_id").isNotNull()), "clients")
+    return records.where(F.col("client_id").isNotNull())
 
 
 def train_call_interest(past: DataFrame, records: DataFrame) -> PipelineModel:
-    """Learn the chance of interest from hour, campaign, region and the client's record.
+    """Learn the chance of interest from hour, campaign, region and the stored ``client_records``.
 
     Each call is taken out of its own client's record first; otherwise the record would give its outcome away.
     """
@@ -123,13 +131,13 @@ def _approval_features(applications: DataFrame) -> DataFrame:
     return linear.with_features(applications, numbers, _as_they_are("product_type", "channel", "region_code"))
 
 
-def _review_features(reviews: DataFrame) -> DataFrame:
+def _review_features(first_events: DataFrame) -> DataFrame:
     documents = [
         linear.standardized(events.documents_with_status(F.col("documents"), status), 0, 1)
         for status in ("verified", "pending", "rejected")
     ]
     numbers = [_score("scoring_score"), _amount("loan_amount"), _term("loan_term_months"), *documents]
-    return linear.with_features(reviews, numbers, _as_they_are("region_code"))
+    return linear.with_features(first_events, numbers, _as_they_are("region_code"))
 
 
 def _processing_features(applications: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions import times
-from lendmill.operators.rows import hash_first, union_all
+from lendmill.operators.rows import union_all
 from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 
@@ -93,7 +93,7 @@ def _slots(some_marks: DataFrame) -> DataFrame:
 
 def _with_burst_start(spans: DataFrame) -> DataFrame:
     """Chain a customer's spans from ``first_at`` to ``last_at``, which may overlap, into bursts."""
-    in_order = Window.partitionBy(*hash_first("customer_id")).orderBy("first_at")
+    in_order = Window.partitionBy("customer_id").orderBy("first_at")
     busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = times.seconds_between(busy_until, F.col("first_at")) <= PAUSE_SEC
     opened = spans.withColumn("burst_start", F.when(continues, None).otherwise(F.col("first_at")))

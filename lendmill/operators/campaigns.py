@@ -1,6 +1,6 @@
 """How marketing calls perform: reach, follow-ups, load on the call centre and resulting applications."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions import rules, times
@@ -91,14 +91,13 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
 
 def attribute_applications(applications: DataFrame, calls: DataFrame, within_sec: int = ATTRIBUTION_SEC) -> DataFrame:
     """Credit each filing to the last answered call that reached its customer shortly before."""
-    customers = applications.select("customer_id").union(calls.select(customer_of_client(F.col("client_id"))))
     matched = match_nearest(
         filings(applications),
         customer_contacts(calls),
         "customer_id",
         "filed_at",
         "called_at",
-        busy=busy_keys(customers, ["customer_id"]),
+        busy=_busy_customers(applications, calls),
         later=False,
         same_second=True,
         within_sec=within_sec,
@@ -106,6 +105,44 @@ def attribute_applications(applications: DataFrame, calls: DataFrame, within_sec
     return matched.withColumn("lag_sec", times.seconds_between(F.col("called_at"), F.col("filed_at"))).drop("called_at")
 
 
+def uplift(applications: DataFrame, calls: DataFrame, within_sec: int = ATTRIBUTION_SEC) -> DataFrame:
+    """Per campaign, how much more often an application follows an answered call than an unanswered one.
+
+    Clients who were called but not reached stand in for a control group. ``z_score`` is the ``uplift`` in
+    standard errors; it takes calls as independent, so it overstates what a pooled account contributes.
+    """
+    attempts = timed(calls).select(
+        customer_of_client(F.col("client_id")).alias("customer_id"),
+        "call_id",
+        "campaign_type",
+        "called_at",
+        rules.is_answered(F.col("call_status")).alias("answered"),
+    )
+    matched = match_nearest(
+        attempts.where(F.col("customer_id").isNotNull()),
+        filings(applications),
+        "customer_id",
+        "called_at",
+        "filed_at",
+        busy=_busy_customers(applications, calls),
+        later=True,
+        same_second=True,
+        within_sec=within_sec,
+    )
+    answered, applied = F.col("answered"), F.col("filed_at").isNotNull().cast("int")
+    sides = {"answered": answered, "unanswered": ~answered}
+    counts = {side: F.count_if(calls_of_side) for side, calls_of_side in sides.items()}
+    rates = {side: F.avg(F.when(calls_of_side, applied)) for side, calls_of_side in sides.items()}
+    gain = rates["answered"] - rates["unanswered"]
+    variance = F.avg(applied) * (1 - F.avg(applied)) * sum(F.try_divide(F.lit(1), count) for count in counts.values())
+    return matched.groupBy("campaign_type").agg(
+        *(count.alias(f"{side}_count") for side, count in counts.items()),
+        *(rate.alias(f"{side}_rate") for side, rate in rates.items()),
+        gain.alias("uplift"),
+        F.try_divide(gain, F.sqrt(variance)).alias("z_score"),
+    )
+
+
 def conversions(contacts: DataFrame, submissions: DataFrame, within_sec: int = CONVERSION_SEC) -> DataFrame:
     """The ``customer_contacts`` followed by an application, each with the first one submitted."""
     customers = contacts.select("customer_id").union(submissions.select("customer_id"))
@@ -122,3 +159,8 @@ def conversions(contacts: DataFrame, submissions: DataFrame, within_sec: int = C
     )
     converted = matched.where(F.col("submitted_at").isNotNull())
     return converted.select("call_id", "campaign_type", "called_at", "application_id", "submitted_at")
+
+
+def _busy_customers(applications: DataFrame, calls: DataFrame) -> Column | None:
+    customers = applications.select("customer_id").union(calls.select(customer_of_client(F.col("client_id"))))
+    return busy_keys(customers, ["customer_id"])

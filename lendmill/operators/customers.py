@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lendmill.functions import money, rules, times
 from lendmill.functions.identifiers import customer_of_client
 from lendmill.operators.applications import dated, filings
-from lendmill.operators.ordered import match_nearest
+from lendmill.operators.ordered import match_nearest, running_in_blocks
 from lendmill.operators.rows import hash_first, join_null_safe, union_all
-from lendmill.operators.skew import busy_keys
+from lendmill.operators.skew import busy_keys, look_up
+from lendmill.scratch import materialize
 
 VELOCITY_SPANS = {"prior_1h": times.HOUR, "prior_24h": times.DAY, "prior_30d": 30 * times.DAY}
 REAPPLICATION_SEC = 30 * times.DAY
@@ -93,18 +94,12 @@ def top_by_region(applications: DataFrame, top: int = 10) -> DataFrame:
 def application_velocity(applications: DataFrame) -> DataFrame:
     """For each filing, how many others its customer made in the hour, day and 30 days before.
 
-    A busy customer's filings are counted per second, and the seconds are cut into periods of the longest
-    span, each seen together with the period before. Its windows are thus bounded by the calendar.
+    Each count is a difference of two running totals: the filings before this one, less those before the span.
     """
     filed, busy = filings(applications), busy_keys(applications, ["customer_id"])
     if busy is None:
-        return _with_prior_counts(filed, F.lit(1), "customer_id")
-    period = times.time_slot(F.col("filed_at"), max(VELOCITY_SPANS.values()))
-    seconds = filed.where(busy).groupBy("customer_id", "filed_at").count()
-    doubled = seconds.select("*", F.posexplode(F.array(period, period + 1)).alias("age", "period"))
-    counted = _with_prior_counts(doubled, F.col("count"), "customer_id", "period").where(F.col("age") == 0)
-    others = _with_prior_counts(filed.where(~busy), F.lit(1), "customer_id")
-    return others.union(filed.where(busy).join(counted, ["customer_id", "filed_at"]).select(*others.columns))
+        return _velocity_in_one_window(filed)
+    return _velocity_in_one_window(filed.where(~busy)).unionByName(_velocity_by_day(filed.where(busy)))
 
 
 def reapplications(applications: DataFrame, within_sec: int = REAPPLICATION_SEC) -> DataFrame:
@@ -152,17 +147,35 @@ def retention(applications: DataFrame) -> DataFrame:
     )
 
 
-def _with_prior_counts(filed: DataFrame, weight: Column, *keys: str) -> DataFrame:
-    in_order = Window.partitionBy(*hash_first(*keys)).orderBy("second")
+def _velocity_in_one_window(filed: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*hash_first("customer_id")).orderBy("second")
 
     def filed_before(seconds_back: int) -> Column:
         # A frame that only grows is summed in one pass; a sliding one is summed anew for every row.
-        return F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, -seconds_back - 1))
+        return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -seconds_back - 1))
 
     older = {name: filed_before(span) for name, span in {"earlier": 0, **VELOCITY_SPANS}.items()}
     counted = filed.withColumn("second", F.unix_seconds("filed_at")).withColumns(older)
-    priors = {name: F.zeroifnull("earlier") - F.zeroifnull(name) for name in VELOCITY_SPANS}
-    return counted.withColumns(priors).drop("second", "earlier")
+    return counted.select(*filed.columns, *((F.col("earlier") - F.col(name)).alias(name) for name in VELOCITY_SPANS))
+
+
+def _velocity_by_day(filed: DataFrame) -> DataFrame:
+    """For busy customers. Each second with filings reads the running total at itself and at the start of each span."""
+    filed, moment, span = materialize(filed, "busy"), ["customer_id", "filed_at"], F.col("span")
+    readings = (
+        filed.groupBy(*moment)
+        .count()
+        .withColumn("span", F.explode(F.lit([0, *VELOCITY_SPANS.values()])))
+        .withColumns({"second": F.unix_seconds("filed_at") - span, "added": F.when(span == 0, F.col("count"))})
+    )
+    day = F.floor(F.col("second") / times.DAY)
+    totals = running_in_blocks(readings, ["customer_id"], ["second", "added"], {"total": (F.sum, F.col("added"))}, day)
+
+    def filed_before(seconds_back: int) -> Column:
+        return F.zeroifnull(F.max(F.when(span == seconds_back, F.col("total"))))
+
+    priors = ((filed_before(0) - filed_before(seconds)).alias(name) for name, seconds in VELOCITY_SPANS.items())
+    return look_up(filed, materialize(totals.groupBy(*moment).agg(*priors), "priors"), moment)
 
 
 def _is_approved() -> Column:

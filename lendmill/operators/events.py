@@ -53,10 +53,10 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> D
     """
     members = {EVENT_PATHS[name].partition(".")[0] for name in fields}
     schema = StructType([member for member in schemas.LOAN_EVENT if member.name in members]).add(_DAMAGED, "string")
-    text, parsed = F.col("msg_value").cast("string"), F.col("_parsed")
+    text, parsed, damaged = F.col("msg_value").cast("string"), F.col("_parsed"), F.col(f"_parsed.{_DAMAGED}")
     # The parser reports an ill-typed field and broken syntax alike, with whatever it could salvage.
     # Only those few values are parsed a second time to tell the two apart.
-    is_object = parsed.isNotNull() & (parsed[_DAMAGED].isNull() | json_text.is_json_object(text))
+    is_object = parsed.isNotNull() & (damaged.isNull() | json_text.is_json_object(damaged))
     checked = computed_once(messages, "_parsed", F.from_json(text, schema, _JSON_OPTIONS))
     checked = computed_once(checked, "is_object", is_object)
     values = {name: F.when(F.col("is_object"), F.col(f"_parsed.{EVENT_PATHS[name]}")) for name in fields}

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.functions import money, times
-from lendmill.operators.events import last_events
+from lendmill.operators.events import explode_documents, last_events
 from lendmill.operators.ordered import running
 from lendmill.operators.percentiles import duration_percentiles
 from lendmill.operators.rows import greatest_per_key, hash_first, union_all
-from lendmill.operators.skew import busy_keys
+from lendmill.operators.skew import busy_keys, look_up
 from lendmill.scratch import materialize
 
 _DECIDING = "application_id IS NOT NULL AND decision_status IS NOT NULL"
@@ -49,6 +49,53 @@ def review_turnaround(events: DataFrame) -> DataFrame:
     return duration_percentiles(monthly, ["review_month"], seconds, "reviews_count")
 
 
+def review_survival(events: DataFrame) -> DataFrame:
+    """Per risk level, the share of manual reviews still undecided after each number of whole hours.
+
+    This is the Kaplan-Meier estimate for each application's first review. Unlike ``review_turnaround``, it also
+    learns from the reviews that are still open at the last event, which are the longest ones.
+    """
+    sent, status, started = F.col("msg_timestamp"), F.col("decision_status"), F.col("started")
+    decisions = materialize(events.where(_DECIDING), "decisions")
+    clock = decisions.agg(F.unix_seconds(F.max(sent))).first()[0]
+    first_reviews = (
+        decisions.where(status == "manual_review")
+        .groupBy(*hash_first("application_id"))
+        .agg(F.min(F.struct(*schemas.LOG_ORDER, "scoring_risk_level")).alias("first"))
+        .select("application_id", F.col("first.msg_timestamp").alias("started"), "first.scoring_risk_level")
+    )
+    reviews = materialize(first_reviews, "reviews")
+    final = decisions.where(status.isin(*schemas.FINAL_DECISIONS)).select("application_id", sent)
+    ends = union_all([reviews, look_up(final, reviews, ["application_id"]).where(sent >= started)])
+    stays = ends.groupBy(*reviews.columns).agg(F.unix_seconds(F.min(sent)).alias("decided"))
+
+    waited = F.floor((F.coalesce("decided", F.lit(clock)) - F.unix_seconds(started)) / times.HOUR)
+    hours = stays.groupBy("scoring_risk_level", waited.alias("hours_waited")).agg(
+        F.count("*").alias("leaving"), F.count("decided").alias("decided_count")
+    )
+    by_hour = Window.partitionBy("scoring_risk_level").orderBy("hours_waited")
+    waiting = F.sum("leaving").over(by_hour.orderBy(F.desc("hours_waited")))
+    return hours.withColumn("waiting_count", waiting).select(
+        "scoring_risk_level",
+        "hours_waited",
+        "waiting_count",
+        "decided_count",
+        F.product(1 - F.col("decided_count") / F.col("waiting_count")).over(by_hour).alias("undecided_share"),
+    )
+
+
+def verification_times(events: DataFrame) -> DataFrame:
+    """Per document type, exact percentiles of the time from first pending to first verified in an application."""
+    documents = explode_documents(events.where(F.col("application_id").isNotNull()))
+
+    def first_seen(status: str) -> Column:
+        return F.min(F.when(F.col("document_status") == status, F.col("msg_timestamp"))).alias(status)
+
+    checks = documents.groupBy("application_id", "document_type").agg(first_seen("pending"), first_seen("verified"))
+    seconds = times.seconds_between(F.col("pending"), F.col("verified"))
+    return duration_percentiles(checks.where("verified > pending"), ["document_type"], seconds, "verified_count")
+
+
 def document_completeness(events: DataFrame) -> DataFrame:
     """Which document types each application's last event lacks or has not verified."""
     known = F.lit(sorted(schemas.DOCUMENT_TYPES))

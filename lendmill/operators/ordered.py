@@ -48,6 +48,13 @@ def running_in_blocks(
     return _scan(blocked, blocked, keys, order, measures)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy: Column | None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``previous``: the ``order`` and ``carried`` columns of the key's row before, or null for its first."""
+    return running(rows, keys, order, {"previous": (F.max, F.struct(*order, *carried))}, busy)
+
+
 def match_nearest(
     rows: DataFrame,
     candidates: DataFrame,

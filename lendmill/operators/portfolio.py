@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions import money, rules, times
-from lendmill.operators.applications import dated
+from lendmill.operators.applications import dated, latest_versions
 from lendmill.operators.percentiles import duration_percentiles
 from lendmill.operators.rows import hash_first
 
 ROLLING_DAYS = (7, 28)
 CUTOFF_STEP = 10
 
+# A longer term is an error in the data rather than a loan.
+LONGEST_TERM_MONTHS = 600
+
 # The stability index compares eleven score bins of 50 points, each smoothed by half a row.
 _STABILITY_BINS, _STABILITY_BIN_WIDTH, _SMOOTHING = 11, 50, 0.5
 
@@ -155,3 +158,28 @@ def risk_migration(applications: DataFrame) -> DataFrame:
     )
     leaving = F.sum("moves_count").over(Window.partitionBy("from_band"))
     return moves.withColumn("move_share", F.col("moves_count") / leaving)
+
+
+def runoff(applications: DataFrame) -> DataFrame:
+    """Per product and month, the principal that falls due on approved loans and what is ``outstanding`` after it.
+
+    A loan is an application whose latest version is approved. It is repaid in equal parts, starting in the next
+    month. Loans are added up by month and term first, so a schedule is drawn up per cohort and not per loan.
+    """
+    amount, term, instalment_no = F.col("approved_amount"), F.col("term_months"), F.col("instalment_no")
+    granted = (F.col("decision_status") == "approved") & (amount > 0) & (amount < float("inf"))
+    cohorts = (
+        dated(latest_versions(applications).where(granted & term.between(1, LONGEST_TERM_MONTHS)))
+        .groupBy("product_type", F.trunc("event_date", "month").alias("granted_in"), term)
+        .agg(F.count("*").alias("loans"), money.sum_value(money.exact_sum(amount)).alias("principal"))
+    )
+    due_month = times.month_label(F.add_months("granted_in", instalment_no))
+    return (
+        cohorts.withColumn("instalment_no", F.explode(F.sequence(F.lit(1), term)))
+        .groupBy("product_type", due_month.alias("due_month"))
+        .agg(
+            F.sum("loans").alias("loans_count"),
+            F.sum(F.col("principal") / term).alias("principal_due"),
+            F.sum(F.col("principal") * (term - instalment_no) / term).alias("outstanding"),
+        )
+    )

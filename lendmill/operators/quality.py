@@ -10,7 +10,7 @@ from lendmill import schemas
 from lendmill.functions import csv_text, json_text, rules, times
 from lendmill.functions.identifiers import customer_of_client
 from lendmill.operators import events
-from lendmill.operators.applications import with_event_times
+from lendmill.operators.applications import dated, with_event_times
 from lendmill.operators.records import split_lines
 from lendmill.operators.rows import computed_once
 
@@ -86,6 +86,33 @@ def reconcile_daily_counts(applications: DataFrame) -> DataFrame:
     )
 
 
+def volume_alerts(applications: DataFrame, weeks: int = 4, tolerance: float = 0.35) -> DataFrame:
+    """The days with far fewer or far more rows than the median of their weekday in the ``weeks`` before.
+
+    This finds lost and doubled deliveries, also where a day has no rows at all. A day is judged if its weekday
+    had rows in at least two of those weeks and if rows have come for it or for one of the six days after it.
+    It may be off by the ``tolerance`` plus three standard deviations of a count.
+    """
+    days = dated(applications).groupBy(F.unix_date("event_date").alias("day")).count()
+    # Each day's count is handed to the few days that it bears on, which also brings forth those without rows.
+    shift = F.col("shift")
+    shifts = F.lit([*range(-6, 1), *range(7, 7 * weeks + 1, 7)])
+    earlier = F.when(shift > 0, F.col("count"))
+    judged = (
+        days.withColumn("shift", F.explode(shifts))
+        .groupBy(F.date_from_unix_date(F.col("day") + shift).alias("event_date"))
+        .agg(
+            F.sum(F.when(shift == 0, F.col("count")).otherwise(0)).alias("rows_count"),
+            F.median(earlier).alias("usual_count"),
+            ((F.count(earlier) >= 2) & (F.min(shift) <= 0)).alias("comparable"),
+        )
+    )
+    usual = F.col("usual_count")
+    surplus = F.col("rows_count") - usual
+    unusual = judged.where(F.col("comparable") & (F.abs(surplus) > tolerance * usual + 3 * F.sqrt(usual)))
+    return unusual.withColumn("alert", F.when(surplus < 0, "low").otherwise("high")).drop("comparable")
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Which members, two levels deep, arrive with which JSON types, how often and over what time.
 

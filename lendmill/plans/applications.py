@@ -8,6 +8,7 @@ from lendmill.jobs import applications as jobs
 from lendmill.operators import marts
 from lendmill.operators.applications import latest_versions
 from lendmill.operators.rows import union_all
+from lendmill.operators.versions import version_changes
 from lendmill.plans import tables
 from lendmill.plans.sql_views import (
     APPLICATION_COLUMNS_SQL,
@@ -117,7 +118,7 @@ AGG_BY_CHANNEL_SQL = _channel_mart_sql("applications")
 
 def applications_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each application and the number of rows in its history."""
-    return latest_versions(tables.applications(spark, data_dir))
+    return latest_versions(tables.applications(spark, data_dir, spread=True))
 
 
 APPLICATIONS_LATEST_VERSION_SQL = f"""
@@ -127,6 +128,28 @@ APPLICATIONS_LATEST_VERSION_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY {_LATEST_FIRST_SQL}, {_GREATEST_FIRST_SQL}) = 1"""
 
 
+def application_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of which columns changed from each version of an application to the next."""
+    return version_changes(tables.applications(spark, data_dir))
+
+
+_VERSION_COLUMNS = schemas.APPLICATION.names[2:]
+APPLICATION_VERSION_CHANGES_SQL = f"""
+    WITH versions AS (
+        SELECT DISTINCT *, {valid_time_sql("event_time")} AS changed_at FROM applications
+        WHERE application_id IS NOT NULL AND changed_at IS NOT NULL),
+    linked AS (
+        SELECT *, lag(versions) OVER (PARTITION BY application_id
+            ORDER BY changed_at, {", ".join(f"{name} NULLS FIRST" for name in _VERSION_COLUMNS)}) AS previous
+        FROM versions)
+    SELECT application_id, previous.changed_at AS previous_at, changed_at,
+        concat_ws(',',
+            {", ".join(f"if({name} IS DISTINCT FROM previous.{name}, '{name}', NULL)" for name in _VERSION_COLUMNS)}
+        ) AS changed_columns,
+        previous.decision_status AS previous_status, decision_status
+    FROM linked WHERE previous_at IS NOT NULL"""
+
+
 def applications_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current applications, upsert the delivered files and return the table with each row's origin."""
     table = scratch_folder(spark, "current-applications")

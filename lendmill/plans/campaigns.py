@@ -70,6 +70,27 @@ CALL_TO_APPLICATION_ATTRIBUTION_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY filing.customer_id, application_id ORDER BY called_at DESC, call_id) = 1"""
 
 
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether clients whom a campaign reached apply more often within a week than those it failed to reach."""
+    return campaigns.uplift(tables.applications(spark, data_dir), tables.calls(spark, data_dir))
+
+
+CAMPAIGN_UPLIFT_SQL = f"""
+    WITH filings AS {FILINGS_SQL},
+    attempts AS (
+        SELECT campaign_type, coalesce(call_status = 'answered', false) AS answered,
+            EXISTS (
+                SELECT 1 FROM filings WHERE filings.customer_id = attempt.customer_id
+                    AND filed_at BETWEEN called_at AND called_at + INTERVAL 168 HOURS)::INT AS applied
+        FROM {TIMED_CALLS_SQL} AS attempt WHERE customer_id IS NOT NULL AND called_at IS NOT NULL)
+    SELECT campaign_type, count(*) FILTER (answered) AS answered_count,
+        count(*) FILTER (NOT answered) AS unanswered_count,
+        avg(applied) FILTER (answered) AS answered_rate, avg(applied) FILTER (NOT answered) AS unanswered_rate,
+        answered_rate - unanswered_rate AS uplift,
+        uplift / nullif(sqrt(var_pop(applied) * count(*) / nullif(answered_count * unanswered_count, 0)), 0) AS z_score
+    FROM attempts GROUP BY campaign_type"""
+
+
 def call_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calls a limit of one call per client in 24 hours would have blocked, and after which call."""
     return apply_cap(tables.calls(spark, data_dir))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.operators import customers
 from lendmill.operators.identity import identity_groups
+from lendmill.operators.versions import duplicate_requests
 from lendmill.plans import tables
-from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, FILINGS_SQL, TIMED_CALLS_SQL
+from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, FILINGS_SQL, TIMED_CALLS_SQL, valid_time_sql
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,29 @@ APPLICATION_VELOCITY_SQL = f"""
     WINDOW history AS (PARTITION BY customer_id ORDER BY filed_at)"""
 
 
+def duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that repeat a customer's request within a day under a new id, as a double submission does."""
+    return duplicate_requests(tables.applications(spark, data_dir))
+
+
+DUPLICATE_APPLICATIONS_SQL = f"""
+    WITH requests AS (
+        SELECT * FROM (
+            SELECT customer_id, application_id, {valid_time_sql("event_time")} AS filed_at,
+                product_type, requested_amount, term_months
+            FROM applications)
+        WHERE COLUMNS(*) IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id, application_id
+            ORDER BY filed_at, product_type, requested_amount, term_months) = 1)
+    SELECT *, lag(application_id) OVER alike AS repeats_id,
+        date_diff('second', lag(filed_at) OVER alike, filed_at) AS gap_sec
+    FROM requests
+    WINDOW alike AS (
+        PARTITION BY customer_id, product_type, requested_amount, term_months ORDER BY filed_at, application_id)
+    QUALIFY gap_sec <= 86400"""
+
+
 def reapplication_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected application with the customer's next one within 30 days, and how that ended."""
     return customers.reapplications(tables.applications(spark, data_dir))

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.operators import lifecycle
 from lendmill.plans import tables
-from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, LAST_EVENTS_SQL, LOG_ORDER_SQL, MESSAGES_SQL
+from lendmill.plans.sql_views import (
+    CLEANED_SQL,
+    EVENTS_SQL,
+    FLAT_ROWS_SQL,
+    LAST_EVENTS_SQL,
+    LOG_ORDER_SQL,
+    MESSAGES_SQL,
+)
 
 _DECISIONS_SQL = f"(SELECT * FROM {EVENTS_SQL} WHERE application_id IS NOT NULL AND decision_status IS NOT NULL)"
 
@@ -46,6 +53,52 @@ REVIEW_TURNAROUND_SQL = f"""
     GROUP BY ALL"""
 
 
+def review_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of manual reviews still undecided after each hour, counting those that are still open."""
+    return lifecycle.review_survival(tables.loan_events(spark, data_dir, "decision_status", "scoring_risk_level"))
+
+
+REVIEW_SURVIVAL_SQL = f"""
+    WITH decisions AS {_DECISIONS_SQL},
+    stays AS (
+        SELECT scoring_risk_level, msg_timestamp AS started, (
+            SELECT min(later.msg_timestamp) FROM decisions AS later
+            WHERE later.application_id = review.application_id AND later.msg_timestamp >= review.msg_timestamp
+                AND later.decision_status IN ('approved', 'rejected')) AS decided
+        FROM (
+            SELECT * FROM decisions WHERE decision_status = 'manual_review'
+            QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY {LOG_ORDER_SQL}) = 1) AS review),
+    waits AS (
+        SELECT *, (floor(epoch(coalesce(decided, (SELECT max(msg_timestamp) FROM decisions))))
+            - floor(epoch(started)))::BIGINT // 3600 AS hours_waited
+        FROM stays),
+    hours AS (
+        SELECT DISTINCT scoring_risk_level, hours_waited,
+            count(*) OVER (PARTITION BY scoring_risk_level ORDER BY hours_waited DESC) AS waiting_count,
+            count(decided) OVER (PARTITION BY scoring_risk_level, hours_waited) AS decided_count
+        FROM waits)
+    SELECT *, product(1 - decided_count / waiting_count)
+        OVER (PARTITION BY scoring_risk_level ORDER BY hours_waited) AS undecided_share
+    FROM hours"""
+
+
+def document_verification_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each type of document waits to be verified, to find what holds applications up."""
+    return lifecycle.verification_times(tables.loan_events(spark, data_dir, "documents"))
+
+
+DOCUMENT_VERIFICATION_TIMES_SQL = f"""
+    WITH checks AS (
+        SELECT document_type, min(msg_timestamp) FILTER (document_status = 'pending') AS pending,
+            min(msg_timestamp) FILTER (document_status = 'verified') AS verified,
+            floor(epoch(verified)) - floor(epoch(pending)) AS seconds
+        FROM {FLAT_ROWS_SQL} WHERE application_id IS NOT NULL GROUP BY application_id, document_type)
+    SELECT document_type, count(*) AS verified_count,
+        quantile_cont(seconds, 0.5) AS p50_sec, quantile_cont(seconds, 0.9) AS p90_sec,
+        quantile_cont(seconds, 0.99) AS p99_sec, max(seconds) AS max_sec
+    FROM checks WHERE verified > pending GROUP BY ALL"""
+
+
 def document_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that each application still lacks or has not had verified."""
     return lifecycle.document_completeness(tables.loan_events(spark, data_dir, "decision_status", "documents"))

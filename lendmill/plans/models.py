@@ -50,7 +50,7 @@ def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out call, the predicted chance of reaching an interested client and whether it did."""
     calls, later = predictions.judged_calls(tables.calls(spark, data_dir, spread=True)), _held_out("called_at")
-    records = predictions.client_records(calls.where(~later))
+    records = materialize(predictions.client_records(calls.where(~later)), "clients")
     model = predictions.train_call_interest(calls.where(~later), records)
     scored = predictions.score_call_interest(model, calls.where(later), records)
     return scored.select("call_id", "interested", "probability")
@@ -98,4 +98,4 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications ranked by how unusual their amount, term, score, channel and timing are together."""
-    return anomalies.score_anomalies(tables.applications(spark, data_dir))
+    return anomalies.score_anomalies(tables.applications(spark, data_dir, spread=True))

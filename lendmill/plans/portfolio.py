@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmill.operators import portfolio
+from lendmill.operators import portfolio, scorecard
 from lendmill.plans import tables
+from lendmill.plans.applications import APPLICATIONS_LATEST_VERSION_SQL
 from lendmill.plans.rules import SCORE_BAND_SQL
-from lendmill.plans.sql_views import CLEANED_SQL
+from lendmill.plans.sql_views import CLEANED_SQL, cleaned_sql
 
 
 def monthly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +111,69 @@ RISK_MIGRATION_SQL = f"""
     FROM (SELECT *, lag(to_band) OVER (PARTITION BY customer_id ORDER BY event_month) AS from_band FROM months)
     WHERE from_band IS NOT NULL
     GROUP BY from_band, to_band"""
+
+
+def portfolio_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal that approved loans are due to repay in each month, and what then remains, to plan funding."""
+    return portfolio.runoff(tables.applications(spark, data_dir))
+
+
+PORTFOLIO_RUNOFF_SQL = f"""
+    WITH loans AS (
+        SELECT * FROM {cleaned_sql(f"({APPLICATIONS_LATEST_VERSION_SQL})")}
+        WHERE is_approved = 1 AND event_date IS NOT NULL AND approved_amount > 0 AND isfinite(approved_amount)
+            AND term_months BETWEEN 1 AND 600)
+    SELECT product_type, strftime(event_date + to_months(no::INT), '%Y-%m') AS due_month, count(*) AS loans_count,
+        fsum(approved_amount / term_months) AS principal_due,
+        fsum(approved_amount * (term_months - no) / term_months) AS outstanding
+    FROM (SELECT *, unnest(range(1, term_months + 1)) AS no FROM loans)
+    GROUP BY ALL"""
+
+
+def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the credit score separates approvals from rejections in each product and month: AUC, Gini and KS."""
+    return scorecard.score_discrimination(tables.applications(spark, data_dir))
+
+
+SCORE_DISCRIMINATION_SQL = f"""
+    WITH ranked AS (
+        SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mean_rank,
+            sum(is_approved) OVER by_score / nullif(sum(is_approved) OVER whole, 0)
+                - sum(is_rejected) OVER by_score / nullif(sum(is_rejected) OVER whole, 0) AS gap
+        FROM {CLEANED_SQL}
+        WHERE event_month IS NOT NULL AND credit_score BETWEEN 300 AND 850 AND is_approved + is_rejected = 1
+        WINDOW whole AS (PARTITION BY product_type, event_month), by_score AS (whole ORDER BY credit_score))
+    SELECT product_type, event_month, sum(is_approved)::BIGINT AS approved_count,
+        sum(is_rejected)::BIGINT AS rejected_count,
+        (sum(is_approved * mean_rank) - approved_count * (approved_count + 1) / 2)
+            / nullif(approved_count * rejected_count, 0) AS auc,
+        2 * auc - 1 AS gini, max(abs(gap)) AS ks
+    FROM ranked GROUP BY product_type, event_month"""
+
+
+def approval_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traits of an application say most about its approval: weights of evidence and information values."""
+    return scorecard.weights_of_evidence(tables.applications(spark, data_dir))
+
+
+APPROVAL_EVIDENCE_SQL = f"""
+    WITH traits AS (
+        SELECT decision_status,
+            unnest(['credit_score', 'requested_amount', 'term_months', 'product_type', 'channel', 'region_code'])
+                AS trait,
+            unnest([
+                if(credit_score BETWEEN 300 AND 850, credit_score // 50 * 50, NULL)::VARCHAR,
+                list_max([
+                    lowest FOR lowest IN {list(scorecard.AMOUNT_BINS)}
+                    IF lowest <= requested_amount AND NOT isnan(requested_amount)])::VARCHAR,
+                term_months::VARCHAR, product_type, channel, region_code]) AS bin
+        FROM applications WHERE decision_status IN ('approved', 'rejected')),
+    bins AS (
+        SELECT trait, bin, count(*) FILTER (decision_status = 'approved') AS approved_count,
+            count(*) FILTER (decision_status = 'rejected') AS rejected_count,
+            (approved_count + 0.5) / sum(approved_count + 0.5) OVER (PARTITION BY trait) AS approvals,
+            (rejected_count + 0.5) / sum(rejected_count + 0.5) OVER (PARTITION BY trait) AS rejections
+        FROM traits GROUP BY trait, bin)
+    SELECT trait, bin, approved_count, rejected_count, ln(approvals / rejections) AS weight,
+        sum((approvals - rejections) * weight) OVER (PARTITION BY trait) AS information_value
+    FROM bins"""

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import schemas
 from lendmill.jobs import applications as jobs
-from lendmill.operators import offsets, quality
+from lendmill.operators import offsets, profiling, quality
 from lendmill.plans import tables
 from lendmill.plans.rules import SCORE_BAND_SQL
-from lendmill.plans.sql_views import APPLICATION_RECORDS_SQL, EVENTS_SQL, MESSAGES_SQL, TIMED_CALLS_SQL, valid_time_sql
+from lendmill.plans.sql_views import (
+    APPLICATION_RECORDS_SQL,
+    CLEANED_SQL,
+    EVENTS_SQL,
+    MESSAGES_SQL,
+    TIMED_CALLS_SQL,
+    valid_time_sql,
+)
 from lendmill.scratch import scratch_folder
 
 
@@ -93,6 +100,58 @@ DAILY_COUNT_RECONCILIATION_SQL = f"""
     GROUP BY event_date"""
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with far fewer or far more applications than their weekday usually has, such as a lost delivery."""
+    return quality.volume_alerts(tables.applications(spark, data_dir))
+
+
+DAILY_VOLUME_ALERTS_SQL = f"""
+    WITH days AS (SELECT event_date AS day, count(*) AS volume FROM {CLEANED_SQL} GROUP BY ALL),
+    calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS event_date FROM days)
+    SELECT event_date, coalesce(max(volume) FILTER (day = event_date), 0) AS rows_count,
+        median(volume) FILTER (event_date - day IN (7, 14, 21, 28)) AS usual_count,
+        if(rows_count < usual_count, 'low', 'high') AS alert
+    FROM calendar JOIN days ON day BETWEEN event_date - 28 AND event_date + 6
+    GROUP BY event_date
+    HAVING count(*) FILTER (event_date - day IN (7, 14, 21, 28)) >= 2 AND max(day) >= event_date
+        AND abs(rows_count - usual_count) > 0.35 * usual_count + 3 * sqrt(usual_count)"""
+
+
+def applications_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, range and the share of the most common value for each column of the applications."""
+    return profiling.column_profile(tables.applications(spark, data_dir, spread=True))
+
+
+def _column_profile_sql(name: str, is_text: bool) -> str:
+    length, number = (f"length({name})", "NULL") if is_text else ("NULL", name)
+    return f"""
+    SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
+        nullif(max(copies), 0) / count(*) AS top_share,
+        min({length})::INT AS min_length, max({length})::INT AS max_length,
+        min({number})::DOUBLE AS min_number, max({number})::DOUBLE AS max_number
+    FROM (SELECT {name}, count({name}) OVER (PARTITION BY {name}) AS copies FROM applications)
+    HAVING count(*) > 0"""
+
+
+APPLICATIONS_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _column_profile_sql(field.name, field.dataType.typeName() == "string") for field in schemas.APPLICATION
+)
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category values that differ from a more common one only in case or spaces, and so split a mart's groups."""
+    return profiling.spelling_variants(tables.applications(spark, data_dir), schemas.APPLICATION_CATEGORIES)
+
+
+CATEGORY_SPELLING_VARIANTS_SQL = f"""
+    SELECT column_name, variant, count(*) AS rows_count,
+        first(variant) OVER (PARTITION BY column_name, lower(trim(variant, ' ')) ORDER BY rows_count DESC, variant)
+            AS usual_value
+    FROM (UNPIVOT applications ON {", ".join(schemas.APPLICATION_CATEGORIES)} INTO NAME column_name VALUE variant)
+    GROUP BY column_name, variant
+    QUALIFY variant != usual_value"""
+
+
 def loan_events_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that really arrive in loan events, and whether the schema declares them."""
     return quality.schema_drift(tables.messages(spark, data_dir, spread=True))

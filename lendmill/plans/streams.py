@@ -26,7 +26,7 @@ from lendmill.plans.sql_views import (
 )
 from lendmill.scratch import scratch_paths
 from lendmill.sources import datasets, deliveries
-from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, offsets_at, stretches
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, halves, offsets_at
 from lendmill.streaming import ingest, patterns, state
 
 REPLAY_FROM = date(2025, 4, 1)
@@ -37,7 +37,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = tables.messages(spark, data_dir)
     log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
     log = StoredLog(spark, log_path)
-    first, second = stretches(messages, 2)
+    first, second = halves(messages)
     appended, known_files = [], set()
     for run_no, delivery in enumerate((first, None, second), start=1):
         if delivery is not None:
@@ -91,11 +91,10 @@ STREAM_START_OFFSETS_SQL = f"""
 
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the log in offset order in batches of at most a quarter of it; return each message's batch."""
-    messages = tables.messages(spark, data_dir)
-    cap = min(max(1, math.ceil(messages.count() / 4)), DEFAULT_BATCH_MESSAGES)
+    backlog = tables.message_log(spark, data_dir)
+    cap = min(max(1, math.ceil(backlog.read().count() / 4)), DEFAULT_BATCH_MESSAGES)
     log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "output")
-    log = StoredLog(spark, log_path, segment_messages=max(1, cap // 8))
-    log.append_in_order(messages)
+    log = jobs.segment(spark, backlog, log_path, segment_messages=max(1, cap // 8))
     ingest.flatten_with_receipts(log.stream(checkpoint, max_messages=cap), checkpoint, output)
     return ingest.stored_rows_per_message(spark, output)
 

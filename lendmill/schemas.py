@@ -26,6 +26,7 @@ APPLICATION = _record(
     employee_review_flag="boolean",
     processing_time_sec="double",
 )
+APPLICATION_CATEGORIES = ("region_code", "product_type", "risk_level", "decision_status", "channel")
 
 CALL = _record(
     call_id="string",

@@ -33,7 +33,7 @@ class KafkaLog:
     ``ca_file`` is the PEM file of the certificate authority, for a broker with a private certificate.
     ``keep_order`` sends the lines of a key in the order of their files, which decides an application's
     last event. One task then sends a whole key, just as one partition receives it; turn it off for
-    files in which a single key is too large for that.
+    files in which a single key is too large for that. ``connector`` is the name of the Spark data source.
     """
 
     spark: SparkSession
@@ -42,10 +42,11 @@ class KafkaLog:
     login: Login
     ca_file: str | None = None
     keep_order: bool = True
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         """All messages that the broker still holds."""
-        return as_messages(self.spark.read.format("kafka").options(**self.consumer_options()).load())
+        return as_messages(self.spark.read.format(self.connector).options(**self.consumer_options()).load())
 
     def stream(
         self,
@@ -55,11 +56,12 @@ class KafkaLog:
     ) -> DataFrame:
         """Subscribe to the topic. The connector itself pins the starting offsets in the checkpoint."""
         options = self.consumer_options(starting_offsets, max_messages)
-        return as_messages(self.spark.readStream.format("kafka").options(**options).load())
+        return as_messages(self.spark.readStream.format(self.connector).options(**options).load())
 
     def publish(self, lines: DataFrame) -> None:
         """Send lines from all executors at once. A retried task sends its lines again."""
-        as_records(lines, self.keep_order).write.format("kafka").options(**self.producer_options()).save()
+        writer = as_records(lines, self.keep_order).write.format(self.connector).mode("append")
+        writer.options(**self.producer_options()).save()
 
     def consumer_options(
         self, starting_offsets: str | Offsets = "earliest", max_messages: int | None = None

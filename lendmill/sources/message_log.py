@@ -20,6 +20,7 @@ from lendmill.sources import datasets
 
 DEFAULT_TOPIC = "loan-events"
 DEFAULT_BATCH_MESSAGES = 200_000
+DEFAULT_SEGMENT_MESSAGES = 100_000
 
 # Offsets by topic and partition. As in Kafka, -2 stands for a partition's start and -1 for its end.
 Offsets = Mapping[str, Mapping[str, int]]
@@ -64,7 +65,7 @@ class StoredLog:
     topic: str | None = None
     archive: str | None = None
     partitions: int = 8
-    segment_messages: int = 100_000
+    segment_messages: int = DEFAULT_SEGMENT_MESSAGES
 
     def read(self) -> DataFrame:
         """All messages that the log holds now; none before the first write."""
@@ -202,12 +203,11 @@ def offsets_at(messages: DataFrame, instant: Column) -> Offsets:
     return collect_offsets(messages, F.coalesce(first, F.max("msg_offset") + 1))
 
 
-def stretches(messages: DataFrame, count: int) -> list[DataFrame]:
-    """Cut every partition's range of offsets into equal stretches. A message right on a cut goes to the earlier."""
+def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut every partition's range of offsets in the middle. A message right on the cut goes to the first half."""
     lowest, highest = F.min("msg_offset").cast("decimal(20)"), F.max("msg_offset")
-    cuts = [collect_offsets(messages, F.floor(lowest + (highest - lowest) * no / count)) for no in range(1, count)]
-    cuts_passed = sum(((F.col("msg_offset") > offset_of(cut)).cast("int") for cut in cuts), F.lit(0))
-    return [messages.where(cuts_passed == no) for no in range(count)]
+    in_first = F.col("msg_offset") <= offset_of(collect_offsets(messages, F.floor((lowest + highest) / 2)))
+    return messages.where(in_first), messages.where(~in_first)
 
 
 def offset_of(offsets: Offsets) -> Column:

@@ -1,7 +1,7 @@
 """One local Spark session for all tests, and the data folders they read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -37,16 +37,26 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def cluster_paths(spark: SparkSession) -> Iterator[None]:
-    """Send small data down the paths meant for large data: hot keys are cut up and nothing is broadcast."""
-    settings = {BLOCK_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change settings of the session, which must be at their defaults, until the test ends."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def cluster_paths(configure: Callable[[str, str], None]) -> None:
+    """Send small data down the paths meant for large data: hot keys are cut up and nothing is broadcast."""
+    configure(BLOCK_ROWS_SETTING, "7")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data in three sizes."""

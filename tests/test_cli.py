@@ -56,13 +56,32 @@ def test_calls_are_loaded_corrected_and_copied(lendmill, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("calls_snapshot: 2 rows\n")
 
 
-def test_a_saved_model_scores_applications_and_is_never_replaced(spark, lendmill, small_dir, tmp_path):
-    source = f"--source {small_dir}/applications.parquet --model @model"
-    assert lendmill(f"train-approval {source}") == SUCCEEDED
-    assert lendmill(f"train-approval {source}") == FAILED
-    assert lendmill(f"score-approval {source} --output @out") == SUCCEEDED
-    scored = spark.read.parquet(str(tmp_path / "out" / "applications_scored"))
-    assert scored.where("probability BETWEEN 0 AND 1").count() == scored.count() > 0
+@pytest.mark.parametrize(
+    ("kind", "table", "sound"),
+    [
+        ("approval", "applications", "probability BETWEEN 0 AND 1"),
+        ("processing-time", "applications", "predicted_sec > 0"),
+        ("review-outcome", "loan_messages", "probability BETWEEN 0 AND 1 AND last_status = 'manual_review'"),
+        ("call-interest", "calls", "probability BETWEEN 0 AND 1"),
+    ],
+)
+def test_a_saved_model_scores_a_table_and_is_never_replaced(spark, lendmill, small_dir, tmp_path, kind, table, sound):
+    source = f"--kind {kind} --source {small_dir}/{table}.parquet --model @model"
+    assert lendmill(f"apply-model {source} --output @out") == FAILED
+    assert lendmill(f"train-model {source}") == SUCCEEDED
+    assert lendmill(f"train-model {source}") == FAILED
+    assert lendmill(f"apply-model {source} --output @out") == SUCCEEDED
+    scored = spark.read.parquet(str(tmp_path / "out" / "scored"))
+    assert scored.where(sound).count() == scored.count() > 0
+
+
+def test_a_segmented_log_is_streamed_within_the_cap(spark, lendmill, awkward_dir, tmp_path):
+    segment = f"segment-log --log {awkward_dir}/loan_messages.parquet --output @log --segment-messages 100"
+    assert lendmill(segment) == SUCCEEDED
+    assert lendmill(segment) == FAILED
+    assert lendmill("flatten-with-receipts --log @log --checkpoint @run --output @out --max-messages 250") == SUCCEEDED
+    receipts = spark.read.parquet(str(tmp_path / "out" / "receipts"))
+    assert_rows(receipts.groupBy("batch_no").count(), [(0, 200), (1, 200), (2, 40)])
 
 
 def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir, tmp_path, capsys):

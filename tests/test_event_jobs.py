@@ -4,14 +4,17 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from lendmill.jobs import events as jobs
 from lendmill.operators import events
 from lendmill.plans.event_steps import processed_at
+from lendmill.sources.kafka import KafkaLog
+from lendmill.sources.login import Login
 from lendmill.sources.message_log import StoredLog
 from lendmill.streaming import ingest
-from tests import samples
+from tests import fake_broker, samples
 from tests.compare import assert_rows, assert_same, rows_in_order, rows_of
 from tests.samples import DAY, event, iso, message, write_lines
 from tests.stops import stopped
@@ -108,6 +111,27 @@ def test_the_whole_flow_loses_and_doubles_nothing_when_run_again(spark, tmp_path
     assert_rows(table.select("application_id"), [("a",), ("a",), ("a",), ("b",)])
 
 
+def test_events_pass_through_a_broker_into_the_flat_table(spark, tmp_path):
+    cloudpickle.register_pickle_by_value(fake_broker)
+    spark.dataSource.register(fake_broker.FakeBroker)
+    login = Login(fake_broker.USERNAME, fake_broker.PASSWORD)
+    log = KafkaLog(spark, str(tmp_path / "broker"), "loans", login, connector=fake_broker.FakeBroker.name())
+    checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "flat")
+
+    inbox = write_lines(tmp_path / "in" / "1.jsonl", event("a", decision_status="manual_review"), event("a"))
+    jobs.publish(spark, inbox, log)
+    jobs.flatten(log, checkpoint, output)
+    write_lines(tmp_path / "in" / "2.jsonl", event("b"))
+    jobs.publish_missing(spark, inbox, log)
+    jobs.flatten(log, checkpoint, output)
+
+    assert_rows(log.read().select("msg_offset", "msg_key"), [(0, b"a"), (1, b"a"), (2, b"b")])
+    assert_rows(
+        spark.read.parquet(output).select("kafka_topic", "kafka_offset", "application_id", "decision_status"),
+        [("loans", 0, "a", "manual_review"), ("loans", 1, "a", "approved"), ("loans", 2, "b", "approved")],
+    )
+
+
 def test_compaction_keeps_every_committed_row_and_follows_the_file_size(spark, tmp_path):
     times = [iso(0)] * 300 + [iso(40 * DAY), None]
     log, source = StoredLog(spark, str(tmp_path / "log")), str(tmp_path / "flat")

@@ -76,6 +76,10 @@ def test_filters_reach_the_scan_and_the_rank_limit_comes_before_the_shuffle(plan
         "call_frequency_cap",
         "processing_time_percentiles",
         "customer_overview",
+        "campaign_uplift",
+        "duplicate_applications",
+        "application_version_changes",
+        "review_survival",
     ],
 )
 def test_time_line_reports_form_no_pairs_force_no_broadcast_and_stay_in_the_jvm(plan_of, name):

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendmill.operators import ordered, skew
+from lendmill.operators import bursts, ordered, skew
 from lendmill.operators.frequency_cap import apply_cap
 from lendmill.operators.identity import identity_groups
 from lendmill.operators.percentiles import duration_percentiles
 from lendmill.operators.rows import greatest_per_key
+from lendmill.scratch import materialize
 from tests import samples
-from tests.compare import assert_rows, rows_in_order
+from tests.compare import assert_rows, assert_same, rows_in_order
 
 pytestmark = pytest.mark.usefixtures("cluster_paths")
 
@@ -45,18 +46,36 @@ def test_running_measures_cover_the_earlier_rows_of_the_key(spark, split):
     assert_rows(found, [(*row, *over_earlier(*row[:2])) for row in rows])
 
 
-def test_a_single_key_is_spread_over_all_tasks(spark):
+def test_a_single_key_is_spread_over_all_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(4000).withColumn("key", F.lit("hot"))
     counted = ordered.running(rows, ["key"], ["id"], {"before": (F.sum, F.lit(1))}, skew.busy_keys(rows, ["key"]))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = rows_in_order(counted.select(F.spark_partition_id(), F.col("id") == F.zeroifnull("before")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    placed = rows_in_order(counted.select(F.spark_partition_id(), F.col("id") == F.zeroifnull("before")))
     assert all(correct for _, correct in placed)
     assert max(Counter(placed).values()) < 4000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    rows = spark.createDataFrame([(key,) for key in skewed_keys(Random(7), 600) + ["unlisted"] * 300], "key string")
+    listed = [(key, no) for no, key in enumerate(("hot", None, "k1", "k2", "unused"))]
+    table = materialize(spark.createDataFrame(listed, "key string, no int"), "table")
+    assert_same(skew.look_up(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_a_lookup_spreads_exact_copies_unless_its_table_can_be_broadcast(spark, configure, capsys):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = spark.range(0, 6400, 1, 64).select(F.least("id", F.lit(0)).alias("key"))
+    table = materialize(spark.createDataFrame([(0, "found")], "key int, value string"), "table")
+    placed = rows_in_order(skew.look_up(copies, table, ["key"]).select(F.spark_partition_id(), "value"))
+    assert len(placed) == 6400 and max(Counter(placed).values()) < 6400 / 3
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    skew.look_up(copies, table, ["key"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "salt" not in plan
+
+
 @pytest.mark.parametrize(("later", "same_second"), [(True, True), (True, False), (False, True), (False, False)])
 def test_nearest_match_equals_a_search_through_all_candidates(spark, later, same_second):
     random = Random(3)
@@ -119,3 +138,31 @@ def test_identity_groups_follow_long_chains_and_shared_applications(spark, links
     expected = [(customer, "chain_000", 150) for customer in chain] + [("alone", "alone", 1), ("apart", "apart", 1)]
     expected += [(f"star_{no:02}", "star_00", 40) for no in range(40)]
     assert_rows(identity_groups(rows, links_per_task), expected)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_extended_bursts_equal_a_walk_through_all_events(spark, seed):
+    random = Random(seed)
+    customers = [key or "sparse" for key in skewed_keys(random, 450)]
+    sent = [(key, random.randrange(300) * 600 + random.randrange(2), random.randrange(6)) for key in customers]
+
+    def marks(events):
+        frame = spark.createDataFrame(events, "customer_id string, second int, loan_amount int")
+        named = {"application_id": F.col("loan_amount").cast("string"), "submitted_at": F.timestamp_seconds("second")}
+        return materialize(bursts.marks(frame.withColumns(named)), "marks")
+
+    earlier = marks(sent[:300])
+    known = materialize(bursts.find(earlier), "known")
+    fresh, replaced = bursts.extend(known, earlier, marks(sent[300:]))
+    found = known.join(replaced, bursts.KEY, "left_anti").unionByName(fresh)
+
+    walked = []
+    for customer, second, no in sorted(sent):
+        if not walked or walked[-1][0] != customer or second > walked[-1][1][-1] + bursts.PAUSE_SEC:
+            walked.append((customer, [], set()))
+        walked[-1][1].append(second)
+        walked[-1][2].add(no)
+    assert_rows(
+        found.withColumns({name: F.unix_seconds(name) for name in ("burst_start", "burst_end")}),
+        [(customer, seconds[0], seconds[-1], len(numbers), max(numbers)) for customer, seconds, numbers in walked],
+    )

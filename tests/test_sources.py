@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lendmill import schemas, scratch
+from lendmill import schemas, scratch, storage
 from lendmill.jobs import dashboard
 from lendmill.operators import applications, events
 from lendmill.sources import datasets, deliveries, kafka
@@ -24,16 +24,13 @@ def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int")
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, configure, tmp_path):
     lines = [f" line {no} é," * (no % 4) for no in range(2000)]
     write_lines(tmp_path / "big file.txt", *lines)
     write_lines(tmp_path / "day=2" / "windows.txt", "a\r", "b\r")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"one\ntwo"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    try:
-        found = deliveries.read_lines(spark, str(tmp_path)).select(*schemas.LINE.names)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    found = deliveries.read_lines(spark, str(tmp_path)).select(*schemas.LINE.names)
     expected = [("big file.txt", no, line) for no, line in enumerate(lines, start=1)]
     expected += [("day=2/windows.txt", 1, "a"), ("day=2/windows.txt", 2, "b")]
     assert_rows(found, [*expected, ("packed.txt.gz", 1, "one"), ("packed.txt.gz", 2, "two")])
@@ -67,6 +64,19 @@ def test_a_folder_without_parquet_files_is_an_error(spark, tmp_path, name):
         datasets.read_dataset(spark, str(tmp_path / name))
 
 
+def test_only_an_input_or_a_batch_of_few_files_is_spread(spark, tmp_path):
+    rows = spark.range(1)
+    for no in range(spark.sparkContext.defaultParallelism):
+        write_lines(tmp_path / "many" / f"{no}.txt", "a line")
+    assert datasets.spread_if_small(rows, str(tmp_path)) is rows
+    assert datasets.spread_if_small(rows, str(tmp_path), max_files=1) is not rows
+    assert datasets.spread_if_small(rows, str(tmp_path / "*" / "0.txt")) is not rows
+
+
+def test_size_settings_are_read_in_any_unit():
+    assert [storage.parse_size(text) for text in ("-1", "10485760b", "64m", "2GB")] == [-1, 10 << 20, 64 << 20, 2 << 30]
+
+
 def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
     write_lines(tmp_path / "report" / "notes.txt", "keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -20,6 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         list_queries()
         return SUCCEEDED
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("lendmill").setLevel(logging.INFO)
     spark = build_session(f"lendmill {args.command}", dict(args.settings))
     try:
         return COMMANDS[args.command].run(spark, args) or SUCCEEDED

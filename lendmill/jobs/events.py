@@ -32,7 +32,7 @@ class Resumed(NamedTuple):
 
 def checked_lines(spark: SparkSession, input_path: str) -> DataFrame:
     """Check the lines of JSON-lines files once and store the outcome; see ``event_lines.check``."""
-    return materialize(event_lines.check(deliveries.read_lines(spark, input_path)), "checked")
+    return deliveries.store_lines(spark, input_path, event_lines.check)
 
 
 def publish(spark: SparkSession, input_path: str, log: MessageLog, sent: DataFrame | None = None) -> DataFrame:

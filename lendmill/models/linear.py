@@ -6,15 +6,17 @@ gradient methods need dozens.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.scratch import cached
 
-_NUMBER, _TERMS, _LABEL = "_number_", "_terms", "_label"
+# The prefixes of a model's input columns. A term is a category's name together with its value.
+_NUMBER, _TERM = "_number_", "_term_"
+_LABEL = "_label"
 
 # Only the most frequent category values get a coefficient; the others are scored like an unseen one.
 _MAX_TERMS = 256
@@ -33,37 +35,49 @@ def standardized(value: Column, typical: float, spread: float) -> Column:
 
 def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Mapping[str, Column]) -> DataFrame:
     """Add the inputs that ``fit`` and ``predict`` read. A null category is a value of its own."""
-    terms = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()))
-    return rows.withColumns({_TERMS: terms, **{f"{_NUMBER}{no}": number for no, number in enumerate(numbers)}})
+    terms = {_TERM + name: F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()}
+    return rows.withColumns({**{f"{_NUMBER}{no}": number for no, number in enumerate(numbers)}, **terms})
 
 
 def fit(featured: DataFrame, label: Column, family: str) -> PipelineModel:
     """Fit a ``binomial`` (probability) or ``gaussian`` model of ``label``."""
-    numbers = [name for name in featured.columns if name.startswith(_NUMBER)]
-    observed = featured.select(_TERMS, *numbers, label.cast("double").alias(_LABEL))
-    stages = [
-        CountVectorizer(inputCol=_TERMS, outputCol="_indicators", vocabSize=_MAX_TERMS),
-        VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="_features"),
-    ]
-    with cached(observed.union(_laplace_prior(observed))) as examples:
-        shrinkage = _SHRINKAGE_EXAMPLES / examples.count()
-        encoder = Pipeline(stages=stages).fit(examples)
-        regression = GeneralizedLinearRegression(
-            featuresCol="_features",
-            labelCol=_LABEL,
-            predictionCol="_prediction",
-            family=family,
-            regParam=shrinkage,
-            tol=1e-3,
-        )
-        with cached(encoder.transform(examples).select("_features", _LABEL)) as encoded:
-            return PipelineModel([*encoder.stages, regression.fit(encoded)])
+    numbers, terms = _inputs(featured, _NUMBER), _inputs(featured, _TERM)
+    observed = featured.select(F.array(*terms).alias("terms"), *numbers, label.cast("double").alias(_LABEL))
+    examples = observed.union(_laplace_prior(observed))
+    encoder = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(_frequent_terms(examples), inputCol="terms", outputCol="indicators"),
+            VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
+        ]
+    )
+    with cached(encoder.transform(examples).select("features", _LABEL)) as encoded:
+        shrinkage = _SHRINKAGE_EXAMPLES / encoded.count()
+        regression = GeneralizedLinearRegression(labelCol=_LABEL, family=family, regParam=shrinkage, tol=1e-3)
+        return PipelineModel([*encoder.stages, regression.fit(encoded)])
 
 
 def predict(model: PipelineModel, featured: DataFrame, name: str) -> DataFrame:
-    """Replace the model's inputs by its prediction, as the column ``name``."""
-    kept = [column for column in featured.columns if column != _TERMS and not column.startswith(_NUMBER)]
-    return model.transform(featured).select(*kept, F.col("_prediction").alias(name))
+    """Replace the model's inputs by its prediction, as the column ``name``.
+
+    The coefficients are written into a column expression, which is several times faster than building vectors.
+    """
+    vectorizer, _, regression = model.stages
+    numbers, terms = _inputs(featured, _NUMBER), _inputs(featured, _TERM)
+    coefficients = regression.coefficients.toArray().tolist()
+    by_term = F.map_from_arrays(F.lit(vectorizer.vocabulary), F.lit(coefficients[len(numbers) :]))
+    effects = [F.col(number) * coefficient for number, coefficient in zip(numbers, coefficients)]
+    total = sum([*effects, *(F.zeroifnull(by_term[F.col(term)]) for term in terms)], F.lit(regression.intercept))
+    prediction = 1 / (1 + F.exp(-total)) if regression.getFamily() == "binomial" else total
+    return featured.withColumn(name, prediction).drop(*numbers, *terms)
+
+
+def _inputs(featured: DataFrame, prefix: str) -> list[str]:
+    return [name for name in featured.columns if name.startswith(prefix)]
+
+
+def _frequent_terms(examples: DataFrame) -> list[str]:
+    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(_MAX_TERMS)]
 
 
 def _laplace_prior(examples: DataFrame) -> DataFrame:

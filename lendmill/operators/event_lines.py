@@ -33,12 +33,12 @@ def check(lines: DataFrame) -> DataFrame:
     )
     key = json_text.sealed_part(sealed, _KEY_PATH, "string")
     parsed = computed_once(lines, "_sealed", json_text.parse_sealed(text))
-    return parsed.select(*schemas.LINE.names, reason.alias("reason"), key.alias("message_key"))
+    return parsed.withColumns({"reason": reason, "message_key": key}).drop("_sealed")
 
 
 def invalid(checked: DataFrame) -> DataFrame:
     """The checked lines that would stop publication."""
-    return checked.where(F.col("reason").isNotNull()).drop("message_key")
+    return checked.where(F.col("reason").isNotNull()).select(*schemas.LINE.names, "reason")
 
 
 def publishable(checked: DataFrame) -> DataFrame:

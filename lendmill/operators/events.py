@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lendmill import schemas
 from lendmill.functions import json_text, times
-from lendmill.operators.rows import computed_once, greatest_per_key
+from lendmill.operators.rows import computed_once, greatest_per_key, hash_first
 
 # The columns of an event and their paths in the JSON object.
 EVENT_PATHS = {
@@ -130,7 +130,7 @@ def nest(flat: DataFrame) -> DataFrame:
     document = F.struct(F.col("document_type").alias("type"), F.col("document_status").alias("status"))
     events = (
         flat.where(F.col("application_id").isNotNull())
-        .groupBy(*FLAT_POSITION, *repeated)
+        .groupBy(*hash_first(*FLAT_POSITION), *repeated)
         .agg(F.sort_array(F.collect_list(F.when(F.col("documents_count") > 0, document))).alias("documents"))
         .withColumn("submitted_at", times.format_iso_time(F.col("submitted_at")))
     )

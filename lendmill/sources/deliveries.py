@@ -8,6 +8,7 @@ An input path may be
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -49,14 +50,18 @@ def stream_csv_records(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line verbatim, with the columns of ``schemas.LINE`` and the ``part_no`` it came in.
+    """Every line verbatim, with the columns of ``schemas.LINE`` and the ``part_no`` it came in."""
+    return _archived_lines(spark, path) if _is_archive(path) else store_lines(spark, path, lambda lines: lines)
+
+
+def store_lines(spark: SparkSession, path: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stored copy of ``read_lines`` with the columns that ``derive`` computes from each ``line_text``.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the lines
     of the blocks before, so no task sees a whole file and the text is never shuffled by file.
     """
     if _is_archive(path):
-        archived = _load(spark.read.format("parquet").schema(schemas.LINE), path)
-        return datasets.spread_if_small(archived, path).withColumn("part_no", F.lit(1))
+        return materialize(derive(_archived_lines(spark, path)), "lines")
     files = _load(spark.read.format("text").option("recursiveFileLookup", True), path)
     block = ("file_path", "file_block_start")
     scanned = files.select(
@@ -64,7 +69,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("scan_no"),
         F.col("value").alias("line_text"),
     )
-    scanned = materialize(scanned, "lines")
+    scanned = materialize(derive(scanned), "lines")
     in_file = Window.partitionBy("file_name")
     blocks = (
         scanned.groupBy(*block)
@@ -77,9 +82,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.dense_rank().over(in_file.orderBy("file_path")).alias("part_no"),
         )
     )
-    return scanned.join(materialize(blocks, "blocks"), list(block)).select(
-        "file_name", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line_text", "part_no"
-    )
+    placed = scanned.join(materialize(blocks, "blocks"), list(block))
+    return placed.withColumn("line_no", F.col("scan_no") + F.col("shift")).drop(*block, "scan_no", "shift")
 
 
 def unpack(lines: DataFrame, folder: str, headed: bool, part_lines: int = 200_000) -> None:
@@ -109,6 +113,11 @@ def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _archived_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = _load(spark.read.format("parquet").schema(schemas.LINE), path)
+    return datasets.spread_if_small(lines, path).withColumn("part_no", F.lit(1))
+
+
 def _load(reader: DataFrameReader, path: str) -> DataFrame:
     try:
         return reader.load(path)

@@ -14,6 +14,9 @@ from lendmill.operators.rows import greatest_per_key, join_null_safe
 
 _VERSION, _REMOVED = "_version", "_removed"
 
+# The base is rewritten only for changes of at least this share of its size.
+_FOLD_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -30,8 +33,8 @@ class KeyedTable:
 
     Every write goes to a new folder below ``data`` and takes effect when a small file below
     ``versions`` names it, so a job that stops midway leaves the table as it was. After
-    ``max_changes`` upserts the changes are folded into a new base. One job writes at a time; any
-    number may read. An existing table remembers its keys.
+    ``max_changes`` upserts the changes are merged into one or, once they are large, into a new base.
+    One job writes at a time; any number may read. An existing table remembers its keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_changes: int = 32):
@@ -57,16 +60,11 @@ class KeyedTable:
         version = self._latest()
         if version is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        base = self._scan(schema, [version.base])
+        base = self._scan(StructType.fromJson(version.schema), [version.base])
         if not version.changes:
             return base
-        marked = StructType(list(schema)).add(_REMOVED, "boolean").add(_VERSION, "integer")
-        changes = self._scan(marked, version.changes)
-        untouched = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(version.changes) > 1:
-            changes = greatest_per_key(changes, self.keys, [_VERSION])
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION))
+        untouched = join_null_safe(base, self._scan(base.schema, version.changes), self.keys, "left_anti")
+        return untouched.unionByName(self._net_changes(version).where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION))
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows``, one per key, the whole table, creating it if it is absent."""
@@ -96,9 +94,10 @@ class KeyedTable:
         number = version.number + 1
         folders = [*version.changes, self._write(changes.withColumn(_VERSION, F.lit(number)), number)]
         batch_no = version.batch_no if batch_no is None else batch_no
-        self._commit(_Version(number, self.keys, version.schema, version.base, folders, batch_no))
+        changed = _Version(number, self.keys, version.schema, version.base, folders, batch_no)
+        self._commit(changed)
         if len(folders) >= self.max_changes:
-            self.replace(self.read(), batch_no)
+            self._fold(changed)
 
     def report_folder(self) -> str:
         """Where a job keeps the reports and quarantined rows that belong to the table's next version."""
@@ -111,6 +110,22 @@ class KeyedTable:
         names = storage.list_names(self.spark, storage.child(self.path, "data"))
         return [storage.child(self.path, "data", name) for name in names if name not in used]
 
+    def _net_changes(self, version: _Version) -> DataFrame:
+        marked = StructType.fromJson(version.schema).add(_REMOVED, "boolean").add(_VERSION, "integer")
+        changes = self._scan(marked, version.changes)
+        return greatest_per_key(changes, self.keys, [_VERSION]) if len(version.changes) > 1 else changes
+
+    def _fold(self, version: _Version) -> None:
+        if sum(map(self._size, version.changes)) >= _FOLD_SHARE * self._size(version.base):
+            self.replace(self.read(), version.batch_no)
+        else:
+            number = version.number + 1
+            merged = self._write(self._net_changes(version), number)
+            self._commit(_Version(number, self.keys, version.schema, version.base, [merged], version.batch_no))
+
+    def _size(self, folder: str) -> int:
+        return storage.size_bytes(self.spark, storage.child(self.path, "data", folder))
+
     def _latest(self) -> _Version | None:
         folder = storage.child(self.path, "versions")
         names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]

@@ -1,5 +1,7 @@
 """Running a stream until its source is drained, so that a restart neither loses nor doubles rows."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,6 +24,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def append_to_parquet(rows: DataFrame, checkpoint: str, output: str) -> None:
     """Append a stream to a Parquet folder. Its commit log hides the files of unfinished batches."""
@@ -67,12 +71,14 @@ def read_batches(spark: SparkSession, dataset: str, schema: StructType) -> DataF
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, output: str) -> None:
     _require_pair(spark, checkpoint, output)
+    started = time.monotonic()
     with _state_on_disk(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    _log.info("The stream into %s has caught up after %.1f seconds", output, time.monotonic() - started)
 
 
 def _require_pair(spark: SparkSession, checkpoint: str, output: str) -> None:

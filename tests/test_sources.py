@@ -118,6 +118,17 @@ def test_a_keyed_table_folds_its_changes_and_leaves_earlier_readers_alone(spark,
     assert_rows(first, [("a", 1), ("b", 1), (None, 1)])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    (base,) = (tmp_path / "data").iterdir()
+    table.upsert(pairs(spark, ("1", 1), ("2", 1)), replacing=pairs(spark, ("3", 0)))
+    table.upsert(pairs(spark, ("2", 2)))
+    table.upsert(pairs(spark, ("1", 3)), batch_no=7)
+    assert_rows(table.read().where(F.col("key").isin("1", "2", "3", "4")), [("1", 3), ("2", 2), ("4", 0)])
+    assert table.holds_batch(7) and len(table.unused_folders()) == 4 and str(base) not in table.unused_folders()
+
+
 def test_a_keyed_table_refuses_other_keys_and_other_columns(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, ("a", 1)))

@@ -17,7 +17,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == _LIST_QUERIES:
-        list_queries()
+        list_queries(args.names)
         return SUCCEEDED
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lendmill").setLevel(logging.INFO)
@@ -38,5 +38,6 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=summary, description=command.description)
         for option in (*command.options, *options.COMMON):
             subcommand.add_argument(option, **options.DEFINITIONS[option])
-    subcommands.add_parser(_LIST_QUERIES, help=list_queries.__doc__)
+    listing = subcommands.add_parser(_LIST_QUERIES, help=list_queries.__doc__, description=list_queries.__doc__)
+    listing.add_argument("names", nargs="*", **options.DEFINITIONS["name"])
     return parser

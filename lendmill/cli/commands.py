@@ -2,21 +2,22 @@
 
 import inspect
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import schemas
 from lendmill.cli import options
-from lendmill.jobs import applications, calls, dashboard, events, scoring
+from lendmill.jobs import applications, calls, dashboard, events, incremental, scoring
+from lendmill.operators import audits, event_lines
 from lendmill.operators import calls as call_checks
-from lendmill.operators import event_lines
 from lendmill.plans.catalog import QUERIES
+from lendmill.scratch import materialize
 from lendmill.sources import datasets
 from lendmill.streaming import ingest, patterns, state
 
-# Exit statuses; 2 is for a wrong command line. After INPUT_REFUSED, the job has done all that it could.
+# Exit statuses; 2 is for a wrong command line. INPUT_REFUSED means that the job finished but found faulty data.
 SUCCEEDED, FAILED, INPUT_REFUSED = 0, 1, 3
 
 Job = Callable[[SparkSession, Namespace], int | None]
@@ -95,16 +96,24 @@ def merge_applications(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("--source", "--output")
-def start_daily_mart(spark: SparkSession, args: Namespace) -> None:
-    """Start the incremental daily mart from a stored history."""
-    _print_counts({args.output: applications.store_daily_mart(datasets.read_dataset(spark, args.source), args.output)})
+def repair_applications(spark: SparkSession, args: Namespace) -> None:
+    """Copy a stored history with oddly written times and categories mended."""
+    repaired = applications.repair(spark, args.source, args.output)
+    _show(args, "Rows by repair", repaired.groupBy("repaired_columns").count().orderBy("repaired_columns"))
 
 
-@_command("--input", "--output")
-def refresh_daily_mart(spark: SparkSession, args: Namespace) -> None:
-    """Add application CSV files to the incremental daily mart."""
-    mart = applications.refresh_daily_mart(spark, args.input, args.output)
-    _show(args, "Refreshed days", mart.where("refreshed").drop("refreshed").orderBy("event_date"))
+@_command("--source", "--output", "--marts")
+def start_marts(spark: SparkSession, args: Namespace) -> None:
+    """Start the incremental marts from a stored history."""
+    history = datasets.read_dataset(spark, args.source)
+    _print_counts(incremental.start_marts(history, args.output, options.chosen_marts(args)))
+
+
+@_command("--input", "--output", "--marts")
+def refresh_marts(spark: SparkSession, args: Namespace) -> None:
+    """Add application CSV files to the incremental marts, recomputing only the groups that they touch."""
+    for name, mart in incremental.refresh_marts(spark, args.input, args.output, options.chosen_marts(args)).items():
+        _show(args, f"Refreshed in {name}", mart.where("refreshed").drop("refreshed"))
 
 
 @_command("--landing", "--checkpoint", "--output", "--max-files")
@@ -150,6 +159,25 @@ def snapshot_calls(spark: SparkSession, args: Namespace) -> None:
     _print_counts({calls.SNAPSHOT: calls.snapshot(spark, options.calls_table(args), args.output)})
 
 
+@_command("--table", "--snapshot", "--jdbc-url", "--split-at")
+def verify_snapshot(spark: SparkSession, args: Namespace) -> int:
+    """List the calls in which the table differs from its CSV snapshot."""
+    return _report_differences(args, calls.verify_snapshot(spark, options.calls_table(args), args.snapshot))
+
+
+@_command("--before", "--after", "--key", "--save-to")
+def compare_tables(spark: SparkSession, args: Namespace) -> int:
+    """List the keys that are inserted, deleted or updated between any two tables with the same columns."""
+    before, after = (datasets.read_dataset(spark, location) for location in (args.before, args.after))
+    return _report_differences(args, audits.differences(before, after, args.key), args.save_to)
+
+
+def _report_differences(args: Namespace, found: DataFrame, save_to: str | None = None) -> int:
+    found = datasets.write_parquet(found, save_to, "differences") if save_to else materialize(found, "differences")
+    _print_counts({"differences": found})
+    return _show_faults(args, "Differences", found)
+
+
 @_command("--input")
 def validate_events(spark: SparkSession, args: Namespace) -> int:
     """List the lines of JSON-lines files that would stop their publication."""
@@ -180,7 +208,7 @@ def events_to_table(spark: SparkSession, args: Namespace) -> int:
 @_command(*options.LOG, "--output", "--segment-messages")
 def segment_log(spark: SparkSession, args: Namespace) -> None:
     """Copy a log into a new stored log of small files in offset order, which a stream can take in small batches."""
-    copy = events.segment(spark, options.message_log(spark, args), args.output, args.segment_messages)
+    copy = events.segment(spark, options.existing_log(spark, args), args.output, args.segment_messages)
     _print_counts({args.output: copy.read()})
 
 
@@ -226,6 +254,27 @@ def enrich_events(spark: SparkSession, args: Namespace) -> None:
     ingest.enrich_with_history(_messages(spark, args), history, args.checkpoint, args.output)
 
 
+@_command(*options.LOG, "--events")
+def audit_events(spark: SparkSession, args: Namespace) -> int:
+    """Check that the flat table holds each event of the log exactly once."""
+    report = events.audit(spark, options.existing_log(spark, args), args.events).orderBy(*schemas.LOG_PARTITION)
+    _show(args, "Complete partitions", report.where("replay_from IS NULL"))
+    return _show_faults(args, "Incomplete partitions", report.where("replay_from IS NOT NULL"))
+
+
+@_command("--routed")
+def recover_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Flatten the dead letters whose amount or time was merely written another way."""
+    _print_counts({events.RECOVERED: events.recover(spark, args.routed)})
+
+
+@_command("--receipts")
+def list_holes(spark: SparkSession, args: Namespace) -> int:
+    """List the stretches of offsets that a stream had to skip because they were gone from the log."""
+    holes = events.holes(spark, args.receipts)
+    return _show_faults(args, "Holes", holes.orderBy(*schemas.LOG_PARTITION, "first_missing"))
+
+
 @_command("--source", "--output", "--target-file-mib")
 def compact_events(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the flat table's many small files into one folder per month."""
@@ -270,7 +319,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _show(args, args.name, datasets.write_parquet(result, args.save_to, args.name) if args.save_to else result)
 
 
-def list_queries() -> None:
-    """Print every named query with its purpose."""
-    for name, function in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(function)}")
+def list_queries(names: Sequence[str] = ()) -> None:
+    """Print the purpose of every named query, or the full description of the given ones."""
+    for name in names or QUERIES:
+        description = inspect.getdoc(QUERIES[name]).replace("``", "")
+        print(f"{name}: {description if names else description.splitlines()[0]}")

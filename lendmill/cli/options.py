@@ -1,11 +1,13 @@
 """The options that the jobs share, and the sources that they describe."""
 
 from argparse import ArgumentTypeError, Namespace
+from difflib import get_close_matches
 
 from pyspark.sql import SparkSession
 
+from lendmill import storage
 from lendmill.jobs import scoring
-from lendmill.operators import calls
+from lendmill.operators import calls, marts
 from lendmill.plans.catalog import QUERIES
 from lendmill.sources.database import DatabaseTable
 from lendmill.sources.kafka import KafkaLog
@@ -22,6 +24,7 @@ from lendmill.sources.message_log import (
 KAFKA_LOGIN, DATABASE_LOGIN = "LENDMILL_KAFKA", "LENDMILL_DATABASE"
 
 _DATASET = "a Parquet folder, a keyed table or table:NAME"
+_MARTS = [mart.name for mart in marts.MARTS]
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -37,6 +40,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _query_name(text: str) -> str:
+    if text not in QUERIES:
+        closest = ", ".join(get_close_matches(text, QUERIES, cutoff=0))
+        raise ArgumentTypeError(f"there is no query {text}; the closest names are {closest}")
+    return text
+
+
 def _location(purpose: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": purpose}
 
@@ -56,7 +66,14 @@ DEFINITIONS = {
     "--model": _location("the folder of the saved model"),
     "--output": _location("the folder to write to"),
     "--checkpoint": _location("the folder in which the stream remembers its progress; keep it with the output"),
-    "--data": _location("the folder with the six Parquet tables"),
+    "--snapshot": _location("the output folder of snapshot-calls"),
+    "--routed": _location("the output folder of route-dead-letters"),
+    "--receipts": _location("the output folder of flatten-with-receipts"),
+    "--before": _location(f"the earlier table: {_DATASET}"),
+    "--after": _location(f"the later table: {_DATASET}"),
+    "--key": {"required": True, "nargs": "+", "metavar": "COLUMN", "help": "the columns that identify a row"},
+    "--marts": {"nargs": "+", "choices": _MARTS, "default": _MARTS, "help": "the marts to keep (default: all)"},
+    "--data": _location("the folder with the six Parquet tables, or a .json file of their locations by name"),
     "--save-to": {"metavar": "PATH", "help": "store the whole result below this folder"},
     "--log": {"metavar": "PATH", "help": "a message log kept as Parquet files, instead of a broker"},
     "--bootstrap-servers": {
@@ -91,7 +108,7 @@ DEFINITIONS = {
     "--single-file": _flag("write one file per export, through a single task"),
     "--only-missing": _flag("send only the valid lines whose bytes the log lacks, and refuse no file"),
     "--any-order": _flag("send a key's lines to the broker from many tasks at once, giving up their order"),
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a name that list-queries prints"},
+    "name": {"type": _query_name, "metavar": "NAME", "help": "a name that list-queries prints"},
     "--show": {"type": _positive, "default": 40, "metavar": "ROWS", "help": "the most rows to print of a report"},
     "--set": {
         "type": _setting,
@@ -118,6 +135,18 @@ def message_log(spark: SparkSession, args: Namespace, keep_order: bool = True) -
     return KafkaLog(spark, args.bootstrap_servers, args.topic or DEFAULT_TOPIC, login, args.ca_file, keep_order)
 
 
+def existing_log(spark: SparkSession, args: Namespace) -> MessageLog:
+    """The ``message_log`` for a job that only reads it, to which a mistyped folder must not look empty."""
+    if args.log and not storage.exists(spark, args.log):
+        raise FileNotFoundError(f"There is no message log at {args.log}")
+    return message_log(spark, args)
+
+
+def chosen_marts(args: Namespace) -> list[marts.Mart]:
+    """The marts that ``--marts`` names."""
+    return [mart for mart in marts.MARTS if mart.name in args.marts]
+
+
 def calls_table(args: Namespace) -> str | DatabaseTable:
     """The location of the calls or, with ``--jdbc-url``, their table in that database."""
     if not args.jdbc_url:

@@ -1,4 +1,6 @@
-"""The id formats of the lending systems."""
+"""The id formats of the lending systems, and short values that stand for long content."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 SEQUENCE_DIGITS = 9
 CLIENT_PREFIX, CUSTOMER_PREFIX = "client_", "cust_"
 
+# Wide enough to add up a 64-bit hash of any number of rows.
+CHECKSUM_TYPE = "decimal(38, 0)"
+
 
 def sequence_id(prefix: str, number: Column) -> Column:
     """The id of a sequence number, padded with zeros but never cut. A negative number gives null."""
@@ -25,3 +30,9 @@ def customer_of_client(client_id: Column) -> Column:
 def content_digest(content: Column) -> Column:
     """The 32 SHA-256 bytes that stand for a payload in shuffles and in stream state."""
     return F.unhex(F.sha2(content.cast("binary"), 256))
+
+
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A number that stands for a row. Its sum stands for a set of rows, whatever their order."""
+    # The hash skips nulls, so on its own it would not notice a value moving into an empty neighbour.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast(CHECKSUM_TYPE)

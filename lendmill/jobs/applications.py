@@ -1,21 +1,17 @@
 """Jobs on delivered application files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import schemas, storage
-from lendmill.operators import applications, marts, quality
-from lendmill.operators.rows import join_null_safe
+from lendmill.concurrency import map_side_by_side, side_by_side
+from lendmill.operators import applications, marts, quality, repairs
 from lendmill.scratch import cached, materialize
 from lendmill.sources import datasets, deliveries
 from lendmill.sources.keyed_table import KeyedTable
 
-CLEANED, ACCEPTED, QUARANTINE = "applications_cleaned", "accepted", "quarantine"
-
-_DAY = marts.BY_DAY.keys
-
-# Wide enough to add up a 64-bit hash of any number of rows.
-_CHECKSUM = "decimal(38, 0)"
+CLEANED, REPAIRED = "applications_cleaned", "applications_repaired"
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
 def build_marts(spark: SparkSession, input_path: str, output: str, by_month: bool = False) -> dict[str, DataFrame]:
@@ -26,12 +22,13 @@ def build_marts(spark: SparkSession, input_path: str, output: str, by_month: boo
     """
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION).drop("file_name")
     cleaned = datasets.write_parquet(applications.clean(records), output, CLEANED, ["event_month"] if by_month else [])
-    stored = {CLEANED: cleaned}
-    totals = materialize(marts.totals_of_all_marts(cleaned), "totals")
-    for mart in marts.MARTS:
-        rows = marts.from_totals(totals.where(F.col("mart") == mart.name), mart)
-        stored[mart.name] = datasets.write_parquet(rows, output, mart.name)
-    return stored
+    totals = materialize(marts.joint_totals(cleaned, marts.MARTS), "totals")
+
+    def store(mart: marts.Mart) -> tuple[str, DataFrame]:
+        rows = marts.from_totals(marts.own_totals(totals, mart), mart)
+        return mart.name, datasets.write_parquet(rows, output, mart.name)
+
+    return {CLEANED: cleaned, **dict(map_side_by_side(spark, store, marts.MARTS))}
 
 
 def screen(spark: SparkSession, input_path: str, output: str) -> dict[str, DataFrame]:
@@ -46,6 +43,13 @@ def screen(spark: SparkSession, input_path: str, output: str) -> dict[str, DataF
         return {name: datasets.write_parquet(rows, output, name) for name, rows in parts.items()}
 
 
+def repair(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Replace the repaired copy of a stored history below ``output``, and return it. The history stays as it is."""
+    storage.require_apart(spark, source, storage.child(output, REPAIRED))
+    history = datasets.read_dataset(spark, source, schemas.APPLICATION)
+    return datasets.write_parquet(repairs.repair_applications(history), output, REPAIRED)
+
+
 def store_current(history: DataFrame, table_path: str) -> DataFrame:
     """Make the latest version of each application in ``history`` the content of a keyed table."""
     table = KeyedTable(history.sparkSession, table_path, ["application_id"])
@@ -61,47 +65,14 @@ def merge_deliveries(spark: SparkSession, input_path: str, table_path: str) -> D
     """
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION)
     table = KeyedTable(spark, table_path, ["application_id"])
-    _quarantine_unidentified(records, table)
-    delivered = applications.current_rows(records, "delivered")
-    if table.exists():
-        delivered = applications.superseding_rows(materialize(delivered, "delivered"), table.read())
-    table.upsert(delivered)
+    delivered, _ = side_by_side(
+        spark,
+        lambda: materialize(applications.current_rows(records, "delivered"), "delivered"),
+        lambda: _quarantine_unidentified(records, table),
+    )
+    table.upsert(applications.superseding_rows(delivered, table.read()) if table.exists() else delivered)
     return table.read()
 
 
-def store_daily_mart(history: DataFrame, output: str) -> DataFrame:
-    """Start the incremental daily mart below ``output`` afresh from the rows stored so far, and return it."""
-    contributions, mart = _daily_mart_tables(history.sparkSession, output)
-    no_file = {"file_name": F.lit(None).cast("string"), "checksum": F.lit(None).cast(_CHECKSUM)}
-    contributions.replace(marts.totals(applications.clean(history), _DAY).withColumns(no_file))
-    mart.replace(marts.measures(contributions.read(), marts.BY_DAY))
-    return mart.read()
-
-
-def refresh_daily_mart(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Add delivered files to the daily mart, and return it with the days they touched marked ``refreshed``.
-
-    The job records what each file adds to each day, then recomputes those days from the unrounded
-    contributions, so it reads no earlier detail row. A contribution is keyed by its file's name and a
-    checksum of the file's records: applying a file again replaces its contributions instead of adding.
-    """
-    contributions, mart = _daily_mart_tables(spark, output)
-    records = applications.clean(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION))
-    row_hash = F.xxhash64(*schemas.APPLICATION.names).cast(_CHECKSUM)
-    added = marts.totals(records, ["file_name", *_DAY], F.sum(row_hash).alias("checksum"))
-    added = materialize(added.withColumn("checksum", F.sum("checksum").over(Window.partitionBy("file_name"))), "added")
-    contributions.upsert(added)
-
-    touched = added.select(*_DAY, F.lit(True).alias("refreshed"))
-    totals = marts.merge_totals(join_null_safe(contributions.read(), touched, _DAY, "left_semi"), _DAY)
-    mart.upsert(marts.measures(totals, marts.BY_DAY))
-    return join_null_safe(mart.read(), touched.distinct(), _DAY, "left").fillna(False, ["refreshed"])
-
-
-def _daily_mart_tables(spark: SparkSession, output: str) -> tuple[KeyedTable, KeyedTable]:
-    contributions = KeyedTable(spark, storage.child(output, "contributions"), ["file_name", "checksum", *_DAY])
-    return contributions, KeyedTable(spark, storage.child(output, marts.BY_DAY.name), _DAY)
-
-
 def _quarantine_unidentified(rows: DataFrame, table: KeyedTable) -> None:
     datasets.write_parquet(rows.where(F.col("application_id").isNull()), table.report_folder(), QUARANTINE)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import schemas, storage
+from lendmill.concurrency import side_by_side
 from lendmill.operators import calls
+from lendmill.operators.audits import differences
 from lendmill.operators.records import typed_records
 from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
@@ -67,8 +69,11 @@ def upsert(spark: SparkSession, input_path: str, table_path: str) -> Upsert:
     table = KeyedTable(spark, table_path, [calls.KEY])
     stored = table.read()
     keyless = records.where(F.col(calls.KEY).isNull()).select(*schemas.LINE.names)
-    quarantine = datasets.write_parquet(keyless, table.report_folder(), "quarantine")
-    delivered = materialize(calls.latest_records(records, "file_name", "line_no"), "delivered")
+    quarantine, delivered = side_by_side(
+        spark,
+        lambda: datasets.write_parquet(keyless, table.report_folder(), "quarantine"),
+        lambda: materialize(calls.latest_records(records, "file_name", "line_no"), "delivered"),
+    )
     changes = materialize(calls.changes(delivered, stored), "changes")
     table.upsert(changes.drop("change_type"))
     merged = table.read().join(changes.select(calls.KEY, "change_type"), calls.KEY, "left")
@@ -77,12 +82,21 @@ def upsert(spark: SparkSession, input_path: str, table_path: str) -> Upsert:
 
 def snapshot(spark: SparkSession, table: str | DatabaseTable, output: str) -> DataFrame:
     """Replace the CSV copy of a table below ``output``, and return the rows read back from it."""
-    if isinstance(table, DatabaseTable):
-        rows = table.read(spark)
-    else:
+    if isinstance(table, str):
         storage.require_apart(spark, table, storage.child(output, SNAPSHOT))
-        rows = datasets.read_dataset(spark, table)
-    return datasets.write_csv(_declared(rows), output, SNAPSHOT)
+    return datasets.write_csv(_read(spark, table), output, SNAPSHOT)
+
+
+def verify_snapshot(spark: SparkSession, table: str | DatabaseTable, output: str) -> DataFrame:
+    """The calls that the table has gained, lost or changed against its snapshot below ``output``."""
+    path = storage.child(output, SNAPSHOT)
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There is no snapshot below {output}")
+    return differences(datasets.read_csv(spark, path, schemas.CALL), _read(spark, table), [calls.KEY])
+
+
+def _read(spark: SparkSession, table: str | DatabaseTable) -> DataFrame:
+    return _declared(table.read(spark) if isinstance(table, DatabaseTable) else datasets.read_dataset(spark, table))
 
 
 def _declared(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import storage
+from lendmill.concurrency import map_side_by_side
 from lendmill.functions import money
 from lendmill.operators import charts
 from lendmill.operators.rows import union_all
@@ -24,10 +25,11 @@ def export(spark: SparkSession, applications: str, events: str, output: str, sin
         storage.require_apart(spark, applications, storage.child(output, name))
         storage.require_apart(spark, events, storage.child(output, name))
     tables = {name: datasets.read_dataset(spark, source) for name, source in sources.items()}
-    return union_all(
-        export_dataset(rows, output, name, single_file, _control_totals(_CONTROL_AMOUNTS[name]))
-        for name, rows in tables.items()
-    )
+
+    def export_table(name: str) -> DataFrame:
+        return export_dataset(tables[name], output, name, single_file, _control_totals(_CONTROL_AMOUNTS[name]))
+
+    return union_all(map_side_by_side(spark, export_table, tables))
 
 
 def export_dataset(

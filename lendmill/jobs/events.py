@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from lendmill import storage
 from lendmill.functions import times
-from lendmill.operators import event_lines, events
+from lendmill.operators import audits, event_lines, events, offsets, repairs
 from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 from lendmill.sources import datasets, deliveries
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, MessageLog, Offsets, StoredLog
 from lendmill.streaming import ingest
 
-COMPACTED, NESTED = "loan_events_by_month", "loan_events_nested"
+COMPACTED, NESTED, RECOVERED = "loan_events_by_month", "loan_events_nested", "recovered"
 MONTH = "submitted_month"
 
 _log = logging.getLogger(__name__)
@@ -98,6 +98,27 @@ def files_to_table(
     return report
 
 
+def audit(spark: SparkSession, log: MessageLog, flat: str) -> DataFrame:
+    """Check that a stored flat table holds each event of a log exactly once; see ``audits.audit_flat_table``."""
+    return materialize(audits.audit_flat_table(log.read(), datasets.read_dataset(spark, flat)), "audit")
+
+
+def holes(spark: SparkSession, output: str) -> DataFrame:
+    """The stretches of offsets that never reached an output of ``ingest.flatten_with_receipts``."""
+    if not storage.exists(spark, storage.child(output, ingest.RECEIPTS)):
+        raise FileNotFoundError(f"There are no receipts below {output}")
+    return offsets.holes(ingest.read_receipts(spark, output))
+
+
+def recover(spark: SparkSession, output: str) -> DataFrame:
+    """Replace ``recovered`` below an output of ``ingest.route_dead_letters``, and return its flat rows.
+
+    They have the columns of ``flat`` and are kept beside it, so the stream's own tables never change.
+    """
+    letters = ingest.read_dead_letters(spark, output)
+    return datasets.write_parquet(repairs.recover_dead_letters(letters), output, RECOVERED)
+
+
 def compact(spark: SparkSession, source: str, output: str, target_file_mib: float = 128) -> DataFrame:
     """Rewrite a flat table into one folder per month below ``output``, and summarise the result.
 

@@ -1,11 +1,12 @@
 """Customer segments by the mix of products they apply for."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill import schemas
+from lendmill.concurrency import map_side_by_side
 from lendmill.scratch import materialize
 
 SHARES = tuple(f"{product}_share" for product in schemas.PRODUCTS)
@@ -29,9 +30,12 @@ def segment_customers(applications: DataFrame, segments: int = 4, starts: int =
     mixes = materialize(customers.groupBy(*SHARES).count().orderBy(*SHARES), "distinct-mixes").withColumn("mix", mix)
     if mixes.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
-    kmeans = KMeans(
-        k=segments, solver="row", maxIter=100, featuresCol="mix", weightCol="count", predictionCol="segment"
-    )
-    best = min((kmeans.setSeed(seed).fit(mixes) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost)
+
+    def cluster(seed: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+        kmeans = KMeans(k=segments, seed=seed, solver="row", maxIter=100, featuresCol="mix", weightCol="count")
+        return kmeans.setPredictionCol("segment").fit(mixes)
+
+    fits = map_side_by_side(applications.sparkSession, cluster, range(starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(customers.withColumn("mix", mix)).drop("mix")

@@ -40,16 +40,28 @@ def build(cleaned: DataFrame, mart: Mart) -> DataFrame:
     return from_totals(totals(cleaned, mart.keys), mart)
 
 
-def totals(cleaned: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+def totals(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce cleaned applications to additive totals per key."""
-    return cleaned.groupBy(*keys).agg(*_total_columns(), *extra)
+    return cleaned.groupBy(*keys).agg(*_total_columns())
 
 
-def totals_of_all_marts(cleaned: DataFrame) -> DataFrame:
-    """The totals of every mart from a single scan, told apart by the column ``mart``."""
-    keys = [key for mart in MARTS for key in mart.keys]
-    name = F.coalesce(*(F.when(F.grouping(mart.keys[0]) == 0, mart.name) for mart in MARTS))
-    return cleaned.groupingSets([mart.keys for mart in MARTS], *keys).agg(name.alias("mart"), *_total_columns())
+def joint_totals(
+    cleaned: DataFrame, chosen: Sequence[Mart], apart_by: Sequence[str] = (), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The totals of several marts from a single scan, told apart by the column ``mart``.
+
+    ``apart_by`` adds keys to every mart, and ``extra`` adds aggregates.
+    """
+    keys = [*apart_by, *(key for mart in chosen for key in mart.keys)]
+    name = F.coalesce(*(F.when(F.grouping(mart.keys[0]) == 0, mart.name) for mart in chosen))
+    groups = cleaned.groupingSets([(*apart_by, *mart.keys) for mart in chosen], *keys)
+    return groups.agg(name.alias("mart"), *_total_columns(), *extra)
+
+
+def own_totals(joint: DataFrame, mart: Mart) -> DataFrame:
+    """One mart's rows of ``joint_totals``, without the keys of the others."""
+    foreign_keys = (key for other in MARTS if other != mart for key in other.keys)
+    return joint.where(F.col("mart") == mart.name).drop("mart", *foreign_keys)
 
 
 def merge_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

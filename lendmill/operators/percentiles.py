@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.ordered import running
-from lendmill.operators.rows import join_null_safe
+from lendmill.operators.rows import union_all
 from lendmill.operators.skew import busy_keys
 from lendmill.scratch import materialize
 
@@ -19,9 +19,13 @@ PERCENTILES = (50, 90, 99)
 
 def duration_percentiles(rows: DataFrame, keys: Sequence[str], seconds: Column, count_name: str) -> DataFrame:
     """Per key, its rows as ``count_name``, the linearly interpolated ``PERCENTILES`` of ``seconds`` and ``max_sec``."""
-    histogram = materialize(rows.groupBy(*keys, seconds.cast("double").alias("seconds")).count(), "histogram")
-    placed = running(histogram, keys, ["seconds"], {"below": (F.sum, F.col("count"))}, busy_keys(histogram, keys))
+    timed = rows.select(*keys, seconds.cast("double").alias("seconds")).where("seconds IS NOT NULL")
+    histogram = materialize(timed.groupBy(*keys, "seconds").count(), "histogram")
+
+    # A group's size has no ``seconds`` and sorts first, so it reaches every value without a join on a hot key.
     sizes = histogram.groupBy(*keys).agg(F.sum("count").alias(count_name))
+    measures = {"below": (F.sum, F.col("count")), count_name: (F.max, F.col(count_name))}
+    placed = running(union_all([histogram, sizes]), keys, ["seconds"], measures, busy_keys(histogram, keys))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.zeroifnull("below") <= position, F.col("seconds")))
@@ -31,5 +35,5 @@ def duration_percentiles(rows: DataFrame, keys: Sequence[str], seconds: Column,
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return F.least(lower + (upper - lower) * (position - F.floor(position)), upper).alias(f"p{percent}_sec")
 
-    groups = join_null_safe(placed, sizes, keys).groupBy(*keys, count_name)
+    groups = placed.where("seconds IS NOT NULL").groupBy(*keys, count_name)
     return groups.agg(*map(percentile, PERCENTILES), F.max("seconds").alias("max_sec"))

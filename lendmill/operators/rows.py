@@ -43,6 +43,11 @@ def greatest_per_key(
     return grouped.select(*(name if name in keys else f"_greatest.{name}" for name in rows.columns), *aggregates)
 
 
+def changed_columns(old: Column, new: Column, names: Sequence[str]) -> Column:
+    """Those of the ``names`` in which two structs differ, joined by commas. Null equals only null."""
+    return F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in names))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of any kind on equally named keys, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,6 +7,7 @@ from lendmill import schemas
 from lendmill.functions import times
 from lendmill.operators.applications import dated, filings
 from lendmill.operators.ordered import with_previous
+from lendmill.operators.rows import changed_columns
 from lendmill.operators.skew import busy_keys
 from lendmill.scratch import materialize
 
@@ -25,12 +26,11 @@ def version_changes(applications: DataFrame) -> DataFrame:
     compared = [name for name in schemas.APPLICATION.names if name not in (*key, "event_time")]
     versions = dated(applications.dropna(subset=key)).select(*key, "event_timestamp", *compared).distinct()
     linked = with_previous(versions, key, ["event_timestamp", *compared], busy_keys(applications, key))
-    changed = (F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in compared)
     return linked.where(F.col("previous").isNotNull()).select(
         *key,
         F.col("previous.event_timestamp").alias("previous_at"),
         F.col("event_timestamp").alias("changed_at"),
-        F.concat_ws(",", *changed).alias("changed_columns"),
+        changed_columns(F.col("previous"), F.struct(*compared), compared).alias("changed_columns"),
         F.col("previous.decision_status").alias("previous_status"),
         "decision_status",
     )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import schemas
+from lendmill.concurrency import side_by_side
 from lendmill.jobs import applications as jobs
+from lendmill.jobs import incremental
 from lendmill.operators import marts
 from lendmill.operators.applications import latest_versions
 from lendmill.operators.rows import union_all
@@ -52,31 +54,46 @@ def _channel_mart_sql(source: str) -> str:
     return _mart_sql(source, "channel, employee_review_flag", "requested_amount_total, approved_amount_total")
 
 
+_MART_KEYS = ("mart", *(key for mart in marts.MARTS for key in mart.keys))
+
+
+def _all_marts_sql(source: str) -> str:
+    return f"""
+    SELECT {", ".join(_MART_KEYS)}, * EXCLUDE ({", ".join(_MART_KEYS)})
+    FROM (
+        SELECT 'agg_by_region_product' AS mart, * FROM ({_region_product_mart_sql(source)})
+        UNION ALL BY NAME SELECT 'agg_by_day' AS mart, * FROM ({_daily_mart_sql(source)})
+        UNION ALL BY NAME SELECT 'agg_by_channel' AS mart, * FROM ({_channel_mart_sql(source)}))"""
+
+
+def _all_marts(stored: dict[str, DataFrame]) -> DataFrame:
+    rows = union_all(stored[mart.name].withColumn("mart", F.lit(mart.name)) for mart in marts.MARTS)
+    return rows.select(*_MART_KEYS, *(name for name in rows.columns if name not in _MART_KEYS))
+
+
 _LATEST_FIRST_SQL = f"{valid_time_sql('event_time')} DESC NULLS LAST"
 _GREATEST_FIRST_SQL = ", ".join(f"{name} DESC NULLS LAST" for name in schemas.APPLICATION.names)
 
 
 def applications_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the delivered CSV files into a cleaned table and three marts, and return all stored mart rows."""
+    """Turn the delivered CSV files into a cleaned table and three marts, and return all stored mart rows.
+
+    One row per stored mart row, named by ``mart``; the keys and measures that its mart lacks are null. Every record
+    counts, repeats included.
+    """
     files = tables.unpacked_files(spark, data_dir, "application_lines")
-    stored = jobs.build_marts(spark, files, scratch_folder(spark, "marts"))
-    rows = union_all(stored[mart.name].withColumn("mart", F.lit(mart.name)) for mart in marts.MARTS)
-    keys = ["mart", *(key for mart in marts.MARTS for key in mart.keys)]
-    return rows.select(*keys, *(name for name in rows.columns if name not in keys))
+    return _all_marts(jobs.build_marts(spark, files, scratch_folder(spark, "marts")))
 
 
-APPLICATIONS_BATCH_JOB_SQL = f"""
-    WITH delivered AS {DELIVERED_APPLICATIONS_SQL}
-    SELECT mart, region_code, product_type, risk_level, event_date, channel, employee_review_flag,
-        * EXCLUDE (mart, region_code, product_type, risk_level, event_date, channel, employee_review_flag)
-    FROM (
-        SELECT 'agg_by_region_product' AS mart, * FROM ({_region_product_mart_sql("delivered")})
-        UNION ALL BY NAME SELECT 'agg_by_day' AS mart, * FROM ({_daily_mart_sql("delivered")})
-        UNION ALL BY NAME SELECT 'agg_by_channel' AS mart, * FROM ({_channel_mart_sql("delivered")}))"""
+APPLICATIONS_BATCH_JOB_SQL = f"WITH delivered AS {DELIVERED_APPLICATIONS_SQL} {_all_marts_sql('delivered')}"
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered CSV files under the declared schema; a bad field is null and its row stays."""
+    """Read the delivered CSV files under the declared schema; a bad field is null and its row stays.
+
+    Each file's first non-blank line is its header. Fields bind by position, text is not trimmed, and extra fields
+    are dropped.
+    """
     files = tables.unpacked_files(spark, data_dir, "application_lines")
     return deliveries.read_csv_records(spark, files, schemas.APPLICATION).drop("file_name")
 
@@ -85,7 +102,10 @@ CSV_SCAN_TYPED_SQL = f"SELECT * FROM {DELIVERED_APPLICATIONS_SQL}"
 
 
 def applications_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every application with missing measures as zero, its parsed times and its decision flags."""
+    """Every application with missing measures as zero, its parsed times and its decision flags.
+
+    No row is dropped or merged. An ``event_time`` in any but its exact format leaves the three time columns null.
+    """
     return tables.cleaned(spark, data_dir)
 
 
@@ -93,7 +113,11 @@ APPLICATIONS_CLEANED_SQL = f"SELECT * FROM {CLEANED_SQL}"
 
 
 def agg_by_region_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, decisions and amounts by region, product and risk level."""
+    """Volume, decisions and amounts by region, product and risk level.
+
+    Counts are of rows, not of distinct ids. A missing amount or processing time counts as zero and a missing score
+    is skipped. Amounts and means are rounded half-up to two places, the approval rate to four.
+    """
     return marts.build(tables.cleaned(spark, data_dir), marts.BY_REGION_PRODUCT)
 
 
@@ -101,7 +125,10 @@ AGG_BY_REGION_PRODUCT_SQL = _region_product_mart_sql("applications")
 
 
 def agg_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, decisions and amounts by day, in date order with the undated rows first."""
+    """Volume, decisions and amounts by day, in date order with the undated rows first.
+
+    The measures are those of ``agg_by_region_product`` without the mean amounts. A day without rows is absent.
+    """
     return marts.build(tables.cleaned(spark, data_dir), marts.BY_DAY)
 
 
@@ -109,7 +136,11 @@ AGG_BY_DAY_SQL = f"{_daily_mart_sql('applications')} ORDER BY event_date NULLS F
 
 
 def agg_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decisions, mean amounts and processing time by channel and employee review."""
+    """Decisions, mean amounts and processing time by channel and employee review.
+
+    The measures are those of ``agg_by_region_product`` without the totals. A missing flag is a group apart from
+    false.
+    """
     return marts.build(tables.cleaned(spark, data_dir), marts.BY_CHANNEL)
 
 
@@ -117,7 +148,11 @@ AGG_BY_CHANNEL_SQL = _channel_mart_sql("applications")
 
 
 def applications_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of each application and the number of rows in its history."""
+    """The current row of each application and the number of rows in its history.
+
+    The latest valid time wins and ties go to the greatest row, so the order of the rows never matters. Rows without
+    an id are left out.
+    """
     return latest_versions(tables.applications(spark, data_dir, spread=True))
 
 
@@ -129,7 +164,11 @@ APPLICATIONS_LATEST_VERSION_SQL = f"""
 
 
 def application_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of which columns changed from each version of an application to the next."""
+    """An audit trail of which columns changed from each version of an application to the next.
+
+    One row per version after the first. A repeated row is no new version, and rows without a valid time are left
+    out.
+    """
     return version_changes(tables.applications(spark, data_dir))
 
 
@@ -151,10 +190,18 @@ APPLICATION_VERSION_CHANGES_SQL = f"""
 
 
 def applications_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current applications, upsert the delivered files and return the table with each row's origin."""
+    """Store the current applications, upsert the delivered files and return the table with each row's origin.
+
+    One row per id. The latest valid time wins, so a late, older version overwrites nothing; at equal times a
+    delivered row beats a stored one. Rows without an id are quarantined.
+    """
     table = scratch_folder(spark, "current-applications")
-    jobs.store_current(tables.applications(spark, data_dir), table)
-    return jobs.merge_deliveries(spark, tables.unpacked_files(spark, data_dir, "application_lines"), table)
+    files, _ = side_by_side(
+        spark,
+        lambda: tables.unpacked_files(spark, data_dir, "application_lines"),
+        lambda: jobs.store_current(tables.applications(spark, data_dir), table),
+    )
+    return jobs.merge_deliveries(spark, files, table)
 
 
 APPLICATIONS_MERGE_DELIVERIES_SQL = f"""
@@ -169,10 +216,14 @@ APPLICATIONS_MERGE_DELIVERIES_SQL = f"""
 
 
 def daily_mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily mart, add the delivered files to it and mark the days that were recomputed."""
-    output = scratch_folder(spark, "daily-mart")
-    jobs.store_daily_mart(tables.applications(spark, data_dir), output)
-    return jobs.refresh_daily_mart(spark, tables.path(data_dir, "application_lines"), output)
+    """Store the daily mart, add the delivered files to it and mark the days that were recomputed.
+
+    The result equals ``agg_by_day`` over the history and the delivery together. ``refreshed`` is true for the days
+    on which a delivered record falls, however late it is.
+    """
+    output, delivery = scratch_folder(spark, "daily-mart"), tables.location(spark, data_dir, "application_lines")
+    incremental.start_marts(tables.applications(spark, data_dir), output, [marts.BY_DAY])
+    return incremental.refresh_marts(spark, delivery, output, [marts.BY_DAY])[marts.BY_DAY.name]
 
 
 DAILY_MART_INCREMENTAL_REFRESH_SQL = f"""
@@ -181,3 +232,23 @@ DAILY_MART_INCREMENTAL_REFRESH_SQL = f"""
     SELECT mart.*, coalesce(refreshed, false) AS refreshed
     FROM ({_daily_mart_sql("(SELECT * FROM applications UNION ALL SELECT * FROM delivered)")}) AS mart
     LEFT JOIN touched ON mart.event_date IS NOT DISTINCT FROM touched.event_date"""
+
+
+def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all three marts, add the delivered files to them and mark the groups that were recomputed.
+
+    The rows are laid out as in ``applications_batch_job`` and equal marts built from the history and the delivery
+    together.
+    """
+    output = scratch_folder(spark, "marts")
+    incremental.start_marts(tables.applications(spark, data_dir), output)
+    return _all_marts(incremental.refresh_marts(spark, tables.location(spark, data_dir, "application_lines"), output))
+
+
+MARTS_INCREMENTAL_REFRESH_SQL = f"""
+    WITH delivered AS {DELIVERED_APPLICATIONS_SQL},
+        together AS (SELECT * FROM applications UNION ALL SELECT * FROM delivered)
+    SELECT whole.*, touched.mart IS NOT NULL AS refreshed
+    FROM ({_all_marts_sql("together")}) AS whole
+    LEFT JOIN ({_all_marts_sql("delivered")}) AS touched
+        ON {" AND ".join(f"whole.{key} IS NOT DISTINCT FROM touched.{key}" for key in _MART_KEYS)}"""

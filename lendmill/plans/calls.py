@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmill import schemas
 from lendmill.jobs import calls as jobs
 from lendmill.operators import calls
+from lendmill.operators.audits import differences
 from lendmill.plans import tables
 from lendmill.plans.sql_views import CALL_COLUMNS_SQL, CALL_RECORDS_SQL
 from lendmill.scratch import scratch_folder
@@ -12,7 +13,11 @@ from lendmill.sources.keyed_table import KeyedTable
 
 
 def calls_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files that respect the key into a new table, and return the table."""
+    """Load the delivered files that respect the key into a new table, and return the table.
+
+    A file with a missing or repeated ``call_id`` is refused whole. Where loaded files share an id, the greatest
+    file name wins.
+    """
     return jobs.load(spark, tables.unpacked_files(spark, data_dir, "call_lines"), scratch_folder(spark, "calls")).table
 
 
@@ -24,11 +29,19 @@ CALLS_LOAD_JOB_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY file_name DESC) = 1"""
 
 
-def calls_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered calls into a copy of the table, and return it with what happened to each row."""
+def _stored_copy(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = KeyedTable(spark, scratch_folder(spark, "calls"), [calls.KEY])
     table.replace(tables.calls(spark, data_dir))
-    return jobs.upsert(spark, tables.path(data_dir, "call_lines"), table.path).table
+    return table
+
+
+def calls_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered calls into a copy of the table, and return it with what happened to each row.
+
+    The last delivered line of an id replaces its row whole, and lines without an id are quarantined.
+    ``change_type`` is ``inserted``, ``updated`` or ``unchanged``.
+    """
+    return jobs.upsert(spark, tables.location(spark, data_dir, "call_lines"), _stored_copy(spark, data_dir).path).table
 
 
 CALLS_UPSERT_JOB_SQL = f"""
@@ -44,17 +57,44 @@ CALLS_UPSERT_JOB_SQL = f"""
     SELECT *, 'unchanged' FROM calls ANTI JOIN delivered USING (call_id)"""
 
 
+def calls_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which calls and columns the delivered files change, found by comparing the table before and after.
+
+    One row per call that differs. ``changed_columns`` is filled for an update. A consumer of the table can apply
+    these rows instead of copying it again.
+    """
+    table = _stored_copy(spark, data_dir)
+    before = table.read()
+    jobs.upsert(spark, tables.location(spark, data_dir, "call_lines"), table.path)
+    return differences(before, table.read(), [calls.KEY])
+
+
+CALLS_TABLE_DIFF_SQL = f"""
+    SELECT call_id, change_type, if(change_type = 'updated', concat_ws(',',
+        {", ".join(f"if(merged.{name} IS DISTINCT FROM calls.{name}, '{name}', NULL)" for name in schemas.CALL.names)}
+    ), NULL) AS changed_columns
+    FROM ({CALLS_UPSERT_JOB_SQL}) AS merged LEFT JOIN calls USING (call_id)
+    WHERE change_type != 'unchanged'"""
+
+
 def calls_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the table to CSV files and return the copy as it reads back."""
-    return jobs.snapshot(spark, tables.path(data_dir, "calls"), scratch_folder(spark, "snapshot"))
+    """Copy the table to CSV files and return the copy as it reads back.
+
+    Null, empty text and the text NULL stay apart, and quotes, line breaks and surrounding spaces survive.
+    """
+    return jobs.snapshot(spark, tables.location(spark, data_dir, "calls"), scratch_folder(spark, "snapshot"))
 
 
 CALLS_SNAPSHOT_JOB_SQL = "SELECT * FROM calls"
 
 
 def calls_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's missing, repeated and already stored keys, and whether it can be loaded."""
-    return jobs.check_delivery(spark, tables.path(data_dir, "call_lines"), tables.path(data_dir, "calls"))
+    """Each delivered file's missing, repeated and already stored keys, and whether it can be loaded.
+
+    One row per file, even one without records. A repeated key is *conflicting* if its records differ. Only missing
+    and repeated keys stop a load.
+    """
+    return jobs.check_delivery(spark, tables.location(spark, data_dir, "call_lines"), tables.location(spark, data_dir, "calls"))
 
 
 CALLS_KEY_VIOLATIONS_SQL = f"""
@@ -80,7 +120,10 @@ CALLS_ROW_COUNT_SQL = "SELECT count(*) AS rows_count FROM calls"
 
 
 def calls_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least and greatest call time, compared as text."""
+    """The least and greatest call time, compared as text.
+
+    Nothing is parsed, so a malformed time shows up at one of the two ends.
+    """
     return calls.time_range(tables.calls(spark, data_dir))
 
 
@@ -96,7 +139,10 @@ CALLS_BY_REGION_SQL = "SELECT region_code, count(*) AS calls_count FROM calls GR
 
 
 def calls_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls and their mean duration per status, largest first."""
+    """Calls and their mean duration per status, largest first.
+
+    The mean skips missing durations and is not rounded.
+    """
     return calls.by_status(tables.calls(spark, data_dir))
 
 

@@ -9,7 +9,11 @@ from lendmill.plans.sql_views import FILINGS_SQL, TIMED_CALLS_SQL
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clients called, reached and interested per campaign and region."""
+    """Clients called, reached and interested per campaign and region.
+
+    A client is reached by an answered call and counts once per group. ``interest_rate`` is the interested share of
+    those reached, and ``talk_sec`` the time spent in answered calls.
+    """
     return campaigns.funnel(tables.calls(spark, data_dir))
 
 
@@ -25,7 +29,11 @@ CAMPAIGN_FUNNEL_SQL = """
 
 
 def call_follow_up_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether, and how soon, each call that needed a follow-up got one."""
+    """Whether, and how soon, each call that needed a follow-up got one.
+
+    The follow-up is the client's first call in a later second, whatever its campaign or outcome; ties go to the
+    least id. Its columns are null if none came.
+    """
     return campaigns.follow_up_delays(tables.calls(spark, data_dir))
 
 
@@ -40,7 +48,11 @@ CALL_FOLLOW_UP_DELAY_SQL = f"""
 
 
 def call_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily peak of simultaneous calls."""
+    """Each region's daily peak of simultaneous calls.
+
+    A call occupies a line from its start until just before its end, also past midnight. ``peak_at`` is the first
+    start of the day at which the peak was reached.
+    """
     return campaigns.peak_concurrency(tables.calls(spark, data_dir))
 
 
@@ -57,7 +69,11 @@ CALL_PEAK_CONCURRENCY_SQL = f"""
 
 
 def call_to_application_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each application with the last answered call that reached its customer in the week before."""
+    """Each application with the last answered call that reached its customer in the week before.
+
+    One row per customer and application, filed at its earliest valid time. Both ends of the 168 hours count and
+    ties go to the least call id. Without such a call, its columns are null.
+    """
     return campaigns.attribute_applications(tables.applications(spark, data_dir), tables.calls(spark, data_dir))
 
 
@@ -71,7 +87,11 @@ CALL_TO_APPLICATION_ATTRIBUTION_SQL = f"""
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether clients whom a campaign reached apply more often within a week than those it failed to reach."""
+    """Whether clients whom a campaign reached apply more often within a week than those it failed to reach.
+
+    One row per campaign. ``uplift`` is the difference of the two rates and ``z_score`` that difference in standard
+    errors.
+    """
     return campaigns.uplift(tables.applications(spark, data_dir), tables.calls(spark, data_dir))
 
 
@@ -92,7 +112,11 @@ CAMPAIGN_UPLIFT_SQL = f"""
 
 
 def call_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which calls a limit of one call per client in 24 hours would have blocked, and after which call."""
+    """Which calls a limit of one call per client in 24 hours would have blocked, and after which call.
+
+    A call is allowed from exactly 24 hours after the client's last allowed one; blocked calls do not restart the
+    wait. Calls of one second are taken by id.
+    """
     return apply_cap(tables.calls(spark, data_dir))
 
 

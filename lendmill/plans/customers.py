@@ -10,7 +10,11 @@ from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, FILINGS_SQL, TIMED
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer with their applications, loan events and marketing calls."""
+    """One row per customer with their applications, loan events and marketing calls.
+
+    A customer known to any one source is listed, with zero counts and null times for the others. Applications count
+    once however many rows or events they have.
+    """
     events = tables.loan_events(spark, data_dir, "customer_id", "submitted_at")
     return customers.overview(tables.applications(spark, data_dir), events, tables.calls(spark, data_dir))
 
@@ -37,7 +41,11 @@ CUSTOMER_OVERVIEW_SQL = f"""
 
 
 def top_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the greatest approved amount in each region, and their share of it."""
+    """The ten customers with the greatest approved amount in each region, and their share of it.
+
+    An application counts once, with its greatest approved amount. Ties go to the least customer id, and the share
+    is of all the region's customers.
+    """
     return customers.top_by_region(tables.applications(spark, data_dir))
 
 
@@ -58,7 +66,11 @@ TOP_CUSTOMERS_BY_REGION_SQL = """
 
 
 def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many applications each customer filed shortly before another, a usual sign of loan stacking."""
+    """How many applications each customer filed shortly before another, a usual sign of loan stacking.
+
+    One row per customer and application, filed at its earliest valid time. The spans of an hour, a day and 30 days
+    include their far end but not the filing's own second.
+    """
     return customers.application_velocity(tables.applications(spark, data_dir))
 
 
@@ -72,7 +84,10 @@ APPLICATION_VELOCITY_SQL = f"""
 
 
 def duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications that repeat a customer's request within a day under a new id, as a double submission does."""
+    """Applications that repeat a customer's request within a day under a new id, as a double submission does.
+
+    A request is a product, an amount and a term. ``repeats_id`` is the application that last asked for the same.
+    """
     return duplicate_requests(tables.applications(spark, data_dir))
 
 
@@ -95,7 +110,11 @@ DUPLICATE_APPLICATIONS_SQL = f"""
 
 
 def reapplication_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rejected application with the customer's next one within 30 days, and how that ended."""
+    """Each rejected application with the customer's next one within 30 days, and how that ended.
+
+    The next application is the first one filed in a later second than the earliest rejection; ties go to the least
+    id. Its columns are null if none came in time.
+    """
     return customers.reapplications(tables.applications(spark, data_dir))
 
 
@@ -113,7 +132,10 @@ REAPPLICATION_AFTER_REJECTION_SQL = f"""
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new customers come back with another application in later months."""
+    """How many of each month's new customers come back with another application in later months.
+
+    One row per month of first application and number of ``months_later`` in which any of its customers applied.
+    """
     return customers.retention(tables.applications(spark, data_dir))
 
 
@@ -132,7 +154,10 @@ CUSTOMER_RETENTION_SQL = f"""
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids grouped by the applications they share, directly or through chains."""
+    """Customer ids grouped by the applications they share, directly or through chains.
+
+    One row per customer. A group is named after its least id, and a customer without links is a group of one.
+    """
     return identity_groups(tables.applications(spark, data_dir))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill.concurrency import side_by_side
 from lendmill.jobs import dashboard as jobs
 from lendmill.operators import charts, events
 from lendmill.plans import tables
@@ -10,7 +11,10 @@ from lendmill.scratch import materialize, scratch_folder, scratch_paths
 
 
 def apps_by_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct applications per decision status."""
+    """Distinct applications per decision status.
+
+    An application whose decision changed counts once under each status it had.
+    """
     return charts.apps_by_decision(tables.cleaned(spark, data_dir))
 
 
@@ -19,7 +23,10 @@ APPS_BY_DECISION_SQL = """
 
 
 def apps_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct applications per day."""
+    """Distinct applications per day.
+
+    An application counts once on every day on which it has a row. Rows without a valid time share a null day.
+    """
     return charts.apps_by_day(tables.cleaned(spark, data_dir))
 
 
@@ -28,7 +35,10 @@ APPS_BY_DAY_SQL = f"""
 
 
 def approval_pct_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approval percentage per risk level."""
+    """The approval percentage per risk level.
+
+    It is a share of rows, from 0 to 100 and unrounded. A missing or misspelt status counts as not approved.
+    """
     return charts.approval_pct_by_risk(tables.cleaned(spark, data_dir))
 
 
@@ -46,7 +56,10 @@ AVG_AMOUNT_BY_PRODUCT_SQL = f"""
 
 
 def apps_by_scoring_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct streamed applications per scoring risk level."""
+    """Distinct streamed applications per scoring risk level.
+
+    Neither further documents nor repeated messages add to the count.
+    """
     return charts.apps_by_scoring_risk(tables.loan_events(spark, data_dir, "scoring_risk_level"))
 
 
@@ -55,7 +68,11 @@ APPS_BY_SCORING_RISK_SQL = f"""
 
 
 def documents_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed documents per verification status."""
+    """Streamed documents per verification status.
+
+    Every flat row with an application id counts, also in repeated messages. An event without documents counts once
+    under null.
+    """
     return charts.documents_by_status(events.explode_documents(tables.loan_events(spark, data_dir, "documents")))
 
 
@@ -64,7 +81,11 @@ DOCUMENTS_BY_STATUS_SQL = f"""
 
 
 def approval_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's measures for every combination of region, product, risk level and channel filters."""
+    """The dashboard's measures for every combination of region, product, risk level and channel filters.
+
+    A filter that is not set is null and adds its bit to ``rolled_up`` (8, 4, 2 and 1 in that order), which tells it
+    from a real null. Distinct applications are exact.
+    """
     return charts.approval_cube(tables.cleaned(spark, data_dir))
 
 
@@ -80,7 +101,10 @@ APPROVAL_CUBE_SQL = f"""
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the six charts from the cleaned and flat detail rows, store them and return what was stored."""
+    """Compute the six charts from the cleaned and flat detail rows, store them and return what was stored.
+
+    One row per ``chart`` and ``dimension`` value, with the ``metric`` of the query that the chart is named after.
+    """
     flat = events.explode_documents(tables.loan_events(spark, data_dir, "scoring_risk_level", "documents"))
     charted = materialize(flat.select("application_id", "scoring_risk_level", "document_status"), "flat")
     return jobs.store_charts(tables.cleaned(spark, data_dir), charted, scratch_folder(spark, "dashboard"))
@@ -101,10 +125,17 @@ DASHBOARD_REFRESH_JOB_SQL = " UNION ALL ".join(
 
 
 def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned and the flat table as Parquet, export both as CSV and summarise each export."""
+    """Store the cleaned and the flat table as Parquet, export both as CSV and summarise each export.
+
+    Rows, distinct applications and the amount total are measured on the CSV files as they read back, so they serve
+    as control totals for the upload.
+    """
     cleaned, flat, output = scratch_paths(spark, "cleaned", "flat", "exports")
-    tables.cleaned(spark, data_dir, spread=True).write.parquet(cleaned)
-    tables.flat_rows(spark, data_dir).write.parquet(flat)
+    side_by_side(
+        spark,
+        lambda: tables.cleaned(spark, data_dir, spread=True).write.parquet(cleaned),
+        lambda: tables.flat_rows(spark, data_dir).write.parquet(flat),
+    )
     return jobs.export(spark, cleaned, flat, output)
 
 

@@ -9,21 +9,36 @@ from lendmill.sources import datasets
 
 
 def approx_distinct_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per day, and estimate distinct applications per day, month and overall from them."""
+    """Store one sketch per day, and estimate distinct applications per day, month and overall from them.
+
+    An id seen on several days counts once per period, so the estimates do not add up. They are within 3%;
+    ``rows_count`` is exact.
+    """
     daily = sketches.daily_application_sketches(tables.applications(spark, data_dir))
     return sketches.distinct_applications(datasets.write_parquet(daily, scratch_folder(spark, "sketches"), "daily"))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct customers applied in each region over the trailing 30 days."""
+    """About how many distinct customers applied in each region over the trailing 30 days.
+
+    One row per region and day with applications. The span is of calendar days and the estimate is within 5%.
+    """
     return sketches.active_customers(tables.applications(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of requested amounts per product and risk level."""
+    """The spread of requested amounts per product and risk level.
+
+    Each quantile is an amount that occurs, within half a percent of the wanted rank. Missing and infinite amounts
+    are left out.
+    """
     return sketches.amount_quantiles(tables.applications(spark, data_dir))
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that file an outsized share of all applications, such as pooled and agent accounts."""
+    """The accounts that file an outsized share of all applications, such as pooled and agent accounts.
+
+    Every customer with 0.2% of the rows is listed and none with less than 0.1%. A count is off by at most 0.1% of
+    all rows.
+    """
     return sketches.frequent_customers(tables.applications(spark, data_dir))

@@ -22,10 +22,15 @@ from lendmill.plans.sql_views import (
 )
 from lendmill.scratch import scratch_folder, scratch_paths
 from lendmill.sources.message_log import StoredLog
+from lendmill.streaming.ingest import flatten_events
 
 
 def loan_events_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole log into a table with one row per document, and return it without its clock column."""
+    """Stream the whole log into a table with one row per document, and return it without its clock column.
+
+    An event without documents leaves one row, a malformed one a row of nulls, and a null or blank value none. Late
+    and repeated messages stay.
+    """
     checkpoint, output = scratch_paths(spark, "checkpoint", "flat")
     jobs.flatten(tables.message_log(spark, data_dir), checkpoint, output, max_messages=None)
     return spark.read.parquet(output).drop("processed_at")
@@ -34,10 +39,28 @@ def loan_events_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAN_EVENTS_FLATTEN_JOB_SQL = f"SELECT {FLAT_EVENT_COLUMNS_SQL}, {ENVELOPE_COLUMNS_SQL} FROM {FLAT_ROWS_SQL}"
 
 
+def flat_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the log, then check partition by partition that the stored table holds each event exactly once.
+
+    In a sound table the three counts of faults are zero and ``replay_from`` is null.
+    """
+    return jobs.audit(spark, tables.message_log(spark, data_dir), tables.drained(spark, data_dir, flatten_events))
+
+
+FLAT_TABLE_AUDIT_SQL = f"""
+    SELECT topic, msg_partition, count(*) AS events_count, 0::BIGINT AS missing_count, 0::BIGINT AS miscounted_count,
+        0::BIGINT AS unlogged_count, NULL::BIGINT AS replay_from
+    FROM {EVENTS_SQL} GROUP BY topic, msg_partition"""
+
+
 def loan_events_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid event files to a new log, and report on every file."""
+    """Publish the valid event files to a new log, and report on every file.
+
+    A file with any invalid line sends nothing and is reported with the first such line. The others send each
+    non-empty line unchanged, keyed by its application id.
+    """
     log = StoredLog(spark, scratch_folder(spark, "log"))
-    return jobs.publish(spark, tables.path(data_dir, "loan_event_lines"), log)
+    return jobs.publish(spark, tables.location(spark, data_dir, "loan_event_lines"), log)
 
 
 LOAN_EVENTS_PUBLISH_JOB_SQL = f"""
@@ -54,8 +77,11 @@ LOAN_EVENTS_PUBLISH_JOB_SQL = f"""
 
 
 def loan_events_file_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the event files through a log and a stream into the flat table, and return its event columns."""
-    files = tables.path(data_dir, "loan_event_lines")
+    """Take the event files through a log and a stream into the flat table, and return its event columns.
+
+    Files are refused as in ``loan_events_publish_job``, and lines become rows as in ``loan_events_flatten_job``.
+    """
+    files = tables.location(spark, data_dir, "loan_event_lines")
     log, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
     jobs.files_to_table(spark, files, log, checkpoint, output, max_messages=None)
     return spark.read.parquet(output).select(*events.FLAT_EVENT_COLUMNS)
@@ -67,9 +93,13 @@ LOAN_EVENTS_FILE_TO_TABLE_JOB_SQL = f"SELECT {FLAT_EVENT_COLUMNS_SQL} FROM {flat
 
 
 def loan_events_publish_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the log with the valid lines it does not hold yet, and return the lines that were sent."""
-    log = StoredLog(spark, scratch_folder(spark, "log"), archive=tables.path(data_dir, "loan_messages"))
-    return jobs.publish_missing(spark, tables.path(data_dir, "loan_event_lines"), log).sent
+    """Continue the log with the valid lines it does not hold yet, and return the lines that were sent.
+
+    Bytes decide, so an event with other spacing is sent. Of identical lines only the first is, and an invalid line
+    is skipped without refusing its file.
+    """
+    log = StoredLog(spark, scratch_folder(spark, "log"), archive=tables.location(spark, data_dir, "loan_messages"))
+    return jobs.publish_missing(spark, tables.location(spark, data_dir, "loan_event_lines"), log).sent
 
 
 LOAN_EVENTS_PUBLISH_MISSING_SQL = f"""
@@ -79,7 +109,11 @@ LOAN_EVENTS_PUBLISH_MISSING_SQL = f"""
 
 
 def json_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the event files that would stop publication, with the reason."""
+    """The lines of the event files that would stop publication, with the reason.
+
+    The reason is ``not_json``, ``not_object`` or ``id_not_text``. An empty line is no fault, but a line of spaces
+    is.
+    """
     lines = tables.lines(spark, data_dir, "loan_event_lines", spread=True)
     return event_lines.invalid(event_lines.check(lines))
 
@@ -88,7 +122,11 @@ JSON_VALIDATE_SQL = f"SELECT file_name, line_no, line_text, reason FROM {CHECKED
 
 
 def loan_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flat rows in three appends, rewrite them by month and summarise each month."""
+    """Store the flat rows in three appends, rewrite them by month and summarise each month.
+
+    The month is that of submission, and rows without one share a folder. All counts are measured on the rewritten
+    table.
+    """
     return jobs.compact(spark, tables.appended_flat_rows(spark, data_dir), scratch_folder(spark, "compacted"))
 
 
@@ -102,7 +140,11 @@ FLAT_ROWS_BY_MONTH_SQL = f"""
 
 
 def nest_loan_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble the flat rows into events, write them as JSON lines and return each with its message."""
+    """Reassemble the flat rows into events, write them as JSON lines and return each with its message.
+
+    One payload per message with an application id. Nulls are written out, times are UTC, and documents are sorted
+    by type and status.
+    """
     return jobs.export_nested(tables.flat_rows(spark, data_dir), scratch_folder(spark, "nested"))
 
 
@@ -124,7 +166,10 @@ NEST_LOAN_EVENTS_SQL = f"""
 
 
 def format_ids_and_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's offset as a loan id, and its time in the formats of CSV files and of events."""
+    """Each message's offset as a loan id, and its time in the formats of CSV files and of events.
+
+    Ids are padded to nine digits but never cut. Fractions of a second are dropped.
+    """
     return tables.messages(spark, data_dir).select(
         *schemas.LOG_POSITION,
         sequence_id("loan_", F.col("msg_offset")).alias("sequence_id"),

@@ -17,7 +17,11 @@ _DECISIONS_SQL = f"(SELECT * FROM {EVENTS_SQL} WHERE application_id IS NOT NULL
 
 
 def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each application's decisions as periods of validity."""
+    """Each application's decisions as periods of validity.
+
+    One row per run of events with the same status in log order; a status that returns starts a new run.
+    ``valid_to`` is the next run's start and null for the current one.
+    """
     return lifecycle.decision_history(tables.loan_events(spark, data_dir, "decision_status"))
 
 
@@ -40,7 +44,11 @@ DECISION_HISTORY_SQL = f"""
 
 
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long applications stayed in manual review, as percentiles per month, to staff the review desk."""
+    """How long applications stayed in manual review, as percentiles per month, to staff the review desk.
+
+    A stay lasts from entering manual review until the next other status, and belongs to the month in which it
+    began. Open stays are left out.
+    """
     return lifecycle.review_turnaround(tables.loan_events(spark, data_dir, "decision_status"))
 
 
@@ -54,7 +62,11 @@ REVIEW_TURNAROUND_SQL = f"""
 
 
 def review_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of manual reviews still undecided after each hour, counting those that are still open."""
+    """The share of manual reviews still undecided after each hour, counting those that are still open.
+
+    One row per risk level and whole hour in which a first review was decided or last seen open. ``undecided_share``
+    is the Kaplan-Meier estimate.
+    """
     return lifecycle.review_survival(tables.loan_events(spark, data_dir, "decision_status", "scoring_risk_level"))
 
 
@@ -83,7 +95,11 @@ REVIEW_SURVIVAL_SQL = f"""
 
 
 def document_verification_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each type of document waits to be verified, to find what holds applications up."""
+    """How long each type of document waits to be verified, to find what holds applications up.
+
+    The wait runs from the first message of an application that shows the type pending to the first that shows it
+    verified.
+    """
     return lifecycle.verification_times(tables.loan_events(spark, data_dir, "documents"))
 
 
@@ -100,7 +116,11 @@ DOCUMENT_VERIFICATION_TIMES_SQL = f"""
 
 
 def document_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that each application still lacks or has not had verified."""
+    """The documents that each application still lacks or has not had verified.
+
+    Only an application's last event counts. Each of the four known types is missing, unverified or counted as
+    verified.
+    """
     return lifecycle.document_completeness(tables.loan_events(spark, data_dir, "decision_status", "documents"))
 
 
@@ -120,7 +140,11 @@ DOCUMENT_COMPLETENESS_SQL = f"""
 
 
 def manual_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications and money waiting in manual review at the end of each day."""
+    """The applications and money waiting in manual review at the end of each day.
+
+    One row per day with messages. An application waits while its last event so far says ``manual_review``, with
+    that event's amount.
+    """
     events = tables.loan_events(spark, data_dir, "decision_status", "loan_amount")
     return lifecycle.manual_review_backlog(tables.messages(spark, data_dir), events)
 
@@ -139,7 +163,11 @@ MANUAL_REVIEW_BACKLOG_SQL = f"""
 
 
 def batch_stream_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch and streamed applications side by side, by region and risk level."""
+    """Batch and streamed applications side by side, by region and risk level.
+
+    The batch side counts every row, the stream side each application's last event. A side without rows has a zero
+    count and null rates.
+    """
     events = tables.loan_events(spark, data_dir, "region_code", "scoring_risk_level", "decision_status", "loan_amount")
     return lifecycle.compare_with_batch(tables.applications(spark, data_dir), events)
 

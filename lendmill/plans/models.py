@@ -20,7 +20,11 @@ def _held_out(instant: str) -> Column:
 
 
 def approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the approval model, then score the held-out decisions with the saved copy."""
+    """Train and save the approval model, then score the held-out decisions with the saved copy.
+
+    It learns from the final decisions before ``HOLDOUT_FROM`` and uses only score, amount, term, product, channel
+    and region.
+    """
     decided = predictions.decided_applications(tables.applications(spark, data_dir, spread=True))
     later = _held_out("event_timestamp")
     (saved,) = scratch_paths(spark, "approval-model")
@@ -30,7 +34,11 @@ def approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each held-out manual review, the predicted chance of approval and how it really ended."""
+    """For each held-out manual review, the predicted chance of approval and how it really ended.
+
+    It learns from the reviews that ended before ``HOLDOUT_FROM`` and scores those begun since, from their first
+    event alone.
+    """
     fields = ("decision_status", "scoring_score", "loan_amount", "loan_term_months", "region_code", "documents")
     reviews = materialize(predictions.finished_reviews(tables.loan_events(spark, data_dir, *fields)), "reviews")
     model = predictions.train_review_outcome(reviews.where(~_held_out("review_ended")))
@@ -39,7 +47,11 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each held-out application, the predicted and the real processing time."""
+    """For each held-out application, the predicted and the real processing time.
+
+    It learns from the rows before ``HOLDOUT_FROM`` and uses only product, channel, region, score, amount and the
+    review flag.
+    """
     timed = predictions.timed_applications(tables.applications(spark, data_dir, spread=True))
     later = _held_out("event_timestamp")
     model = predictions.train_processing_time(timed.where(~later))
@@ -48,7 +60,11 @@ def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each held-out call, the predicted chance of reaching an interested client and whether it did."""
+    """For each held-out call, the predicted chance of reaching an interested client and whether it did.
+
+    It learns from the calls before ``HOLDOUT_FROM`` and uses only hour, campaign, region and the client's record up
+    to then.
+    """
     calls, later = predictions.judged_calls(tables.calls(spark, data_dir, spread=True)), _held_out("called_at")
     records = materialize(predictions.client_records(calls.where(~later)), "clients")
     model = predictions.train_call_interest(calls.where(~later), records)
@@ -57,7 +73,11 @@ def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, an approval rate that never falls as the credit score rises."""
+    """Per product, an approval rate that never falls as the credit score rises.
+
+    One row per product and score with final decisions. ``fitted_rate`` is the isotonic least-squares fit of the
+    approved shares.
+    """
     return calibration.calibrate_scores(tables.applications(spark, data_dir))
 
 
@@ -81,21 +101,36 @@ SCORE_CALIBRATION_SQL = """
 
 
 def decision_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely an application in each state is to end up approved, going by the observed state changes."""
+    """How likely an application in each state is to end up approved, going by the observed state changes.
+
+    A state is a risk level, a decision and whether a document is pending. An application's last event ends it, in
+    success if that event is an approval.
+    """
     events = tables.loan_events(spark, data_dir, "scoring_risk_level", "decision_status", "documents")
     return outcomes.outcome_probabilities(events)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in four segments by the mix of products they apply for."""
+    """Customers in four segments by the mix of products they apply for.
+
+    One row per customer with the share of each known product. Equal mixes share a segment; the segments' numbers
+    mean nothing.
+    """
     return segments.segment_customers(tables.applications(spark, data_dir))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two weeks of daily applications per product from ``FORECAST_FROM``: forecast and actual."""
+    """Two weeks of daily applications per product from ``FORECAST_FROM``: forecast and actual.
+
+    One row per known product and day, also where nothing came. The forecast sees only earlier rows.
+    """
     return forecast.forecast_daily_volume(tables.applications(spark, data_dir), FORECAST_FROM)
 
 
 def application_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications ranked by how unusual their amount, term, score, channel and timing are together."""
+    """Applications ranked by how unusual their amount, term, score, channel and timing are together.
+
+    One row per application, in its latest version. Rank 1 is the most unusual, and ``main_reason`` names the trait
+    that surprises most.
+    """
     return anomalies.score_anomalies(tables.applications(spark, data_dir, spread=True))

@@ -10,7 +10,11 @@ from lendmill.plans.sql_views import CLEANED_SQL, cleaned_sql
 
 
 def monthly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's monthly volume, share of the month, growth and running amount."""
+    """Each product's monthly volume, share of the month, growth and running amount.
+
+    Growth is the ratio to the calendar month before, and null if the product had no rows in it. Rows without a
+    valid time are left out.
+    """
     return portfolio.monthly_product_trend(tables.cleaned(spark, data_dir))
 
 
@@ -29,7 +33,11 @@ MONTHLY_PRODUCT_TREND_SQL = f"""
 
 
 def rolling_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's approval rate over the trailing 7 and 28 days."""
+    """Each region's approval rate over the trailing 7 and 28 days.
+
+    One row per region and day with rows. The spans are of calendar days, and the rates are shares of rows rather
+    than means of daily rates.
+    """
     return portfolio.rolling_approval_rate(tables.cleaned(spark, data_dir))
 
 
@@ -44,7 +52,11 @@ ROLLING_APPROVAL_RATE_SQL = f"""
 
 
 def score_cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, how much business each possible minimum credit score would keep."""
+    """Per product, how much business each possible minimum credit score would keep.
+
+    One row for every tenth score from 300 to 850. ``approvals_lost`` are the approved rows below the cutoff. Scores
+    off the scale are left out.
+    """
     return portfolio.score_cutoff_curve(tables.cleaned(spark, data_dir))
 
 
@@ -59,7 +71,11 @@ SCORE_CUTOFF_CURVE_SQL = f"""
 
 
 def score_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each product's monthly score distribution has drifted from its first month."""
+    """How far each product's monthly score distribution has drifted from its first month.
+
+    ``psi`` is the population stability index over eleven bins of 50 points, each smoothed by half a row. Above
+    about 0.25 it is usually read as a real shift.
+    """
     return portfolio.score_stability_index(tables.cleaned(spark, data_dir))
 
 
@@ -79,7 +95,10 @@ SCORE_STABILITY_INDEX_SQL = f"""
 
 
 def processing_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the processing time by channel and employee review."""
+    """Exact percentiles of the processing time by channel and employee review.
+
+    Percentiles are interpolated between neighbouring values. Missing, negative and infinite times are left out.
+    """
     return portfolio.processing_time_percentiles(tables.applications(spark, data_dir))
 
 
@@ -95,7 +114,11 @@ PROCESSING_TIME_PERCENTILES_SQL = """
 
 
 def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers move between risk bands from one month with an application to their next."""
+    """How customers move between risk bands from one month with an application to their next.
+
+    A customer's band in a month is that of their last score in it. ``move_share`` is the share of all moves out of
+    ``from_band``.
+    """
     return portfolio.risk_migration(tables.applications(spark, data_dir))
 
 
@@ -114,7 +137,11 @@ RISK_MIGRATION_SQL = f"""
 
 
 def portfolio_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The principal that approved loans are due to repay in each month, and what then remains, to plan funding."""
+    """The principal that approved loans are due to repay in each month, and what then remains, to plan funding.
+
+    A loan is an application whose latest version is approved. It is repaid in equal parts from the next month on,
+    without interest.
+    """
     return portfolio.runoff(tables.applications(spark, data_dir))
 
 
@@ -131,7 +158,10 @@ PORTFOLIO_RUNOFF_SQL = f"""
 
 
 def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the credit score separates approvals from rejections in each product and month: AUC, Gini and KS."""
+    """How well the credit score separates approvals from rejections in each product and month: AUC, Gini and KS.
+
+    Only final decisions with a score on the scale count. The three measures are null unless both decisions occur.
+    """
     return scorecard.score_discrimination(tables.applications(spark, data_dir))
 
 
@@ -152,7 +182,11 @@ SCORE_DISCRIMINATION_SQL = f"""
 
 
 def approval_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which traits of an application say most about its approval: weights of evidence and information values."""
+    """Which traits of an application say most about its approval: weights of evidence and information values.
+
+    One row per trait and bin. A positive ``weight`` speaks for approval, and ``information_value`` is that of the
+    whole trait.
+    """
     return scorecard.weights_of_evidence(tables.applications(spark, data_dir))
 
 

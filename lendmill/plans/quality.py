@@ -19,8 +19,12 @@ from lendmill.scratch import scratch_folder
 
 
 def applications_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the delivered records into accepted rows and a quarantine, and return the quarantine."""
-    stored = jobs.screen(spark, tables.path(data_dir, "application_lines"), scratch_folder(spark, "screened"))
+    """Split the delivered records into accepted rows and a quarantine, and return the quarantine.
+
+    The reason is the first of ``field_count``, ``ill_typed``, ``no_id`` and ``bad_time`` that applies.
+    ``column_name`` is the first ill-typed column.
+    """
+    stored = jobs.screen(spark, tables.location(spark, data_dir, "application_lines"), scratch_folder(spark, "screened"))
     return stored[jobs.QUARANTINE]
 
 
@@ -42,7 +46,11 @@ APPLICATIONS_CSV_REJECTS_SQL = f"""
 
 
 def applications_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many applications break each of eight data and lending rules."""
+    """How many applications break each of eight data and lending rules.
+
+    One row per rule, also if nothing breaks it. A row may break several rules, and of a repeated id every row but
+    the first counts.
+    """
     return quality.rule_violations(tables.applications(spark, data_dir))
 
 
@@ -64,7 +72,10 @@ APPLICATIONS_QUALITY_REPORT_SQL = f"""
 
 
 def calls_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many calls break each of five data and call centre rules."""
+    """How many calls break each of five data and call centre rules.
+
+    One row per rule, also if nothing breaks it. A call may break several rules.
+    """
     return quality.call_rule_violations(tables.calls(spark, data_dir))
 
 
@@ -85,7 +96,11 @@ CALLS_QUALITY_REPORT_SQL = f"""
 
 
 def daily_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the daily mart's row count differs from the dashboard's distinct applications, day by day."""
+    """Why the daily mart's row count differs from the dashboard's distinct applications, day by day.
+
+    ``mart_count`` is ``chart_count`` plus the rows without an id, the exact repeats and the further versions of an
+    id.
+    """
     return quality.reconcile_daily_counts(tables.applications(spark, data_dir))
 
 
@@ -101,7 +116,10 @@ DAILY_COUNT_RECONCILIATION_SQL = f"""
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days with far fewer or far more applications than their weekday usually has, such as a lost delivery."""
+    """The days with far fewer or far more applications than their weekday usually has, such as a lost delivery.
+
+    A day is compared with the median of its weekday in the four weeks before. A day without any row is found too.
+    """
     return quality.volume_alerts(tables.applications(spark, data_dir))
 
 
@@ -152,8 +170,46 @@ CATEGORY_SPELLING_VARIANTS_SQL = f"""
     QUALIFY variant != usual_value"""
 
 
+def applications_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the applications with oddly written times and categories mended, and return the repaired copy.
+
+    A category takes the most common of its spellings, and a time in another unmistakable form the usual format.
+    ``repaired_columns`` names what changed.
+    """
+    return jobs.repair(spark, tables.location(spark, data_dir, "applications"), scratch_folder(spark, "repaired"))
+
+
+_ANY_TIME_FORM = r"^ *(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)\.(\d\d)\.(\d{4}))(?:[ T](\d\d:\d\d)(?::(\d\d)(?:\.\d+)?)?)? *$"
+_USUAL_SPELLINGS_SQL = ", ".join(
+    f"coalesce((SELECT usual_value FROM variants WHERE column_name = '{name}' AND variant = {name}), {name}) AS {name}"
+    for name in schemas.APPLICATION_CATEGORIES
+)
+APPLICATIONS_REPAIRED_SQL = f"""
+    WITH variants AS ({CATEGORY_SPELLING_VARIANTS_SQL}),
+    taken_apart AS (
+        SELECT *, original,
+            regexp_extract(event_time, '{_ANY_TIME_FORM}', ['y', 'm', 'd', 'd2', 'm2', 'y2', 'hm', 's']) AS part
+        FROM applications AS original),
+    rewritten AS (
+        SELECT *, printf('%s-%s-%s %s:%s', part.y || part.y2, part.m || part.m2, part.d || part.d2,
+            greatest(part.hm, '00:00'), greatest(part.s, '00')) AS mended
+        FROM taken_apart),
+    repaired AS (
+        SELECT * EXCLUDE (part, mended) REPLACE (
+            if({valid_time_sql("mended")} IS NULL, event_time, mended) AS event_time, {_USUAL_SPELLINGS_SQL})
+        FROM rewritten)
+    SELECT * EXCLUDE (original), concat_ws(',',
+        {", ".join(f"if({name} != original.{name}, '{name}', NULL)" for name in schemas.APPLICATION.names)}
+    ) AS repaired_columns
+    FROM repaired"""
+
+
 def loan_events_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that really arrive in loan events, and whether the schema declares them."""
+    """The fields and JSON types that really arrive in loan events, and whether the schema declares them.
+
+    One row per field, two levels deep, and type, with how many messages had it and when it was first and last seen.
+    Lists are not entered.
+    """
     return quality.schema_drift(tables.messages(spark, data_dir, spread=True))
 
 
@@ -181,7 +237,10 @@ LOAN_EVENTS_SCHEMA_DRIFT_SQL = f"""
 
 
 def loan_events_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how far messages arrive out of order, per partition and day."""
+    """How often and how far messages arrive out of order, per partition and day.
+
+    A message's lag is how far its time lies behind the latest time at any lower offset of its partition.
+    """
     return offsets.arrival_lag(tables.messages(spark, data_dir))
 
 

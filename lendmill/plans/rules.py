@@ -12,7 +12,10 @@ SCORE_BAND_SQL = """
 
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk band of each application's score, and whether the stored level differs from it."""
+    """The risk band of each application's score, and whether the stored level differs from it.
+
+    The band is ``low`` from 720, ``medium`` from 620 and ``high`` below that; null without a score.
+    """
     band = rules.risk_band(F.col("credit_score"))
     changed = ~band.eqNullSafe(F.col("risk_level"))
     return tables.applications(spark, data_dir).select(
@@ -27,7 +30,10 @@ RISK_BAND_SQL = f"""
 
 
 def score_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each application's credit score limited to the scale."""
+    """Each application's credit score limited to the scale.
+
+    The scale runs from 300 to 850. A missing score stays missing.
+    """
     clamped = rules.clamp_score(F.col("credit_score")).alias("clamped_score")
     return tables.applications(spark, data_dir).select("application_id", "credit_score", clamped)
 
@@ -39,7 +45,11 @@ SCORE_CLAMP_SQL = """
 
 
 def approved_amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount each application would be granted under each of the grant factors."""
+    """The amount each application would be granted under each of the grant factors.
+
+    A rejection grants nothing. Otherwise the product is cut to whole units, or is null where the amount is no
+    usable number.
+    """
     inputs = F.col("decision_status"), F.col("requested_amount")
     amounts = (
         rules.granted_amount(*inputs, factor).alias(f"amount_{factor * 100:.0f}") for factor in rules.GRANT_FACTORS
@@ -57,7 +67,10 @@ APPROVED_AMOUNT_RULE_SQL = """
 
 
 def review_flag_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each application needs an employee review once manual reviews and high risks are forced."""
+    """Whether each application needs an employee review once manual reviews and high risks are forced.
+
+    Any other application keeps its flag, even a missing one.
+    """
     inputs = F.col("decision_status"), F.col("risk_level"), F.col("employee_review_flag")
     required = rules.review_required(*inputs).alias("review_required")
     return tables.applications(spark, data_dir).select("application_id", *inputs, required)
@@ -83,7 +96,10 @@ CALL_RESPONSE_RULE_SQL = """
 
 
 def follow_up_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each call needs a follow-up, decided by the response where the call was answered."""
+    """Whether each call needs a follow-up, decided by the response where the call was answered.
+
+    Any other call keeps its flag, even a missing one.
+    """
     inputs = F.col("call_status"), F.col("client_response"), F.col("follow_up_required")
     ruled = rules.follow_up_required(*inputs).alias("ruled_follow_up")
     return tables.calls(spark, data_dir).select("call_id", *inputs, ruled)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill import schemas, storage
+from lendmill import schemas
 from lendmill.functions import times
 from lendmill.jobs import events as jobs
 from lendmill.operators import events, offsets
@@ -26,18 +26,29 @@ from lendmill.plans.sql_views import (
 )
 from lendmill.scratch import scratch_paths
 from lendmill.sources import datasets, deliveries
-from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, halves, offsets_at
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog, collect_offsets, offset_of, offsets_at
 from lendmill.streaming import ingest, patterns, state
 
 REPLAY_FROM = date(2025, 4, 1)
 
 
+def _halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut every partition's range of offsets in the middle. A message right on the cut goes to the first half."""
+    lowest, highest = F.min("msg_offset").cast("decimal(20)"), F.max("msg_offset")
+    in_first = F.col("msg_offset") <= offset_of(collect_offsets(messages, F.floor((lowest + highest) / 2)))
+    return messages.where(in_first), messages.where(~in_first)
+
+
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What three runs on one checkpoint append: after half the log, with nothing new, and after the rest."""
+    """What three runs on one checkpoint append: after half the log, with nothing new, and after the rest.
+
+    One row per partition and run, measured on the stored table. The second run must append nothing, and the three
+    together every flat row once.
+    """
     messages = tables.messages(spark, data_dir)
     log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
     log = StoredLog(spark, log_path)
-    first, second = halves(messages)
+    first, second = _halves(messages)
     appended, known_files = [], set()
     for run_no, delivery in enumerate((first, None, second), start=1):
         if delivery is not None:
@@ -73,7 +84,10 @@ STREAM_RESUME_SQL = f"""
 
 
 def stream_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log into a new flat table from each partition's first message of ``REPLAY_FROM`` or later."""
+    """Replay the log into a new flat table from each partition's first message of ``REPLAY_FROM`` or later.
+
+    From there on offsets alone decide, so an older message at a later offset is included.
+    """
     log = tables.message_log(spark, data_dir)
     checkpoint, output = scratch_paths(spark, "checkpoint", "flat")
     jobs.flatten(log, checkpoint, output, offsets_at(log.read(), times.utc_midnight(REPLAY_FROM)), max_messages=None)
@@ -90,7 +104,11 @@ STREAM_START_OFFSETS_SQL = f"""
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the log in offset order in batches of at most a quarter of it; return each message's batch."""
+    """Work off the log in offset order in batches of at most a quarter of it; return each message's batch.
+
+    A batch never exceeds the default cap either. ``flat_rows`` is the number of rows stored for the message, zero
+    for a null or blank one.
+    """
     backlog = tables.message_log(spark, data_dir)
     cap = min(max(1, math.ceil(backlog.read().count() / 4)), DEFAULT_BATCH_MESSAGES)
     log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "output")
@@ -107,7 +125,11 @@ FLAT_ROWS_PER_MESSAGE_SQL = f"""
 
 
 def stream_tolerate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the log past any missing offsets, and return each hole that the stream met."""
+    """Flatten the log past any missing offsets, and return each hole that the stream met.
+
+    A hole lies between two neighbouring messages of a partition, and ``resumed_at`` is the time of the second. A
+    blank or malformed message is no hole.
+    """
     output = tables.drained(spark, data_dir, ingest.flatten_with_receipts)
     return offsets.holes(ingest.read_receipts(spark, output))
 
@@ -121,9 +143,12 @@ STREAM_TOLERATE_LOSS_SQL = f"""
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the usable messages, and return the dead-letter table of all others."""
-    output = tables.drained(spark, data_dir, ingest.route_dead_letters)
-    return spark.read.parquet(storage.child(output, ingest.DEAD_LETTERS)).drop("batch_no")
+    """Flatten the usable messages, and return the dead-letter table of all others.
+
+    The reason is the first of ``empty``, ``malformed``, ``no_application_id``, ``bad_amount`` and
+    ``bad_submitted_at`` that applies.
+    """
+    return ingest.read_dead_letters(spark, tables.drained(spark, data_dir, ingest.route_dead_letters))
 
 
 STREAM_DEAD_LETTERS_SQL = f"""
@@ -138,8 +163,37 @@ STREAM_DEAD_LETTERS_SQL = f"""
     WHERE reason IS NOT NULL"""
 
 
+def dead_letters_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the log, then win back the dead letters whose amount or time was merely written another way.
+
+    The result has the flat table's columns without its clock. A fractional amount or a time without a zone is not
+    guessed at.
+    """
+    return jobs.recover(spark, tables.drained(spark, data_dir, ingest.route_dead_letters)).drop("processed_at")
+
+
+DEAD_LETTERS_RECOVERED_SQL = rf"""
+    WITH letters AS (
+        SELECT *, try_cast(event->>'$.loan.amount' AS DOUBLE) AS amount,
+            regexp_extract(event->>'$.submitted_at', '^(.{{19}})(?:\.\d+)?(Z|[+-]\d\d(?::?\d\d)?)$', ['clock', 'zone'])
+                AS part
+        FROM {FLAT_ROWS_SQL} WHERE application_id IS NOT NULL AND (loan_amount IS NULL OR submitted_at IS NULL)),
+    mended AS (
+        SELECT * REPLACE (
+            if(amount = trunc(amount), try_cast(amount AS INT), NULL) AS loan_amount,
+            make_timestamp(epoch_us(try_strptime(part.clock || replace(part.zone, 'Z', '+00'), '%Y-%m-%dT%H:%M:%S%z')))
+                AS submitted_at)
+        FROM letters)
+    SELECT {FLAT_EVENT_COLUMNS_SQL}, {ENVELOPE_COLUMNS_SQL}
+    FROM mended WHERE loan_amount IS NOT NULL AND submitted_at IS NOT NULL"""
+
+
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct loan event once, however often it was retried or replayed."""
+    """Every distinct loan event once, however often it was retried or replayed.
+
+    Copies have the same bytes, whatever their key, partition or distance in time. Events without an application id
+    are left out.
+    """
     return spark.read.parquet(tables.drained(spark, data_dir, state.drop_replays))
 
 
@@ -149,7 +203,10 @@ STREAM_DROP_REPLAYS_SQL = f"""
 
 
 def applications_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the oldest CSV file, restart, ingest the others as they land, and return the cleaned table."""
+    """Ingest the oldest CSV file, restart, ingest the others as they land, and return the cleaned table.
+
+    Every record is stored once, cleaned as in ``applications_cleaned``.
+    """
     lines = tables.lines(spark, data_dir, "application_lines")
     oldest = F.col("file_name") == F.lit(lines.agg(F.min("file_name")).first()[0])
     landing, checkpoint, output = scratch_paths(spark, "landing", "checkpoint", "cleaned")
@@ -163,7 +220,11 @@ APPLICATIONS_FILE_STREAM_SQL = f"SELECT * FROM {cleaned_sql(DELIVERED_APPLICATIO
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of every application's current state, as kept by its stream."""
+    """The table of every application's current state, as kept by its stream.
+
+    The last event in log order wins whole, in whatever order the events arrive. ``events_count`` includes repeated
+    messages.
+    """
     return datasets.read_dataset(spark, tables.drained(spark, data_dir, state.track_current_state))
 
 
@@ -176,7 +237,10 @@ STREAM_CURRENT_STATE_SQL = f"""
 
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data of the two loan event charts, as kept by their stream."""
+    """The data of the two loan event charts, as kept by their stream.
+
+    The counts equal ``apps_by_scoring_risk`` and ``documents_by_status`` over all messages so far.
+    """
     return datasets.read_dataset(spark, tables.drained(spark, data_dir, state.count_for_dashboard))
 
 
@@ -186,7 +250,11 @@ STREAM_DASHBOARD_COUNTS_SQL = f"""
 
 
 def stream_hourly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decisions and requested money per hour of submission and region, as kept by their stream."""
+    """Decisions and requested money per hour of submission and region, as kept by their stream.
+
+    Every message counts once, in its own hour however late it arrives. Events without a time of submission are left
+    out.
+    """
     return datasets.read_dataset(spark, tables.drained(spark, data_dir, state.count_hourly_decisions))
 
 
@@ -200,7 +268,11 @@ STREAM_HOURLY_DECISIONS_SQL = f"""
 
 
 def stream_application_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts in which a customer submitted several applications without a 30-minute pause."""
+    """The bursts in which a customer submitted several applications without a 30-minute pause.
+
+    One row per burst of at least two distinct applications, open ones included. A pause of exactly 30 minutes does
+    not end a burst.
+    """
     output = tables.drained(spark, data_dir, patterns.track_bursts)
     return patterns.reported_bursts(patterns.read_results(spark, output))
 
@@ -220,7 +292,11 @@ STREAM_APPLICATION_BURSTS_SQL = f"""
 
 
 def stream_enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan event with what the application history says about its customer."""
+    """Every loan event with what the application history says about its customer.
+
+    The history is all of the customer's rows, whatever their time. Without any, the counts are zero and the mean
+    score is null.
+    """
 
     def enrich(messages: DataFrame, checkpoint: str, output: str) -> None:
         ingest.enrich_with_history(messages, tables.applications(spark, data_dir), checkpoint, output)
@@ -239,10 +315,13 @@ STREAM_ENRICH_HISTORY_SQL = f"""
 
 
 def stream_call_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of answered calls and loan events: each call's first application within three days."""
+    """Match the streams of answered calls and loan events: each call's first application within three days.
+
+    Both ends of the 72 hours count and ties go to the least application id. Calls without a match are left out.
+    """
 
     def match(messages: DataFrame, checkpoint: str, output: str) -> None:
-        calls = datasets.stream_parquet(spark, tables.path(data_dir, "calls"), schemas.CALL)
+        calls = datasets.stream_parquet(spark, tables.location(spark, data_dir, "calls"), schemas.CALL)
         patterns.track_conversions(calls, messages, checkpoint, output)
 
     return patterns.read_results(spark, tables.drained(spark, data_dir, match))
@@ -257,7 +336,11 @@ STREAM_CALL_CONVERSIONS_SQL = f"""
 
 
 def stream_review_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for applications without a decision 72 hours after entering manual review."""
+    """The alerts for applications without a decision 72 hours after entering manual review.
+
+    Message time decides, never the clock. Only the first review counts, and a timely decision that arrives late
+    withdraws its alert.
+    """
     return patterns.read_results(spark, tables.drained(spark, data_dir, patterns.track_review_timeouts))
 
 

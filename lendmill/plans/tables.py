@@ -1,8 +1,12 @@
-"""The six Parquet tables of a data folder.
+"""The six tables that the named queries read.
+
+``data_dir`` is a folder that holds each table as ``<table>.parquet``, or a ``.json`` file that maps the tables'
+names to their locations, which may then also be keyed tables or ``table:NAME``.
 
 ``spread`` is for queries that do much work per row: it deals a small table out to all cores first.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +21,21 @@ from lendmill.sources import datasets, deliveries
 from lendmill.sources.message_log import StoredLog
 
 
-def path(data_dir: str, table: str) -> str:
+def location(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies."""
-    return storage.child(data_dir, f"{table}.parquet")
+    if not data_dir.endswith(".json"):
+        return storage.child(data_dir, f"{table}.parquet")
+    if not storage.exists(spark, data_dir):
+        raise FileNotFoundError(f"The list of tables {data_dir} does not exist")
+    locations = json.loads(storage.read_text(spark, data_dir))
+    if table not in locations:
+        raise ValueError(f"{data_dir} does not say where the table {table} lies")
+    return locations[table]
 
 
 def applications(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The application history, typed but not cleaned."""
-    return _read(spark, path(data_dir, "applications"), schemas.APPLICATION, spread)
+    return _read(spark, data_dir, "applications", schemas.APPLICATION, spread)
 
 
 def cleaned(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -34,17 +45,17 @@ def cleaned(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFra
 
 def calls(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The marketing calls, one row per ``call_id``."""
-    return _read(spark, path(data_dir, "calls"), schemas.CALL, spread)
+    return _read(spark, data_dir, "calls", schemas.CALL, spread)
 
 
 def message_log(spark: SparkSession, data_dir: str) -> StoredLog:
     """The stored log of loan events."""
-    return StoredLog(spark, path(data_dir, "loan_messages"))
+    return StoredLog(spark, location(spark, data_dir, "loan_messages"))
 
 
 def messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The messages of the log."""
-    return _read(spark, path(data_dir, "loan_messages"), schemas.MESSAGE, spread)
+    return _read(spark, data_dir, "loan_messages", schemas.MESSAGE, spread)
 
 
 def loan_events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -59,7 +70,7 @@ def flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str, archive: str, spread: bool = False) -> DataFrame:
     """The lines of ``application_lines``, ``call_lines`` or ``loan_event_lines``."""
-    return _read(spark, path(data_dir, archive), schemas.LINE, spread)
+    return _read(spark, data_dir, archive, schemas.LINE, spread)
 
 
 def unpacked_files(spark: SparkSession, data_dir: str, archive: str, headed: bool = True) -> str:
@@ -85,6 +96,7 @@ def appended_flat_rows(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _read(spark: SparkSession, location: str, schema: StructType, spread: bool) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(location)
-    return datasets.spread_if_small(rows, location) if spread else rows
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType, spread: bool) -> DataFrame:
+    source = location(spark, data_dir, table)
+    rows = datasets.read_dataset(spark, source, schema)
+    return datasets.spread_if_small(rows, source) if spread else rows

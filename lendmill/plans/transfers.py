@@ -8,15 +8,8 @@ from lendmill.jobs import calls as call_jobs
 from lendmill.jobs import dashboard as dashboard_jobs
 from lendmill.operators import event_lines, events
 from lendmill.plans import tables
-from lendmill.plans.event_steps import LOAN_EVENTS_FLAT_SQL
 from lendmill.plans.events import NEST_LOAN_EVENTS_SQL
-from lendmill.plans.sql_views import (
-    APPLICATION_COLUMNS_SQL,
-    APPLICATION_RECORDS_SQL,
-    CLEANED_SQL,
-    MESSAGES_SQL,
-    PUBLISHABLE_LINES_SQL,
-)
+from lendmill.plans.sql_views import CLEANED_SQL, MESSAGES_SQL, PUBLISHABLE_LINES_SQL
 from lendmill.scratch import materialize, scratch_folder, scratch_paths
 from lendmill.sources import datasets, deliveries
 from lendmill.sources.message_log import StoredLog
@@ -32,28 +25,6 @@ def parquet_sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 PARQUET_SINK_OVERWRITE_SQL = f"SELECT * FROM {CLEANED_SQL}"
 
 
-def parquet_parts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat rows, read as one table from the part files that several appends have left."""
-    return datasets.read_dataset(spark, tables.appended_flat_rows(spark, data_dir)).drop("processed_at")
-
-
-PARQUET_PARTS_SCAN_SQL = LOAN_EVENTS_FLAT_SQL
-
-
-def union_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored and delivered applications read from one folder. Only the delivered parts have a ``file_name``."""
-    (folder,) = scratch_paths(spark, "parts")
-    delivered = deliveries.read_csv_records(spark, tables.path(data_dir, "application_lines"), schemas.APPLICATION)
-    for part in (tables.applications(spark, data_dir), delivered):
-        part.write.mode("append").parquet(folder)
-    return datasets.read_dataset(spark, folder).select(*schemas.APPLICATION.names, "file_name")
-
-
-UNION_PARTS_SQL = f"""
-    SELECT * FROM applications
-    UNION ALL BY NAME SELECT {APPLICATION_COLUMNS_SQL}, file_name FROM {APPLICATION_RECORDS_SQL}"""
-
-
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned applications as they read back from their CSV export."""
     return datasets.write_csv(tables.cleaned(spark, data_dir, spread=True), scratch_folder(spark, "export"), "cleaned")
@@ -120,7 +91,7 @@ TABLE_SNAPSHOT_CSV_SQL = "SELECT * FROM calls"
 def parquet_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls, streamed into a Parquet folder and read back through its commit log."""
     checkpoint, output = scratch_paths(spark, "checkpoint", "calls")
-    arriving = datasets.stream_parquet(spark, tables.path(data_dir, "calls"), schemas.CALL)
+    arriving = datasets.stream_parquet(spark, tables.location(spark, data_dir, "calls"), schemas.CALL)
     runner.append_to_parquet(arriving, checkpoint, output)
     return spark.read.schema(schemas.CALL).parquet(output)
 

@@ -34,23 +34,23 @@ _EXPORT_ROWS_PER_FILE = 1_000_000
 
 # Spark gives a scanning task at least this much, and counts as much for opening a further file.
 _LEAST_TASK_BYTES = 4 * storage.MEBIBYTE
+# One scanning task feeds at most this many, so that a few rows never become a file for each core of a cluster.
+_MAX_FAN_OUT = 16
 
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc")
 
 
-def read_dataset(spark: SparkSession, location: str) -> DataFrame:
+def read_dataset(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet folder, a keyed table or, given as ``table:NAME``, a table of the catalog.
 
-    Files are aligned by column name. Of a stream's output only the committed files are read. A folder
-    without data files is an error rather than an empty result.
+    Files are aligned by column name, and of a stream's output only the committed ones are read. A ``schema``
+    selects columns and spares a look into every file. Without one, a folder that has no data files is an error.
     """
-    if location.startswith(storage.CATALOG_PREFIX):
-        return spark.table(location.removeprefix(storage.CATALOG_PREFIX))
-    table = KeyedTable(spark, location)
-    if table.exists():
-        return table.read()
+    if (rows := _read_table(spark, location)) is not None:
+        return rows if schema is None else rows.select(*schema.names).to(schema)
+    reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.option("mergeSchema", True).parquet(location)
+        return reader.parquet(location)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"There are no Parquet files in {location}") from error
@@ -59,6 +59,8 @@ def read_dataset(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that land in a folder, oldest first. Files that vanish are skipped."""
+    if _read_table(spark, path) is not None:
+        raise ValueError(f"{path} is a table whose rows can change; only Parquet files can be streamed")
     reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, maxFileAge=storage.ANY_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -71,13 +73,15 @@ def spread_if_small(rows: DataFrame, path: str, max_files: int | None = None) ->
     Text shrinks tenfold in Parquet, so what one task reads in a moment can take it seconds to parse or to format.
     A large input is left alone, and only its first few files are listed to find that out.
     """
+    if path.startswith(storage.CATALOG_PREFIX):
+        return rows
     spark = rows.sparkSession
     cores, tasks = spark.sparkContext.defaultParallelism, 0
     for size in islice(filter(None, storage.file_sizes(spark, path)), max_files):
         tasks += math.ceil(size / _LEAST_TASK_BYTES)
         if tasks > cores / 2:
             return rows
-    return rows.repartition(cores)
+    return rows.repartition(min(cores, max(tasks, 1) * _MAX_FAN_OUT))
 
 
 def write_parquet(
@@ -114,6 +118,14 @@ def write_json_lines(payloads: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def _read_table(spark: SparkSession, location: str) -> DataFrame | None:
+    if location.startswith(storage.CATALOG_PREFIX):
+        return spark.table(location.removeprefix(storage.CATALOG_PREFIX))
+    if storage.is_folder(spark, location) and (table := KeyedTable(spark, location)).exists():
+        return table.read()
+    return None
+
+
 def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     for name in storage.list_names(rows.sparkSession, path):
         is_partition = "=" in name and name.partition("=")[0] in rows.columns

@@ -203,13 +203,6 @@ def offsets_at(messages: DataFrame, instant: Column) -> Offsets:
     return collect_offsets(messages, F.coalesce(first, F.max("msg_offset") + 1))
 
 
-def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut every partition's range of offsets in the middle. A message right on the cut goes to the first half."""
-    lowest, highest = F.min("msg_offset").cast("decimal(20)"), F.max("msg_offset")
-    in_first = F.col("msg_offset") <= offset_of(collect_offsets(messages, F.floor((lowest + highest) / 2)))
-    return messages.where(in_first), messages.where(~in_first)
-
-
 def offset_of(offsets: Offsets) -> Column:
     """The offset listed for a message's partition; null if there is none."""
     listed = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, bigint>>")

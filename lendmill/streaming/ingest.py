@@ -8,7 +8,7 @@ from lendmill import schemas, storage
 from lendmill.operators import applications, customers, events
 from lendmill.operators.skew import look_up
 from lendmill.scratch import cached, materialize
-from lendmill.sources import deliveries
+from lendmill.sources import datasets, deliveries
 from lendmill.streaming import runner
 
 # The datasets below the output of the streams that write more than one.
@@ -73,6 +73,11 @@ def route_dead_letters(messages: DataFrame, checkpoint: str, output: str) -> Non
     runner.for_each_batch(judged, checkpoint, output, store)
 
 
+def read_dead_letters(spark: SparkSession, output: str) -> DataFrame:
+    """For an output of ``route_dead_letters``, every unusable message's place, time, ``payload`` and ``reason``."""
+    return datasets.read_dataset(spark, storage.child(output, DEAD_LETTERS)).drop("batch_no")
+
+
 def enrich_with_history(messages: DataFrame, history: DataFrame, checkpoint: str, output: str) -> None:
     """Append each event with a summary of its customer's rows in the application ``history``.
 

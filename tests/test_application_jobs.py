@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmill import schemas, storage
 from lendmill.jobs import applications as jobs
+from lendmill.jobs import incremental
 from lendmill.operators import applications, marts
 from lendmill.sources import datasets
 from tests import samples
@@ -95,25 +96,42 @@ def test_late_older_versions_overwrite_nothing_even_after_a_stop(spark, tmp_path
 
 
 def test_the_daily_mart_counts_each_delivery_once(spark, tmp_path):
-    output = str(tmp_path / "mart")
+    output, daily = str(tmp_path / "mart"), [marts.BY_DAY]
     history = [application(requested_amount=0.004), application(event_time=plain(DAY)), application(event_time=None)]
     first = [application(requested_amount=0.004), application(event_time="never")]
     second = [application(event_time=plain(2 * DAY))]
     # Two deliveries that reuse one file name.
     inboxes = [write_csv(tmp_path / name / "today.csv", *rows) for name, rows in (("first", first), ("second", second))]
 
-    jobs.store_daily_mart(samples.applications(spark, *second), output)
-    jobs.store_daily_mart(samples.applications(spark, *history), output)
+    incremental.start_marts(samples.applications(spark, *second), output, daily)
+    incremental.start_marts(samples.applications(spark, *history), output, daily)
     with stopped(storage, "create_text", at_call=2):
-        jobs.refresh_daily_mart(spark, inboxes[0], output)
+        incremental.refresh_marts(spark, inboxes[0], output, daily)
     for inbox in (*inboxes, inboxes[0]):
-        mart = jobs.refresh_daily_mart(spark, inbox, output)
+        (mart,) = incremental.refresh_marts(spark, inbox, output, daily).values()
 
     whole = applications.clean(samples.applications(spark, *history, *first, *second))
     assert_same(mart.drop("refreshed"), marts.build(whole, marts.BY_DAY))
     assert_rows(mart.where(F.col("refreshed")).select("event_date"), [(None,), (date(2025, 3, 1),)])
 
 
+def test_all_marts_catch_up_after_one_of_them_was_stopped(spark, tmp_path):
+    output, history = str(tmp_path / "marts"), [application(), application(channel=None, region_code=None)]
+    delivered = [application(channel=None, requested_amount=0.005), application(event_time=None, channel="branch")]
+    inbox = write_csv(tmp_path / "in" / "1.csv", *delivered)
+    incremental.start_marts(samples.applications(spark, *history), output)
+    with stopped(storage, "create_text", at_call=4):
+        incremental.refresh_marts(spark, inbox, output)
+
+    stored = incremental.refresh_marts(spark, inbox, output)
+
+    whole = applications.clean(samples.applications(spark, *history, *delivered))
+    for mart in marts.MARTS:
+        assert_same(stored[mart.name].drop("refreshed"), marts.build(whole, mart))
+    by_channel = stored[marts.BY_CHANNEL.name].select("channel", "refreshed")
+    assert_rows(by_channel, [("web", False), ("branch", True), (None, True)])
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.build_marts(spark, str(tmp_path / "absent"), str(tmp_path / "out"))

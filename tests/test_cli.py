@@ -1,13 +1,18 @@
 """The command line, from delivered files to the dashboard."""
 
+import json
+import re
+from pathlib import Path
+
 import pytest
 
 from lendmill.cli import build_parser, main
 from lendmill.cli.commands import COMMANDS, FAILED, INPUT_REFUSED, SUCCEEDED
 from lendmill.plans.catalog import QUERIES
+from lendmill.sources.message_log import StoredLog
 from tests import samples
 from tests.compare import assert_rows
-from tests.samples import application, call, event
+from tests.samples import application, call, event, message
 
 
 @pytest.fixture
@@ -56,6 +61,65 @@ def test_calls_are_loaded_corrected_and_copied(lendmill, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("calls_snapshot: 2 rows\n")
 
 
+def test_a_snapshot_is_verified_until_its_table_changes(spark, lendmill, tmp_path):
+    samples.write_csv(tmp_path / "first" / "1.csv", call("a"), call("b"))
+    samples.write_csv(tmp_path / "second" / "2.csv", call("b", duration_sec=None))
+    samples.calls(spark, call("a"), call("b")).write.parquet(str(tmp_path / "earlier"))
+    assert lendmill("load-calls --input @first --table @calls") == SUCCEEDED
+    assert lendmill("snapshot-calls --table @calls --output @copy") == SUCCEEDED
+    assert lendmill("verify-snapshot --table @calls --snapshot @copy") == SUCCEEDED
+
+    assert lendmill("upsert-calls --input @second --table @calls") == SUCCEEDED
+
+    assert lendmill("verify-snapshot --table @calls --snapshot @copy") == INPUT_REFUSED
+    assert lendmill("compare-tables --before @earlier --after @calls --key call_id --save-to @out") == INPUT_REFUSED
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "differences")), [("b", "updated", "duration_sec")])
+
+
+def test_a_repaired_history_starts_marts_that_deliveries_keep_current(spark, lendmill, tmp_path, capsys):
+    history = samples.applications(spark, application(), application(), application(channel="Web"))
+    history.write.parquet(str(tmp_path / "history"))
+    samples.write_csv(tmp_path / "in" / "1.csv", application())
+
+    assert lendmill("repair-applications --source @history --output @lake") == SUCCEEDED
+    assert lendmill("start-marts --source @lake/applications_repaired --output @m --marts agg_by_channel") == SUCCEEDED
+    assert lendmill("refresh-marts --input @in --output @m --marts agg_by_channel") == SUCCEEDED
+
+    assert re.search(r"web *\|false *\|4 ", capsys.readouterr().out)
+    assert lendmill("refresh-marts --input @in --output @m") == FAILED
+    assert not (tmp_path / "m" / "agg_by_day").exists()
+
+
+def test_what_a_stream_left_out_is_found_and_recovered(spark, lendmill, tmp_path):
+    sent = message(0, event("a")), message(5, event("b", loan={"amount": "7"}))
+    StoredLog(spark, str(tmp_path / "log")).append(samples.messages(spark, *sent))
+    assert lendmill("flatten-with-receipts --log @log --checkpoint @first --output @whole") == SUCCEEDED
+    assert lendmill("route-dead-letters --log @log --checkpoint @second --output @routed") == SUCCEEDED
+
+    assert lendmill("list-holes --receipts @whole") == INPUT_REFUSED
+    assert lendmill("audit-events --log @log --events @whole/flat") == SUCCEEDED
+    assert lendmill("audit-events --log @log --events @routed/flat") == INPUT_REFUSED
+    assert lendmill("recover-dead-letters --routed @routed") == SUCCEEDED
+
+    recovered = spark.read.parquet(str(tmp_path / "routed" / "recovered"))
+    assert_rows(recovered.select("application_id", "loan_amount"), [("b", 7)])
+
+
+def test_named_queries_read_the_tables_that_a_list_locates(spark, lendmill, tmp_path, capsys):
+    samples.write_csv(tmp_path / "in" / "1.csv", call("a"))
+    assert lendmill("load-calls --input @in --table @calls") == SUCCEEDED
+    samples.applications(spark, application()).selectExpr("1 AS extra", "*").createOrReplaceTempView("history")
+    (tmp_path / "lake.json").write_text(json.dumps({"calls": str(tmp_path / "calls"), "applications": "table:history"}))
+
+    assert lendmill("query call_to_application_attribution --data @lake.json --save-to @out") == SUCCEEDED
+    assert lendmill("query applications_latest_version --data @lake.json") == SUCCEEDED
+    assert lendmill("query documents_by_status --data @lake.json") == FAILED
+
+    assert "loan_messages" in capsys.readouterr().err
+    credited = spark.read.parquet(str(tmp_path / "out" / "call_to_application_attribution"))
+    assert_rows(credited.select("application_id", "call_id"), [("app_1", "a")])
+
+
 @pytest.mark.parametrize(
     ("kind", "table", "sound"),
     [
@@ -95,6 +159,10 @@ def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir,
     ("line", "complaint"),
     [
         ("build-marts --input @absent --output @out", "does not exist"),
+        ("verify-snapshot --table @calls --snapshot @absent", "no snapshot"),
+        ("list-holes --receipts @absent", "no receipts"),
+        ("audit-events --log @absent --events @flat", "no message log"),
+        ("query calls_row_count --data @absent.json", "does not exist"),
         ("publish-events --input @in", "either --log or --bootstrap-servers"),
         ("publish-events --input @in --bootstrap-servers broker.invalid:9091", "LENDMILL_KAFKA_USERNAME"),
         ("snapshot-calls --table calls --jdbc-url jdbc:example: --output @out", "LENDMILL_DATABASE_USERNAME"),
@@ -110,3 +178,18 @@ def test_every_job_has_help(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([name, "--help"])
     assert f"lendmill {name}" in capsys.readouterr().out
+
+
+def test_a_query_is_described_in_full_and_a_misspelt_name_gets_suggestions(lendmill, capsys):
+    assert lendmill("list-queries risk_band") == SUCCEEDED
+    assert "from 720" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="2"):
+        lendmill("list-queries risk_bands")
+    assert "closest names are risk_band" in capsys.readouterr().err
+
+
+def test_the_readme_lists_exactly_the_jobs_that_exist():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    jobs_section = readme.partition("## Jobs")[2].partition("\n## ")[0]
+    first_cells = "".join(re.findall(r"^\|([^|]+)\|", jobs_section, re.MULTILINE))
+    assert set(re.findall("`(.+?)`", first_cells)) == set(COMMANDS)

@@ -73,6 +73,19 @@ def test_only_an_input_or_a_batch_of_few_files_is_spread(spark, tmp_path):
     assert datasets.spread_if_small(rows, str(tmp_path / "*" / "0.txt")) is not rows
 
 
+def test_a_few_rows_are_not_spread_over_a_whole_cluster(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4000)
+    spread = datasets.spread_if_small(spark.range(0, 5000, 1, 1), write_lines(tmp_path / "1.txt", "a line"))
+    assert spread.select(F.spark_partition_id()).distinct().count() == 16
+
+
+def test_a_keyed_table_cannot_be_streamed(spark, tmp_path):
+    rows = pairs(spark, ("a", 1))
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(rows)
+    with pytest.raises(ValueError, match="only Parquet files"):
+        datasets.stream_parquet(spark, str(tmp_path), rows.schema)
+
+
 def test_size_settings_are_read_in_any_unit():
     assert [storage.parse_size(text) for text in ("-1", "10485760b", "64m", "2GB")] == [-1, 10 << 20, 64 << 20, 2 << 30]
 

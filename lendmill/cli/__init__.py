@@ -38,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=summary, description=command.description)
         for option in (*command.options, *options.COMMON):
             subcommand.add_argument(option, **options.DEFINITIONS[option])
+        subcommand.set_defaults(**command.defaults)
     listing = subcommands.add_parser(_LIST_QUERIES, help=list_queries.__doc__, description=list_queries.__doc__)
     listing.add_argument("names", nargs="*", **options.DEFINITIONS["name"])
     return parser

@@ -15,6 +15,7 @@ from lendmill.operators import calls as call_checks
 from lendmill.plans.catalog import QUERIES
 from lendmill.scratch import materialize
 from lendmill.sources import datasets
+from lendmill.sources.keyed_table import KeyedTable
 from lendmill.streaming import ingest, patterns, state
 
 # Exit statuses; 2 is for a wrong command line. INPUT_REFUSED means that the job finished but found faulty data.
@@ -24,24 +25,25 @@ Job = Callable[[SparkSession, Namespace], int | None]
 
 
 class Command(NamedTuple):
-    """A job, the options it takes and its help text."""
+    """A job, its help text, the options it takes and those of their defaults that are its own."""
 
     run: Job
-    options: tuple[str, ...]
     description: str
+    options: tuple[str, ...]
+    defaults: dict[str, object]
 
 
 COMMANDS: dict[str, Command] = {}
 
 
-def _register(named_after: Callable, job: Job, taken: tuple[str, ...]) -> None:
+def _register(named_after: Callable, job: Job, taken: tuple[str, ...], defaults: dict[str, object]) -> None:
     description = inspect.getdoc(named_after).replace("``", "")
-    COMMANDS[named_after.__name__.replace("_", "-")] = Command(job, taken, description)
+    COMMANDS[named_after.__name__.replace("_", "-")] = Command(job, description, taken, defaults)
 
 
-def _command(*taken: str) -> Callable[[Job], Job]:
+def _command(*taken: str, **defaults: object) -> Callable[[Job], Job]:
     def register(job: Job) -> Job:
-        _register(job, job, taken)
+        _register(job, job, taken, defaults)
         return job
 
     return register
@@ -218,36 +220,35 @@ def _report_publication(args: Namespace, report: DataFrame) -> int:
     return _show_faults(args, "Refused files", refused.orderBy("file_name"))
 
 
-def _register_stream(stream: Callable[[DataFrame, str, str], None]) -> None:
+def _register_stream(stream: Callable[[DataFrame, str, str], None], **defaults: object) -> None:
     def job(spark: SparkSession, args: Namespace) -> None:
         stream(_messages(spark, args), args.checkpoint, args.output)
 
-    _register(stream, job, options.STREAM)
+    _register(stream, job, options.STREAM, defaults)
+
 
+_register_stream(ingest.flatten_events)
+_register_stream(ingest.flatten_with_receipts)
+_register_stream(ingest.route_dead_letters)
+_register_stream(ingest.archive_messages)
+_register_stream(state.drop_replays)
+_register_stream(state.track_current_state)
+_register_stream(state.count_for_dashboard)
+_register_stream(state.count_hourly_decisions)
 
-for _stream in (
-    ingest.flatten_events,
-    ingest.flatten_with_receipts,
-    ingest.route_dead_letters,
-    ingest.archive_messages,
-    state.drop_replays,
-    state.track_current_state,
-    state.count_for_dashboard,
-    state.count_hourly_decisions,
-    patterns.track_bursts,
-    patterns.track_review_timeouts,
-):
-    _register_stream(_stream)
+# The next four streams scan a stored history for every batch, so by default they take a backlog in one.
+_register_stream(patterns.track_bursts, max_messages=None)
+_register_stream(patterns.track_review_timeouts, max_messages=None)
 
 
-@_command(*options.STREAM, "--calls")
+@_command(*options.STREAM, "--calls", max_messages=None)
 def track_conversions(spark: SparkSession, args: Namespace) -> None:
     """Keep the first application that followed each answered call within three days."""
     arriving = datasets.stream_parquet(spark, args.calls, schemas.CALL)
     patterns.track_conversions(arriving, _messages(spark, args), args.checkpoint, args.output)
 
 
-@_command(*options.STREAM, "--applications")
+@_command(*options.STREAM, "--applications", max_messages=None)
 def enrich_events(spark: SparkSession, args: Namespace) -> None:
     """Append each loan event with what the application history says about its customer."""
     history = datasets.read_dataset(spark, args.applications)
@@ -312,6 +313,16 @@ def apply_model(spark: SparkSession, args: Namespace) -> None:
     _print_counts({scoring.SCORED: scoring.score(spark, args.kind, args.source, args.model, args.output)})
 
 
+@_command("--table")
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a keyed table that may be expired once no job uses it. Nothing is deleted."""
+    table = KeyedTable(spark, args.table)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table at {args.table}")
+    for folder in table.unused_folders():
+        print(folder)
+
+
 @_command("name", "--data", "--save-to")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""

@@ -102,7 +102,12 @@ DEFINITIONS = {
         "metavar": "URL",
         "help": f"read the table from this database; log in with {DATABASE_LOGIN}_USERNAME and _PASSWORD",
     },
-    "--split-at": {"nargs": "+", "default": (), "metavar": "KEY", "help": "ascending keys that split that read"},
+    "--split-at": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "KEY",
+        "help": "ascending keys that split that read (default: even ranges from the least to the greatest key)",
+    },
     "--target-file-mib": {"type": float, "default": 128, "help": "the wanted file size (default: %(default)s)"},
     "--by-month": _flag("lay the cleaned table out in one folder per month"),
     "--single-file": _flag("write one file per export, through a single task"),

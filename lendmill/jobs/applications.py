@@ -20,6 +20,7 @@ def build_marts(spark: SparkSession, input_path: str, output: str, by_month: boo
     The CSV files are parsed once; all marts then come from one scan of the stored cleaned table.
     ``by_month`` lays that table out in one folder per ``event_month``.
     """
+    storage.require_apart(spark, input_path, storage.child(output, CLEANED))
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION).drop("file_name")
     cleaned = datasets.write_parquet(applications.clean(records), output, CLEANED, ["event_month"] if by_month else [])
     totals = materialize(marts.joint_totals(cleaned, marts.MARTS), "totals")
@@ -33,6 +34,7 @@ def build_marts(spark: SparkSession, input_path: str, output: str, by_month: boo
 
 def screen(spark: SparkSession, input_path: str, output: str) -> dict[str, DataFrame]:
     """Split the records into typed ``accepted`` rows and a ``quarantine`` of faulty lines with their reason."""
+    storage.require_apart(spark, input_path, storage.child(output, ACCEPTED))
     faulty = F.col("reason").isNotNull()
     screened = quality.screen_applications(deliveries.read_lines(spark, input_path))
     with cached(screened.withColumn("line_text", F.when(faulty, F.col("line_text")))) as records:
@@ -63,6 +65,7 @@ def merge_deliveries(spark: SparkSession, input_path: str, table_path: str) -> D
 
     Only rows that outrank the stored ones are written, so the order of deliveries does not matter.
     """
+    storage.require_apart(spark, input_path, table_path)
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION)
     table = KeyedTable(spark, table_path, ["application_id"])
     delivered, _ = side_by_side(

@@ -54,6 +54,7 @@ def load(spark: SparkSession, input_path: str, table_path: str) -> Load:
 
     Any other file is refused whole. Where loaded files share a key, the greatest file name wins.
     """
+    storage.require_apart(spark, input_path, table_path)
     records = deliveries.read_csv_records(spark, input_path, schemas.CALL)
     table = KeyedTable(spark, table_path, [calls.KEY])
     reports = table.report_folder()
@@ -65,6 +66,7 @@ def load(spark: SparkSession, input_path: str, table_path: str) -> Load:
 
 def upsert(spark: SparkSession, input_path: str, table_path: str) -> Upsert:
     """Merge new and corrected calls into the table; the last delivered line of each key wins whole."""
+    storage.require_apart(spark, input_path, table_path)
     records = typed_records(deliveries.read_lines(spark, input_path), schemas.CALL)
     table = KeyedTable(spark, table_path, [calls.KEY])
     stored = table.read()

@@ -21,6 +21,8 @@ from lendmill.scratch import materialize
 from lendmill.sources import deliveries
 from lendmill.sources.keyed_table import KeyedTable
 
+_CONTRIBUTIONS = "contributions"
+
 
 def start_marts(history: DataFrame, output: str, chosen: Sequence[Mart] = MARTS) -> dict[str, DataFrame]:
     """Start the ``chosen`` marts below ``output`` afresh from the rows stored so far, and return them by name."""
@@ -44,6 +46,7 @@ def refresh_marts(
 
     The files are parsed once for all marts, and only the groups in which a record falls are rewritten.
     """
+    storage.require_apart(spark, input_path, storage.child(output, _CONTRIBUTIONS))
     # A mart made from the delivery alone would look complete while lacking the whole history.
     if absent := [mart.name for mart in chosen if not _tables(spark, output, mart)[1].exists()]:
         raise FileNotFoundError(f"The marts {absent} have not been started below {output}")
@@ -70,7 +73,7 @@ def _add(delivered: DataFrame, output: str, mart: Mart) -> DataFrame:
 
 
 def _tables(spark: SparkSession, output: str, mart: Mart) -> tuple[KeyedTable, KeyedTable]:
-    contributions = storage.child(output, "contributions", mart.name)
+    contributions = storage.child(output, _CONTRIBUTIONS, mart.name)
     return (
         KeyedTable(spark, contributions, ["file_name", "checksum", *mart.keys]),
         KeyedTable(spark, storage.child(output, mart.name), mart.keys),

@@ -94,7 +94,8 @@ def calls_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file, even one without records. A repeated key is *conflicting* if its records differ. Only missing
     and repeated keys stop a load.
     """
-    return jobs.check_delivery(spark, tables.location(spark, data_dir, "call_lines"), tables.location(spark, data_dir, "calls"))
+    delivery = tables.location(spark, data_dir, "call_lines")
+    return jobs.check_delivery(spark, delivery, tables.location(spark, data_dir, "calls"))
 
 
 CALLS_KEY_VIOLATIONS_SQL = f"""

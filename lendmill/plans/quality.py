@@ -24,8 +24,8 @@ def applications_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     The reason is the first of ``field_count``, ``ill_typed``, ``no_id`` and ``bad_time`` that applies.
     ``column_name`` is the first ill-typed column.
     """
-    stored = jobs.screen(spark, tables.location(spark, data_dir, "application_lines"), scratch_folder(spark, "screened"))
-    return stored[jobs.QUARANTINE]
+    delivery = tables.location(spark, data_dir, "application_lines")
+    return jobs.screen(spark, delivery, scratch_folder(spark, "screened"))[jobs.QUARANTINE]
 
 
 _FIRST_ILL_TYPED_SQL = " ".join(

@@ -1,8 +1,10 @@
 """A keyed table in a relational database. It needs that database's JDBC jar on the class path."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +12,16 @@ from lendmill.sources.login import Login
 
 # Without a fetch size, many databases send the whole result at once.
 _FETCH_ROWS = 10_000
+# Each range takes a connection, and a database has far fewer of those than a cluster has cores.
+_MAX_RANGES = 64
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table with a text key, read by one task for each of the ranges that ``split_at`` cuts the key into.
+    """A table with a text key, read by one task for each range of keys. Every range is an index scan.
 
-    Spark can only split numbers and times by itself. ``split_at`` lists key values in the database's
-    ascending order; every range is then an index scan.
+    Spark can only split numbers and times by itself. ``split_at`` lists key values in the database's ascending
+    order. Without it, the span from the least to the greatest key is cut evenly, which suits numbered ids.
     """
 
     url: str
@@ -28,7 +32,8 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Each range is read in a transaction of its own."""
-        return spark.read.jdbc(self.url, self.name, predicates=self.key_ranges(), properties=self.properties())
+        split = self if self.split_at else replace(self, split_at=self._find_splits(spark))
+        return spark.read.jdbc(self.url, self.name, predicates=split.key_ranges(), properties=self.properties())
 
     def key_ranges(self) -> list[str]:
         """SQL conditions of which every row meets exactly one."""
@@ -43,3 +48,19 @@ class DatabaseTable:
     def properties(self) -> dict[str, str]:
         """The connection's settings."""
         return {"user": self.login.username, "password": self.login.password, "fetchsize": str(_FETCH_ROWS)}
+
+    def _find_splits(self, spark: SparkSession) -> list[str]:
+        span = f"(SELECT MIN({self.key}) AS least_key, MAX({self.key}) AS greatest_key FROM {self.name}) key_span"
+        least, greatest = spark.read.jdbc(self.url, span, properties=self.properties()).first()
+        ranges = min(spark.sparkContext.defaultParallelism, _MAX_RANGES)
+        return [] if least is None else even_splits(least, greatest, ranges)
+
+
+def even_splits(least: str, greatest: str, ranges: int) -> list[str]:
+    """Keys that cut a span into even ranges, going by the digits that follow what its two ends have in common."""
+    prefix = commonprefix([least, greatest])
+    ends = [re.match("[0-9]*", key.removeprefix(prefix))[0] for key in (least, greatest)]
+    # Text sorts digits as it would the decimals of a fraction, so they are padded on the right.
+    width = max(map(len, ends)) + len(str(ranges))
+    low, high = int(ends[0].ljust(width, "0")), int(ends[1].ljust(width, "9"))
+    return sorted({f"{prefix}{low + (high - low) * no // ranges:0{width}}" for no in range(1, ranges)})

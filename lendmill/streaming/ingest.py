@@ -102,6 +102,8 @@ def ingest_application_files(
     spark: SparkSession, folder: str, checkpoint: str, output: str, max_files: int | None = None
 ) -> None:
     """Append the cleaned records of every CSV file that has landed in a folder since the last run."""
+    storage.require_apart(spark, folder, output)
+    storage.require_apart(spark, folder, checkpoint)
     records = deliveries.stream_csv_records(spark, folder, schemas.APPLICATION, max_files)
     runner.append_to_parquet(applications.clean(records), checkpoint, output)
 

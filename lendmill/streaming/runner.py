@@ -78,6 +78,8 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, outpu
         query.awaitTermination()
     finally:
         query.stop()
+    for batch in query.recentProgress:
+        _log.info("Batch %d read %d rows in %d ms", batch.batchId, batch.numInputRows, batch.batchDuration)
     _log.info("The stream into %s has caught up after %.1f seconds", output, time.monotonic() - started)
 
 

@@ -13,6 +13,9 @@ from tests import awkward_data
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Many tiny queries never repay the work of the JVM's optimising compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -22,9 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "lendmill tests",
         {
             "spark.master": "local[*]",
-            # Many tiny queries never repay the work of the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.driver.memory": "2g",
+            # Every sort and aggregate clears a page of memory first, by default one of many megabytes.
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",

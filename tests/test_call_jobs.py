@@ -3,11 +3,13 @@
 import csv
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from lendmill import schemas, storage
 from lendmill.jobs import calls as jobs
+from lendmill.operators.rows import union_all
 from lendmill.sources import datasets
-from lendmill.sources.database import DatabaseTable
+from lendmill.sources.database import DatabaseTable, even_splits
 from lendmill.sources.login import Login
 from tests import samples
 from tests.compare import assert_rows, assert_same
@@ -109,3 +111,25 @@ def test_database_split_values_are_quoted_and_must_ascend():
     assert DatabaseTable(**DATABASE, split_at=["o'c"]).key_ranges()[-1] == "call_id >= 'o''c'"
     with pytest.raises(ValueError, match="ascend"):
         DatabaseTable(**DATABASE, split_at=["b", "a"]).key_ranges()
+
+
+@pytest.mark.parametrize("span", [("a", "a"), ("", "z"), ("call_9", "call_x"), ("call_", "call_7"), ("1é", "2")])
+def test_any_span_of_keys_is_split_at_ascending_values(span):
+    assert len(DatabaseTable(**DATABASE, split_at=even_splits(*span, ranges=4)).key_ranges()) == 4
+
+
+def test_a_database_table_is_copied_in_even_ranges(spark, monkeypatch, tmp_path):
+    rows = samples.calls(spark, *(call(f"call_{no:09}") for no in range(900, 1300)))
+    rows.createOrReplaceTempView(DATABASE["name"])
+    range_sizes = []
+
+    def read_the_view_instead(reader, url, table, properties, predicates=()):
+        whole = spark.sql(f"SELECT * FROM {table}")
+        range_sizes.extend(whole.where(predicate).count() for predicate in predicates)
+        return union_all(map(whole.where, predicates)) if predicates else whole
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_the_view_instead)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+
+    assert_same(jobs.snapshot(spark, DatabaseTable(**DATABASE), str(tmp_path)), rows)
+    assert range_sizes == [100] * 4

@@ -160,6 +160,14 @@ def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir,
     [
         ("build-marts --input @absent --output @out", "does not exist"),
         ("verify-snapshot --table @calls --snapshot @absent", "no snapshot"),
+        ("build-marts --input @in --output @in/out", "overlaps"),
+        ("screen-applications --input @in --output @in", "overlaps"),
+        ("refresh-marts --input @in --output @in/out", "overlaps"),
+        ("merge-applications --input @in --table @in/current", "overlaps"),
+        ("load-calls --input @in --table @in/calls", "overlaps"),
+        ("upsert-calls --input @in --table @in/calls", "overlaps"),
+        ("ingest-applications --landing @in --checkpoint @in/checkpoint --output @out", "overlaps"),
+        ("list-unused --table @absent", "no table"),
         ("list-holes --receipts @absent", "no receipts"),
         ("audit-events --log @absent --events @flat", "no message log"),
         ("query calls_row_count --data @absent.json", "does not exist"),
@@ -180,6 +188,24 @@ def test_every_job_has_help(name, capsys):
     assert f"lendmill {name}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("job", "cap"), [("flatten-events", 200_000), ("track-bursts", None)])
+def test_only_streams_that_scan_their_history_take_a_backlog_in_one_batch(job, cap):
+    line = [job, "--checkpoint", "checkpoint", "--output", "output"]
+    assert build_parser().parse_args(line).max_messages == cap
+    assert build_parser().parse_args([*line, "--max-messages", "5"]).max_messages == 5
+
+
+def test_the_folders_of_a_replaced_table_are_listed_but_kept(lendmill, awkward_dir, tmp_path, capsys):
+    for _ in range(2):
+        assert lendmill(f"store-applications --source {awkward_dir}/applications.parquet --table @current") == SUCCEEDED
+    capsys.readouterr()
+
+    assert lendmill("list-unused --table @current") == SUCCEEDED
+
+    replaced, _ = sorted((tmp_path / "current" / "data").iterdir())
+    assert capsys.readouterr().out.split() == [str(replaced)]
+
+
 def test_a_query_is_described_in_full_and_a_misspelt_name_gets_suggestions(lendmill, capsys):
     assert lendmill("list-queries risk_band") == SUCCEEDED
     assert "from 720" in capsys.readouterr().out

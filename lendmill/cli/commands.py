@@ -111,10 +111,10 @@ def start_marts(spark: SparkSession, args: Namespace) -> None:
     _print_counts(incremental.start_marts(history, args.output, options.chosen_marts(args)))
 
 
-@_command("--input", "--output", "--marts")
+@_command("--input", "--output")
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Add application CSV files to the incremental marts, recomputing only the groups that they touch."""
-    for name, mart in incremental.refresh_marts(spark, args.input, args.output, options.chosen_marts(args)).items():
+    for name, mart in incremental.refresh_marts(spark, args.input, args.output).items():
         _show(args, f"Refreshed in {name}", mart.where("refreshed").drop("refreshed"))
 
 

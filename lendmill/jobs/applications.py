@@ -22,7 +22,9 @@ def build_marts(spark: SparkSession, input_path: str, output: str, by_month: boo
     """
     storage.require_apart(spark, input_path, storage.child(output, CLEANED))
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION).drop("file_name")
-    cleaned = datasets.write_parquet(applications.clean(records), output, CLEANED, ["event_month"] if by_month else [])
+    layout = ["event_month"] if by_month else []
+    with deliveries.even_tasks(spark):
+        cleaned = datasets.write_parquet(applications.clean(records), output, CLEANED, layout)
     totals = materialize(marts.joint_totals(cleaned, marts.MARTS), "totals")
 
     def store(mart: marts.Mart) -> tuple[str, DataFrame]:
@@ -68,11 +70,12 @@ def merge_deliveries(spark: SparkSession, input_path: str, table_path: str) -> D
     storage.require_apart(spark, input_path, table_path)
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION)
     table = KeyedTable(spark, table_path, ["application_id"])
-    delivered, _ = side_by_side(
-        spark,
-        lambda: materialize(applications.current_rows(records, "delivered"), "delivered"),
-        lambda: _quarantine_unidentified(records, table),
-    )
+    with deliveries.even_tasks(spark):
+        delivered, _ = side_by_side(
+            spark,
+            lambda: materialize(applications.current_rows(records, "delivered"), "delivered"),
+            lambda: _quarantine_unidentified(records, table),
+        )
     table.upsert(applications.superseding_rows(delivered, table.read()) if table.exists() else delivered)
     return table.read()
 

@@ -58,8 +58,9 @@ def load(spark: SparkSession, input_path: str, table_path: str) -> Load:
     records = deliveries.read_csv_records(spark, input_path, schemas.CALL)
     table = KeyedTable(spark, table_path, [calls.KEY])
     reports = table.report_folder()
-    refused = datasets.write_parquet(calls.refused_files(records), reports, "refused_files")
-    table.upsert(calls.latest_records(look_up(records, refused, ["file_name"], "left_anti"), "file_name"))
+    with deliveries.even_tasks(spark):
+        refused = datasets.write_parquet(calls.refused_files(records), reports, "refused_files")
+        table.upsert(calls.latest_records(look_up(records, refused, ["file_name"], "left_anti"), "file_name"))
     loaded = table.read()
     return Load(loaded, refused, datasets.write_parquet(calls.load_profile(loaded), reports, "profile"))
 

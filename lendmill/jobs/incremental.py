@@ -1,7 +1,7 @@
 """Keeping the reporting marts current without reading any detail row twice.
 
-Rounded measures cannot be added up, so each mart has a second keyed table of *contributions*: the unrounded
-totals that each delivered file adds to each of its groups. A contribution is keyed by its file's name and a
+Rounded measures cannot be added up, so the marts share a further keyed table of *contributions*: the unrounded
+totals that each delivered file adds to each of their groups. A contribution is keyed by its file's name and a
 checksum of the file's records. Applying a file again therefore replaces its contributions instead of adding
 them, while new content under an old name counts as a new delivery.
 """
@@ -28,53 +28,51 @@ def start_marts(history: DataFrame, output: str, chosen: Sequence[Mart] = MARTS)
     """Start the ``chosen`` marts below ``output`` afresh from the rows stored so far, and return them by name."""
     spark = history.sparkSession
     no_file = {"file_name": F.lit(None).cast("string"), "checksum": F.lit(None).cast(CHECKSUM_TYPE)}
-    totals = materialize(marts.joint_totals(applications.clean(history), chosen), "totals")
+    keys = ["mart", *no_file, *(key for mart in chosen for key in mart.keys)]
+    contributions = KeyedTable(spark, storage.child(output, _CONTRIBUTIONS), keys)
+    contributions.replace(marts.joint_totals(applications.clean(history), chosen).withColumns(no_file))
 
     def start(mart: Mart) -> tuple[str, DataFrame]:
-        contributions, table = _tables(spark, output, mart)
-        contributions.replace(marts.own_totals(totals, mart).withColumns(no_file))
-        table.replace(marts.measures(contributions.read(), mart))
+        table = _mart_table(spark, output, mart)
+        table.replace(marts.measures(marts.own_totals(contributions.read(), mart), mart))
         return mart.name, table.read()
 
     return dict(map_side_by_side(spark, start, chosen))
 
 
-def refresh_marts(
-    spark: SparkSession, input_path: str, output: str, chosen: Sequence[Mart] = MARTS
-) -> dict[str, DataFrame]:
-    """Add delivered files to the ``chosen`` marts, and return each with the groups it recomputed ``refreshed``.
+def refresh_marts(spark: SparkSession, input_path: str, output: str) -> dict[str, DataFrame]:
+    """Add delivered files to the marts below ``output``, and return each with the groups it recomputed ``refreshed``.
 
     The files are parsed once for all marts, and only the groups in which a record falls are rewritten.
     """
-    storage.require_apart(spark, input_path, storage.child(output, _CONTRIBUTIONS))
+    contributions = KeyedTable(spark, storage.child(output, _CONTRIBUTIONS))
+    storage.require_apart(spark, input_path, contributions.path)
+    started = {mart: _mart_table(spark, output, mart) for mart in MARTS if set(mart.keys) <= set(contributions.keys)}
     # A mart made from the delivery alone would look complete while lacking the whole history.
-    if absent := [mart.name for mart in chosen if not _tables(spark, output, mart)[1].exists()]:
-        raise FileNotFoundError(f"The marts {absent} have not been started below {output}")
+    if not started or not all(table.exists() for table in started.values()):
+        raise FileNotFoundError(f"The marts below {output} have not been started")
 
-    records = applications.clean(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION))
-    checksum = F.sum(row_checksum(schemas.APPLICATION.names)).alias("checksum")
-    of_whole_file = F.sum("checksum").over(Window.partitionBy("mart", "file_name"))
-    delivered = marts.joint_totals(records, chosen, ["file_name"], [checksum]).withColumn("checksum", of_whole_file)
-    delivered = materialize(delivered, "delivered")
+    with deliveries.even_tasks(spark):
+        delivered = materialize(_contributions_of(spark, input_path, list(started)), "delivered")
+    contributions.upsert(delivered)
 
     def refresh(mart: Mart) -> tuple[str, DataFrame]:
-        return mart.name, _add(marts.own_totals(delivered, mart), output, mart)
+        table = started[mart]
+        touched = marts.own_totals(delivered, mart).select(*mart.keys, F.lit(True).alias("refreshed"))
+        affected = join_null_safe(marts.own_totals(contributions.read(), mart), touched, mart.keys, "left_semi")
+        table.upsert(marts.measures(marts.merge_totals(affected, mart.keys), mart))
+        marked = join_null_safe(table.read(), touched.distinct(), mart.keys, "left")
+        return mart.name, marked.fillna(False, ["refreshed"])
 
-    return dict(map_side_by_side(spark, refresh, chosen))
+    return dict(map_side_by_side(spark, refresh, started))
 
 
-def _add(delivered: DataFrame, output: str, mart: Mart) -> DataFrame:
-    contributions, table = _tables(delivered.sparkSession, output, mart)
-    contributions.upsert(delivered)
-    touched = delivered.select(*mart.keys, F.lit(True).alias("refreshed")).distinct()
-    totals = marts.merge_totals(join_null_safe(contributions.read(), touched, mart.keys, "left_semi"), mart.keys)
-    table.upsert(marts.measures(totals, mart))
-    return join_null_safe(table.read(), touched, mart.keys, "left").fillna(False, ["refreshed"])
-
-
-def _tables(spark: SparkSession, output: str, mart: Mart) -> tuple[KeyedTable, KeyedTable]:
-    contributions = storage.child(output, _CONTRIBUTIONS, mart.name)
-    return (
-        KeyedTable(spark, contributions, ["file_name", "checksum", *mart.keys]),
-        KeyedTable(spark, storage.child(output, mart.name), mart.keys),
-    )
+def _contributions_of(spark: SparkSession, input_path: str, chosen: Sequence[Mart]) -> DataFrame:
+    records = applications.clean(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION))
+    checksum = F.sum(row_checksum(schemas.APPLICATION.names)).alias("checksum")
+    of_whole_file = F.sum("checksum").over(Window.partitionBy("mart", "file_name"))
+    return marts.joint_totals(records, chosen, ["file_name"], [checksum]).withColumn("checksum", of_whole_file)
+
+
+def _mart_table(spark: SparkSession, output: str, mart: Mart) -> KeyedTable:
+    return KeyedTable(spark, storage.child(output, mart.name), mart.keys)

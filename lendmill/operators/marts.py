@@ -59,9 +59,8 @@ def joint_totals(
 
 
 def own_totals(joint: DataFrame, mart: Mart) -> DataFrame:
-    """One mart's rows of ``joint_totals``, without the keys of the others."""
-    foreign_keys = (key for other in MARTS if other != mart for key in other.keys)
-    return joint.where(F.col("mart") == mart.name).drop("mart", *foreign_keys)
+    """One mart's rows of ``joint_totals``."""
+    return joint.where(F.col("mart") == mart.name)
 
 
 def merge_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -106,11 +106,15 @@ def _scan(
         return {name: fold(name).over(window) for name, (fold, _) in measures.items()}
 
     values = {name: value for name, (_, value) in measures.items()}
-    scanned = blocked.withColumns({**values, _INHERITED: F.lit(False)})
+    scanned = blocked.withColumn(_INHERITED, F.lit(False))
     if split is not None:
         folded = (fold(value).alias(name) for name, (fold, value) in measures.items())
         totals = split.groupBy(*keys, _BLOCK).agg(*folded)
         inherited = totals.withColumns({**over_earlier(keys, _BLOCK), _INHERITED: F.lit(True)})
         scanned = union_all([scanned, inherited])
+        values = {name: F.when(F.col(_INHERITED), F.col(name)).otherwise(value) for name, value in values.items()}
+
+    # A value often repeats most of its row, so it is added only after the shuffle.
+    scanned = scanned.repartition(*keys, _BLOCK).withColumns(values)
     scanned = scanned.withColumns(over_earlier(hash_first(*keys, _BLOCK), F.desc(_INHERITED), *order))
     return scanned.where(~F.col(_INHERITED)).drop(_BLOCK, _INHERITED)

@@ -24,13 +24,15 @@ def version_changes(applications: DataFrame) -> DataFrame:
     """
     key = ["application_id"]
     compared = [name for name in schemas.APPLICATION.names if name not in (*key, "event_time")]
-    versions = dated(applications.dropna(subset=key)).select(*key, "event_timestamp", *compared).distinct()
-    linked = with_previous(versions, key, ["event_timestamp", *compared], busy_keys(applications, key))
-    return linked.where(F.col("previous").isNotNull()).select(
+    order, previous = ["event_timestamp", *compared], F.col("previous")
+    rows = dated(applications.dropna(subset=key)).select(*key, *order)
+    linked = with_previous(rows, key, order, busy_keys(applications, key))
+    # Copies of a row follow one another, so they need no shuffle of their own to be dropped.
+    return linked.where(previous != F.struct(*order)).select(
         *key,
         F.col("previous.event_timestamp").alias("previous_at"),
         F.col("event_timestamp").alias("changed_at"),
-        changed_columns(F.col("previous"), F.struct(*compared), compared).alias("changed_columns"),
+        changed_columns(previous, F.struct(*compared), compared).alias("changed_columns"),
         F.col("previous.decision_status").alias("previous_status"),
         "decision_status",
     )

@@ -223,7 +223,7 @@ def daily_mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFr
     """
     output, delivery = scratch_folder(spark, "daily-mart"), tables.location(spark, data_dir, "application_lines")
     incremental.start_marts(tables.applications(spark, data_dir), output, [marts.BY_DAY])
-    return incremental.refresh_marts(spark, delivery, output, [marts.BY_DAY])[marts.BY_DAY.name]
+    return incremental.refresh_marts(spark, delivery, output)[marts.BY_DAY.name]
 
 
 DAILY_MART_INCREMENTAL_REFRESH_SQL = f"""

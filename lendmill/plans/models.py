@@ -1,4 +1,7 @@
-"""The models, each learnt from the earlier part of the history and shown next to what happened later."""
+"""The models, each learnt from the earlier part of the history and shown next to what happened later.
+
+SQL cannot state a prediction, but it does state the rows that a model returns and all their other columns.
+"""
 
 from datetime import date
 
@@ -6,9 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill import schemas
 from lendmill.functions import times
 from lendmill.models import anomalies, calibration, forecast, outcomes, predictions, segments
 from lendmill.plans import tables
+from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, LOG_ORDER_SQL, TIMED_CALLS_SQL
 from lendmill.scratch import materialize, scratch_paths
 
 HOLDOUT_FROM = date(2025, 5, 1)
@@ -33,6 +38,11 @@ def approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("application_id", "event_time", "credit_score", "approved", "probability")
 
 
+HELD_OUT_DECISIONS_SQL = f"""
+    SELECT application_id, event_time, credit_score, is_approved = 1 AS approved
+    FROM {CLEANED_SQL} WHERE is_approved + is_rejected = 1 AND event_date >= '{HOLDOUT_FROM}'"""
+
+
 def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out manual review, the predicted chance of approval and how it really ended.
 
@@ -46,6 +56,16 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("application_id", "review_started", "approved", "probability")
 
 
+HELD_OUT_REVIEWS_SQL = f"""
+    SELECT application_id, review_started, statuses[-1] = 'approved' AS approved
+    FROM (
+        SELECT application_id, min(msg_timestamp) AS review_started,
+            list(decision_status ORDER BY {LOG_ORDER_SQL}) AS statuses
+        FROM {EVENTS_SQL} WHERE application_id IS NOT NULL GROUP BY ALL)
+    WHERE statuses[1] = 'manual_review' AND statuses[-1] IN ('approved', 'rejected')
+        AND review_started >= '{HOLDOUT_FROM}'"""
+
+
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out application, the predicted and the real processing time.
 
@@ -59,6 +79,11 @@ def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("application_id", "event_time", "employee_review_flag", "processing_time_sec", "predicted_sec")
 
 
+HELD_OUT_PROCESSING_TIMES_SQL = f"""
+    SELECT application_id, event_time, employee_review_flag, processing_time_sec FROM {CLEANED_SQL}
+    WHERE processing_time_sec > 0 AND isfinite(processing_time_sec) AND event_date >= '{HOLDOUT_FROM}'"""
+
+
 def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out call, the predicted chance of reaching an interested client and whether it did.
 
@@ -72,6 +97,11 @@ def call_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("call_id", "interested", "probability")
 
 
+HELD_OUT_CALLS_SQL = f"""
+    SELECT call_id, coalesce(call_status = 'answered' AND client_response = 'interested', false) AS interested
+    FROM {TIMED_CALLS_SQL} WHERE called_at >= '{HOLDOUT_FROM}'"""
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, an approval rate that never falls as the credit score rises.
 
@@ -119,6 +149,14 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_customers(tables.applications(spark, data_dir))
 
 
+PRODUCT_MIXES_SQL = f"""
+    SELECT customer_id, count(*) AS applications_count,
+        {", ".join(f"count_if(product_type = '{name}') / count(*) AS {name}_share" for name in schemas.PRODUCTS)}
+    FROM (SELECT DISTINCT customer_id, application_id, product_type FROM applications)
+    WHERE customer_id IS NOT NULL AND application_id IS NOT NULL AND product_type IN {schemas.PRODUCTS}
+    GROUP BY customer_id"""
+
+
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of daily applications per product from ``FORECAST_FROM``: forecast and actual.
 
@@ -127,6 +165,14 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_daily_volume(tables.applications(spark, data_dir), FORECAST_FROM)
 
 
+ACTUAL_VOLUMES_SQL = f"""
+    SELECT product_type, event_date, count(event_time) AS actual_count
+    FROM (SELECT unnest({list(schemas.PRODUCTS)}) AS product_type, DATE '{FORECAST_FROM}' + range::INT AS event_date
+        FROM range(14))
+    LEFT JOIN {CLEANED_SQL} USING (product_type, event_date)
+    GROUP BY ALL"""
+
+
 def application_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications ranked by how unusual their amount, term, score, channel and timing are together.
 

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Session settings. The command line builds its own session; the library works with any and leaves it as it was."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    for name, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _fill_in(spark, _SQL_DEFAULTS)
     return spark
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which neither the cluster nor the caller chose a value."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -9,6 +9,7 @@ An input path may be
 
 import re
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -19,6 +20,7 @@ from lendmill import schemas, storage
 from lendmill.functions import csv_text
 from lendmill.operators import records
 from lendmill.scratch import materialize
+from lendmill.session import with_defaults
 from lendmill.sources import datasets
 
 _HEADED_CSV = {**csv_text.DIALECT, "header": True, "recursiveFileLookup": True}
@@ -26,6 +28,15 @@ _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _PARTS_PREFIX = "file_name="
 
 
+def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions share delivered files out to tasks by their size.
+
+    By default Spark adds 4 MiB to each file for opening it. Text takes so much longer to parse than to open that
+    one task then gets all the large files of a delivery, while the others have nothing but tiny ones.
+    """
+    return with_defaults(spark, {"spark.sql.files.openCostInBytes": "128k"})
+
+
 def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed records of headed CSV files, each with its ``file_name``.
 
@@ -69,7 +80,8 @@ def store_lines(spark: SparkSession, path: str, derive: Callable[[DataFrame], Da
         F.monotonically_increasing_id().alias("scan_no"),
         F.col("value").alias("line_text"),
     )
-    scanned = materialize(derive(scanned), "lines")
+    with even_tasks(spark):
+        scanned = materialize(derive(scanned), "lines")
     in_file = Window.partitionBy("file_name")
     blocks = (
         scanned.groupBy(*block)

@@ -105,7 +105,8 @@ def ingest_application_files(
     storage.require_apart(spark, folder, output)
     storage.require_apart(spark, folder, checkpoint)
     records = deliveries.stream_csv_records(spark, folder, schemas.APPLICATION, max_files)
-    runner.append_to_parquet(applications.clean(records), checkpoint, output)
+    with deliveries.even_tasks(spark):
+        runner.append_to_parquet(applications.clean(records), checkpoint, output)
 
 
 def _unusable_reason() -> Column:

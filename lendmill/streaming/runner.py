@@ -2,8 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lendmill import storage
 from lendmill.scratch import short_lived
+from lendmill.session import with_defaults
 from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
 
@@ -72,7 +72,8 @@ def read_batches(spark: SparkSession, dataset: str, schema: StructType) -> DataF
 def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, output: str) -> None:
     _require_pair(spark, checkpoint, output)
     started = time.monotonic()
-    with _state_on_disk(spark):
+    # A stream copies the session's settings as it starts, so the defaults need to last only that long.
+    with with_defaults(spark, _STATE_DEFAULTS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -91,16 +92,3 @@ def _require_pair(spark: SparkSession, checkpoint: str, output: str) -> None:
         raise FileExistsError(f"{output} holds data, but its checkpoint {checkpoint} is missing")
     if not written and storage.has_content(spark, storage.child(checkpoint, "commits")):
         raise FileNotFoundError(f"{checkpoint} has finished batches, but its output {output} is missing")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the defaults need to last only that long."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

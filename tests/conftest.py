@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "lendmill tests",
         {
-            "spark.master": "local[*]",
+            # Every task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.driver.memory": "2g",
             # Every sort and aggregate clears a page of memory first, by default one of many megabytes.

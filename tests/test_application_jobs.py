@@ -106,9 +106,9 @@ def test_the_daily_mart_counts_each_delivery_once(spark, tmp_path):
     incremental.start_marts(samples.applications(spark, *second), output, daily)
     incremental.start_marts(samples.applications(spark, *history), output, daily)
     with stopped(storage, "create_text", at_call=2):
-        incremental.refresh_marts(spark, inboxes[0], output, daily)
+        incremental.refresh_marts(spark, inboxes[0], output)
     for inbox in (*inboxes, inboxes[0]):
-        (mart,) = incremental.refresh_marts(spark, inbox, output, daily).values()
+        (mart,) = incremental.refresh_marts(spark, inbox, output).values()
 
     whole = applications.clean(samples.applications(spark, *history, *first, *second))
     assert_same(mart.drop("refreshed"), marts.build(whole, marts.BY_DAY))
@@ -120,7 +120,7 @@ def test_all_marts_catch_up_after_one_of_them_was_stopped(spark, tmp_path):
     delivered = [application(channel=None, requested_amount=0.005), application(event_time=None, channel="branch")]
     inbox = write_csv(tmp_path / "in" / "1.csv", *delivered)
     incremental.start_marts(samples.applications(spark, *history), output)
-    with stopped(storage, "create_text", at_call=4):
+    with stopped(storage, "create_text", at_call=3):
         incremental.refresh_marts(spark, inbox, output)
 
     stored = incremental.refresh_marts(spark, inbox, output)

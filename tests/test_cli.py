@@ -83,10 +83,9 @@ def test_a_repaired_history_starts_marts_that_deliveries_keep_current(spark, len
 
     assert lendmill("repair-applications --source @history --output @lake") == SUCCEEDED
     assert lendmill("start-marts --source @lake/applications_repaired --output @m --marts agg_by_channel") == SUCCEEDED
-    assert lendmill("refresh-marts --input @in --output @m --marts agg_by_channel") == SUCCEEDED
+    assert lendmill("refresh-marts --input @in --output @m") == SUCCEEDED
 
     assert re.search(r"web *\|false *\|4 ", capsys.readouterr().out)
-    assert lendmill("refresh-marts --input @in --output @m") == FAILED
     assert not (tmp_path / "m" / "agg_by_day").exists()
 
 
@@ -167,6 +166,7 @@ def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir,
         ("load-calls --input @in --table @in/calls", "overlaps"),
         ("upsert-calls --input @in --table @in/calls", "overlaps"),
         ("ingest-applications --landing @in --checkpoint @in/checkpoint --output @out", "overlaps"),
+        ("refresh-marts --input @in --output @absent", "not been started"),
         ("list-unused --table @absent", "no table"),
         ("list-holes --receipts @absent", "no receipts"),
         ("audit-events --log @absent --events @flat", "no message log"),

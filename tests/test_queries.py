@@ -2,7 +2,7 @@
 
 import pytest
 
-from lendmill.plans import catalog, dashboard, events, streams
+from lendmill.plans import calls, catalog, dashboard, events, models, streams
 from tests.compare import assert_same, rows_in_order, run_sql
 
 STATED = {name: sql for name in catalog.QUERIES if (sql := catalog.stated_sql(name))}
@@ -12,6 +12,13 @@ PARTLY_STATED = {
     "loan_events_compaction": events.FLAT_ROWS_BY_MONTH_SQL,
     "stream_rate_limit": streams.FLAT_ROWS_PER_MESSAGE_SQL,
     "dashboard_export_job": dashboard.EXPORT_CONTROL_TOTALS_SQL,
+    "export_summary": calls.CALLS_ROW_COUNT_SQL,
+    "approval_model": models.HELD_OUT_DECISIONS_SQL,
+    "review_outcome_model": models.HELD_OUT_REVIEWS_SQL,
+    "processing_time_model": models.HELD_OUT_PROCESSING_TIMES_SQL,
+    "call_interest_model": models.HELD_OUT_CALLS_SQL,
+    "customer_segments": models.PRODUCT_MIXES_SQL,
+    "daily_volume_forecast": models.ACTUAL_VOLUMES_SQL,
 }
 ALL_SQL = STATED | PARTLY_STATED
 
@@ -37,8 +44,7 @@ def test_query_handles_empty_tables(spark, empty_dir, name):
     if name in ALL_SQL:
         check(spark, name, empty_dir)
     else:
-        rows = {"daily_volume_forecast": 70, "export_summary": 1}.get(name, 0)
-        assert catalog.QUERIES[name](spark, empty_dir).count() == rows
+        assert catalog.QUERIES[name](spark, empty_dir).count() == 0
 
 
 @pytest.mark.parametrize(

@@ -51,6 +51,20 @@ def test_csv_fields_bind_by_position_and_the_header_is_ignored(spark, tmp_path):
     assert_rows(records, [("1.csv", *row) for row in expected])
 
 
+def test_an_uneven_delivery_is_shared_out_evenly_and_the_session_left_as_it_was(spark, configure, tmp_path):
+    configure("spark.sql.files.minPartitionNum", "8")
+    line = samples.csv_line(samples.call())
+    for no in range(24):
+        write_lines(tmp_path / f"{no}.csv", "header", *[line] * (20_000 if no < 2 else 1))
+
+    with deliveries.even_tasks(spark):
+        records = deliveries.read_csv_records(spark, str(tmp_path), schemas.CALL)
+        sizes = [size for _, size in rows_of(records.groupBy(F.spark_partition_id()).count())]
+
+    assert sum(sizes) == 40_022 and max(sizes) < sum(sizes) / 3
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_parts_are_aligned_by_column_name(spark, tmp_path):
     pairs(spark, ("a", 1), ("a", 1)).write.mode("append").parquet(str(tmp_path))
     spark.createDataFrame([(True, 2)], "added boolean, value int").write.mode("append").parquet(str(tmp_path))

@@ -9,7 +9,7 @@ from lendmill import schemas
 from lendmill.operators.events import documents_with_status
 from lendmill.operators.ordered import with_previous
 from lendmill.operators.rows import union_all
-from lendmill.operators.skew import busy_keys
+from lendmill.operators.skew import busy_keys, look_up
 from lendmill.scratch import materialize
 
 _TOLERANCE = 1e-12
@@ -46,7 +46,8 @@ def outcome_probabilities(events: DataFrame, states_per_task: int = 2_000) -> Da
     if states.count() <= states_per_task:
         chances = _solve_in_one_task(ends, steps)
     else:
-        chances = _iterate(ends, materialize(steps, "steps"))
+        busiest = states.orderBy(F.desc("leaving"), "name").select("name").limit(states_per_task)
+        chances = _iterate(ends, steps, materialize(busiest, "core"))
     return states.join(chances, "name").select(
         "state.*", "events_count", "ended_count", F.col("approved").alias("approval_probability")
     )
@@ -63,30 +64,48 @@ def _moves(events: DataFrame) -> DataFrame:
 
 
 def _solve_in_one_task(ends: DataFrame, steps: DataFrame) -> DataFrame:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        states, moves = chain[chain["next"].isna()], chain[chain["next"].notna()]
-        names = pd.Index(states["name"])
-        shares = np.zeros((len(names), len(names)))
-        shares[names.get_indexer(moves["name"]), names.get_indexer(moves["next"])] = moves["share"]
-        direct = states["approved"].to_numpy()
-        # States that cannot reach an approval are left out of the system, so their chance is exactly zero.
+    """Turn the chances of having ``ended`` and been ``approved`` at once into those after any number of steps."""
+
+    def eventually(direct: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        # States that cannot reach the outcome are left out of the system, so their chance is exactly zero.
         hopeful = frontier = direct > 0
         while frontier.any():
             frontier = shares[:, frontier].any(axis=1) & ~hopeful
             hopeful = hopeful | frontier
-        chances = np.zeros(len(names))
+        chances = np.zeros(len(direct))
         chances[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - shares[np.ix_(hopeful, hopeful)], direct[hopeful])
-        return pd.DataFrame({"name": names, "approved": chances.clip(0, 1)})
+        return chances.clip(0, 1)
+
+    def solve(chain: pd.DataFrame) -> pd.DataFrame:
+        states, moves = chain[chain["next"].isna()], chain[chain["next"].notna()]
+        names = pd.Index(states["name"])
+        shares = np.zeros((len(names), len(names)))
+        shares[names.get_indexer(moves["name"]), names.get_indexer(moves["next"])] = moves["share"]
+        chances = {outcome: eventually(states[outcome].to_numpy(), shares) for outcome in ("ended", "approved")}
+        return pd.DataFrame({"name": names, **chances})
 
-    return union_all([ends, steps]).groupBy().applyInPandas(solve, "name string, approved double")
+    return union_all([ends, steps]).groupBy().applyInPandas(solve, "name string, ended double, approved double")
 
 
-def _iterate(ends: DataFrame, steps: DataFrame) -> DataFrame:
-    """Extend all walks by one move at a time, until those still under way no longer matter."""
-    known = ends
-    while not known.where(F.col("ended") < 1 - _TOLERANCE).isEmpty():
-        onward = steps.join(known.withColumnRenamed("name", "next"), "next")
+def _iterate(ends: DataFrame, steps: DataFrame, core: DataFrame) -> DataFrame:
+    """Extend all walks by one move at a time, until those still under way no longer matter.
+
+    One application that goes back and forth a million times would take as many passes. The moves within the
+    ``core`` of the busiest states are therefore followed to their end in every pass.
+    """
+    within = steps.join(core, "name", "left_semi").join(core.toDF("next"), "next", "left_semi")
+    within = materialize(within, "core-steps")
+    others = materialize(steps.join(within, ["name", "next"], "left_anti"), "steps")
+
+    known, under_way = ends, float("inf")
+    while True:
+        onward = look_up(others, known.withColumnRenamed("name", "next"), ["next"])
         longer = ends.unionByName(onward.selectExpr("name", "share * ended AS ended", "share * approved AS approved"))
         summed = longer.groupBy("name").agg(F.sum("ended").alias("ended"), F.sum("approved").alias("approved"))
-        known = materialize(summed, "chances")
-    return known.select("name", F.least("approved", F.lit(1.0)).alias("approved"))
+        solved = _solve_in_one_task(summed.join(core, "name", "left_semi"), within)
+        known = materialize(summed.join(core, "name", "left_anti").unionByName(solved), "chances")
+
+        # Rounding can keep the total from ever reaching the tolerance, but not from ceasing to fall.
+        before, (under_way,) = under_way, known.agg(F.sum(1 - F.col("ended"))).first()
+        if not _TOLERANCE < under_way < before:
+            return known.select("name", F.least("approved", F.lit(1.0)).alias("approved"))

@@ -26,6 +26,8 @@ from lendmill.sources import datasets
 _HEADED_CSV = {**csv_text.DIALECT, "header": True, "recursiveFileLookup": True}
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _PARTS_PREFIX = "file_name="
+# How Spark names the folder of parts of a file whose name is empty.
+_UNNAMED_PARTS = f"{_PARTS_PREFIX}__HIVE_DEFAULT_PARTITION__/"
 
 
 def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -144,7 +146,11 @@ def _file_name(spark: SparkSession, path: str, file_uri: Column) -> Column:
     depth = re.sub(_SCHEME_AND_HOST, "", storage.base_folder(spark, path)).rstrip("/").count("/")
     relative = _unescape(F.regexp_replace(file_uri, f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", ""))
     folder_of_parts = F.substr(F.substring_index(relative, "/", 1), F.lit(len(_PARTS_PREFIX) + 1))
-    return F.when(relative.startswith(_PARTS_PREFIX), _unescape(folder_of_parts)).otherwise(relative)
+    return (
+        F.when(relative.startswith(_UNNAMED_PARTS), "")
+        .when(relative.startswith(_PARTS_PREFIX), _unescape(folder_of_parts))
+        .otherwise(relative)
+    )
 
 
 def _unescape(text: Column) -> Column:

@@ -25,6 +25,8 @@ DEFAULT_SEGMENT_MESSAGES = 100_000
 # Offsets by topic and partition. As in Kafka, -2 stands for a partition's start and -1 for its end.
 Offsets = Mapping[str, Mapping[str, int]]
 EARLIEST, LATEST = -2, -1
+# The end of a partition lies one past its last offset, which may be one past the greatest long.
+_WIDE_OFFSET = "decimal(20)"
 
 _WITH_ORIGIN = StructType([*schemas.MESSAGE, schemas.LINE["file_name"], schemas.LINE["line_no"]])
 _log = logging.getLogger(__name__)
@@ -110,7 +112,7 @@ class StoredLog:
         end = F.coalesce(offset_of(self.end_offsets()), F.lit(0))
         messages = numbered.withColumns(
             {
-                "msg_offset": end + F.zeroifnull("earlier"),
+                "msg_offset": end.cast("long") + F.zeroifnull("earlier"),
                 "msg_timestamp": F.current_timestamp(),
                 "timestamp_type": F.lit(0),
                 "msg_key": F.col("message_key").cast("binary"),
@@ -144,7 +146,7 @@ class StoredLog:
 
     def end_offsets(self) -> Offsets:
         """The offset that each partition's next message will get."""
-        return collect_offsets(self.read(), F.max("msg_offset") + 1)
+        return collect_offsets(self.read(), _end_offset())
 
     def _write(self, messages: DataFrame) -> None:
         messages.write.mode("append").option("maxRecordsPerFile", self.segment_messages).parquet(self.path)
@@ -200,10 +202,14 @@ def collect_offsets(messages: DataFrame, offset: Column) -> Offsets:
 def offsets_at(messages: DataFrame, instant: Column) -> Offsets:
     """Each partition's lowest offset sent at or after an instant, or its end if there is none."""
     first = F.min(F.when(F.col("msg_timestamp") >= instant, F.col("msg_offset")))
-    return collect_offsets(messages, F.coalesce(first, F.max("msg_offset") + 1))
+    return collect_offsets(messages, F.coalesce(first, _end_offset()))
 
 
 def offset_of(offsets: Offsets) -> Column:
     """The offset listed for a message's partition; null if there is none."""
-    listed = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, bigint>>")
+    listed = F.from_json(F.lit(json.dumps(offsets)), f"map<string, map<string, {_WIDE_OFFSET}>>")
     return listed[F.col("topic")][F.col("msg_partition").cast("string")]
+
+
+def _end_offset() -> Column:
+    return F.max("msg_offset").cast(_WIDE_OFFSET) + 1

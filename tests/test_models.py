@@ -161,6 +161,17 @@ def test_many_states_are_solved_like_few(spark):
     assert_same(iterated, outcomes.outcome_probabilities(parsed))
 
 
+def test_an_application_that_keeps_going_back_and_forth_does_not_stall_the_iteration(spark):
+    paths = {"a": ["manual_review", "queued"] * 500 + ["approved"], "b": [None, "queued", "rejected"]}
+    sent = [event(name, decision_status=status) for name, statuses in paths.items() for status in statuses]
+    parsed = events.parse(samples.messages(spark, *(message(no, value) for no, value in enumerate(sent))))
+
+    found = outcomes.outcome_probabilities(parsed, states_per_task=2)
+
+    expected = [("manual_review", 0.5), ("queued", 0.5), (None, 0.5), ("approved", 1.0), ("rejected", 0.0)]
+    assert_rows(found.select("decision_status", "approval_probability"), expected)
+
+
 def test_an_odd_combination_of_usual_values_ranks_first(spark):
     purchase = {"product_type": "bnpl", "requested_amount": 500.0, "term_months": 6}
     house = {"product_type": "mortgage", "requested_amount": 300_000.0, "term_months": 60}

@@ -43,6 +43,12 @@ def test_a_file_unpacked_in_parts_has_the_records_of_the_archive(spark, awkward_
     assert_same(deliveries.read_csv_records(spark, str(tmp_path), schemas.APPLICATION), records)
 
 
+def test_any_file_name_survives_unpacking(spark, tmp_path):
+    lines = [(name, 1, "a line") for name in ("", " ", "dir/a.csv", "_a.csv", ".a", "*{a}[1]", "50%25+.gz")]
+    deliveries.unpack(spark.createDataFrame(lines, schemas.LINE), str(tmp_path), headed=False)
+    assert_rows(deliveries.read_lines(spark, str(tmp_path)).select(*schemas.LINE.names), lines)
+
+
 def test_csv_fields_bind_by_position_and_the_header_is_ignored(spark, tmp_path):
     write_lines(tmp_path / "1.csv", "", "any header", 'a," t ",,"x,""y""",,,,+5,TRUE,extra', "b", "," * 30_000)
     write_lines(tmp_path / "ignored.txt", "header", "c")

@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendmill import schemas, storage
+from lendmill.functions import times
 from lendmill.jobs import events as jobs
 from lendmill.plans import streams, tables
 from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
-from lendmill.sources.message_log import StoredLog
+from lendmill.sources.message_log import StoredLog, offsets_at
 from lendmill.streaming import ingest, patterns, runner, state
 from tests import samples
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
-from tests.samples import HOUR, at, event, iso, message
+from tests.samples import DAY, HOUR, at, event, iso, message
 from tests.stops import stopped
 
 DELIVERIES = 3
@@ -154,6 +155,12 @@ def test_starting_offsets_apply_to_the_first_run_only(run):
     assert_rows(run.stored().select("kafka_partition", "kafka_offset"), expected)
 
 
+def test_a_replay_skips_a_partition_that_ended_earlier_even_at_the_greatest_offset(run):
+    run.send(message(2**63 - 1, event()), message(2**63 - 1, event(), sent=DAY, partition=1))
+    run.drain(ingest.flatten_events, offsets_at(run.log.read(), times.utc_midnight(at(DAY).date())))
+    assert_rows(run.stored().select("kafka_partition"), [(1,)])
+
+
 def test_an_archive_can_be_replayed_as_a_log(spark, run, tmp_path):
     run.send(message(0, event("a")), message(1, None), message(0, event("b"), topic="other"))
     run.drain(ingest.archive_messages)

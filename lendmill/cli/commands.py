@@ -135,7 +135,8 @@ def check_calls(spark: SparkSession, args: Namespace) -> int:
 def load_calls(spark: SparkSession, args: Namespace) -> int:
     """Load call CSV files into the keyed table, refusing any file that breaks the key."""
     load = calls.load(spark, args.input, args.table)
-    _show(args, "The table after the load", load.profile)
+    for title, section in call_checks.profile_sections(load.profile, load.table).items():
+        _show(args, title, section)
     return _show_faults(args, "Refused files", load.refused_files.orderBy("file_name"))
 
 

@@ -49,6 +49,15 @@ def load_profile(calls: DataFrame) -> DataFrame:
     return union_all(check(calls).select(F.lit(name).alias("section"), "*") for name, check in LOAD_CHECKS.items())
 
 
+def profile_sections(profile: DataFrame, calls: DataFrame) -> dict[str, DataFrame]:
+    """Take a stored ``load_profile`` of ``calls`` apart again, giving each check its own columns and order."""
+    in_order = profile.orderBy(F.desc("calls_count"), *profile.columns)
+    return {
+        name: in_order.where(F.col("section") == name).select(*check(calls).columns)
+        for name, check in LOAD_CHECKS.items()
+    }
+
+
 def faulty_keys(calls: DataFrame, *within: str) -> DataFrame:
     """The null and the repeated keys with the ``count`` of their rows, judged apart per value of ``within``."""
     return calls.groupBy(*within, KEY).count().where(F.col(KEY).isNull() | (F.col("count") > 1))

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import storage
+from lendmill.session import on_one_machine
 
 _SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmill-"))
     return context.getCheckpointDir()

@@ -28,6 +28,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether a session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings for which neither the cluster nor the caller chose a value."""

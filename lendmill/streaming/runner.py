@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from lendmill import storage
 from lendmill.scratch import short_lived
-from lendmill.session import with_defaults
+from lendmill.session import on_one_machine, with_defaults
 from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
 
@@ -73,7 +73,7 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, outpu
     _require_pair(spark, checkpoint, output)
     started = time.monotonic()
     # A stream copies the session's settings as it starts, so the defaults need to last only that long.
-    with with_defaults(spark, _STATE_DEFAULTS):
+    with with_defaults(spark, _stream_defaults(spark)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -84,6 +84,13 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, outpu
     _log.info("The stream into %s has caught up after %.1f seconds", output, time.monotonic() - started)
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition gets a state store of its own, and Spark's default of 200 overwhelms one machine."""
+    if not on_one_machine(spark):
+        return _STATE_DEFAULTS
+    return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def _require_pair(spark: SparkSession, checkpoint: str, output: str) -> None:
     """Batch numbers tie an output to its checkpoint. With one of them gone, rows would be silently lost."""
     storage.require_apart(spark, checkpoint, output)

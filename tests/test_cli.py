@@ -54,6 +54,8 @@ def test_calls_are_loaded_corrected_and_copied(lendmill, tmp_path, capsys):
     samples.write_csv(tmp_path / "first" / "1.csv", call("a"))
     samples.write_csv(tmp_path / "second" / "2.csv", call("b"), call(None))
     assert lendmill("load-calls --input @first --table @calls") == SUCCEEDED
+    titles = re.findall(r"^(\w+):$", capsys.readouterr().out, re.MULTILINE)
+    assert titles == ["row_count", "time_range", "by_region", "by_status"]
     assert lendmill("check-calls --input @second --table @calls") == INPUT_REFUSED
     assert lendmill("upsert-calls --input @second --table @calls") == INPUT_REFUSED
     assert lendmill("profile-calls --table @calls") == SUCCEEDED

@@ -198,3 +198,16 @@ def test_landed_files_are_ingested_once_whatever_their_age(spark, run):
     storage.put_in_place(spark, str(run.folder / "draft" / "c.csv"), str(run.folder / "in" / "c.csv"), modified_ms=1)
     ingest_files()
     assert_rows(run.stored().select("application_id", "is_approved"), [("a", 1), ("b", 1), ("c", 1)])
+
+
+def test_one_machine_keeps_one_state_store_per_core_unless_told_otherwise(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    run = Run(session, tmp_path)
+    run.send(message(0, event()))
+
+    run.drain(state.count_hourly_decisions)
+
+    stores = list(Path(run.checkpoint, "state", "0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None

@@ -1,20 +1,18 @@
 """Groups of customer ids that are linked, directly or through chains, by filing the same application."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.operators.components import components
 from lendmill.operators.rows import hash_first
 from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 
-_ENDS = ("low", "high")
 
-
-def identity_groups(applications: DataFrame, links_per_task: int = 200_000) -> DataFrame:
+def identity_groups(applications: DataFrame) -> DataFrame:
     """Every customer with its group's least id, ``group_id``, and ``group_size``."""
     known = applications.where(F.col("customer_id").isNotNull())
-    members = materialize(components(_links(known), links_per_task), "members")
+    members = components(_links(known))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = look_up(members, materialize(groups, "groups"), ["component"]).withColumnRenamed("node", "customer_id")
     return (
@@ -29,31 +27,6 @@ def identity_groups(applications: DataFrame, links_per_task: int = 200_000) -> D
     )
 
 
-def components(links: DataFrame, links_per_task: int, step: int = 0) -> DataFrame:
-    """Label each ``node`` of the ``low`` - ``high`` links with a member of its connected ``component``.
-
-    Every node merges into the neighbour with the lowest hash, and the smaller graph is solved the same
-    way. Each step removes a fixed share of the nodes in expectation, so long chains take logarithmically
-    many steps (Bögeholz, Brand and Todor: In-database connected component analysis, 2020). Once at most
-    ``links_per_task`` links are left, a single task finishes them.
-    """
-    links = materialize(links, "links")
-    if links.count() <= links_per_task:
-        return _components_in_one_task(links)
-
-    ranked = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("end")) for end in _ENDS)
-    choices = links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("choice"))
-    merged = materialize(choices.groupBy("node").agg(F.min("choice")["end"].alias("into")), "merged")
-    contracted = links
-    for end in _ENDS:
-        renaming = merged.withColumnRenamed("node", end)
-        contracted = look_up(contracted, renaming, [end]).withColumn(end, F.col("into")).drop("into")
-    remaining = contracted.where("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-    solved = materialize(components(remaining.distinct(), links_per_task, step + 1), "components")
-    labelled = look_up(merged, solved.withColumnRenamed("node", "into"), ["into"], "left")
-    return labelled.select("node", F.coalesce("component", "into").alias("component"))
-
-
 def _links(applications: DataFrame) -> DataFrame:
     """Link each customer of a shared application to its least customer, rather than to all the others."""
     filers = applications.where(F.col("application_id").isNotNull()).select("application_id", "customer_id")
@@ -63,21 +36,4 @@ def _links(applications: DataFrame) -> DataFrame:
         .where("low != greatest")
     )
     linked = look_up(filers, materialize(shared.select("application_id", "low"), "shared"), ["application_id"])
-    return linked.select("low", F.col("customer_id").alias("high")).where("low != high").distinct()
-
-
-def _components_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(pairs: pd.DataFrame) -> pd.DataFrame:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for low, high in zip(pairs["low"], pairs["high"]):
-            parents[root(high)] = root(low)
-        return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return links.groupBy().applyInPandas(union_find, "node string, component string")
+    return linked.select("low", "customer_id")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import storage
+from lendmill.session import shuffle_partitions
 
 # The session setting for the most rows of a busy key that one window sees.
 BLOCK_ROWS_SETTING = "spark.lendmill.blockRows"
@@ -28,13 +29,13 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that fill more than a block and half a shuffle partition; None if no key does.
+def busy_keys(rows: DataFrame, keys: Sequence[str], block: int | None = None) -> Column | None:
+    """A test for the keys that fill more than a ``block`` of rows and half a shuffle partition; None if no key does.
 
     There are at most twice as many as shuffle partitions. The answer only steers how work is split and
     never changes a result, so ``rows`` may be any cheap relation with a like share of each key.
     """
-    hashes = list(_tasks_needed(rows, keys))
+    hashes = list(_tasks_needed(rows, keys, block))
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
@@ -78,12 +79,12 @@ def frequent_values(rows: DataFrame, value: Column, tracked: int) -> DataFrame:
     return merged.select(leaders.alias("value", "estimate"), "total")
 
 
-def _tasks_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _tasks_needed(rows: DataFrame, keys: Sequence[str], block: int | None = None) -> dict[int, int]:
     """By the hash of each busy key, how many tasks its rows would fill. The rows are not shuffled for this."""
     spark = rows.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * shuffle_partitions(spark)
     counts = frequent_values(rows, F.xxhash64(*keys), tracked=min(8 * parts, _MAX_TRACKED))
-    tasks = F.ceil(F.col("estimate") / F.greatest(F.col("total") / parts, F.lit(block_rows(spark))))
+    tasks = F.ceil(F.col("estimate") / F.greatest(F.col("total") / parts, F.lit(block or block_rows(spark))))
     return dict(counts.where(tasks > 1).select("value", tasks).collect())
 
 

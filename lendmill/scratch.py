@@ -4,42 +4,39 @@ Each scratch folder has a fresh random name. It is removed when the application
 made inside ``short_lived``, when that block ends.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import storage
-from lendmill.session import on_one_machine
+from lendmill.session import shared_folder, with_defaults
 
 _SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not on_one_machine(spark):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmill-"))
-    return context.getCheckpointDir()
+# Without this, shuffle files stay on the executors' disks until a garbage collection happens to free them.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage."""
-    path = storage.child(shared_folder(spark), f"lendmill-{label}-{uuid4().hex}")
-    system, location = storage.file_system(spark, path)
-    system.mkdirs(location)
     made = _SHORT_LIVED.get()
     if made is None:
-        system.deleteOnExit(location)
-    else:
-        made.append(path)
+        return kept_until_exit(spark, label)
+    path = _new_folder(spark, label)
+    made.append(path)
+    return path
+
+
+def kept_until_exit(spark: SparkSession, label: str) -> str:
+    """Make a scratch folder that outlives any ``short_lived`` block, for files that executors may fetch at any time."""
+    path = _new_folder(spark, label)
+    system, location = storage.file_system(spark, path)
+    system.deleteOnExit(location)
     return path
 
 
@@ -75,6 +72,23 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def settled[**Options](
+    steps: Callable[Concatenate[DataFrame, Options], DataFrame],
+) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
+    """Make a transformation of many steps run at once, store its result and free the disk that its steps took."""
+
+    @wraps(steps)
+    def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        path = storage.child(scratch_folder(spark, steps.__name__.strip("_")), "rows")
+        with short_lived(spark), with_defaults(spark, _PROMPT_CLEANUP):
+            result = steps(rows, *args, **kwargs)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the block. What a lost executor held is computed again."""
@@ -83,3 +97,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, label: str) -> str:
+    path = storage.child(shared_folder(spark), f"lendmill-{label}-{uuid4().hex}")
+    system, location = storage.file_system(spark, path)
+    system.mkdirs(location)
+    return path

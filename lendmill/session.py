@@ -1,5 +1,6 @@
 """Session settings. The command line builds its own session; the library works with any and leaves it as it was."""
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,7 +31,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether a session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session without a cluster may leave it unset. All its tasks see the machine's temporary folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not on_one_machine(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write")
+    return configured or f"file:{tempfile.gettempdir()}"
 
 
 @contextmanager

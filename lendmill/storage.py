@@ -1,7 +1,8 @@
 """Folder listings and small control files on whichever file system Spark reads and writes."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -120,13 +121,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all. An existing file is an error."""
     folder = path.rpartition("/")[0]
     draft = child(folder, f".draft-{uuid4().hex}")
-    system, location = file_system(spark, draft)
+    with new_file(spark, draft) as write:
+        write(text.encode())
+    put_in_place(spark, draft, path)
+
+
+@contextmanager
+def new_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file and give the block a function that appends to it. An existing file is an error."""
+    system, location = file_system(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        yield stream.write
     finally:
         stream.close()
-    put_in_place(spark, draft, path)
 
 
 def put_in_place(spark: SparkSession, draft: str, path: str, modified_ms: int | None = None) -> None:

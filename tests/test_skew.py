@@ -128,8 +128,7 @@ def test_frequency_cap_equals_a_walk_through_the_calls(spark, wait_sec):
     assert_rows(apply_cap(samples.calls(spark, *rows), wait_sec), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [20, 10_000], ids=["contracted", "finished at once"])
-def test_identity_groups_follow_long_chains_and_shared_applications(spark, links_per_task):
+def test_identity_groups_follow_long_chains_and_shared_applications(spark):
     chain = Random(6).sample([f"chain_{no:03}" for no in range(150)], 150)
     filings = [(f"link_{no}", customer) for no in range(149) for customer in chain[no : no + 2]]
     filings += [("shared", f"star_{no:02}") for no in range(40)] * 2
@@ -137,7 +136,7 @@ def test_identity_groups_follow_long_chains_and_shared_applications(spark, links
     rows = samples.applications(spark, *(samples.application(key, customer_id=customer) for key, customer in filings))
     expected = [(customer, "chain_000", 150) for customer in chain] + [("alone", "alone", 1), ("apart", "apart", 1)]
     expected += [(f"star_{no:02}", "star_00", 40) for no in range(40)]
-    assert_rows(identity_groups(rows, links_per_task), expected)
+    assert_rows(identity_groups(rows), expected)
 
 
 @pytest.mark.parametrize("seed", [1, 2])

@@ -45,10 +45,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_results(rows: DataFrame, results: DataFrame, key: Column) -> DataFrame:
-    """Add the other columns of the one result whose ``key`` column equals a row's key, or nulls if there is none."""
+    """Add the other columns of the one result whose ``key`` column equals a row's key, or nulls if there is none.
+
+    Results grow with the corpus and take far more memory than their files suggest, so they are never broadcast.
+    """
     shared, name = spare_name(), spare_name()
     packed = results.select(F.col("key").alias(shared), F.struct(*results.drop("key").columns).alias(name))
-    return _unpacked(rows.withColumn(shared, key).join(packed, shared, "left").drop(shared), name)
+    return _unpacked(rows.withColumn(shared, key).join(packed.hint("merge"), shared, "left").drop(shared), name)
 
 
 def kept_once(documents: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def _shape(vectors: DataFrame) -> tuple[int, int]:
 
 def _length_blocks(candidates: DataFrame, blocks: int) -> Bucketizer:
     """Numbers ranges of ``length`` with about equally many candidates, from the shortest."""
-    cuts = candidates.approxQuantile("length", [no / blocks for no in range(1, blocks)], 0.05 / max(blocks, 1))
+    shares = [no / blocks for no in range(1, blocks)]
+    cuts = candidates.approxQuantile("length", shares, 0.05 / blocks) if shares else []
     return Bucketizer(splits=[-math.inf, *sorted(set(cuts) or {0.0}), math.inf], inputCol="length", outputCol="band")
 
 

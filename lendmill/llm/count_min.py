@@ -2,7 +2,8 @@
 
 A sketch that stays useful must grow with the corpus, so no machine ever holds all of it. Each batch of texts
 sends every shard its part of the sketch in sparse form: one 32-bit key per count, from which the cells follow,
-together with the place of the window. The shard merges the parts and answers which places are estimated repeated.
+together with the place of the window. The shard merges the parts and answers which places are estimated repeated,
+and the answers are gathered by document.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,8 @@ from lendmill.llm.tasks import Batches, cut_binary, join_binary, places_within,
 from lendmill.llm.words import Words, mix
 
 PARTS = "shard int, keys binary, doc_ids binary, positions binary"
-SUSPECTS = "doc_id long, positions array<int>"
+ANSWERS = "shard int, doc_ids binary, positions binary"
+SUSPECTS = "doc_id long, suspects array<int>"
 
 _COLUMN_TYPES = {"keys": np.uint32, "doc_ids": np.int64, "positions": np.int32}
 
@@ -37,16 +39,11 @@ def sketch_parts(batches: Batches, window_words: int, shards: int) -> Batches:
         keys = hashes.astype(np.uint32) | 1
         saturated = _surplus_occurrences(hashes)
         keys[saturated], hashes[saturated] = _SATURATED, mix(doc_ids[saturated].view(np.uint64))
-        targets = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-        order = np.argsort(targets, kind="stable")
-        offsets = run_offsets(targets[order])
-        columns = {"keys": keys, "doc_ids": doc_ids, "positions": places_within(bounds).astype(np.int32)}
-        parts = {name: cut_binary(column[order], offsets) for name, column in columns.items()}
-        yield pa.record_batch({"shard": targets[order[offsets[:-1]]].astype(np.int32), **parts})
+        yield _by_shard(hashes, shards, keys=keys, doc_ids=doc_ids, positions=places_within(bounds).astype(np.int32))
 
 
-def estimated_repeats(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the parts of one shard, and list by document the positions whose estimate is not below two."""
+def estimated_repeats(parts: Batches, shards: int) -> Batches:
+    """Merge the parts of one shard, and send each place whose estimate is not below two to its document's shard."""
     chunks = [[join_binary(part[name], kind)[0] for name, kind in _COLUMN_TYPES.items()] for part in parts]
     bits = (_CELLS_PER_KEY * sum(len(keys) for keys, _, _ in chunks)).bit_length()
     counters = np.zeros((len(_ROW_MULTIPLIERS), 1 << bits), np.uint8)
@@ -55,12 +52,35 @@ def estimated_repeats(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             cells.sort()
             row[cells] = np.minimum(row[cells] + 1, _REPEATED)
             row[cells[1:][cells[1:] == cells[:-1]]] = _REPEATED
+    places = []
     for keys, doc_ids, positions in chunks:
         estimates = np.min([row[cells] for row, cells in zip(counters, _cells(keys, bits))], axis=0)
         suspect = (estimates >= _REPEATED) | (keys == _SATURATED)
-        offsets = run_offsets(doc_ids[suspect])
-        lists = pa.ListArray.from_arrays(offsets, positions[suspect])
-        yield pa.record_batch({"doc_id": doc_ids[suspect][offsets[:-1]], "positions": lists})
+        places.append((doc_ids[suspect], positions[suspect]))
+    doc_ids, positions = map(np.concatenate, zip(*places))
+    yield _by_shard(mix(doc_ids.view(np.uint64)), shards, doc_ids=doc_ids, positions=positions)
+
+
+def gathered_suspects(answers: Batches) -> Batches:
+    """The distinct positions that the answers to one shard name for each document, in ascending order."""
+    table = pa.Table.from_batches(answers)
+    doc_ids, positions = (
+        join_binary(table[name].combine_chunks(), _COLUMN_TYPES[name])[0] for name in ("doc_ids", "positions")
+    )
+    documents = pa.array(doc_ids).dictionary_encode()
+    places = np.sort(documents.indices.to_numpy().astype(np.int64) << 32 | positions)
+    places = places[run_offsets(places)[:-1]]
+    suspects = pa.ListArray.from_arrays(run_offsets(places >> 32), places.astype(np.int32))
+    yield pa.record_batch({"doc_id": documents.dictionary, "suspects": suspects})
+
+
+def _by_shard(hashes: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard that a hash points to, with its share of every column as bytes."""
+    targets = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(targets, kind="stable")
+    offsets = run_offsets(targets[order])
+    shares = {name: cut_binary(column[order], offsets) for name, column in columns.items()}
+    return pa.record_batch({"shard": targets[order[offsets[:-1]]].astype(np.int32), **shares})
 
 
 def _cells(keys: np.ndarray, bits: int) -> Iterator[np.ndarray]:

@@ -5,6 +5,7 @@ one. The second pass groups only the suspects, by their words, to find the first
 """
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -70,20 +71,22 @@ def _repeats(texts: DataFrame, width: int, shard_text_bytes: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("hash").alias("owned"))
     )
-    both = suspects.join(owned, "doc_id", "left")
+    both = suspects.join(materialize(owned, "owned"), "doc_id", "left")
     return both.select(F.col("doc_id").alias("key"), F.struct("suspects", "owned").alias("windows"))
 
 
 def _suspects(texts: DataFrame, width: int, shards: int) -> DataFrame:
-    return (
-        map_batches(texts, partial(count_min.sketch_parts, window_words=width, shards=shards), count_min.PARTS)
-        .repartitionById(shuffle_partitions(texts.sparkSession), "shard")
-        .groupBy("shard")
-        .applyInArrow(count_min.estimated_repeats, count_min.SUSPECTS)
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set("positions")).alias("suspects"))
-    )
+    parts = map_batches(texts, partial(count_min.sketch_parts, window_words=width, shards=shards), count_min.PARTS)
+    answers = _per_shard(parts, partial(count_min.estimated_repeats, shards=shards), count_min.ANSWERS)
+    return _per_shard(answers, count_min.gathered_suspects, count_min.SUSPECTS)
+
+
+def _per_shard(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batches)
+
+    placed = rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard")
+    return placed.groupBy("shard").applyInArrow(apply, schema)
 
 
 def _passages(batches: Batches, width: int) -> Batches:
@@ -139,6 +142,6 @@ def _cleaned(texts: pa.Array, suspects: pa.Array, owned: pa.Array, width: int) -
 
 
 def _within(suspects: pa.ListScalar, windows: int) -> np.ndarray:
-    """A text's suspects in ascending order. Those beyond its end belong to another text with the same id."""
-    positions = np.sort(suspects.values.to_numpy()) if suspects.is_valid else np.empty(0, np.int32)
+    """A text's suspects. Those beyond its end belong to another text with the same id."""
+    positions = suspects.values.to_numpy() if suspects.is_valid else np.empty(0, np.int32)
     return positions[: np.searchsorted(positions, windows)]

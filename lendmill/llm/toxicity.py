@@ -27,12 +27,12 @@ from lendmill.scratch import materialize, short_lived
 _WINDOW_WORDS = 32
 _TYPICAL_WORDS, _FREQUENT_WORDS = 4096, 256
 
-# A word is typical of a class if it is so many times likelier there, and is seen in this share of the class's texts.
-_LEAST_RATIO, _LEAST_SHARE = 10, 0.003
+# A word is typical of a class if it is so many times likelier there. Calibration chooses how often it must be seen.
+_LEAST_RATIO, _LEAST_USES = 10, (2, 3, 5, 10)
 
 _FOLDS = 4
 # The bytes that the toxic dictionary saves on a window are counted up to here.
-_MAX_GAIN = 63
+_MAX_GAIN = 31
 # The window threshold is the gain that this share of ordinary windows does not exceed.
 _ORDINARY_QUANTILE = 0.9
 # Every text is taken to have so many more harmless windows, so that one stray word does not condemn a short one.
@@ -50,27 +50,28 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def gain_counts(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many of its windows the toxic dictionary makes 0 or fewer, 1, 2, ... bytes shorter."""
+    def gain_counts(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """For each coded text, on how many windows the toxic dictionary saves no byte, one byte, two and so on."""
         as_toxic, as_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        codes, bounds = _word_codes(texts)
-        counts = np.zeros((len(texts), _MAX_GAIN + 1), np.int64)
-        step = _WINDOW_WORDS * codes.itemsize
-        for own, (first, end) in zip(counts, pairwise(bounds)):
-            coded = codes[first:end].tobytes()
-            for start in range(0, len(coded), step):
-                window = coded[start : start + step]
+        counts = np.zeros((len(texts), _MAX_GAIN + 1), np.int32)
+        for own, codes in zip(counts, texts):
+            for start in range(0, len(codes), _WINDOW_WORDS):
+                window = codes[start : start + _WINDOW_WORDS].tobytes()
                 own[min(max(len(as_ordinary(window)) - len(as_toxic(window)), 0), _MAX_GAIN)] += 1
         return counts
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the gain above which a window counts, and the weights that turn gains into a probability."""
+    """Two dictionaries, the gain above which a window counts, and the weights that turn gains into a probability.
+
+    ``log_loss`` is the cross-validated loss on the training sample.
+    """
 
     dictionaries: Dictionaries
     window_threshold: int
     weights: tuple[float, ...]
+    log_loss: float
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the probability that the whole ``text`` is toxic, ``score``, its ``toxic_windows``, and ``predicted``.
@@ -87,7 +88,7 @@ class ToxicityModel:
         return documents.where(judge(_readable_text()) == 0)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
-        counts = self.dictionaries.gain_counts(texts)
+        counts = self.dictionaries.gain_counts(_coded(texts))
         scores = _logistic(_features(counts, self.window_threshold) @ self.weights)
         fields = (scores, (scores >= 0.5).astype(np.int32), counts[:, self.window_threshold + 1 :].sum(axis=1))
         return pa.StructArray.from_arrays(fields, ["score", "predicted", "toxic_windows"])
@@ -105,14 +106,27 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int =
         sample = materialize(_sample(documents, labels, max_per_class), "sample")
         vocabulary = _Vocabulary.count(sample)
         unseen_by = [vocabulary.dictionaries(np.arange(_FOLDS) != fold) for fold in range(_FOLDS)]
-        measured = map_batches(sample, partial(_held_out_gains, unseen_by), "doc_id long, toxic int, gains array<long>")
+        measured = map_batches(sample, partial(_held_out_gains, unseen_by), "doc_id long, toxic int, gains array<int>")
         examples = measured.toArrow().sort_by("doc_id")
     toxic = examples["toxic"].to_numpy()
-    counts = pc.list_flatten(examples["gains"]).to_numpy().reshape(-1, _MAX_GAIN + 1)
+    counts = pc.list_flatten(examples["gains"]).to_numpy().reshape(-1, len(_LEAST_USES), _MAX_GAIN + 1)
+    choices = zip(vocabulary.dictionaries(np.ones(_FOLDS, bool)), counts.swapaxes(0, 1))
+    return min((_calibrated(dictionaries, own, toxic) for dictionaries, own in choices), key=lambda model: model.log_loss)
+
+
+def _calibrated(dictionaries: Dictionaries, counts: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """Fit thresholds to held-out gains. An empty text is added as an ordinary example, so there always is one."""
+    counts, toxic = np.pad(counts, ((0, 1), (0, 0))), np.append(toxic, 0)
     ordinary_windows = counts[toxic == 0].sum(axis=0).cumsum()
     threshold = int(np.searchsorted(ordinary_windows, _ORDINARY_QUANTILE * ordinary_windows[-1]))
-    weights = _fit_logistic(_features(counts, threshold), toxic)
-    return ToxicityModel(vocabulary.dictionaries(np.ones(_FOLDS, bool)), threshold, tuple(weights.tolist()))
+    features = _features(counts, threshold)
+    weights = _fit_logistic(features, toxic)
+    # More gain must never make a text look more harmless.
+    while weights[1:].min() < 0:
+        features[:, 1 + weights[1:].argmin()] = 0
+        weights = _fit_logistic(features, toxic)
+    log_loss = np.logaddexp(0, (1 - 2 * toxic) * (features @ weights)).mean()
+    return ToxicityModel(dictionaries, threshold, tuple(weights.tolist()), float(log_loss))
 
 
 def _readable_text() -> Column:
@@ -136,19 +150,18 @@ def _sample(documents: DataFrame, labels: DataFrame, max_per_class: int) -> Data
     )
 
 
-def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _coded(texts: pa.Array) -> list[np.ndarray]:
     words = Words(pc.utf8_lower(texts), PUNCTUATION)
-    return words.hashes(), words.bounds
+    return np.split(words.hashes(), words.bounds[1:])[:-1]
 
 
 def _uses(batches: Batches) -> Batches:
     """The first use of each word in each text, with a hash of the words around it. Copies repeat that context."""
     for batch in batches:
-        codes, bounds = _word_codes(batch["text"])
         words, contexts = [], []
-        for first, end in pairwise(bounds):
-            distinct, places = np.unique(codes[first:end], return_index=True)
-            padded = np.pad(codes[first:end], 1)
+        for codes in _coded(batch["text"]):
+            distinct, places = np.unique(codes, return_index=True)
+            padded = np.pad(codes, 1)
             words.append(distinct.view(np.int64))
             contexts.append(combine([padded[places], padded[places + 2]]).view(np.int64))
         labels = {name: np.repeat(batch[name].to_numpy(), list(map(len, words))) for name in ("toxic", "fold")}
@@ -157,12 +170,11 @@ def _uses(batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Words that may enter a dictionary. Their ``uses``, ``all_uses`` and the ``texts`` go by class and fold."""
+    """Words that may enter a dictionary. Their ``uses`` and those of all words go by class and fold."""
 
     codes: np.ndarray
     uses: np.ndarray
     all_uses: np.ndarray
-    texts: np.ndarray
 
     @classmethod
     def count(cls, sample: DataFrame) -> "_Vocabulary":
@@ -185,14 +197,15 @@ class _Vocabulary:
             leaning = words.where(by_class[label] >= _LEAST_RATIO / 2 * odds * by_class[1 - label])
             wanted = wanted.union(leaning.orderBy(F.desc(by_class[label]), "word").limit(2 * _TYPICAL_WORDS))
         table = np.unique(np.column_stack([column.to_numpy() for column in wanted.toArrow().columns]), axis=0)
-        texts = np.reshape(sample.agg(*tallies).first(), (2, _FOLDS))
-        return cls(table[:, 0], table[:, 1:].reshape(-1, 2, _FOLDS), all_uses, texts)
+        return cls(table[:, 0], table[:, 1:].reshape(-1, 2, _FOLDS), all_uses)
 
-    def dictionaries(self, folds: np.ndarray) -> Dictionaries:
-        """Train both dictionaries on the texts of some folds."""
-        uses, all_uses, texts = (counts[..., folds].sum(axis=-1) for counts in (self.uses, self.all_uses, self.texts))
+    def dictionaries(self, folds: np.ndarray) -> list[Dictionaries]:
+        """Train both dictionaries on the texts of some folds, once for each of ``_LEAST_USES``."""
+        uses, all_uses = (counts[..., folds].sum(axis=-1) for counts in (self.uses, self.all_uses))
         rates, other_rates = uses / np.maximum(all_uses, 1), ((uses + 1) / np.maximum(all_uses, 1))[:, ::-1]
-        typical = (uses >= np.maximum(2, _LEAST_SHARE * texts)) & (rates >= _LEAST_RATIO * other_rates)
+        return [self._pair(uses, (uses >= least) & (rates >= _LEAST_RATIO * other_rates)) for least in _LEAST_USES]
+
+    def _pair(self, uses: np.ndarray, typical: np.ndarray) -> Dictionaries:
         frequent = self._most_used(uses.sum(axis=1) * ~typical.any(axis=1), _FREQUENT_WORDS)
         ordinary, toxic = (self._most_used(own, _TYPICAL_WORDS) + frequent for own in (uses * typical).T)
         return Dictionaries(toxic, ordinary)
@@ -203,15 +216,16 @@ class _Vocabulary:
         return self.codes[chosen[uses[chosen] > 0]].tobytes().rjust(room * self.codes.itemsize, b"\0")
 
 
-def _held_out_gains(unseen_by: Sequence[Dictionaries], batches: Batches) -> Batches:
+def _held_out_gains(unseen_by: Sequence[Sequence[Dictionaries]], batches: Batches) -> Batches:
     for batch in batches:
-        for fold, dictionaries in enumerate(unseen_by):
+        for fold, choices in enumerate(unseen_by):
             own = batch.filter(pc.equal(batch["fold"], fold))
-            gains = pa.array(list(dictionaries.gain_counts(own["text"])), pa.list_(pa.int64()))
+            coded = _coded(own["text"])
+            gains = pa.array(list(np.hstack([choice.gain_counts(coded) for choice in choices])), pa.list_(pa.int32()))
             yield pa.record_batch({"doc_id": own["doc_id"], "toxic": own["toxic"], "gains": gains})
 
 
-@lru_cache(maxsize=2 * _FOLDS)
+@lru_cache(maxsize=2)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -227,8 +241,7 @@ def _features(counts: np.ndarray, threshold: int) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Ridge regression by Newton's method. An empty text is added as an ordinary example, so there always is one."""
-    features, labels = np.vstack((features, np.eye(1, features.shape[1]))), np.append(labels, 0)
+    """Logistic ridge regression by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         scores = _logistic(features @ weights)

@@ -92,14 +92,14 @@ def _name_blocks(blocks: DataFrame) -> DataFrame:
     """
     busy = busy_keys(blocks, ["block"], _LEAST_BUSY_COPIES)
     salt = F.pmod(F.xxhash64("key", "position", F.spark_partition_id()), shuffle_partitions(blocks.sparkSession))
-    run = ["hash", "salt", "block"]
+    is_busy = F.lit(False) if busy is None else busy
     named = (
-        blocks.withColumns({"hash": F.xxhash64("block"), "salt": F.when(F.lit(False) if busy is None else busy, salt)})
-        .repartition("hash", "salt")
-        .sortWithinPartitions(*run)
+        blocks.withColumns({"route": F.xxhash64("block", F.when(is_busy, salt)), "is_busy": is_busy})
+        .repartition("route")
+        .sortWithinPartitions("route", "block")
         .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("name", F.min("place").over(Window.partitionBy(*run)))
-        .withColumn("busy_block", F.when(F.col("salt").isNotNull() & (F.col("place") == F.col("name")), F.col("block")))
+        .withColumn("name", F.min("place").over(Window.partitionBy("route", "block")))
+        .withColumn("busy_block", F.when(F.col("is_busy") & (F.col("place") == F.col("name")), F.col("block")))
     )
     names = materialize(named.select("key", "parts", "position", "name", "busy_block"), "names")
     if busy is not None:

@@ -1,27 +1,35 @@
 """Token ids of batches of texts. A list of ids is held as bytes: little-endian unsigned 32-bit integers."""
 
 import json
-import os
+import re
 import string
 import struct
 from functools import lru_cache
-from itertools import batched
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from lendmill.llm.tasks import cut_binary, join_binary, merge_binary
 
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words of at most this length.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 64
-_WORDS_PER_CALL = 2048
-
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# How byte-level tokenizers split a text, and the bytes that their vocabularies write as themselves.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BPE_VARIANTS = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+
+# Short words of Latin, Greek, Cyrillic and punctuation, on whose classes all current versions of Unicode agree.
+_PLAIN_WORD = "^[\\x00-\u04ff\u2010-\u2027]{1,64}$"
+# Parts plain words in one call. It is none of their characters, and its id is none of the vocabulary's.
+_SEPARATOR, _SEPARATOR_ID = "\uffff", (1 << 31) - 1
+
 
 def pack_ids(ids: list[int]) -> bytes:
     """Ids in the form in which the operators store them."""
@@ -37,17 +45,18 @@ class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, without added special tokens, truncation or padding.
 
     A plain byte-level tokenizer never joins a word with the white space after it. Its texts are cut there, and
-    each distinct word is encoded only once. Any other tokenizer is given whole texts.
+    each distinct word is encoded only once, with the much faster ``tiktoken`` where that must give the same ids.
+    Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        described = json.loads(self._tokenizer.to_str())
+        self._by_word = _is_plain_byte_level(described)
+        self._by_rank = _equal_rank_encoder(self._tokenizer, described["model"]) if self._by_word else None
+        self._added_tokens = "|".join(re.escape(token["content"]) for token in described["added_tokens"]) or _SEPARATOR
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. None may be null."""
@@ -58,25 +67,29 @@ class Encoder:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_binary(data, cuts).dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return merge_binary(ids.take(words.indices), np.searchsorted(cuts, offsets))
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: own for word, own in zip(words, ids) if own is not None}
-        for unknown in batched((no for no, own in enumerate(ids) if own is None), _WORDS_PER_CALL):
-            texts = [words[no].decode() for no in unknown]
-            for no, encoding in zip(unknown, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[no] = pack_ids(encoding.ids)
-                if len(words[no]) <= _REMEMBERED_BYTES:
-                    self._known[words[no]] = ids[no]
-        return ids
+        distinct = words.dictionary.view(pa.string())
+        is_plain = pc.and_not(*(pc.match_substring_regex(distinct, own) for own in (_PLAIN_WORD, self._added_tokens)))
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & (self._by_rank is not None)
+        ids = pa.concat_arrays([self._one_by_one(distinct.filter(~is_plain)), self._at_once(distinct.filter(is_plain))])
+        places = np.where(is_plain, np.count_nonzero(~is_plain) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return merge_binary(ids.take(places).take(words.indices), np.searchsorted(cuts, offsets))
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(word, add_special_tokens=False) for word in words.to_pylist())
+        return pa.array([pack_ids(encoding.ids) for encoding in encodings], pa.binary())
+
+    def _at_once(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return pa.array([], pa.binary())
+        joined = join_binary(pc.binary_join_element_wise(words, "", _SEPARATOR))[0].tobytes().decode()
+        ids = self._by_rank.encode_to_numpy(joined, allowed_special="all")
+        ends = np.flatnonzero(ids == _SEPARATOR_ID)
+        return cut_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: bytes) -> Encoder:
-    """The encoder of this worker, which keeps what it remembers from task to task."""
+    """The encoder of this worker, which is loaded once for all its tasks."""
     return Encoder(definition)
 
 
@@ -92,6 +105,27 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _equal_rank_encoder(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
+    """An encoder that always makes the token with the lowest id, if that is the same as following the merge list.
+
+    It is the same if ids rise with the merges and the merges turn the bytes of every token into just that token.
+    """
+    if model["type"] != "BPE" or any(map(model.get, _BPE_VARIANTS)):
+        return None
+    stand_ins = count(0x100)
+    byte_of = {chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)): byte for byte in range(256)}
+    merged = ["".join(pair) for pair in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in (*byte_of, *merged)}
+    merge = tokenizer.model.tokenize
+    if any([piece.id for piece in merge(token)] != [own] for token, own in ids.items()):
+        return None
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): own for token, own in ids.items()}
+    separator = {_SEPARATOR: _SEPARATOR_ID}
+    return tiktoken.Encoding("by rank", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=separator)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The places of spaces and line feeds that follow a character which certainly is no white space."""
     places = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2

@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 All but the last return the columns that they were given. No stage fails on nulls, repeated rows or an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from lendmill.llm.near_dedup import drop_near_copies
 from lendmill.llm.personal_data import mask_personal_data
 from lendmill.llm.tables import read_table
 from lendmill.scratch import materialize, settled
+from lendmill.session import build_session
+from lendmill.sources.datasets import write_parquet
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,16 @@ def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for name, stage in cleaning:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir), name)
     return last(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder below which the dataset 'pieces' is replaced")
+    args = parser.parse_args()
+    write_parquet(run(build_session("corpus pipeline"), args.data), args.output, "pieces")
+
+
+if __name__ == "__main__":
+    main()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lendmill import schemas
 from lendmill.operators.applications import dated
 
-# The level is taken from the last period. Growth and the weekday pattern also use the period before it.
-_PERIOD_DAYS = 28
+# After so many days, a day counts half: for the level, and for the weekday pattern and the base of growth.
+_SHORT_MEMORY_DAYS, _LONG_MEMORY_DAYS = 10, 56
 
-# A day this far off its weekday's median is an outage or a promotion and is not learnt from.
-_USUAL_DEVIATION = 0.35
+# A day this far off the median of its weekday in the weeks around it is an outage or a promotion.
+_USUAL_DEVIATION, _NEARBY_DAYS = 0.35, 28
 
 # Growth is expected to go on at half its recent pace.
 _DAMPING = 0.5
@@ -21,30 +21,33 @@ _DAMPING = 0.5
 def forecast_daily_volume(applications: DataFrame, start: date, days: int = 14) -> DataFrame:
     """Forecast ``days`` days from ``start`` with earlier rows only, next to the rows that really came.
 
-    The weekday pattern and the growth are learnt from all products together, which steadies small ones.
-    After the first aggregation there is one row per product and day, a few hundred in all.
+    Every earlier day counts, the more the more recent it is. The weekday pattern and the growth are learnt from
+    all products together, which steadies small ones. After the first aggregation there is one row per product and day.
     """
-    counts = _daily_counts(applications, start, days)
-    day, past, recent = F.col("day"), F.col("day") < 0, F.col("day").between(-_PERIOD_DAYS, -1)
+    day, total, past = F.col("day"), F.col("total"), F.col("day") < 0
     by_product = Window.partitionBy("product_type")
     by_weekday = Window.partitionBy("product_type", F.pmod(day, F.lit(7)))
 
-    def level(column: str, period: Column) -> Column:
-        learnt = period & F.col("usual")
-        rows, weight = (F.sum(F.when(learnt, F.col(name))).over(by_product) for name in (column, "weekday_total"))
-        return F.try_divide(rows, weight)
+    def remembered(name: str, half_life: int, window: Window = by_product) -> Column:
+        weight = F.when(F.col("usual"), F.pow(0.5, F.col("age") / half_life))
+        return F.try_divide(F.sum(weight * F.col(name)).over(window), F.sum(weight).over(window))
 
-    total = F.col("total")
-    median = F.percentile(total, 0.5).over(by_weekday)
+    def level(name: str, half_life: int) -> Column:
+        return F.try_divide(remembered(name, half_life), remembered("weekday_total", half_life))
+
+    median = F.percentile(total, 0.5).over(by_weekday.orderBy(day).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS))
     patterned = (
-        counts.withColumn("total", F.sum(F.when(past, F.col("actual_count"))).over(Window.partitionBy(day)))
-        .withColumn("total", F.nullifzero(total))
+        _daily_counts(applications, start, days)
+        .withColumn("total", F.sum(F.when(past, F.col("actual_count"))).over(Window.partitionBy(day)))
         .withColumn("usual", F.abs(total - median) <= _USUAL_DEVIATION * median + 2 * F.sqrt(median))
-        .withColumn("weekday_total", F.avg(F.when(F.col("usual"), total)).over(by_weekday))
+        .withColumn("age", F.max(F.when(F.col("usual"), day)).over(by_product) - day)
+        .withColumn("weekday_total", remembered("total", _LONG_MEMORY_DAYS, by_weekday))
     )
-    growth = F.coalesce(F.try_divide(level("total", recent), level("total", past & ~recent)), F.lit(1.0))
-    periods_ahead = (day + (_PERIOD_DAYS + 1) / 2) / _PERIOD_DAYS
-    forecast = level("actual_count", recent) * F.col("weekday_total") * F.pow(growth, _DAMPING * periods_ahead)
+    lately, earlier = remembered("day", _SHORT_MEMORY_DAYS), remembered("day", _LONG_MEMORY_DAYS)
+    rise = F.ln(F.try_divide(level("total", _SHORT_MEMORY_DAYS), level("total", _LONG_MEMORY_DAYS)))
+    # A rise within a few days says little, and none is carried on without limit.
+    ahead = _DAMPING * (day - lately) / F.greatest(lately - earlier, F.lit(_SHORT_MEMORY_DAYS))
+    forecast = level("actual_count", _SHORT_MEMORY_DAYS) * F.col("weekday_total") * F.exp(F.tanh(rise * ahead))
     return (
         patterned.withColumn("forecast_count", F.zeroifnull(forecast))
         .where(~past)
@@ -53,14 +56,14 @@ def forecast_daily_volume(applications: DataFrame, start: date, days: int = 14)
 
 
 def _daily_counts(applications: DataFrame, start: date, days: int) -> DataFrame:
-    """Rows per product and ``day`` counted from ``start``, with zero for a day without rows."""
-    first, last = -2 * _PERIOD_DAYS, days - 1
-    rows = (
-        dated(applications.where(F.col("product_type").isin(*schemas.PRODUCTS)))
-        .select("product_type", F.datediff("event_date", F.lit(start)).alias("day"), F.lit(1).alias("rows"))
-        .where(F.col("day").between(first, last))
+    """Each product's rows by ``day`` from ``start``, for the days to forecast and all earlier ones with any rows."""
+    product = F.col("product_type")
+    rows = dated(applications.where(product.isin(*schemas.PRODUCTS))).select(
+        F.datediff("event_date", F.lit(start)).alias("day"), product
     )
-    calendar = applications.sparkSession.range(first, last + 1, 1, 1).select(
-        F.explode(F.lit(list(schemas.PRODUCTS))), F.col("id").cast("int"), F.lit(0)
+    coming = applications.sparkSession.range(0, days, 1, 1).select(F.col("id").cast("int"), F.lit(None))
+    counts = F.map_from_arrays(
+        F.lit(list(schemas.PRODUCTS)), F.array(*(F.count_if(product == name) for name in schemas.PRODUCTS))
     )
-    return rows.union(calendar).groupBy("product_type", "day").agg(F.sum("rows").alias("actual_count"))
+    by_day = rows.where(F.col("day") < days).union(coming).groupBy("day").agg(counts.alias("counts"))
+    return by_day.select("day", F.explode("counts").alias("product_type", "actual_count"))

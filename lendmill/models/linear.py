@@ -1,28 +1,35 @@
 """Generalised linear models over numbers and categories, any of which may be missing or unseen.
 
-They are fitted by reweighted least squares, which needs a handful of passes over the examples where
-gradient methods need dozens.
+Category values are hashed into a vector of fixed size, so every value counts, however many there are, and no
+list of them is collected.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.operators.rows import union_all
 from lendmill.scratch import cached
 
-# The prefixes of a model's input columns. A term is a category's name together with its value.
-_NUMBER, _TERM = "_number_", "_term_"
-_LABEL = "_label"
+# The prefix of a model's input columns, and the columns that it works with.
+_INPUT = "_input_"
+_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
+_CLASS_COLUMNS = {"rawPredictionCol": "_odds", "probabilityCol": "_chances"}
 
-# Only the most frequent category values get a coefficient; the others are scored like an unseen one.
-_MAX_TERMS = 256
+# Each input is hashed under two names. Values that meet in one slot are then still told apart by the other.
+_SLOTS, _HASHES = 1 << 15, 2
 
 # Coefficients shrink as if this many examples had shown no effect, which tames rare category values.
-_SHRINKAGE_EXAMPLES = 50
+_SHRINKAGE_EXAMPLES = 2
+
+# Every pass over the examples must lower the loss by this share.
+_TOLERANCE = 1e-4
 
 _MAX_DEVIATIONS = 4.0
 
@@ -35,52 +42,33 @@ def standardized(value: Column, typical: float, spread: float) -> Column:
 
 def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Mapping[str, Column]) -> DataFrame:
     """Add the inputs that ``fit`` and ``predict`` read. A null category is a value of its own."""
-    terms = {_TERM + name: F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()}
-    return rows.withColumns({**{f"{_NUMBER}{no}": number for no, number in enumerate(numbers)}, **terms})
+    terms = {name: F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()}
+    inputs = {**dict(enumerate(numbers)), **terms}
+    return rows.withColumns({f"{_INPUT}{name}_{no}": value for name, value in inputs.items() for no in range(_HASHES)})
 
 
 def fit(featured: DataFrame, label: Column, family: str) -> PipelineModel:
     """Fit a ``binomial`` (probability) or ``gaussian`` model of ``label``."""
-    numbers, terms = _inputs(featured, _NUMBER), _inputs(featured, _TERM)
-    observed = featured.select(F.array(*terms).alias("terms"), *numbers, label.cast("double").alias(_LABEL))
-    examples = observed.union(_laplace_prior(observed))
-    encoder = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(_frequent_terms(examples), inputCol="terms", outputCol="indicators"),
-            VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-        ]
-    )
-    with cached(encoder.transform(examples).select("features", _LABEL)) as encoded:
-        shrinkage = _SHRINKAGE_EXAMPLES / encoded.count()
-        regression = GeneralizedLinearRegression(labelCol=_LABEL, family=family, regParam=shrinkage, tol=1e-3)
-        return PipelineModel([*encoder.stages, regression.fit(encoded)])
+    observed = featured.select(*_inputs(featured), label.cast("double").alias("_label"))
+    # One example of either label and no inputs, so that a fit exists even with no examples or a single outcome.
+    prior = featured.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS _label")
+    with cached(union_all([observed, prior])) as examples:
+        shrinkage = _HASHES * _SHRINKAGE_EXAMPLES / examples.count()
+        settings = {"regParam": shrinkage, "standardization": False, "tol": _TOLERANCE, **_COLUMNS}
+        if family == "binomial":
+            regression = LogisticRegression(**settings, **_CLASS_COLUMNS)
+        else:
+            regression = LinearRegression(**settings, solver="l-bfgs")
+        hasher = FeatureHasher(numFeatures=_SLOTS, inputCols=_inputs(featured), outputCol="_features")
+        return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def predict(model: PipelineModel, featured: DataFrame, name: str) -> DataFrame:
-    """Replace the model's inputs by its prediction, as the column ``name``.
-
-    The coefficients are written into a column expression, which is several times faster than building vectors.
-    """
-    vectorizer, _, regression = model.stages
-    numbers, terms = _inputs(featured, _NUMBER), _inputs(featured, _TERM)
-    coefficients = regression.coefficients.toArray().tolist()
-    by_term = F.map_from_arrays(F.lit(vectorizer.vocabulary), F.lit(coefficients[len(numbers) :]))
-    effects = [F.col(number) * coefficient for number, coefficient in zip(numbers, coefficients)]
-    total = sum([*effects, *(F.zeroifnull(by_term[F.col(term)]) for term in terms)], F.lit(regression.intercept))
-    prediction = 1 / (1 + F.exp(-total)) if regression.getFamily() == "binomial" else total
-    return featured.withColumn(name, prediction).drop(*numbers, *terms)
-
-
-def _inputs(featured: DataFrame, prefix: str) -> list[str]:
-    return [name for name in featured.columns if name.startswith(prefix)]
-
-
-def _frequent_terms(examples: DataFrame) -> list[str]:
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(_MAX_TERMS)]
+    """Replace the model's inputs by its prediction, as the column ``name``."""
+    scored = model.transform(featured)
+    prediction = vector_to_array("_chances")[1] if "_chances" in scored.columns else F.col("_prediction")
+    return scored.withColumn(name, prediction).drop(*_inputs(featured), *_COLUMNS.values(), *_CLASS_COLUMNS.values())
 
 
-def _laplace_prior(examples: DataFrame) -> DataFrame:
-    """One count for either label, so that a fit exists even with no examples or a single outcome."""
-    neutral = [F.lit(0.0)] * (len(examples.columns) - 2)
-    return examples.sparkSession.range(0, 2, 1, 1).select(F.array(F.lit("prior")), *neutral, F.col("id").cast("double"))
+def _inputs(featured: DataFrame) -> list[str]:
+    return [name for name in featured.columns if name.startswith(_INPUT)]

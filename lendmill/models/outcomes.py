@@ -1,58 +1,71 @@
 """The chance that an application ends up approved, as an absorbing Markov chain over its states."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.operators.events import documents_with_status
 from lendmill.operators.ordered import with_previous
-from lendmill.operators.rows import union_all
-from lendmill.operators.skew import busy_keys, look_up
-from lendmill.scratch import materialize
+from lendmill.operators.rows import hash_first, union_all
+from lendmill.operators.skew import busy_keys
+from lendmill.scratch import materialize, settled
 
-_TOLERANCE = 1e-12
+# The two ends of an application. Every other state is named by its JSON text.
+_SUCCESS, _FAILURE = "success", "failure"
 
+# A share this small is lost in the rounding of any sum that it belongs to.
+_NEGLIGIBLE_SHARE = 1e-24
 
-def outcome_probabilities(events: DataFrame, states_per_task: int = 2_000) -> DataFrame:
-    """Per state (risk level, decision, pending documents), its events and the chance of ending approved.
+# A state with no more moves than this may be bypassed from anywhere.
+_FEW_MOVES = 64
 
-    The events are reduced to counts of moves between states. There are usually a few dozen states, and
-    up to ``states_per_task`` are solved directly in one task; more are solved by distributed iteration.
-    """
+
+def outcome_probabilities(events: DataFrame) -> DataFrame:
+    """Per state (risk level, decision, pending documents), its events and the chance of ending approved."""
     moves = materialize(_moves(events), "moves")
-    arrivals = moves.select(F.col("target").alias("state"), F.col("count").alias("arrived"))
-    departures = moves.where("source IS NOT NULL").selectExpr(
-        "source AS state", "count AS departed", "if(source = target, count, 0) AS stayed"
+    onward = moves.where("source IS NOT NULL")
+    visits = [moves.selectExpr("target AS state", "count AS arrived"), onward.selectExpr("source AS state", "count AS left")]
+    states = union_all(visits).groupBy("state").agg(
+        F.sum("arrived").alias("events_count"), (F.sum("arrived") - F.zeroifnull(F.sum("left"))).alias("ended_count")
     )
-    states = (
-        union_all([arrivals, departures])
-        .groupBy("state")
-        .agg(
-            F.sum("arrived").alias("events_count"),
-            (F.sum("arrived") - F.zeroifnull(F.sum("departed"))).alias("ended_count"),
-            # Staying in a state only delays the outcome, so shares are taken of the moves that leave it.
-            (F.sum("arrived") - F.zeroifnull(F.sum("stayed"))).alias("leaving"),
-        )
-        .withColumn("name", F.to_json("state"))
+    states = materialize(states.withColumn("source", F.to_json("state")), "states")
+    end = F.when(F.col("state.decision_status") == "approved", _SUCCESS).otherwise(_FAILURE)
+    counts = states.select("source", end.alias("target"), F.col("ended_count").alias("share")).union(
+        onward.select(F.to_json("source"), F.to_json("target"), "count")
     )
-    states = materialize(states, "states")
-    ends = states.selectExpr(
-        "name", "ended_count / leaving AS ended", "if(state.decision_status <=> 'approved', ended, 0D) AS approved"
-    )
-    steps = moves.where("source != target").join(states, F.col("source") == F.col("state"))
-    steps = steps.select("name", F.to_json("target").alias("next"), (F.col("count") / F.col("leaving")).alias("share"))
-    if states.count() <= states_per_task:
-        chances = _solve_in_one_task(ends, steps)
-    else:
-        busiest = states.orderBy(F.desc("leaving"), "name").select("name").limit(states_per_task)
-        chances = _iterate(ends, steps, materialize(busiest, "core"))
-    return states.join(chances, "name").select(
-        "state.*", "events_count", "ended_count", F.col("approved").alias("approval_probability")
+    successes = _to_the_ends(counts).where(F.col("target") == _SUCCESS)
+    return states.join(successes, "source", "left").select(
+        "state.*", "events_count", "ended_count", F.zeroifnull("share").alias("approval_probability")
     )
 
 
+@settled
+def _to_the_ends(counts: DataFrame) -> DataFrame:
+    """Eliminate the states in between: replace each move into a state by that state's own moves, until all are ends.
+
+    All states do so at once, so the length of the walks that are accounted for doubles with every pass. A hub is
+    bypassed only from a state with as many moves. It first absorbs its small neighbours, and they are never paired.
+    """
+    moves = _normalised(counts)
+    while not moves.where(~F.col("target").isin(_SUCCESS, _FAILURE)).isEmpty():
+        widths = materialize(moves.selectExpr("source AS target", "width AS target_width").distinct(), "widths")
+        judged = moves.join(widths, "target", "left")
+        is_bypassed = F.coalesce(F.col("target_width") <= F.greatest("width", F.lit(_FEW_MOVES)), F.lit(False))
+        onward = moves.selectExpr("source AS target", "target AS next", "share AS next_share")
+        longer = judged.where(is_bypassed).join(onward, "target").selectExpr("source", "next", "share * next_share")
+        moves = _normalised(judged.where(~is_bypassed).select("source", "target", "share").union(longer))
+    return moves
+
+
+def _normalised(moves: DataFrame) -> DataFrame:
+    """Each state's shares of its ``width`` moves elsewhere. Returning to a state only delays the outcome."""
+    leaving = moves.where("source != target").groupBy("source", "target").agg(F.sum("share").alias("share"))
+    leaving = leaving.where(F.col("share") > _NEGLIGIBLE_SHARE)
+    totals = leaving.groupBy(*hash_first("source")).agg(F.sum("share").alias("total"), F.count("*").alias("width"))
+    shares = leaving.join(totals, "source").selectExpr("source", "target", "share / total AS share", "width")
+    return materialize(shares, "shares")
+
+
 def _moves(events: DataFrame) -> DataFrame:
     """How often each ``target`` state follows each ``source`` state; null is the start of an application."""
     pending = documents_with_status(F.col("documents"), "pending") > 0

@@ -15,7 +15,7 @@ from lendmill.operators import events
 from lendmill.plans import models, tables
 from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, LOG_ORDER_SQL
 from tests import samples
-from tests.compare import assert_rows, assert_same, rows_in_order, rows_of, run_sql
+from tests.compare import assert_rows, rows_in_order, rows_of, run_sql
 from tests.samples import DAY, application, event, message
 
 
@@ -82,6 +82,13 @@ def test_a_model_learnt_from_one_outcome_scores_unseen_and_missing_inputs(spark)
     assert scored.probability.between(0, 1, inclusive="neither").all()
 
 
+def test_a_model_learns_the_effect_of_each_of_a_thousand_regions(spark):
+    decided = spark.range(0, 100_000, 1, 2).select(*(F.lit(value).alias(name) for name, value in application().items()), "id")
+    decided = decided.withColumns({"region_code": (F.col("id") % 1000).cast("string"), "approved": F.col("id") % 2 == 0})
+    scored = as_pandas(predictions.score_approval(predictions.train_approval(decided), decided.where("id < 1000")))
+    assert scored.probability[scored.approved].min() > 0.55 and scored.probability[~scored.approved].max() < 0.45
+
+
 def test_a_call_is_scored_without_its_own_outcome(spark, awkward_dir):
     past = predictions.judged_calls(tables.calls(spark, awkward_dir))
     records = predictions.client_records(past)
@@ -116,6 +123,12 @@ def test_forecast_follows_the_weekdays_and_ignores_a_promotion(spark):
     assert by_product["cash_loan"] == pytest.approx([2, 20, 20]) and by_product["bnpl"] == [0, 0, 0]
 
 
+def test_forecast_also_learns_from_days_long_past(spark):
+    rows = [application(event_time=samples.plain(day * DAY)) for day in range(14) for _ in range(5)]
+    found = forecast.forecast_daily_volume(samples.applications(spark, *rows), samples.at(400 * DAY).date(), days=1)
+    assert_rows(found.where("product_type = 'cash_loan'").select("forecast_count"), [(5.0,)])
+
+
 def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, medium_dir):
     found = as_pandas(models.customer_segments(spark, medium_dir))
     shares = found[list(segments.SHARES)]
@@ -150,15 +163,24 @@ def test_outcome_probabilities_equal_a_plain_iteration(spark, awkward_dir):
     assert_rows(models.decision_outcome_probabilities(spark, awkward_dir), expected)
 
 
-def test_many_states_are_solved_like_few(spark):
+def test_staying_in_a_state_only_delays_the_outcome(spark):
     review = "manual_review"
     paths = {"a": [review, review, review, "approved"], "b": [review, "rejected"], "c": [None, review]}
     sent = [event(name, decision_status=status) for name, statuses in paths.items() for status in statuses]
     parsed = events.parse(samples.messages(spark, *(message(no, value) for no, value in enumerate(sent))))
-    iterated = outcomes.outcome_probabilities(parsed, states_per_task=0)
+    found = outcomes.outcome_probabilities(parsed)
     expected = [(review, 1 / 3), (None, 1 / 3), ("approved", 1.0), ("rejected", 0.0)]
-    assert_rows(iterated.select("decision_status", "approval_probability"), expected)
-    assert_same(iterated, outcomes.outcome_probabilities(parsed))
+    assert_rows(found.select("decision_status", "approval_probability"), expected)
+
+
+def test_many_states_around_a_hub_are_solved_like_few_and_never_paired(spark, monkeypatch):
+    sizes, normalised = [], outcomes._normalised
+    monkeypatch.setattr(outcomes, "_normalised", lambda moves: sizes.append(moves.count()) or normalised(moves))
+    paths = {no: ["queued", f"desk {no}", "queued", "rejected" if no % 4 else "approved"] for no in range(2400)}
+    sent = [event(f"loan_{no}", decision_status=status) for no, statuses in paths.items() for status in statuses]
+    found = outcomes.outcome_probabilities(events.parse(samples.messages(spark, *map(message, range(len(sent)), sent))))
+    assert_rows(found.groupBy(F.round("approval_probability", 12)).count(), [(0.25, 2401), (1.0, 1), (0.0, 1)])
+    assert max(sizes) < 4 * len(paths)
 
 
 def test_an_application_that_keeps_going_back_and_forth_does_not_stall_the_iteration(spark):
@@ -166,7 +188,7 @@ def test_an_application_that_keeps_going_back_and_forth_does_not_stall_the_itera
     sent = [event(name, decision_status=status) for name, statuses in paths.items() for status in statuses]
     parsed = events.parse(samples.messages(spark, *(message(no, value) for no, value in enumerate(sent))))
 
-    found = outcomes.outcome_probabilities(parsed, states_per_task=2)
+    found = outcomes.outcome_probabilities(parsed)
 
     expected = [("manual_review", 0.5), ("queued", 0.5), (None, 0.5), ("approved", 1.0), ("rejected", 0.0)]
     assert_rows(found.select("decision_status", "approval_probability"), expected)

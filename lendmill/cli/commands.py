@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import schemas
 from lendmill.cli import options
-from lendmill.jobs import applications, calls, dashboard, events, incremental, scoring
+from lendmill.jobs import applications, calls, dashboard, events, incremental, retention, scoring
 from lendmill.operators import audits, event_lines
 from lendmill.operators import calls as call_checks
 from lendmill.plans.catalog import QUERIES
 from lendmill.scratch import materialize
 from lendmill.sources import datasets
-from lendmill.sources.keyed_table import KeyedTable
+from lendmill.sources.message_log import MessageLog, StoredLog
 from lendmill.streaming import ingest, patterns, state
 
 # Exit statuses; 2 is for a wrong command line. INPUT_REFUSED means that the job finished but found faulty data.
@@ -70,10 +70,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return options.message_log(spark, args).stream(args.checkpoint, args.starting_offsets, args.max_messages)
 
 
-@_command("--input", "--output", "--by-month")
+@_command("--input", "--output", "--by-month", "--csv-option")
 def build_marts(spark: SparkSession, args: Namespace) -> None:
     """Turn application CSV files into the cleaned table and the three marts."""
-    _print_counts(applications.build_marts(spark, args.input, args.output, args.by_month))
+    _print_counts(applications.build_marts(spark, args.input, args.output, args.by_month, dict(args.csv_options)))
 
 
 @_command("--input", "--output")
@@ -152,8 +152,9 @@ def upsert_calls(spark: SparkSession, args: Namespace) -> int:
 def profile_calls(spark: SparkSession, args: Namespace) -> None:
     """Print the checks of the calls table: size, first rows, time range, regions and statuses."""
     table = datasets.read_dataset(spark, args.table)
-    for title, check in {"preview": call_checks.preview, **call_checks.LOAD_CHECKS}.items():
-        _show(args, title, check(table))
+    sections = call_checks.profile_sections(materialize(call_checks.load_profile(table), "profile"), table)
+    for title, section in {"preview": call_checks.preview(table), **sections}.items():
+        _show(args, title, section)
 
 
 @_command("--table", "--output", "--jdbc-url", "--split-at")
@@ -188,15 +189,21 @@ def validate_events(spark: SparkSession, args: Namespace) -> int:
     return _show_faults(args, "Invalid lines", faults.orderBy("file_name", "line_no"))
 
 
-@_command("--input", *options.LOG, "--only-missing", "--any-order")
+@_command("--input", *options.LOG, "--resume", "--last-line", "--only-missing", "--any-order")
 def publish_events(spark: SparkSession, args: Namespace) -> int:
     """Publish JSON-lines files of loan events, refusing any file that has an invalid line."""
     log = options.message_log(spark, args, keep_order=not args.any_order)
     if args.only_missing:
+        if args.resume or args.last_line:
+            raise ValueError("--only-missing goes with neither --resume nor --last-line")
         resumed = events.publish_missing(spark, args.input, log)
-        _show(args, "Sent", event_lines.payload_totals(resumed.sent))
+        print(events.describe_total(log, event_lines.payload_totals(resumed.sent).first()))
         return _show_faults(args, "Skipped lines", resumed.skipped.orderBy("file_name", "line_no"))
-    return _report_publication(args, events.publish(spark, args.input, log))
+    report = events.publish(spark, args.input, log, args.resume, args.last_line)
+    if args.last_line:
+        print(f"Stopped after line {args.last_line} of each file; go on with --resume")
+        return _report_refusals(args, report)
+    return _report_publication(args, log, report)
 
 
 @_command("--input", "--log", "--checkpoint", "--output", "--max-messages")
@@ -205,55 +212,75 @@ def events_to_table(spark: SparkSession, args: Namespace) -> int:
     if not args.log:
         raise ValueError("Give --log")
     report = events.files_to_table(spark, args.input, args.log, args.checkpoint, args.output, args.max_messages)
-    return _report_publication(args, report)
+    return _report_publication(args, StoredLog(spark, args.log), report)
 
 
-@_command(*options.LOG, "--output", "--segment-messages")
-def segment_log(spark: SparkSession, args: Namespace) -> None:
-    """Copy a log into a new stored log of small files in offset order, which a stream can take in small batches."""
-    copy = events.segment(spark, options.existing_log(spark, args), args.output, args.segment_messages)
-    _print_counts({args.output: copy.read()})
+def _report_publication(args: Namespace, log: MessageLog, report: DataFrame) -> int:
+    _show(args, "Published files", report.where("status = 'published'").orderBy("file_name"))
+    status = _report_refusals(args, report)
+    print(events.describe_total(log, event_lines.publication_total(report).first()))
+    return status
 
 
-def _report_publication(args: Namespace, report: DataFrame) -> int:
-    _show(args, "Published files", report.where("status = 'published'").orderBy("file_name"))
+def _report_refusals(args: Namespace, report: DataFrame) -> int:
     refused = report.where("status = 'refused'").select("file_name", "first_invalid_line")
     return _show_faults(args, "Refused files", refused.orderBy("file_name"))
 
 
-def _register_stream(stream: Callable[[DataFrame, str, str], None], **defaults: object) -> None:
+@_command(*options.STREAM, "--time-format")
+def flatten_events(spark: SparkSession, args: Namespace) -> None:
+    """Append one row per document of every loan event to a Parquet table."""
+    ingest.flatten_events(_messages(spark, args), args.checkpoint, args.output, args.max_messages, args.time_format)
+
+
+@_command(*options.LOG, "--checkpoint", "--output", "--fields", "--max-messages", "--time-format")
+def upgrade_events(spark: SparkSession, args: Namespace) -> None:
+    """Add event fields to the flat table, fill them in for its stored rows from the log, and carry on streaming."""
+    log, table = options.existing_log(spark, args), args.output
+    rows = events.upgrade(spark, log, args.checkpoint, table, args.fields, args.max_messages, args.time_format)
+    _show(args, "Rows by origin of the new fields", rows.groupBy(ingest.BACKFILLED).count())
+
+
+def _register_capped_stream(stream: Callable[[DataFrame, str, str, int], None]) -> None:
     def job(spark: SparkSession, args: Namespace) -> None:
-        stream(_messages(spark, args), args.checkpoint, args.output)
+        stream(_messages(spark, args), args.checkpoint, args.output, args.max_messages)
+
+    _register(stream, job, options.STREAM, {})
 
-    _register(stream, job, options.STREAM, defaults)
 
+def _register_fetching_stream(stream: Callable[[DataFrame, str, str], None]) -> None:
+    """Spark's state store and file sink take each fetch as one batch, which from a stored log means whole files."""
 
-_register_stream(ingest.flatten_events)
-_register_stream(ingest.flatten_with_receipts)
-_register_stream(ingest.route_dead_letters)
-_register_stream(ingest.archive_messages)
-_register_stream(state.drop_replays)
-_register_stream(state.track_current_state)
-_register_stream(state.count_for_dashboard)
-_register_stream(state.count_hourly_decisions)
+    def job(spark: SparkSession, args: Namespace) -> None:
+        stream(_messages(spark, args), args.checkpoint, args.output)
 
-# The next four streams scan a stored history for every batch, so by default they take a backlog in one.
-_register_stream(patterns.track_bursts, max_messages=None)
-_register_stream(patterns.track_review_timeouts, max_messages=None)
+    _register(stream, job, (*options.STREAM[:-1], "--fetch-messages"), {})
 
 
-@_command(*options.STREAM, "--calls", max_messages=None)
+_register_capped_stream(ingest.flatten_with_receipts)
+_register_capped_stream(ingest.route_dead_letters)
+_register_capped_stream(patterns.track_bursts)
+_register_capped_stream(patterns.track_review_timeouts)
+_register_fetching_stream(ingest.archive_messages)
+_register_fetching_stream(state.drop_replays)
+_register_fetching_stream(state.track_current_state)
+_register_fetching_stream(state.count_for_dashboard)
+_register_fetching_stream(state.count_hourly_decisions)
+
+
+@_command(*options.STREAM, "--calls")
 def track_conversions(spark: SparkSession, args: Namespace) -> None:
     """Keep the first application that followed each answered call within three days."""
     arriving = datasets.stream_parquet(spark, args.calls, schemas.CALL)
-    patterns.track_conversions(arriving, _messages(spark, args), args.checkpoint, args.output)
+    patterns.track_conversions(arriving, _messages(spark, args), args.checkpoint, args.output, args.max_messages)
 
 
+# Every batch scans the summaries of all customers, so by default a backlog is taken in one.
 @_command(*options.STREAM, "--applications", max_messages=None)
 def enrich_events(spark: SparkSession, args: Namespace) -> None:
     """Append each loan event with what the application history says about its customer."""
     history = datasets.read_dataset(spark, args.applications)
-    ingest.enrich_with_history(_messages(spark, args), history, args.checkpoint, args.output)
+    ingest.enrich_with_history(_messages(spark, args), history, args.checkpoint, args.output, args.max_messages)
 
 
 @_command(*options.LOG, "--events")
@@ -314,14 +341,11 @@ def apply_model(spark: SparkSession, args: Namespace) -> None:
     _print_counts({scoring.SCORED: scoring.score(spark, args.kind, args.source, args.model, args.output)})
 
 
-@_command("--table")
-def list_unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of a keyed table that may be expired once no job uses it. Nothing is deleted."""
-    table = KeyedTable(spark, args.table)
-    if not table.exists():
-        raise FileNotFoundError(f"There is no table at {args.table}")
-    for folder in table.unused_folders():
-        print(folder)
+@_command("--applications", "--calls", "--events", "--cutoff", "--output")
+def purge_customers(spark: SparkSession, args: Namespace) -> None:
+    """Copy the three tables without the customers who were last active before the cutoff, and store a receipt."""
+    receipt = retention.purge_inactive(spark, args.applications, args.calls, args.events, args.cutoff, args.output)
+    _print_counts({retention.RECEIPT: receipt})
 
 
 @_command("name", "--data", "--save-to")

@@ -1,6 +1,7 @@
 """The options that the jobs share, and the sources that they describe."""
 
 from argparse import ArgumentTypeError, Namespace
+from datetime import date
 from difflib import get_close_matches
 
 from pyspark.sql import SparkSession
@@ -8,17 +9,12 @@ from pyspark.sql import SparkSession
 from lendmill import storage
 from lendmill.jobs import scoring
 from lendmill.operators import calls, marts
+from lendmill.operators.events import AddedField
 from lendmill.plans.catalog import QUERIES
 from lendmill.sources.database import DatabaseTable
 from lendmill.sources.kafka import KafkaLog
 from lendmill.sources.login import Login
-from lendmill.sources.message_log import (
-    DEFAULT_BATCH_MESSAGES,
-    DEFAULT_SEGMENT_MESSAGES,
-    DEFAULT_TOPIC,
-    MessageLog,
-    StoredLog,
-)
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, DEFAULT_TOPIC, MessageLog, StoredLog
 
 # The environment variables <prefix>_USERNAME and <prefix>_PASSWORD hold the credentials.
 KAFKA_LOGIN, DATABASE_LOGIN = "LENDMILL_KAFKA", "LENDMILL_DATABASE"
@@ -34,6 +30,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _added_field(text: str) -> AddedField:
+    name, place = _setting(text)
+    path, _, kind = place.partition(":")
+    return AddedField(name, path, kind or "string")
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise ArgumentTypeError(f"expected a positive whole number, not {text}")
@@ -61,8 +63,8 @@ DEFINITIONS = {
     "--source": _location(f"the rows to read: {_DATASET}"),
     "--applications": _location(f"the applications: {_DATASET}"),
     "--events": _location(f"the flat loan events: {_DATASET}"),
-    "--calls": _location("the folder in which Parquet files of calls land"),
-    "--table": _location("the keyed table"),
+    "--calls": _location("the calls: for a stream, the folder in which their Parquet files land"),
+    "--table": _location("the keyed table: a folder or table:NAME"),
     "--model": _location("the folder of the saved model"),
     "--output": _location("the folder to write to"),
     "--checkpoint": _location("the folder in which the stream remembers its progress; keep it with the output"),
@@ -91,11 +93,30 @@ DEFINITIONS = {
         "default": DEFAULT_BATCH_MESSAGES,
         "help": "the most messages in one batch (default: %(default)s)",
     },
-    "--segment-messages": {
+    "--fetch-messages": {
         "type": _positive,
-        "default": DEFAULT_SEGMENT_MESSAGES,
-        "help": "the messages in one file (default: %(default)s)",
+        "default": DEFAULT_BATCH_MESSAGES,
+        "dest": "max_messages",
+        "help": "the most messages in a batch from a broker; from a stored log, whole files of that many KiB in all",
+    },
+    "--time-format": {"metavar": "PATTERN", "help": "the Spark datetime pattern of submitted_at, if not the usual one"},
+    "--csv-option": {
+        "type": _setting,
+        "action": "append",
+        "default": [],
+        "dest": "csv_options",
+        "metavar": "NAME=VALUE",
+        "help": "an option of Spark's CSV reader; may be repeated",
+    },
+    "--fields": {
+        "required": True,
+        "type": _added_field,
+        "nargs": "+",
+        "metavar": "COLUMN=PATH:TYPE",
+        "help": "the new columns, such as loan_currency=loan.currency:string",
     },
+    "--cutoff": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "the first UTC day that counts"},
+    "--last-line": {"type": _positive, "metavar": "NO", "help": "stop after this line of each file; go on with --resume"},
     "--kind": {"required": True, "choices": list(scoring.KINDS), "help": "what the model predicts"},
     "--max-files": {"type": _positive, "help": "the most files in one batch (default: all)"},
     "--jdbc-url": {
@@ -111,6 +132,7 @@ DEFINITIONS = {
     "--target-file-mib": {"type": float, "default": 128, "help": "the wanted file size (default: %(default)s)"},
     "--by-month": _flag("lay the cleaned table out in one folder per month"),
     "--single-file": _flag("write one file per export, through a single task"),
+    "--resume": _flag("go on with a publication to a stored log that was stopped, sending nothing twice"),
     "--only-missing": _flag("send only the valid lines whose bytes the log lacks, and refuse no file"),
     "--any-order": _flag("send a key's lines to the broker from many tasks at once, giving up their order"),
     "name": {"type": _query_name, "metavar": "NAME", "help": "a name that list-queries prints"},

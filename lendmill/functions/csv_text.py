@@ -1,5 +1,7 @@
 """The CSV dialect of delivered files and the strict typing of their fields."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -29,10 +31,16 @@ def as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def split_record(line: Column, schema: StructType) -> Column:
+def dialect(options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """``DIALECT`` with further options of Spark's CSV reader. An empty field stays null under any ``nullValue``."""
+    chosen = {name.lower(): value for name, value in {**DIALECT, **(options or {})}.items()}
+    return {"emptyvalue": chosen.get("nullvalue", ""), **chosen}
+
+
+def split_record(line: Column, schema: StructType, options: Mapping[str, str] | None = None) -> Column:
     """Split a line into a struct of text fields, bound by position. Empty and missing fields are null."""
     fields = as_text(schema).add(MISCOUNTED, StringType())
-    return F.from_csv(line, fields.simpleString(), {**DIALECT, "columnNameOfCorruptRecord": MISCOUNTED})
+    return F.from_csv(line, fields.simpleString(), {**dialect(options), "columnNameOfCorruptRecord": MISCOUNTED})
 
 
 def typed_field(text: Column, kind: DataType) -> Column:

@@ -1,5 +1,6 @@
 """Strict time parsing and UTC calendar fields, independent of the session's time zone."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,6 +15,16 @@ DAY = 24 * HOUR
 _PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d(?:\d\d)?)\z"
 
+_FORMAT_PART = re.compile(r"'[^']+'|([A-Za-z])\1*|.", re.DOTALL)
+_DIGIT_LETTERS = "yMdHmsS"
+_FORMAT_SHAPES = {
+    "[": "(?:",
+    "]": ")?",
+    "X": r"(?:Z|[+-]\d\d(?:\d\d)?)",
+    "XX": r"(?:Z|[+-]\d{4})",
+    "XXX": r"(?:Z|[+-]\d\d:\d\d)",
+}
+
 
 def parse_plain_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as UTC. Any other form, or an impossible date, gives null."""
@@ -25,6 +36,25 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
 
 
+def parse_formatted_time(text: Column, time_format: str) -> Column:
+    """Read a Spark datetime pattern of ``y M d H m s S X``, literals and optional parts. Without a zone it is UTC.
+
+    Unlike Spark's parser alone, this wants one digit for every letter, and literals in their own case.
+    """
+
+    def shape(part: re.Match) -> str:
+        if part[0] in _FORMAT_SHAPES:
+            return _FORMAT_SHAPES[part[0]]
+        if part[1] and part[1] not in _DIGIT_LETTERS:
+            raise ValueError(f"The time format {time_format} has the unsupported field {part[0]}")
+        return rf"\d{{{len(part[0])}}}" if part[1] else re.escape(part[0].strip("'"))
+
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}'|'X"))
+    # A text with an offset of its own contradicts the added one, and is read as it is.
+    zoned = F.coalesce(parsed, F.try_to_timestamp(text, F.lit(time_format)))
+    return F.when(text.rlike(rf"\A(?!0000){_FORMAT_PART.sub(shape, time_format)}\z"), zoned)
+
+
 def format_plain_time(instant: Column) -> Column:
     """The text that ``parse_plain_time`` reads. Fractions of a second are dropped."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,5 +1,7 @@
 """Jobs on delivered application files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,20 +10,26 @@ from lendmill.concurrency import map_side_by_side, side_by_side
 from lendmill.operators import applications, marts, quality, repairs
 from lendmill.scratch import cached, materialize
 from lendmill.sources import datasets, deliveries
-from lendmill.sources.keyed_table import KeyedTable
+from lendmill.sources.keyed_table import CatalogTable, KeyedTable, open_table
 
 CLEANED, REPAIRED = "applications_cleaned", "applications_repaired"
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
-def build_marts(spark: SparkSession, input_path: str, output: str, by_month: bool = False) -> dict[str, DataFrame]:
+def build_marts(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    by_month: bool = False,
+    csv_options: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
     """Replace the cleaned table and the three marts below ``output``, and return them by name.
 
     The CSV files are parsed once; all marts then come from one scan of the stored cleaned table.
-    ``by_month`` lays that table out in one folder per ``event_month``.
+    ``by_month`` lays that table out in one folder per ``event_month``. ``csv_options`` go to the CSV reader.
     """
     storage.require_apart(spark, input_path, storage.child(output, CLEANED))
-    records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION).drop("file_name")
+    records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION, csv_options).drop("file_name")
     layout = ["event_month"] if by_month else []
     with deliveries.even_tasks(spark):
         cleaned = datasets.write_parquet(applications.clean(records), output, CLEANED, layout)
@@ -56,7 +64,7 @@ def repair(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def store_current(history: DataFrame, table_path: str) -> DataFrame:
     """Make the latest version of each application in ``history`` the content of a keyed table."""
-    table = KeyedTable(history.sparkSession, table_path, ["application_id"])
+    table = open_table(history.sparkSession, table_path, ["application_id"])
     _quarantine_unidentified(history, table)
     table.replace(applications.current_rows(history, "stored"))
     return table.read()
@@ -69,16 +77,17 @@ def merge_deliveries(spark: SparkSession, input_path: str, table_path: str) -> D
     """
     storage.require_apart(spark, input_path, table_path)
     records = deliveries.read_csv_records(spark, input_path, schemas.APPLICATION)
-    table = KeyedTable(spark, table_path, ["application_id"])
+    table = open_table(spark, table_path, ["application_id"])
     with deliveries.even_tasks(spark):
-        delivered, _ = side_by_side(
-            spark,
-            lambda: materialize(applications.current_rows(records, "delivered"), "delivered"),
-            lambda: _quarantine_unidentified(records, table),
-        )
+        records = materialize(records, "records")
+    delivered, _ = side_by_side(
+        spark,
+        lambda: materialize(applications.current_rows(records, "delivered"), "delivered"),
+        lambda: _quarantine_unidentified(records, table),
+    )
     table.upsert(applications.superseding_rows(delivered, table.read()) if table.exists() else delivered)
     return table.read()
 
 
-def _quarantine_unidentified(rows: DataFrame, table: KeyedTable) -> None:
+def _quarantine_unidentified(rows: DataFrame, table: KeyedTable | CatalogTable) -> None:
     datasets.write_parquet(rows.where(F.col("application_id").isNull()), table.report_folder(), QUARANTINE)

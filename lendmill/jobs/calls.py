@@ -1,4 +1,4 @@
-"""Jobs on the keyed table of marketing calls."""
+"""Jobs on the keyed table of marketing calls. It lies in a folder or, given as ``table:NAME``, in the catalog."""
 
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 from lendmill.sources import datasets, deliveries
 from lendmill.sources.database import DatabaseTable
-from lendmill.sources.keyed_table import KeyedTable
+from lendmill.sources.keyed_table import open_table
 
 SNAPSHOT = "calls_snapshot"
 
@@ -40,38 +40,39 @@ def check_delivery(spark: SparkSession, input_path: str, table: str) -> DataFram
     return calls.key_violations(lines, typed_records(lines, schemas.CALL), datasets.read_dataset(spark, table))
 
 
-def store(rows: DataFrame, table_path: str) -> DataFrame:
+def store(rows: DataFrame, location: str) -> DataFrame:
     """Make ``rows`` the whole table and return it. A null or repeated key is an error and changes nothing."""
     if fault := calls.faulty_keys(rows).first():
         raise ValueError(f"{calls.KEY} must be filled and unique, but {fault['count']} rows have {fault[calls.KEY]!r}")
-    table = KeyedTable(rows.sparkSession, table_path, [calls.KEY])
+    table = open_table(rows.sparkSession, location, [calls.KEY])
     table.replace(_declared(rows))
     return table.read()
 
 
-def load(spark: SparkSession, input_path: str, table_path: str) -> Load:
+def load(spark: SparkSession, input_path: str, location: str) -> Load:
     """Load the files whose keys are filled and unique into the table, creating it if it is absent.
 
     Any other file is refused whole. Where loaded files share a key, the greatest file name wins.
     """
-    storage.require_apart(spark, input_path, table_path)
-    records = deliveries.read_csv_records(spark, input_path, schemas.CALL)
-    table = KeyedTable(spark, table_path, [calls.KEY])
-    reports = table.report_folder()
+    storage.require_apart(spark, input_path, location)
     with deliveries.even_tasks(spark):
-        refused = datasets.write_parquet(calls.refused_files(records), reports, "refused_files")
-        table.upsert(calls.latest_records(look_up(records, refused, ["file_name"], "left_anti"), "file_name"))
+        records = materialize(deliveries.read_csv_records(spark, input_path, schemas.CALL), "records")
+    table = open_table(spark, location, [calls.KEY])
+    reports = table.report_folder()
+    refused = datasets.write_parquet(calls.refused_files(records), reports, "refused_files")
+    table.upsert(calls.latest_records(look_up(records, refused, ["file_name"], "left_anti"), "file_name"))
     loaded = table.read()
     return Load(loaded, refused, datasets.write_parquet(calls.load_profile(loaded), reports, "profile"))
 
 
-def upsert(spark: SparkSession, input_path: str, table_path: str) -> Upsert:
+def upsert(spark: SparkSession, input_path: str, location: str) -> Upsert:
     """Merge new and corrected calls into the table; the last delivered line of each key wins whole."""
-    storage.require_apart(spark, input_path, table_path)
+    storage.require_apart(spark, input_path, location)
+    table = open_table(spark, location, [calls.KEY])
+    stored, has_no_key = table.read(), F.col(calls.KEY).isNull()
     records = typed_records(deliveries.read_lines(spark, input_path), schemas.CALL)
-    table = KeyedTable(spark, table_path, [calls.KEY])
-    stored = table.read()
-    keyless = records.where(F.col(calls.KEY).isNull()).select(*schemas.LINE.names)
+    records = materialize(records.withColumn("line_text", F.when(has_no_key, F.col("line_text"))), "records")
+    keyless = records.where(has_no_key).select(*schemas.LINE.names)
     quarantine, delivered = side_by_side(
         spark,
         lambda: datasets.write_parquet(keyless, table.report_folder(), "quarantine"),

@@ -3,9 +3,11 @@
 import json
 import logging
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import storage
@@ -14,8 +16,9 @@ from lendmill.operators import audits, event_lines, events, offsets, repairs
 from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 from lendmill.sources import datasets, deliveries
-from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, MessageLog, Offsets, StoredLog
-from lendmill.streaming import ingest
+from lendmill.sources.flat_table import Layout
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, DEFAULT_TOPIC, MessageLog, Offsets, StoredLog
+from lendmill.streaming import ingest, runner
 
 COMPACTED, NESTED, RECOVERED = "loan_events_by_month", "loan_events_nested", "recovered"
 MONTH = "submitted_month"
@@ -35,28 +38,49 @@ def checked_lines(spark: SparkSession, input_path: str) -> DataFrame:
     return deliveries.store_lines(spark, input_path, event_lines.check)
 
 
-def publish(spark: SparkSession, input_path: str, log: MessageLog, sent: DataFrame | None = None) -> DataFrame:
-    """Publish every file whose lines are all valid, and return one report row per file.
+def publish(
+    spark: SparkSession, input_path: str, log: MessageLog, resume: bool = False, last_line: int | None = None
+) -> DataFrame:
+    """Publish every file whose lines are all valid, and return one report row per file for the whole publication.
 
     All lines are checked and stored before the first is sent, so exactly what was checked is published.
-    Lines that ``sent`` (see ``StoredLog.read_with_origins``) holds are reported but not sent again.
+    ``last_line`` stops after that line of each file, to try a delivery out on its consumers. With ``resume``,
+    the lines that a stored log got from the same file and place before are not sent again.
     """
+    if resume and not isinstance(log, StoredLog):
+        raise ValueError("Only a stored log knows which line each message came from, so only there can one resume")
     checked = checked_lines(spark, input_path)
     report = materialize(event_lines.file_report(checked), "report")
     refused = report.where(F.col("status") == "refused")
-    _warn_about(refused, "Refused %d files for invalid lines")
     lines = look_up(event_lines.publishable(checked), refused, ["file_name"], "left_anti")
-    log.publish(lines if sent is None else event_lines.unsent_copies(lines, sent))
+    if last_line is not None:
+        lines = lines.where(F.col("line_no") <= last_line)
+    if resume and storage.has_content(spark, log.path):
+        # Parquet's statistics skip the segments of other deliveries.
+        own = F.col("file_name").between(*map(F.lit, report.agg(F.min("file_name"), F.max("file_name")).first()))
+        lines = materialize(event_lines.unsent_copies(lines, log.read_with_origins().where(own)), "unsent")
+    log.publish(lines)
+    total = event_lines.publication_total(report).first()
+    if total.files_refused:
+        _log.warning("Refused %d files for invalid lines", total.files_refused)
+    if last_line is None:
+        _log.info("%s", describe_total(log, total))
     return report
 
 
+def describe_total(log: MessageLog, total: Row) -> str:
+    """The closing line of a publication, from a row with its ``events_count`` and ``payload_mib``."""
+    return f"Published {total.events_count} events, {total.payload_mib:.2f} MiB, to {log.topic or DEFAULT_TOPIC}"
+
+
 def publish_missing(spark: SparkSession, input_path: str, log: MessageLog) -> Resumed:
     """Send each valid line whose bytes the log does not hold yet, so that a second run sends nothing."""
     checked = checked_lines(spark, input_path)
     missing = materialize(event_lines.missing_from_log(event_lines.publishable(checked), log.read()), "missing")
     log.publish(missing)
     skipped = event_lines.invalid(checked)
-    _warn_about(skipped, "Skipped %d invalid lines")
+    if invalid := skipped.count():
+        _log.warning("Skipped %d invalid lines", invalid)
     return Resumed(missing, skipped)
 
 
@@ -66,18 +90,32 @@ def flatten(
     output: str,
     starting_offsets: str | Offsets = "earliest",
     max_messages: int | None = DEFAULT_BATCH_MESSAGES,
+    time_format: str | None = None,
 ) -> None:
     """Append the flat rows of all messages that came since the last run with ``checkpoint``, then exit."""
-    ingest.flatten_events(log.stream(checkpoint, starting_offsets, max_messages), checkpoint, output)
+    messages = log.stream(checkpoint, starting_offsets, max_messages)
+    ingest.flatten_events(messages, checkpoint, output, max_messages, time_format)
 
 
-def segment(spark: SparkSession, log: MessageLog, path: str, segment_messages: int) -> StoredLog:
-    """Copy a log into a new stored log whose files are small enough for a stream to keep to its cap."""
-    if storage.has_content(spark, path):
-        raise FileExistsError(f"{path} is not empty")
-    copy = StoredLog(spark, path, segment_messages=segment_messages)
-    copy.append_in_order(log.read())
-    return copy
+def upgrade(
+    spark: SparkSession,
+    log: MessageLog,
+    checkpoint: str,
+    output: str,
+    fields: Sequence[events.AddedField],
+    max_messages: int | None = DEFAULT_BATCH_MESSAGES,
+    time_format: str | None = None,
+) -> DataFrame:
+    """Give the flat table of ``flatten`` further event fields, carry on streaming, and return the table.
+
+    Each stored row gets the fields from its own message, or nulls if the log has lost it. The rows are copied
+    for this and the table is then switched to the copy, so a stop leaves it either as it was or upgraded.
+    """
+    layout = Layout.of(spark, output)
+    if new := [field for field in fields if field not in layout.fields]:
+        _backfill(spark, log, output, layout, new).adopt(spark, output)
+    flatten(log, checkpoint, output, max_messages=max_messages, time_format=time_format)
+    return datasets.read_dataset(spark, output)
 
 
 def files_to_table(
@@ -93,7 +131,7 @@ def files_to_table(
     Running it again, also after a stop, sends and stores only what is still missing.
     """
     log = StoredLog(spark, log_path)
-    report = publish(spark, input_path, log, log.read_with_origins() if storage.exists(spark, log_path) else None)
+    report = publish(spark, input_path, log, resume=True)
     flatten(log, checkpoint, output, max_messages=max_messages)
     return report
 
@@ -151,9 +189,28 @@ def export_nested(flat: DataFrame, output: str) -> DataFrame:
     return nested
 
 
-def _warn_about(faults: DataFrame, message: str) -> None:
-    if found := faults.count():
-        _log.warning(message, found)
+def _backfill(
+    spark: SparkSession, log: MessageLog, table: str, layout: Layout, fields: Sequence[events.AddedField]
+) -> Layout:
+    """Copy the finished batches with the new fields. An unfinished one is left for the stream to repeat."""
+    folder, next_batch = layout.path(table), layout.next_batch
+    while runner.holds_batch(spark, folder, next_batch):
+        next_batch += 1
+    if not next_batch:
+        raise FileNotFoundError(f"There is no flat table at {table}")
+    stored = spark.read.parquet(folder).where(F.col(datasets.BATCH) < next_batch).drop(datasets.BATCH)
+    names, columns = [field.name for field in fields], stored.drop(ingest.BACKFILLED).columns
+    wanted = [name.lower() for name in (*columns, *names, ingest.BACKFILLED, datasets.BATCH)]
+    if len(set(wanted)) < len(wanted):
+        raise ValueError(f"The new columns {names} repeat a name, or one of the table's")
+
+    values = events.parse(log.read(), fields=(), added=fields).dropna("all", subset=names)
+    found = values.withColumnsRenamed(events.ENVELOPE).select(*events.FLAT_POSITION, *names, F.lit(True).alias("_found"))
+    backfilled = F.coalesce("_found", F.col(ingest.BACKFILLED) if layout.fields else F.lit(False))
+    upgraded = stored.join(found, list(events.FLAT_POSITION), "left").withColumn(ingest.BACKFILLED, backfilled)
+    copy = Layout(layout.number + 1, storage.child("_upgraded", uuid4().hex), next_batch, (*layout.fields, *fields))
+    runner.write_batch(upgraded.select(*columns, *names, ingest.BACKFILLED), copy.path(table), 0)
+    return copy
 
 
 def _one_task_per_file(monthly: DataFrame, month_rows: dict[str | None, int], rows_per_file: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping the reporting marts current without reading any detail row twice.
 
 Rounded measures cannot be added up, so the marts share a further keyed table of *contributions*: the unrounded
-totals that each delivered file adds to each of their groups. A contribution is keyed by its file's name and a
+totals that each delivered file adds to each of their groups. A contribution is keyed by its file's whole path and a
 checksum of the file's records. Applying a file again therefore replaces its contributions instead of adding
 them, while new content under an old name counts as a new delivery.
 """
@@ -68,7 +68,7 @@ def refresh_marts(spark: SparkSession, input_path: str, output: str) -> dict[str
 
 
 def _contributions_of(spark: SparkSession, input_path: str, chosen: Sequence[Mart]) -> DataFrame:
-    records = applications.clean(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION))
+    records = applications.clean(deliveries.read_csv_records(spark, input_path, schemas.APPLICATION, full_names=True))
     checksum = F.sum(row_checksum(schemas.APPLICATION.names)).alias("checksum")
     of_whole_file = F.sum("checksum").over(Window.partitionBy("mart", "file_name"))
     return marts.joint_totals(records, chosen, ["file_name"], [checksum]).withColumn("checksum", of_whole_file)

@@ -5,6 +5,8 @@ A slot is as long as the pause, so it always lies within one burst. Bursts are t
 slots, of which even a pooled account has only 48 a day, and the marks then look up their burst in parallel.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,30 +38,35 @@ def find(all_marks: DataFrame) -> DataFrame:
     return _summarise(look_up(all_marks, slots, _SLOT), applications)
 
 
-def extend(known: DataFrame, earlier_marks: DataFrame, new_marks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bursts that new marks start, lengthen or join, and the keys of the ``known`` bursts they replace.
+def extend(
+    known: DataFrame,
+    new_marks: DataFrame,
+    marks_during: Callable[[DataFrame], DataFrame],
+    marks_of: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """The bursts that new marks start, lengthen or join, and the ``known`` bursts that they replace.
 
     A pooled account's burst may never end, so it must not be recounted for every batch. Of the known bursts
-    that merge into one, the largest keeps its count, and only the applications that it lacks are added.
+    that merge into one, the largest keeps its count, and only the applications that it lacks are added. The two
+    functions fetch at least the earlier marks from ``first_at`` to ``last_at``, and those of an ``application_id``.
     """
     parts = materialize(_merging_parts(known, _slots(new_marks)), "parts")
     is_known = F.col("applications_count").isNotNull()
-    covered = parts.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
+    is_absorbed = is_known & ~F.col("is_largest")
+    covered = materialize(parts.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at")))), "slots")
 
     def members(some_marks: DataFrame, of_parts: Column) -> DataFrame:
         slots = covered.where(of_parts).select(*_SLOT, "burst_start")
         return look_up(some_marks.select(*_SLOT, "application_id"), slots, _SLOT).select(*KEY, "application_id")
 
-    since = parts.agg(F.min(_slot("first_at"))).first()[0]
-    recent_marks = earlier_marks.where(F.col("slot") >= F.lit(since))
-    joining = members(new_marks, ~is_known).union(members(recent_marks, is_known & ~F.col("is_largest")))
+    joining = members(new_marks, ~is_known).union(members(marks_during(parts.where(is_absorbed)), is_absorbed))
     joining = materialize(joining.distinct(), "joining")
-    seen_before = recent_marks.join(joining, ["customer_id", "application_id"], "left_semi")
+    seen_before = marks_of(joining).join(joining, ["customer_id", "application_id"], "left_semi")
     counted = members(seen_before, is_known & F.col("is_largest")).distinct()
     added = joining.join(counted, [*KEY, "application_id"], "left_anti")
 
     applications = F.zeroifnull(F.max("applications_count")) + F.count("application_id")
-    replaced = parts.where(is_known).select("customer_id", F.col("first_at").alias("burst_start"))
+    replaced = parts.where(is_known).selectExpr("customer_id", "first_at AS burst_start", "last_at AS burst_end")
     return _summarise(union_all([parts, added]), applications), replaced
 
 

@@ -1,6 +1,6 @@
 """The keyed table of marketing calls: key checks, merging and the checks run after a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill import schemas
@@ -45,8 +45,54 @@ LOAD_CHECKS = {"row_count": row_count, "time_range": time_range, "by_region": by
 
 
 def load_profile(calls: DataFrame) -> DataFrame:
-    """The ``LOAD_CHECKS`` in one report, told apart by ``section``."""
-    return union_all(check(calls).select(F.lit(name).alias("section"), "*") for name, check in LOAD_CHECKS.items())
+    """The ``LOAD_CHECKS`` from one scan, told apart by ``section``."""
+    groups, section = ["region_code", "call_status"], F.col("section")
+    cells = calls.groupBy(*groups).agg(
+        F.count("*").alias("calls"),
+        F.min("call_time").alias("earliest"),
+        F.max("call_time").alias("latest"),
+        F.sum("duration_sec").alias("seconds"),
+        F.count("duration_sec").alias("timed"),
+    )
+    # Grouping sets give no total for no rows, so an empty cell is added.
+    cells = union_all([cells, calls.sparkSession.range(0, 1, 1, 1).toDF("calls")])
+    sections = (
+        F.when(F.grouping("region_code") == 0, F.lit(["by_region"]))
+        .when(F.grouping("call_status") == 0, F.lit(["by_status"]))
+        .otherwise(F.lit(["row_count", "time_range"]))
+    )
+    totals = cells.groupingSets([[], *([name] for name in groups)], *groups).agg(
+        sections.alias("sections"),
+        F.sum("calls").alias("calls"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.try_divide(F.sum("seconds"), F.sum("timed")).alias("mean"),
+    )
+    is_group = section.isin("by_region", "by_status")
+    return (
+        totals.withColumn("section", F.explode("sections"))
+        .where(~is_group | (F.col("calls") > 0))
+        .select(
+            section,
+            F.when(section == "row_count", F.col("calls")).alias("rows_count"),
+            F.when(section == "time_range", F.col("earliest")).alias("min_call_time"),
+            F.when(section == "time_range", F.col("latest")).alias("max_call_time"),
+            *groups,
+            F.when(is_group, F.col("calls")).alias("calls_count"),
+            F.when(section == "by_status", F.col("mean")).alias("avg_duration_sec"),
+        )
+    )
+
+
+def numbered_checks(profile: DataFrame, calls: DataFrame) -> DataFrame:
+    """A ``load_profile`` and the keys of the ``preview`` in one list, with each check's rows numbered in its order."""
+    first_keys = preview(calls.select(KEY)).withColumn("section", F.lit("preview"))
+    listed = union_all([profile, first_keys]).withColumns(
+        {"item": F.coalesce(KEY, "region_code", "call_status"), "calls_count": F.coalesce("rows_count", "calls_count")}
+    )
+    row_no = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("calls_count"), "item"))
+    measures = "calls_count", "min_call_time", "max_call_time", "avg_duration_sec"
+    return listed.select(F.col("section").alias("check_name"), row_no.cast("long").alias("row_no"), "item", *measures)
 
 
 def profile_sections(profile: DataFrame, calls: DataFrame) -> dict[str, DataFrame]:

@@ -123,15 +123,13 @@ def reapplications(applications: DataFrame, within_sec: int = REAPPLICATION_SEC)
 
 
 def retention(applications: DataFrame) -> DataFrame:
-    """Per month of first application, how many of its customers applied in each month from then on.
+    """Per month of first application, how many of its customers filed one in each month from then on.
 
-    Customers are reduced to their active months first, so the windows hold one row a month.
+    A later version of an application is no return. Customers are reduced to their active months first, so the
+    windows hold one row a month.
     """
-    active = (
-        dated(applications.where(F.col("customer_id").isNotNull()))
-        .select("customer_id", F.trunc("event_date", "month").alias("month"))
-        .distinct()
-    )
+    month = F.trunc(times.utc_date(F.col("filed_at")), "month")
+    active = filings(applications).select("customer_id", month.alias("month")).distinct()
     cohorts = (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy(*hash_first("customer_id"))))
         .groupBy("cohort", "month")

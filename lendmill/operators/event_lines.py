@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendmill import schemas
 from lendmill.functions import json_text, money
 from lendmill.functions.identifiers import content_digest
-from lendmill.operators.rows import computed_once
+from lendmill.operators.rows import computed_once, union_all
 from lendmill.storage import MEBIBYTE
 
 # The member of an event that becomes the key of its message.
@@ -67,6 +67,22 @@ def file_report(checked: DataFrame) -> DataFrame:
     ).withColumn("payload_mib", _mebibytes(F.col("payload_bytes")))
 
 
+def publication_total(report: DataFrame) -> DataFrame:
+    """One row for a whole ``file_report``: the files that were published and refused, and what they sent."""
+    return report.agg(
+        *(F.count_if(F.col("status") == status).alias(f"files_{status}") for status in ("published", "refused")),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("events_count", "keyed_count", "payload_bytes")),
+    ).withColumn("payload_mib", _mebibytes(F.col("payload_bytes")))
+
+
+def logged_total(report: DataFrame, messages: DataFrame) -> DataFrame:
+    """Like ``publication_total``, but with the volumes measured on the ``messages`` that arrived."""
+    volumes = messages.selectExpr(
+        "1 AS events_count", "int(msg_key IS NOT NULL) AS keyed_count", "octet_length(msg_value) AS payload_bytes"
+    )
+    return publication_total(union_all([report.select("status"), volumes]))
+
+
 def payload_totals(messages: DataFrame) -> DataFrame:
     """One row with the number of publishable lines and their UTF-8 size without line ends."""
     return messages.agg(

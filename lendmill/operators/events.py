@@ -4,10 +4,11 @@ Everything except ``nest`` works on streams and on static DataFrames alike.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from lendmill import schemas
 from lendmill.functions import json_text, times
@@ -45,29 +46,52 @@ _DAMAGED = "_damaged"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED, "allowNonNumericNumbers": "false"}
 
 
-def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> DataFrame:
-    """Add ``payload``, ``is_event``, ``is_object`` and the event ``fields`` to every message.
+class AddedField(NamedTuple):
+    """A member of events that the declared schema lacks: its column, its dotted JSON path and its Spark SQL type."""
+
+    name: str
+    path: str
+    kind: str
+
+
+def decode(
+    messages: DataFrame,
+    fields: Sequence[str] = tuple(EVENT_PATHS),
+    time_format: str | None = None,
+    added: Sequence[AddedField] = (),
+) -> DataFrame:
+    """Add ``payload``, ``is_event``, ``is_object``, the event ``fields`` and the ``added`` ones to every message.
 
     A null or blank value is no event. A missing or ill-typed field is null on its own; if the value is
-    no JSON object, all fields are. Members that ``fields`` does not need are skipped while parsing.
+    no JSON object, all fields are. Members that no field needs are skipped while parsing. A ``time_format``
+    (see ``times.parse_formatted_time``) replaces the usual one of ``submitted_at``.
     """
     members = {EVENT_PATHS[name].partition(".")[0] for name in fields}
     schema = StructType([member for member in schemas.LOAN_EVENT if member.name in members]).add(_DAMAGED, "string")
+    paths = {name: EVENT_PATHS[name] for name in fields}
+    for name, path, kind in added:
+        schema, paths[name] = _with_member(schema, path, DataType.fromDDL(kind)), path
     text, parsed, damaged = F.col("msg_value").cast("string"), F.col("_parsed"), F.col(f"_parsed.{_DAMAGED}")
     # The parser reports an ill-typed field and broken syntax alike, with whatever it could salvage.
     # Only those few values are parsed a second time to tell the two apart.
     is_object = parsed.isNotNull() & (damaged.isNull() | json_text.is_json_object(damaged))
     checked = computed_once(messages, "_parsed", F.from_json(text, schema, _JSON_OPTIONS))
     checked = computed_once(checked, "is_object", is_object)
-    values = {name: F.when(F.col("is_object"), F.col(f"_parsed.{EVENT_PATHS[name]}")) for name in fields}
-    if "submitted_at" in values:
-        values["submitted_at"] = times.parse_iso_time(values["submitted_at"])
+    values = {name: F.when(F.col("is_object"), F.col(f"_parsed.{path}")) for name, path in paths.items()}
+    if (sent := values.get("submitted_at")) is not None:
+        values["submitted_at"] = times.parse_formatted_time(sent, time_format) if time_format else times.parse_iso_time(sent)
     return checked.withColumns({"payload": payload_text(), "is_event": parsed.isNotNull(), **values}).drop("_parsed")
 
 
-def parse(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_PATHS)) -> DataFrame:
-    """One row per event, with its message's place in the log and the event ``fields``."""
-    return decode(messages, fields).where("is_event").select(*schemas.LOG_ORDER, *fields)
+def parse(
+    messages: DataFrame,
+    fields: Sequence[str] = tuple(EVENT_PATHS),
+    time_format: str | None = None,
+    added: Sequence[AddedField] = (),
+) -> DataFrame:
+    """One row per event, with its message's place in the log and the fields that ``decode`` gives it."""
+    decoded = decode(messages, fields, time_format, added)
+    return decoded.where("is_event").select(*schemas.LOG_ORDER, *fields, *(field.name for field in added))
 
 
 def explode_documents(events: DataFrame) -> DataFrame:
@@ -79,18 +103,18 @@ def explode_documents(events: DataFrame) -> DataFrame:
     )
 
 
-def flatten(events: DataFrame) -> DataFrame:
-    """The 17-column flat table of parsed events, stamped with the time of processing."""
+def flatten(events: DataFrame, *further: str) -> DataFrame:
+    """The 17-column flat table of parsed events, stamped with the time of processing, and any ``further`` columns."""
     return (
         explode_documents(events)
         .withColumnsRenamed(ENVELOPE)
-        .select(*FLAT_EVENT_COLUMNS, *ENVELOPE.values(), F.current_timestamp().alias("processed_at"))
+        .select(*FLAT_EVENT_COLUMNS, *ENVELOPE.values(), F.current_timestamp().alias("processed_at"), *further)
     )
 
 
-def flat_rows(messages: DataFrame) -> DataFrame:
+def flat_rows(messages: DataFrame, time_format: str | None = None, added: Sequence[AddedField] = ()) -> DataFrame:
     """The flat table of a message log."""
-    return flatten(parse(messages))
+    return flatten(parse(messages, time_format=time_format, added=added), *(field.name for field in added))
 
 
 def envelopes(messages: DataFrame) -> DataFrame:
@@ -138,6 +162,16 @@ def nest(flat: DataFrame) -> DataFrame:
     return events.select(*FLAT_POSITION, payload.alias("payload"))
 
 
+def _with_member(schema: StructType, path: str, kind: DataType) -> StructType:
+    name, _, rest = path.partition(".")
+    declared = schema[name].dataType if name in schema.names else None
+    if declared is not None and not (isinstance(declared, StructType) if rest else declared == kind):
+        raise ValueError(f"The member {name} of events is declared as {declared.simpleString()}")
+    if rest:
+        kind = _with_member(declared or StructType(), rest, kind)
+    return StructType([member for member in schema if member.name != name]).add(name, kind)
+
+
 def _nested(schema: StructType, prefix: str = "") -> Column:
     columns = {path: name for name, path in EVENT_PATHS.items()}
     members = []

@@ -41,13 +41,6 @@ def holes(messages: DataFrame) -> DataFrame:
     )
 
 
-def number_messages(messages: DataFrame) -> DataFrame:
-    """Add ``message_no``, counting from 0 without gaps through the partitions in offset order."""
-    block = F.struct(*schemas.LOG_PARTITION, _offset_block(messages).alias("offsets"))
-    counted = running_in_blocks(messages, [], ["msg_offset"], {"message_no": (F.sum, F.lit(1))}, block)
-    return counted.withColumn("message_no", F.zeroifnull("message_no"))
-
-
 def _with_earlier_maximum(messages: DataFrame, value: Column) -> DataFrame:
     positions = messages.select(*schemas.LOG_ORDER)
     measures = {"earlier": (F.max, value)}

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions import money, rules, times
-from lendmill.operators.applications import dated, latest_versions
+from lendmill.operators.applications import dated, filings, latest_versions, with_event_times
 from lendmill.operators.percentiles import duration_percentiles
-from lendmill.operators.rows import hash_first
+from lendmill.operators.rows import hash_first, union_all
+from lendmill.operators.skew import look_up
+from lendmill.scratch import materialize
 
 ROLLING_DAYS = (7, 28)
 CUTOFF_STEP = 10
+SEGMENT = ("region_code", "product_type", "risk_level")
 
 # A longer term is an error in the data rather than a loan.
 LONGEST_TERM_MONTHS = 600
@@ -139,15 +142,18 @@ def processing_time_percentiles(applications: DataFrame) -> DataFrame:
 def risk_migration(applications: DataFrame) -> DataFrame:
     """How often customers move from one risk band to another between two months in which they apply.
 
-    A customer's band in a month is that of their last score in it, so the window holds one row a month.
-    ``move_share`` is the share of all moves out of ``from_band``.
+    An application counts once, in the month it was filed and with its first usable score. A customer's band in a
+    month is that of their last such application, so the window holds one row a month. ``move_share`` is the share
+    of all moves out of ``from_band``.
     """
-    usable = applications.where(F.col("customer_id").isNotNull() & rules.on_score_scale(F.col("credit_score")))
-    last_score = F.max(F.unix_seconds("event_timestamp") * _SCORE_SLOTS + F.col("credit_score"))
+    score = F.when(rules.on_score_scale(F.col("credit_score")), F.col("credit_score"))
+    first_score = F.pmod(F.min(F.unix_seconds("event_timestamp") * _SCORE_SLOTS + score), _SCORE_SLOTS)
+    last_score = F.pmod(F.max(F.unix_seconds("filed_at") * _SCORE_SLOTS + F.col("score")), _SCORE_SLOTS)
     months = (
-        dated(usable)
-        .groupBy("customer_id", "event_month")
-        .agg(rules.risk_band(F.pmod(last_score, F.lit(_SCORE_SLOTS))).alias("to_band"))
+        filings(applications, score=first_score)
+        .dropna(subset="score")
+        .groupBy("customer_id", times.month_label(times.utc_date(F.col("filed_at"))).alias("event_month"))
+        .agg(rules.risk_band(last_score).alias("to_band"))
     )
     before = F.lag("to_band").over(Window.partitionBy(*hash_first("customer_id")).orderBy("event_month"))
     moves = (
@@ -165,21 +171,54 @@ def runoff(applications: DataFrame) -> DataFrame:
 
     A loan is an application whose latest version is approved. It is repaid in equal parts, starting in the next
     month. Loans are added up by month and term first, so a schedule is drawn up per cohort and not per loan.
+    Loans without a valid time or a usable term have no schedule; all their principal is due in a null month.
     """
     amount, term, instalment_no = F.col("approved_amount"), F.col("term_months"), F.col("instalment_no")
     granted = (F.col("decision_status") == "approved") & (amount > 0) & (amount < float("inf"))
+    is_scheduled = term.between(1, LONGEST_TERM_MONTHS) & F.col("event_date").isNotNull()
     cohorts = (
-        dated(latest_versions(applications).where(granted & term.between(1, LONGEST_TERM_MONTHS)))
+        with_event_times(latest_versions(applications).where(granted))
+        .withColumn("term_months", F.when(is_scheduled, term))
         .groupBy("product_type", F.trunc("event_date", "month").alias("granted_in"), term)
         .agg(F.count("*").alias("loans"), money.sum_value(money.exact_sum(amount)).alias("principal"))
     )
     due_month = times.month_label(F.add_months("granted_in", instalment_no))
     return (
-        cohorts.withColumn("instalment_no", F.explode(F.sequence(F.lit(1), term)))
+        cohorts.withColumn("instalment_no", F.explode_outer(F.sequence(F.lit(1), term)))
         .groupBy("product_type", due_month.alias("due_month"))
         .agg(
             F.sum("loans").alias("loans_count"),
-            F.sum(F.col("principal") / term).alias("principal_due"),
+            F.sum(F.col("principal") / F.coalesce(term, F.lit(1))).alias("principal_due"),
             F.sum(F.col("principal") * (term - instalment_no) / term).alias("outstanding"),
         )
     )
+
+
+def approval_rate_drivers(cleaned: DataFrame) -> DataFrame:
+    """Split each month's change in the approval rate into each segment's ``mix_effect`` and ``rate_effect``.
+
+    This is Kitagawa's decomposition: the change in share at the mean rate, and the change in rate at the mean share.
+    A segment that is absent from one of two months takes the other's rate, so it has a mix effect only.
+    """
+    month = F.trunc("event_date", "month").alias("month")
+    segments = dated(cleaned).groupBy(month, *SEGMENT).agg(F.count("*").alias("rows"), F.avg("is_approved").alias("rate"))
+    now = materialize(segments, "segments")
+    before = now.select(F.add_months("month", 1), *SEGMENT, "rows", "rate")
+    both = union_all([now, before.toDF("month", *SEGMENT, "rows_before", "rate_before")])
+    months = both.groupBy("month").agg(F.sum("rows").alias("total"), F.sum("rows_before").alias("total_before"))
+    paired = both.groupBy("month", *SEGMENT).agg(
+        F.zeroifnull(F.max("rows")).alias("applications_count"),
+        F.zeroifnull(F.max("rows_before")).alias("previous_count"),
+        F.coalesce(F.max("rate"), F.max("rate_before")).alias("rate"),
+        F.coalesce(F.max("rate_before"), F.max("rate")).alias("rate_before"),
+    )
+    share, share_before = F.col("applications_count") / F.col("total"), F.col("previous_count") / F.col("total_before")
+    rate, rate_before = F.col("rate"), F.col("rate_before")
+    return look_up(paired, materialize(months.dropna(), "months"), ["month"]).select(
+        times.month_label(F.col("month")).alias("event_month"),
+        *SEGMENT,
+        "applications_count",
+        "previous_count",
+        ((share - share_before) * (rate + rate_before) / 2).alias("mix_effect"),
+        ((rate - rate_before) * (share + share_before) / 2).alias("rate_effect"),
+    )

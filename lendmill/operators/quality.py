@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -87,30 +87,41 @@ def reconcile_daily_counts(applications: DataFrame) -> DataFrame:
 
 
 def volume_alerts(applications: DataFrame, weeks: int = 4, tolerance: float = 0.35) -> DataFrame:
-    """The days with far fewer or far more rows than the median of their weekday in the ``weeks`` before.
+    """The days with far fewer or far more rows than the median of the last ``weeks`` such weekdays that had any.
 
-    This finds lost and doubled deliveries, also where a day has no rows at all. A day is judged if its weekday
-    had rows in at least two of those weeks and if rows have come for it or for one of the six days after it.
-    It may be off by the ``tolerance`` plus three standard deviations of a count.
+    This finds lost and doubled deliveries, and every day of an outage however long it lasts. A day needs two
+    earlier ones to be judged by, and may be off by the ``tolerance`` plus three standard deviations of a count.
+    The history ends with the last day that has a tenth of a typical day's rows, so a few rows dated far ahead
+    open no gap. In the week after that, only days with rows are judged.
     """
+    day, count, usual = F.col("day"), F.col("count"), F.col("usual_count")
     days = dated(applications).groupBy(F.unix_date("event_date").alias("day")).count()
-    # Each day's count is handed to the few days that it bears on, which also brings forth those without rows.
-    shift = F.col("shift")
-    shifts = F.lit([*range(-6, 1), *range(7, 7 * weeks + 1, 7)])
-    earlier = F.when(shift > 0, F.col("count"))
+    everything, weekdays = Window.partitionBy(), Window.partitionBy(F.pmod(day, 7)).orderBy(day)
+    recent = weekdays.rowsBetween(1 - weeks, 0)
+    typical = F.sum(F.pow(count, 2)).over(everything) / F.sum(count).over(everything)
+    # Each day sets the standard for the same weekday up to the next one with rows.
+    standards = days.withColumn("is_substantial", count >= typical / 10).select(
+        day,
+        F.max(F.when(F.col("is_substantial"), day)).over(everything).alias("last_day"),
+        F.percentile(count, 0.5).over(recent).alias("usual_count"),
+        F.count("*").over(recent).alias("known_days"),
+        F.lead(day).over(weekdays).alias("next_day"),
+        F.lead(count).over(weekdays).alias("next_count"),
+    )
+    reach = F.greatest(day, F.least("next_day", F.col("last_day") + 7))
     judged = (
-        days.withColumn("shift", F.explode(shifts))
-        .groupBy(F.date_from_unix_date(F.col("day") + shift).alias("event_date"))
-        .agg(
-            F.sum(F.when(shift == 0, F.col("count")).otherwise(0)).alias("rows_count"),
-            F.median(earlier).alias("usual_count"),
-            ((F.count(earlier) >= 2) & (F.min(shift) <= 0)).alias("comparable"),
+        standards.where("known_days >= 2")
+        .withColumn("judged_day", F.explode(F.sequence(day, reach, F.lit(7))))
+        .where("judged_day > day AND (judged_day <= last_day OR judged_day = next_day)")
+        .selectExpr(
+            "date_from_unix_date(judged_day) AS event_date",
+            "if(judged_day = next_day, next_count, 0) AS rows_count",
+            "usual_count",
         )
     )
-    usual = F.col("usual_count")
     surplus = F.col("rows_count") - usual
-    unusual = judged.where(F.col("comparable") & (F.abs(surplus) > tolerance * usual + 3 * F.sqrt(usual)))
-    return unusual.withColumn("alert", F.when(surplus < 0, "low").otherwise("high")).drop("comparable")
+    unusual = judged.where(F.abs(surplus) > tolerance * usual + 3 * F.sqrt(usual))
+    return unusual.withColumn("alert", F.when(surplus < 0, "low").otherwise("high"))
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

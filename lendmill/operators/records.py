@@ -1,5 +1,7 @@
 """CSV records from numbered lines, for jobs that have to say where each record came from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +10,7 @@ from lendmill.functions import csv_text
 from lendmill.scratch import materialize
 
 
-def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def split_lines(lines: DataFrame, schema: StructType, options: Mapping[str, str] | None = None) -> DataFrame:
     """Split the records among ``read_lines`` rows into text fields, keeping the line columns.
 
     A file's first non-blank line is its header, whatever it says. Every later non-blank line is a
@@ -17,7 +19,7 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     filled = lines.where(~csv_text.is_blank(F.col("line_text")))
     headers = filled.groupBy("file_name", "part_no").agg(F.min("line_no").alias("line_no")).drop("part_no")
     records = filled.join(materialize(headers, "headers"), ["file_name", "line_no"], "left_anti")
-    fields = F.inline(F.array(csv_text.split_record(F.col("line_text"), schema)))
+    fields = F.inline(F.array(csv_text.split_record(F.col("line_text"), schema, options)))
     return records.select("file_name", "line_no", "line_text", fields)
 
 

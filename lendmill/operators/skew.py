@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,5 +90,5 @@ def _tasks_needed(rows: DataFrame, keys: Sequence[str], block: int | None = None
 def _fits_broadcast(table: DataFrame) -> bool:
     spark = table.sparkSession
     limit = storage.parse_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    sizes = (storage.size_bytes(spark, unquote(file)) for file in table.inputFiles())
+    sizes = (storage.size_bytes(spark, storage.from_uri(file)) for file in table.inputFiles())
     return all(total <= limit for total in accumulate(sizes, initial=0))

@@ -29,6 +29,33 @@ CALLS_LOAD_JOB_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY file_name DESC) = 1"""
 
 
+def calls_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files into a table that plain SQL can query by name, and return the five checks of it.
+
+    Files are refused as in ``calls_load_job``. The checks are ``row_count``, ``preview``, ``time_range``,
+    ``by_region`` and ``by_status``; ``item`` is the key, region or status that a row is about.
+    """
+    load = jobs.load(spark, tables.location(spark, data_dir, "call_lines"), tables.scratch_table(spark, "calls"))
+    return calls.numbered_checks(load.profile, load.table)
+
+
+CALLS_CATALOG_JOB_SQL = f"""
+    WITH loaded AS MATERIALIZED ({CALLS_LOAD_JOB_SQL})
+    SELECT check_name, row_number() OVER (PARTITION BY check_name ORDER BY calls_count DESC, item NULLS FIRST) AS row_no,
+        item, calls_count, min_call_time, max_call_time, avg_duration_sec
+    FROM (
+        SELECT 'row_count' AS check_name, count(*) AS calls_count FROM loaded
+        UNION ALL BY NAME (SELECT 'preview' AS check_name, call_id AS item FROM loaded ORDER BY call_id LIMIT 10)
+        UNION ALL BY NAME
+        SELECT 'time_range' AS check_name, min(call_time) AS min_call_time, max(call_time) AS max_call_time FROM loaded
+        UNION ALL BY NAME
+        SELECT 'by_region' AS check_name, region_code AS item, count(*) AS calls_count FROM loaded GROUP BY region_code
+        UNION ALL BY NAME
+        SELECT 'by_status' AS check_name, call_status AS item, count(*) AS calls_count,
+            avg(duration_sec) AS avg_duration_sec
+        FROM loaded GROUP BY call_status)"""
+
+
 def _stored_copy(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = KeyedTable(spark, scratch_folder(spark, "calls"), [calls.KEY])
     table.replace(tables.calls(spark, data_dir))

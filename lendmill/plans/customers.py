@@ -1,12 +1,25 @@
 """Customers: who they are across the sources, how much they hold and how they apply."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill.jobs.retention import purge_inactive
 from lendmill.operators import customers
 from lendmill.operators.identity import identity_groups
 from lendmill.operators.versions import duplicate_requests
 from lendmill.plans import tables
-from lendmill.plans.sql_views import CLEANED_SQL, EVENTS_SQL, FILINGS_SQL, TIMED_CALLS_SQL, valid_time_sql
+from lendmill.plans.sql_views import (
+    CLEANED_SQL,
+    EVENTS_SQL,
+    FILINGS_SQL,
+    FLAT_ROWS_SQL,
+    TIMED_CALLS_SQL,
+    valid_time_sql,
+)
+from lendmill.scratch import scratch_paths
+
+RETAIN_FROM = date(2025, 4, 1)
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +148,15 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers come back with another application in later months.
 
     One row per month of first application and number of ``months_later`` in which any of its customers applied.
+    An application counts once, in the month of its earliest valid time.
     """
     return customers.retention(tables.applications(spark, data_dir))
 
 
 CUSTOMER_RETENTION_SQL = f"""
     WITH dated AS (
-        SELECT customer_id, event_date, min(event_date) OVER (PARTITION BY customer_id) AS first_date
-        FROM {CLEANED_SQL} WHERE customer_id IS NOT NULL AND event_date IS NOT NULL),
+        SELECT customer_id, filed_at::DATE AS event_date, min(filed_at::DATE) OVER (PARTITION BY customer_id) AS first_date
+        FROM {FILINGS_SQL}),
     cohorts AS (
         SELECT strftime(first_date, '%Y-%m') AS cohort_month,
             date_diff('month', date_trunc('month', first_date), date_trunc('month', event_date))::INT AS months_later,
@@ -172,3 +186,25 @@ CUSTOMER_IDENTITY_GROUPS_SQL = """
         SELECT other_id, start_id FROM reached JOIN links ON customer_id = one_id WHERE start_id < other_id)
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT customer_id, min(start_id) AS group_id FROM reached GROUP BY ALL)"""
+
+
+def inactive_customers_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the customers last active before ``RETAIN_FROM`` from applications, calls and flat rows; return the receipt.
+
+    One row per purged customer, with the rows that each table lost. A customer without any valid time is kept.
+    """
+    flat, output = scratch_paths(spark, "flat", "purged")
+    tables.flat_rows(spark, data_dir).write.parquet(flat)
+    applications, calls = (tables.location(spark, data_dir, name) for name in ("applications", "calls"))
+    return purge_inactive(spark, applications, calls, flat, RETAIN_FROM, output)
+
+
+INACTIVE_CUSTOMERS_PURGE_JOB_SQL = f"""
+    SELECT customer_id, max(active_at) AS last_active_at, count(*) FILTER (kind = 'application') AS applications_deleted,
+        count(*) FILTER (kind = 'call') AS calls_deleted, count(*) FILTER (kind = 'flat row') AS flat_rows_deleted
+    FROM (
+        SELECT customer_id, event_timestamp AS active_at, 'application' AS kind FROM {CLEANED_SQL}
+        UNION ALL SELECT customer_id, called_at, 'call' FROM {TIMED_CALLS_SQL}
+        UNION ALL SELECT customer_id, msg_timestamp, 'flat row' FROM {FLAT_ROWS_SQL})
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id HAVING last_active_at < '{RETAIN_FROM}'"""

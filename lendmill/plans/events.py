@@ -1,5 +1,7 @@
 """Loan events: validating and publishing files, flattening the log, and rewriting the flat table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,16 @@ from lendmill.plans.sql_views import (
     half_up_sql,
 )
 from lendmill.scratch import scratch_folder, scratch_paths
-from lendmill.sources.message_log import StoredLog
+from lendmill.sources import datasets
+from lendmill.sources.message_log import StoredLog, offset_of, offsets_at
 from lendmill.streaming.ingest import flatten_events
 
+UPGRADE_ON = date(2025, 6, 1)
+NEW_FIELDS = (
+    events.AddedField("loan_currency", "loan.currency", "string"),
+    events.AddedField("schema_version", "schema_version", "int"),
+)
+
 
 def loan_events_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole log into a table with one row per document, and return it without its clock column.
@@ -32,13 +41,40 @@ def loan_events_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and repeated messages stay.
     """
     checkpoint, output = scratch_paths(spark, "checkpoint", "flat")
-    jobs.flatten(tables.message_log(spark, data_dir), checkpoint, output, max_messages=None)
-    return spark.read.parquet(output).drop("processed_at")
+    jobs.flatten(tables.message_log(spark, data_dir), checkpoint, output)
+    return datasets.read_dataset(spark, output).drop("processed_at")
 
 
 LOAN_EVENTS_FLATTEN_JOB_SQL = f"SELECT {FLAT_EVENT_COLUMNS_SQL}, {ENVELOPE_COLUMNS_SQL} FROM {FLAT_ROWS_SQL}"
 
 
+def loan_events_schema_upgrade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log as it stood on ``UPGRADE_ON``, add ``NEW_FIELDS`` to the table, and stream the rest.
+
+    Returns the table without its clock column. ``backfilled`` marks the rows of the first run that gained a value.
+    """
+    messages = tables.messages(spark, data_dir)
+    came_before = F.col("msg_offset") < offset_of(offsets_at(messages, times.utc_midnight(UPGRADE_ON)))
+    log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
+    log = StoredLog(spark, log_path)
+    log.append(messages.where(came_before))
+    jobs.flatten(log, checkpoint, output)
+    log.append(messages.where(~came_before))
+    return jobs.upgrade(spark, log, checkpoint, output, NEW_FIELDS).drop("processed_at")
+
+
+LOAN_EVENTS_SCHEMA_UPGRADE_JOB_SQL = f"""
+    WITH starts AS (
+        SELECT topic, msg_partition, min(msg_offset) AS first_later
+        FROM {MESSAGES_SQL} WHERE msg_timestamp >= '{UPGRADE_ON}' GROUP BY ALL)
+    SELECT {FLAT_EVENT_COLUMNS_SQL}, {ENVELOPE_COLUMNS_SQL}, event->>'$.loan.currency' AS loan_currency,
+        CASE WHEN json_type(event, '$.schema_version') LIKE '%INT' THEN try_cast(event->>'$.schema_version' AS INT) END
+            AS schema_version,
+        coalesce(msg_offset < first_later, true) AND (loan_currency IS NOT NULL OR schema_version IS NOT NULL)
+            AS backfilled
+    FROM {FLAT_ROWS_SQL} LEFT JOIN starts USING (topic, msg_partition)"""
+
+
 def flat_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the log, then check partition by partition that the stored table holds each event exactly once.
 
@@ -76,6 +112,25 @@ LOAN_EVENTS_PUBLISH_JOB_SQL = f"""
     GROUP BY file_name, first_invalid_line"""
 
 
+def loan_events_publish_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a publication of the event files part-way, resume it, and total what reached the log.
+
+    One row, equal to that of an unbroken run: repeated lines stay, and refused files send nothing in either run.
+    """
+    files, log = tables.location(spark, data_dir, "loan_event_lines"), StoredLog(spark, scratch_folder(spark, "log"))
+    (halfway,) = tables.lines(spark, data_dir, "loan_event_lines").agg(F.floor(F.avg("line_no"))).first()
+    jobs.publish(spark, files, log, last_line=halfway)
+    return event_lines.logged_total(jobs.publish(spark, files, log, resume=True), log.read())
+
+
+LOAN_EVENTS_PUBLISH_TOTALS_SQL = f"""
+    SELECT *, {half_up_sql("payload_bytes", "1048576")} AS payload_mib
+    FROM (
+        SELECT count(*) - count(first_invalid_line) AS files_published, count(first_invalid_line) AS files_refused,
+            coalesce(sum(COLUMNS(['events_count', 'keyed_count', 'payload_bytes'])), 0)::BIGINT
+        FROM ({LOAN_EVENTS_PUBLISH_JOB_SQL}))"""
+
+
 def loan_events_file_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the event files through a log and a stream into the flat table, and return its event columns.
 
@@ -83,8 +138,8 @@ def loan_events_file_to_table_job(spark: SparkSession, data_dir: str) -> DataFra
     """
     files = tables.location(spark, data_dir, "loan_event_lines")
     log, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
-    jobs.files_to_table(spark, files, log, checkpoint, output, max_messages=None)
-    return spark.read.parquet(output).select(*events.FLAT_EVENT_COLUMNS)
+    jobs.files_to_table(spark, files, log, checkpoint, output)
+    return datasets.read_dataset(spark, output).select(*events.FLAT_EVENT_COLUMNS)
 
 
 _PUBLISHED_LINES_SQL = f"""(

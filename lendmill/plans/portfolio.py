@@ -116,19 +116,22 @@ PROCESSING_TIME_PERCENTILES_SQL = """
 def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between risk bands from one month with an application to their next.
 
-    A customer's band in a month is that of their last score in it. ``move_share`` is the share of all moves out of
-    ``from_band``.
+    A customer's band in a month is that of the last application filed in it, by its first usable score. A later
+    version of an application is no move. ``move_share`` is the share of all moves out of ``from_band``.
     """
     return portfolio.risk_migration(tables.applications(spark, data_dir))
 
 
 RISK_MIGRATION_SQL = f"""
-    WITH months AS (
-        SELECT customer_id, event_month, {SCORE_BAND_SQL} AS to_band
-        FROM {CLEANED_SQL}
-        WHERE customer_id IS NOT NULL AND event_month IS NOT NULL AND credit_score BETWEEN 300 AND 850
-        QUALIFY row_number() OVER (
-            PARTITION BY customer_id, event_month ORDER BY event_timestamp DESC, credit_score DESC) = 1)
+    WITH filings AS (
+        SELECT customer_id, min(event_timestamp) AS filed_at, min(event_month) AS event_month,
+            first(credit_score ORDER BY event_timestamp, credit_score) FILTER (credit_score BETWEEN 300 AND 850)
+                AS credit_score
+        FROM {CLEANED_SQL} WHERE customer_id IS NOT NULL AND application_id IS NOT NULL AND event_month IS NOT NULL
+        GROUP BY customer_id, application_id),
+    months AS (
+        SELECT customer_id, event_month, {SCORE_BAND_SQL} AS to_band FROM filings WHERE credit_score IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customer_id, event_month ORDER BY filed_at DESC, credit_score DESC) = 1)
     SELECT from_band, to_band, count(*) AS moves_count,
         moves_count / sum(moves_count) OVER (PARTITION BY from_band) AS move_share
     FROM (SELECT *, lag(to_band) OVER (PARTITION BY customer_id ORDER BY event_month) AS from_band FROM months)
@@ -140,23 +143,50 @@ def portfolio_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal that approved loans are due to repay in each month, and what then remains, to plan funding.
 
     A loan is an application whose latest version is approved. It is repaid in equal parts from the next month on,
-    without interest.
+    without interest. Loans without a valid time or a term of 1 to 600 months are listed under a null month.
     """
     return portfolio.runoff(tables.applications(spark, data_dir))
 
 
 PORTFOLIO_RUNOFF_SQL = f"""
     WITH loans AS (
-        SELECT * FROM {cleaned_sql(f"({APPLICATIONS_LATEST_VERSION_SQL})")}
-        WHERE is_approved = 1 AND event_date IS NOT NULL AND approved_amount > 0 AND isfinite(approved_amount)
-            AND term_months BETWEEN 1 AND 600)
+        SELECT *, CASE WHEN event_date IS NOT NULL AND term_months BETWEEN 1 AND 600 THEN term_months END AS term
+        FROM {cleaned_sql(f"({APPLICATIONS_LATEST_VERSION_SQL})")}
+        WHERE is_approved = 1 AND approved_amount > 0 AND isfinite(approved_amount))
     SELECT product_type, strftime(event_date + to_months(no::INT), '%Y-%m') AS due_month, count(*) AS loans_count,
-        fsum(approved_amount / term_months) AS principal_due,
-        fsum(approved_amount * (term_months - no) / term_months) AS outstanding
-    FROM (SELECT *, unnest(range(1, term_months + 1)) AS no FROM loans)
+        fsum(approved_amount / coalesce(term, 1)) AS principal_due,
+        fsum(approved_amount * (term - no) / term) AS outstanding
+    FROM (SELECT *, unnest(coalesce(range(1, term + 1), [NULL])) AS no FROM loans)
     GROUP BY ALL"""
 
 
+def approval_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in the approval rate comes from who applied, and how much from the decisions.
+
+    One row per month that follows a month with rows, and per region, product and risk level seen in either. A
+    month's ``mix_effect`` and ``rate_effect`` add up to its change in the overall rate.
+    """
+    return portfolio.approval_rate_drivers(tables.cleaned(spark, data_dir))
+
+
+APPROVAL_RATE_DRIVERS_SQL = f"""
+    WITH sides AS (
+        SELECT *, strftime(event_date + to_months(shift), '%Y-%m') AS compared_in
+        FROM (SELECT *, unnest([0, 1]) AS shift FROM {CLEANED_SQL} WHERE event_date IS NOT NULL)),
+    segments AS (
+        SELECT compared_in AS event_month, region_code, product_type, risk_level,
+            count(*) FILTER (shift = 0) AS applications_count, count(*) FILTER (shift = 1) AS previous_count,
+            coalesce(avg(is_approved) FILTER (shift = 0), avg(is_approved)) AS rate,
+            coalesce(avg(is_approved) FILTER (shift = 1), avg(is_approved)) AS old_rate,
+            applications_count / nullif(sum(applications_count) OVER (PARTITION BY compared_in), 0) AS share,
+            previous_count / nullif(sum(previous_count) OVER (PARTITION BY compared_in), 0) AS old_share
+        FROM sides GROUP BY compared_in, region_code, product_type, risk_level)
+    SELECT * EXCLUDE (rate, old_rate, share, old_share),
+        (share - old_share) * (rate + old_rate) / 2 AS mix_effect,
+        (rate - old_rate) * (share + old_share) / 2 AS rate_effect
+    FROM segments WHERE mix_effect IS NOT NULL"""
+
+
 def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the credit score separates approvals from rejections in each product and month: AUC, Gini and KS.
 

@@ -1,10 +1,12 @@
 """Data quality of delivered files, the application history and the message log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmill import schemas
 from lendmill.jobs import applications as jobs
-from lendmill.operators import offsets, profiling, quality
+from lendmill.operators import offsets, profiling, quality, trials
+from lendmill.operators.rows import union_all
 from lendmill.plans import tables
 from lendmill.plans.rules import SCORE_BAND_SQL
 from lendmill.plans.sql_views import (
@@ -13,9 +15,14 @@ from lendmill.plans.sql_views import (
     EVENTS_SQL,
     MESSAGES_SQL,
     TIMED_CALLS_SQL,
+    csv_records_sql,
     valid_time_sql,
 )
 from lendmill.scratch import scratch_folder
+from lendmill.sources import deliveries
+
+TRIAL_CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "nullValue": "unknown"}
+TRIAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 
 def applications_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,23 +125,71 @@ DAILY_COUNT_RECONCILIATION_SQL = f"""
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with far fewer or far more applications than their weekday usually has, such as a lost delivery.
 
-    A day is compared with the median of its weekday in the four weeks before. A day without any row is found too.
+    A day is compared with the median of the last four such weekdays that had rows. Every day of an outage is found,
+    up to the last day with a tenth of a typical day's rows.
     """
     return quality.volume_alerts(tables.applications(spark, data_dir))
 
 
 DAILY_VOLUME_ALERTS_SQL = f"""
-    WITH days AS (SELECT event_date AS day, count(*) AS volume FROM {CLEANED_SQL} GROUP BY ALL),
-    calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS event_date FROM days)
+    WITH days AS (
+        SELECT event_date AS day, count(*) AS volume FROM {CLEANED_SQL} WHERE event_date IS NOT NULL GROUP BY ALL),
+    calendar AS (
+        SELECT last_day, unnest(generate_series(first_day, last_day + 7, INTERVAL 1 DAY))::DATE AS event_date
+        FROM (
+            SELECT min(day) AS first_day,
+                max(day) FILTER (10 * volume >= (SELECT sum(volume * volume) / sum(volume) FROM days)) AS last_day
+            FROM days))
     SELECT event_date, coalesce(max(volume) FILTER (day = event_date), 0) AS rows_count,
-        median(volume) FILTER (event_date - day IN (7, 14, 21, 28)) AS usual_count,
+        list_median(max_by(volume, day, 4) FILTER (day < event_date)) AS usual_count,
         if(rows_count < usual_count, 'low', 'high') AS alert
-    FROM calendar JOIN days ON day BETWEEN event_date - 28 AND event_date + 6
-    GROUP BY event_date
-    HAVING count(*) FILTER (event_date - day IN (7, 14, 21, 28)) >= 2 AND max(day) >= event_date
+    FROM calendar JOIN days ON isodow(day) = isodow(event_date) AND day <= event_date
+    GROUP BY event_date, last_day
+    HAVING count(*) FILTER (day < event_date) >= 2 AND (event_date <= last_day OR rows_count > 0)
         AND abs(rows_count - usual_count) > 0.35 * usual_count + 3 * sqrt(usual_count)"""
 
 
+def reader_settings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``TRIAL_CSV_OPTIONS`` and ``TRIAL_TIME_FORMAT`` would change, column by column, before they are adopted.
+
+    The trial trims unquoted CSV fields and reads ``unknown`` as null. It takes times with milliseconds, and offsets
+    only as ``Z`` or ``+hh:mm``. A value is *gained* if only the trial reads one, and *lost* if only the default does.
+    """
+    lines = deliveries.read_lines(spark, tables.location(spark, data_dir, "application_lines"))
+    impacts = {
+        "application_lines": trials.csv_impact(lines, schemas.APPLICATION, TRIAL_CSV_OPTIONS),
+        "loan_messages": trials.time_format_impact(tables.messages(spark, data_dir, spread=True), TRIAL_TIME_FORMAT),
+    }
+    return union_all(impact.select(F.lit(source).alias("source"), "*") for source, impact in impacts.items())
+
+
+def _impact_sql(source: str, column: str, usual: str, trial: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, '{column}' AS column_name, count(*) AS rows_count,
+        count({trial}) FILTER ({usual} IS NULL) AS gained_count, count({usual}) FILTER ({trial} IS NULL) AS lost_count,
+        count(*) FILTER ({usual} != {trial}) AS changed_count
+    FROM {source}_both_ways"""
+
+
+_IMPACTS_SQL = [
+    *(_impact_sql("application_lines", name, f"usual.{name}", f"trial.{name}") for name in schemas.APPLICATION.names),
+    _impact_sql("loan_messages", "submitted_at", "submitted_at", "trial"),
+]
+_TRIAL_RECORDS_SQL = csv_records_sql("application_lines", schemas.APPLICATION, "trim(field, ' ')", null_text="unknown")
+READER_SETTINGS_IMPACT_SQL = rf"""
+    WITH application_lines_both_ways AS MATERIALIZED (
+        SELECT usual, trial
+        FROM {APPLICATION_RECORDS_SQL} AS usual JOIN {_TRIAL_RECORDS_SQL} AS trial USING (file_name, line_no)),
+    loan_messages_both_ways AS (
+        SELECT submitted_at, event->>'$.submitted_at' AS sent,
+            CASE WHEN regexp_full_match(sent, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{3}})?(Z|[+-]\d\d:\d\d)')
+                THEN make_timestamp(epoch_us(
+                    try_strptime(replace(sent, 'Z', '+00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%g%z'])))
+            END AS trial
+        FROM {EVENTS_SQL})
+    {" UNION ALL ".join(_IMPACTS_SQL)}"""
+
+
 def applications_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and the share of the most common value for each column of the applications."""
     return profiling.column_profile(tables.applications(spark, data_dir, spread=True))

@@ -24,7 +24,8 @@ def strict_json_sql(text: str) -> str:
     return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf'))"
 
 
-def _csv_records_sql(archive: str, schema: StructType) -> str:
+def csv_records_sql(archive: str, schema: StructType, unquoted: str = "field", null_text: str = "") -> str:
+    """SQL for the typed records of an archive of CSV lines. ``unquoted`` is the text of a ``field`` without quotes."""
     spellings = {
         "string": "(?s).+",
         "integer": r"[+-]?\d+",
@@ -40,7 +41,7 @@ def _csv_records_sql(archive: str, schema: StructType) -> str:
     SELECT *, {columns}
     FROM (
         SELECT *, [
-            CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
+            nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE {unquoted} END, '{null_text}')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
         FROM {archive}
@@ -113,8 +114,8 @@ ENVELOPE_COLUMNS_SQL = ", ".join(f"{name} AS {renamed}" for name, renamed in eve
 FLAT_EVENT_COLUMNS_SQL = ", ".join(events.FLAT_EVENT_COLUMNS)
 
 CLEANED_SQL = cleaned_sql("applications")
-APPLICATION_RECORDS_SQL = _csv_records_sql("application_lines", schemas.APPLICATION)
-CALL_RECORDS_SQL = _csv_records_sql("call_lines", schemas.CALL)
+APPLICATION_RECORDS_SQL = csv_records_sql("application_lines", schemas.APPLICATION)
+CALL_RECORDS_SQL = csv_records_sql("call_lines", schemas.CALL)
 DELIVERED_APPLICATIONS_SQL = f"(SELECT {APPLICATION_COLUMNS_SQL} FROM {APPLICATION_RECORDS_SQL})"
 
 FILINGS_SQL = f"""(

@@ -49,16 +49,14 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "flat")
     log = StoredLog(spark, log_path)
     first, second = _halves(messages)
-    appended, known_files = [], set()
+    appended, last_batch = [], -1
     for run_no, delivery in enumerate((first, None, second), start=1):
         if delivery is not None:
             log.append(delivery)
-        jobs.flatten(log, checkpoint, output, max_messages=None)
-        stored = spark.read.parquet(output)
-        new_files = set(stored.inputFiles()) - known_files
-        known_files |= new_files
-        rows = spark.read.schema(stored.schema).parquet(*new_files).select(*events.FLAT_POSITION)
-        appended.append(rows.toDF(*schemas.LOG_POSITION).withColumn("run_no", F.lit(run_no)))
+        jobs.flatten(log, checkpoint, output)
+        rows = spark.read.parquet(output).where(F.col(datasets.BATCH) > last_batch)
+        (last_batch,) = rows.agg(F.coalesce(F.max(datasets.BATCH), F.lit(last_batch))).first()
+        appended.append(rows.select(*events.FLAT_POSITION, F.lit(run_no)).toDF(*schemas.LOG_POSITION, "run_no"))
     every_run = messages.select(*schemas.LOG_PARTITION).distinct().withColumn("run_no", F.explode(F.lit([1, 2, 3])))
     return (
         union_all([*appended, every_run])
@@ -90,8 +88,8 @@ def stream_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = tables.message_log(spark, data_dir)
     checkpoint, output = scratch_paths(spark, "checkpoint", "flat")
-    jobs.flatten(log, checkpoint, output, offsets_at(log.read(), times.utc_midnight(REPLAY_FROM)), max_messages=None)
-    return spark.read.parquet(output).drop("processed_at")
+    jobs.flatten(log, checkpoint, output, offsets_at(log.read(), times.utc_midnight(REPLAY_FROM)))
+    return datasets.read_dataset(spark, output).drop("processed_at")
 
 
 STREAM_START_OFFSETS_SQL = f"""
@@ -111,9 +109,9 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     backlog = tables.message_log(spark, data_dir)
     cap = min(max(1, math.ceil(backlog.read().count() / 4)), DEFAULT_BATCH_MESSAGES)
-    log_path, checkpoint, output = scratch_paths(spark, "log", "checkpoint", "output")
-    log = jobs.segment(spark, backlog, log_path, segment_messages=max(1, cap // 8))
-    ingest.flatten_with_receipts(log.stream(checkpoint, max_messages=cap), checkpoint, output)
+    checkpoint, output = scratch_paths(spark, "checkpoint", "output")
+    # The files of a table need not be in offset order, so all of them are fetched before the batches are cut.
+    ingest.flatten_with_receipts(backlog.stream(checkpoint, max_messages=None), checkpoint, output, max_messages=cap)
     return ingest.stored_rows_per_message(spark, output)
 
 

@@ -8,6 +8,7 @@ names to their locations, which may then also be keyed tables or ``table:NAME``.
 
 import json
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +82,19 @@ def unpacked_files(spark: SparkSession, data_dir: str, archive: str, headed: boo
 
 
 def drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str, str], None]) -> str:
-    """Run a stream over the log where it lies, with no cap on the batches, and return its output folder."""
+    """Run a stream over the log where it lies, with its default batch size, and return its output folder."""
     checkpoint, output = scratch_paths(spark, "checkpoint", "output")
-    stream(message_log(spark, data_dir).stream(checkpoint, max_messages=None), checkpoint, output)
+    stream(message_log(spark, data_dir).stream(checkpoint), checkpoint, output)
     return output
 
 
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """The location ``table:...`` of a table that does not exist yet, in a new database in a scratch folder."""
+    database = f"lendmill_{uuid4().hex}"
+    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [database, storage.qualified(spark, scratch_folder(spark, name))])
+    return f"{storage.CATALOG_PREFIX}{database}.{name}"
+
+
 def appended_flat_rows(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder with all flat rows in three appends, as consumers of different partitions would leave them."""
     (folder,) = scratch_paths(spark, "flat")

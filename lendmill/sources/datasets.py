@@ -7,7 +7,6 @@ to if its folder holds anything that a Spark job did not write.
 import math
 import re
 from collections.abc import Sequence
-from itertools import islice
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lendmill import storage
+from lendmill.sources.flat_table import Layout
 from lendmill.sources.keyed_table import KeyedTable
 
 # Standard CSV: a header, doubled quotes and untrimmed values. Null is an empty field; empty text is "".
@@ -37,38 +37,47 @@ _LEAST_TASK_BYTES = 4 * storage.MEBIBYTE
 # One scanning task feeds at most this many, so that a few rows never become a file for each core of a cluster.
 _MAX_FAN_OUT = 16
 
+# Streams that store each batch in a folder of its own name it after this column.
+BATCH = "batch_no"
+
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc")
 
 
 def read_dataset(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet folder, a keyed table or, given as ``table:NAME``, a table of the catalog.
 
-    Files are aligned by column name, and of a stream's output only the committed ones are read. A ``schema``
-    selects columns and spares a look into every file. Without one, a folder that has no data files is an error.
+    Files are aligned by column name. Of a stream's output only the committed files are read, without their batch
+    numbers. A ``schema`` selects columns and spares a look into every file. Without one, a folder that has no data
+    files is an error.
     """
     if (rows := _read_table(spark, location)) is not None:
         return rows if schema is None else rows.select(*schema.names).to(schema)
     reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
+    path = Layout.of(spark, location).path(location)
     try:
-        return reader.parquet(location)
+        rows = reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"There are no Parquet files in {location}") from error
         raise
+    return rows.drop(BATCH) if BATCH in rows.columns and storage.exists(spark, batch_folder(path, 0)) else rows
+
+
+def batch_folder(dataset: str, batch_no: int) -> str:
+    """Where a stream stores the rows of one batch."""
+    return storage.child(dataset, f"{BATCH}={batch_no}")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or the files that land in a folder, oldest first. Files that vanish are skipped."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
+    """Stream a Parquet file, or the files that land in a folder, oldest first, with the file source's ``options``."""
     if _read_table(spark, path) is not None:
         raise ValueError(f"{path} is a table whose rows can change; only Parquet files can be streamed")
-    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, maxFileAge=storage.ANY_FILE_AGE)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).options(maxFileAge=storage.ANY_FILE_AGE, **options)
     return reader.parquet(path if storage.is_folder(spark, path) else storage.as_pattern(spark, path))
 
 
-def spread_if_small(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
-    """Deal the rows of ``path`` out to all cores if a scan of it, or of ``max_files`` of it, leaves half of them idle.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of ``path`` out to all cores if a scan of it leaves half of them idle.
 
     Text shrinks tenfold in Parquet, so what one task reads in a moment can take it seconds to parse or to format.
     A large input is left alone, and only its first few files are listed to find that out.
@@ -77,7 +86,7 @@ def spread_if_small(rows: DataFrame, path: str, max_files: int | None = None) ->
         return rows
     spark = rows.sparkSession
     cores, tasks = spark.sparkContext.defaultParallelism, 0
-    for size in islice(filter(None, storage.file_sizes(spark, path)), max_files):
+    for size in filter(None, storage.file_sizes(spark, path)):
         tasks += math.ceil(size / _LEAST_TASK_BYTES)
         if tasks > cores / 2:
             return rows

@@ -8,7 +8,7 @@ An input path may be
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
@@ -23,7 +23,7 @@ from lendmill.scratch import materialize
 from lendmill.session import with_defaults
 from lendmill.sources import datasets
 
-_HEADED_CSV = {**csv_text.DIALECT, "header": True, "recursiveFileLookup": True}
+_HEADED_FILES = {"header": True, "recursiveFileLookup": True}
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _PARTS_PREFIX = "file_name="
 # How Spark names the folder of parts of a file whose name is empty.
@@ -39,16 +39,26 @@ def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return with_defaults(spark, {"spark.sql.files.openCostInBytes": "128k"})
 
 
-def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    options: Mapping[str, str] | None = None,
+    full_names: bool = False,
+) -> DataFrame:
     """The typed records of headed CSV files, each with its ``file_name``.
 
     Fields bind by position. A field that is empty, missing or ill-typed is null, and its record stays.
+    ``options`` are those of Spark's CSV reader. With ``full_names``, a file outside an archive is named by its
+    whole path, which is the same however the input was given.
     """
     if _is_archive(path):
-        fields = records.split_lines(read_lines(spark, path), schema)
+        fields = records.split_lines(read_lines(spark, path), schema, options)
     else:
-        files = _load(spark.read.format("csv").schema(csv_text.as_text(schema)).options(**_HEADED_CSV), path)
-        fields = files.withColumn("file_name", _file_name(spark, path, F.col("_metadata.file_path")))
+        reader = spark.read.format("csv").schema(csv_text.as_text(schema))
+        files, uri = _load(reader.options(**_HEADED_FILES | csv_text.dialect(options)), path), F.col("_metadata.file_path")
+        name = F.regexp_replace(uri, "^([^/]*)/+", "$1/") if full_names else _file_name(spark, path, uri)
+        fields = files.withColumn("file_name", name)
     return fields.select("file_name", *csv_text.typed_fields(schema))
 
 
@@ -56,7 +66,7 @@ def stream_csv_records(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The typed records of the headed CSV files that land in a folder, ``max_files`` per batch."""
-    reader = spark.readStream.schema(csv_text.as_text(schema)).options(**_HEADED_CSV)
+    reader = spark.readStream.schema(csv_text.as_text(schema)).options(**_HEADED_FILES, **csv_text.DIALECT)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.option("maxFileAge", storage.ANY_FILE_AGE).csv(folder).select(*csv_text.typed_fields(schema))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill import schemas, storage
+from lendmill.operators.slices import Slicing
+from lendmill.scratch import materialize, short_lived
 from lendmill.sources.login import Login
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, Offsets, routing_hash
 
@@ -32,8 +34,8 @@ class KafkaLog:
 
     ``ca_file`` is the PEM file of the certificate authority, for a broker with a private certificate.
     ``keep_order`` sends the lines of a key in the order of their files, which decides an application's
-    last event. One task then sends a whole key, just as one partition receives it; turn it off for
-    files in which a single key is too large for that. ``connector`` is the name of the Spark data source.
+    last event. The lines then go in waves of at most ``wave_lines``, and within a wave one task sends a whole
+    key. Without it, all tasks send at once. ``connector`` is the name of the Spark data source.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class KafkaLog:
     ca_file: str | None = None
     keep_order: bool = True
     connector: str = "kafka"
+    wave_lines: int = 2_000_000
 
     def read(self) -> DataFrame:
         """All messages that the broker still holds."""
@@ -60,8 +63,13 @@ class KafkaLog:
 
     def publish(self, lines: DataFrame) -> None:
         """Send lines from all executors at once. A retried task sends its lines again."""
-        writer = as_records(lines, self.keep_order).write.format(self.connector).mode("append")
-        writer.options(**self.producer_options()).save()
+        if not self.keep_order or lines.count() <= self.wave_lines:
+            self._send(lines)
+            return
+        waves = Slicing(("file_name",), "line_no", self.wave_lines)
+        with short_lived(self.spark):
+            for wave in waves.cut(lines, materialize(waves.plan(lines), "waves")):
+                self._send(wave)
 
     def consumer_options(
         self, starting_offsets: str | Offsets = "earliest", max_messages: int | None = None
@@ -83,6 +91,10 @@ class KafkaLog:
         """The connector's options for writing."""
         return {**self._connection_options(), **_PRODUCER, "topic": self.topic}
 
+    def _send(self, lines: DataFrame) -> None:
+        writer = as_records(lines, self.keep_order).write.format(self.connector).mode("append")
+        writer.options(**self.producer_options()).save()
+
     def _connection_options(self) -> dict[str, str]:
         credentials = f"username={_quoted(self.login.username)} password={_quoted(self.login.password)}"
         options = {

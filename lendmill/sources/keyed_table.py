@@ -1,151 +1,201 @@
-"""A Parquet table with one row per key, whose updates are atomic and cost only what they change."""
+"""Tables with one row per key, of which a reader sees either the old or the new version.
+
+Both kinds are plain Parquet. A write goes to a new folder and takes effect in one step, when the table is pointed
+at it. One job writes at a time; any number may read. Folders that are no longer pointed at are left for expiry.
+"""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill import storage
-from lendmill.operators.rows import greatest_per_key, join_null_safe
+from lendmill.functions import times
+from lendmill.operators.rows import join_null_safe
+from lendmill.scratch import cached
+
+# The session settings for how finely a new table is parted, and their defaults.
+BUCKETS_SETTING, PART_HOURS_SETTING = "spark.lendmill.tableBuckets", "spark.lendmill.partHours"
+_DEFAULT_BUCKETS, _DEFAULT_PART_HOURS = "256", "168"
 
-_VERSION, _REMOVED = "_version", "_removed"
+# Ids are given out in order. Those that differ only in so many last characters share a bucket, so a batch meets few.
+_NEIGHBOUR_CHARACTERS = 4
 
-# The base is rewritten only for changes of at least this share of its size.
-_FOLD_SHARE = 0.1
+_PART = "part_no"
 
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
+    """``grain`` is the seconds in a part or else the number of buckets. ``folders`` says where each part lies."""
+
     keys: list[str]
-    schema: dict
-    base: str
-    changes: list[str]
-    batch_no: int | None
+    time_column: str | None
+    grain: int
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    batch_no: int = -1
 
 
 class KeyedTable:
-    """A base dataset and the changes made to it since, of which the latest wins.
+    """A folder of parts, of which a write replaces only those that it touches.
 
-    Every write goes to a new folder below ``data`` and takes effect when a small file below
-    ``versions`` names it, so a job that stops midway leaves the table as it was. After
-    ``max_changes`` upserts the changes are merged into one or, once they are large, into a new base.
-    One job writes at a time; any number may read. An existing table remembers its keys.
+    Rows are parted by periods of ``time_column`` or else by buckets of the first key. An existing table remembers
+    its keys and how it is parted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_changes: int = 32):
-        self.spark = spark
-        self.path = path
-        self.max_changes = max_changes
-        stored = self._latest()
-        if stored and keys and stored.keys != list(keys):
-            raise ValueError(f"The table {path} is keyed by {stored.keys}, not by {list(keys)}")
-        self.keys = stored.keys if stored else list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), time_column: str | None = None):
+        self.spark, self.path = spark, path
+        self._versions = storage.Journal(spark, storage.child(path, "versions"))
+        buckets = int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        seconds = int(spark.conf.get(PART_HOURS_SETTING, _DEFAULT_PART_HOURS)) * times.HOUR
+        self._unwritten = _Version(list(keys), time_column, seconds if time_column else buckets)
+        self.keys = self._latest()[1].keys
+        if keys and self.keys != list(keys):
+            raise ValueError(f"The table {path} is keyed by {self.keys}, not by {list(keys)}")
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._latest() is not None
+        return self._latest()[0] > 0
 
     def holds_batch(self, batch_no: int) -> bool:
         """Whether a stream has applied this batch already."""
-        version = self._latest()
-        return version is not None and version.batch_no is not None and batch_no <= version.batch_no
+        return batch_no <= self._latest()[1].batch_no
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        version = self._latest()
-        if version is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        base = self._scan(StructType.fromJson(version.schema), [version.base])
-        if not version.changes:
-            return base
-        untouched = join_null_safe(base, self._scan(base.schema, version.changes), self.keys, "left_anti")
-        return untouched.unionByName(self._net_changes(version).where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION))
-
-    def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        return self._scan(self._latest()[1], lambda _: True)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the parts in which some of the ``rows`` would lie."""
+        version = self._latest()[1]
+        parts = _parts_of(version, [rows])
+        return self._scan(version, lambda part: part in parts)
+
+    def read_during(self, rows: DataFrame, start: Column, end: Column | None = None) -> DataFrame:
+        """Only the periods that meet the time from ``start`` to ``end``, if there is one, of any of the ``rows``."""
+        version = self._latest()[1]
+        last = F.lit(None) if end is None else times.time_slot(end, version.grain)
+        spans = rows.select(times.time_slot(start, version.grain), last).distinct().collect()
+        return self._scan(version, lambda part: any(low <= part and (high is None or part <= high) for low, high in spans))
+
+    def replace(self, rows: DataFrame, batch_no: int = -1) -> None:
         """Make ``rows``, one per key, the whole table, creating it if it is absent."""
         if not self.keys:
             raise ValueError(f"A new table needs keys: {self.path}")
-        number = self._next_number()
-        base = self._write(rows, number)
-        self._commit(_Version(number, self.keys, rows.schema.jsonValue(), base, [], batch_no))
+        number, version = self._latest()
+        self._switch(number + 1, replace(version, schema=rows.schema.jsonValue(), folders={}, batch_no=batch_no), rows)
 
-    def upsert(self, rows: DataFrame, batch_no: int | None = None, replacing: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_no: int = -1, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, creating the table if it is absent.
 
-        Keys that are in ``replacing`` but not in ``rows`` leave the table in the same atomic step.
+        The stored rows in ``replacing`` leave the table in the same step. A row whose time changes must be among them.
         """
-        version = self._latest()
-        if version is None:
+        number, version = self._latest()
+        if not number:
             self.replace(rows, batch_no)
             return
-        declared = {field.name: field.dataType.simpleString() for field in StructType.fromJson(version.schema)}
-        if dict(rows.dtypes) != declared:
-            raise ValueError(f"The table {self.path} has the columns {declared}, not {dict(rows.dtypes)}")
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if replacing is not None:
-            removals = replacing.select(*self.keys, F.lit(True).alias(_REMOVED))
-            both = changes.unionByName(removals, allowMissingColumns=True)
-            changes = greatest_per_key(both, self.keys, [~F.col(_REMOVED)])
-        number = version.number + 1
-        folders = [*version.changes, self._write(changes.withColumn(_VERSION, F.lit(number)), number)]
-        batch_no = version.batch_no if batch_no is None else batch_no
-        changed = _Version(number, self.keys, version.schema, version.base, folders, batch_no)
-        self._commit(changed)
-        if len(folders) >= self.max_changes:
-            self._fold(changed)
+        _require_columns(self.path, StructType.fromJson(version.schema), rows)
+        with cached(rows):
+            outdated = [rows] if replacing is None else [rows, replacing]
+            touched = _parts_of(version, outdated)
+            staying = self._scan(version, lambda part: part in touched)
+            for leaving in outdated:
+                staying = join_null_safe(staying, leaving.select(*self.keys), self.keys, "left_anti")
+            others = {part: folder for part, folder in version.folders.items() if int(part) not in touched}
+            untouched = replace(version, folders=others, batch_no=max(batch_no, version.batch_no))
+            self._switch(number + 1, untouched, staying.unionByName(rows))
 
     def report_folder(self) -> str:
         """Where a job keeps the reports and quarantined rows that belong to the table's next version."""
-        return storage.child(self.path, "reports", f"{self._next_number():010d}")
-
-    def unused_folders(self) -> list[str]:
-        """Data of earlier versions and of stopped writes. It may be expired once no job uses the table."""
-        version = self._latest()
-        used = {version.base, *version.changes} if version else set()
-        names = storage.list_names(self.spark, storage.child(self.path, "data"))
-        return [storage.child(self.path, "data", name) for name in names if name not in used]
-
-    def _net_changes(self, version: _Version) -> DataFrame:
-        marked = StructType.fromJson(version.schema).add(_REMOVED, "boolean").add(_VERSION, "integer")
-        changes = self._scan(marked, version.changes)
-        return greatest_per_key(changes, self.keys, [_VERSION]) if len(version.changes) > 1 else changes
-
-    def _fold(self, version: _Version) -> None:
-        if sum(map(self._size, version.changes)) >= _FOLD_SHARE * self._size(version.base):
-            self.replace(self.read(), version.batch_no)
-        else:
-            number = version.number + 1
-            merged = self._write(self._net_changes(version), number)
-            self._commit(_Version(number, self.keys, version.schema, version.base, [merged], version.batch_no))
-
-    def _size(self, folder: str) -> int:
-        return storage.size_bytes(self.spark, storage.child(self.path, "data", folder))
-
-    def _latest(self) -> _Version | None:
-        folder = storage.child(self.path, "versions")
-        names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return None
-        return _Version(**json.loads(storage.read_text(self.spark, storage.child(folder, names[-1]))))
-
-    def _next_number(self) -> int:
-        version = self._latest()
-        return version.number + 1 if version else 1
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = [storage.child(self.path, "data", name) for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, number: int) -> str:
-        name = f"{number:010d}-{uuid4().hex}"
-        rows.write.parquet(storage.child(self.path, "data", name))
-        return name
-
-    def _commit(self, version: _Version) -> None:
-        path = storage.child(self.path, "versions", f"{version.number:010d}.json")
-        storage.create_text(self.spark, path, json.dumps(asdict(version)))
+        return storage.child(self.path, "reports", f"{self._latest()[0] + 1:010d}")
+
+    def _latest(self) -> tuple[int, _Version]:
+        number, text = self._versions.latest()
+        return number, _Version(**json.loads(text)) if number else self._unwritten
+
+    def _scan(self, version: _Version, is_wanted: Callable[[int], bool]) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        wanted = {part: folder for part, folder in version.folders.items() if is_wanted(int(part))}
+        paths = (storage.child(self.path, "data", folder, f"{_PART}={part}") for part, folder in wanted.items())
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
+    def _switch(self, number: int, untouched: _Version, rows: DataFrame) -> None:
+        folder = f"{number:010d}-{uuid4().hex}"
+        path = storage.child(self.path, "data", folder)
+        rows.withColumn(_PART, _part(untouched)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        written = {name.partition("=")[2]: folder for name in storage.list_names(self.spark, path) if "=" in name}
+        self._versions.add(number, json.dumps(asdict(replace(untouched, folders=untouched.folders | written))))
+
+
+class CatalogTable:
+    """A Parquet table of the session's catalog, which plain SQL reads by its name. Every write copies all of it."""
+
+    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str]):
+        self.spark, self.name, self.keys = spark, name, list(keys)
+        database, _, table = name.replace("`", "").rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        self._home = storage.child(storage.from_uri(home), f"{table.lower()}.versions")
+
+    def exists(self) -> bool:
+        """Whether the catalog knows the table."""
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned DataFrame."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table {self.name} in the catalog")
+        return self.spark.table(self.name)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole table, creating it if it is absent."""
+        path = storage.child(self._home, "data", uuid4().hex)
+        if not self.exists():
+            rows.write.saveAsTable(self.name, format="parquet", path=path)
+            return
+        _require_columns(self.name, self.read().schema, rows)
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [self.name]).first()[0]
+        layout = json.loads(described)
+        if layout.get("provider", "").lower() != "parquet" or {"partition_columns", "num_buckets"} & set(layout):
+            raise ValueError(f"{self.name} is not a plain, unpartitioned Parquet table")
+        # INSERT OVERWRITE would delete the old rows before the new ones are complete.
+        rows.write.parquet(path)
+        self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.name, path])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, one per key, creating the table if it is absent."""
+        if self.exists():
+            rows = join_null_safe(self.read(), rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+        self.replace(rows)
+
+    def report_folder(self) -> str:
+        """A new folder beside the table's data for a job's reports and quarantined rows."""
+        return storage.child(self._home, "reports", uuid4().hex)
+
+
+def open_table(spark: SparkSession, location: str, keys: Sequence[str]) -> KeyedTable | CatalogTable:
+    """The keyed table in a folder or, given as ``table:NAME``, in the catalog."""
+    if location.startswith(storage.CATALOG_PREFIX):
+        return CatalogTable(spark, location.removeprefix(storage.CATALOG_PREFIX), keys)
+    return KeyedTable(spark, location, keys)
+
+
+def _part(version: _Version) -> Column:
+    if version.time_column:
+        return F.zeroifnull(times.time_slot(F.col(version.time_column), version.grain))
+    key = F.col(version.keys[0]).cast("string")
+    return F.pmod(F.hash(F.left(key, F.length(key) - _NEIGHBOUR_CHARACTERS)), version.grain)
+
+
+def _parts_of(version: _Version, relations: Iterable[DataFrame]) -> set[int]:
+    return {part for rows in relations for (part,) in rows.select(_part(version)).distinct().collect()}
+
+
+def _require_columns(table: str, schema: StructType, rows: DataFrame) -> None:
+    declared = {column.name: column.dataType.simpleString() for column in schema}
+    if dict(rows.dtypes) != declared:
+        raise ValueError(f"The table {table} has the columns {declared}, not {dict(rows.dtypes)}")

@@ -1,19 +1,16 @@
 """What jobs need from a message log, and a log kept as a folder of Parquet segments."""
 
 import json
-import logging
-import time
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill import schemas, storage
-from lendmill.operators.offsets import number_messages
 from lendmill.operators.ordered import running_in_blocks
 from lendmill.operators.skew import block_rows
 from lendmill.sources import datasets
@@ -22,6 +19,9 @@ DEFAULT_TOPIC = "loan-events"
 DEFAULT_BATCH_MESSAGES = 200_000
 DEFAULT_SEGMENT_MESSAGES = 100_000
 
+# A file stream can be limited only by bytes. This is a generous size for one stored message.
+_FETCH_BYTES_PER_MESSAGE = 1024
+
 # Offsets by topic and partition. As in Kafka, -2 stands for a partition's start and -1 for its end.
 Offsets = Mapping[str, Mapping[str, int]]
 EARLIEST, LATEST = -2, -1
@@ -29,12 +29,13 @@ EARLIEST, LATEST = -2, -1
 _WIDE_OFFSET = "decimal(20)"
 
 _WITH_ORIGIN = StructType([*schemas.MESSAGE, schemas.LINE["file_name"], schemas.LINE["line_no"]])
-_log = logging.getLogger(__name__)
 
 
 class MessageLog(Protocol):
     """A partitioned log whose messages have the columns of ``schemas.MESSAGE``."""
 
+    topic: str | None
+
     def read(self) -> DataFrame:
         """All messages that the log holds now."""
 
@@ -44,10 +45,10 @@ class MessageLog(Protocol):
         starting_offsets: str | Offsets = "earliest",
         max_messages: int | None = DEFAULT_BATCH_MESSAGES,
     ) -> DataFrame:
-        """The messages as a stream of batches of at most ``max_messages``, skipping any that are gone.
+        """The messages as a stream that fetches about ``max_messages`` at a time and skips any that are gone.
 
-        ``starting_offsets`` is ``earliest``, ``latest`` or offsets, as a mapping or as JSON. It applies
-        to the first run with ``checkpoint`` only.
+        ``runner.for_each_capped_batch`` cuts a fetch that turns out larger. ``starting_offsets`` is ``earliest``,
+        ``latest`` or offsets, as a mapping or as JSON. It applies to the first run with ``checkpoint`` only.
         """
 
     def publish(self, lines: DataFrame) -> None:
@@ -60,6 +61,7 @@ class StoredLog:
 
     Without a ``topic``, all topics are read and ``DEFAULT_TOPIC`` is written. ``archive`` names older,
     read-only segments kept elsewhere: they count for ``read`` and for new offsets but are not streamed.
+    A log that is published to notes where its partitions end, so all writes to it must go through this class.
     """
 
     spark: SparkSession
@@ -84,24 +86,21 @@ class StoredLog:
         starting_offsets: str | Offsets = "earliest",
         max_messages: int | None = DEFAULT_BATCH_MESSAGES,
     ) -> DataFrame:
-        """Stream the segments, oldest first. See ``MessageLog.stream``; a segment is never split."""
+        """Stream the segments, oldest first. See ``MessageLog.stream``; a fetch takes whole segments."""
         if not storage.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no message log at {self.path}")
-        segments = None if max_messages is None else self._segments_per_batch(max_messages)
-        messages = self._own_topic(datasets.stream_parquet(self.spark, self.path, schemas.MESSAGE, segments))
-        starts = self._first_run_offsets(checkpoint, starting_offsets)
-        if starts:
+        limit = {} if max_messages is None else {"maxBytesPerTrigger": max_messages * _FETCH_BYTES_PER_MESSAGE}
+        segments = datasets.stream_parquet(self.spark, self.path, schemas.MESSAGE, ignoreMissingFiles=True, **limit)
+        messages = self._own_topic(segments)
+        first_run = storage.child(checkpoint, "starting-offsets.json")
+        if starts := storage.pinned(self.spark, first_run, lambda: self._resolve(starting_offsets)):
             messages = messages.where(F.coalesce(F.col("msg_offset") >= offset_of(starts), F.lit(True)))
-        return datasets.spread_if_small(messages, self.path, segments)
+        return datasets.spread_if_small(messages, self.path)
 
     def publish(self, lines: DataFrame) -> None:
         """Append lines as messages. A key always goes to one partition, where its lines keep their order."""
-        routed = lines.withColumns(
-            {
-                "topic": F.lit(self.topic or DEFAULT_TOPIC),
-                "msg_partition": F.pmod(routing_hash(), F.lit(self.partitions)),
-            }
-        )
+        topic, ends = self.topic or DEFAULT_TOPIC, self.end_offsets()
+        routed = lines.withColumns({"topic": F.lit(topic), "msg_partition": F.pmod(routing_hash(), self.partitions)})
         numbered = running_in_blocks(
             routed,
             ["msg_partition"],
@@ -109,7 +108,7 @@ class StoredLog:
             {"earlier": (F.sum, F.lit(1))},
             block=F.struct("file_name", F.floor(F.col("line_no") / block_rows(self.spark))),
         )
-        end = F.coalesce(offset_of(self.end_offsets()), F.lit(0))
+        end = F.coalesce(offset_of(ends), F.lit(0))
         messages = numbered.withColumns(
             {
                 "msg_offset": end.cast("long") + F.zeroifnull("earlier"),
@@ -119,56 +118,35 @@ class StoredLog:
                 "msg_value": F.col("payload").cast("binary"),
             }
         )
+        own, added = Counter(ends.get(topic)), Counter(collect_offsets(routed, F.count("*")).get(topic))
         self._write(messages.select(*_WITH_ORIGIN.names))
+        self._note_ends({**ends, topic: {partition: own[partition] + added[partition] for partition in {*own, *added}}})
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that have their offsets already, in segments of no particular order."""
         self._write(messages.select(*schemas.MESSAGE.names))
 
-    def append_in_order(self, messages: DataFrame) -> None:
-        """Add messages so that a stream meets each partition's offsets in rising order, as from a broker.
-
-        The segments are written in parallel to a hidden folder. They then enter the log one after the
-        other with rising modification times, which is the order in which a file stream takes them.
-        """
-        batch = uuid4().hex
-        drafts = storage.child(self.path, f"_drafts-{batch}")
-        segment = F.lpad(F.floor(F.col("message_no") / self.segment_messages).cast("string"), 19, "0")
-        segmented = number_messages(messages).select(*schemas.MESSAGE.names, segment.alias("segment"))
-        segmented.repartition("segment").write.partitionBy("segment").parquet(drafts)
-        modified_ms = 0
-        for draft in storage.matching(self.spark, storage.child(drafts, "segment=*", "part-*")):
-            modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
-            final = storage.child(self.path, f"part-{modified_ms}-{batch}.parquet")
-            storage.put_in_place(self.spark, draft, final, modified_ms)
-        system, emptied = storage.file_system(self.spark, drafts)
-        system.delete(emptied, True)
-
     def end_offsets(self) -> Offsets:
-        """The offset that each partition's next message will get."""
-        return collect_offsets(self.read(), _end_offset())
+        """The offset that each partition's next message will get. The log is scanned only if no note says so."""
+        noted = json.loads(self._notes().latest()[1] or "null")
+        return collect_offsets(replace(self, topic=None).read(), _end_offset()) if noted is None else noted
 
     def _write(self, messages: DataFrame) -> None:
+        # Should the job stop midway, the next one must not trust the earlier note.
+        if self._notes().latest()[0]:
+            self._note_ends(None)
         messages.write.mode("append").option("maxRecordsPerFile", self.segment_messages).parquet(self.path)
 
+    def _notes(self) -> storage.Journal:
+        return storage.Journal(self.spark, storage.child(self.path, "_ends"))
+
+    def _note_ends(self, ends: Offsets | None) -> None:
+        notes = self._notes()
+        notes.add(notes.latest()[0] + 1, json.dumps(ends))
+
     def _own_topic(self, messages: DataFrame) -> DataFrame:
         return messages if self.topic is None else messages.where(F.col("topic") == self.topic)
 
-    def _segments_per_batch(self, max_messages: int) -> int:
-        if max_messages < 1:
-            raise ValueError(f"A batch must take at least one message, not {max_messages}")
-        segments = self.spark.read.schema(schemas.MESSAGE).parquet(self.path)
-        largest = segments.agg(F.max("_metadata.row_index") + 1).first()[0] or 1
-        if largest > max_messages:
-            _log.warning("A segment of %d messages exceeds the cap of %d and is read whole", largest, max_messages)
-        return max(1, max_messages // largest)
-
-    def _first_run_offsets(self, checkpoint: str, wanted: str | Offsets) -> Offsets:
-        pinned = storage.child(checkpoint, "starting-offsets.json")
-        if not storage.exists(self.spark, pinned):
-            storage.create_text(self.spark, pinned, json.dumps(self._resolve(wanted)))
-        return json.loads(storage.read_text(self.spark, pinned))
-
     def _resolve(self, wanted: str | Offsets) -> Offsets:
         if wanted == "earliest":
             return {}

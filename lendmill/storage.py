@@ -1,8 +1,12 @@
 """Folder listings and small control files on whichever file system Spark reads and writes."""
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -49,12 +53,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listed]
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    system, location = file_system(spark, pattern)
-    return _sorted_paths(spark, system.globStatus(location))
-
-
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = file_system(spark, path)
@@ -68,12 +66,17 @@ def parse_size(text: str) -> int:
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
-    """The sizes of the files that a path or glob pattern stands for, listed only as far as they are taken."""
+    """The sizes of the files that a path or glob pattern stands for, listed only as far as they are taken.
+
+    Notes in folders that Spark's readers skip do not count.
+    """
     system, location = file_system(spark, pattern)
     for match in system.globStatus(location) or ():
         files = system.listFiles(match.getPath(), True)
         while files.hasNext():
-            yield files.next().getLen()
+            file = files.next()
+            if not file.getPath().getParent().getName().startswith("_"):
+                yield file.getLen()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -82,6 +85,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The path for a location that Spark reports with escapes."""
+    return unquote(uri)
+
+
 def base_folder(spark: SparkSession, pattern: str) -> str:
     """The deepest folder that holds everything a file, folder or glob pattern stands for."""
     path = qualified(spark, pattern)
@@ -100,7 +108,7 @@ def as_pattern(spark: SparkSession, path: str) -> str:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse an output location that is an input, lies inside it or contains it."""
-    if source.startswith(CATALOG_PREFIX):
+    if source.startswith(CATALOG_PREFIX) or target.startswith(CATALOG_PREFIX):
         return
     first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
@@ -123,7 +131,49 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     draft = child(folder, f".draft-{uuid4().hex}")
     with new_file(spark, draft) as write:
         write(text.encode())
-    put_in_place(spark, draft, path)
+    system, source = file_system(spark, draft)
+    target = file_system(spark, path)[1]
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"Cannot create {path}; is another job writing there?")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
+def pinned(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """Make a decision once and keep it in a JSON file, so that a rerun goes on with the same one."""
+    if not exists(spark, path):
+        create_text(spark, path, json.dumps(decide()))
+    return read_json(spark, path)
+
+
+class Journal:
+    """Small files numbered from 1 without gaps, of which the last one counts. It is found without a listing."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._seen = spark, folder, (0, "")
+
+    def latest(self) -> tuple[int, str]:
+        """The number and text of the last entry; 0 and no text before the first."""
+        known, step = self._seen[0], 1
+        while not self._lacks(known + step):
+            known, step = known + step, 2 * step
+        number = known + bisect_left(range(known + 1, known + step), True, key=self._lacks)
+        if number != self._seen[0]:
+            self._seen = number, read_text(self._spark, self._path(number))
+        return self._seen
+
+    def add(self, number: int, text: str) -> None:
+        """Write the entry after the last. It is an error if another job has done so meanwhile."""
+        create_text(self._spark, self._path(number), text)
+
+    def _lacks(self, number: int) -> bool:
+        return not exists(self._spark, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return child(self._folder, f"{number:010d}.json")
 
 
 @contextmanager
@@ -137,18 +187,10 @@ def new_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]
         stream.close()
 
 
-def put_in_place(spark: SparkSession, draft: str, path: str, modified_ms: int | None = None) -> None:
-    """Give a finished file its final name and, optionally, its modification time. Nothing is replaced."""
-    system, source = file_system(spark, draft)
-    target = file_system(spark, path)[1]
-    if modified_ms is not None:
-        system.setTimes(source, modified_ms, -1)
-    if system.exists(target) or not system.rename(source, target):
-        raise FileExistsError(f"Cannot create {path}; is another job writing there?")
-
-
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in the form that it takes."""
+    if path.startswith(CATALOG_PREFIX):
+        raise ValueError(f"A folder or file is needed here, not the catalog table {path}")
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -9,15 +9,36 @@ from lendmill.operators import applications, customers, events
 from lendmill.operators.skew import look_up
 from lendmill.scratch import cached, materialize
 from lendmill.sources import datasets, deliveries
+from lendmill.sources.flat_table import Layout
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES
 from lendmill.streaming import runner
 
 # The datasets below the output of the streams that write more than one.
 FLAT, RECEIPTS, DEAD_LETTERS = "flat", "receipts", "dead_letters"
 
+# Whether a row of an upgraded flat table got a value after it was first stored.
+BACKFILLED = "backfilled"
 
-def flatten_events(messages: DataFrame, checkpoint: str, output: str) -> None:
-    """Append one row per document of every loan event to a Parquet table."""
-    runner.append_to_parquet(events.flat_rows(messages), checkpoint, output)
+
+def flatten_events(
+    messages: DataFrame,
+    checkpoint: str,
+    output: str,
+    max_messages: int | None = DEFAULT_BATCH_MESSAGES,
+    time_format: str | None = None,
+) -> None:
+    """Append one row per document of every loan event to a Parquet table, with any fields that it has gained."""
+    if storage.exists(messages.sparkSession, storage.child(output, "_spark_metadata")):
+        raise FileExistsError(f"{output} has a commit log that would hide new batches; continue in a new output")
+    layout = Layout.of(messages.sparkSession, output)
+    marks = {BACKFILLED: F.lit(False)} if layout.fields else {}
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        if batch_no >= layout.next_batch:
+            rows = events.flat_rows(batch, time_format, layout.fields).withColumns(marks)
+            runner.write_batch(rows, layout.path(output), batch_no)
+
+    runner.for_each_capped_batch(_values(messages), checkpoint, output, store, max_messages)
 
 
 def archive_messages(messages: DataFrame, checkpoint: str, output: str) -> None:
@@ -25,18 +46,19 @@ def archive_messages(messages: DataFrame, checkpoint: str, output: str) -> None:
     runner.append_to_parquet(messages, checkpoint, output)
 
 
-def flatten_with_receipts(messages: DataFrame, checkpoint: str, output: str) -> None:
+def flatten_with_receipts(
+    messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = DEFAULT_BATCH_MESSAGES
+) -> None:
     """Append the flat rows to ``flat``, and the place and time of every message read to ``receipts``.
 
     Blank messages leave no flat row, so only the receipts can show which offsets never arrived.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            runner.write_batch(events.flat_rows(batch), storage.child(output, FLAT), batch_no)
-            runner.write_batch(batch.select(*schemas.LOG_ORDER), storage.child(output, RECEIPTS), batch_no)
+        runner.write_batch(events.flat_rows(batch), storage.child(output, FLAT), batch_no)
+        runner.write_batch(batch.select(*schemas.LOG_ORDER), storage.child(output, RECEIPTS), batch_no)
 
-    runner.for_each_batch(messages.select(*schemas.LOG_ORDER, "msg_value"), checkpoint, output, store)
+    runner.for_each_capped_batch(_values(messages), checkpoint, output, store, max_messages)
 
 
 def read_receipts(spark: SparkSession, output: str) -> DataFrame:
@@ -55,30 +77,30 @@ def stored_rows_per_message(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def route_dead_letters(messages: DataFrame, checkpoint: str, output: str) -> None:
+def route_dead_letters(
+    messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = DEFAULT_BATCH_MESSAGES
+) -> None:
     """Append the flat rows of usable messages to ``flat``, and all others with a reason to ``dead_letters``."""
     unusable = F.col("reason").isNotNull()
-    judged = (
-        events.decode(messages)
-        .withColumn("reason", _unusable_reason())
-        .select(*schemas.LOG_ORDER, *events.EVENT_PATHS, "reason", F.when(unusable, F.col("payload")).alias("payload"))
-    )
+    columns = *schemas.LOG_ORDER, *events.EVENT_PATHS, "reason", F.when(unusable, F.col("payload")).alias("payload")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            letters = batch.where(unusable).select(*schemas.LOG_POSITION, "msg_timestamp", "payload", "reason")
-            runner.write_batch(events.flatten(batch.where(~unusable)), storage.child(output, FLAT), batch_no)
+        with cached(events.decode(batch).withColumn("reason", _unusable_reason()).select(*columns)) as judged:
+            letters = judged.where(unusable).select(*schemas.LOG_POSITION, "msg_timestamp", "payload", "reason")
+            runner.write_batch(events.flatten(judged.where(~unusable)), storage.child(output, FLAT), batch_no)
             runner.write_batch(letters, storage.child(output, DEAD_LETTERS), batch_no)
 
-    runner.for_each_batch(judged, checkpoint, output, store)
+    runner.for_each_capped_batch(_values(messages), checkpoint, output, store, max_messages)
 
 
 def read_dead_letters(spark: SparkSession, output: str) -> DataFrame:
     """For an output of ``route_dead_letters``, every unusable message's place, time, ``payload`` and ``reason``."""
-    return datasets.read_dataset(spark, storage.child(output, DEAD_LETTERS)).drop("batch_no")
+    return datasets.read_dataset(spark, storage.child(output, DEAD_LETTERS))
 
 
-def enrich_with_history(messages: DataFrame, history: DataFrame, checkpoint: str, output: str) -> None:
+def enrich_with_history(
+    messages: DataFrame, history: DataFrame, checkpoint: str, output: str, max_messages: int | None = None
+) -> None:
     """Append each event with a summary of its customer's rows in the application ``history``.
 
     The history is reduced to one row per customer once per run. Each batch first narrows that table to
@@ -88,14 +110,13 @@ def enrich_with_history(messages: DataFrame, history: DataFrame, checkpoint: str
     fields = ("application_id", "customer_id", "scoring_score")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        arrived = materialize(batch, "arrived")
+        arrived = materialize(events.parse(batch, fields).select(*schemas.LOG_POSITION, *fields), "arrived")
         known = summaries.join(arrived.select("customer_id").distinct(), "customer_id", "left_semi")
         enriched = look_up(arrived, materialize(known, "known"), ["customer_id"], "left")
         filled = enriched.fillna(0, ["history_count", "history_rejected"])
         runner.write_batch(filled.select(*arrived.columns, *summaries.drop("customer_id").columns), output, batch_no)
 
-    parsed = events.parse(messages, fields).select(*schemas.LOG_POSITION, *fields)
-    runner.for_each_batch(parsed, checkpoint, output, store)
+    runner.for_each_capped_batch(_values(messages), checkpoint, output, store, max_messages)
 
 
 def ingest_application_files(
@@ -109,6 +130,10 @@ def ingest_application_files(
         runner.append_to_parquet(applications.clean(records), checkpoint, output)
 
 
+def _values(messages: DataFrame) -> DataFrame:
+    return messages.select(*schemas.LOG_ORDER, "msg_value")
+
+
 def _unusable_reason() -> Column:
     return (
         F.when(~F.col("is_event"), "empty")

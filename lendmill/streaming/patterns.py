@@ -2,17 +2,19 @@
 
 Session windows, stream-stream joins and per-key timers would all gather a pooled account's events in
 one task, and would need a watermark that drops late events. Instead, each batch is reduced to *marks*,
-which are stored, and only the results that it can affect are brought up to date. Every step is safe to
-repeat after a stop.
+and only the results that they can affect are brought up to date. The marks are kept by period and, where
+needed, by application, so a batch opens only the parts that it bears on. Every step is safe to repeat after a stop.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill import storage
+from lendmill import schemas, storage
+from lendmill.concurrency import map_side_by_side
 from lendmill.functions import times
 from lendmill.operators import bursts, campaigns, events, reviews
 from lendmill.operators.rows import union_all
@@ -20,36 +22,59 @@ from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES
 from lendmill.streaming import runner
 
-# The datasets below a stream's output: what it remembers, and the keyed table of its results.
-MARKS, RESULTS = "marks", "results"
+# What lies below a stream's output: keyed tables of its results and of what it remembers, and its clock.
+RESULTS, BY_TIME, BY_APPLICATION, _CLOCK = "results", "marks_by_time", "marks_by_application", "clock"
 
 
 class _Past(NamedTuple):
     """What a stream has stored for the batches before the current one."""
 
-    marks: DataFrame
-    results: DataFrame
+    results: KeyedTable
+    by_time: KeyedTable
+    by_application: KeyedTable
 
 
 class _Update(NamedTuple):
-    """New results, and the keys of the stored ones that no longer hold unless they are among them."""
+    """New results, and the stored ones that no longer hold unless they are among them."""
 
     results: DataFrame
     replacing: DataFrame | None = None
 
 
-def track_bursts(messages: DataFrame, checkpoint: str, output: str) -> None:
+@dataclass(frozen=True)
+class _Pattern:
+    """How a batch becomes marks, and how its marks, its number and the past become an update."""
+
+    mark: Callable[[DataFrame], DataFrame]
+    update: Callable[[DataFrame, int, _Past], _Update]
+    mark_time: str
+    result_keys: list[str]
+    result_time: str | None = None
+    looks_up_applications: bool = True
+
+
+def track_bursts(
+    messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = DEFAULT_BATCH_MESSAGES
+) -> None:
     """Keep every customer's bursts of applications up to date. A late event may join two bursts."""
 
-    def update(new: DataFrame, past: _Past | None) -> _Update:
-        if past is None:
+    def mark(batch: DataFrame) -> DataFrame:
+        return bursts.marks(events.parse(batch, ("application_id", "customer_id", "loan_amount", "submitted_at")))
+
+    def update(new: DataFrame, batch_no: int, past: _Past) -> _Update:
+        if not past.results.exists():
             return _Update(bursts.find(new))
-        return _Update(*bursts.extend(past.results, past.marks, new))
 
-    parsed = events.parse(messages, ("application_id", "customer_id", "loan_amount", "submitted_at"))
-    _maintain(parsed, checkpoint, output, bursts.KEY, bursts.marks, update)
+        def marks_during(spans: DataFrame) -> DataFrame:
+            return past.by_time.read_during(spans, F.col("first_at"), F.col("last_at"))
+
+        known = past.results.read_during(new, times.plus_seconds(F.col("first_at"), -bursts.PAUSE_SEC))
+        return _Update(*bursts.extend(known, new, marks_during, past.by_application.read_near))
+
+    _maintain(messages, checkpoint, output, max_messages, _Pattern(mark, update, "last_at", bursts.KEY, "burst_end"))
 
 
 def reported_bursts(results: DataFrame) -> DataFrame:
@@ -57,58 +82,79 @@ def reported_bursts(results: DataFrame) -> DataFrame:
     return results.where(F.col("applications_count") >= 2)
 
 
-def track_conversions(calls: DataFrame, messages: DataFrame, checkpoint: str, output: str) -> None:
+def track_conversions(
+    calls: DataFrame,
+    messages: DataFrame,
+    checkpoint: str,
+    output: str,
+    max_messages: int | None = DEFAULT_BATCH_MESSAGES,
+) -> None:
     """Keep the first application that followed each answered call, whichever of the two arrives first."""
     fields = ("customer_id", "application_id", "submitted_at")
-    submissions = events.parse(messages, fields).select(*fields).dropna()
+    contacts = campaigns.customer_contacts(calls)
     is_call, slot = F.col("call_id").isNotNull(), F.col("slot")
 
     def mark(batch: DataFrame) -> DataFrame:
+        submissions = events.parse(batch.select(*schemas.MESSAGE.names), fields).select(*fields).dropna()
         happened_at = F.coalesce("called_at", "submitted_at")
-        return batch.distinct().withColumn("slot", times.time_slot(happened_at, campaigns.CONVERSION_SEC))
+        place = {"happened_at": happened_at, "slot": times.time_slot(happened_at, campaigns.CONVERSION_SEC)}
+        return union_all([batch.where(is_call).select(*contacts.columns), submissions]).distinct().withColumns(place)
 
     def match(marks: DataFrame) -> _Update:
-        contacts = marks.where(is_call).select("customer_id", "call_id", "campaign_type", "called_at")
-        return _Update(campaigns.conversions(contacts, marks.where(~is_call)).distinct())
+        answered = marks.where(is_call).select(*contacts.columns)
+        return _Update(campaigns.conversions(answered, marks.where(~is_call)).distinct())
 
-    def update(new: DataFrame, past: _Past | None) -> _Update:
-        if past is None:
+    def update(new: DataFrame, batch_no: int, past: _Past) -> _Update:
+        if not past.results.exists():
             return match(new)
         # A call looks into its own slot and the next. A match can be bettered but is never withdrawn.
-        first, last = new.agg(F.min(slot) - 1, F.max(slot) + 1).first()
-        nearby = past.marks.where(slot.between(F.lit(first), F.lit(last)))
-        contacts = _in_slots(nearby.where(is_call), new.where(~is_call), F.array(slot - 1, slot))
+        start, end = (F.timestamp_seconds((slot + shift) * campaigns.CONVERSION_SEC) for shift in (-1, 2))
+        nearby = past.by_time.read_during(new, start, end)
+        answered = _in_slots(nearby.where(is_call), new.where(~is_call), F.array(slot - 1, slot))
         candidates = _in_slots(nearby.where(~is_call), new, F.array(slot - 1, slot, slot + 1))
-        return match(union_all([new, materialize(contacts.union(candidates), "nearby")]))
+        return match(union_all([new, materialize(answered.union(candidates), "nearby")]))
 
-    both = union_all([campaigns.customer_contacts(calls), submissions])
-    _maintain(both, checkpoint, output, ["call_id"], mark, update)
+    # The calls stand in line as one more partition, with their second as offset, so batches take them in step.
+    place = F.col("called_at"), F.lit(""), F.lit(-1), F.unix_seconds("called_at")
+    both = union_all([contacts.withColumns(dict(zip(schemas.LOG_ORDER, place))), messages])
+    pattern = _Pattern(mark, update, "happened_at", ["call_id"], looks_up_applications=False)
+    _maintain(both, checkpoint, output, max_messages, pattern)
 
 
-def track_review_timeouts(messages: DataFrame, checkpoint: str, output: str) -> None:
+def track_review_timeouts(
+    messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = DEFAULT_BATCH_MESSAGES
+) -> None:
     """Keep an alert for each review that is past its deadline by message time and has no timely decision."""
+    spark = messages.sparkSession
+
+    def mark(batch: DataFrame) -> DataFrame:
+        return reviews.marks(events.decode(batch, ("application_id", "decision_status")))
 
-    def clock_of(marks: DataFrame) -> Column:
-        return F.timestamp_micros(F.lit(marks.agg(F.unix_micros(F.max("last_at"))).first()[0]))
+    def clock_after(batch_no: int, new: DataFrame, before: Column) -> Column:
+        latest = new.agg(F.unix_micros(F.greatest(F.max("last_at"), before)))
+        micros = storage.pinned(spark, storage.child(output, _CLOCK, str(batch_no)), lambda: latest.first()[0])
+        return F.timestamp_micros(F.lit(micros).cast("long"))
 
     def overdue(marks: DataFrame, clock: Column) -> DataFrame:
         return reviews.undecided(marks).where(F.col("deadline") < clock)
 
-    def update(new: DataFrame, past: _Past | None) -> _Update:
-        if past is None:
-            return _Update(overdue(new, clock_of(new)))
+    def update(new: DataFrame, batch_no: int, past: _Past) -> _Update:
+        if not past.results.exists():
+            return _Update(overdue(new, clock_after(batch_no, new, F.lit(None))))
+        stored = storage.read_json(spark, storage.child(output, _CLOCK, str(batch_no - 1)))
+        before = F.timestamp_micros(F.lit(stored).cast("long"))
+        clock = clock_after(batch_no, new, before)
         # Besides the applications in the batch, those whose deadline the clock has just passed can change.
-        before = clock_of(past.marks)
-        clock = F.greatest(before, clock_of(new))
-        began_from, began_until = (times.plus_seconds(instant, -reviews.DEADLINE_SEC) for instant in (before, clock))
-        just_due = F.col("first_review").between(began_from, began_until)
-        scope = materialize(new.union(past.marks.where(just_due)).select("application_id").distinct(), "scope")
-        affected = new.unionByName(past.marks.join(scope, "application_id", "left_semi"))
-        return _Update(overdue(affected, clock), past.results.join(scope, "application_id", "left_semi"))
+        began = [times.plus_seconds(instant, -reviews.DEADLINE_SEC) for instant in (F.coalesce(before, clock), clock)]
+        just_due = past.by_time.read_during(new, began[0]).where(F.col("first_review").between(*began))
+        scope = materialize(new.unionByName(just_due).select("application_id").dropna().distinct(), "scope")
+        marks, alerts = (
+            table.read_near(scope).join(scope, "application_id", "left_semi")
+            for table in (past.by_application, past.results)
+        )
+        return _Update(overdue(new.unionByName(marks), clock), alerts)
 
-    fields = ("application_id", "decision_status")
-    decoded = events.decode(messages, fields).select("msg_timestamp", *fields)
-    _maintain(decoded, checkpoint, output, ["application_id"], reviews.marks, update)
+    _maintain(messages, checkpoint, output, max_messages, _Pattern(mark, update, "last_at", ["application_id"]))
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
@@ -116,29 +162,31 @@ def read_results(spark: SparkSession, output: str) -> DataFrame:
     return datasets.read_dataset(spark, storage.child(output, RESULTS))
 
 
-def _maintain(
-    rows: DataFrame,
-    checkpoint: str,
-    output: str,
-    keys: list[str],
-    mark: Callable[[DataFrame], DataFrame],
-    update: Callable[[DataFrame, _Past | None], _Update],
-) -> None:
-    """Store ``mark`` of each batch, and apply the ``update`` that follows from those marks and the past."""
-    spark = rows.sparkSession
-    marks_path = storage.child(output, MARKS)
-    results = KeyedTable(spark, storage.child(output, RESULTS), keys)
+def _maintain(messages: DataFrame, checkpoint: str, output: str, max_messages: int | None, pattern: _Pattern) -> None:
+    """Apply each batch's update, and only then add its marks to the past, which a repeated update must not find."""
+    spark = messages.sparkSession
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        if results.holds_batch(batch_no):
+        marks = pattern.mark(batch)
+        whole_row = ["application_id", *marks.drop("application_id").columns]
+        past = _Past(
+            KeyedTable(spark, storage.child(output, RESULTS), pattern.result_keys, pattern.result_time),
+            KeyedTable(spark, storage.child(output, BY_TIME), whole_row, pattern.mark_time),
+            KeyedTable(spark, storage.child(output, BY_APPLICATION), whole_row),
+        )
+        if past.results.holds_batch(batch_no + 1):
             return
-        stored = runner.read_batches(spark, marks_path, runner.write_batch(mark(batch), marks_path, batch_no).schema)
-        new = stored.where(F.col("batch_no") == batch_no).drop("batch_no")
-        earlier = stored.where(F.col("batch_no") < batch_no).drop("batch_no")
-        change = update(new, _Past(earlier, results.read()) if results.exists() else None)
-        results.upsert(change.results, batch_no, change.replacing)
-
-    runner.for_each_batch(rows, checkpoint, output, step)
+        new = materialize(marks, "marks")
+        if not past.results.holds_batch(batch_no):
+            change = pattern.update(new, batch_no, past)
+            past.results.upsert(change.results, batch_no, change.replacing)
+        kept = {past.by_time: new}
+        if pattern.looks_up_applications:
+            kept[past.by_application] = new.dropna(subset="application_id")
+        behind = [table for table in kept if not table.holds_batch(batch_no)]
+        map_side_by_side(spark, lambda table: table.upsert(kept[table], batch_no), behind)
+
+    runner.for_each_capped_batch(messages, checkpoint, output, step, max_messages)
 
 
 def _in_slots(marks: DataFrame, new: DataFrame, slots: Column) -> DataFrame:

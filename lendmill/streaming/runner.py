@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lendmill import storage
-from lendmill.scratch import short_lived
+from lendmill import schemas, storage
+from lendmill.operators.slices import Slicing, slice_count
+from lendmill.scratch import cached, short_lived
 from lendmill.session import on_one_machine, with_defaults
 from lendmill.sources import datasets
 from lendmill.sources.keyed_table import KeyedTable
@@ -58,15 +59,55 @@ def for_each_batch(
     _drain(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(run_step), checkpoint, output)
 
 
-def write_batch(rows: DataFrame, dataset: str, batch_no: int) -> DataFrame:
-    """Store a batch's rows as the partition ``batch_no`` of a dataset. A repeated batch replaces itself."""
-    return datasets.write_parquet(rows, dataset, f"batch_no={batch_no}")
+def for_each_capped_batch(
+    messages: DataFrame, checkpoint: str, output: str, step: Callable[[DataFrame, int], None], max_messages: int | None
+) -> None:
+    """Like ``for_each_batch``, but no batch has more than ``max_messages``, however many the source fetches at once.
+
+    A larger fetch is cut by ranges of offsets, and each batch is finished before the next begins. The ranges are kept
+    in the checkpoint, so a restart meets the same batches under the same numbers, even with another cap.
+    """
+    spark, cuts = messages.sparkSession, storage.child(checkpoint, "cuts")
+
+    def by_offsets(cap: int) -> Slicing:
+        return Slicing(schemas.LOG_PARTITION, "msg_offset", cap, clock="msg_timestamp")
+
+    def decide(fetched: DataFrame, fetch_no: int) -> dict:
+        previous = storage.child(cuts, f"{fetch_no - 1}.json")
+        first = storage.read_json(spark, previous)["end"] if storage.exists(spark, previous) else fetch_no
+        if max_messages is None or fetched.count() <= max_messages:
+            return {"first": first, "end": first + 1, "cap": None}
+        plan = datasets.write_parquet(by_offsets(max_messages).plan(fetched), cuts, str(fetch_no))
+        return {"first": first, "end": first + slice_count(plan), "cap": max_messages}
+
+    def work_off(fetched: DataFrame, fetch_no: int) -> None:
+        with cached(fetched):
+            cut = storage.pinned(spark, storage.child(cuts, f"{fetch_no}.json"), lambda: decide(fetched, fetch_no))
+            batches = [fetched]
+            if cut["cap"]:
+                batches = by_offsets(cut["cap"]).cut(fetched, spark.read.parquet(storage.child(cuts, str(fetch_no))))
+            for batch_no, batch in enumerate(batches, cut["first"]):
+                with short_lived(spark):
+                    step(batch, batch_no)
+
+    for_each_batch(messages, checkpoint, output, work_off)
+
+
+def write_batch(rows: DataFrame, dataset: str, batch_no: int) -> None:
+    """Store a batch's rows as the partition ``batch_no`` of a dataset, unless they are there in full already."""
+    if not holds_batch(rows.sparkSession, dataset, batch_no):
+        datasets.write_parquet(rows, dataset, f"{datasets.BATCH}={batch_no}")
+
+
+def holds_batch(spark: SparkSession, dataset: str, batch_no: int) -> bool:
+    """Whether ``write_batch`` has finished with this batch."""
+    return storage.exists(spark, storage.child(datasets.batch_folder(dataset, batch_no), "_SUCCESS"))
 
 
 def read_batches(spark: SparkSession, dataset: str, schema: StructType) -> DataFrame:
     """The ``schema`` columns and ``batch_no`` of all that ``write_batch`` has stored; no rows before the first."""
     paths = [dataset] if storage.exists(spark, dataset) else []
-    return spark.read.schema(StructType(list(schema)).add("batch_no", "long")).parquet(*paths)
+    return spark.read.schema(StructType(list(schema)).add(datasets.BATCH, "long")).parquet(*paths)
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, output: str) -> None:

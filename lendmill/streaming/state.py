@@ -68,7 +68,7 @@ def count_hourly_decisions(messages: DataFrame, checkpoint: str, output: str) ->
             F.sum(F.zeroifnull("loan_amount")).alias("loan_amount_total"),
         )
     )
-    runner.upsert_aggregate(counts, checkpoint, KeyedTable(messages.sparkSession, output, keys))
+    runner.upsert_aggregate(counts, checkpoint, KeyedTable(messages.sparkSession, output, keys, "hour_start"))
 
 
 def _thinned(rows: DataFrame) -> DataFrame:

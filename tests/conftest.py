@@ -17,6 +17,13 @@ pytest.register_assert_rewrite("tests.compare")
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Every test that needs no Spark session belongs to the fast subset."""
+    for item in items:
+        if "spark" not in item.fixturenames:
+            item.add_marker(pytest.mark.fast)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, so that any result that depends on the zone shows."""
@@ -65,6 +72,8 @@ def cluster_paths(configure: Callable[[str, str], None]) -> None:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

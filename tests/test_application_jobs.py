@@ -115,6 +115,15 @@ def test_the_daily_mart_counts_each_delivery_once(spark, tmp_path):
     assert_rows(mart.where(F.col("refreshed")).select("event_date"), [(None,), (date(2025, 3, 1),)])
 
 
+def test_a_file_counts_once_however_the_input_names_it(spark, tmp_path):
+    output, inbox = str(tmp_path / "mart"), tmp_path / "in box"
+    write_csv(inbox / "day1" / "1.csv", application("a"), application("b"))
+    incremental.start_marts(samples.applications(spark, application()), output, [marts.BY_DAY])
+    for name in (inbox / "day1", inbox, inbox / "*" / "*.csv", f"file://{inbox}/day1/1.csv"):
+        (mart,) = incremental.refresh_marts(spark, str(name), output).values()
+        assert_rows(mart.select("applications_count"), [(3,)])
+
+
 def test_all_marts_catch_up_after_one_of_them_was_stopped(spark, tmp_path):
     output, history = str(tmp_path / "marts"), [application(), application(channel=None, region_code=None)]
     delivered = [application(channel=None, requested_amount=0.005), application(event_time=None, channel="branch")]

@@ -3,10 +3,11 @@
 import csv
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from lendmill import schemas, storage
 from lendmill.jobs import calls as jobs
+from lendmill.operators import calls
 from lendmill.operators.rows import union_all
 from lendmill.sources import datasets
 from lendmill.sources.database import DatabaseTable, even_splits
@@ -44,6 +45,44 @@ def test_a_file_that_breaks_the_key_is_refused_whole(spark, tmp_path):
     )
 
 
+def test_a_load_into_the_catalog_is_all_or_nothing_and_plain_sql_checks_it(spark, tmp_path):
+    jobs.load(spark, write_csv(tmp_path / "first" / "1.csv", call("a"), call("b")), "table:loaded_calls")
+    corrected = call("b", region_code="south", call_time=samples.plain(9)), call("c", duration_sec=0)
+    inbox = write_csv(tmp_path / "second" / "2.csv", *corrected)
+    # The records, the refused files, then the table's new data.
+    with stopped(DataFrameWriter, "parquet", at_call=3, after=True):
+        jobs.load(spark, inbox, "table:loaded_calls")
+    assert_same(spark.table("loaded_calls"), samples.calls(spark, call("a"), call("b")))
+
+    jobs.load(spark, inbox, "table:loaded_calls")
+
+    checks = {
+        "SELECT count(*) FROM loaded_calls": [(3,)],
+        "SELECT call_id FROM loaded_calls LIMIT 10": [("a",), ("b",), ("c",)],
+        "SELECT min(call_time), max(call_time) FROM loaded_calls": [(samples.plain(0), samples.plain(9))],
+        "SELECT region_code, count(*) FROM loaded_calls GROUP BY 1": [("north", 2), ("south", 1)],
+        "SELECT call_status, count(*), avg(duration_sec) FROM loaded_calls GROUP BY 1": [("answered", 3, 40.0)],
+    }
+    for sql, expected in checks.items():
+        assert_rows(spark.newSession().sql(sql), expected)
+    assert jobs.upsert(spark, inbox, "table:loaded_calls").table.where("change_type = 'unchanged'").count() == 3
+
+
+def test_a_foreign_table_of_the_catalog_is_never_repointed(spark):
+    rows = samples.calls(spark, call("a"))
+    rows.write.saveAsTable("calls_as_json", format="json")
+    with pytest.raises(ValueError, match="not a plain"):
+        jobs.store(rows, "table:calls_as_json")
+
+
+def test_the_profile_takes_one_scan_and_equals_the_single_checks(spark, awkward_dir, capsys):
+    table = spark.read.parquet(f"{awkward_dir}/calls.parquet")
+    calls.load_profile(table).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    for name, section in calls.profile_sections(calls.load_profile(table), table).items():
+        assert_same(section, calls.LOAD_CHECKS[name](table))
+
+
 @pytest.mark.parametrize("keys", [("a", None), ("a", "a")], ids=["null", "repeated"])
 def test_rows_with_a_faulty_key_are_not_stored(spark, tmp_path, keys):
     with pytest.raises(ValueError, match="filled and unique"):

@@ -9,11 +9,20 @@ import pytest
 from lendmill.cli import build_parser, main
 from lendmill.cli.commands import COMMANDS, FAILED, INPUT_REFUSED, SUCCEEDED
 from lendmill.plans.catalog import QUERIES
+from lendmill.sources.datasets import read_dataset
 from lendmill.sources.message_log import StoredLog
 from tests import samples
 from tests.compare import assert_rows
 from tests.samples import application, call, event, message
 
+CAPS = {
+    "flatten-events": 200_000,
+    "track-bursts": 200_000,
+    "track-review-timeouts": 200_000,
+    "track-conversions --calls calls": 200_000,
+    "enrich-events --applications history": None,
+}
+
 
 @pytest.fixture
 def lendmill(spark, tmp_path):
@@ -140,13 +149,33 @@ def test_a_saved_model_scores_a_table_and_is_never_replaced(spark, lendmill, sma
     assert scored.where(sound).count() == scored.count() > 0
 
 
-def test_a_segmented_log_is_streamed_within_the_cap(spark, lendmill, awkward_dir, tmp_path):
-    segment = f"segment-log --log {awkward_dir}/loan_messages.parquet --output @log --segment-messages 100"
-    assert lendmill(segment) == SUCCEEDED
-    assert lendmill(segment) == FAILED
-    assert lendmill("flatten-with-receipts --log @log --checkpoint @run --output @out --max-messages 250") == SUCCEEDED
-    receipts = spark.read.parquet(str(tmp_path / "out" / "receipts"))
-    assert_rows(receipts.groupBy("batch_no").count(), [(0, 200), (1, 200), (2, 40)])
+def test_a_log_in_one_file_is_streamed_within_the_cap(spark, lendmill, awkward_dir, tmp_path):
+    log = f"--log {awkward_dir}/loan_messages.parquet"
+    assert lendmill(f"flatten-with-receipts {log} --checkpoint @run --output @out --max-messages 250") == SUCCEEDED
+    sizes = [size for _, size in spark.read.parquet(str(tmp_path / "out" / "receipts")).groupBy("batch_no").count().collect()]
+    assert sum(sizes) == 440 and max(sizes) <= 250
+
+
+def test_a_resumed_publication_ends_with_its_total_and_its_table_can_be_upgraded(spark, lendmill, tmp_path, capsys):
+    samples.write_lines(tmp_path / "in" / "1.jsonl", *[event(submitted_at="01.03.2025 00:00", version=2)] * 3)
+    stream = "--log @log --checkpoint @run --output @flat --time-format dd.MM.yyyy_HH:mm".split()
+    stream = [word.replace("_", " ").replace("@", f"{tmp_path}/") for word in stream]
+
+    assert lendmill("publish-events --input @in --log @log --last-line 1") == SUCCEEDED
+    assert main(["flatten-events", *stream]) == SUCCEEDED
+    assert lendmill("publish-events --input @in --log @log --resume") == SUCCEEDED
+    assert capsys.readouterr().out.endswith("Published 3 events, 0.00 MiB, to loan-events\n")
+    assert main(["upgrade-events", *stream, "--fields", "version=version:int"]) == SUCCEEDED
+
+    table = read_dataset(spark, str(tmp_path / "flat")).select("submitted_at", "version", "backfilled")
+    assert_rows(table, [(samples.at(0), 2, backfilled) for backfilled in (True, False, False)])
+
+
+def test_marts_are_built_with_other_reader_options(spark, lendmill, tmp_path):
+    samples.write_lines(tmp_path / "in" / "1.csv", "header", samples.csv_line(application()).replace(",", ";"))
+    assert lendmill("build-marts --input @in --output @out --csv-option sep=; --csv-option nullValue=web") == SUCCEEDED
+    cleaned = spark.read.parquet(str(tmp_path / "out" / "applications_cleaned"))
+    assert_rows(cleaned.select("application_id", "channel"), [("app_1", None)])
 
 
 def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir, tmp_path, capsys):
@@ -169,7 +198,9 @@ def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir,
         ("upsert-calls --input @in --table @in/calls", "overlaps"),
         ("ingest-applications --landing @in --checkpoint @in/checkpoint --output @out", "overlaps"),
         ("refresh-marts --input @in --output @absent", "not been started"),
-        ("list-unused --table @absent", "no table"),
+        ("upsert-calls --input @in --table table:absent", "no table"),
+        ("list-holes --receipts table:calls", "not the catalog table"),
+        ("purge-customers --applications @a --calls @out/calls --events @e --cutoff 2025-04-01 --output @out", "overlaps"),
         ("list-holes --receipts @absent", "no receipts"),
         ("audit-events --log @absent --events @flat", "no message log"),
         ("query calls_row_count --data @absent.json", "does not exist"),
@@ -190,22 +221,17 @@ def test_every_job_has_help(name, capsys):
     assert f"lendmill {name}" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("job", "cap"), [("flatten-events", 200_000), ("track-bursts", None)])
-def test_only_streams_that_scan_their_history_take_a_backlog_in_one_batch(job, cap):
-    line = [job, "--checkpoint", "checkpoint", "--output", "output"]
+@pytest.mark.parametrize(("job", "cap"), CAPS.items())
+def test_only_the_stream_that_scans_a_whole_table_takes_a_backlog_in_one_batch(job, cap):
+    line = [*job.split(), "--checkpoint", "checkpoint", "--output", "output"]
     assert build_parser().parse_args(line).max_messages == cap
     assert build_parser().parse_args([*line, "--max-messages", "5"]).max_messages == 5
 
 
-def test_the_folders_of_a_replaced_table_are_listed_but_kept(lendmill, awkward_dir, tmp_path, capsys):
+def test_the_folder_of_a_replaced_table_is_kept(lendmill, awkward_dir, tmp_path):
     for _ in range(2):
         assert lendmill(f"store-applications --source {awkward_dir}/applications.parquet --table @current") == SUCCEEDED
-    capsys.readouterr()
-
-    assert lendmill("list-unused --table @current") == SUCCEEDED
-
-    replaced, _ = sorted((tmp_path / "current" / "data").iterdir())
-    assert capsys.readouterr().out.split() == [str(replaced)]
+    assert len(list((tmp_path / "current" / "data").iterdir())) == 2
 
 
 def test_a_query_is_described_in_full_and_a_misspelt_name_gets_suggestions(lendmill, capsys):

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from lendmill.jobs import events as jobs
 from lendmill.operators import events
 from lendmill.plans.event_steps import processed_at
+from lendmill.sources import datasets
 from lendmill.sources.kafka import KafkaLog
 from lendmill.sources.login import Login
 from lendmill.sources.message_log import StoredLog
-from lendmill.streaming import ingest
+from lendmill.streaming import ingest, runner
 from tests import fake_broker, samples
 from tests.compare import assert_rows, assert_same, rows_in_order, rows_of
 from tests.samples import DAY, event, iso, message, write_lines
@@ -106,16 +107,56 @@ def test_the_whole_flow_loses_and_doubles_nothing_when_run_again(spark, tmp_path
     jobs.files_to_table(spark, inbox, log, checkpoint, output)
     write_lines(tmp_path / "in" / "2.jsonl", event("a"), event("b"))
     jobs.files_to_table(spark, inbox, log, checkpoint, output)
-    table = spark.read.parquet(output)
+    table = datasets.read_dataset(spark, output)
     assert len(table.columns) == 17
     assert_rows(table.select("application_id"), [("a",), ("a",), ("a",), ("b",)])
 
 
-def test_events_pass_through_a_broker_into_the_flat_table(spark, tmp_path):
+def test_a_stopped_and_resumed_publication_equals_an_unbroken_one(spark, tmp_path):
+    inbox = write_lines(tmp_path / "in" / "1.jsonl", event("a"), event("a"), event("a", note=1))
+    write_lines(tmp_path / "in" / "2.jsonl", event("refused"), "cut off")
+    unbroken, resumed = (StoredLog(spark, str(tmp_path / name)) for name in ("unbroken", "resumed"))
+    expected = jobs.publish(spark, inbox, unbroken)
+
+    with stopped(StoredLog, "_note_ends"):
+        jobs.publish(spark, inbox, resumed, last_line=1)
+    assert resumed.read().count() == 1
+    for _ in range(2):
+        assert_same(jobs.publish(spark, inbox, resumed, resume=True), expected)
+
+    assert_same(*(log.read().drop("msg_timestamp") for log in (resumed, unbroken)))
+
+
+def test_the_ends_of_a_published_log_are_known_without_a_scan_unless_a_write_was_stopped(spark, tmp_path, monkeypatch):
+    log = StoredLog(spark, str(tmp_path), "loans", partitions=1)
+    lines = spark.sql("SELECT 'file' AS file_name, id AS line_no, 'a' AS message_key, '{}' AS payload FROM range(2)")
+    log.publish(lines)
+    with stopped(StoredLog, "_write", after=True):
+        log.publish(lines)
+    log.publish(lines)
+    assert_rows(log.read().select("msg_offset"), [(no,) for no in range(6)])
+    monkeypatch.delattr(StoredLog, "read")
+    assert log.end_offsets() == {"loans": {"0": 6}}
+
+
+def broker_log(spark, tmp_path, **settings):
     cloudpickle.register_pickle_by_value(fake_broker)
     spark.dataSource.register(fake_broker.FakeBroker)
     login = Login(fake_broker.USERNAME, fake_broker.PASSWORD)
-    log = KafkaLog(spark, str(tmp_path / "broker"), "loans", login, connector=fake_broker.FakeBroker.name())
+    return KafkaLog(spark, str(tmp_path / "broker"), "loans", login, connector=fake_broker.FakeBroker.name(), **settings)
+
+
+def test_a_hot_key_reaches_a_broker_in_order_and_in_bounded_waves(spark, tmp_path):
+    lines = [event("hot", note=no) for no in range(20)]
+    write_lines(tmp_path / "in" / "1.jsonl", *lines[:13])
+    log = broker_log(spark, tmp_path, wave_lines=8)
+    jobs.publish(spark, write_lines(tmp_path / "in" / "2.jsonl", *lines[13:]), log)
+    sent_by_task = [json.loads(path.read_text()) for path in sorted((tmp_path / "broker" / "loans").iterdir())]
+    assert [value for sent in sent_by_task for _, value in sent] == lines and max(map(len, sent_by_task)) == 8
+
+
+def test_events_pass_through_a_broker_into_the_flat_table(spark, tmp_path):
+    log = broker_log(spark, tmp_path)
     checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "flat")
 
     inbox = write_lines(tmp_path / "in" / "1.jsonl", event("a", decision_status="manual_review"), event("a"))
@@ -136,7 +177,8 @@ def test_compaction_keeps_every_committed_row_and_follows_the_file_size(spark, t
     times = [iso(0)] * 300 + [iso(40 * DAY), None]
     log, source = StoredLog(spark, str(tmp_path / "log")), str(tmp_path / "flat")
     log.append(samples.messages(spark, *(message(no, event(submitted_at=time)) for no, time in enumerate(times))))
-    jobs.flatten(log, str(tmp_path / "checkpoint"), source)
+    checkpoint = str(tmp_path / "checkpoint")
+    runner.append_to_parquet(events.flat_rows(log.stream(checkpoint)), checkpoint, source)
     committed = spark.read.parquet(source)
     # A copy of a data file, as a failed batch would leave it behind.
     (tmp_path / "flat" / "part-99999.parquet").write_bytes(next((tmp_path / "flat").glob("part-*")).read_bytes())

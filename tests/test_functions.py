@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType
 
 from lendmill.functions import csv_text, identifiers, json_text, money, rules, times
+
+pytestmark = pytest.mark.fast
 from tests.compare import rows_in_order
 
 

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendmill.functions import csv_text
+from lendmill.jobs import applications, calls
 from lendmill.plans.catalog import QUERIES
+from tests import samples
 
 
 @pytest.fixture
@@ -85,3 +89,19 @@ def test_filters_reach_the_scan_and_the_rank_limit_comes_before_the_shuffle(plan
 def test_time_line_reports_form_no_pairs_force_no_broadcast_and_stay_in_the_jvm(plan_of, name):
     unwanted = re.compile("Cartesian|NestedLoop|Broadcast|Python|Pandas")
     assert not [step for step in steps(plan_of(name)) if unwanted.search(step)]
+
+
+@pytest.mark.parametrize("job", [calls.load, calls.upsert, applications.merge_deliveries])
+def test_a_delivery_is_parsed_once(spark, tmp_path, monkeypatch, job):
+    row, table = samples.application if job is applications.merge_deliveries else samples.call, str(tmp_path / "table")
+    if job is calls.upsert:
+        calls.store(samples.calls(spark), table)
+    parsed, typed_fields = spark.sparkContext.accumulator(0), csv_text.typed_fields
+
+    def counting_keys(schema):
+        key, *others = typed_fields(schema)
+        return [F.udf(lambda value: parsed.add(1) or value)(key).alias(schema.names[0]), *others]
+
+    monkeypatch.setattr(csv_text, "typed_fields", counting_keys)
+    job(spark, samples.write_csv(tmp_path / "in" / "1.csv", row("a"), row("b"), row("c")), table)
+    assert parsed.value == 3

@@ -3,11 +3,16 @@
 import math
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from lendmill.operators import campaigns, events, lifecycle, portfolio, profiling, quality, scorecard, versions
 from tests import samples
 from tests.compare import assert_rows
 from tests.samples import DAY, HOUR, application, at, call, event, message, plain
 
+pytestmark = pytest.mark.fast
+
 
 def parsed(spark, *timed_events):
     rows = (message(no, value, sent) for no, (sent, value) in enumerate(timed_events))
@@ -22,6 +27,13 @@ def test_a_lost_and_a_doubled_day_raise_alerts_but_the_future_does_not(spark):
     assert_rows(found, [(date(2025, 3, 16), 0, 50.0, "low"), (date(2025, 3, 21), 100, 50.0, "high")])
 
 
+@pytest.mark.parametrize("length", [10, 40])
+def test_every_day_of_a_long_outage_raises_an_alert(spark, length):
+    rows = [application(event_time=plain(day * DAY)) for day in (*range(14), 14 + length) for _ in range(50)]
+    found = quality.volume_alerts(samples.applications(spark, *rows))
+    assert_rows(found, [(at(day * DAY).date(), 0, 50.0, "low") for day in range(14, 14 + length)])
+
+
 def test_a_profile_tells_null_from_empty_and_shows_a_hot_value(spark):
     rows = [("a", 1, None), ("a", -4, None), ("", None, None), (None, 1, None)]
     found = profiling.column_profile(spark.createDataFrame(rows, "name string, amount int, flag boolean"))
@@ -59,7 +71,14 @@ def test_a_loan_is_repaid_in_equal_parts_unless_its_approval_was_withdrawn(spark
     loan, withdrawn = application("a", term_months=3), application("b", event_time=plain(1), decision_status="rejected")
     rows = loan, loan, application("b"), withdrawn, application("c", term_months=2**31 - 1)
     found = portfolio.runoff(samples.applications(spark, *rows)).drop("product_type")
-    assert_rows(found, [("2025-04", 1, 300.0, 600.0), ("2025-05", 1, 300.0, 300.0), ("2025-06", 1, 300.0, 0.0)])
+    schedule = [("2025-04", 1, 300.0, 600.0), ("2025-05", 1, 300.0, 300.0), ("2025-06", 1, 300.0, 0.0)]
+    assert_rows(found, [*schedule, (None, 1, 900.0, None)])
+
+
+def test_runoff_accounts_for_all_approved_principal(spark):
+    odd = [{"term_months": term} for term in (None, 0, -3, 600, 601)] + [{"event_time": "soon"}]
+    found = portfolio.runoff(samples.applications(spark, *(application(str(no), **own) for no, own in enumerate(odd))))
+    assert_rows(found.groupBy(F.col("due_month").isNull()).sum("principal_due"), [(False, 900.0), (True, 4500.0)])
 
 
 def test_a_repeated_row_is_no_new_version(spark):

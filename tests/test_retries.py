@@ -36,7 +36,7 @@ def test_a_stream_stores_the_rows_of_a_retried_task_once(spark, awkward_dir):
     def flatten(messages, checkpoint, output):
         ingest.flatten_events(failing_once(messages), checkpoint, output)
 
-    stored = spark.read.parquet(tables.drained(spark, awkward_dir, flatten))
+    stored = datasets.read_dataset(spark, tables.drained(spark, awkward_dir, flatten))
     assert_same(stored.drop("processed_at"), tables.flat_rows(spark, awkward_dir).drop("processed_at"))
 
 

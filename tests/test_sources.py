@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendmill import schemas, scratch, storage
 from lendmill.jobs import dashboard
 from lendmill.operators import applications, events
+from lendmill.plans.quality import TRIAL_CSV_OPTIONS
 from lendmill.sources import datasets, deliveries, kafka
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.login import Login
@@ -57,6 +58,15 @@ def test_csv_fields_bind_by_position_and_the_header_is_ignored(spark, tmp_path):
     assert_rows(records, [("1.csv", *row) for row in expected])
 
 
+def test_reader_options_apply_alike_to_files_and_archives(spark, tmp_path):
+    lines = ["header", ' a ," t ",unknown,"unknown","", , unknown , 5 ,true']
+    archive = str(tmp_path / "lines.parquet")
+    spark.createDataFrame([("1.csv", no, line) for no, line in enumerate(lines, 1)], schemas.LINE).write.parquet(archive)
+    for path in (archive, write_lines(tmp_path / "in" / "1.csv", *lines)):
+        records = deliveries.read_csv_records(spark, path, schemas.CALL, TRIAL_CSV_OPTIONS)
+        assert_rows(records, [("1.csv", "a", " t ", *[None] * 5, 5, True)])
+
+
 def test_an_uneven_delivery_is_shared_out_evenly_and_the_session_left_as_it_was(spark, configure, tmp_path):
     configure("spark.sql.files.minPartitionNum", "8")
     line = samples.csv_line(samples.call())
@@ -84,12 +94,11 @@ def test_a_folder_without_parquet_files_is_an_error(spark, tmp_path, name):
         datasets.read_dataset(spark, str(tmp_path / name))
 
 
-def test_only_an_input_or_a_batch_of_few_files_is_spread(spark, tmp_path):
+def test_only_an_input_of_few_files_is_spread(spark, tmp_path):
     rows = spark.range(1)
     for no in range(spark.sparkContext.defaultParallelism):
         write_lines(tmp_path / "many" / f"{no}.txt", "a line")
     assert datasets.spread_if_small(rows, str(tmp_path)) is rows
-    assert datasets.spread_if_small(rows, str(tmp_path), max_files=1) is not rows
     assert datasets.spread_if_small(rows, str(tmp_path / "*" / "0.txt")) is not rows
 
 
@@ -135,31 +144,41 @@ def test_an_export_can_be_a_single_file_that_replaces_the_earlier_ones(spark, tm
     assert_same(datasets.read_csv(spark, f"{output}/{dashboard.EVENTS}", stored.schema), stored)
 
 
-def test_a_keyed_table_folds_its_changes_and_leaves_earlier_readers_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+def test_a_keyed_table_takes_its_changes_and_leaves_earlier_readers_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     first = table.read()
     table.upsert(pairs(spark, (None, 2), ("c", 2)), batch_no=4)
     table.upsert(pairs(spark, ("c", 3)), replacing=pairs(spark, ("a", 0), ("c", 0)))
     assert_rows(table.read(), [("b", 1), (None, 2), ("c", 3)])
-    assert table.unused_folders() == []
 
     table.upsert(pairs(spark, ("a", None)))
     assert_rows(KeyedTable(spark, str(tmp_path)).read(), [("a", None), ("b", 1), (None, 2), ("c", 3)])
-    assert len(table.unused_folders()) == 4
     assert table.holds_batch(4) and not table.holds_batch(5)
     assert_rows(first, [("a", 1), ("b", 1), (None, 1)])
 
 
 def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
-    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
-    (base,) = (tmp_path / "data").iterdir()
-    table.upsert(pairs(spark, ("1", 1), ("2", 1)), replacing=pairs(spark, ("3", 0)))
-    table.upsert(pairs(spark, ("2", 2)))
-    table.upsert(pairs(spark, ("1", 3)), batch_no=7)
-    assert_rows(table.read().where(F.col("key").isin("1", "2", "3", "4")), [("1", 3), ("2", 2), ("4", 0)])
-    assert table.holds_batch(7) and len(table.unused_folders()) == 4 and str(base) not in table.unused_folders()
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(100_000, 150_000).selectExpr("string(id) AS key", "0 AS value"))
+    files = set(table.read().inputFiles())
+    table.upsert(pairs(spark, ("100001", 1), ("100002", 1)), replacing=pairs(spark, ("100003", 0)))
+    table.upsert(pairs(spark, ("100002", 2)))
+    changed = table.read().where(F.col("key").between("100001", "100004"))
+    assert_rows(changed, [("100001", 1), ("100002", 2), ("100004", 0)])
+    assert len(files) == 5 and len(files - set(table.read().inputFiles())) == 1 and table.read().count() == 49_999
+
+
+def test_the_last_entry_of_a_journal_is_found_with_few_probes(spark, tmp_path, monkeypatch):
+    probes, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda *args: probes.append(args) or exists(*args))
+    assert storage.Journal(spark, str(tmp_path)).latest() == (0, "")
+    for number in range(1, 70):
+        (tmp_path / f"{number:010d}.json").write_text(str(number))
+        probes.clear()
+        assert storage.Journal(spark, str(tmp_path)).latest() == (number, str(number)) and len(probes) <= 14
+    with pytest.raises(FileExistsError):
+        storage.Journal(spark, str(tmp_path)).add(69, "from another job")
 
 
 def test_a_keyed_table_refuses_other_keys_and_other_columns(spark, tmp_path):
@@ -180,6 +199,18 @@ def test_intermediate_rows_go_to_the_shared_folder_and_only_short_lived_ones_are
     assert kept.is_dir() and not passing.exists()
 
 
+def test_the_steps_of_a_settled_transformation_leave_only_its_result(spark):
+    steps = []
+
+    @scratch.settled
+    def doubled(rows):
+        steps.append(scratch.materialize(rows, "step"))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert not storage.exists(spark, steps[0].inputFiles()[0])
+
+
 def test_the_broker_login_escapes_backslashes_and_quotes(spark):
     options = kafka.KafkaLog(spark, "broker.invalid:9091", "loans", LOGIN).consumer_options({"loans": {"0": 5}}, 100)
     assert options["kafka.sasl.jaas.config"].endswith(r' required username="ad\"min" password="back\\slash\"";')

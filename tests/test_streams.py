@@ -1,6 +1,8 @@
 """Streams over several deliveries, restarts and stops give what one pass over all messages gives."""
 
+import os
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +11,10 @@ import pytest
 from lendmill import schemas, storage
 from lendmill.functions import times
 from lendmill.jobs import events as jobs
+from lendmill.operators.events import AddedField
 from lendmill.plans import streams, tables
 from lendmill.sources import datasets
+from lendmill.sources.flat_table import Layout
 from lendmill.sources.keyed_table import KeyedTable
 from lendmill.sources.message_log import StoredLog, offsets_at
 from lendmill.streaming import ingest, patterns, runner, state
@@ -187,6 +191,86 @@ def test_batches_respect_the_cap_and_the_order_of_offsets(spark, awkward_dir):
     assert all(one[3] <= other[3] for one, other in zip(rows, rows[1:]) if one[:2] == other[:2])
 
 
+def test_one_large_file_is_committed_in_capped_batches_and_a_stop_loses_and_doubles_nothing(spark, run):
+    run.send(*(message(7 * no - 50, event(), sent=no % 11, partition=no % 2) for no in reversed(range(600))))
+    with stopped(runner, "write_batch", at_call=3):
+        jobs.flatten(run.log, run.checkpoint, run.output, max_messages=100)
+    committed = rows_of(run.stored())
+    assert 100 < len(committed) <= 200
+
+    jobs.flatten(run.log, run.checkpoint, run.output, max_messages=250)
+
+    assert set(committed) < set(rows_of(run.stored()))
+    rows = sorted(rows_of(spark.read.parquet(run.output).select("kafka_partition", "kafka_offset", "batch_no")))
+    sizes = Counter(batch_no for *_, batch_no in rows)
+    assert len({row[:2] for row in rows}) == len(rows) == 600 and len(sizes) >= 6 and max(sizes.values()) <= 100
+    assert all(one[2] <= other[2] for one, other in zip(rows, rows[1:]) if one[0] == other[0])
+
+
+@pytest.mark.parametrize("name", ["bursts", "review_timeouts", "conversions"])
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, run, monkeypatch, name):
+    seconds = [no * 28 * DAY for no in range(5)]
+    values = (event(f"loan_{no}", submitted_at=iso(no), decision_status="manual_review") for no in seconds)
+    run.send(*map(message, range(5), values, seconds))
+    run.land(samples.table([samples.call(f"{no}", call_time=samples.plain(no)) for no in seconds], schemas.CALL), "calls")
+    stream = partial(getattr(patterns, f"track_{name}"), max_messages=1)
+    if name == "conversions":
+        stream = partial(stream, datasets.stream_parquet(spark, str(run.folder / "calls"), schemas.CALL), max_messages=2)
+    opened, scan = Counter(), KeyedTable._scan
+
+    def counting(table, version, is_wanted):
+        rows = scan(table, version, is_wanted)
+        opened[table.path, version.batch_no + 1] += len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", counting)
+    run.drain(stream)
+
+    by_batch = [sum(files for (_, batch_no), files in opened.items() if batch_no == no) for no in range(5)]
+    assert max(by_batch[3:]) <= by_batch[2] + 1 and {batch_no for _, batch_no in opened} == {1, 2, 3, 4}
+    assert run.stored(patterns.RESULTS).count() == (4 if name == "review_timeouts" else 5)
+
+
+def test_an_upgrade_fills_in_stored_rows_and_is_all_or_nothing(spark, run):
+    fields = [AddedField("currency", "loan.currency", "string"), AddedField("version", "version", "int")]
+    values = [event(loan={"amount": 5, "currency": "EUR"}), event(version="two"), event(version=2), event(version=3)]
+    run.send(*map(message, range(3), values))
+    with stopped(runner, "write_batch", at_call=2):
+        jobs.flatten(run.log, run.checkpoint, run.output, max_messages=2)
+    before = run.stored().toArrow()
+    run.send(message(3, values[3]))
+
+    with stopped(Layout, "adopt"):
+        jobs.upgrade(spark, run.log, run.checkpoint, run.output, fields)
+    assert_same(run.stored(), before)
+    for _ in range(2):
+        table = jobs.upgrade(spark, run.log, run.checkpoint, run.output, fields)
+
+    assert_same(table.where("kafka_offset < 2").select(before.column_names), before)
+    expected = [(0, "EUR", None, True), (1, None, None, False), (2, None, 2, False), (3, None, 3, False)]
+    assert_rows(table.select("kafka_offset", "currency", "version", ingest.BACKFILLED), expected)
+    with pytest.raises(ValueError, match="repeat a name"):
+        jobs.upgrade(spark, run.log, run.checkpoint, run.output, [AddedField("Region_Code", "region", "string")])
+
+
+def test_only_the_message_log_tolerates_vanished_files(spark, run):
+    def stream_calls():
+        calls = datasets.stream_parquet(spark, str(run.folder / "calls"), schemas.CALL)
+        runner.for_each_batch(calls, str(run.folder / "other"), str(run.folder / "out"), lose_files_first)
+
+    def lose_files_first(batch, batch_no):
+        lost.unlink()
+        batch.count()
+
+    run.send(message(0, event()))
+    lost = run.folder / "log" / "part-1.parquet"
+    runner.for_each_batch(run.log.stream(run.checkpoint), run.checkpoint, run.output, lose_files_first)
+    run.land(samples.table([samples.call()], schemas.CALL), "calls")
+    lost = run.folder / "calls" / "part-2.parquet"
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        stream_calls()
+
+
 def test_landed_files_are_ingested_once_whatever_their_age(spark, run):
     def ingest_files():
         ingest.ingest_application_files(spark, str(run.folder / "in"), run.checkpoint, run.output, max_files=1)
@@ -195,7 +279,8 @@ def test_landed_files_are_ingested_once_whatever_their_age(spark, run):
         samples.write_csv(run.folder / "in" / f"{name}.csv", samples.application(name))
     ingest_files()
     samples.write_csv(run.folder / "draft" / "c.csv", samples.application("c"))
-    storage.put_in_place(spark, str(run.folder / "draft" / "c.csv"), str(run.folder / "in" / "c.csv"), modified_ms=1)
+    os.utime(run.folder / "draft" / "c.csv", (1, 1))
+    (run.folder / "draft" / "c.csv").rename(run.folder / "in" / "c.csv")
     ingest_files()
     assert_rows(run.stored().select("application_id", "is_approved"), [("a", 1), ("b", 1), ("c", 1)])
 

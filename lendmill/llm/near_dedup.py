@@ -51,7 +51,8 @@ def _decisions(documents: DataFrame, similarity: Similarity) -> DataFrame:
     # A set that met no other is a group by itself, and so is each document without words.
     alone, wordless = F.col("label").isNull(), F.col("n_shingles") == 0
     group = F.struct("label", F.when(alone, F.col("digest")).alias("set"), F.when(wordless, F.col("key")).alias("key"))
-    members = sketches.join(labelled, "digest", "left").select("key", "n_shingles", group.alias("group"))
+    distinct = sketches.drop("buckets").distinct()
+    members = distinct.join(labelled, "digest", "left").select("key", "n_shingles", group.alias("group"))
     first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key"))["key"]
     keepers = members.groupBy(*hash_first("group")).agg(first.alias("keeper"))
     return members.join(keepers, "group").selectExpr(

@@ -85,7 +85,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DEDUP_SQL = f"""
-    WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT_SQL}, {_WORD_SQL}) AS words FROM documents),
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all({_LOWERED_TEXT_SQL}, {_WORD_SQL}) AS words FROM documents),
     sets AS (
         SELECT doc_id, list_distinct(
             [array_to_string(words[no : no + 4], ' ') FOR no IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
@@ -116,7 +117,7 @@ EXACT_DEDUP_SQL = f"""
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic. The labels of the ``held_out`` fifth are never read, so they test the model."""
+    """How likely each document is toxic. The labels of the ``held_out`` fifth are left for testing the model."""
     scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "toxic_windows")
 

@@ -27,7 +27,7 @@ _SEGMENTATION = pa.struct({"rank": pa.int32(), "score": pa.float64(), "ids": pa.
 
 
 def encode_n_best(documents: DataFrame, model: str, n_best: int = 3) -> DataFrame:
-    """A row for each of the ``n_best`` segmentations of a whole ``text``: ``rank`` from 1, ``score`` and packed ``ids``.
+    """A row for each of the ``n_best`` segmentations of ``text``: ``rank`` from 1, ``score`` and packed ``ids``.
 
     ``model`` is the path of the model file. A text with fewer segmentations gives fewer rows, and a null or empty
     one gives one row without ids. Characters that no piece spells become byte pieces, or the unknown piece if the

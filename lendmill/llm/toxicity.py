@@ -10,7 +10,6 @@ does not match because it contains one.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,7 @@ _PRIOR_WINDOWS = 3
 _RIDGE, _NEWTON_STEPS = 0.05, 30
 
 # Codes hold no redundancy, so this plain and fast mode gives up nothing; the large table keeps every word findable.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 18, "window_log": 17}
+_COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=18, window_log=17)
 
 
 @dataclass(frozen=True)
@@ -111,7 +110,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int =
     toxic = examples["toxic"].to_numpy()
     counts = pc.list_flatten(examples["gains"]).to_numpy().reshape(-1, len(_LEAST_USES), _MAX_GAIN + 1)
     choices = zip(vocabulary.dictionaries(np.ones(_FOLDS, bool)), counts.swapaxes(0, 1))
-    return min((_calibrated(dictionaries, own, toxic) for dictionaries, own in choices), key=lambda model: model.log_loss)
+    return min((_calibrated(*choice, toxic) for choice in choices), key=lambda model: model.log_loss)
 
 
 def _calibrated(dictionaries: Dictionaries, counts: np.ndarray, toxic: np.ndarray) -> ToxicityModel:

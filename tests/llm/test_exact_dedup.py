@@ -38,13 +38,9 @@ def test_the_copies_of_a_hot_text_are_sorted_by_several_tasks(spark, monkeypatch
     stored, materialize = [], exact_dedup.materialize
     monkeypatch.setattr(exact_dedup, "materialize", lambda *args: stored.append(materialize(*args)) or stored[-1])
     rows = [(no, "Hot" if no % 2 else str(no)) for no in range(1200)]
-
-    def sorted_copies(documents):
-        result = exact_dedup._name_blocks(exact_dedup._blocks(documents, F.lower, 16))
-        return result.select("name").distinct().count(), stored[0].groupBy("name").count().agg(F.max("count")).first()[0]
-
-    names, most_in_one_task = sorted_copies(frame(spark, rows))
-    assert names == 601 and most_in_one_task < 300
+    named = exact_dedup._name_blocks(exact_dedup._blocks(frame(spark, rows), F.lower, 16))
+    (most_in_one_task,) = stored[0].groupBy("name").count().agg(F.max("count")).first()
+    assert named.select("name").distinct().count() == 601 and most_in_one_task < 300
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -40,7 +40,8 @@ def test_later_windows_go_and_their_lines_merge_into_spans(spark):
 
 def test_random_and_very_long_texts_with_a_hot_passage_match_a_plain_loop(spark, cluster_paths):
     chance = random.Random(1)
-    rows = [(no, "\n".join(chance.choices(["a", "A", "é", "", " ", "b\r"], k=chance.randrange(14)))) for no in range(90)]
+    lines = ["a", "A", "é", "", " ", "b\r"]
+    rows = [(no, "\n".join(chance.choices(lines, k=chance.randrange(14)))) for no in range(90)]
     rows += [(100 + no, f"{no}\nall\nrights\nreserved") for no in range(50)]
     rows.append((200, "\n".join(str(chance.randrange(150)) for _ in range(60_000))))
     for width in (2, 3):

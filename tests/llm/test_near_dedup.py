@@ -20,7 +20,8 @@ def shingle_set(text):
 
 def links_of(rows):
     sets = {doc_id: shingle_set(text) for doc_id, text in rows}
-    return {(a, b) for a, b in combinations(sorted(sets), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    pairs = combinations(sorted(sets), 2)
+    return {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
 
 
 def by_all_pairs(rows):

@@ -28,7 +28,8 @@ def every_segmentation(processor, text):
     if not text:
         return [[]]
     heads = ((processor.piece_to_id(text[:end]), text[end:]) for end in range(1, len(text) + 1))
-    return [[no, *tail] for no, rest in heads if no != processor.unk_id() for tail in every_segmentation(processor, rest)]
+    known = [(no, rest) for no, rest in heads if no != processor.unk_id()]
+    return [[no, *tail] for no, rest in known for tail in every_segmentation(processor, rest)]
 
 
 def test_paths_come_best_first_until_none_is_left():
@@ -57,7 +58,8 @@ def test_any_text_comes_back_from_both_decoders(text):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(None, "no id"), (3, "twice"), (3, "twice"), (4, prose(4, 60_000)), (5, "a" * 3000 + " " * 3000), (6, "to\0🫠")]
+    rows = [(None, "no id"), (3, "twice"), (3, "twice"), (4, prose(4, 60_000))]
+    rows += [(5, "a" * 3000 + " " * 3000), (6, "to\0🫠")]
     documents = with_clashing_columns(frame(spark, [(1, None), (2, ""), *rows]), "rank", "ids", "decoded")
     decoded = without_clashing_columns(decode_ids(encode_n_best(documents, PIECE_MODEL, 2), PIECE_MODEL))
     expected = [(1, 1, ""), (2, 1, "")] + [(no, rank, text) for no, text in rows for rank in (1, 2)]

@@ -29,7 +29,8 @@ def skewed(count):
     """Vectors of very different lengths, with most of their energy in a few oblique directions."""
     chance = np.random.default_rng(5)
     rotation = np.linalg.qr(chance.normal(size=(12, 12)))[0]
-    return (chance.normal(size=(count, 12)) * 0.6 ** np.arange(12) @ rotation * chance.lognormal(4, 1, (count, 1))).astype(int)
+    directions = chance.normal(size=(count, 12)) * 0.6 ** np.arange(12) @ rotation
+    return (directions * chance.lognormal(4, 1, (count, 1))).astype(int)
 
 
 def test_blocks_with_a_hot_vector_and_many_ties_give_the_exact_ranks(spark):

@@ -115,8 +115,8 @@ DEFINITIONS = {
         "metavar": "COLUMN=PATH:TYPE",
         "help": "the new columns, such as loan_currency=loan.currency:string",
     },
-    "--cutoff": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "the first UTC day that counts"},
-    "--last-line": {"type": _positive, "metavar": "NO", "help": "stop after this line of each file; go on with --resume"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "the first UTC day to keep"},
+    "--last-line": {"type": _positive, "metavar": "NO", "help": "stop after this line of each file, until --resume"},
     "--kind": {"required": True, "choices": list(scoring.KINDS), "help": "what the model predicts"},
     "--max-files": {"type": _positive, "help": "the most files in one batch (default: all)"},
     "--jdbc-url": {

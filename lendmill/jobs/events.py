@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill import storage
+from lendmill import schemas, storage
 from lendmill.functions import times
 from lendmill.operators import audits, event_lines, events, offsets, repairs
 from lendmill.operators.skew import look_up
@@ -205,7 +205,7 @@ def _backfill(
         raise ValueError(f"The new columns {names} repeat a name, or one of the table's")
 
     values = events.parse(log.read(), fields=(), added=fields).dropna("all", subset=names)
-    found = values.withColumnsRenamed(events.ENVELOPE).select(*events.FLAT_POSITION, *names, F.lit(True).alias("_found"))
+    found = values.select(*schemas.LOG_POSITION, *names, F.lit(True)).toDF(*events.FLAT_POSITION, *names, "_found")
     backfilled = F.coalesce("_found", F.col(ingest.BACKFILLED) if layout.fields else F.lit(False))
     upgraded = stored.join(found, list(events.FLAT_POSITION), "left").withColumn(ingest.BACKFILLED, backfilled)
     copy = Layout(layout.number + 1, storage.child("_upgraded", uuid4().hex), next_batch, (*layout.fields, *fields))

@@ -28,7 +28,9 @@ class _Trace(NamedTuple):
     active_at: Column
 
 
-def purge_inactive(spark: SparkSession, applications: str, calls: str, flat: str, cutoff: date, output: str) -> DataFrame:
+def purge_inactive(
+    spark: SparkSession, applications: str, calls: str, flat: str, cutoff: date, output: str
+) -> DataFrame:
     """Replace the three purged tables and the receipt below ``output``, and return the receipt.
 
     A customer whose latest valid time in all three tables is before ``cutoff`` (UTC) loses every row, also undated
@@ -47,7 +49,8 @@ def purge_inactive(spark: SparkSession, applications: str, calls: str, flat: str
         kept = look_up(owned, inactive.select(F.col("customer_id").alias(_OWNER)), [_OWNER], "left_anti")
         return name, datasets.write_parquet(kept.drop(_OWNER), output, name)
 
-    left = _activity(dict(map_side_by_side(spark, purge, tables))).select("customer_id", F.struct(*tables).alias("left"))
+    purged = dict(map_side_by_side(spark, purge, tables))
+    left = _activity(purged).select("customer_id", F.struct(*tables).alias("left"))
     deleted = ((F.col(name) - F.zeroifnull(f"left.{name}")).alias(f"{name}_deleted") for name in tables)
     receipt = inactive.join(left, "customer_id", "left").select("customer_id", "last_active_at", *deleted)
     return datasets.write_parquet(receipt, output, RECEIPT)
@@ -68,4 +71,5 @@ def _activity(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     )
     counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
-    return stacked.dropna(subset="customer_id").groupBy("customer_id").agg(F.max("active_at").alias("last_active_at"), *counts)
+    customers = stacked.dropna(subset="customer_id").groupBy("customer_id")
+    return customers.agg(F.max("active_at").alias("last_active_at"), *counts)

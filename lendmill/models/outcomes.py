@@ -24,7 +24,10 @@ def outcome_probabilities(events: DataFrame) -> DataFrame:
     """Per state (risk level, decision, pending documents), its events and the chance of ending approved."""
     moves = materialize(_moves(events), "moves")
     onward = moves.where("source IS NOT NULL")
-    visits = [moves.selectExpr("target AS state", "count AS arrived"), onward.selectExpr("source AS state", "count AS left")]
+    visits = (
+        moves.selectExpr("target AS state", "count AS arrived"),
+        onward.selectExpr("source AS state", "count AS left"),
+    )
     states = union_all(visits).groupBy("state").agg(
         F.sum("arrived").alias("events_count"), (F.sum("arrived") - F.zeroifnull(F.sum("left"))).alias("ended_count")
     )

@@ -79,7 +79,8 @@ def decode(
     checked = computed_once(checked, "is_object", is_object)
     values = {name: F.when(F.col("is_object"), F.col(f"_parsed.{path}")) for name, path in paths.items()}
     if (sent := values.get("submitted_at")) is not None:
-        values["submitted_at"] = times.parse_formatted_time(sent, time_format) if time_format else times.parse_iso_time(sent)
+        instant = times.parse_formatted_time(sent, time_format) if time_format else times.parse_iso_time(sent)
+        values["submitted_at"] = instant
     return checked.withColumns({"payload": payload_text(), "is_event": parsed.isNotNull(), **values}).drop("_parsed")
 
 

@@ -201,7 +201,8 @@ def approval_rate_drivers(cleaned: DataFrame) -> DataFrame:
     A segment that is absent from one of two months takes the other's rate, so it has a mix effect only.
     """
     month = F.trunc("event_date", "month").alias("month")
-    segments = dated(cleaned).groupBy(month, *SEGMENT).agg(F.count("*").alias("rows"), F.avg("is_approved").alias("rate"))
+    measures = F.count("*").alias("rows"), F.avg("is_approved").alias("rate")
+    segments = dated(cleaned).groupBy(month, *SEGMENT).agg(*measures)
     now = materialize(segments, "segments")
     before = now.select(F.add_months("month", 1), *SEGMENT, "rows", "rate")
     both = union_all([now, before.toDF("month", *SEGMENT, "rows_before", "rate_before")])

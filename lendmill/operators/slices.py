@@ -42,7 +42,8 @@ class Slicing:
         before = F.sum("rows").over(Window.orderBy("due", *self.sequence, _RANGE)) - F.col("rows")
         filled = F.call_function("div", before, F.lit(self.max_rows - self._range_size() + 1))
         numbered = F.dense_rank().over(Window.orderBy("filled")) - 1
-        return ranges.withColumn("due", due).withColumn("filled", filled).select(*self.sequence, _RANGE, numbered.alias(_SLICE))
+        in_order = ranges.withColumn("due", due).withColumn("filled", filled)
+        return in_order.select(*self.sequence, _RANGE, numbered.alias(_SLICE))
 
     def cut(self, rows: DataFrame, plan: DataFrame) -> Iterator[DataFrame]:
         """The slices of a stored ``plan`` in order. One pass stores them apart, so that none has to scan the others."""

@@ -16,7 +16,8 @@ def csv_impact(lines: DataFrame, schema: StructType, options: Mapping[str, str])
     """Per column, the values that the CSV reader ``options`` would gain, lose or change."""
     trial = csv_text.split_record(F.col("line_text"), schema, options)
     both = computed_once(typed_records(lines, schema), "_trial", trial)
-    return _impact(both, {name: csv_text.typed_field(F.col("_trial")[name], schema[name].dataType) for name in schema.names})
+    typed = {field.name: csv_text.typed_field(F.col("_trial")[field.name], field.dataType) for field in schema}
+    return _impact(both, typed)
 
 
 def time_format_impact(messages: DataFrame, time_format: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lendmill.operators import calls
 from lendmill.operators.audits import differences
 from lendmill.plans import tables
 from lendmill.plans.sql_views import CALL_COLUMNS_SQL, CALL_RECORDS_SQL
-from lendmill.scratch import scratch_folder
+from lendmill.scratch import materialize, scratch_folder
 from lendmill.sources.keyed_table import KeyedTable
 
 
@@ -35,13 +35,15 @@ def calls_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are refused as in ``calls_load_job``. The checks are ``row_count``, ``preview``, ``time_range``,
     ``by_region`` and ``by_status``; ``item`` is the key, region or status that a row is about.
     """
-    load = jobs.load(spark, tables.location(spark, data_dir, "call_lines"), tables.scratch_table(spark, "calls"))
-    return calls.numbered_checks(load.profile, load.table)
+    with tables.scratch_table(spark, "calls") as table:
+        load = jobs.load(spark, tables.location(spark, data_dir, "call_lines"), table)
+        return materialize(calls.numbered_checks(load.profile, load.table), "checks")
 
 
 CALLS_CATALOG_JOB_SQL = f"""
     WITH loaded AS MATERIALIZED ({CALLS_LOAD_JOB_SQL})
-    SELECT check_name, row_number() OVER (PARTITION BY check_name ORDER BY calls_count DESC, item NULLS FIRST) AS row_no,
+    SELECT check_name,
+        row_number() OVER (PARTITION BY check_name ORDER BY calls_count DESC, item NULLS FIRST) AS row_no,
         item, calls_count, min_call_time, max_call_time, avg_duration_sec
     FROM (
         SELECT 'row_count' AS check_name, count(*) AS calls_count FROM loaded

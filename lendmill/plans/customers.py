@@ -155,7 +155,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_RETENTION_SQL = f"""
     WITH dated AS (
-        SELECT customer_id, filed_at::DATE AS event_date, min(filed_at::DATE) OVER (PARTITION BY customer_id) AS first_date
+        SELECT customer_id, filed_at::DATE AS event_date, min(event_date) OVER (PARTITION BY customer_id) AS first_date
         FROM {FILINGS_SQL}),
     cohorts AS (
         SELECT strftime(first_date, '%Y-%m') AS cohort_month,
@@ -189,7 +189,7 @@ CUSTOMER_IDENTITY_GROUPS_SQL = """
 
 
 def inactive_customers_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the customers last active before ``RETAIN_FROM`` from applications, calls and flat rows; return the receipt.
+    """Purge the customers last active before ``RETAIN_FROM`` from three tables, and return the receipt.
 
     One row per purged customer, with the rows that each table lost. A customer without any valid time is kept.
     """
@@ -200,7 +200,8 @@ def inactive_customers_purge_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 INACTIVE_CUSTOMERS_PURGE_JOB_SQL = f"""
-    SELECT customer_id, max(active_at) AS last_active_at, count(*) FILTER (kind = 'application') AS applications_deleted,
+    SELECT customer_id, max(active_at) AS last_active_at,
+        count(*) FILTER (kind = 'application') AS applications_deleted,
         count(*) FILTER (kind = 'call') AS calls_deleted, count(*) FILTER (kind = 'flat row') AS flat_rows_deleted
     FROM (
         SELECT customer_id, event_timestamp AS active_at, 'application' AS kind FROM {CLEANED_SQL}

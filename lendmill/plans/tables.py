@@ -7,7 +7,8 @@ names to their locations, which may then also be keyed tables or ``table:NAME``.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,11 +89,15 @@ def drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str
     return output
 
 
-def scratch_table(spark: SparkSession, name: str) -> str:
-    """The location ``table:...`` of a table that does not exist yet, in a new database in a scratch folder."""
-    database = f"lendmill_{uuid4().hex}"
-    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [database, storage.qualified(spark, scratch_folder(spark, name))])
-    return f"{storage.CATALOG_PREFIX}{database}.{name}"
+@contextmanager
+def scratch_table(spark: SparkSession, name: str) -> Iterator[str]:
+    """The location ``table:...`` of a table yet to be made, in a new database that is dropped when the block ends."""
+    database, folder = f"lendmill_{uuid4().hex}", storage.qualified(spark, scratch_folder(spark, name))
+    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [database, folder])
+    try:
+        yield f"{storage.CATALOG_PREFIX}{database}.{name}"
+    finally:
+        spark.sql("DROP DATABASE IDENTIFIER(?) CASCADE", [database])
 
 
 def appended_flat_rows(spark: SparkSession, data_dir: str) -> str:

@@ -72,7 +72,8 @@ KEYED_PUBLISH_SQL = f"SELECT message_key, payload FROM {PUBLISHABLE_LINES_SQL}"
 
 def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls as a new table of the catalog, stored once their key is known to be filled and unique."""
-    return call_jobs.store(tables.calls(spark, data_dir), tables.scratch_table(spark, "calls"))
+    with tables.scratch_table(spark, "calls") as table:
+        return materialize(call_jobs.store(tables.calls(spark, data_dir), table), "calls")
 
 
 KEYED_TABLE_LOAD_SQL = "SELECT * FROM calls"
@@ -80,9 +81,9 @@ KEYED_TABLE_LOAD_SQL = "SELECT * FROM calls"
 
 def table_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls after their way into a table of the catalog and out again as a CSV snapshot."""
-    table, output = tables.scratch_table(spark, "calls"), scratch_folder(spark, "snapshot")
-    call_jobs.store(tables.calls(spark, data_dir), table)
-    return call_jobs.snapshot(spark, table, output)
+    with tables.scratch_table(spark, "calls") as table:
+        call_jobs.store(tables.calls(spark, data_dir), table)
+        return call_jobs.snapshot(spark, table, scratch_folder(spark, "snapshot"))
 
 
 TABLE_SNAPSHOT_CSV_SQL = "SELECT * FROM calls"

@@ -56,7 +56,8 @@ def read_csv_records(
         fields = records.split_lines(read_lines(spark, path), schema, options)
     else:
         reader = spark.read.format("csv").schema(csv_text.as_text(schema))
-        files, uri = _load(reader.options(**_HEADED_FILES | csv_text.dialect(options)), path), F.col("_metadata.file_path")
+        files = _load(reader.options(**_HEADED_FILES | csv_text.dialect(options)), path)
+        uri = F.col("_metadata.file_path")
         name = F.regexp_replace(uri, "^([^/]*)/+", "$1/") if full_names else _file_name(spark, path, uri)
         fields = files.withColumn("file_name", name)
     return fields.select("file_name", *csv_text.typed_fields(schema))

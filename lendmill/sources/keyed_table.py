@@ -5,6 +5,7 @@ at it. One job writes at a time; any number may read. Folders that are no longer
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -78,9 +79,9 @@ class KeyedTable:
     def read_during(self, rows: DataFrame, start: Column, end: Column | None = None) -> DataFrame:
         """Only the periods that meet the time from ``start`` to ``end``, if there is one, of any of the ``rows``."""
         version = self._latest()[1]
-        last = F.lit(None) if end is None else times.time_slot(end, version.grain)
+        last = F.lit(math.inf) if end is None else times.time_slot(end, version.grain)
         spans = rows.select(times.time_slot(start, version.grain), last).distinct().collect()
-        return self._scan(version, lambda part: any(low <= part and (high is None or part <= high) for low, high in spans))
+        return self._scan(version, lambda part: any(low <= part <= high for low, high in spans))
 
     def replace(self, rows: DataFrame, batch_no: int = -1) -> None:
         """Make ``rows``, one per key, the whole table, creating it if it is absent."""

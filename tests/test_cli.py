@@ -152,7 +152,8 @@ def test_a_saved_model_scores_a_table_and_is_never_replaced(spark, lendmill, sma
 def test_a_log_in_one_file_is_streamed_within_the_cap(spark, lendmill, awkward_dir, tmp_path):
     log = f"--log {awkward_dir}/loan_messages.parquet"
     assert lendmill(f"flatten-with-receipts {log} --checkpoint @run --output @out --max-messages 250") == SUCCEEDED
-    sizes = [size for _, size in spark.read.parquet(str(tmp_path / "out" / "receipts")).groupBy("batch_no").count().collect()]
+    receipts = spark.read.parquet(str(tmp_path / "out" / "receipts"))
+    sizes = [size for _, size in receipts.groupBy("batch_no").count().collect()]
     assert sum(sizes) == 440 and max(sizes) <= 250
 
 
@@ -200,7 +201,7 @@ def test_a_named_query_is_listed_and_can_be_saved(spark, lendmill, awkward_dir,
         ("refresh-marts --input @in --output @absent", "not been started"),
         ("upsert-calls --input @in --table table:absent", "no table"),
         ("list-holes --receipts table:calls", "not the catalog table"),
-        ("purge-customers --applications @a --calls @out/calls --events @e --cutoff 2025-04-01 --output @out", "overlaps"),
+        ("purge-customers --applications @a --calls @o/calls --events @e --cutoff 2025-04-01 --output @o", "overlaps"),
         ("list-holes --receipts @absent", "no receipts"),
         ("audit-events --log @absent --events @flat", "no message log"),
         ("query calls_row_count --data @absent.json", "does not exist"),

@@ -143,7 +143,8 @@ def broker_log(spark, tmp_path, **settings):
     cloudpickle.register_pickle_by_value(fake_broker)
     spark.dataSource.register(fake_broker.FakeBroker)
     login = Login(fake_broker.USERNAME, fake_broker.PASSWORD)
-    return KafkaLog(spark, str(tmp_path / "broker"), "loans", login, connector=fake_broker.FakeBroker.name(), **settings)
+    connector = fake_broker.FakeBroker.name()
+    return KafkaLog(spark, str(tmp_path / "broker"), "loans", login, connector=connector, **settings)
 
 
 def test_a_hot_key_reaches_a_broker_in_order_and_in_bounded_waves(spark, tmp_path):

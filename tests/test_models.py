@@ -83,8 +83,9 @@ def test_a_model_learnt_from_one_outcome_scores_unseen_and_missing_inputs(spark)
 
 
 def test_a_model_learns_the_effect_of_each_of_a_thousand_regions(spark):
-    decided = spark.range(0, 100_000, 1, 2).select(*(F.lit(value).alias(name) for name, value in application().items()), "id")
-    decided = decided.withColumns({"region_code": (F.col("id") % 1000).cast("string"), "approved": F.col("id") % 2 == 0})
+    usual = {name: F.lit(value) for name, value in application().items()}
+    by_region = {"region_code": (F.col("id") % 1000).cast("string"), "approved": F.col("id") % 2 == 0}
+    decided = spark.range(0, 100_000, 1, 2).withColumns(usual | by_region)
     scored = as_pandas(predictions.score_approval(predictions.train_approval(decided), decided.where("id < 1000")))
     assert scored.probability[scored.approved].min() > 0.55 and scored.probability[~scored.approved].max() < 0.45
 

@@ -51,8 +51,9 @@ def test_growth_needs_the_calendar_month_before(spark):
 
 def test_rolling_windows_span_calendar_days_not_rows(spark):
     statuses = {0: "approved", 6: "rejected", 7: None, 28: "approved"}
-    rows = (application(event_time=plain(no * DAY), decision_status=own, region_code=None) for no, own in statuses.items())
-    found = portfolio.rolling_approval_rate(cleaned(spark, *rows)).selectExpr("day(event_date)", "* EXCEPT (event_date)")
+    rows = (application(event_time=plain(no * DAY), decision_status=own) for no, own in statuses.items())
+    found = portfolio.rolling_approval_rate(cleaned(spark, *(row | {"region_code": None} for row in rows)))
+    found = found.selectExpr("day(event_date)", "* EXCEPT (event_date)")
     expected = [(1, 1, 1, 1.0, 1.0), (7, 2, 2, 0.5, 0.5), (8, 2, 3, 0.0, 1 / 3), (29, 1, 3, 1.0, 1 / 3)]
     assert_rows(found, [(day, None, 1, *measures) for day, *measures in expected])
 
@@ -66,7 +67,8 @@ def test_a_score_on_the_cutoff_passes(spark):
 
 
 def test_stability_is_measured_against_the_first_month_and_850_shares_the_last_bin(spark):
-    rows = (application(event_time=time, credit_score=own) for time, own in ((JANUARY_END, 800), (FEBRUARY, 850), (APRIL, 799)))
+    scores = {JANUARY_END: 800, FEBRUARY: 850, APRIL: 799}
+    rows = (application(event_time=time, credit_score=score) for time, score in scores.items())
     found = portfolio.score_stability_index(cleaned(spark, *rows)).select("event_month", "baseline_month", "psi")
     moved = 2 * (1 / 6.5) * math.log(1.5 / 0.5)
     assert_rows(found, [("2025-01", "2025-01", 0.0), ("2025-02", "2025-01", 0.0), ("2025-04", "2025-01", moved)])
@@ -188,7 +190,7 @@ def test_each_application_rule_catches_its_own_case_and_no_null(spark):
         "review_skipped": {"decision_status": "manual_review", "employee_review_flag": None},
         "repeated_id": {"application_id": "sound"},
     }
-    rows = [application(f"{rule}{no}") | own for count, (rule, own) in enumerate(cases.items(), 1) for no in range(count)]
+    rows = [application(f"{count}/{no}") | own for count, own in enumerate(cases.values(), 1) for no in range(count)]
     rows += [application("sound", credit_score=None, approved_amount=1000.0), application("ok", requested_amount=None)]
     found = quality.rule_violations(samples.applications(spark, *rows))
     assert_rows(found, [(rule, count, count / 38) for count, rule in enumerate(cases, 1)])
@@ -209,14 +211,16 @@ def test_each_call_rule_catches_its_own_case_and_no_null(spark):
 
 def test_a_key_must_be_exactly_the_application_id(spark):
     keys = [b"loan_1", b"LOAN_1", b"", None]
-    rows = [message(no, event(), msg_key=key) for no, key in enumerate(keys)] + [message(8, event(None)), message(9, "{")]
+    rows = [message(no, event(), msg_key=key) for no, key in enumerate(keys)]
+    rows += [message(8, event(None)), message(9, "{")]
     assert_rows(quality.audit_message_keys(samples.messages(spark, *rows)), [("loans", 0, 4, 1, 2)])
 
 
 def test_a_trial_gains_loses_and_changes_csv_fields(spark):
     records = [("1.csv", no, 1, line) for no, line in enumerate(["header", ' a," t",unknown,"",,,, 5', "b,,,,,,,5"])]
     lines = spark.createDataFrame(records, "file_name string, line_no long, part_no int, line_text string")
-    found = trials.csv_impact(lines, schemas.CALL, TRIAL_CSV_OPTIONS).where("gained_count + lost_count + changed_count > 0")
+    found = trials.csv_impact(lines, schemas.CALL, TRIAL_CSV_OPTIONS)
+    found = found.where("gained_count + lost_count + changed_count > 0")
     assert_rows(found, [("call_id", 2, 0, 0, 1), ("client_id", 2, 0, 1, 0), ("duration_sec", 2, 1, 0, 0)])
 
 
@@ -224,5 +228,6 @@ def test_a_trial_time_format_is_read_to_the_letter(spark):
     both, gained, lost = ["Z"], [".120Z", "+03:00", ".001-00:30"], ["+03", "+0530"]
     neither = ["", "z", ".12Z", ".1234Z", "+25:00", "Z\n"]
     values = [event(submitted_at=f"2025-03-01T09:05:00{ending}") for ending in both + gained + lost + neither]
-    messages = samples.messages(spark, *map(message, range(20), [*values, event(submitted_at="2025-02-30T00:00:00Z"), ""]))
+    values += [event(submitted_at="2025-02-30T00:00:00Z"), ""]
+    messages = samples.messages(spark, *map(message, range(len(values)), values))
     assert_rows(trials.time_format_impact(messages, TRIAL_TIME_FORMAT), [("submitted_at", 13, 3, 2, 0)])

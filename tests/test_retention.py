@@ -17,7 +17,7 @@ TABLES = (retention.APPLICATIONS, retention.CALLS, retention.FLAT_ROWS)
 def test_only_customers_last_seen_before_the_cutoff_go_also_after_a_stop(spark, tmp_path):
     applied = [("cust_1", plain(-9)), ("cust_1", "never"), ("cust_2", plain(-9)), ("cust_3", None), (None, plain(-9))]
     called = [("client_1", plain(-1)), ("client_2", plain(0)), ("cust_1", plain(9)), (None, plain(-9))]
-    sent = [message(0, event(documents=[{}, {}]), -5), message(1, event(customer_id="cust_4"), -0.5), message(2, "{", -5)]
+    sent = map(message, range(3), [event(documents=[{}, {}]), event(customer_id="cust_4"), "{"], [-5, -0.5, -5])
     stored = (
         samples.applications(spark, *(application(customer_id=who, event_time=time) for who, time in applied)),
         samples.calls(spark, *(call(client_id=who, call_time=time) for who, time in called)),

@@ -61,7 +61,8 @@ def test_csv_fields_bind_by_position_and_the_header_is_ignored(spark, tmp_path):
 def test_reader_options_apply_alike_to_files_and_archives(spark, tmp_path):
     lines = ["header", ' a ," t ",unknown,"unknown","", , unknown , 5 ,true']
     archive = str(tmp_path / "lines.parquet")
-    spark.createDataFrame([("1.csv", no, line) for no, line in enumerate(lines, 1)], schemas.LINE).write.parquet(archive)
+    archived = spark.createDataFrame([("1.csv", no, line) for no, line in enumerate(lines, 1)], schemas.LINE)
+    archived.write.parquet(archive)
     for path in (archive, write_lines(tmp_path / "in" / "1.csv", *lines)):
         records = deliveries.read_csv_records(spark, path, schemas.CALL, TRIAL_CSV_OPTIONS)
         assert_rows(records, [("1.csv", "a", " t ", *[None] * 5, 5, True)])

@@ -212,10 +212,12 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, run, m
     seconds = [no * 28 * DAY for no in range(5)]
     values = (event(f"loan_{no}", submitted_at=iso(no), decision_status="manual_review") for no in seconds)
     run.send(*map(message, range(5), values, seconds))
-    run.land(samples.table([samples.call(f"{no}", call_time=samples.plain(no)) for no in seconds], schemas.CALL), "calls")
+    calls = (samples.call(f"call_{no}", call_time=samples.plain(no)) for no in seconds)
+    run.land(samples.table(calls, schemas.CALL), "calls")
     stream = partial(getattr(patterns, f"track_{name}"), max_messages=1)
     if name == "conversions":
-        stream = partial(stream, datasets.stream_parquet(spark, str(run.folder / "calls"), schemas.CALL), max_messages=2)
+        arriving = datasets.stream_parquet(spark, str(run.folder / "calls"), schemas.CALL)
+        stream = partial(stream, arriving, max_messages=2)
     opened, scan = Counter(), KeyedTable._scan
 
     def counting(table, version, is_wanted):

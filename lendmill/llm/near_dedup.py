@@ -6,9 +6,14 @@ No bucket is capped, and none is expanded into its pairs:
 2. Each member of a bucket is compared with its pivot, the member that meets most others in all its buckets.
    However large a group of near copies is, this joins it with a few comparisons per member.
 3. A bucket whose members now share a component can add nothing. The members of the others are searched exactly
-   by prefix filtering, for links between different components only.
+   by prefix filtering, for links between different components only. Where that leaves many candidates, a few
+   are tried first: each link found makes all other pairs between its two components needless.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,9 @@ from lendmill.operators.components import components
 from lendmill.operators.rows import hash_first
 from lendmill.scratch import materialize, settled
 
+# The exact search first tries so many partners for each shingle of a prefix, and so many times more in each next wave.
+_FIRST_PARTNERS, _WAVE_GROWTH = 32, 16
+
 
 def mark_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the least ``doc_id`` that links lead to, and whether a row is ``kept``.
@@ -44,9 +52,10 @@ def _decisions(documents: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = _colliding_sets(sketches, texts)
 
     labelled = nodes.select("node", "buckets", "digest", F.col("node").alias("label"))
-    labelled = _merged(labelled, _confirmed(_pivot_pairs(nodes), nodes, similarity))
-    remaining = _prefix_pairs(_unsettled(labelled, nodes), similarity)
-    labelled = _merged(labelled.select("digest", "label"), _confirmed(remaining, nodes, similarity))
+    merges = components(_confirmed(_pivot_pairs(nodes), nodes, similarity))
+    labelled = materialize(_relabelled(labelled, merges), "labels")
+    for merges in _remaining_merges(_prefixes(_unsettled(labelled, nodes), similarity), nodes, similarity):
+        labelled = materialize(_relabelled(labelled.select("digest", "label"), merges), "labels")
 
     # A set that met no other is a group by itself, and so is each document without words.
     alone, wordless = F.col("label").isNull(), F.col("n_shingles") == 0
@@ -102,10 +111,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     return both.where(is_similar("text", "other_text")).select("label", "other_label")
 
 
-def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
-    """Give all rows whose labels are linked one label."""
-    joined = labelled.join(components(links).withColumnRenamed("node", "label"), "label", "left")
-    return materialize(joined.withColumn("label", F.coalesce("component", "label")).drop("component"), "labels")
+def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Give all rows whose labels are in one component one label."""
+    joined = rows.join(merges.withColumnRenamed("node", "label"), "label", "left")
+    return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
 def _unsettled(labelled: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -146,38 +155,60 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from different components that the prefixes cannot rule out.
-
-    Only nodes outside a shingle's largest component look for partners, so a large group never meets itself.
-    """
-
-    def suffices(left: str, other_size: str) -> Column:
-        sizes = F.col("n_shingles") + F.col(other_size)
-        return F.col(left) * (100 + similarity.percent) >= similarity.percent * sizes
-
-    prefixes = _prefixes(nodes, similarity)
+def _remaining_merges(prefixes: DataFrame, nodes: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """Wave by wave, the components of labels that prove to be linked. The last wave tries every pair that is left."""
+    for wave in count():
+        hopeful = materialize(_hopeful(prefixes, similarity), "prefixes")
+        rows, pairs = hopeful.agg(F.count("*"), F.sum(F.expr("if(label != largest, crowd, 0)"))).first()
+        if not pairs:
+            return
+        one_in = math.ceil(pairs / (rows * _FIRST_PARTNERS * _WAVE_GROWTH**wave))
+        partners = hopeful.where(F.pmod(F.xxhash64("node", F.lit(wave)), one_in) == 0)
+        merges = components(_confirmed(_prefix_pairs(hopeful, partners, similarity), nodes, similarity))
+        yield merges
+        if one_in == 1:
+            return
+        prefixes = materialize(_relabelled(hopeful.select(*prefixes.columns), merges), "prefixes")
+
+
+def _hopeful(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefix rows that may yet link two components, with the ``crowd`` on their shingle and its ``largest``."""
     # The smaller set of a similar pair has enough shingles left for a partner of its own size.
-    as_smaller = F.when(suffices("left", "n_shingles"), F.col("n_shingles"))
+    as_smaller = F.when(_suffices("left", "n_shingles", similarity), F.col("n_shingles"))
     contested = (
         prefixes.groupBy("shingle", "label")
         .agg(F.count("*").alias("members"), F.min(as_smaller).alias("least_size"))
         .groupBy(*hash_first("shingle"))
         .agg(
             F.max(F.struct("members", "label"))["label"].alias("largest"),
+            F.sum("members").alias("crowd"),
             F.min("least_size").alias("least_size"),
             F.count("*").alias("labels"),
         )
         .where("labels > 1")
     )
-    hopeful = prefixes.join(contested, "shingle").where(suffices("left", "least_size"))
-    hopeful = materialize(hopeful.select(*prefixes.columns, "largest"), "prefixes")
-    partners = hopeful.drop("largest").toDF("shingle", "other", "other_label", "other_size", "other_left")
+    hopeful = prefixes.join(contested, "shingle").where(_suffices("left", "least_size", similarity))
+    return hopeful.select(*prefixes.columns, "largest", "crowd")
+
+
+def _prefix_pairs(hopeful: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that the prefixes cannot rule out.
+
+    Only nodes outside a shingle's largest component look for partners, so a large group never meets itself.
+    """
+    others = partners.selectExpr(
+        "shingle", "node AS other", "label AS other_label", "n_shingles AS other_size", "left AS other_left"
+    )
     return (
         hopeful.where("label != largest")
-        .join(partners, "shingle")
+        .join(others, "shingle")
         .where("other_label = largest OR other_label < label")
-        .where(suffices("left", "other_size") & suffices("other_left", "other_size"))
+        .where(_suffices("left", "other_size", similarity) & _suffices("other_left", "other_size", similarity))
         .select("node", "other", "label", "other_label")
         .distinct()
     )
+
+
+def _suffices(overlap: str, other_size: str, similarity: Similarity) -> Column:
+    sizes = F.col("n_shingles") + F.col(other_size)
+    return F.col(overlap).cast("long") * (100 + similarity.percent) >= similarity.percent * sizes

@@ -40,6 +40,14 @@ def around_the_threshold():
     return list(enumerate(chain + clouds))
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of texts each step compares."""
+    counts, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda *args: counts.append(args[0].count()) or confirmed(*args))
+    return counts
+
+
 def test_a_signature_is_the_minimum_under_each_circular_shift():
     first, shifts = minhash._permutations(0, 240)
     second = shifts[:, 0]
@@ -65,9 +73,7 @@ def test_exactly_three_quarters_is_similar_enough():
     assert Similarity().confirm(pa.array(texts[:1] * 2), pa.array(texts[1:])).to_pylist() == [True, False]
 
 
-def test_components_equal_those_of_all_pairs_and_large_groups_need_few_comparisons(spark, cluster_paths, monkeypatch):
-    compared, confirmed = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda *args: compared.append(args[0].count()) or confirmed(*args))
+def test_components_equal_those_of_all_pairs_and_large_groups_need_few_comparisons(spark, cluster_paths, compared):
     original, passage = words("hot", 120), prose("passage", 60)
     rows = around_the_threshold()
     rows += [(100 + no, edited(original, no, 2)) for no in range(200)] + [(300, " ".join(original))]
@@ -81,11 +87,25 @@ def test_prefix_filtering_alone_rules_out_no_link(spark):
     rows = around_the_threshold()
     labelled = [(no, no // 3, len(shingle_set(text)), text) for no, text in rows]
     nodes = spark.createDataFrame(labelled, "node long, label long, n_shingles long, text string").coalesce(2)
-    pairs = {tuple(sorted(row[:2])) for row in rows_of(near_dedup._prefix_pairs(nodes, Similarity()))}
+    hopeful = near_dedup._hopeful(near_dedup._prefixes(nodes, Similarity()), Similarity())
+    pairs = {tuple(sorted(row[:2])) for row in rows_of(near_dedup._prefix_pairs(hopeful, hopeful, Similarity()))}
     wanted = {(a, b) for a, b in links_of(rows) if a // 3 != b // 3}
     assert wanted and wanted <= pairs and all(a // 3 != b // 3 for a, b in pairs)
 
 
+def test_the_exact_search_joins_a_large_group_in_waves_without_trying_all_its_pairs(spark, compared):
+    rows = [(no, edited(words("cloud", 120), no, 1)) for no in range(1000)]
+    labelled = [(no, no, len(shingle_set(text)), text) for no, text in rows]
+    nodes = spark.createDataFrame(labelled, "node long, label long, n_shingles long, text string").coalesce(2)
+
+    labels = set(range(len(rows)))
+    for merges in near_dedup._remaining_merges(near_dedup._prefixes(nodes, Similarity()), nodes, Similarity()):
+        renamed = dict(rows_of(merges))
+        labels = {renamed.get(label, label) for label in labels}
+
+    assert len(labels) == 1 and sum(compared) < 60 * len(rows)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = words("long", 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a B"), (5, "A\tb\n"), (5, "A\tb\n"), (6, "a b c"), (None, "a b")]

@@ -28,7 +28,7 @@ def start_marts(history: DataFrame, output: str, chosen: Sequence[Mart] = MARTS)
     """Start the ``chosen`` marts below ``output`` afresh from the rows stored so far, and return them by name."""
     spark = history.sparkSession
     no_file = {"file_name": F.lit(None).cast("string"), "checksum": F.lit(None).cast(CHECKSUM_TYPE)}
-    keys = ["mart", *no_file, *(key for mart in chosen for key in mart.keys)]
+    keys = [*no_file, "mart", *(key for mart in chosen for key in mart.keys)]
     contributions = KeyedTable(spark, storage.child(output, _CONTRIBUTIONS), keys)
     contributions.replace(marts.joint_totals(applications.clean(history), chosen).withColumns(no_file))
 

@@ -28,8 +28,8 @@ _SLOTS, _HASHES = 1 << 15, 2
 # Coefficients shrink as if this many examples had shown no effect, which tames rare category values.
 _SHRINKAGE_EXAMPLES = 2
 
-# Every pass over the examples must lower the loss by this share.
-_TOLERANCE = 1e-4
+# The loss has settled by then. The optimiser's own test would spend twenty more passes on making sure.
+_PASSES = 25
 
 _MAX_DEVIATIONS = 4.0
 
@@ -54,7 +54,7 @@ def fit(featured: DataFrame, label: Column, family: str) -> PipelineModel:
     prior = featured.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS _label")
     with cached(union_all([observed, prior])) as examples:
         shrinkage = _HASHES * _SHRINKAGE_EXAMPLES / examples.count()
-        settings = {"regParam": shrinkage, "standardization": False, "tol": _TOLERANCE, **_COLUMNS}
+        settings = {"regParam": shrinkage, "standardization": False, "maxIter": _PASSES, **_COLUMNS}
         if family == "binomial":
             regression = LogisticRegression(**settings, **_CLASS_COLUMNS)
         else:

@@ -34,7 +34,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Every task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "4g",
+            # Most plans come again on other data, and nobody reads their descriptions.
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.ui.explainMode": "simple",
             # Every sort and aggregate clears a page of memory first, by default one of many megabytes.
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",

@@ -99,7 +99,8 @@ def write_parquet(
     """Replace a Parquet dataset and return its stored rows."""
     path = storage.child(folder, name)
     _replacing(rows, path, partition_by).option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = (f"`{column.replace('`', '``')}`" for column in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, single_file: bool = False) -> DataFrame:

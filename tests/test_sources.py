@@ -258,3 +258,10 @@ def test_credentials_come_from_the_environment_and_are_never_shown(monkeypatch):
     monkeypatch.setenv("SOME_PASSWORD", LOGIN.password)
     assert Login.from_environment("SOME") == LOGIN
     assert "slash" not in repr(LOGIN)
+
+
+def test_a_dataset_keeps_column_names_that_need_quoting(spark, tmp_path):
+    rows = spark.sql("VALUES (1, 2, 3)").toDF("month", "a.b", "c`d")
+    stored = datasets.write_parquet(rows, str(tmp_path), "odd", partition_by=["month"])
+    assert [row.asDict() for row in stored.collect()] == [{"month": 1, "a.b": 2, "c`d": 3}]
+    assert stored.columns == rows.columns

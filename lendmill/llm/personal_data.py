@@ -8,7 +8,7 @@ is linear in the text, also for one that would make a pattern search start over
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import product
@@ -25,18 +25,30 @@ type Span = tuple[str, int, int]
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
+# Ends the kind of a value that had to be cut out of a longer run of numbers.
+_IN_RUN = "_in_run"
+# How cards are printed: unbroken, as 4-6-5, or as four groups of four that are not part of a longer row of such.
+_CARD_LAYOUT = re.compile(
+    r"(?<![0-9])(?=[3-6])(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+    r"|(?<![0-9]-)[0-9]{4}(?:-[0-9]{4}){3}(?!-[0-9])"
+    r"|(?<!(?<![0-9-])[0-9]{4} )[0-9]{4}(?: [0-9]{4}){3}(?! [0-9]{4}(?![0-9-])))(?![0-9])"
+)
+_LONGEST_PHONE_NUMBER = 32
+
 
 @dataclass(frozen=True)
 class _Parser:
     """From an anchor, go left over the ``lead`` characters, read the ``shape`` from there and check what it holds.
 
-    If the shape has a group named ``value``, only that is personal data and the rest is its cue.
+    If the shape has a group named ``value``, only that is personal data and the rest is its cue. A shape may run on
+    into the next number and so fail the check. ``cut_out`` then finds the values within what was read.
     """
 
     anchors: tuple[str, ...]
     shape: re.Pattern
     lead: str = ""
     is_valid: Callable[[str], bool] = bool
+    cut_out: Callable[[str], Iterator[tuple[int, int]]] | None = None
 
 
 def _spelt(*choices: Iterable[str]) -> tuple[str, ...]:
@@ -67,6 +79,20 @@ def _is_phone_number(value: str) -> bool:
     return 9 <= len(_digits(value)) <= 15
 
 
+def _cards_within(run: str) -> Iterator[tuple[int, int]]:
+    """The valid cards among other numbers, such as an expiry date."""
+    return (match.span() for match in _CARD_LAYOUT.finditer(run) if _is_card_number(match[0]))
+
+
+def _leading_phone_number(run: str) -> Iterator[tuple[int, int]]:
+    """The longest beginning that ends at a space and is a phone number."""
+    head = run[: _LONGEST_PHONE_NUMBER + 1]
+    while head := head.rpartition(" ")[0].rstrip(" ().-"):
+        if _is_phone_number(head):
+            yield 0, len(head)
+            return
+
+
 def _is_account_number(value: str) -> bool:
     """Plain digits, or an IBAN with right check digits."""
     plain = value.replace(" ", "")
@@ -94,8 +120,14 @@ _PARSERS = {
         _spelt(string.digits, ("", " ", "-"), string.digits),
         re.compile(r"[0-9](?:[ -]?[0-9])++"),
         is_valid=_is_card_number,
+        cut_out=_cards_within,
+    ),
+    "phone": _Parser(
+        _spelt("+", string.digits),
+        re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
+        is_valid=_is_phone_number,
+        cut_out=_leading_phone_number,
     ),
-    "phone": _Parser(_spelt("+", string.digits), re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), is_valid=_is_phone_number),
     "login": _Parser(("://",), re.compile(r"://(?P<value>[^\s/?#@:]{1,256}:[^\s/?#@]{1,256})@")),
     "address": _Parser(
         _cues("address", "lives at", "ship to"),
@@ -119,14 +151,15 @@ _PARSERS = {
     ),
 }
 
-KINDS = tuple(_PARSERS)
+KINDS = (*_PARSERS, *(kind + _IN_RUN for kind, parser in _PARSERS.items() if parser.cut_out))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add the ``spans`` of personal data: ``kind``, ``start`` and ``end``, in code points and without the end.
 
     Spans are ordered as in ``KINDS``, then by start. Those of one kind are the leftmost that do not overlap, and
-    a value that fails its check is not searched again for a shorter one. Spans of different kinds may overlap.
+    a value that fails its check gives none of that kind. A card or phone number that touches other numbers is
+    cut out of them as a ``card_in_run`` or ``phone_in_run``. Spans of different kinds may overlap.
     Each row is read alone and whole; a null or empty text has no spans.
     """
     find = batch_function(documents.sparkSession, _found, "array<struct<kind string, start int, end int>>")
@@ -152,6 +185,9 @@ def spans_in(text: str) -> list[Span]:
                 read_up_to[kind], value = match.end(), match.lastgroup or 0
                 if parser.is_valid(match[value]):
                     found[kind].append((kind, *match.span(value)))
+                elif parser.cut_out:
+                    inner = kind + _IN_RUN
+                    found[inner] += [(inner, start + first, start + end) for first, end in parser.cut_out(match[0])]
     return [span for spans in found.values() for span in spans]
 
 
@@ -181,6 +217,6 @@ def _mask(text: str) -> str | None:
     parts, done = [], 0
     for kind, start, end in sorted(spans_in(text), key=lambda span: (span[1], -span[2])):
         if start >= done:
-            parts += [text[done:start], f"<{kind.upper()}>"]
+            parts += [text[done:start], f"<{kind.removesuffix(_IN_RUN).upper()}>"]
         done = max(done, end)
     return "".join(parts) + text[done:] if parts else None

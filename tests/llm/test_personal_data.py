@@ -47,7 +47,36 @@ def by_patterns(text):
 @settings(max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=4, max_size=30).map("".join))
 def test_anchors_find_exactly_what_a_pattern_search_finds(text):
-    assert spans_in(text) == by_patterns(text)
+    spans, expected = spans_in(text), by_patterns(text)
+    assert spans[: len(expected)] == expected
+    for kind, start, end in spans[len(expected) :]:
+        assert kind in ("card_in_run", "phone_in_run")
+        pattern, is_valid = PATTERNS[kind.removesuffix("_in_run")]
+        refused = [match for match in re.finditer(pattern, text) if not is_valid(match[0])]
+        assert re.fullmatch(pattern, text[start:end]) and is_valid(text[start:end])
+        assert any(match.start() <= start and end <= match.end() for match in refused)
+
+
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        (f"card {CARD} 12/31", {"card_in_run": CARD}),
+        ("order 7 4111-1111-1111-1111 2031", {"card_in_run": "4111-1111-1111-1111"}),
+        ("10.0.0.1 4111111111111111", {"ip": "10.0.0.1", "card_in_run": "4111111111111111"}),
+        ("+1 (555) 555-0100. 10.20.30.40", {"ip": "10.20.30.40", "phone_in_run": "+1 (555) 555-0100"}),
+        # Where a phone number might go on, it is taken to: too long a span leaks nothing.
+        (f"+1 (555) 555-0100 {CARD}", {"card_in_run": CARD, "phone_in_run": "+1 (555) 555-0100 4111"}),
+        (f"readings 5000 {CARD} 5002", {}),
+        ("4111 1111 1111 1112 12/31 and +12345678901234567890 5", {}),
+    ],
+)
+def test_a_number_that_touches_others_is_cut_out_of_them(text, values):
+    assert [(kind, text[start:end]) for kind, start, end in spans_in(text)] == list(values.items())
+
+
+def test_a_number_that_touches_others_gets_the_usual_mask(spark):
+    masked = mask_personal_data(frame(spark, [(1, f"+1 555 555 0100 10.20.30.40 paid by {CARD} 12/31")]))
+    assert_rows(masked, [(1, "<PHONE> <IP> paid by <CARD> 12/31")])
 
 
 @pytest.mark.parametrize(
@@ -69,7 +98,7 @@ def test_harmless_text_is_left_alone():
     assert spans_in(text + " https://host.test:80/a address 5 problems") == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", "+1", "1 ", "@a.", "://", "token=", "0" * 5000 + "."])
+@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", "+1", "1 ", "@a.", "://", "token=", "4111 ", "0" * 5000 + "."])
 def test_a_very_long_run_takes_linear_time(unit):
     started = time.process_time()
     spans_in(unit * (100_000 // len(unit)) + "@")

@@ -1,7 +1,8 @@
 """Packing documents into training sequences: lay all their tokens end to end and cut at a fixed length.
 
 The first pass tokenizes each partition and counts along within it. A prefix sum over the partitions' totals says
-where each begins, and the second pass cuts. No text or token is shuffled, and only the last sequence is not full.
+where each begins, and the second pass cuts. Only the last sequence is not full. No text or token is shuffled as long
+as those sums, one per partition, are small enough to be broadcast.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lendmill.llm.documents import bind, text_or_empty
 from lendmill.llm.tasks import Batches, map_batches, running_offsets, share_vocabulary
 from lendmill.llm.token_ids import ID_BYTES, encoder_for, pack_ids
+from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -43,8 +45,7 @@ def pack_documents(
 
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     base = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    # One row per input partition.
-    placed = tokens.join(F.broadcast(totals.select("part", base.alias("base"))), "part")
+    placed = look_up(tokens, materialize(totals.select("part", base.alias("base")), "bases"), ["part"])
     pieces = bind(F.col("ids"), lambda ids: _pieces(ids, F.col("base") + F.col("before"), sequence_tokens))
     return placed.select("doc_id", "doc_tokens", F.inline(pieces))
 

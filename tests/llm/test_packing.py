@@ -44,7 +44,9 @@ def test_the_faster_encoder_is_used_and_agrees_on_every_character_that_it_is_giv
     assert list(map(unpack_ids, encoder.encode(pa.array(texts)).to_pylist())) == list(map(ids_of, texts))
 
 
-def test_the_sequences_hold_every_document_once_also_of_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_the_sequences_hold_every_document_once_also_of_odd_rows(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     rows = [(no, prose(no, no * 3)) for no in range(30)] + [(30, prose(30, 50_000))]
     rows += [(31, None), (32, ""), (None, "no id"), (33, "twice"), (33, "twice"), (33, "same id")]
     documents = with_clashing_columns(frame(spark, rows, partitions=5), "ids", "start", "offset")

@@ -1,13 +1,20 @@
-"""Run one corpus operator with its production settings and store its result."""
+"""Run one corpus operator: as a job from a table to a new one, or as a report on a folder of corpus tables."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import storage
 from lendmill.llm import queries
+from lendmill.llm.jobs import JOBS
 from lendmill.session import build_session
 from lendmill.sources.datasets import write_parquet
 
+type Operation = Callable[..., DataFrame]
+
 _QUERIES = (
     queries.toxicity,
     queries.url_filter,
@@ -23,18 +30,55 @@ _QUERIES = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Replace the dataset named after the operator below ``--output``."""
+    """Run the job or report that the command line names, and print how many rows it stored."""
     parser = argparse.ArgumentParser(prog="python -m lendmill.llm", description=__doc__)
-    operators = parser.add_subparsers(dest="name", required=True, metavar="OPERATOR")
+    commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
+    for job in JOBS:
+        _describe_job(commands.add_parser(_dashed(job.__name__), help=job.__doc__, description=job.__doc__), job)
     for query in _QUERIES:
-        operator = operators.add_parser(query.__name__, help=query.__doc__.replace("``", ""))
-        operator.add_argument("--data", required=True, metavar="PATH", help="the folder with the corpus tables")
-        operator.add_argument("--output", required=True, metavar="PATH", help="the folder to write to")
-        operator.set_defaults(query=query)
+        report = commands.add_parser(query.__name__, help="Report: " + query.__doc__.replace("``", ""))
+        report.add_argument("--data", required=True, metavar="PATH", help="the folder with the corpus tables")
+        report.add_argument("--output", required=True, metavar="PATH", help="the folder to write to")
+        report.set_defaults(run=partial(_run_report, query))
     args = parser.parse_args(argv)
-    spark = build_session(f"lendmill {args.name}")
+    stored = args.run(build_session(f"lendmill {args.name}"), args)
+    print(f"{args.name}: {stored.count()} rows")
+
+
+def _describe_job(command: argparse.ArgumentParser, job: Operation) -> None:
+    command.add_argument("--input", required=True, metavar="PATH", help="the Parquet table to read")
+    command.add_argument("--output", required=True, metavar="PATH", help="the table to create; it must not exist")
+    for option in _options(job):
+        flag = f"--{_dashed(option.name)}"
+        if option.default is option.empty:
+            command.add_argument(flag, required=True, metavar="PATH")
+        else:
+            command.add_argument(flag, type=option.annotation, default=option.default, help="default: %(default)s")
+    command.set_defaults(run=partial(_run_job, job))
+
+
+def _run_job(job: Operation, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    storage.require_apart(spark, args.input, args.output)
+    if storage.exists(spark, args.output):
+        raise FileExistsError(f"{args.output} exists already")
+    given = ((option.annotation, getattr(args, option.name)) for option in _options(job))
+    settings = [spark.read.parquet(value) if kind is DataFrame else value for kind, value in given]
+    job(spark.read.parquet(args.input), *settings).write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
+def _run_report(query: Operation, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the dataset named after the report below ``--output``."""
     storage.require_apart(spark, args.data, storage.child(args.output, args.name))
-    print(f"{args.name}: {write_parquet(args.query(spark, args.data), args.output, args.name).count()} rows")
+    return write_parquet(query(spark, args.data), args.output, args.name)
+
+
+def _options(job: Operation) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")
 
 
 if __name__ == "__main__":

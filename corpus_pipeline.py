@@ -1,20 +1,25 @@
 """From raw documents to packed training sequences: drop toxic texts and copies, mask personal data, then pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
-All but the last return the columns that they were given. No stage fails on nulls, repeated rows or an empty table.
+All but the last return the columns that they were given, whatever their names. Every stage reads texts of any length
+whole, passes nulls in other columns through, and turns an empty table into an empty one.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill import storage
 from lendmill.llm import queries
 from lendmill.llm.exact_dedup import drop_exact_copies
 from lendmill.llm.near_dedup import drop_near_copies
 from lendmill.llm.personal_data import mask_personal_data
 from lendmill.llm.tables import read_table
-from lendmill.scratch import materialize, settled
+from lendmill.scratch import materialize, settled, short_lived
 from lendmill.session import build_session
 from lendmill.sources.datasets import write_parquet
 
@@ -66,13 +71,40 @@ def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     return last(docs.sparkSession, docs, sf_dir)
 
 
+def run_resumably(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but the stages' results stay in ``folder`` and a rerun goes on after the last that was finished.
+
+    A finished stage leaves the receipt ``<stage>.json``, which names its ``dataset`` and counts its ``rows``.
+    A folder that was started from another corpus is refused. The corpus must not change between the attempts.
+    """
+    storage.require_apart(spark, data_dir, folder)
+    corpus, docs = storage.qualified(spark, data_dir), read_table(spark, data_dir, "documents")
+    if (started_from := storage.pinned(spark, storage.child(folder, "corpus.json"), lambda: corpus)) != corpus:
+        raise ValueError(f"{folder} holds the stages of {started_from}, not those of {corpus}")
+
+    def attempt(name: str, stage: Callable[..., DataFrame], given: DataFrame) -> dict:
+        dataset = f"{name}-{uuid4().hex}"
+        with short_lived(spark):
+            return {"dataset": dataset, "rows": write_parquet(stage(spark, given, data_dir), folder, dataset).count()}
+
+    for name, stage in STAGES:
+        receipt = storage.pinned(spark, storage.child(folder, f"{name}.json"), partial(attempt, name, stage, docs))
+        docs = spark.read.parquet(storage.child(folder, receipt["dataset"]))
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder below which the dataset 'pieces' is replaced")
+    parser.add_argument("--stages", metavar="PATH", help="keep every stage's result here, and resume from what is here")
     args = parser.parse_args()
-    write_parquet(run(build_session("corpus pipeline"), args.data), args.output, "pieces")
+    spark = build_session("corpus pipeline")
+    for source in filter(None, (args.data, args.stages)):
+        storage.require_apart(spark, source, storage.child(args.output, "pieces"))
+    pieces = run_resumably(spark, args.data, args.stages) if args.stages else run(spark, args.data)
+    write_parquet(pieces, args.output, "pieces")
 
 
 if __name__ == "__main__":

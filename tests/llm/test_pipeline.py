@@ -1,12 +1,16 @@
 """The whole pipeline on a corpus with one planted case per stage. The insults and the address are made up."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lendmill.llm.token_ids import unpack_ids
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import CLASHING, edited, frame
+from tests.llm.corpus import CLASHING, edited, frame, with_clashing_columns, without_clashing_columns
 from tests.llm.test_packing import ids_of
 from tests.llm.test_toxicity import text_of
 
@@ -52,3 +56,48 @@ def test_an_empty_corpus_gives_no_piece(spark, tmp_path):
 def test_masking_counts_the_characters_anew(spark):
     masked = corpus_pipeline.mask(spark, frame(spark, [(1, "é 10.0.0.1"), (2, None)]), "unused")
     assert_rows(masked, [(1, "é <IP>", 6), (2, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [None, 1, 2, 3, 3, 4, 5]),
+        ("exact_dedup", [None, 2, 4, 5]),
+        ("near_dedup", [None, 1, 2, 3, 5]),
+        ("personal_data", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_cleaning_stage_has_a_defined_result_for_odd_rows(spark, tmp_path, name, kept):
+    texts = {None: "no id", 1: None, 2: "", 3: "a tie", 4: "a tie", 5: text_of(5, toxic=False, length=100_000)}
+    docs = frame(spark, [*texts.items(), (3, texts[3])]).withColumn("n_chars", F.lit(None).cast("long"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+
+    result = without_clashing_columns(stage(spark, with_clashing_columns(docs), write_corpus(tmp_path, [], {})))
+
+    assert result.column_names == docs.columns
+    assert_rows(result.drop_columns("n_chars"), [(no, texts[no]) for no in kept])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path_factory, monkeypatch):
+    corpus, other = (write_corpus(tmp_path_factory.mktemp("corpus"), [(1, "a"), (2, "b")], {}) for _ in range(2))
+    folder, started = tmp_path_factory.mktemp("stages"), []
+
+    def first(_spark, docs, _data_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(_spark, docs, _data_dir):
+        started.append("second")
+        if started.count("second") == 1:
+            raise InterruptedError
+        return docs.select("doc_id", "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, corpus, str(folder))
+
+    assert_rows(corpus_pipeline.run_resumably(spark, corpus, str(folder)), [(2, "b")])
+    assert started == ["first", "second", "second"]
+    assert json.loads((folder / "first.json").read_text())["rows"] == 1
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, other, str(folder))

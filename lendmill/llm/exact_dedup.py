@@ -35,6 +35,9 @@ def mark_exact_copies(
     The greatest ``doc_id`` of a group stays; a null id is less than any other. A null text counts as empty.
     Rows equal in id and text all count towards ``group_size`` and get the same result. Between different
     spellings under one id, their hash decides.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
     """
     return with_results(documents, _decisions(documents, normalise, block_bytes), document_key())
 

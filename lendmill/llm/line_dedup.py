@@ -23,6 +23,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     Windows of only blank lines and texts shorter than a window stay. A null text stays null and has no lines;
     an empty one has one. Rows equal in id and text are one document and get the same result. Different texts
     under one id are ordered by their hash.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
     """
     name = spare_name()
     repeats = _later_windows(documents, window_lines).withColumnRenamed("starts", name)

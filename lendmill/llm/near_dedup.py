@@ -35,6 +35,9 @@ def mark_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     shingle is one shingle. A null or blank text has none and is linked with nothing. A null id is greater than
     any other. Rows equal in id and text get the same result; between different texts under one id, their hash
     decides.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
     """
     return with_results(documents, _decisions(documents, similarity), document_key())
 

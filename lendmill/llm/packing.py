@@ -33,7 +33,8 @@ def pack_documents(
     Documents follow each other in the order of the input's partitions and rows.
 
     Every row is packed, also a repeated one or one without an id. A null text counts as empty and gives only
-    ``end_id``. Columns other than ``doc_id`` and ``text`` are ignored.
+    ``end_id``, and a long one fills as many sequences as it needs. An empty table gives no piece. Columns other
+    than ``doc_id`` and ``text`` are ignored, whatever their names.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")

@@ -160,7 +160,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Spans are ordered as in ``KINDS``, then by start. Those of one kind are the leftmost that do not overlap, and
     a value that fails its check gives none of that kind. A card or phone number that touches other numbers is
     cut out of them as a ``card_in_run`` or ``phone_in_run``. Spans of different kinds may overlap.
-    Each row is read alone and whole; a null or empty text has no spans.
+    Each row is read alone, also a repeated one or one without an id; a null or empty text has no spans.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
     """
     find = batch_function(documents.sparkSession, _found, "array<struct<kind string, start int, end int>>")
     return computed_once(documents, "spans", find(F.make_valid_utf8("text")))

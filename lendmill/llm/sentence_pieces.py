@@ -32,6 +32,9 @@ def encode_n_best(documents: DataFrame, model: str, n_best: int = 3) -> DataFram
     ``model`` is the path of the model file. A text with fewer segmentations gives fewer rows, and a null or empty
     one gives one row without ids. Characters that no piece spells become byte pieces, or the unknown piece if the
     model has none. Each row is encoded alone, and the order of equal scores depends on nothing but its text.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

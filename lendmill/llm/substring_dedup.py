@@ -38,6 +38,9 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. Rows with the same id take nothing from each other, nor does a
     document from itself. A row without an id neither loses nor takes anything.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
     """
     doc_id, name = F.col("doc_id").cast("long"), spare_name()
     texts = documents.select(doc_id.alias("doc_id"), "text").dropna()

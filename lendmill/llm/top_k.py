@@ -51,6 +51,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, b
 
     A row takes no part if its id, its vector or a component is null, or if it is so long that a score might not
     fit in 64 bits. Shorter vectors are padded with zeros. Of rows with the same id, the greatest vector counts.
+    A query with fewer than ``k`` candidates gets them all, and an empty input gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -76,7 +76,10 @@ class ToxicityModel:
         """Add the probability that the whole ``text`` is toxic, ``score``, its ``toxic_windows``, and ``predicted``.
 
         That is 1 from a score of one half. Nothing but the text counts, and each row is judged alone. A null or
-        empty text scores like one in which nothing was found.
+        empty text scores like one in which nothing was found, and repeated rows score alike.
+
+        Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
+        unless an added one has their name and replaces them.
         """
         judge = batch_function(documents.sparkSession, self._judge, "score double, predicted int, toxic_windows long")
         return with_fields(documents, judge(_readable_text()))

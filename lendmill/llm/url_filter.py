@@ -29,7 +29,9 @@ def judge_urls(
     A rule has a ``host``, a ``path`` and a ``verdict``. It fits its host and all subdomains if the URL's path
     starts with its own. The longest rule wins, then the one with the longer host; without one, ``default`` holds.
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path on to ``?``
-    or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged alone.
+    or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged alone, also a repeated one,
+    and a URL of any length is read whole. An empty table stays empty. Other columns pass through, null or not,
+    unless an added one has their name and replaces them.
 
     Rules without a host or a known verdict are ignored, a null path fits every path, and a rule that is given
     with both verdicts blocks. Pages are not shuffled: each executor maps one index of the rules into memory. Only

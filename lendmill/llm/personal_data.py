@@ -1,8 +1,8 @@
 """Finding and masking personal data.
 
-One Aho-Corasick pass over a text finds anchors: at-signs, pairs of digits, URL schemes and cue words. A small parser
-then grows each anchor to the boundaries of its value and validates it. Nothing is tried anywhere else, so the time
-is linear in the text, also for one that would make a pattern search start over at every character.
+One Aho-Corasick pass over a text finds anchors: at-signs, pairs of digits, beginnings of IBANs, URL schemes and cue
+words. A small parser then grows each anchor to the boundaries of its value and validates it. Nothing is tried anywhere
+else, so the time is linear in the text, also for one that would make a pattern search start over at every character.
 """
 
 import re
@@ -10,7 +10,7 @@ import string
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import product
 
 import ahocorasick
@@ -33,7 +33,8 @@ _CARD_LAYOUT = re.compile(
     r"|(?<![0-9]-)[0-9]{4}(?:-[0-9]{4}){3}(?!-[0-9])"
     r"|(?<!(?<![0-9-])[0-9]{4} )[0-9]{4}(?: [0-9]{4}){3}(?! [0-9]{4}(?![0-9-])))(?![0-9])"
 )
-_LONGEST_PHONE_NUMBER = 32
+# In characters as printed, with their spaces.
+_LONGEST_PHONE_NUMBER, _LONGEST_IBAN = 32, 42
 
 
 @dataclass(frozen=True)
@@ -84,19 +85,20 @@ def _cards_within(run: str) -> Iterator[tuple[int, int]]:
     return (match.span() for match in _CARD_LAYOUT.finditer(run) if _is_card_number(match[0]))
 
 
-def _leading_phone_number(run: str) -> Iterator[tuple[int, int]]:
-    """The longest beginning that ends at a space and is a phone number."""
-    head = run[: _LONGEST_PHONE_NUMBER + 1]
+def _valid_beginning(is_valid: Callable[[str], bool], longest: int, run: str) -> Iterator[tuple[int, int]]:
+    """The longest beginning that ends at a space and passes the check."""
+    head = run[: longest + 1]
     while head := head.rpartition(" ")[0].rstrip(" ().-"):
-        if _is_phone_number(head):
+        if is_valid(head):
             yield 0, len(head)
             return
 
 
 def _is_account_number(value: str) -> bool:
-    """Plain digits, or an IBAN with right check digits."""
+    """Plain digits, or an IBAN of 15 to 34 signs with right check digits."""
     plain = value.replace(" ", "")
-    return plain.isdigit() or int("".join(str(int(sign, 36)) for sign in plain[4:] + plain[:4])) % 97 == 1
+    remainder = int("".join(str(int(sign, 36)) for sign in plain[4:] + plain[:4])) % 97
+    return plain.isdigit() or (15 <= len(plain) <= 34 and remainder == 1)
 
 
 def _is_secret(value: str) -> bool:
@@ -126,7 +128,7 @@ _PARSERS = {
         _spelt("+", string.digits),
         re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
         is_valid=_is_phone_number,
-        cut_out=_leading_phone_number,
+        cut_out=partial(_valid_beginning, _is_phone_number, _LONGEST_PHONE_NUMBER),
     ),
     "login": _Parser(("://",), re.compile(r"://(?P<value>[^\s/?#@:]{1,256}:[^\s/?#@]{1,256})@")),
     "address": _Parser(
@@ -137,12 +139,13 @@ _PARSERS = {
         ),
     ),
     "account": _Parser(
-        _cues("iban", "account", "acct"),
+        _cues("iban", "account", "acct") + _spelt(string.ascii_uppercase, string.ascii_uppercase, string.digits),
         re.compile(
-            r"\b(?i:iban|account|acct)\.?(?i: number| no\.?)?[ :#=]{1,4}"
+            r"\b(?:(?i:(?:iban|account|acct)\.?(?: number| no\.?)?(?: is)?)[\s:#=]{1,4}|(?=[A-Z]))"
             r"(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{6,20})\b"
         ),
         is_valid=_is_account_number,
+        cut_out=partial(_valid_beginning, _is_account_number, _LONGEST_IBAN),
     ),
     "secret": _Parser(
         _cues("password", "secret", "token", "api_key"),
@@ -158,8 +161,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add the ``spans`` of personal data: ``kind``, ``start`` and ``end``, in code points and without the end.
 
     Spans are ordered as in ``KINDS``, then by start. Those of one kind are the leftmost that do not overlap, and
-    a value that fails its check gives none of that kind. A card or phone number that touches other numbers is
-    cut out of them as a ``card_in_run`` or ``phone_in_run``. Spans of different kinds may overlap.
+    a value that fails its check gives none of that kind. A card, phone number or IBAN that touches other numbers
+    or capitals is cut out of them as a ``card_in_run``, ``phone_in_run`` or ``account_in_run``. A plain account
+    number needs a cue word, but an IBAN only its check digits. Spans of different kinds may overlap.
     Each row is read alone, also a repeated one or one without an id; a null or empty text has no spans.
 
     Texts of any length are read whole, and an empty table stays empty. Other columns pass through, null or not,
@@ -189,8 +193,8 @@ def spans_in(text: str) -> list[Span]:
                 if parser.is_valid(match[value]):
                     found[kind].append((kind, *match.span(value)))
                 elif parser.cut_out:
-                    inner = kind + _IN_RUN
-                    found[inner] += [(inner, start + first, start + end) for first, end in parser.cut_out(match[0])]
+                    inner, base = kind + _IN_RUN, match.start(value)
+                    found[inner] += [(inner, base + first, base + end) for first, end in parser.cut_out(match[value])]
     return [span for spans in found.values() for span in spans]
 
 

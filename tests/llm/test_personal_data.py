@@ -86,6 +86,8 @@ def test_a_number_that_touches_others_gets_the_usual_mask(spark):
         ("Ship to 12 Old Mill Road, please", "address", "12 Old Mill Road"),
         ("IBAN: DE89 3704 0044 0532 0130 00.", "account", "DE89 3704 0044 0532 0130 00"),
         ("my account no. 12345678", "account", "12345678"),
+        ("my account number is 12345678.", "account", "12345678"),
+        ("Account:\r\n12345678", "account", "12345678"),
         ('ACCESS_TOKEN = "abc123def456"', "secret", "abc123def456"),
     ],
 )
@@ -93,12 +95,42 @@ def test_a_cue_marks_only_the_value_after_it(text, kind, value):
     assert [(found, text[start:end]) for found, start, end in spans_in(text)] == [(kind, value)]
 
 
+@st.composite
+def ibans(draw):
+    """An IBAN of any allowed length with right check digits, unbroken or in groups of four."""
+    account = draw(st.text("0123456789AZ", min_size=11, max_size=30))
+    check = 98 - int(f"{account}ZZ00".replace("A", "10").replace("Z", "35")) % 97
+    return draw(st.sampled_from(["", " "])).join(re.findall(".{1,4}", f"ZZ{check:02}{account}"))
+
+
+@settings(max_examples=500)
+@given(
+    st.sampled_from(["", "pay to ", "IBAN ", "IBAN:\n", "my account is "]),
+    ibans(),
+    st.sampled_from(["", ".", " today", " EUR", " 2031", " BIC TESTZZ22", " TESTZZ22", " 12 34"]),
+)
+def test_an_iban_is_covered_whatever_stands_around_it(before, iban, after):
+    accounts = [(start, end) for kind, start, end in spans_in(before + iban + after) if kind.startswith("account")]
+    assert accounts and accounts[0][0] == len(before) and accounts[0][1] >= len(before + iban)
+
+
+def test_the_word_after_an_iban_is_not_part_of_it():
+    assert spans_in("IBAN BE68 5390 0754 7034 BIC TESTZZ22") == [("account_in_run", 5, 24)]
+
+
+@pytest.mark.parametrize("text", ["order 12345678", "BE69 5390 0754 7034 BIC", "partBE68539007547034", "flight ZZ1234"])
+def test_without_a_cue_only_a_whole_valid_iban_is_an_account(text):
+    assert spans_in(text) == []
+
+
 def test_harmless_text_is_left_alone():
     text = "IBAN DE88 3704 0044 0532 0130 00; take into account 12 cases; the secret: patience, version 1.2.3, a@b"
     assert spans_in(text + " https://host.test:80/a address 5 problems") == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", "+1", "1 ", "@a.", "://", "token=", "4111 ", "0" * 5000 + "."])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "a@", "1.", "+1", "1 ", "@a.", "://", "token=", "4111 ", "ZZ11", "ZZ11 ", "0" * 5000 + "."]
+)
 def test_a_very_long_run_takes_linear_time(unit):
     started = time.process_time()
     spans_in(unit * (100_000 // len(unit)) + "@")

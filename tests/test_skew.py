@@ -152,7 +152,16 @@ def test_extended_bursts_equal_a_walk_through_all_events(spark, seed):
 
     earlier = marks(sent[:300])
     known = materialize(bursts.find(earlier), "known")
-    fresh, replaced = bursts.extend(known, earlier, marks(sent[300:]))
+
+    # Both fetch no more than they must, so that a mark which is needed but not asked for is missed.
+    def marks_during(spans):
+        asked = spans.selectExpr("customer_id AS owner", "first_at AS since", "last_at AS until")
+        return earlier.join(asked, F.expr("customer_id = owner AND last_at BETWEEN since AND until"), "left_semi")
+
+    def marks_of(applications):
+        return earlier.join(applications, "application_id", "left_semi")
+
+    fresh, replaced = bursts.extend(known, marks(sent[300:]), marks_during, marks_of)
     found = known.join(replaced, bursts.KEY, "left_anti").unionByName(fresh)
 
     walked = []

@@ -1,5 +1,6 @@
 """Cutting numbered rows, such as messages or lines, into consecutive slices of bounded size."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,6 +66,11 @@ class Slicing:
         return rows.withColumn(_RANGE, quotient - (position % self._range_size() < 0).cast("long"))
 
 
+def rows_per_slice(rows: int, slices: int) -> int:
+    """A ``max_rows`` that cuts so many rows into no more than so many slices of about equal size."""
+    return math.ceil(rows / slices * _RANGES_PER_SLICE / (_RANGES_PER_SLICE - 1))
+
+
 def slice_count(plan: DataFrame) -> int:
     """How many slices a plan has."""
     return plan.agg(F.zeroifnull(F.max(_SLICE) + 1)).first()[0]

@@ -322,7 +322,7 @@ def stream_call_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
         calls = datasets.stream_parquet(spark, tables.location(spark, data_dir, "calls"), schemas.CALL)
         patterns.track_conversions(calls, messages, checkpoint, output)
 
-    return patterns.read_results(spark, tables.drained(spark, data_dir, match))
+    return patterns.read_results(spark, tables.drained(spark, data_dir, match, fetch_messages=None))
 
 
 STREAM_CALL_CONVERSIONS_SQL = f"""

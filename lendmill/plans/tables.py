@@ -20,7 +20,7 @@ from lendmill.operators import events
 from lendmill.operators.applications import clean
 from lendmill.scratch import scratch_folder, scratch_paths
 from lendmill.sources import datasets, deliveries
-from lendmill.sources.message_log import StoredLog
+from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, StoredLog
 
 
 def location(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -82,10 +82,18 @@ def unpacked_files(spark: SparkSession, data_dir: str, archive: str, headed: boo
     return folder
 
 
-def drained(spark: SparkSession, data_dir: str, stream: Callable[[DataFrame, str, str], None]) -> str:
-    """Run a stream over the log where it lies, with its default batch size, and return its output folder."""
+def drained(
+    spark: SparkSession,
+    data_dir: str,
+    stream: Callable[[DataFrame, str, str], None],
+    fetch_messages: int | None = DEFAULT_BATCH_MESSAGES,
+) -> str:
+    """Run a stream over the log where it lies, with its default batch size, and return its output folder.
+
+    A stream that sizes its batches by the backlog has to see all of it, so it takes no ``fetch_messages``.
+    """
     checkpoint, output = scratch_paths(spark, "checkpoint", "output")
-    stream(message_log(spark, data_dir).stream(checkpoint), checkpoint, output)
+    stream(message_log(spark, data_dir).stream(checkpoint, max_messages=fetch_messages), checkpoint, output)
     return output
 
 

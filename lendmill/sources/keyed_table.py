@@ -26,12 +26,18 @@ _DEFAULT_BUCKETS, _DEFAULT_PART_HOURS = "256", "168"
 # Ids are given out in order. Those that differ only in so many last characters share a bucket, so a batch meets few.
 _NEIGHBOUR_CHARACTERS = 4
 
+# A part that has been appended to so often is written anew in one piece, which keeps its files few.
+_MAX_APPENDS = 16
+
 _PART = "part_no"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """``grain`` is the seconds in a part or else the number of buckets. ``folders`` says where each part lies."""
+    """``grain`` is the seconds in a part or else the number of buckets. ``folders`` says where each part lies.
+
+    A part that was appended to has further rows in its ``earlier`` folders.
+    """
 
     keys: list[str]
     time_column: str | None
@@ -39,6 +45,13 @@ class _Version:
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     batch_no: int = -1
+    earlier: dict[str, list[str]] = field(default_factory=dict)
+
+    def without(self, parts: set[int], batch_no: int) -> "_Version":
+        """What stays in place when a batch writes the given parts anew."""
+        folders = {part: folder for part, folder in self.folders.items() if int(part) not in parts}
+        earlier = {part: older for part, older in self.earlier.items() if part in folders}
+        return replace(self, folders=folders, earlier=earlier, batch_no=max(batch_no, self.batch_no))
 
 
 class KeyedTable:
@@ -88,7 +101,19 @@ class KeyedTable:
         if not self.keys:
             raise ValueError(f"A new table needs keys: {self.path}")
         number, version = self._latest()
-        self._switch(number + 1, replace(version, schema=rows.schema.jsonValue(), folders={}, batch_no=batch_no), rows)
+        emptied = replace(version, schema=rows.schema.jsonValue(), folders={}, earlier={}, batch_no=batch_no)
+        self._switch(number + 1, emptied, rows)
+
+    def append(self, rows: DataFrame, batch_no: int = -1) -> None:
+        """Add ``rows`` beside the stored ones without comparing their keys, creating the table if it is absent."""
+        number, version = self._latest()
+        if not number:
+            self.replace(rows, batch_no)
+            return
+        _require_columns(self.path, StructType.fromJson(version.schema), rows)
+        if crowded := {int(part) for part, older in version.earlier.items() if len(older) >= _MAX_APPENDS}:
+            rows = self._scan(version, lambda part: part in crowded).unionByName(rows)
+        self._switch(number + 1, version.without(crowded, batch_no), rows)
 
     def upsert(self, rows: DataFrame, batch_no: int = -1, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, creating the table if it is absent.
@@ -106,9 +131,7 @@ class KeyedTable:
             staying = self._scan(version, lambda part: part in touched)
             for leaving in outdated:
                 staying = join_null_safe(staying, leaving.select(*self.keys), self.keys, "left_anti")
-            others = {part: folder for part, folder in version.folders.items() if int(part) not in touched}
-            untouched = replace(version, folders=others, batch_no=max(batch_no, version.batch_no))
-            self._switch(number + 1, untouched, staying.unionByName(rows))
+            self._switch(number + 1, version.without(touched, batch_no), staying.unionByName(rows))
 
     def report_folder(self) -> str:
         """Where a job keeps the reports and quarantined rows that belong to the table's next version."""
@@ -121,8 +144,12 @@ class KeyedTable:
     def _scan(self, version: _Version, is_wanted: Callable[[int], bool]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        wanted = {part: folder for part, folder in version.folders.items() if is_wanted(int(part))}
-        paths = (storage.child(self.path, "data", folder, f"{_PART}={part}") for part, folder in wanted.items())
+        paths = (
+            storage.child(self.path, "data", folder, f"{_PART}={part}")
+            for part, newest in version.folders.items()
+            if is_wanted(int(part))
+            for folder in (*version.earlier.get(part, ()), newest)
+        )
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _switch(self, number: int, untouched: _Version, rows: DataFrame) -> None:
@@ -130,7 +157,10 @@ class KeyedTable:
         path = storage.child(self.path, "data", folder)
         rows.withColumn(_PART, _part(untouched)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         written = {name.partition("=")[2]: folder for name in storage.list_names(self.spark, path) if "=" in name}
-        self._versions.add(number, json.dumps(asdict(replace(untouched, folders=untouched.folders | written))))
+        grown = written.keys() & untouched.folders.keys()
+        earlier = {part: [*untouched.earlier.get(part, ()), untouched.folders[part]] for part in grown}
+        version = replace(untouched, folders=untouched.folders | written, earlier=untouched.earlier | earlier)
+        self._versions.add(number, json.dumps(asdict(version)))
 
 
 class CatalogTable:

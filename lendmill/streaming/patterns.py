@@ -4,6 +4,9 @@ Session windows, stream-stream joins and per-key timers would all gather a poole
 one task, and would need a watermark that drops late events. Instead, each batch is reduced to *marks*,
 and only the results that they can affect are brought up to date. The marks are kept by period and, where
 needed, by application, so a batch opens only the parts that it bears on. Every step is safe to repeat after a stop.
+
+A few late events are enough to bear on most parts, so a backlog cut into batches of a fixed size would cost the square
+of its length. Unless ``max_messages`` fixes their size, the batches grow with the backlog and their number does not.
 """
 
 from collections.abc import Callable
@@ -28,6 +31,8 @@ from lendmill.streaming import runner
 # What lies below a stream's output: keyed tables of its results and of what it remembers, and its clock.
 RESULTS, BY_TIME, BY_APPLICATION, _CLOCK = "results", "marks_by_time", "marks_by_application", "clock"
 
+_BACKLOG_BATCHES = 3
+
 
 class _Past(NamedTuple):
     """What a stream has stored for the batches before the current one."""
@@ -83,11 +88,7 @@ def reported_bursts(results: DataFrame) -> DataFrame:
 
 
 def track_conversions(
-    calls: DataFrame,
-    messages: DataFrame,
-    checkpoint: str,
-    output: str,
-    max_messages: int | None = DEFAULT_BATCH_MESSAGES,
+    calls: DataFrame, messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = None
 ) -> None:
     """Keep the first application that followed each answered call, whichever of the two arrives first."""
     fields = ("customer_id", "application_id", "submitted_at")
@@ -95,7 +96,7 @@ def track_conversions(
     is_call, slot = F.col("call_id").isNotNull(), F.col("slot")
 
     def mark(batch: DataFrame) -> DataFrame:
-        submissions = events.parse(batch.select(*schemas.MESSAGE.names), fields).select(*fields).dropna()
+        submissions = batch.select(*fields).dropna()
         happened_at = F.coalesce("called_at", "submitted_at")
         place = {"happened_at": happened_at, "slot": times.time_slot(happened_at, campaigns.CONVERSION_SEC)}
         return union_all([batch.where(is_call).select(*contacts.columns), submissions]).distinct().withColumns(place)
@@ -116,7 +117,7 @@ def track_conversions(
 
     # The calls stand in line as one more partition, with their second as offset, so batches take them in step.
     place = F.col("called_at"), F.lit(""), F.lit(-1), F.unix_seconds("called_at")
-    both = union_all([contacts.withColumns(dict(zip(schemas.LOG_ORDER, place))), messages])
+    both = union_all([contacts.withColumns(dict(zip(schemas.LOG_ORDER, place))), _decoded(messages, *fields)])
     pattern = _Pattern(mark, update, "happened_at", ["call_id"], looks_up_applications=False)
     _maintain(both, checkpoint, output, max_messages, pattern)
 
@@ -184,9 +185,15 @@ def _maintain(messages: DataFrame, checkpoint: str, output: str, max_messages: i
         if pattern.looks_up_applications:
             kept[past.by_application] = new.dropna(subset="application_id")
         behind = [table for table in kept if not table.holds_batch(batch_no)]
-        map_side_by_side(spark, lambda table: table.upsert(kept[table], batch_no), behind)
+        map_side_by_side(spark, lambda table: table.append(kept[table], batch_no), behind)
+
+    limits = (DEFAULT_BATCH_MESSAGES, _BACKLOG_BATCHES) if max_messages is None else (max_messages, None)
+    runner.for_each_capped_batch(messages, checkpoint, output, step, *limits)
+
 
-    runner.for_each_capped_batch(messages, checkpoint, output, step, max_messages)
+def _decoded(messages: DataFrame, *fields: str) -> DataFrame:
+    """Every message's place and event ``fields``. A fetch is held and cut in this form, without its payloads."""
+    return events.decode(messages, fields).select(*schemas.LOG_ORDER, *fields)
 
 
 def _in_slots(marks: DataFrame, new: DataFrame, slots: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lendmill import schemas, storage
-from lendmill.operators.slices import Slicing, slice_count
+from lendmill.operators.slices import Slicing, rows_per_slice, slice_count
 from lendmill.scratch import cached, short_lived
 from lendmill.session import on_one_machine, with_defaults
 from lendmill.sources import datasets
@@ -60,12 +60,18 @@ def for_each_batch(
 
 
 def for_each_capped_batch(
-    messages: DataFrame, checkpoint: str, output: str, step: Callable[[DataFrame, int], None], max_messages: int | None
+    messages: DataFrame,
+    checkpoint: str,
+    output: str,
+    step: Callable[[DataFrame, int], None],
+    max_messages: int | None,
+    max_batches: int | None = None,
 ) -> None:
     """Like ``for_each_batch``, but no batch has more than ``max_messages``, however many the source fetches at once.
 
     A larger fetch is cut by ranges of offsets, and each batch is finished before the next begins. The ranges are kept
     in the checkpoint, so a restart meets the same batches under the same numbers, even with another cap.
+    With ``max_batches``, the cap rises for a fetch that would otherwise need more batches than that.
     """
     spark, cuts = messages.sparkSession, storage.child(checkpoint, "cuts")
 
@@ -75,10 +81,11 @@ def for_each_capped_batch(
     def decide(fetched: DataFrame, fetch_no: int) -> dict:
         previous = storage.child(cuts, f"{fetch_no - 1}.json")
         first = storage.read_json(spark, previous)["end"] if storage.exists(spark, previous) else fetch_no
-        if max_messages is None or fetched.count() <= max_messages:
+        if max_messages is None or (size := fetched.count()) <= max_messages:
             return {"first": first, "end": first + 1, "cap": None}
-        plan = datasets.write_parquet(by_offsets(max_messages).plan(fetched), cuts, str(fetch_no))
-        return {"first": first, "end": first + slice_count(plan), "cap": max_messages}
+        cap = max(max_messages, rows_per_slice(size, max_batches)) if max_batches else max_messages
+        plan = datasets.write_parquet(by_offsets(cap).plan(fetched), cuts, str(fetch_no))
+        return {"first": first, "end": first + slice_count(plan), "cap": cap}
 
     def work_off(fetched: DataFrame, fetch_no: int) -> None:
         with cached(fetched):

@@ -19,7 +19,7 @@ CAPS = {
     "flatten-events": 200_000,
     "track-bursts": 200_000,
     "track-review-timeouts": 200_000,
-    "track-conversions --calls calls": 200_000,
+    "track-conversions --calls calls": None,
     "enrich-events --applications history": None,
 }
 

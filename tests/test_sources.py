@@ -170,6 +170,18 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert len(files) == 5 and len(files - set(table.read().inputFiles())) == 1 and table.read().count() == 49_999
 
 
+def test_appends_leave_stored_files_alone_until_a_part_is_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lendmill.sources.keyed_table._MAX_APPENDS", 2)
+    table, files = KeyedTable(spark, str(tmp_path), ["key"]), []
+    for no, key in enumerate("abcde"):
+        table.append(pairs(spark, (key, no)), batch_no=no)
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] < files[2] and list(map(len, files)) == [1, 2, 3, 1, 2]
+    table.upsert(pairs(spark, ("a", 9)))
+    assert_rows(table.read(), [("a", 9), ("b", 1), ("c", 2), ("d", 3), ("e", 4)])
+    assert table.holds_batch(4) and not table.holds_batch(5)
+
+
 def test_the_last_entry_of_a_journal_is_found_with_few_probes(spark, tmp_path, monkeypatch):
     probes, exists = [], storage.exists
     monkeypatch.setattr(storage, "exists", lambda *args: probes.append(args) or exists(*args))

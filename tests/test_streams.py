@@ -3,8 +3,10 @@
 import os
 from collections import Counter
 from functools import partial
+from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,6 +26,7 @@ from tests.samples import DAY, HOUR, at, event, iso, message
 from tests.stops import stopped
 
 DELIVERIES = 3
+BACKLOG_GAP = 400_000
 
 
 class Run:
@@ -42,6 +45,17 @@ class Run:
     def send(self, *messages):
         self.land(samples.table(messages, schemas.MESSAGE))
 
+    def send_backlog(self, *values, sent=(0, 0, 0)):
+        """Three events with so many empty messages between them that they fill five batches of the default size."""
+        offsets = pa.array([offset for offset in range(2 * BACKLOG_GAP) if offset % BACKLOG_GAP])
+        empty = samples.table([message(0, None)], schemas.MESSAGE).take(pa.repeat(0, len(offsets)))
+        self.land(empty.drop_columns("msg_offset").append_column("msg_offset", offsets))
+        self.send(*map(message, range(0, 3 * BACKLOG_GAP, BACKLOG_GAP), values, sent))
+
+    def batches(self):
+        results = KeyedTable(self.spark, storage.child(self.output, patterns.RESULTS))
+        return next(no for no in count() if not results.holds_batch(no))
+
     def drain(self, stream, *start):
         stream(self.log.stream(self.checkpoint, *start), self.checkpoint, self.output)
 
@@ -233,6 +247,16 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, run, m
     assert run.stored(patterns.RESULTS).count() == (4 if name == "review_timeouts" else 5)
 
 
+def test_conversions_take_a_long_backlog_in_three_batches_and_write_each_mark_once(spark, run):
+    run.send_backlog(*(event(name, submitted_at=iso(second)) for name, second in zip("abc", (9, 5, 7))))
+    run.land(samples.table([samples.call("call_1", call_time=samples.plain(0))], schemas.CALL), "calls")
+    calls = datasets.stream_parquet(spark, str(run.folder / "calls"), schemas.CALL)
+    run.drain(partial(patterns.track_conversions, calls))
+    assert_rows(run.stored(patterns.RESULTS).select("call_id", "application_id"), [("call_1", "b")])
+    assert run.batches() == 3
+    assert sum(pq.read_metadata(file).num_rows for file in Path(run.output, patterns.BY_TIME).rglob("*.parquet")) == 4
+
+
 def test_an_upgrade_fills_in_stored_rows_and_is_all_or_nothing(spark, run):
     fields = [AddedField("currency", "loan.currency", "string"), AddedField("version", "version", "int")]
     values = [event(loan={"amount": 5, "currency": "EUR"}), event(version="two"), event(version=2), event(version=3)]

@@ -241,11 +241,11 @@ def upgrade_events(spark: SparkSession, args: Namespace) -> None:
     _show(args, "Rows by origin of the new fields", rows.groupBy(ingest.BACKFILLED).count())
 
 
-def _register_capped_stream(stream: Callable[[DataFrame, str, str, int], None]) -> None:
+def _register_capped_stream(stream: Callable[[DataFrame, str, str, int | None], None], **defaults: object) -> None:
     def job(spark: SparkSession, args: Namespace) -> None:
         stream(_messages(spark, args), args.checkpoint, args.output, args.max_messages)
 
-    _register(stream, job, options.STREAM, {})
+    _register(stream, job, options.STREAM, defaults)
 
 
 def _register_fetching_stream(stream: Callable[[DataFrame, str, str], None]) -> None:
@@ -259,7 +259,7 @@ def _register_fetching_stream(stream: Callable[[DataFrame, str, str], None]) ->
 
 _register_capped_stream(ingest.flatten_with_receipts)
 _register_capped_stream(ingest.route_dead_letters)
-_register_capped_stream(patterns.track_bursts)
+_register_capped_stream(patterns.track_bursts, max_messages=None)
 _register_capped_stream(patterns.track_review_timeouts)
 _register_fetching_stream(ingest.archive_messages)
 _register_fetching_stream(state.drop_replays)

@@ -271,7 +271,7 @@ def stream_application_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per burst of at least two distinct applications, open ones included. A pause of exactly 30 minutes does
     not end a burst.
     """
-    output = tables.drained(spark, data_dir, patterns.track_bursts)
+    output = tables.drained(spark, data_dir, patterns.track_bursts, fetch_messages=None)
     return patterns.reported_bursts(patterns.read_results(spark, output))
 
 

@@ -61,14 +61,9 @@ class _Pattern:
     looks_up_applications: bool = True
 
 
-def track_bursts(
-    messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = DEFAULT_BATCH_MESSAGES
-) -> None:
+def track_bursts(messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = None) -> None:
     """Keep every customer's bursts of applications up to date. A late event may join two bursts."""
 
-    def mark(batch: DataFrame) -> DataFrame:
-        return bursts.marks(events.parse(batch, ("application_id", "customer_id", "loan_amount", "submitted_at")))
-
     def update(new: DataFrame, batch_no: int, past: _Past) -> _Update:
         if not past.results.exists():
             return _Update(bursts.find(new))
@@ -79,7 +74,9 @@ def track_bursts(
         known = past.results.read_during(new, times.plus_seconds(F.col("first_at"), -bursts.PAUSE_SEC))
         return _Update(*bursts.extend(known, new, marks_during, past.by_application.read_near))
 
-    _maintain(messages, checkpoint, output, max_messages, _Pattern(mark, update, "last_at", bursts.KEY, "burst_end"))
+    decoded = _decoded(messages, "application_id", "customer_id", "loan_amount", "submitted_at")
+    pattern = _Pattern(bursts.marks, update, "last_at", bursts.KEY, "burst_end")
+    _maintain(decoded, checkpoint, output, max_messages, pattern)
 
 
 def reported_bursts(results: DataFrame) -> DataFrame:

@@ -257,6 +257,13 @@ def test_conversions_take_a_long_backlog_in_three_batches_and_write_each_mark_on
     assert sum(pq.read_metadata(file).num_rows for file in Path(run.output, patterns.BY_TIME).rglob("*.parquet")) == 4
 
 
+def test_bursts_take_a_long_backlog_in_three_batches(run):
+    run.send_backlog(*(event(name, submitted_at=iso(second)) for name, second in zip("abc", (0, HOUR, HOUR // 2))))
+    run.drain(patterns.track_bursts)
+    assert_rows(run.stored(patterns.RESULTS), [("cust_1", at(0), at(HOUR), 3, 1000)])
+    assert run.batches() == 3
+
+
 def test_an_upgrade_fills_in_stored_rows_and_is_all_or_nothing(spark, run):
     fields = [AddedField("currency", "loan.currency", "string"), AddedField("version", "version", "int")]
     values = [event(loan={"amount": 5, "currency": "EUR"}), event(version="two"), event(version=2), event(version=3)]

@@ -260,7 +260,7 @@ def _register_fetching_stream(stream: Callable[[DataFrame, str, str], None]) ->
 _register_capped_stream(ingest.flatten_with_receipts)
 _register_capped_stream(ingest.route_dead_letters)
 _register_capped_stream(patterns.track_bursts, max_messages=None)
-_register_capped_stream(patterns.track_review_timeouts)
+_register_capped_stream(patterns.track_review_timeouts, max_messages=None)
 _register_fetching_stream(ingest.archive_messages)
 _register_fetching_stream(state.drop_replays)
 _register_fetching_stream(state.track_current_state)

@@ -339,7 +339,8 @@ def stream_review_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     Message time decides, never the clock. Only the first review counts, and a timely decision that arrives late
     withdraws its alert.
     """
-    return patterns.read_results(spark, tables.drained(spark, data_dir, patterns.track_review_timeouts))
+    output = tables.drained(spark, data_dir, patterns.track_review_timeouts, fetch_messages=None)
+    return patterns.read_results(spark, output)
 
 
 STREAM_REVIEW_TIMEOUTS_SQL = f"""

@@ -7,17 +7,19 @@ at it. One job writes at a time; any number may read. Folders that are no longer
 import json
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill import storage
 from lendmill.functions import times
-from lendmill.operators.rows import join_null_safe
+from lendmill.operators.rows import join_null_safe, union_all
 from lendmill.scratch import cached
+from lendmill.session import shuffle_partitions
 
 # The session settings for how finely a new table is parted, and their defaults.
 BUCKETS_SETTING, PART_HOURS_SETTING = "spark.lendmill.tableBuckets", "spark.lendmill.partHours"
@@ -29,7 +31,7 @@ _NEIGHBOUR_CHARACTERS = 4
 # A part that has been appended to so often is written anew in one piece, which keeps its files few.
 _MAX_APPENDS = 16
 
-_PART = "part_no"
+_PART, _LANE, _ARRIVES, _STAYS = "part_no", "_lane", "_arrives", "_stays"
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ class KeyedTable:
             raise ValueError(f"A new table needs keys: {self.path}")
         number, version = self._latest()
         emptied = replace(version, schema=rows.schema.jsonValue(), folders={}, earlier={}, batch_no=batch_no)
-        self._switch(number + 1, emptied, rows)
+        self._switch(number + 1, emptied, _in_parts(rows, version))
 
     def append(self, rows: DataFrame, batch_no: int = -1) -> None:
         """Add ``rows`` beside the stored ones without comparing their keys, creating the table if it is absent."""
@@ -113,7 +115,7 @@ class KeyedTable:
         _require_columns(self.path, StructType.fromJson(version.schema), rows)
         if crowded := {int(part) for part, older in version.earlier.items() if len(older) >= _MAX_APPENDS}:
             rows = self._scan(version, lambda part: part in crowded).unionByName(rows)
-        self._switch(number + 1, version.without(crowded, batch_no), rows)
+        self._switch(number + 1, version.without(crowded, batch_no), _in_parts(rows, version))
 
     def upsert(self, rows: DataFrame, batch_no: int = -1, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, creating the table if it is absent.
@@ -125,13 +127,19 @@ class KeyedTable:
             self.replace(rows, batch_no)
             return
         _require_columns(self.path, StructType.fromJson(version.schema), rows)
-        with cached(rows):
-            outdated = [rows] if replacing is None else [rows, replacing]
-            touched = _parts_of(version, outdated)
-            staying = self._scan(version, lambda part: part in touched)
-            for leaving in outdated:
-                staying = join_null_safe(staying, leaving.select(*self.keys), self.keys, "left_anti")
-            self._switch(number + 1, version.without(touched, batch_no), staying.unionByName(rows))
+        with cached(rows), nullcontext() if replacing is None else cached(replacing):
+            changes = [rows.withColumn(_ARRIVES, F.lit(True))]
+            if replacing is not None:
+                place = [name for name in rows.columns if name in (*self.keys, version.time_column)]
+                changes.append(replacing.select(*place, F.lit(False).alias(_ARRIVES)))
+            touched = _parts_of(version, changes)
+            stored = self._scan(version, lambda part: part in touched)
+            # A join would send the changed keys through the driver, or else shuffle the stored rows a second time.
+            together = _in_lanes(union_all([stored, *changes]), version, len(touched))
+            same_key = Window.partitionBy(_PART, _LANE, *self.keys)
+            stays = F.coalesce(_ARRIVES, F.count(_ARRIVES).over(same_key) == 0)
+            merged = together.withColumn(_STAYS, stays).where(_STAYS).drop(_ARRIVES, _STAYS, _LANE)
+            self._switch(number + 1, version.without(touched, batch_no), merged)
 
     def report_folder(self) -> str:
         """Where a job keeps the reports and quarantined rows that belong to the table's next version."""
@@ -152,10 +160,10 @@ class KeyedTable:
         )
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
-    def _switch(self, number: int, untouched: _Version, rows: DataFrame) -> None:
+    def _switch(self, number: int, untouched: _Version, parted: DataFrame) -> None:
         folder = f"{number:010d}-{uuid4().hex}"
         path = storage.child(self.path, "data", folder)
-        rows.withColumn(_PART, _part(untouched)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        parted.write.partitionBy(_PART).parquet(path)
         written = {name.partition("=")[2]: folder for name in storage.list_names(self.spark, path) if "=" in name}
         grown = written.keys() & untouched.folders.keys()
         earlier = {part: [*untouched.earlier.get(part, ()), untouched.folders[part]] for part in grown}
@@ -222,6 +230,17 @@ def _part(version: _Version) -> Column:
     return F.pmod(F.hash(F.left(key, F.length(key) - _NEIGHBOUR_CHARACTERS)), version.grain)
 
 
+def _in_parts(rows: DataFrame, version: _Version) -> DataFrame:
+    return rows.withColumn(_PART, _part(version)).hint("rebalance", _PART)
+
+
+def _in_lanes(rows: DataFrame, version: _Version, parts: int) -> DataFrame:
+    """Bring each key's rows to a task that writes their part. Few parts are split by key to keep all tasks busy."""
+    lanes = math.ceil(shuffle_partitions(rows.sparkSession) / max(parts, 1))
+    placed = rows.withColumns({_PART: _part(version), _LANE: F.pmod(F.hash(*version.keys), lanes)})
+    return placed.repartition(_PART, _LANE)
+
+
 def _parts_of(version: _Version, relations: Iterable[DataFrame]) -> set[int]:
     return {part for rows in relations for (part,) in rows.select(_part(version)).distinct().collect()}
 

@@ -119,15 +119,10 @@ def track_conversions(
     _maintain(both, checkpoint, output, max_messages, pattern)
 
 
-def track_review_timeouts(
-    messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = DEFAULT_BATCH_MESSAGES
-) -> None:
+def track_review_timeouts(messages: DataFrame, checkpoint: str, output: str, max_messages: int | None = None) -> None:
     """Keep an alert for each review that is past its deadline by message time and has no timely decision."""
     spark = messages.sparkSession
 
-    def mark(batch: DataFrame) -> DataFrame:
-        return reviews.marks(events.decode(batch, ("application_id", "decision_status")))
-
     def clock_after(batch_no: int, new: DataFrame, before: Column) -> Column:
         latest = new.agg(F.unix_micros(F.greatest(F.max("last_at"), before)))
         micros = storage.pinned(spark, storage.child(output, _CLOCK, str(batch_no)), lambda: latest.first()[0])
@@ -152,7 +147,8 @@ def track_review_timeouts(
         )
         return _Update(overdue(new.unionByName(marks), clock), alerts)
 
-    _maintain(messages, checkpoint, output, max_messages, _Pattern(mark, update, "last_at", ["application_id"]))
+    decoded = _decoded(messages, "application_id", "decision_status")
+    _maintain(decoded, checkpoint, output, max_messages, _Pattern(reviews.marks, update, "last_at", ["application_id"]))
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:

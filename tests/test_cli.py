@@ -18,7 +18,7 @@ from tests.samples import application, call, event, message
 CAPS = {
     "flatten-events": 200_000,
     "track-bursts": None,
-    "track-review-timeouts": 200_000,
+    "track-review-timeouts": None,
     "track-conversions --calls calls": None,
     "enrich-events --applications history": None,
 }

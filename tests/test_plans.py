@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendmill.functions import csv_text
 from lendmill.jobs import applications, calls
 from lendmill.plans.catalog import QUERIES
+from lendmill.sources.keyed_table import KeyedTable
 from tests import samples
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -20,6 +23,20 @@ def plan_of(spark, small_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plans of all rows that are written as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, path):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    return plans
+
+
 def steps(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -105,3 +122,14 @@ def test_a_delivery_is_parsed_once(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(csv_text, "typed_fields", counting_keys)
     job(spark, samples.write_csv(tmp_path / "in" / "1.csv", row("a"), row("b"), row("c")), table)
     assert parsed.value == 3
+
+
+def test_an_upsert_shuffles_once_and_sends_no_keys_through_the_driver(spark, tmp_path, written_plans):
+    def rows(first, end, value):
+        return spark.range(first, end).select("id", F.lit(value).alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(rows(0, 3, "old"))
+    table.upsert(rows(2, 4, "new"), replacing=rows(0, 1, "old"))
+    assert [step for step in steps(written_plans[-1]) if "Exchange" in step] == ["Exchange"]
+    assert_rows(table.read(), [(1, "old"), (2, "new"), (3, "new")])

@@ -264,6 +264,14 @@ def test_bursts_take_a_long_backlog_in_three_batches(run):
     assert run.batches() == 3
 
 
+def test_alerts_take_a_long_backlog_in_three_batches(run):
+    reviewed = (event(name, decision_status="manual_review") for name in "ab")
+    run.send_backlog(*reviewed, event("a"), sent=(0, 2 * DAY, 4 * DAY))
+    run.drain(patterns.track_review_timeouts)
+    assert_rows(run.stored(patterns.RESULTS), [("a", at(0), at(3 * DAY), at(4 * DAY))])
+    assert run.batches() == 3
+
+
 def test_an_upgrade_fills_in_stored_rows_and_is_all_or_nothing(spark, run):
     fields = [AddedField("currency", "loan.currency", "string"), AddedField("version", "version", "int")]
     values = [event(loan={"amount": 5, "currency": "EUR"}), event(version="two"), event(version=2), event(version=3)]

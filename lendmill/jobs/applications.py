@@ -66,7 +66,7 @@ def store_current(history: DataFrame, table_path: str) -> DataFrame:
     """Make the latest version of each application in ``history`` the content of a keyed table."""
     table = open_table(history.sparkSession, table_path, ["application_id"])
     _quarantine_unidentified(history, table)
-    table.replace(applications.current_rows(history, "stored"))
+    table.replace_reduced(history, lambda rows, within: applications.current_rows(rows, "stored", within))
     return table.read()
 
 

@@ -1,5 +1,7 @@
 """Cleaning the application history and reducing it to current rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,19 +53,20 @@ def filings(applications: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
-def latest_versions(applications: DataFrame) -> DataFrame:
+def latest_versions(applications: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each application's row with the latest valid time, and ``rows_count``, the rows it had.
 
     Rows without a valid time rank lowest and ties go to the greatest row, so row order never matters.
+    Rows that are partitioned by the columns ``within``, which follow from the id, keep them and are not shuffled.
     """
-    identified = applications.where(F.col("application_id").isNotNull()).select(*schemas.APPLICATION.names)
+    identified = applications.where(F.col("application_id").isNotNull()).select(*schemas.APPLICATION.names, *within)
     recorded_at = times.parse_plain_time(F.col("event_time"))
-    return greatest_per_key(identified, ["application_id"], [recorded_at], rows_count=F.count("*"))
+    return greatest_per_key(identified, ["application_id", *within], [recorded_at], rows_count=F.count("*"))
 
 
-def current_rows(applications: DataFrame, origin: str) -> DataFrame:
+def current_rows(applications: DataFrame, origin: str, within: Sequence[str] = ()) -> DataFrame:
     """The latest versions, labelled with their ``origin``: ``stored`` or ``delivered``."""
-    return latest_versions(applications).select(*schemas.APPLICATION.names, F.lit(origin).alias("origin"))
+    return latest_versions(applications, within).drop("rows_count").withColumn("origin", F.lit(origin))
 
 
 def superseding_rows(delivered: DataFrame, current: DataFrame) -> DataFrame:
@@ -72,13 +75,16 @@ def superseding_rows(delivered: DataFrame, current: DataFrame) -> DataFrame:
     The later valid time wins, so a late, older version overwrites nothing. At equal times a delivered
     row beats a stored one, and then the greater row wins.
     """
+    key, is_delivered = ["application_id"], F.col("origin") == "delivered"
     rank = F.struct(
         times.parse_plain_time(F.col("event_time")).alias("recorded_at"),
-        (F.col("origin") == "delivered").alias("delivered"),
-        *schemas.APPLICATION.names[1:],
+        is_delivered.alias("delivered"),
+        # A stored row loses every tie, so its fields need not be shuffled.
+        F.when(is_delivered, F.struct(*schemas.APPLICATION.names[1:])).alias("fields"),
     )
-    contested = current.join(delivered.select("application_id"), "application_id", "left_semi")
-    compared = delivered.join(contested.select("application_id", rank.alias("held")), "application_id", "left")
+    # The optimizer would move a semi join ahead of the ranking and shuffle whole rows for it.
+    contested = current.select("application_id", rank.alias("held")).join(delivered.select(*key), key)
+    compared = delivered.join(contested, key, "left")
     return compared.where(F.col("held").isNull() | (rank > F.col("held"))).drop("held")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from lendmill import storage
 from lendmill.functions import times
 from lendmill.operators.rows import join_null_safe, union_all
+from lendmill.operators.skew import busy_keys
 from lendmill.scratch import cached
 from lendmill.session import shuffle_partitions
 
@@ -33,6 +34,9 @@ _MAX_APPENDS = 16
 
 _PART, _LANE, _ARRIVES, _STAYS = "part_no", "_lane", "_arrives", "_stays"
 
+# Makes one row per key, also out of its own results. It groups by the named columns as well, and keeps them.
+Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -100,11 +104,22 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch_no: int = -1) -> None:
         """Make ``rows``, one per key, the whole table, creating it if it is absent."""
-        if not self.keys:
-            raise ValueError(f"A new table needs keys: {self.path}")
-        number, version = self._latest()
-        emptied = replace(version, schema=rows.schema.jsonValue(), folders={}, earlier={}, batch_no=batch_no)
-        self._switch(number + 1, emptied, _in_parts(rows, version))
+        self._replace(lambda version: _in_parts(rows, version), batch_no)
+
+    def replace_reduced(self, rows: DataFrame, reduce: Reduction) -> None:
+        """Like ``replace``, for rows that have yet to become one per key. One shuffle serves to reduce and to write."""
+
+        def reduced(version: _Version) -> DataFrame:
+            busy = busy_keys(rows, self.keys)
+            thinned = rows if busy is None else union_all([rows.where(~busy), reduce(rows.where(busy), ())])
+            parted = reduce(_in_lanes(thinned, version, version.grain), (_PART, _LANE))
+            return parted.drop(_LANE).sortWithinPartitions(_PART, *self.keys)
+
+        if self._latest()[1].time_column:
+            # The rows of a key may fall into several periods.
+            self.replace(reduce(rows, ()))
+        else:
+            self._replace(reduced)
 
     def append(self, rows: DataFrame, batch_no: int = -1) -> None:
         """Add ``rows`` beside the stored ones without comparing their keys, creating the table if it is absent."""
@@ -160,6 +175,14 @@ class KeyedTable:
         )
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
+    def _replace(self, arrange: Callable[[_Version], DataFrame], batch_no: int = -1) -> None:
+        if not self.keys:
+            raise ValueError(f"A new table needs keys: {self.path}")
+        number, version = self._latest()
+        parted = arrange(version)
+        schema = parted.drop(_PART).schema.jsonValue()
+        self._switch(number + 1, replace(version, schema=schema, folders={}, earlier={}, batch_no=batch_no), parted)
+
     def _switch(self, number: int, untouched: _Version, parted: DataFrame) -> None:
         folder = f"{number:010d}-{uuid4().hex}"
         path = storage.child(self.path, "data", folder)
@@ -205,6 +228,10 @@ class CatalogTable:
         rows.write.parquet(path)
         self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.name, path])
 
+    def replace_reduced(self, rows: DataFrame, reduce: Reduction) -> None:
+        """Like ``replace``, for rows that have yet to become one per key."""
+        self.replace(reduce(rows, ()))
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, creating the table if it is absent."""
         if self.exists():

@@ -95,6 +95,13 @@ def test_late_older_versions_overwrite_nothing_even_after_a_stop(spark, tmp_path
     assert_rows(quarantine.select("file_name", "application_id"), [("1.csv", None)])
 
 
+@pytest.mark.usefixtures("cluster_paths")
+def test_an_application_that_fills_the_history_is_stored_in_its_latest_version(spark, tmp_path):
+    versions = (application("a", event_time=plain(second)) for second in range(100))
+    current = jobs.store_current(samples.applications(spark, *versions, application("b")), str(tmp_path))
+    assert_rows(current.select("application_id", "event_time"), [("a", plain(99)), ("b", plain(0))])
+
+
 def test_the_daily_mart_counts_each_delivery_once(spark, tmp_path):
     output, daily = str(tmp_path / "mart"), [marts.BY_DAY]
     history = [application(requested_amount=0.004), application(event_time=plain(DAY)), application(event_time=None)]

@@ -133,3 +133,20 @@ def test_an_upsert_shuffles_once_and_sends_no_keys_through_the_driver(spark, tmp
     table.upsert(rows(2, 4, "new"), replacing=rows(0, 1, "old"))
     assert [step for step in steps(written_plans[-1]) if "Exchange" in step] == ["Exchange"]
     assert_rows(table.read(), [(1, "old"), (2, "new"), (3, "new")])
+
+
+def test_storing_and_merging_each_shuffle_whole_applications_once(spark, tmp_path, configure, written_plans):
+    def wide_shuffles(plan):
+        # A cached plan is printed twice, as first planned and as run, with the same numbered columns.
+        return len(set(re.findall(r"^\(\d+\) Exchange\nInput (.*channel#.*)", plan, re.MULTILINE)))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = str(tmp_path / "current")
+    applications.store_current(samples.applications(spark, *map(samples.application, "aab")), table)
+    assert steps(written_plans[-1]).count("Exchange") == 1
+
+    delivery = samples.write_csv(tmp_path / "in" / "1.csv", *map(samples.application, "bc"))
+    merged = applications.merge_deliveries(spark, delivery, table)
+    # One shuffle is of the delivery alone.
+    assert wide_shuffles(written_plans[-1]) == 2
+    assert_rows(merged.select("application_id", "origin"), [("a", "stored"), ("b", "delivered"), ("c", "delivered")])

@@ -15,6 +15,7 @@ from lendmill.functions import times
 from lendmill.operators import audits, event_lines, events, offsets, repairs
 from lendmill.operators.skew import look_up
 from lendmill.scratch import materialize
+from lendmill.session import with_defaults
 from lendmill.sources import datasets, deliveries
 from lendmill.sources.flat_table import Layout
 from lendmill.sources.message_log import DEFAULT_BATCH_MESSAGES, DEFAULT_TOPIC, MessageLog, Offsets, StoredLog
@@ -23,6 +24,9 @@ from lendmill.streaming import ingest, runner
 COMPACTED, NESTED, RECOVERED = "loan_events_by_month", "loan_events_nested", "recovered"
 MONTH = "submitted_month"
 
+# Spark holds and sorts all rows of a task by folder before it writes any, unless the task has a writer to spare.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -161,7 +165,8 @@ def compact(spark: SparkSession, source: str, output: str, target_file_mib: floa
     """Rewrite a flat table into one folder per month below ``output``, and summarise the result.
 
     Every month is dealt out to as many tasks as it needs files, so a large month is written in parallel
-    and a small one as a single file. The row counts before and after must agree.
+    and a small one as a single file. A task has rows of one month only and passes them straight to its file.
+    The row counts before and after must agree.
     """
     if target_file_mib <= 0:
         raise ValueError(f"The target file size must be positive, not {target_file_mib}")
@@ -174,7 +179,9 @@ def compact(spark: SparkSession, source: str, output: str, target_file_mib: floa
     rows_per_byte = sum(before.values()) / max(1, sum(size for _, _, size in months))
     rows_per_file = max(1, int(target_file_mib * storage.MEBIBYTE * rows_per_byte))
 
-    compacted = datasets.write_parquet(_one_task_per_file(monthly, before, rows_per_file), output, COMPACTED, [MONTH])
+    dealt = _one_task_per_file(monthly, before, rows_per_file)
+    with with_defaults(spark, _UNSORTED_WRITE):
+        compacted = datasets.write_parquet(dealt, output, COMPACTED, [MONTH])
     summary = materialize(_month_summary(compacted), "months")
     after = dict(summary.select(MONTH, "rows_count").collect())
     if after != before:

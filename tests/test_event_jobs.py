@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from lendmill.jobs import events as jobs
 from lendmill.operators import events
 from lendmill.plans.event_steps import processed_at
+from lendmill.plans.tables import scratch_table
 from lendmill.sources import datasets
 from lendmill.sources.kafka import KafkaLog
 from lendmill.sources.login import Login
 from lendmill.sources.message_log import StoredLog
+from lendmill.storage import CATALOG_PREFIX
 from lendmill.streaming import ingest, runner
 from tests import fake_broker, samples
 from tests.compare import assert_rows, assert_same, rows_in_order, rows_of
@@ -194,6 +196,25 @@ def test_compaction_keeps_every_committed_row_and_follows_the_file_size(spark, t
     assert_same(spark.read.parquet(str(tmp_path / "out" / jobs.COMPACTED)).drop(jobs.MONTH), committed)
 
 
+def test_compaction_writes_a_month_without_holding_it_for_a_sort(spark, tmp_path, monkeypatch):
+    plans, write = [], datasets.write_parquet
+
+    def explaining(rows, folder, name, partition_by):
+        with scratch_table(spark, name) as location:
+            table = location.removeprefix(CATALOG_PREFIX)
+            rows.limit(0).write.partitionBy(*partition_by).saveAsTable(table)
+            plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}", rows=rows).first()[0])
+        return write(rows, folder, name, partition_by)
+
+    source = str(tmp_path / "flat")
+    flat_rows(spark, event(), event(submitted_at=iso(40 * DAY))).write.parquet(source)
+    monkeypatch.setattr(datasets, "write_parquet", explaining)
+    summary = jobs.compact(spark, source, str(tmp_path / "out"))
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [" not in plan
+    assert_rows(summary.select(jobs.MONTH, "files_count"), [("2025-03", 1), ("2025-04", 1)])
+
+
 def test_nested_events_flatten_back_to_their_rows(spark, tmp_path):
     documents = [{"type": "b", "status": None}, {"type": None, "status": "x"}, {"type": "b", "status": "é"}, None]
     values = event('q"\\\n\x1f💶', documents=documents), event(customer=None, documents=None), event(None)
